@@ -3,14 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tonewatch.functions.text import or_empty
-
 NAME_COLUMNS = ("vendor_name", "name_clean", "name_noabbr", "name_translated", "name_translated_noabbr")
 
 
 def vendor_names() -> Column:
     """The distinct non-empty values of a vendor row's five names, as typed, in code point order."""
-    return F.sort_array(F.array_remove(F.array_distinct(F.array(*map(or_empty, NAME_COLUMNS))), ""))
+    names = ", ".join(f"coalesce({column}, '')" for column in NAME_COLUMNS)
+    return F.expr(f"sort_array(array_remove(array_distinct(array({names})), ''))")
 
 
 def search_keys(names: Column | str = "vendor_names") -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tonewatch.functions.text import fingerprint, or_empty
+from tonewatch.functions.text import fingerprint
 
 SECONDS_PER_DAY = 86_400
 
@@ -12,10 +12,10 @@ SECONDS_PER_DAY = 86_400
 _LEADING_NUMBER = r"^ *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *(?:,|\z)"
 
 
-def tone_of(scores: Column | str = "v2tone") -> Column:
+def tone_of(scores: str = "v2tone") -> Column:
     """The first score as a double, or null unless it is a finite decimal number."""
-    number = F.substring_index(scores, ",", 1).try_cast("double")
-    return F.when(F.regexp_like(scores, F.lit(_LEADING_NUMBER)) & (F.abs(number) < float("inf")), number)
+    number = f"try_cast(substring_index({scores}, ',', 1) AS DOUBLE)"
+    return F.expr(f"if({scores} RLIKE r'{_LEADING_NUMBER}' AND abs({number}) < double('inf'), {number}, NULL)")
 
 
 def sentiment_of(tone: Column, threshold: float) -> Column:
@@ -25,13 +25,11 @@ def sentiment_of(tone: Column, threshold: float) -> Column:
     )
 
 
-def published_at(article_date: str = "article_date") -> Column:
+def published_at(digits: str = "article_date") -> Column:
     """A yyyyMMddHHmmss number as a UTC instant, or null unless its 14 digits form a real time."""
-    digits = F.col(article_date)
-    year = F.floor(digits / 10**10).try_cast("int")
-    month, day, hour, minute, second = ((F.floor(digits / 100**place) % 100).cast("int") for place in (4, 3, 2, 1, 0))
-    instant = F.try_make_timestamp(year, month, day, hour, minute, second, F.lit("UTC"))
-    return F.when(digits.between(10**13, 10**14 - 1) & (second < 60), instant)
+    month_to_second = ", ".join(f"int({digits} div {100**place} % 100)" for place in (4, 3, 2, 1, 0))
+    instant = f"try_make_timestamp(int({digits} div {10**10}), {month_to_second}, 'UTC')"
+    return F.expr(f"if({digits} >= {10**13} AND {digits} < {10**14} AND {digits} % 100 < 60, {instant}, NULL)")
 
 
 def utc_day(instant: Column | str) -> Column:
@@ -41,7 +39,7 @@ def utc_day(instant: Column | str) -> Column:
 
 def entity_text() -> Column:
     """A record's persons and organizations as one lowercased ';' list."""
-    return F.lower(F.concat(or_empty("persons"), F.lit(";"), or_empty("organizations")))
+    return F.expr("lower(concat(coalesce(persons, ''), ';', coalesce(organizations, '')))")
 
 
 def entity_list_id() -> Column:
@@ -51,5 +49,5 @@ def entity_list_id() -> Column:
 
 def entities_in(*lists: str) -> Column:
     """The distinct non-empty entries of the given list columns (by default both), lowercased but not trimmed."""
-    text = F.lower(F.concat_ws(";", *(lists or ("persons", "organizations"))))
-    return F.array_remove(F.array_distinct(F.split(text, ";")), "")
+    columns = ", ".join(lists or ("persons", "organizations"))
+    return F.expr(f"array_remove(array_distinct(split(lower(concat_ws(';', {columns})), ';')), '')")

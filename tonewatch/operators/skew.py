@@ -25,8 +25,8 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     """
     names = [on] if isinstance(on, str) else on
     twins = {name: f"{name}_joined" for name in names}
-    equal = [F.greatest(name, name) == F.greatest(twin, twin) for name, twin in twins.items()]
-    return left.join(right.withColumnsRenamed(twins), equal, how).drop(*twins.values())
+    equal = " AND ".join(f"greatest({name}, {name}) = greatest({twin}, {twin})" for name, twin in twins.items())
+    return left.join(right.withColumnsRenamed(twins), F.expr(equal), how).drop(*twins.values())
 
 
 def top_per_group(frame: DataFrame, group: str, order: Sequence[Column | str], limit: int, rank: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """English forms of vendor names, from a cache and from the recorded replies of a translation service."""
 
+import logging
 from collections.abc import Callable, Sequence
 
 import pandas as pd

@@ -40,7 +40,7 @@ def translation_request_batches(
 ) -> DataFrame:
     """Write the names that the cache lacks as CSV requests no larger than a translation service can take."""
     data = JobData(spark, data_dir)
-    batches = translation.request_batches(data.clean_rows, data.translation_cache)
+    batches = translation.request_batches(data.clean_rows, data.translation_cache, size)
     in_order = batches.repartition("batch_no").sortWithinPartitions("batch_no", "batch_position")
     write_csv(in_order, Store(spark, out_dir).path("translation_requests"), partition_by=["batch_no"])
     return batches

@@ -4,6 +4,7 @@ import unicodedata
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import cache, cached_property
+from itertools import filterfalse
 
 from tests.support import Tables
 from tonewatch.plans.shared_sql import WITH_VIEWS
@@ -13,8 +14,7 @@ NAMES = ("vendor_name", "name_clean", "name_noabbr", "name_translated", "name_tr
 
 
 def fold(text: str) -> str:
-    marks = {ord(character): None for character in unicodedata.normalize("NFKD", text) if unicodedata.combining(character)}
-    return unicodedata.normalize("NFKD", text).translate(marks)
+    return "".join(filterfalse(unicodedata.combining, unicodedata.normalize("NFKD", text)))
 
 
 def _is_symbol(character: str) -> bool:
@@ -131,7 +131,8 @@ def aliases_of(row: dict) -> set[str]:
 
 
 def entities_of(record: dict) -> set[str]:
-    return {entry.lower() for column in ("persons", "organizations") for entry in (record[column] or "").split(";")} - {""}
+    entries = (record["persons"] or "").split(";") + (record["organizations"] or "").split(";")
+    return {entry.lower() for entry in entries if entry}
 
 
 class ByHand:
@@ -159,7 +160,8 @@ class ByHand:
         return known
 
     def variants(self, name_clean: str) -> dict:
-        translated, language, origin = (name_clean and self.translations.get(name_clean)) or (name_clean, "error", "error")
+        known = self.translations.get(name_clean) if name_clean else None
+        translated, language, origin = known or (name_clean, "error", "error")
         return {
             "name_clean": name_clean,
             "name_noabbr": self.strip(name_clean),

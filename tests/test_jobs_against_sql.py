@@ -20,6 +20,8 @@ from tonewatch.plans import (
     risk_sql,
     screening,
     screening_sql,
+    translation,
+    translation_sql,
     trends,
     trends_sql,
     watchlist,
@@ -31,6 +33,7 @@ STATEMENTS = {
     coverage.metadata_coverage: coverage_sql.TITLE_COVERAGE,
     coverage.name_variant_yield: coverage_sql.VARIANT_YIELD,
     coverage.curation_uplift: coverage_sql.CURATION_UPLIFT,
+    coverage.tone_threshold_sensitivity: coverage_sql.THRESHOLD_SENSITIVITY,
     curation.ambiguous_aliases: curation_sql.AMBIGUOUS_ALIASES,
     curation.suggest_acronym_aliases: curation_sql.ACRONYM_CANDIDATES,
     dashboard.export_news_report: dashboard_sql.FLAT_REPORT,
@@ -47,6 +50,7 @@ STATEMENTS = {
     matching.match_misspelt_entities: matching_sql.MISSPELT_ENTITIES,
     matching.match_contained_aliases: matching_sql.CONTAINED_ALIASES,
     network.vendor_alias_groups: network_sql.ALIAS_GROUPS,
+    network.party_risk_scores: network_sql.PARTY_RISK,
     network.vendor_co_mentions: network_sql.CO_MENTIONS,
     risk.vendor_risk_scores: risk_sql.RISK_SCORES,
     risk.top_risk_vendors: risk_sql.RISKIEST_VENDORS,
@@ -61,6 +65,7 @@ STATEMENTS = {
     screening.screen_batches_with_restart: screening_sql.NEWS_PER_BATCHED_VENDOR,
     screening.screening_progress: screening_sql.PROGRESS,
     screening.next_vendor_batch: screening_sql.NEXT_BATCH,
+    translation.translator_reliability: translation_sql.SERVICE_RELIABILITY,
     trends.vendor_monthly_trend: trends_sql.MONTHLY_TREND,
     trends.vendor_news_spikes: trends_sql.WEEKLY_SPIKES,
     trends.vendor_news_episodes: trends_sql.EPISODES,

@@ -33,8 +33,9 @@ def test_planted_namesakes_are_found(spark, tmp_path):
         (2, "ships", None, "Nova Shipping Lines", "nova holdings"),
         (3, "foods", None, "Nova Foods Group", "nova holdings"),
     ]
-    judged = disambiguate_namesakes(spark, write_inputs(tmp_path, news_articles=articles, article_meta=meta, watchlist=watchlist))
-    verdicts = Counter((row["vendor_id"], row["document_identifier"].split("/")[0], row["verdict"]) for row in rows_of(judged))
+    folder = write_inputs(tmp_path, news_articles=articles, article_meta=meta, watchlist=watchlist)
+    judged = rows_of(disambiguate_namesakes(spark, folder))
+    verdicts = Counter((row["vendor_id"], row["document_identifier"].split("/")[0], row["verdict"]) for row in judged)
     assert verdicts == {
         ("apex", "full name", "vendor"): 15,
         ("apex", "full name alone", "likely_vendor"): 3,

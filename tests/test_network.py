@@ -33,7 +33,8 @@ def solve(neighbours: dict, values: dict) -> dict:
 
 @pytest.fixture
 def neighbours(tables):
-    return neighbours_of((row["vendor_a"], row["vendor_b"], row["n_shared"]) for row in tables.rows(network_sql.CO_MENTIONS))
+    pairs = tables.rows(network_sql.CO_MENTIONS)
+    return neighbours_of((pair["vendor_a"], pair["vendor_b"], pair["n_shared"]) for pair in pairs)
 
 
 def test_exposure_hops(spark, tables, neighbours):

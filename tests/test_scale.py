@@ -60,7 +60,8 @@ def test_a_hot_key_is_split_even_between_two_aggregations(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000).alias("key")
     facts = spark.range(60_000, numPartitions=8).select(key, F.md5(F.col("id").cast("string")).alias("payload"))
     with settings(spark, EAGER_SPLITTING):
-        totals = skew_join(facts, facts.groupBy("key").count(), "key").groupBy("key").agg(F.max("payload"), F.max("count"))
+        joined = skew_join(facts, facts.groupBy("key").count(), "key")
+        totals = joined.groupBy("key").agg(F.max("payload"), F.max("count"))
         assert len(totals.collect()) == 1000
         assert "skew=true" in plan_of(totals)
 

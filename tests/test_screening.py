@@ -49,9 +49,11 @@ def test_how_the_literal_rules_differ(spark, tmp_path):
         article("wildcard", "bolt", persons="x"),
     ]
     meta = [("seen twice", utc(2024, 1, day), "t", "l") for day in (1, 2)] + [("stale", utc(2019, 1, 1), "t", "l")]
-    folder = write_inputs(tmp_path, news_articles=articles, article_meta=meta, watchlist=[(1, "v", "s", "Acme", "b_lt")])
+    watchlist = [(1, "v", "s", "Acme", "b_lt")]
+    folder = write_inputs(tmp_path, news_articles=articles, article_meta=meta, watchlist=watchlist)
     assert urls_of(screening.screen_vendors(spark, folder)) == ["both lists", "no persons", "seen twice", "stale"]
-    assert urls_of(screening.screen_vendors_literal(spark, folder)) == ["both lists", "seen twice", "seen twice", "wildcard"]
+    literal = screening.screen_vendors_literal(spark, folder)
+    assert urls_of(literal) == ["both lists", "seen twice", "seen twice", "wildcard"]
 
 
 def test_a_list_too_long_to_broadcast_gives_the_same_news(spark, tables):
@@ -61,7 +63,8 @@ def test_a_list_too_long_to_broadcast_gives_the_same_news(spark, tables):
 
 @pytest.mark.parametrize("ids", [(1, 1), (1, None)])
 def test_unusable_ids_are_refused_before_any_table_changes(spark, tmp_path, ids):
-    folder = write_inputs(tmp_path / "in", watchlist=[(watch_id, "v", "s", "Acme") for watch_id in ids])
+    watchlist = [(watch_id, "v", "s", "Acme") for watch_id in ids]
+    folder = write_inputs(tmp_path / "in", watchlist=watchlist, news_articles=[article("u", "acme")], article_meta=[])
     with pytest.raises(ValueError, match="watch_id"):
         screening.screen_vendors(spark, folder, str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()

@@ -12,7 +12,7 @@ from tests.awkward import awkward_names
 from tests.support import frame, settings, tuples_of
 from tonewatch.sources import scratch
 from tonewatch.sources.catalog import load_vendor_csv
-from tonewatch.sources.csv_files import read_csv, read_vendor_csv, write_csv
+from tonewatch.sources.csv_files import read_csv, read_vendor_csv
 from tonewatch.sources.tables import Store
 
 ROWS = "id int, text string, part int"
@@ -87,13 +87,13 @@ def test_clustered_files_are_sorted_ranges_and_share_a_repeated_row(spark, store
     assert max(map(len, files)) < 1500
 
 
-def test_csv_gives_back_every_value(spark, tmp_path):
+def test_csv_gives_back_every_value(spark, store):
     # Corrupted text, made up for the test.
     texts = ["#x", '""', "\0", "\r", "\\", "NULL", "007", *awkward_names(random.Random(4), 3000)]
     rows = frame(spark, "first string, id int, last string", [(text, n, text) for n, text in enumerate(texts)])
     for _ in range(2):
-        write_csv(rows, str(tmp_path / "csv"), bom=True)
-    assert tuples_of(read_csv(spark, str(tmp_path / "csv"), rows.schema)) == tuples_of(rows.replace("", None))
+        path = store.export("csv", rows, bom=True)
+    assert tuples_of(read_csv(spark, path, rows.schema)) == tuples_of(rows.replace("", None))
 
 
 def test_a_vendor_csv_needs_its_name_column(spark, tmp_path):

@@ -71,7 +71,11 @@ def test_late_records_correct_their_own_day(after_each_delivery, data_dir):
     first, final = after_each_delivery(live.follow_daily_tone, data_dir=data_dir)
     monday, tuesday = date(2024, 5, 6), date(2024, 5, 7)
     assert first == [("acme", monday, 2, 2, 0, -2, -2), ("bolt", monday, 1, 0, 1, 2, 2)]
-    assert final == [("acme", monday, 3, 3, 0, -3, -2), ("acme", tuesday, 1, 1, 0, -5, -5), ("bolt", monday, 2, 1, 1, -3, 2)]
+    assert final == [
+        ("acme", monday, 3, 3, 0, -3, -2),
+        ("acme", tuesday, 1, 1, 0, -5, -5),
+        ("bolt", monday, 2, 1, 1, -3, 2),
+    ]
 
 
 def test_a_worse_tone_replaces_the_earlier_contribution(after_each_delivery, data_dir):

@@ -4,7 +4,7 @@ import csv
 from collections import Counter
 
 from tests.by_hand import ByHand, clean
-from tests.support import assert_same_rows, frame, rows_of, tuples_of
+from tests.support import assert_same_rows, frame, rows_of, tuples_of, write_inputs
 from tonewatch.operators.lexicon import learn_lexicon, translate_by_word
 from tonewatch.operators.translation import call_translator, known_translations, request_batches
 from tonewatch.plans import translation
@@ -91,3 +91,25 @@ def test_exactly_the_untranslated_names_are_translated_by_word(spark, tables, by
     rows = rows_of(translation.translate_unseen_names(spark, tables.folder))
     assert sorted(row["name_clean"] for row in rows) == sorted(distinct_names(by_hand).keys() - by_hand.translations)
     assert all(row["name_translated"] for row in rows if row["name_clean"].strip())
+
+
+def test_offline_variants_recover_most_of_the_replies_that_are_withheld(spark, plain_tables, tmp_path):
+    truth = ByHand(plain_tables)
+    answered = sorted(name for name in distinct_names(truth) if name in truth.translations)
+    withheld = set(answered[::4])
+    inputs = {
+        table: [tuple(row.values()) for row in plain_tables.rows(table) if row.get(column) not in withheld]
+        for table, column in [
+            ("vendor_rows", None),
+            ("legal_forms", None),
+            ("translation_cache", "name_clean"),
+            ("translator_replies", "source_text"),
+        ]
+    }
+    variants = translation.offline_name_variants(spark, write_inputs(tmp_path, **inputs))
+    known = [row for row in truth.vendor_rows if row["name_clean"] in set(answered) - withheld]
+    assert_same_rows(variants.where("origin <> 'offline'"), known)
+
+    recovered = [(row, truth.variants(row["name_clean"])) for row in rows_of(variants) if row["name_clean"] in withheld]
+    for column, share in (("name_lang", 0.8), ("name_translated_noabbr", 0.6)):
+        assert sum(row[column] == right[column] for row, right in recovered) >= share * len(recovered) > 0

@@ -19,7 +19,8 @@ def test_records_are_accepted_or_quarantined(spark, tables, by_hand, tmp_path):
     accepted = vendor_files.read_vendor_files(spark, tables.folder, str(tmp_path))
     assert_same_rows(accepted, [record for file in by_hand.files for record in by_hand.accepted(file)])
 
-    rejected = [file | {"record_no": None, "reason": file["status"]} for file in by_hand.files if file["status"] != "ok"]
+    bad_files = (file for file in by_hand.files if file["status"] != "ok")
+    rejected = [file | {"record_no": None, "reason": file["status"]} for file in bad_files]
     rejected += [
         file | {"record_no": number, "reason": "wrong_field_count"}
         for file in by_hand.files
@@ -41,7 +42,8 @@ def test_audit_accounts_for_every_record(spark, tables, by_hand):
 
 def test_long_files_and_fields_are_read_whole(spark, tmp_path):
     many_quotes = 'VendorName\n"' + 'a""\r\n' * 100_000 + '"'
-    folder = folder_with_files(tmp_path, "VendorName\n" + '"a"\n' * 2500, "VendorName\n" + "a\r\n" * 50_000, many_quotes)
+    at_limit, over_limit = "VendorName\n" + '"a"\n' * 2500, "VendorName\n" + "a\r\n" * 50_000
+    folder = folder_with_files(tmp_path, at_limit, over_limit, many_quotes)
     audit = vendor_files.audit_vendor_files(spark, folder).select("file_id", "n_kept", "over_limit")
     assert tuples_of(audit) == [(1, 2500, False), (2, 50_000, True), (3, 1, False)]
 
@@ -78,7 +80,8 @@ def test_inferred_types_and_counts(spark, tables, by_hand):
 
 
 def test_the_inferred_table_is_loaded_once(spark, tmp_path):
-    first = folder_with_files(tmp_path / "a", "VendorName,SID,Spend\nAcme,007,1.5\n", "sid,VendorName\n2020-01-31,Bolt\n")
+    texts = "VendorName,SID,Spend\nAcme,007,1.5\n", "sid,VendorName\n2020-01-31,Bolt\n"
+    first = folder_with_files(tmp_path / "a", *texts)
     second = folder_with_files(tmp_path / "b", "VendorName\nOther\n")
     for folder in (first, second):
         vendor_files.infer_vendor_file_schema(spark, folder, str(tmp_path / "out"), "inferred")

@@ -4,8 +4,8 @@ from collections import defaultdict
 
 from tests.by_hand import aliases_of
 from tests.support import assert_same_rows
-from tonewatch.operators.dashboard import read_report
 from tonewatch.plans import dashboard, screening, watchlist
+from tonewatch.sources.csv_files import read_csv
 
 
 def test_appended_vendors_continue_the_ids(spark, tables, by_hand):
@@ -29,7 +29,7 @@ def test_rescreening_ends_as_a_full_screening_of_the_corrected_list(spark, table
     expected, final_news = [], []
     for row in tables.rows("watchlist"):
         corrected = by_hand.corrected(row)
-        before, after = ([item["url"] for item in by_hand.news_for(aliases_of(version))] for version in (row, corrected))
+        before, after = ([item["url"] for item in by_hand.news_for(aliases_of(names))] for names in (row, corrected))
         gained, lost = set(after) - set(before), set(before) - set(after)
         counts = {"n_before": len(before), "n_after": len(after), "n_gained": len(gained), "n_lost": len(lost)}
         expected.append(corrected | counts)
@@ -67,5 +67,5 @@ def test_from_raw_list_to_risk_report(spark, tables, by_hand, tmp_path):
     screening.screen_vendors(spark, tables.folder, str(tmp_path))
     scores = dashboard.vendor_list_to_risk_report(spark, tables.folder, str(tmp_path))
     assert_same_rows(scores, map(summary, news.keys() - {None}))
-    assert read_report(spark, str(tmp_path / "news_report")).count() == sum(map(len, news.values()))
+    assert read_csv(spark, str(tmp_path / "news_report")).count() == sum(map(len, news.values()))
     assert {"vendors", "negative_news", "news", "vendor_risk"} <= {path.name for path in tmp_path.iterdir()}

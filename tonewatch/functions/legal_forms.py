@@ -7,12 +7,12 @@ from itertools import groupby
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tonewatch.functions.text import WHITE, clean
+from tonewatch.functions.text import ODD_SPACE, clean
 
 PASSES = 3
 
 # In a spelling, dots and spaces may be missing or repeated.
-_LOOSE = {".": r"\.*", " ": f"{WHITE}*"}
+_LOOSE = {".": r"\.*", " ": " *"}
 
 # Company forms in wide use, by legal tradition. Initialisms are written without dots; see dotted().
 _INITIALISMS = (
@@ -51,7 +51,7 @@ def _loosely(spelling: str) -> str:
 
 
 def form_pattern(spellings: Sequence[str]) -> str:
-    """A pattern for one legal form and the white space on either side; longer spellings are tried first.
+    """A pattern for one legal form and the space on either side; longer spellings are tried first.
 
     Spellings that start with different letters cannot compete, so they are grouped by that letter and a
     word is compared with a handful of them instead of with the whole list.
@@ -66,7 +66,7 @@ def form_pattern(spellings: Sequence[str]) -> str:
         for spelling in run:
             tails.setdefault(spelling[0], []).append(_loosely(spelling[1:]))
         branches += (re.escape(letter) + _any_of(rest) for letter, rest in tails.items())
-    return rf"(?:^|{WHITE}){_any_of(branches or ['(?!)'])}(?:{WHITE}|\z)"
+    return rf"(?:^| ){_any_of(branches or ['(?!)'])}(?: |\z)"
 
 
 def without_forms(name: Column | str, spellings: Sequence[str], passes: int = PASSES) -> Column:
@@ -74,7 +74,7 @@ def without_forms(name: Column | str, spellings: Sequence[str], passes: int = PA
 
     A form uses up the spaces around it, so one pass removes every other form of a run.
     """
-    pattern = form_pattern(spellings)
+    text, pattern = F.regexp_replace(name, ODD_SPACE, " "), form_pattern(spellings)
     for _ in range(passes):
-        name = F.regexp_replace(F.regexp_replace(name, pattern, " "), rf"^{WHITE}+|{WHITE}++\z", "")
-    return clean(name)
+        text = F.trim(F.regexp_replace(text, pattern, " "))
+    return clean(text)

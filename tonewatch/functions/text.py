@@ -8,22 +8,22 @@ from itertools import groupby
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space and the four ASCII separator controls. Java's \s knows only six of these.
-WHITE = r"[\t-\r\x1c-\x20\x85\p{Z}]"
+# Unicode white space and the four ASCII separator controls, less the plain space. Java's \s misses most.
+ODD_SPACE = r"[\t-\r\x1c-\x1f\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+PUNCTUATION = r"""["'(),*$%+=#;:@]"""
 
 # Anything but ASCII letters and digits and the accented Latin, Cyrillic, Arabic and Han blocks.
 SYMBOL = r"[^a-zA-Z0-9\x{00c0}-\x{017f}\x{0400}-\x{04ff}\x{0600}-\x{06ff}\x{4e00}-\x{9fff}]"
 
 # What is tidied out of a name, as (pattern, replacement). Each rule sees the result of the one before.
 TIDY_RULES = (
-    (r"""["'(),*$%+=#;:@]""", " "),  # punctuation
-    (rf"{WHITE}\.{WHITE}", " "),  # a dot on its own
-    (rf"{WHITE}++-{WHITE}*|-{WHITE}+", " "),  # a hyphen that joins nothing
-    (rf"^-+{WHITE}*|{WHITE}*+-++\z", " "),  # hyphens at either end
-    (rf"{WHITE}{SYMBOL}{WHITE}*+\z", ""),  # a stray last symbol
-    (rf"^{SYMBOL}{WHITE}+", ""),  # a stray first symbol
-    (rf"{WHITE}+", " "),
-    (r"\.{2,}", "."),
+    (f"[{PUNCTUATION}{ODD_SPACE}]", " "),
+    (r" \. ", " "),  # a dot on its own
+    (r" ++- *|- +", " "),  # a hyphen that joins nothing
+    (r"^-+ *| *+-++\z", " "),  # hyphens at either end
+    (rf" {SYMBOL} *+\z", ""),  # a stray last symbol
+    (rf"^{SYMBOL} +", ""),  # a stray first symbol
+    (r"([ .])\1+", "$1"),  # runs of spaces and of dots
 )
 
 # The characters that have a meaning in a regular expression.

@@ -1,6 +1,9 @@
 """Measuring the screening itself: what each rule removes and what each kind of name contributes."""
 
+from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,7 +11,7 @@ from pyspark.sql import functions as F
 from tonewatch.functions.aliases import NAME_COLUMNS, search_keys, vendor_names
 from tonewatch.operators.aliases import row_aliases, vendor_codes
 from tonewatch.operators.articles import entity_tokens, negative_records, parse_tone
-from tonewatch.operators.matching import count_matching_records, named_by
+from tonewatch.operators.matching import count_matching_records, named_by, vendor_mentions
 from tonewatch.operators.skew import skew_join
 from tonewatch.rules import Rules
 
@@ -76,8 +79,9 @@ def variant_yield(negative_news: DataFrame, watchlist: DataFrame) -> DataFrame:
     sourced = aliases.select("watch_id", "alias", reduce(Column.bitwiseOR, columns_with_alias).alias("sources"))
 
     sources, bit = F.col("sources"), F.col("mask")
-    found = _tally(negative_news, sourced, "watch_id", bits)
-    return found.groupBy(F.col("label").alias("name_column")).agg(
+    labels = {mask: {"name_column": column} for column, mask in bits.items()}
+    found = _tally(_sourced_mentions(negative_news, sourced), "watch_id", labels)
+    return found.groupBy("name_column").agg(
         F.sum("n_urls").alias("n_pairs"),
         F.count_distinct("watch_id").alias("n_rows"),
         F.sum(F.when(sources == bit, F.col("n_urls")).otherwise(0)).alias("n_only"),
@@ -87,34 +91,65 @@ def variant_yield(negative_news: DataFrame, watchlist: DataFrame) -> DataFrame:
 
 def uplift(negative_news: DataFrame, vendors: DataFrame, corrections: DataFrame, extra_aliases: DataFrame) -> DataFrame:
     """Per scenario, the hits found with those hand-entered names and their gain over the list's own names."""
-    corrected = corrections.select("vendor_id", F.lower("corrected_name").alias("alias"), F.lit(_CORRECTED).alias("bit"))
-    added = extra_aliases.select("vendor_id", F.lower("alias_name").alias("alias"), F.lit(_ADDED).alias("bit"))
-    listed = row_aliases(vendors, "vendor_id").select("vendor_id", "alias", F.lit(_LISTED).alias("bit"))
+
+    def names_in(frame: DataFrame, column: str, bit: int) -> DataFrame:
+        return frame.select("vendor_id", F.lower(column).alias("alias"), F.lit(bit).alias("bit"))
+
+    listed = names_in(row_aliases(vendors, "vendor_id"), "alias", _LISTED)
+    corrected = names_in(corrections, "corrected_name", _CORRECTED)
+    added = names_in(extra_aliases, "alias_name", _ADDED)
     names = skew_join(corrected.unionByName(added), vendor_codes(vendors), "vendor_id").unionByName(listed)
     sourced = names.dropna().groupBy("vendor_id", "alias").agg(F.bit_or("bit").alias("sources"))
 
-    totals = (
-        _tally(negative_news, sourced, "vendor_id", SCENARIOS)
-        .groupBy(F.col("label").alias("scenario"))
-        .agg(F.sum("n_urls").alias("n_hits"), F.count_distinct("vendor_id").alias("n_vendors"))
-    )
+    labels = {mask: {"scenario": scenario} for scenario, mask in SCENARIOS.items()}
+    totals = _hits_per(_tally(_sourced_mentions(negative_news, sourced), "vendor_id", labels), "scenario")
     # One row per scenario, and the base has the fewest hits.
     together = totals.agg(F.collect_list(F.struct("*")).alias("scenarios"), F.min("n_hits").alias("base"))
     gain = F.try_divide(F.col("n_hits") - F.col("base"), "base")
     return together.select("base", F.inline("scenarios")).select(*totals.columns, gain.alias("uplift"))
 
 
-def _tally(articles: DataFrame, aliases: DataFrame, owner: str, masks: dict[str, int]) -> DataFrame:
-    """Count each owner's URLs (``n_urls``) by the ``sources`` bits of the aliases that find them.
+def sensitivity(
+    articles: DataFrame, vendors: DataFrame, rules: Rules, thresholds: Sequence[float], lookbacks: Sequence[int]
+) -> DataFrame:
+    """The hits and the vendors hit under every combination of tone ``threshold`` and lookback in ``years``."""
+    choices = {1 << place: choice for place, choice in enumerate(product(thresholds, lookbacks))}
+    if len(choices) > 63:
+        raise ValueError("at most 63 combinations can be compared in one pass")
+    passed = (
+        F.when((F.col("tone") < threshold) & (F.col("partition_time") >= rules.years_back(years)), bit).otherwise(0)
+        for bit, (threshold, years) in choices.items()
+    )
+    widest = negative_records(articles, replace(rules, threshold=max(thresholds), years=max(lookbacks)))
+    sources = reduce(Column.bitwiseOR, passed).alias("sources")
+    mentions = vendor_mentions(widest, vendors, "document_identifier", sources)
+    labels = {bit: {"threshold": float(threshold), "years": years} for bit, (threshold, years) in choices.items()}
+    return _hits_per(_tally(mentions, "vendor_id", labels), "threshold", "years")
+
+
+def _sourced_mentions(articles: DataFrame, aliases: DataFrame) -> DataFrame:
+    return named_by(entity_tokens(articles, "document_identifier"), aliases)
 
-    Each count is listed under every ``label`` whose ``mask`` shares a bit with its sources, so the articles
-    are matched once for all labels. Every label also gets a row of zero, and so is never missing.
+
+def _tally(mentions: DataFrame, owner: str, labels: dict[int, dict]) -> DataFrame:
+    """Count each owner's URLs (``n_urls``) by the ``sources`` bits of the mentions that find them.
+
+    ``labels`` gives column values for some bit masks. Each count is listed under every ``mask`` that shares
+    a bit with its sources, so the articles are matched once for all of them. Every mask also gets a row of
+    zero, and so is never missing.
     """
-    found = named_by(entity_tokens(articles, "document_identifier"), aliases)
-    urls = found.groupBy(owner, "document_identifier").agg(F.bit_or("sources").alias("sources"))
+    urls = mentions.groupBy(owner, "document_identifier").agg(F.bit_or("sources").alias("sources"))
     counts = urls.groupBy(owner, "sources").agg(F.count("*").alias("n_urls"))
 
-    each_label = F.explode(F.map_from_arrays(F.lit(list(masks)), F.lit(list(masks.values())))).alias("label", "mask")
+    def as_struct(mask: int, label: dict) -> Column:
+        values = (F.lit(value).alias(name) for name, value in label.items())
+        return F.struct(F.lit(mask).cast("bigint").alias("mask"), *values)
+
+    each_label = F.inline(F.array(*(as_struct(mask, label) for mask, label in labels.items())))
     labelled = counts.select("*", each_label).where(F.col("sources").bitwiseAND(F.col("mask")) != 0)
-    zeros = articles.sparkSession.range(1).select(F.lit(0).alias("n_urls"), each_label)
+    zeros = mentions.sparkSession.range(1).select(F.lit(0).alias("n_urls"), each_label)
     return labelled.unionByName(zeros, allowMissingColumns=True)
+
+
+def _hits_per(tally: DataFrame, *label: str) -> DataFrame:
+    return tally.groupBy(*label).agg(F.sum("n_urls").alias("n_hits"), F.count_distinct("vendor_id").alias("n_vendors"))

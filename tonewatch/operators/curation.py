@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonewatch.functions.aliases import abbreviates, search_keys
-from tonewatch.functions.articles import entities_in
+from tonewatch.functions.articles import entity_text
 from tonewatch.functions.text import squash
 from tonewatch.operators.aliases import row_aliases
 from tonewatch.operators.articles import entity_tokens
@@ -75,20 +75,15 @@ def doubtful_aliases(articles: DataFrame, vendors: DataFrame, common_share: floa
 def acronym_candidates(articles: DataFrame, vendors: DataFrame, min_articles: int = 2) -> DataFrame:
     """One-word entities that abbreviate a vendor row's alias and appear beside it in ``min_articles`` URLs."""
 
-    def is_candidate(entity: Column) -> Column:
-        return (
-            ~entity.contains(" ")
-            & (F.length(entity) >= 3)
-            & ~F.array_contains("aliases", entity)
-            & F.exists("aliases", lambda alias: abbreviates(entity, alias))
-        )
+    def is_candidate(word: Column) -> Column:
+        return F.exists("aliases", lambda alias: abbreviates(word, alias)) & ~F.array_contains("aliases", word)
 
-    mentions = match_mentions(
-        articles.select("document_identifier", "persons", "organizations"),
-        vendors.select("watch_id", search_keys().alias("vendor_names")),
-    ).withColumnRenamed("vendor_names", "aliases")
+    one_word_entries = F.regexp_extract_all(entity_text(), F.lit("(?<![^;])[^; ]{3,}+(?! )"), 0)
+    records = articles.select("document_identifier", "persons", "organizations", one_word_entries.alias("words"))
+    rows = vendors.select("watch_id", search_keys().alias("vendor_names"))
+    mentions = match_mentions(records.where(F.size("words") > 0), rows).withColumnRenamed("vendor_names", "aliases")
     return (
-        mentions.withColumn("candidate", F.explode(F.filter(entities_in(), is_candidate)))
+        mentions.withColumn("candidate", F.explode(F.filter("words", is_candidate)))
         .groupBy("watch_id", "candidate")
         .agg(F.count_distinct("document_identifier").alias("n_articles"))
         .where(F.col("n_articles") >= min_articles)
@@ -114,18 +109,20 @@ def spelling_suggestions(names: DataFrame, articles: DataFrame, forms: Sequence[
         .groupBy("row_no", "name_clean")
         .agg(F.bool_or("is_exact").alias("is_known"), F.min("best").alias("best"))
         .where(~F.col("is_known"))
-        .select("row_no", "name_clean", F.col("best.entity").alias("suggestion"), (-F.col("best.rarity")).alias("n_records"))
+        .withColumns({"suggestion": F.col("best.entity"), "n_records": -F.col("best.rarity")})
+        .drop("is_known", "best")
     )
 
 
 def _lookup_keys(frame: DataFrame, exact: Column, squashed: Column) -> DataFrame:
-    kinds = frame.select("*", F.explode(F.create_map(F.lit(True), exact, F.lit(False), squashed)).alias("is_exact", "keys"))
+    by_kind = F.create_map(F.lit(True), exact, F.lit(False), squashed)
+    kinds = frame.select("*", F.explode(by_kind).alias("is_exact", "keys"))
     return kinds.withColumn("key", F.explode(F.array_remove("keys", ""))).drop("keys")
 
 
 def _stems(letters: str, forms: Sequence[str]) -> Column:
     """A squashed name, and what is left of it without each squashed legal form that it ends in."""
-    endings = {"".join(character for character in form if character.isalpha() or character.isdecimal()) for form in forms}
+    endings = {"".join(sign for sign in form if sign.isalpha() or sign.isdecimal()) for form in forms}
     lengths = F.lit(sorted({0, *map(len, endings)}))
     fitting = F.filter(lengths, lambda length: F.right(letters, length).isin("", *endings))
     return F.transform(fitting, lambda length: F.left(letters, F.length(letters) - length))

@@ -1,13 +1,14 @@
 """The data behind the dashboard: the flat news export and precomputed breakdowns."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonewatch.functions.articles import published_at, utc_day
 from tonewatch.operators.skew import skew_join
-from tonewatch.sources.csv_files import read_csv, write_csv
+from tonewatch.sources.csv_files import read_csv
 from tonewatch.sources.schemas import columns_of
 from tonewatch.sources.scratch import materialize
+from tonewatch.sources.tables import Store
 
 REPORT = (
     "vendor_id string, sid string, article_date bigint, document_identifier string, title string, lang string, "
@@ -20,13 +21,10 @@ def flatten_report(news: DataFrame) -> DataFrame:
     return news.withColumn("vendor_names", F.array_join("vendor_names", ", ")).select(*columns_of(REPORT))
 
 
-def write_report(news: DataFrame, path: str) -> None:
-    write_csv(flatten_report(news), path)
-
-
-def read_report(spark: SparkSession, path: str) -> DataFrame:
-    """Read an export back. An unknown title or language is '', as in the news table."""
-    return read_csv(spark, path, REPORT).fillna("", ["title", "lang"])
+def export_report(news: DataFrame, store: Store) -> DataFrame:
+    """Replace the store's export and return it as read back. An unknown title or language is '', as in the news."""
+    path = store.export("news_report", flatten_report(news))
+    return read_csv(store.spark, path, REPORT).fillna("", ["title", "lang"])
 
 
 def news_cube(news: DataFrame) -> DataFrame:

@@ -33,8 +33,9 @@ class LoadTimeTable:
         self.table = store.table(name, f"{schema}, load_period date", partition_by="load_period")
         self.grain = grain
 
-    def read(self) -> DataFrame:
-        return self.table.read().drop("load_period")
+    def read(self, start: date | None = None, end: date | None = None) -> DataFrame:
+        """The records loaded from ``start`` to before ``end``, scanning only the partitions of that span."""
+        return self.table.read().where(_stored_between(start, end)).drop("load_period")
 
     def replace(self, records: DataFrame) -> None:
         self.table.replace(self._arranged(records))
@@ -45,20 +46,24 @@ class LoadTimeTable:
         self.table.append(self._arranged(records.where(loaded_between(start, end))))
 
     def delete_days(self, start: date | None = None, end: date | None = None) -> None:
-        """Delete the records loaded from ``start`` to before ``end``, reading only the partitions in that span."""
-        period = F.col("load_period")
-        not_earlier = period >= self._period_of(F.lit(start)) if start else F.lit(True)
-        not_later = period < F.lit(end) if end else F.lit(True)
-        self.table.delete_where(not_earlier & not_later & loaded_between(start, end))
-
-    def _period_of(self, day: Column) -> Column:
-        return day if self.grain == "day" else F.trunc(day, self.grain)
+        self.table.delete_where(_stored_between(start, end))
 
     def _arranged(self, records: DataFrame) -> DataFrame:
-        period = self._period_of(utc_day("partition_time"))
+        day = utc_day("partition_time")
+        period = day if self.grain == "day" else F.trunc(day, self.grain)
         return records.withColumn("load_period", period).hint("rebalance", "load_period")
 
 
+def _stored_between(start: date | None, end: date | None) -> Column:
+    """``loaded_between``, with bounds on the partition that hold whichever grain the records were stored in."""
+    period, condition = F.col("load_period"), loaded_between(start, end)
+    if start:
+        condition &= (period >= start) | period.isin(start.replace(day=1), start.replace(month=1, day=1))
+    if end:
+        condition &= period < end
+    return condition
+
+
 def loaded_between(start: date | None, end: date | None) -> Column:
     """Whether a record was loaded from the UTC day ``start`` to before ``end``; None leaves that side open."""
     loaded = F.col("partition_time")
@@ -84,12 +89,12 @@ class LandedFeed:
         for table, records in self._routed(feed):
             table.replace_days(records, day, day + timedelta(days=1))
 
-    def daily_counts(self) -> DataFrame:
+    def daily_counts(self, start: date | None = None) -> DataFrame:
         """Per load day, the records stored and quarantined, and the late ones and URLs among the stored."""
         load_day = utc_day("partition_time").alias("load_day")
         is_late = (utc_day(published_at()) < utc_day("partition_time")).alias("is_late")
-        stored = self.articles.read().select(load_day, is_late, "document_identifier")
-        set_aside = self.quarantine.read().select(load_day, F.lit(True).alias("is_quarantined"))
+        stored = self.articles.read(start).select(load_day, is_late, "document_identifier")
+        set_aside = self.quarantine.read(start).select(load_day, F.lit(True).alias("is_quarantined"))
         return (
             stored.unionByName(set_aside, allowMissingColumns=True)
             .groupBy("load_day")
@@ -112,7 +117,8 @@ class NegativeWindow:
     """The negative records of the last years, stored with their load times so that the window can move."""
 
     def __init__(self, store: Store, grain: str = "day"):
-        self.records = LoadTimeTable(store, "negative_window", f"partition_time timestamp, {schemas.NEGATIVE_NEWS}", grain)
+        schema = f"partition_time timestamp, {schemas.NEGATIVE_NEWS}"
+        self.records = LoadTimeTable(store, "negative_window", schema, grain)
 
     def build(self, feed: DataFrame, rules: Rules) -> None:
         """Store the window as it stood when the as-of day began."""

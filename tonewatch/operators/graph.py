@@ -115,7 +115,8 @@ def _with_own_edges(edges: DataFrame) -> DataFrame:
 
 def _smoothing_step(edges: DataFrame, state: DataFrame, damping: float, momentum: float) -> DataFrame:
     """The next state. Its ``residual`` says how far the values now in ``previous`` missed their equation."""
-    own = {column: F.max(F.when(F.col("weight").isNull(), F.col(column))) for column in ("value", "smoothed", "previous")}
+    is_own = F.col("weight").isNull()
+    own = {column: F.max(F.when(is_own, F.col(column))) for column in ("value", "smoothed", "previous")}
     neighbour_mean = F.sum(F.col("weight") * F.col("smoothed")) / F.sum("weight")
     updated = (1 - damping) * own["value"] + damping * neighbour_mean
     sent = skew_join(edges, state.select(F.col("node").alias("source"), *own), "source")

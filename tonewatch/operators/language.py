@@ -25,6 +25,9 @@ MAX_BROADCAST_BYTES = 256 << 20
 # Log-probabilities are summed as integers of this scale, so that the order of summing cannot change a label.
 WEIGHT_SCALE = 1_000
 
+# A longer run of letters is read as several words, since cutting a gram out of a word costs its length.
+_WORD = r"\p{L}[\p{L}\p{M}]{0,63}"
+
 
 def trigram_profiles(examples: DataFrame) -> DataFrame:
     """How often (``weight``) each ``gram`` occurs in the ``text`` of each ``lang``."""
@@ -42,6 +45,25 @@ def _fold() -> Column:
     return F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int")
 
 
+@dataclass(frozen=True)
+class _Language:
+    """A label of a model: the ``column`` for its weights, its grams per fold, and its number of model rows."""
+
+    label: str
+    column: str
+    n_grams: Counter[int]
+    n_counts: int
+
+
+def _commonest_languages(model: DataFrame) -> list[_Language]:
+    per_fold = (F.sum(F.when(F.col("fold") == fold, F.col("count")).otherwise(0)) for fold in range(FOLDS))
+    sizes = model.groupBy("label").agg(F.array(*per_fold).alias("n_grams"), F.count("*").alias("n_counts"))
+    return [
+        _Language(row.label, f"weight_{place}", Counter(dict(enumerate(row.n_grams))), row.n_counts)
+        for place, row in enumerate(sizes.orderBy(F.desc("n_counts"), "label").take(MAX_LABELS))
+    ]
+
+
 @dataclass(frozen=True)
 class LanguageDetector:
     """Learns and applies a model over grams of the given ``widths``.
@@ -49,7 +71,7 @@ class LanguageDetector:
     ``smoothing`` is the count that every feature is assumed to have in every language on top of its own.
     """
 
-    widths: Sequence[int] = (1, 2, 3, 4)
+    widths: Sequence[int]
     smoothing: float = 0.01
 
     def fit(self, examples: DataFrame) -> DataFrame:
@@ -62,60 +84,56 @@ class LanguageDetector:
 
         With ``held_out`` a text is scored without its own fold, so that its own label plays no part.
         """
-        folds = list(range(FOLDS)) if held_out else [FOLDS]
-        sizes = _label_sizes(model)
-        labels = sorted({size.label for size in sizes})
-        if not labels:
+        languages = _commonest_languages(model)
+        if not languages:
             return texts.select("id", F.lit(None).cast("string").alias("predicted")).where(F.lit(False))
-
-        weights = self._weights(model, labels, folds)
-        n_rows = len(folds) * min(FEATURES, sum(size.n_features for size in sizes))
-        if n_rows * 8 * (len(labels) + 3) <= MAX_BROADCAST_BYTES:
-            weights = F.broadcast(weights)
-        fold = _fold() if held_out else F.lit(FOLDS)
+        # No training text is in the fold numbered FOLDS, so scoring as that fold uses them all.
+        fold, folds = (_fold(), range(FOLDS)) if held_out else (F.lit(FOLDS), [FOLDS])
         evidence = self._features(texts.select("id", "text", fold.alias("fold")))
-        sums = (
-            skew_join(evidence, weights, ["fold", "feature"])
-            .groupBy("id", "fold")
-            .agg(F.count("*").alias("n_grams"), *(F.sum(f"w{index}").alias(f"w{index}") for index in range(len(labels))))
-        )
-        scores = [
-            F.struct(
-                (F.col(f"w{index}") - F.col("n_grams") * self._cost_per_gram(sizes, label)).alias("score"),
-                F.lit(label).alias("label"),
-            )
-            for index, label in enumerate(labels)
-        ]
-        return sums.select("id", F.array_max(F.array(*scores))["label"].alias("predicted"))
+        weighed = skew_join(evidence, self._weights(model, languages, folds), ["fold", "feature"])
+        best = F.array_max(F.array(*map(self._score, languages)))
+        return weighed.groupBy("id", "fold").agg(best["label"].alias("predicted")).drop("fold")
 
     def _features(self, texts: DataFrame) -> DataFrame:
-        """Replace ``text`` by one ``feature`` per gram occurrence. A text without letters has none."""
-        words = spread(texts.where(F.col("text").rlike(r"\p{L}"))).withColumn("text", padded_words("text"))
-        occurrences = words.withColumn("gram", F.explode(F.concat(*(grams("text", width) for width in self.widths))))
-        feature = F.pmod(F.hash("gram"), F.lit(FEATURES))
-        return occurrences.where(F.col("gram") != " ").withColumn("feature", feature).drop("text", "gram")
-
-    def _weights(self, model: DataFrame, labels: list[str], folds: list[int]) -> DataFrame:
-        """For each fold, per feature seen in the other folds: how much it speaks for each label (w0, w1, ...)."""
-        lent = model.withColumn("fold", F.explode(F.array_except(F.lit(folds), F.array("fold"))))
-        counts = (F.sum(F.when(F.col("label") == label, F.col("count")).otherwise(0)) for label in labels)
-        weights = ((F.log1p(count / self.smoothing) * WEIGHT_SCALE).cast("int") for count in counts)
-        return lent.groupBy("fold", "feature").agg(*(weight.alias(f"w{index}") for index, weight in enumerate(weights)))
-
-    def _cost_per_gram(self, sizes: list, label: str) -> Column:
-        """Minus the log-probability of an unseen gram under a label; null if the other folds lack the label."""
-        totals = Counter({size.fold: size.n_grams for size in sizes if size.label == label})
-        others = (totals.total() - totals[fold] for fold in range(FOLDS + 1))
+        """Replace ``text`` by one ``feature`` per gram of each of its words. A text without letters has none."""
+        word, width = F.col("word"), F.col("width")
+        occurrences = (
+            spread(texts)
+            .withColumn("word", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)))
+            .withColumn("word", F.concat(F.lit(" "), word, F.lit(" ")))
+            .withColumn("width", F.explode(F.lit(list(self.widths))))
+            .withColumn("start", F.explode(F.sequence(F.lit(1), F.greatest(F.length(word) - width + 1, F.lit(1)))))
+            .withColumn("gram", F.substring(word, F.col("start"), width))
+            .where(F.col("gram") != " ")
+        )
+        feature = F.pmod(F.hash("gram"), F.lit(FEATURES)).alias("feature")
+        return occurrences.select(*texts.drop("text").columns, feature)
+
+    def _weights(self, model: DataFrame, languages: list[_Language], folds: Sequence[int]) -> DataFrame:
+        """For each fold, per feature seen in the other folds: how much it speaks for each language."""
+
+        def weight(language: _Language) -> Column:
+            count = F.sum(F.when(F.col("label") == language.label, F.col("count")).otherwise(0))
+            return (F.log1p(count / self.smoothing) * WEIGHT_SCALE).cast("int").alias(language.column)
+
+        lent = model.withColumn("fold", F.explode(F.array_except(F.lit(list(folds)), F.array("fold"))))
+        weights = lent.groupBy("fold", "feature").agg(*map(weight, languages))
+        most_rows = len(folds) * min(FEATURES, sum(language.n_counts for language in languages))
+        fits = most_rows * 8 * (len(languages) + 3) <= MAX_BROADCAST_BYTES
+        return F.broadcast(weights) if fits else weights.hint("merge")
+
+    def _score(self, language: _Language) -> Column:
+        """A text's log-probability in a language, and the label; the score is null if no other fold has the label."""
+        others = (language.n_grams.total() - language.n_grams[fold] for fold in range(FOLDS + 1))
         costs = [int(math.log(total / self.smoothing + FEATURES) * WEIGHT_SCALE) if total else None for total in others]
-        return F.lit(costs)[F.col("fold")]
+        score = F.sum(language.column) - F.count("*") * F.lit(costs)[F.col("fold")]
+        return F.struct(score.alias("score"), F.lit(language.label).alias("label"))
 
 
-def _label_sizes(model: DataFrame) -> list:
-    """The grams and features per fold of each of the commonest labels."""
-    sizes = model.groupBy("label", "fold").agg(F.sum("count").alias("n_grams"), F.count("*").alias("n_features"))
-    per_label = sizes.groupBy("label").agg(F.collect_list(F.struct("*")).alias("folds"), F.sum("n_grams").alias("total"))
-    commonest = per_label.orderBy(F.desc("total"), "label").limit(MAX_LABELS).collect()
-    return [size for label in commonest for size in label.folds]
+# The shorter the texts, the more gram widths it takes to find enough evidence in them.
+NAME_DETECTOR = LanguageDetector(widths=(1, 2, 3, 4))
+TITLE_DETECTOR = LanguageDetector(widths=(1, 3))
+PROSE_DETECTOR = LanguageDetector(widths=(3,))
 
 
 def confusion_matrix(predictions: DataFrame, known: str, predicted: str) -> DataFrame:

@@ -14,34 +14,38 @@ from tonewatch.operators.articles import entity_tokens
 from tonewatch.operators.skew import skew_join
 from tonewatch.session import broadcast_limit
 
+# The session's broadcast limit is meant for sizes on disk, which are about this much smaller than in memory.
+COMPRESSION_RATIO = 8
+
 
 def match_mentions(articles: DataFrame, vendors: DataFrame) -> DataFrame:
     """One row per vendor row and record that names it, however many aliases hit, with the columns of both.
 
-    Repeated records stay repeated. The vendors are measured first: a list within the session's broadcast
-    limit is matched during the scan of the articles, and a longer one through shuffles.
+    Repeated records stay repeated. The vendors are measured first: a list that is small enough to broadcast
+    is matched during the scan of the articles, and a longer one through shuffles.
     """
-    lookup = _alias_lookup(vendors)
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= broadcast_limit(articles.sparkSession):
-        matches = _match_in_scan(articles, lookup)
+    if _lookup_bytes(vendors) <= COMPRESSION_RATIO * broadcast_limit(articles.sparkSession):
+        matches = _match_in_scan(articles, vendors)
     else:
         tokens = entity_tokens(articles, entity_list_id().alias("list_id"))
         matches = expand_pairs(named_by(tokens, row_aliases(vendors)).drop("entity").distinct(), articles, vendors)
     return matches.select(*vendors.columns, *articles.columns)
 
 
-def _alias_lookup(vendors: DataFrame) -> DataFrame:
-    """Each vendor row once per alias, with the aliases that come before it."""
-    keyed = vendors.withColumn("keys", search_keys())
-    exploded = keyed.select("*", F.posexplode_outer("keys").alias("position", "entity"))
-    return exploded.select(*vendors.columns, "entity", F.slice("keys", 1, F.col("position")).alias("earlier"))
+def _lookup_bytes(vendors: DataFrame) -> float:
+    """The size of what ``_match_in_scan`` broadcasts: each row, and with each alias half of its names on average."""
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))).cast("bigint")
+    return vendors.agg(F.sum(row_bytes * (3 + F.size("vendor_names")) / 2)).first()[0] or 0
 
 
-def _match_in_scan(articles: DataFrame, lookup: DataFrame) -> DataFrame:
+def _match_in_scan(articles: DataFrame, vendors: DataFrame) -> DataFrame:
     """Keeping only a row's first alias that hits gives one row per pair with no need to group."""
+    keys = vendors.select("watch_id", search_keys().alias("keys"))
+    aliases = keys.select("*", F.posexplode_outer("keys").alias("position", "entity"))
+    lookup = aliases.select("watch_id", "entity", F.slice("keys", 1, F.col("position")).alias("earlier"))
     tokens = articles.withColumn("entities", entities_in()).withColumn("entity", F.explode_outer("entities"))
-    return tokens.join(F.broadcast(lookup), "entity").where(~F.arrays_overlap("earlier", "entities"))
+    firsts = tokens.join(F.broadcast(lookup), "entity").where(~F.arrays_overlap("earlier", "entities"))
+    return firsts.join(F.broadcast(vendors), "watch_id")
 
 
 def expand_pairs(pairs: DataFrame, articles: DataFrame, vendors: DataFrame) -> DataFrame:

@@ -35,11 +35,11 @@ def drop_blank_names(vendors: DataFrame) -> DataFrame:
 
 
 def name_variants(vendors: DataFrame, translations: DataFrame, forms: Sequence[str] = COMMON_FORMS) -> DataFrame:
-    """Derive the other ``DERIVED_COLUMNS`` from ``name_clean``.
+    """Derive the other ``DERIVED_COLUMNS`` from ``name_clean``, and say where the translation has its ``origin``.
 
     A name is translated with its legal form still in it, and the translation is stripped as it came.
     """
-    variants = strip_legal_forms(spread(translate_names(vendors, translations).drop("origin")), forms)
+    variants = strip_legal_forms(spread(translate_names(vendors, translations)), forms)
     same_as_clean = F.when(F.col("name_translated") == F.col("name_clean"), F.col("name_noabbr"))
     stripped = same_as_clean.otherwise(without_forms("name_translated", forms))
     return variants.withColumn("name_translated_noabbr", stripped)

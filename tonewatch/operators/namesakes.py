@@ -76,10 +76,11 @@ def _story_terms(records: DataFrame) -> DataFrame:
 
 def _fit(claims: DataFrame, terms: DataFrame, aliases: DataFrame) -> DataFrame:
     """Per vendor and story, the term (``evidence``) that its other stories have most surprisingly often."""
-    sizes = claims.groupBy("vendor_id").agg(F.count("*").alias("n_all"), F.count_if(~F.col("is_ambiguous")).alias("n_sure"))
+    is_sure = ~F.col("is_ambiguous")
+    sizes = claims.groupBy("vendor_id").agg(F.count("*").alias("n_all"), F.count_if(is_sure).alias("n_sure"))
     # The profile comes from the stories with an unambiguous name, if there are enough.
     has_sure = F.col("n_sure") >= MIN_STORIES
-    teaches = (~has_sure | ~F.col("is_ambiguous")).cast("int")
+    teaches = (~has_sure | is_sure).cast("int")
     n_others = F.when(has_sure, F.col("n_sure")).otherwise(F.col("n_all")) - teaches
     roles = skew_join(claims, sizes.where(F.col("n_all") > 1), "vendor_id").select(
         "vendor_id", "story", teaches.alias("teaches"), n_others.alias("n_others")

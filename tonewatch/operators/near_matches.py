@@ -34,11 +34,10 @@ def misspelt_matches(entities: DataFrame, vendors: DataFrame) -> DataFrame:
     entities = materialize(entities).withColumn("entity_id", F.xxhash64("entity"))
     aliases = _aliases_with_siblings(vendors).where(F.length("alias") >= MIN_MISSPELT_LENGTH)
     aliases = aliases.withColumn("alias_id", F.xxhash64("alias"))
-    candidates = skew_join(
-        _deletion_keys(entities.select("entity_id", "entity"), "entity"),
-        _deletion_keys(aliases.select("alias_id", "alias").distinct(), "alias"),
-        "key",
-    )
+    entity_keys = _deletion_keys(entities.select("entity_id", "entity"), "entity")
+    alias_keys = _deletion_keys(aliases.select("alias_id", "alias").distinct(), "alias")
+    # Spark sizes exploded rows by their input, and without the hint would broadcast dozens of times its limit.
+    candidates = skew_join(entity_keys, alias_keys.hint("merge"), "key")
     pairs = skew_join(skew_join(candidates.drop("key").distinct(), entities, "entity_id"), aliases, "alias_id")
     return (
         _new_to_row(pairs.where(F.levenshtein("entity", "alias", 1) == 1))

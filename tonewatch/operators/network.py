@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tonewatch.operators import graph
 from tonewatch.operators.aliases import row_aliases, vendor_codes
+from tonewatch.operators.matching import vendor_hits
 from tonewatch.operators.risk import riskiest, vendor_risk
-from tonewatch.operators.skew import partners, skew_join, with_group_size
+from tonewatch.operators.skew import partners, skew_join
 from tonewatch.sources.scratch import materialize
 
 
@@ -28,34 +29,55 @@ def alias_groups(vendors: DataFrame) -> DataFrame:
     return skew_join(members.drop("vendor_id"), sizes, "group_id")
 
 
+def party_risk(negative_news: DataFrame, vendors: DataFrame) -> DataFrame:
+    """The risk figures of each of the ``alias_groups``, counting an article once for the whole party."""
+    groups = materialize(alias_groups(vendors))
+    parties = vendors.join(groups, "watch_id").withColumn("vendor_id", F.col("group_id"))
+    firsts = groups.where(F.col("watch_id") == F.col("group_id")).withColumnRenamed("watch_id", "vendor_id")
+    return firsts.join(vendor_risk(vendor_hits(negative_news, parties), firsts), "vendor_id").drop("vendor_id")
+
+
 def shared_articles(hits: DataFrame) -> DataFrame:
     """The pairs ``vendor_a`` < ``vendor_b`` with hits on two or more common URLs, counted in ``n_shared``.
 
-    An article that lists thousands of vendors must not produce all their pairs. So URLs are ordered by how
-    many vendors they name, and each vendor sits out its last, most crowded one. Two vendors with two common
-    URLs still meet in the earlier of them (prefix filtering). The only common URL they can have missed is
-    the earlier of their two last ones, which is then looked up. ``hits`` is read several times.
+    URLs that name the same vendors are handled together, as one cast. And an article that lists thousands
+    of vendors must not produce all their pairs, so each vendor sits out the largest of its casts that occur
+    only once. Two vendors with two common URLs still meet in the smaller cast (prefix filtering). The only
+    common URL they can have missed is the smaller of the two they sat out, which is then looked up.
     """
-    urls = with_group_size(hits.select("vendor_id", F.col("document_identifier").alias("url")), "url")
-    urls = materialize(urls)
-    lasts = urls.groupBy("vendor_id").agg(F.max(F.struct("group_size", "url")).alias("last"))
-    early = skew_join(urls, lasts, "vendor_id").where(F.col("url") != F.col("last.url"))
+    members = materialize(_casts(hits))
+    single = F.when(F.col("n_urls") == 1, F.struct("group_size", "cast_id"))
+    sat_out = members.groupBy("vendor_id").agg(F.max(single).alias("sat_out"))
+    present = skew_join(members, sat_out, "vendor_id").where(~F.col("cast_id").eqNullSafe(F.col("sat_out.cast_id")))
 
-    # Carrying each vendor's last URL through the pairing saves joining it back twice.
-    met = partners(early.withColumn("vendor", F.struct("last", "vendor_id")), "url", "vendor")
+    # Partners are ordered by what they sat out, so the cast to look up is always the first one's.
+    met = partners(present.withColumn("member", F.struct("sat_out", "vendor_id", "n_urls")), "cast_id", "member")
     candidates = met.groupBy(
-        F.col("first.vendor_id").alias("partner"),
-        F.col("second.vendor_id").alias("vendor_id"),
-        F.col("first.last.url").alias("url"),
-    ).count()
-    checked = skew_join(candidates, urls, ["vendor_id", "url"], "left")
+        F.col("first.vendor_id").alias("partner"), "second.vendor_id", "first.sat_out.cast_id"
+    ).agg(F.sum("first.n_urls").alias("n_met"))
+    checked = skew_join(candidates, members, ["vendor_id", "cast_id"], "left")
     return checked.select(
         F.least("partner", "vendor_id").alias("vendor_a"),
         F.greatest("partner", "vendor_id").alias("vendor_b"),
-        (F.col("count") + F.col("group_size").isNotNull().cast("int")).alias("n_shared"),
+        (F.col("n_met") + F.coalesce("n_urls", F.lit(0))).alias("n_shared"),
     ).where(F.col("n_shared") >= 2)
 
 
+def _casts(hits: DataFrame) -> DataFrame:
+    """The members of each distinct set of two or more vendors that URLs name, and in how many (``n_urls``).
+
+    A set is recognised by 128 bits folded from its members' hashes, so it is never gathered in one row.
+    """
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "vendor_id")).alias(f"half_{seed}") for seed in (1, 2))
+    urls = hits.groupBy("document_identifier").agg(F.struct(*halves).alias("cast_id"), F.count("*").alias("group_size"))
+    casts = (
+        urls.where(F.col("group_size") >= 2)
+        .groupBy("cast_id", "group_size")
+        .agg(F.count("*").alias("n_urls"), F.min("document_identifier").alias("document_identifier"))
+    )
+    return skew_join(hits, casts, "document_identifier").select("cast_id", "group_size", "n_urls", "vendor_id")
+
+
 def co_mentions(hits: DataFrame) -> DataFrame:
     """``shared_articles`` with ``overlap``: the share of the two vendors' URLs that name both."""
     hits = materialize(hits.select("vendor_id", "document_identifier"))

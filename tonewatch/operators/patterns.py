@@ -53,11 +53,12 @@ def _as_regex(pattern: str) -> Column:
 
 def _anchored_entries(entries: DataFrame, patterns: DataFrame) -> DataFrame:
     """For each pattern (``alias``), the distinct values of ``entry`` that hold its rarest anchor."""
-    options = _anchor_options(patterns)
+    options = materialize(_anchor_options(patterns))
     # At most three sides times the number of widths.
     shapes = options.select("side", F.length("anchor")).distinct().collect()
     vocabulary = entries.groupBy("entry").agg(F.count("*").alias("n_lists"))
-    offered = vocabulary.select("entry", "n_lists", F.explode(_anchors_in(_framed("entry"), shapes)).alias("anchor"))
+    framed = vocabulary.withColumn("framed", _framed("entry"))
+    offered = framed.select("entry", "n_lists", F.explode(_anchors_in("framed", shapes)).alias("anchor"))
     holders = materialize(skew_join(offered, options.select("anchor").distinct(), "anchor"))
 
     frequencies = holders.groupBy("anchor").agg(F.sum("n_lists").alias("frequency"))
@@ -67,22 +68,24 @@ def _anchored_entries(entries: DataFrame, patterns: DataFrame) -> DataFrame:
 
 
 def _anchor_options(patterns: DataFrame) -> DataFrame:
-    """One ``anchor`` per literal run of each pattern. A ';' in it ties it to that ``side`` of an entry."""
+    """One ``anchor`` per literal run of each pattern. A ';' in it ties it to that ``side`` of an entry.
+
+    A run with no such tie has to be looked for at every position, so it is used only if it is the longest.
+    """
     entry_by_entry = _framed(F.replace("alias", F.lit(";"), F.lit(";%;")))
-    runs = patterns.select("alias", F.explode(F.regexp_extract_all(entry_by_entry, F.lit("[^%_]+"), 0)).alias("run"))
+    split = patterns.withColumn("runs", F.regexp_extract_all(entry_by_entry, F.lit("[^%_]+"), 0))
     run = F.col("run")
+    is_longest = F.forall("runs", lambda other: F.length(other) <= F.length(run))
     width = F.array_max(F.filter(F.lit(list(ANCHOR_WIDTHS)), lambda width: width <= F.length(run)))
-    side = F.when(run.startswith(";"), "start").when(run.endswith(";"), "end").otherwise("inside")
+    side = F.when(run.startswith(";"), "start").when(run.endswith(";"), "end").when(is_longest, "inside")
     anchor = F.when(side == "end", F.right(run, width)).otherwise(F.left(run, width))
-    return runs.select("alias", side.alias("side"), anchor.alias("anchor"))
-
-
-def _anchors_in(framed_entry: Column, shapes: list[tuple[str, int]]) -> Column:
-    """The distinct pieces of an entry that have the side and width of some anchor."""
-    pieces = {
-        "start": lambda width: F.array(F.substring(framed_entry, 1, width)),
-        "end": lambda width: F.array(F.right(framed_entry, F.lit(width))),
-        "inside": lambda width: grams(framed_entry, width),
-    }
-    none = F.array().cast("array<string>")
-    return F.array_distinct(F.concat(none, *(pieces[side](width) for side, width in sorted(shapes))))
+    runs = split.withColumn("run", F.explode("runs"))
+    return runs.select("alias", side.alias("side"), anchor.alias("anchor")).dropna()
+
+
+def _anchors_in(framed_entry: str, shapes: list[tuple[str, int]]) -> Column:
+    """The pieces of an entry that have the side and width of some anchor."""
+    starts = [F.substring(framed_entry, 1, width) for side, width in shapes if side == "start"]
+    ends = [F.right(framed_entry, F.lit(width)) for side, width in shapes if side == "end"]
+    insides = [F.array_distinct(grams(framed_entry, width)) for side, width in shapes if side == "inside"]
+    return F.concat(F.array(*starts, *ends).cast("array<string>"), *insides)

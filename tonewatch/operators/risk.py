@@ -61,9 +61,10 @@ def riskiest(hits: DataFrame, limit: int = 20) -> DataFrame:
     return ranked.select((F.col("pos") + 1).alias("risk_rank"), "col.*").drop("place")
 
 
-def display_names(watchlist: DataFrame) -> DataFrame:
-    """The ``vendor_name`` of each code's first row."""
-    return watchlist.groupBy("vendor_id").agg(F.min_by("vendor_name", "watch_id").alias("vendor_name"))
+def with_display_names(leaders: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Add to the few rows of ``riskiest`` the ``vendor_name`` of each code's first watchlist row."""
+    rows = skew_join(watchlist, leaders, "vendor_id")
+    return rows.groupBy(*leaders.columns).agg(F.min_by("vendor_name", "watch_id").alias("vendor_name"))
 
 
 def worst_articles(hits: DataFrame, limit: int = 5) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tonewatch.operators.matching import match_mentions
 from tonewatch.operators.metadata import enrich_articles
+from tonewatch.operators.numbering import require_unique_ids
 from tonewatch.sources import schemas
 from tonewatch.sources.scratch import staged
 from tonewatch.sources.tables import Store
@@ -110,7 +111,7 @@ class Screening:
 
     def adopt_log(self, screened_log: DataFrame) -> None:
         """Start from a copy of an earlier log, unless the store has one of its own by now."""
-        if self.log.read().isEmpty():
+        if not self.log.exists():
             self.log_wave(Wave(0, screened_log))
 
     def reopen(self, vendors: DataFrame) -> None:
@@ -134,6 +135,7 @@ class Screening:
 
     def refresh(self, vendors: DataFrame, negative_news: DataFrame, titles: DataFrame) -> None:
         """Screen every row from scratch in one wave."""
+        require_unique_ids(vendors, "watch_id")
         self.reset()
         wave = Wave(0, vendors)
         self.store_wave(wave, negative_news, titles)
@@ -143,6 +145,7 @@ class Screening:
         self, vendors: DataFrame, negative_news: DataFrame, titles: DataFrame, batches: int | None = None
     ) -> int:
         """Screen and log whatever is pending, wherever an earlier run stopped. Returns the number of waves."""
+        require_unique_ids(vendors, "watch_id")
         waves = 0
         while wave := self.next_wave(vendors, batches):
             if waves == 0:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tonewatch.functions.text import grams
 from tonewatch.operators.skew import partners, skew_join, spread, with_group_size
-from tonewatch.sources.scratch import materialize
+from tonewatch.sources.scratch import materialize, staged
 
 GRAM_WIDTH = 3
 
@@ -26,21 +26,23 @@ def similar_names(names: DataFrame, column: str, threshold: float = 0.6, miss_ra
     A pair right at the threshold is missed with probability ``miss_rate``, and closer pairs far less often.
     """
     distinct = names.select(F.col(column).alias("name")).where(F.length("name") >= GRAM_WIDTH).distinct()
-    names = materialize(distinct).withColumn("id", F.xxhash64("name"))
-
-    band_keys = _minhash_bands(*banding(names.count(), threshold, miss_rate))
-    gram_hashes = F.transform(_gram_set("name"), lambda gram: F.xxhash64(gram))
-    signatures = materialize(spread(names).select("id", band_keys(gram_hashes).alias("buckets")))
-    members = with_group_size(signatures.select("id", F.explode("buckets").alias("bucket")), "bucket")
-    pairs = partners(members, "bucket", "id").select("first", "second").distinct()
+    with staged(distinct) as names:
+        band_keys = _minhash_bands(*banding(names.count(), threshold, miss_rate))
+        gram_hashes = F.transform(grams("name", GRAM_WIDTH), lambda gram: F.xxhash64(gram))
+        hashed = spread(names).withColumns({"id": F.xxhash64("name"), "grams": F.array_distinct(gram_hashes)})
+        signed = materialize(hashed.withColumns({"buckets": band_keys("grams"), "digest": _digest()}))
+
+    members = materialize(with_group_size(signed.select("digest", F.explode("buckets").alias("bucket")), "bucket"))
+    met = partners(members, "bucket", "digest").where(_may_reach(threshold))
+    pairs = met.select(F.col("first.id").alias("first"), F.col("second.id").alias("second")).distinct()
     for side in ("first", "second"):
-        pairs = skew_join(pairs, names.toDF(f"{side}_name", side), side)
+        pairs = skew_join(pairs, signed.select("id", "name", "grams").toDF(side, f"{side}_name", f"{side}_grams"), side)
 
-    one, other = _gram_set("first_name"), _gram_set("second_name")
+    in_both, in_either = F.array_intersect("first_grams", "second_grams"), F.array_union("first_grams", "second_grams")
     return pairs.select(
         F.least("first_name", "second_name").alias("name_a"),
         F.greatest("first_name", "second_name").alias("name_b"),
-        (F.size(F.array_intersect(one, other)) / F.size(F.array_union(one, other))).alias("similarity"),
+        (F.size(in_both) / F.size(in_either)).alias("similarity"),
     ).where(F.col("similarity") >= threshold)
 
 
@@ -50,14 +52,23 @@ def banding(n_names: int, threshold: float, miss_rate: float) -> tuple[int, int]
     Chance collisions grow with the square of the list, so bands get one hash longer for every tenfold, and
     more numerous to keep the miss rate.
     """
-    hashes = max(2, round(math.log10(max(n_names, 1))))
+    hashes = max(3, round(math.log10(max(n_names, 1))) - 1)
     if threshold >= 1:
         return 1, hashes
     return math.ceil(math.log(miss_rate) / math.log1p(-(threshold**hashes))), hashes
 
 
-def _gram_set(name: str) -> Column:
-    return F.array_distinct(grams(name, GRAM_WIDTH))
+def _digest() -> Column:
+    """A name's ``id``, its number of grams, and 64 bits of which each gram flips one."""
+    flips = F.expr("aggregate(grams, 0L, (bits, gram) -> bits ^ shiftleft(1L, int(gram & 63)))")
+    return F.struct("id", F.size("grams").alias("size"), flips.alias("bits"))
+
+
+def _may_reach(threshold: float) -> Column:
+    """Two names differ in at least as many grams as their digests do in bits, which rules out most collisions."""
+    differing = F.bit_count(F.col("first.bits").bitwiseXOR(F.col("second.bits")))
+    sizes = F.col("first.size") + F.col("second.size")
+    return (sizes - differing) / (sizes + differing) >= threshold
 
 
 def _minhash_bands(bands: int, hashes: int) -> Callable[[Column], Column]:

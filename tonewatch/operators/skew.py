@@ -41,7 +41,8 @@ def top_per_group(frame: DataFrame, group: str, order: Sequence[Column | str], l
 def with_group_size(members: DataFrame, group: str) -> DataFrame:
     """The rows of groups that have at least two, with the number in ``group_size``."""
     sizes = members.groupBy(group).agg(F.count("*").alias("group_size")).where(F.col("group_size") >= 2)
-    return skew_join(members, sizes, group)
+    # Members are often exploded rows, which Spark takes for far smaller than they are and would broadcast.
+    return skew_join(members.hint("merge"), sizes, group)
 
 
 def partners(members: DataFrame, group: str, member: str) -> DataFrame:

@@ -68,6 +68,35 @@ def update_translations(cache: Table, replies: DataFrame) -> None:
     cache.append(known_translations(cache.read(), replies).where(F.col("origin") != "cache"))
 
 
+def reliability(replies: DataFrame) -> DataFrame:
+    """How the service has fared, by the language last detected in each name.
+
+    Of the names, ``n_unanswered`` never got a usable reply, ``n_relapsed`` got one but their latest call
+    failed, and ``n_changed`` were given different translations.
+    """
+    answer = F.when(F.col("detected_lang") == "en", F.col("source_text")).otherwise(F.lower("reply_text"))
+    answered = F.when(F.col("answer") != "", F.col("reply_id"))
+    names = (
+        replies.withColumn("answer", F.nullif(answer, F.lit("")))
+        .groupBy("source_text")
+        .agg(
+            F.coalesce(language_code(F.max_by("detected_lang", "reply_id")), F.lit("auto")).alias("name_lang"),
+            F.count("*").alias("calls"),
+            F.count("answer").alias("answers"),
+            (F.max(answered) < F.max("reply_id")).alias("relapsed"),
+            (F.min("answer") != F.max("answer")).alias("changed"),
+        )
+    )
+    return names.groupBy("name_lang").agg(
+        F.count("*").alias("n_names"),
+        F.sum("calls").alias("n_calls"),
+        (1 - F.sum("answers") / F.sum("calls")).alias("failure_rate"),
+        F.count_if(F.col("answers") == 0).alias("n_unanswered"),
+        F.count_if("relapsed").alias("n_relapsed"),
+        F.count_if("changed").alias("n_changed"),
+    )
+
+
 def request_batches(names: DataFrame, cache: DataFrame, size: int = REQUEST_LIMIT) -> DataFrame:
     """The distinct non-blank values of ``name_clean`` that the cache lacks, in order, cut into batches."""
     counted = names.where(F.col("name_clean") != "").groupBy("name_clean").agg(F.count("*").alias("n_rows"))

@@ -30,8 +30,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     """
     text, lines, header = F.col("text"), F.col("lines"), F.col("header")
     split = (
-        spread(files.select("file_id", "csv_text"))
-        .select("file_id", without_bom(or_empty("csv_text")).alias("text"))
+        files.select("file_id", without_bom(or_empty("csv_text")).alias("text"))
         .withColumn("lines", F.when(is_well_quoted(text), records_of(text)))
         .withColumn("header", fields_of(F.get(lines, 0)))
     )
@@ -48,7 +47,8 @@ def parse_files(files: DataFrame) -> DataFrame:
     )
     miscounted = F.size("fields") != F.size(header)
     return (
-        rows.withColumn("fields", F.when(ok, fields_of(text)))
+        spread(rows)
+        .withColumn("fields", F.when(ok, fields_of(text)))
         .withColumn("status", F.when(ok & miscounted, "wrong_field_count").otherwise(F.col("status")))
         .withColumns({"record_no": F.col("line_no").cast("bigint"), "text": F.when(~ok, text)})
         .select("file_id", "record_no", "status", "header", "fields", "text")
@@ -86,27 +86,24 @@ def rejected(parsed: DataFrame) -> DataFrame:
 
 def audit_files(parsed: DataFrame, limit: int = REQUEST_LIMIT) -> DataFrame:
     """One row per file that accounts for each of its records as malformed, blank or kept."""
-    names = spread(parsed.select("file_id", "record_no", "status", field_under(NAME_HEADER).alias("name")))
+    names = parsed.withColumn("name", clean(field_under(NAME_HEADER)))
     n_records, blank = F.max("record_no"), F.col("name") == ""
-    return (
-        names.withColumn("name", clean("name"))
-        .groupBy("file_id")
-        .agg(
-            F.max(F.when(F.col("record_no") == 0, F.col("status"))).alias("status"),
-            n_records.alias("n_records"),
-            F.count_if(F.col("status") == "wrong_field_count").alias("n_malformed"),
-            F.count_if(_is_accepted_record() & blank).alias("n_blank"),
-            F.count_if(_is_accepted_record() & ~blank).alias("n_kept"),
-            (n_records > limit).alias("over_limit"),
-        )
+    return names.groupBy("file_id").agg(
+        F.max(F.when(F.col("record_no") == 0, F.col("status"))).alias("status"),
+        n_records.alias("n_records"),
+        F.count_if(F.col("status") == "wrong_field_count").alias("n_malformed"),
+        F.count_if(_is_accepted_record() & blank).alias("n_blank"),
+        F.count_if(_is_accepted_record() & ~blank).alias("n_kept"),
+        (n_records > limit).alias("over_limit"),
     )
 
 
-def prepare_records(cleaned: DataFrame, translations: DataFrame, forms: Sequence[str]) -> DataFrame:
-    """Drop records with a blank ``name_clean``, number the rest within their file and add the name variants."""
-    # A file came as a single value, which bounds its window; the costly steps run after it, spread out.
+def prepare_records(records: DataFrame, translations: DataFrame, forms: Sequence[str]) -> DataFrame:
+    """Drop the accepted records whose name is blank, number the rest within their file and add the name variants."""
+    named = drop_blank_names(records.withColumn("name_clean", clean("vendor_name")))
+    # A file came as a single value, which bounds its window; the costly steps around it are spread out.
     in_file_order = Window.partitionBy("file_id").orderBy("record_no")
-    numbered = drop_blank_names(cleaned).withColumn("vendor_no", F.row_number().over(in_file_order).cast("bigint"))
+    numbered = named.withColumn("vendor_no", F.row_number().over(in_file_order).cast("bigint"))
     return name_variants(numbered, translations, forms)
 
 

@@ -29,3 +29,10 @@ def curation_uplift(spark: SparkSession, data_dir: str, rules: Rules = Rules())
     """Measure how many more negative articles the hand-entered corrections and extra aliases bring."""
     data = JobData(spark, data_dir, rules)
     return coverage.uplift(data.negative_news, data.vendors, data.name_corrections, data.extra_aliases)
+
+
+def tone_threshold_sensitivity(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
+    """Show how many hits and vendors other tone thresholds and lookbacks would give, to size the workload."""
+    data = JobData(spark, data_dir, rules)
+    thresholds = sorted({0.0, -1.0, -2.0, -3.0, -5.0, rules.threshold})
+    return coverage.sensitivity(data.news_articles, data.vendors, rules, thresholds, sorted({1, 2, 3, rules.years}))

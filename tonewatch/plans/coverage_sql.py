@@ -73,3 +73,15 @@ SELECT scenario, count(vendor_id) AS n_hits, count(DISTINCT vendor_id) AS n_vend
 FROM scenarios LEFT JOIN found USING (scenario)
 GROUP BY scenario
 """
+
+THRESHOLD_SENSITIVITY = f"""{WITH_VIEWS},
+choices AS (SELECT threshold, unnest([1, 2, 3, 5]) AS years FROM unnest([0, -1, -2, -3, -5]::DOUBLE[]) t(threshold)),
+mentions AS (
+    SELECT * FROM matches JOIN records USING (record_no) WHERE vendor_id IS NOT NULL AND document_identifier IS NOT NULL
+),
+found AS (
+    SELECT DISTINCT threshold, years, vendor_id, document_identifier
+    FROM choices LEFT JOIN mentions ON tone < threshold AND loaded_at >= make_date(2025 - years, 7, 1)
+)
+SELECT threshold, years, count(vendor_id) AS n_hits, count(DISTINCT vendor_id) AS n_vendors FROM found GROUP BY ALL
+"""

@@ -16,7 +16,8 @@ def names_for_review(spark: SparkSession, data_dir: str) -> DataFrame:
     data = JobData(spark, data_dir)
     stripped = strip_legal_forms(drop_blank_names(data.clean_rows), data.spellings())
     variants = translate_names(stripped, data.translations)
-    return curation.review_flags(materialize(variants.select("row_no", "vendor_id", "name_clean", "name_noabbr", "name_lang")))
+    needed = variants.select("row_no", "vendor_id", "name_clean", "name_noabbr", "name_lang")
+    return curation.review_flags(materialize(needed))
 
 
 def legal_form_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

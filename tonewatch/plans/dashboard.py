@@ -17,9 +17,8 @@ def export_news_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = Rules()
 ) -> DataFrame:
     """Export the news as flat nine-column CSV, replacing an earlier export, and return it as read back."""
-    data, path = JobData(spark, data_dir, rules), Store(spark, out_dir).path("news_report")
-    dashboard.write_report(screen(data.vendors, data.negative_news, data.titles), path)
-    return dashboard.read_report(spark, path)
+    data = JobData(spark, data_dir, rules)
+    return dashboard.export_report(screen(data.vendors, data.negative_news, data.titles), Store(spark, out_dir))
 
 
 def dashboard_cube(spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = Rules()) -> DataFrame:
@@ -50,5 +49,5 @@ def vendor_list_to_risk_report(
     screening = Screening(store)
     screening.refresh(vendors, build_negative_news(spark, data_dir, store.folder, rules), data.titles)
     news = screening.read_news()
-    dashboard.write_report(news, store.path("news_report"))
+    dashboard.export_report(news, store)
     return store.save("vendor_risk", risk.vendor_risk_with_evidence(risk.hits_of_news(news), vendors))

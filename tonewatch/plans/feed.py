@@ -34,14 +34,21 @@ def ingest_article_feed(
     The latest day may still have been growing during the load, so it is loaded once more at the end.
     ``grain`` is 'day', 'month' or 'year'; by default it follows the feed's volume.
     """
-    data = JobData(spark, data_dir)
-    landed = LandedFeed(Store(spark, out_dir), grain or fitting_grain(data.news_articles))
-    landed.load(data.news_articles)
-    if latest_day := data.news_articles.agg(utc_day(F.max("partition_time"))).first()[0]:
-        landed.load_day(data.news_articles, latest_day)
+    feed = JobData(spark, data_dir).news_articles
+    landed = LandedFeed(Store(spark, out_dir), grain or fitting_grain(feed))
+    landed.load(feed)
+    if latest_day := feed.agg(utc_day(F.max("partition_time"))).first()[0]:
+        landed.load_day(feed, latest_day)
     return landed.daily_counts()
 
 
+def ingest_feed_day(spark: SparkSession, data_dir: str, out_dir: str, day: date, grain: str = "day") -> DataFrame:
+    """Add one load day to the landed feed, or replace it, and count the days from there on."""
+    landed = LandedFeed(Store(spark, out_dir), grain)
+    landed.load_day(JobData(spark, data_dir).news_articles, day)
+    return landed.daily_counts(start=day)
+
+
 def roll_negative_news_window(
     spark: SparkSession,
     data_dir: str,

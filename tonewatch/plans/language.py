@@ -11,11 +11,6 @@ from tonewatch.plans.shared import JobData
 from tonewatch.sources.scratch import staged
 from tonewatch.sources.tables import Store
 
-# The shorter the texts, the more gram widths it takes to find enough evidence in them.
-NAME_DETECTOR = language.LanguageDetector(widths=(1, 2, 3, 4), smoothing=0.01)
-TITLE_DETECTOR = language.LanguageDetector(widths=(1, 3), smoothing=0.01)
-PROSE_DETECTOR = language.LanguageDetector(widths=(3,), smoothing=0.01)
-
 
 def language_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the character-trigram profile of each language, from the labelled titles."""
@@ -31,7 +26,7 @@ def detect_name_language(spark: SparkSession, data_dir: str, out_dir: str | None
     latest_label = F.max_by("detected_lang", F.when(F.col("detected_lang").isNotNull(), F.col("reply_id")))
     replies = JobData(spark, data_dir).translator_replies
     names = replies.groupBy(F.col("source_text").alias("text")).agg(language_code(latest_label).alias("label"))
-    labelled = _label_held_out(names, NAME_DETECTOR, "auto", store, "name_language")
+    labelled = _label_held_out(names, language.NAME_DETECTOR, "auto", store, "name_language")
     return labelled.select("text", "predicted", "label").toDF("source_text", "predicted_lang", "known_lang")
 
 
@@ -45,7 +40,7 @@ def fill_title_language(spark: SparkSession, data_dir: str, out_dir: str | None
     votes = meta.where(F.col("title") != "").groupBy(F.col("title").alias("text"), given.alias("label")).count()
     commonest = F.min(F.when(F.col("label").isNotNull(), F.struct(-F.col("count"), "label")))["label"]
     titles = votes.groupBy("text").agg(commonest.alias("label"))
-    labelled = _label_held_out(titles, TITLE_DETECTOR, "", store, "title_language")
+    labelled = _label_held_out(titles, language.TITLE_DETECTOR, "", store, "title_language")
     labelled = labelled.toDF("title", "known_lang", "predicted_lang")
 
     filled = F.coalesce(F.nullif("lang", F.lit("")), "known_lang", F.nullif("predicted_lang", F.lit("")), "lang")
@@ -59,9 +54,9 @@ def evaluate_language_detector(spark: SparkSession, data_dir: str, out_dir: str
     store = Store(spark, out_dir)
     documents = JobData(spark, data_dir).documents.dropna().toDF("id", "text", "label")
     is_training = F.col("id") % 2 == 0
-    model = store.save("prose_language_model", PROSE_DETECTOR.fit(documents.where(is_training)))
+    model = store.save("prose_language_model", language.PROSE_DETECTOR.fit(documents.where(is_training)))
     held_out = documents.where(~is_training)
-    predicted = held_out.drop("text").join(PROSE_DETECTOR.predict(model, held_out), "id", "left")
+    predicted = held_out.drop("text").join(language.PROSE_DETECTOR.predict(model, held_out), "id", "left")
     labelled = store.save("prose_language", predicted.fillna("auto", "predicted"))
     _report_agreement(labelled, store, "prose_language")
     return labelled.toDF("doc_id", "lang", "predicted_lang")

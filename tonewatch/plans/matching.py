@@ -23,7 +23,8 @@ def match_all_mentions(spark: SparkSession, data_dir: str, rules: Rules = Rules(
     articles = filter_has_url(data.toned_articles).select(*schemas.columns_of(schemas.NEGATIVE_NEWS))
     matched = F.sort_array(F.array_intersect(entities_in(), search_keys())).alias("matched_aliases")
     mentions = match_mentions(articles, data.vendors.drop("sid"))
-    return label_sentiment(mentions.select("watch_id", "vendor_id", "article_date", "document_identifier", matched, "tone"), rules)
+    found = mentions.select("watch_id", "vendor_id", "article_date", "document_identifier", matched, "tone")
+    return label_sentiment(found, rules)
 
 
 def match_wildcard_aliases(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:

@@ -12,6 +12,12 @@ def vendor_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.alias_groups(JobData(spark, data_dir).vendors)
 
 
+def party_risk_scores(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
+    """Score whole parties, so that a firm's risk is not split over its codes and former names or lost without one."""
+    data = JobData(spark, data_dir, rules)
+    return network.party_risk(data.negative_news, data.vendors)
+
+
 def vendor_co_mentions(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
     """Find the pairs of vendors that at least two negative articles name together."""
     return network.co_mentions(JobData(spark, data_dir, rules).hits)

@@ -28,3 +28,16 @@ SELECT watch_id, group_id, count(*) OVER party AS group_rows, count(DISTINCT ven
 FROM grouped JOIN watchlist USING (watch_id)
 WINDOW party AS (PARTITION BY group_id)
 """
+
+PARTY_RISK = f"""{WITH_VIEWS},
+parties AS ({ALIAS_GROUPS}),
+party_hits AS (
+    SELECT group_id, document_identifier, min(tone) AS tone, max(published_at) AS published_at
+    FROM parties JOIN news USING (watch_id)
+    GROUP BY ALL
+)
+SELECT group_id, group_rows, group_vendors, count(tone) AS n_articles, avg(tone) AS avg_tone, min(tone) AS min_tone,
+    max(published_at) AS last_seen, coalesce(-sum(tone), 0) AS risk_score
+FROM (SELECT DISTINCT group_id, group_rows, group_vendors FROM parties) LEFT JOIN party_hits USING (group_id)
+GROUP BY ALL
+"""

@@ -24,7 +24,7 @@ def vendor_risk_scores(
 def top_risk_vendors(spark: SparkSession, data_dir: str, rules: Rules = Rules(), limit: int = 20) -> DataFrame:
     """Surface the most suspicious vendors."""
     data = JobData(spark, data_dir, rules)
-    named = risk.riskiest(data.hits, limit).join(risk.display_names(data.watchlist), "vendor_id")
+    named = risk.with_display_names(risk.riskiest(data.hits, limit), data.watchlist)
     return named.select("risk_rank", "vendor_id", "vendor_name", "n_articles", "risk_score")
 
 

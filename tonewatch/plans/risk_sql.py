@@ -48,7 +48,8 @@ headlines AS (
     FROM titled_hits
 ),
 stories AS (
-    SELECT vendor_id, count(*) AS copies, min(tone) AS tone FROM headlines WHERE headline <> '' GROUP BY vendor_id, headline
+    SELECT vendor_id, count(*) AS copies, min(tone) AS tone FROM headlines WHERE headline <> ''
+    GROUP BY vendor_id, headline
     UNION ALL SELECT vendor_id, 1, tone FROM headlines WHERE headline = ''
 )
 SELECT vendor_id, sum(copies)::BIGINT AS n_articles, count(*) AS n_stories, max(copies) AS max_copies,

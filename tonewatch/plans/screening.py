@@ -22,7 +22,6 @@ from tonewatch.sources.tables import Store
 def screen_vendors(spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = Rules()) -> DataFrame:
     """Rebuild the news table: every recent negative article that names each vendor, with title and language."""
     data = JobData(spark, data_dir, rules)
-    require_unique_ids(data.watchlist, "watch_id")
     screening = Screening(Store(spark, out_dir))
     screening.refresh(data.vendors, data.negative_news, data.titles)
     return screening.read_news().drop("watch_id")
@@ -55,13 +54,14 @@ def screen_pending_vendors(
 ) -> DataFrame:
     """Resume an interrupted screening: append the news of the vendors missing from the log, then log them.
 
-    The stored log starts as a copy of the input. The job runs again and again until it finds nothing pending.
+    The stored log starts as a copy of the input. The job ends with a second run, which must find nothing to do.
     """
     data = JobData(spark, data_dir, rules)
-    require_unique_ids(data.watchlist, "watch_id")
     screening = Screening(Store(spark, out_dir))
     screening.adopt_log(data.screened_log)
     screening.resume(data.vendors, data.negative_news, data.titles)
+    if screening.resume(data.vendors, data.negative_news, data.titles):
+        raise RuntimeError("vendors were reopened while they were being screened")
     return screening.read_news()
 
 
@@ -97,7 +97,6 @@ def rescreen_corrected_vendors(
     Vendors that have not been screened yet are screened first. Returns each row's gains and losses.
     """
     data, store = JobData(spark, data_dir, rules), Store(spark, out_dir)
-    require_unique_ids(data.watchlist, "watch_id")
     screening = Screening(store)
     screening.resume(data.vendors, data.negative_news, data.titles)
     before = materialize(screening.read_news().select("watch_id", "document_identifier"))
@@ -121,4 +120,5 @@ def next_vendor_batch(
 ) -> DataFrame:
     """Store the next unscreened vendors, with their aliases, as the batch table."""
     data = JobData(spark, data_dir)
-    return Store(spark, out_dir).save("vendor_batch", build_aliases(next_batch(data.watchlist, data.screened_log, size)))
+    batch = next_batch(data.watchlist, data.screened_log, size)
+    return Store(spark, out_dir).save("vendor_batch", build_aliases(batch))

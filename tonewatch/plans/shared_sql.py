@@ -37,7 +37,9 @@ vendors AS (
 codes AS (SELECT DISTINCT vendor_id FROM watchlist WHERE vendor_id IS NOT NULL),
 row_aliases AS (SELECT watch_id, vendor_id, unnest(aliases) AS alias_name FROM vendors),
 record_entities AS (SELECT record_no, unnest(entities) AS entity FROM records),
-matches AS (SELECT DISTINCT watch_id, vendor_id, record_no FROM row_aliases JOIN record_entities ON alias_name = entity),
+matches AS (
+    SELECT DISTINCT watch_id, vendor_id, record_no FROM row_aliases JOIN record_entities ON alias_name = entity
+),
 hits AS (
     SELECT vendor_id, document_identifier, min(tone) AS tone, max(published_at) AS published_at
     FROM matches JOIN negative USING (record_no)

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonewatch.functions.text import fingerprint
 from tonewatch.operators import translation
+from tonewatch.operators.language import NAME_DETECTOR
 from tonewatch.operators.lexicon import learn_lexicon, translate_by_word
-from tonewatch.operators.names import drop_blank_names
+from tonewatch.operators.names import DERIVED_COLUMNS, drop_blank_names, name_variants
 from tonewatch.plans.shared import JobData
 from tonewatch.sources import schemas
-from tonewatch.sources.csv_files import write_csv
+from tonewatch.sources.scratch import materialize
 from tonewatch.sources.tables import Store
 
 
@@ -42,13 +44,43 @@ def translation_request_batches(
     data = JobData(spark, data_dir)
     batches = translation.request_batches(data.clean_rows, data.translation_cache, size)
     in_order = batches.repartition("batch_no").sortWithinPartitions("batch_no", "batch_position")
-    write_csv(in_order, Store(spark, out_dir).path("translation_requests"), partition_by=["batch_no"])
+    Store(spark, out_dir).export("translation_requests", in_order, partition_by="batch_no")
     return batches
 
 
+def translator_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for which languages the translation service fails, relapses or changes its answers."""
+    return translation.reliability(JobData(spark, data_dir).translator_replies)
+
+
 def translate_unseen_names(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Translate the names with neither a cache entry nor a usable reply, by a lexicon learned from the others."""
     data = JobData(spark, data_dir)
     forms = data.spellings()
     lexicon = Store(spark, out_dir).save("name_lexicon", learn_lexicon(data.translations, forms))
     return translate_by_word(_distinct_names(data).join(data.translations, "name_clean", "left_anti"), lexicon, forms)
+
+
+def offline_name_variants(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Give every non-blank row its variants without the translation service, so that none is left as an error.
+
+    Where no translation is known, the language is detected ('auto' without evidence); an English name then
+    stands for itself and any other is translated word by word.
+    """
+    data, store = JobData(spark, data_dir), Store(spark, out_dir)
+    known = materialize(data.translations)
+    labelled = known.select(F.col("name_clean").alias("text"), F.nullif("name_lang", F.lit("auto")).alias("label"))
+    model = store.save("offline_language_model", NAME_DETECTOR.fit(labelled))
+
+    guesses = materialize(translate_unseen_names(spark, data_dir, store.folder)).withColumns(
+        {"id": fingerprint("name_clean"), "text": F.col("name_clean")}
+    )
+    is_english = F.col("predicted") == "en"
+    offline = guesses.join(NAME_DETECTOR.predict(model, guesses), "id", "left").select(
+        "name_clean",
+        F.when(is_english, F.col("name_clean")).otherwise(F.col("name_translated")).alias("name_translated"),
+        F.coalesce("predicted", F.lit("auto")).alias("name_lang"),
+        F.lit("offline").alias("origin"),
+    )
+    variants = name_variants(drop_blank_names(data.clean_rows), known.unionByName(offline), data.spellings())
+    return variants.select("row_no", "vendor_name", *DERIVED_COLUMNS, "origin")

@@ -46,9 +46,11 @@ def forecast_adverse_news(
     in_year = vendor_mentions(data.negative_news.where(loaded_between(start.date(), end.date())), data.vendors)
     outcomes = in_year.groupBy("vendor_id").agg(F.lit(True).alias("had_news"))
 
-    with staged(forecast.coverage_features(filter_has_url(data.toned_articles), data.vendors, start, rules)) as features:
+    coverage = forecast.coverage_features(filter_has_url(data.toned_articles), data.vendors, start, rules)
+    with staged(coverage) as features:
         model = forecast.fit(features.where("is_training"))
-        store.save("forecast_model", spark.range(1).select(*(F.lit(value).alias(name) for name, value in model.items())))
+        coefficients = [F.lit(value).alias(name) for name, value in model.items()]
+        store.save("forecast_model", spark.range(1, numPartitions=1).select(*coefficients))
         predicted = forecast.predict(features.where(~F.col("is_training")), model)
         forecasts = store.save("forecasts", predicted.join(outcomes, "vendor_id", "left").fillna(False, "had_news"))
     store.report("forecast_quality", forecast.quality(forecasts))

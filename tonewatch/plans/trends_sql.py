@@ -10,7 +10,7 @@ months AS (
     GROUP BY ALL
 )
 SELECT this.vendor_id, this.month_start, this.n_articles, this.risk_score,
-    sum(if(date_diff('month', past.month_start, this.month_start) = 1, past.n_articles, 0))::BIGINT AS previous_articles,
+    sum(if(past.month_start + INTERVAL 1 MONTH = this.month_start, past.n_articles, 0))::BIGINT AS previous_articles,
     sum(past.risk_score) AS trailing_score
 FROM months this JOIN months past USING (vendor_id)
 WHERE date_diff('month', past.month_start, this.month_start) BETWEEN 0 AND 11
@@ -19,7 +19,8 @@ GROUP BY ALL
 
 WEEKLY_SPIKES = f"""{WITH_VIEWS},
 weeks AS (
-    SELECT vendor_id, date_trunc('week', published_at)::DATE AS week_start, count(*) AS n_articles, min(tone) AS min_tone
+    SELECT vendor_id, date_trunc('week', published_at)::DATE AS week_start, count(*) AS n_articles,
+        min(tone) AS min_tone
     FROM hits WHERE published_at IS NOT NULL
     GROUP BY ALL
 )

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewatch.operators import vendor_files
-from tonewatch.operators.names import DERIVED_COLUMNS, clean_names
+from tonewatch.operators.names import DERIVED_COLUMNS
 from tonewatch.plans.shared import JobData
 from tonewatch.sources.catalog import load_table
-from tonewatch.sources.csv_files import VENDOR_HEADERS, read_csv, write_csv
+from tonewatch.sources.csv_files import VENDOR_HEADERS, read_csv
 from tonewatch.sources.scratch import materialize, staged
 from tonewatch.sources.tables import Store
 
@@ -25,7 +25,8 @@ def _parse_with_quarantine(data: JobData, store: Store) -> DataFrame:
 def read_vendor_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read vendor files of any layout with every value as written, and quarantine bad files and records."""
     parsed = _parse_with_quarantine(JobData(spark, data_dir), Store(spark, out_dir))
-    return vendor_files.accepted_records(parsed).select("file_id", "record_no", *VENDOR_HEADERS.values(), "other_fields")
+    records = vendor_files.accepted_records(parsed)
+    return records.select("file_id", "record_no", *VENDOR_HEADERS.values(), "other_fields")
 
 
 def audit_vendor_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,11 +64,11 @@ def prepare_vendor_files(spark: SparkSession, data_dir: str, out_dir: str | None
     parsed = _parse_with_quarantine(data, store)
     records = vendor_files.accepted_records(parsed)
     others = vendor_files.field_columns(vendor_files.text_columns(parsed), PREPARED_COLUMNS, skip=VENDOR_HEADERS)
-    prepared = vendor_files.prepare_records(clean_names(records), data.translations, data.spellings())
+    prepared = vendor_files.prepare_records(records, data.translations, data.spellings())
     prepared = prepared.select(*PREPARED_COLUMNS, *others)
 
-    path = store.path("prepared_vendors")
-    write_csv(prepared.repartition("file_id").sortWithinPartitions("file_id", "vendor_no"), path, bom=True)
+    in_order = prepared.hint("rebalance", "file_id").sortWithinPartitions("file_id", "vendor_no")
+    path = store.export("prepared_vendors", in_order, bom=True)
     written = read_csv(spark, path, prepared.schema).select(*PREPARED_COLUMNS).fillna("", list(DERIVED_COLUMNS))
 
     rows_before = records.agg(F.count("*").alias("rows_before"))

@@ -1,8 +1,6 @@
 """Headed UTF-8 CSV that gives back every value as it was written."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -12,17 +10,14 @@ VENDOR_HEADERS = {"Vendor": "vendor_id", "SID": "sid", "VendorName": "vendor_nam
 NAME_HEADER = "VendorName"
 
 
-def write_csv(rows: DataFrame, path: str, bom: bool = False, partition_by: Sequence[str] = ()) -> None:
-    """Write a folder of RFC 4180 files, replacing an earlier one. Null and '' both become an empty field.
+def csv_writer(rows: DataFrame, bom: bool = False) -> DataFrameWriter:
+    """A writer of RFC 4180 files. Null and '' both become an empty field.
 
     With ``bom`` each file starts with a byte order mark, which spreadsheets need to recognise UTF-8.
     """
     if bom:
-        first = next(column for column in rows.columns if column not in partition_by)
-        rows = rows.withColumnRenamed(first, BYTE_ORDER_MARK + first)
-    rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static").csv(
-        path,
-        mode="overwrite",
+        rows = rows.withColumnRenamed(rows.columns[0], BYTE_ORDER_MARK + rows.columns[0])
+    return rows.write.format("csv").options(
         header=True,
         escape='"',
         emptyValue="",

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tonewatch.sources.csv_files import csv_writer
 from tonewatch.sources.folders import exists
 from tonewatch.sources.scratch import ScratchFolder, staged
 
@@ -146,7 +147,10 @@ def hash_bucket(keys: Sequence[str], buckets: int = KEY_BUCKETS) -> Column:
 
 
 class Store:
-    """The folder in which a job keeps its tables, one subfolder each; scratch space if none is given."""
+    """The folder in which a job keeps its tables, one subfolder each; scratch space if none is given.
+
+    A job replaces only the tables that it writes, never the folder or anything else in it.
+    """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
@@ -178,6 +182,13 @@ class Store:
             ranges = numbered.repartitionByRange(*by, "tie_break").drop("tie_break")
             return self.save(name, ranges.sortWithinPartitions(*by))
 
+    def export(self, name: str, rows: DataFrame, bom: bool = False, partition_by: str | None = None) -> str:
+        """Create or replace a folder of headed CSV files and return its path."""
+        path = self.path(name)
+        csv_writer(rows, bom).save(path, mode="overwrite", partitionBy=partition_by, partitionOverwriteMode="static")
+        log.info("wrote %s", path)
+        return path
+
     def report(self, name: str, rows: DataFrame) -> None:
         """Store a side result for people to look at."""
         self.save(f"reports/{name}", rows)

@@ -9,7 +9,6 @@ from tonewatch.functions.aliases import search_keys, vendor_names
 from tonewatch.operators import vendor_files
 from tonewatch.operators.articles import entity_tokens
 from tonewatch.operators.matching import named_by
-from tonewatch.operators.names import clean_names
 from tonewatch.sources.scratch import materialize, staged
 from tonewatch.sources.tables import Store
 from tonewatch.streaming.base import Stream, stamped
@@ -49,11 +48,10 @@ def new_vendor_screening(
     def write(batch: DataFrame, batch_id: int) -> None:
         with staged(vendor_files.parse_files(batch), store.spark) as parsed:
             quarantine.replace_partitions(stamped(vendor_files.rejected(parsed), batch_id))
-            cleaned = clean_names(vendor_files.accepted_records(parsed))
-            prepared = vendor_files.prepare_records(cleaned, translations, forms)
+            prepared = vendor_files.prepare_records(vendor_files.accepted_records(parsed), translations, forms)
             aliases = search_keys(vendor_names()).alias("aliases")
             with staged(prepared.select(*RECORD_KEY, "vendor_id", "name_clean", aliases)) as records:
                 screen_records(records, batch_id)
 
-    first_deliveries = files.select("file_id", "csv_text").dropDuplicates(["file_id"])
-    return Stream.batchwise(first_deliveries, store, "screened_records", write, lambda: screened.read().drop("batch_id"))
+    new_files = files.select("file_id", "csv_text").dropDuplicates(["file_id"])
+    return Stream.batchwise(new_files, store, "screened_records", write, lambda: screened.read().drop("batch_id"))

@@ -99,6 +99,10 @@ def tuples_of(table: DataFrame) -> list[tuple]:
     return sorted((tuple(row.values()) for row in rows_of(table)), key=_order)
 
 
+def urls_of(rows: DataFrame) -> list[str]:
+    return [url for (url,) in tuples_of(rows.select("document_identifier"))]
+
+
 def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     actual = actual.toArrow()
     assert [(f.name, _plain_type(f.type)) for f in actual.schema] == [

@@ -7,12 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import frame, settings, tuples_of
+from tonewatch.operators.metadata import enrich_articles
 from tonewatch.operators.numbering import assign_ids
-from tonewatch.operators.screening import screen
+from tonewatch.operators.risk import worst_articles
+from tonewatch.operators.screening import find_matches
 from tonewatch.operators.skew import skew_join
 from tonewatch.plans import coverage, curation, matching, names, risk, trends
 from tonewatch.plans.shared import JobData
+from tonewatch.sources.scratch import ScratchFolder
 
+FULL_SCAN_DETAILS = {"spark.sql.maxMetadataStringLength": "1000"}
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 EAGER_SPLITTING = NO_BROADCASTS | {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -42,18 +46,32 @@ def plan_of(rows: DataFrame) -> str:
     ],
     ids=lambda job: job.__name__,
 )
-def test_no_cross_join_no_python_and_no_forced_broadcast(spark, tables, job):
+def test_no_cross_join_no_python_and_no_forced_broadcast(spark, tables, job, monkeypatch):
+    plans, hold = [], ScratchFolder.hold
+
+    def record_and_hold(folder, rows):
+        plans.append(plan_of(rows))
+        return hold(folder, rows)
+
+    monkeypatch.setattr(ScratchFolder, "hold", record_and_hold)
     with settings(spark, NO_BROADCASTS):
-        plan = plan_of(job(spark, tables.folder))
-    assert not [step for step in ("Cartesian", "Broadcast", "Python") if step in plan]
+        plans.append(plan_of(job(spark, tables.folder)))
+    assert not [step for step in ("Cartesian", "Broadcast", "Python") for plan in plans if step in plan]
 
 
-def test_screening_pushes_its_filters_and_columns_into_the_scans(spark, tables):
+def test_a_short_list_is_matched_in_the_scan_with_filters_and_columns_pushed_down(spark, tables):
     data = JobData(spark, tables.folder)
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        plan = plan_of(screen(data.vendors, data.negative_news, data.titles))
-    assert "GreaterThanOrEqual(partition_time" in plan and "GreaterThanOrEqual(seen_at" in plan
-    assert "source_name" not in plan and "name_lang" not in plan
+    with settings(spark, FULL_SCAN_DETAILS):
+        plan = plan_of(find_matches(data.vendors, data.negative_news))
+    assert "GreaterThanOrEqual(partition_time" in plan
+    assert not [part for part in ("hashpartitioning", "source_name", "name_lang") if part in plan]
+
+
+def test_metadata_is_narrowed_to_the_wanted_urls_before_it_is_shuffled(spark, tables):
+    few = frame(spark, "document_identifier string", [("http://x/1",)])
+    with settings(spark, FULL_SCAN_DETAILS):
+        plan = plan_of(enrich_articles(few, JobData(spark, tables.folder).titles))
+    assert plan.index("hashpartitioning(url") < plan.index("LeftSemi") < plan.index("GreaterThanOrEqual(seen_at")
 
 
 def test_a_hot_key_is_split_even_between_two_aggregations(spark):
@@ -67,7 +85,7 @@ def test_a_hot_key_is_split_even_between_two_aggregations(spark):
 
 
 def test_top_lists_are_cut_before_the_shuffle(spark, tables):
-    assert "row_number(), 5, Partial" in plan_of(risk.vendor_worst_articles(spark, tables.folder))
+    assert "row_number(), 5, Partial" in plan_of(worst_articles(JobData(spark, tables.folder).hits))
 
 
 def test_ids_are_gapless_across_many_ranges(spark):

@@ -66,16 +66,17 @@ def test_a_failed_rewrite_leaves_the_old_rows(spark, store):
     assert tuples_of(table.read()) == [(2, "B", 1)]
 
 
-def test_upserts_replace_or_combine_and_spare_other_buckets(spark, store):
+def test_upserts_replace_or_combine_and_rewrite_only_what_changes(spark, store):
     schema = "id int, n bigint"
-    table = store.keyed_table("t", schema, ["id"], bucket=F.col("id") % 2)
-    table.upsert(frame(spark, schema, [(1, 1), (2, 1), (4, 1)]))
-    untouched = files_in(f"{table.path}/bucket=1")
-    table.upsert(frame(spark, schema, [(2, 5), (6, 5)]))
-    table.upsert(frame(spark, schema, [(2, 10), (8, 10)]), combine=[F.sum("n").alias("n")])
+    table = store.keyed_table("t", schema, ["id"])
+    table.upsert(frame(spark, schema, [(0, None), (1, 1)]))
+    untouched = files_in(table.path)
+    table.upsert(frame(spark, schema, [(0, None), (1, 1), (2, 1), (3, 1), (4, 1)]))
+    table.upsert(frame(spark, schema, [(2, 5), (3, None), (6, 5), (7, None)]))
+    table.upsert(frame(spark, schema, [(1, 0), (2, 10), (8, 10)]), combine=[F.sum("n").alias("n")])
     table.upsert(frame(spark, schema, []))
-    assert tuples_of(table.read()) == [(1, 1), (2, 15), (4, 1), (6, 5), (8, 10)]
-    assert files_in(f"{table.path}/bucket=1") == untouched
+    assert tuples_of(table.read()) == [(0, None), (1, 1), (2, 15), (3, None), (4, 1), (6, 5), (7, None), (8, 10)]
+    assert files_in(table.path) >= untouched
 
 
 def test_clustered_files_are_sorted_ranges_and_share_a_repeated_row(spark, store):

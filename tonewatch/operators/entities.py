@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tonewatch.functions.articles import entities_in, entity_list_id
 from tonewatch.operators.aliases import row_aliases, vendor_aliases
 from tonewatch.operators.articles import entity_tokens
-from tonewatch.operators.matching import vendor_mentions
-from tonewatch.operators.skew import skew_join, top_per_group
+from tonewatch.operators.matching import vendor_mentions, with_records
+from tonewatch.operators.skew import top_per_group
+from tonewatch.sources.scratch import materialize
 
 
 def index_entries(articles: DataFrame) -> DataFrame:
@@ -73,11 +74,10 @@ def frequent_entities(articles: DataFrame, vendors: DataFrame, min_share: float
 
 def associated_persons(articles: DataFrame, vendors: DataFrame, limit: int = 5) -> DataFrame:
     """The persons that share the most URLs with each vendor, other than the vendor itself."""
-    records = articles.withColumn("list_id", entity_list_id())
-    mentioned = vendor_mentions(records, vendors, "list_id").select("list_id", "vendor_id").distinct()
-    peopled = records.where(F.col("persons") != "").select("list_id", "document_identifier", "persons")
+    peopled = articles.where(F.col("persons") != "")
+    mentioned = vendor_mentions(peopled, vendors, entity_list_id().alias("list_id")).drop("entity").distinct()
     counts = (
-        skew_join(peopled, mentioned, "list_id")
+        with_records(materialize(mentioned), peopled)
         .withColumn("person", F.explode(entities_in("persons")))
         .groupBy("vendor_id", "person")
         .agg(F.count_distinct("document_identifier").alias("n_articles"))

@@ -28,7 +28,8 @@ def match_mentions(articles: DataFrame, vendors: DataFrame) -> DataFrame:
         matches = _match_in_scan(articles, vendors)
     else:
         tokens = entity_tokens(articles, entity_list_id().alias("list_id"))
-        matches = expand_pairs(named_by(tokens, row_aliases(vendors)).drop("entity").distinct(), articles, vendors)
+        pairs = named_by(tokens, row_aliases(vendors)).select("list_id", "watch_id").distinct()
+        matches = with_records(skew_join(pairs, vendors, "watch_id"), articles)
     return matches.select(*vendors.columns, *articles.columns)
 
 
@@ -48,13 +49,12 @@ def _match_in_scan(articles: DataFrame, vendors: DataFrame) -> DataFrame:
     return firsts.join(F.broadcast(vendors), "watch_id")
 
 
-def expand_pairs(pairs: DataFrame, articles: DataFrame, vendors: DataFrame) -> DataFrame:
-    """Turn distinct pairs of ``watch_id`` and ``list_id`` into the vendor rows and records they stand for.
+def with_records(matched_lists: DataFrame, articles: DataFrame) -> DataFrame:
+    """Join rows that have a ``list_id`` to every record with that entity list.
 
-    Matching on these short keys first means that a record is shuffled once rather than once per entity.
+    Matching on this short key first means that a record is shuffled once rather than once per entity.
     """
-    records = articles.withColumn("list_id", entity_list_id())
-    return skew_join(records, skew_join(pairs, vendors, "watch_id"), "list_id").drop("list_id")
+    return skew_join(articles.withColumn("list_id", entity_list_id()), matched_lists, "list_id").drop("list_id")
 
 
 def named_by(tokens: DataFrame, aliases: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from tonewatch.functions.text import or_empty
 from tonewatch.operators.articles import filter_lookback
 from tonewatch.operators.skew import skew_join
 from tonewatch.rules import Rules
+from tonewatch.sources.scratch import materialize
 from tonewatch.sources.tables import KeyedTable
 
 SIGHTING_COLUMNS = ("seen_at", "title", "lang")
@@ -32,14 +33,29 @@ def recent_titles(meta: DataFrame, rules: Rules) -> DataFrame:
     return current.select(F.col("url").alias("document_identifier"), "title", "lang")
 
 
-def enrich_articles(articles: DataFrame, titles: DataFrame) -> DataFrame:
+def join_titles(articles: DataFrame, titles: DataFrame) -> DataFrame:
     """Add ``title`` and ``lang`` by URL; both are '' where they are unknown."""
     enriched = skew_join(articles, titles, "document_identifier", "left")
     return enriched.withColumns({"title": or_empty("title"), "lang": or_empty("lang")})
 
 
-def enrich_per_sighting(articles: DataFrame, meta: DataFrame, rules: Rules) -> DataFrame:
-    """Repeat each row for every recent sighting of its URL.
+def titles_for(stored: DataFrame, titles: DataFrame) -> DataFrame:
+    """The titles of the URLs in some stored rows.
+
+    If the rows are few, as they are for a short vendor list, Spark moves this filter down to the scan and
+    the rest of the metadata is never shuffled.
+    """
+    return titles.join(stored.select("document_identifier").distinct(), "document_identifier", "left_semi")
+
+
+def enrich_articles(articles: DataFrame, titles: DataFrame) -> DataFrame:
+    """``join_titles`` for rows that may cover only a small part of the feed."""
+    stored = materialize(articles)
+    return join_titles(stored, titles_for(stored, titles))
+
+
+def enrich_per_sighting(stored: DataFrame, meta: DataFrame, rules: Rules) -> DataFrame:
+    """Repeat each stored row for every recent sighting of its URL.
 
     A URL that was never sighted keeps one untitled row; one with only old or undated sightings is dropped.
     """
@@ -47,8 +63,9 @@ def enrich_per_sighting(articles: DataFrame, meta: DataFrame, rules: Rules) -> D
     recent = filter_lookback(meta, rules, "seen_at").drop("seen_at")
     old = meta.where(F.col("seen_at").isNull() | (F.col("seen_at") < F.lit(rules.cutoff)))
     stale = old.select("document_identifier").distinct().withColumn("stale", F.lit(True))
-    enriched = enrich_articles(articles, recent.unionByName(stale, allowMissingColumns=True))
-    return enriched.where(F.col("stale").isNull()).drop("stale")
+    sightings = recent.unionByName(stale, allowMissingColumns=True)
+    wanted = skew_join(sightings, stored.select("document_identifier").distinct(), "document_identifier", "left_semi")
+    return join_titles(stored, wanted).where(F.col("stale").isNull()).drop("stale")
 
 
 def merge_delivery(table: KeyedTable, delivery: DataFrame) -> None:

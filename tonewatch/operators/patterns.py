@@ -9,62 +9,70 @@ rarest such run, an equi-join finds the lists that have it, and only those are t
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonewatch.functions.articles import entity_text
-from tonewatch.functions.text import escape, fingerprint, grams
+from tonewatch.functions.aliases import search_keys
+from tonewatch.functions.articles import entity_list_id, entity_text
+from tonewatch.functions.text import escape, grams
 from tonewatch.operators.aliases import row_aliases
+from tonewatch.operators.matching import with_records
 from tonewatch.operators.skew import skew_join
 from tonewatch.sources.scratch import materialize
 
-PATTERN_CHARACTERS = "[%_;]"
-
 # A run is looked up by as much of it as fills one of these widths, which limits the lookups per entry.
 ANCHOR_WIDTHS = (1, 2, 3, 4, 6, 8, 12, 16, 24)
 
 
 def match_patterns(articles: DataFrame, vendors: DataFrame) -> DataFrame:
-    """The distinct pairs of ``watch_id`` and ``list_id`` where an alias, read as a pattern, matches.
+    """One row per vendor row and record that one of its aliases matches as a pattern, with the columns of both.
 
-    ``pattern_only`` is true if no plain alias of the row matches the list.
+    ``pattern_only`` is true if no plain alias of the row names the record.
     """
-    aliases = row_aliases(vendors).withColumn("is_pattern", F.col("alias").rlike(PATTERN_CHARACTERS))
-    texts = articles.select(entity_text().alias("text")).distinct()
-    lists = materialize(texts.select(fingerprint("text").alias("list_id"), "text"))
+    aliases = row_aliases(vendors)
+    is_pattern = _is_pattern(F.col("alias"))
+    lists = articles.select(entity_list_id().alias("list_id"), entity_text().alias("text"))
     entries = lists.select("list_id", F.explode(F.split("text", ";")).alias("entry"))
 
-    patterns = aliases.where("is_pattern").select("alias").distinct()
-    candidates = skew_join(entries, _anchored_entries(entries, patterns), "entry").select("list_id", "alias").distinct()
-    confirmed = skew_join(candidates, lists, "list_id").where(F.regexp_like(_framed("text"), _as_regex("alias")))
+    certain = aliases.where(~is_pattern).withColumnRenamed("alias", "entry").withColumn("pattern_only", F.lit(False))
+    possible = _anchored_entries(entries, aliases.where(is_pattern)).withColumn("pattern_only", F.lit(True))
+    candidates = (
+        skew_join(entries, materialize(certain.unionByName(possible)), "entry")
+        .groupBy("watch_id", "list_id")
+        .agg(F.bool_and("pattern_only").alias("pattern_only"))
+    )
+    pairs = with_records(materialize(skew_join(candidates, vendors, "watch_id")), articles)
+    matches = F.exists(search_keys(), lambda alias: _is_pattern(alias) & _matches(alias, _framed(entity_text())))
+    return pairs.where(~F.col("pattern_only") | matches)
+
 
-    # An entry that equals an alias matches it whether or not the alias is a pattern.
-    found = entries.withColumnRenamed("entry", "alias").unionByName(confirmed.drop("text"))
-    pairs = skew_join(found, aliases, "alias").groupBy("watch_id", "list_id")
-    return pairs.agg(F.bool_and("is_pattern").alias("pattern_only"))
+def _is_pattern(alias: Column) -> Column:
+    return alias.rlike("[%_;]")
 
 
 def _framed(text: Column | str) -> Column:
     return F.concat(F.lit(";"), text, F.lit(";"))
 
 
-def _as_regex(pattern: str) -> Column:
-    """Each part between '%' signs takes its first occurrence for good, so matching never backtracks far."""
+def _matches(pattern: Column, text: Column) -> Column:
+    """LIKE, except that each part between '%' signs takes its first occurrence for good and never backtracks."""
     parts = F.replace(escape(_framed(pattern)), F.lit("_"), F.lit("."))
-    return F.concat(F.lit(r"(?s)\A(?>.*?"), F.replace(parts, F.lit("%"), F.lit(")(?>.*?")), F.lit(")"))
+    regex = F.concat(F.lit(r"(?s)\A(?>.*?"), F.replace(parts, F.lit("%"), F.lit(")(?>.*?")), F.lit(")"))
+    return F.regexp_like(text, regex)
 
 
 def _anchored_entries(entries: DataFrame, patterns: DataFrame) -> DataFrame:
-    """For each pattern (``alias``), the distinct values of ``entry`` that hold its rarest anchor."""
+    """For the ``watch_id`` of each pattern, the distinct values of ``entry`` that hold its rarest anchor."""
     options = materialize(_anchor_options(patterns))
     # At most three sides times the number of widths.
     shapes = options.select("side", F.length("anchor")).distinct().collect()
-    vocabulary = entries.groupBy("entry").agg(F.count("*").alias("n_lists"))
-    framed = vocabulary.withColumn("framed", _framed("entry"))
-    offered = framed.select("entry", "n_lists", F.explode(_anchors_in("framed", shapes)).alias("anchor"))
-    holders = materialize(skew_join(offered, options.select("anchor").distinct(), "anchor"))
+    if not shapes:
+        return options.select("watch_id", F.col("anchor").alias("entry"))
+    vocabulary = entries.groupBy("entry").agg(F.count("*").alias("n_records")).withColumn("framed", _framed("entry"))
+    offered = vocabulary.select("entry", "n_records", F.explode(_anchors_in("framed", shapes)).alias("anchor"))
+    holders = materialize(skew_join(offered, options.select("anchor").distinct(), "anchor", "left_semi"))
 
-    frequencies = holders.groupBy("anchor").agg(F.sum("n_lists").alias("frequency"))
+    frequencies = holders.groupBy("anchor").agg(F.sum("n_records").alias("frequency"))
     rated = skew_join(options, frequencies, "anchor", "left").fillna(0, "frequency")
-    rarest = rated.groupBy("alias").agg(F.min(F.struct("frequency", "anchor"))["anchor"].alias("anchor"))
-    return skew_join(holders, rarest, "anchor").select("entry", "alias")
+    rarest = rated.groupBy("watch_id", "alias").agg(F.min(F.struct("frequency", "anchor"))["anchor"].alias("anchor"))
+    return skew_join(holders, rarest, "anchor").select("watch_id", "entry")
 
 
 def _anchor_options(patterns: DataFrame) -> DataFrame:
@@ -80,7 +88,7 @@ def _anchor_options(patterns: DataFrame) -> DataFrame:
     side = F.when(run.startswith(";"), "start").when(run.endswith(";"), "end").when(is_longest, "inside")
     anchor = F.when(side == "end", F.right(run, width)).otherwise(F.left(run, width))
     runs = split.withColumn("run", F.explode("runs"))
-    return runs.select("alias", side.alias("side"), anchor.alias("anchor")).dropna()
+    return runs.select("watch_id", "alias", side.alias("side"), anchor.alias("anchor")).dropna()
 
 
 def _anchors_in(framed_entry: str, shapes: list[tuple[str, int]]) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonewatch.operators.matching import match_mentions
-from tonewatch.operators.metadata import enrich_articles
+from tonewatch.operators.metadata import enrich_articles, join_titles, titles_for
 from tonewatch.operators.numbering import require_unique_ids
 from tonewatch.sources import schemas
 from tonewatch.sources.scratch import staged
@@ -18,13 +18,17 @@ log = logging.getLogger(__name__)
 BATCH_SIZE = 100
 
 
-def screen(vendors: DataFrame, negative_news: DataFrame, titles: DataFrame) -> DataFrame:
-    """The news: one row per vendor row and negative record that names it, with title and language."""
-    matches = match_mentions(
+def find_matches(vendors: DataFrame, negative_news: DataFrame) -> DataFrame:
+    """One row per vendor row and negative record that names it."""
+    return match_mentions(
         negative_news.select(*schemas.columns_of(schemas.NEGATIVE_NEWS)),
         vendors.select(*schemas.columns_of(schemas.VENDOR_BATCH)),
     )
-    return enrich_articles(matches, titles)
+
+
+def screen(vendors: DataFrame, negative_news: DataFrame, titles: DataFrame) -> DataFrame:
+    """The news: the matches, with title and language."""
+    return enrich_articles(find_matches(vendors, negative_news), titles)
 
 
 def pending_vendors(vendors: DataFrame, screened_log: DataFrame) -> DataFrame:
@@ -119,7 +123,8 @@ class Screening:
         self.log.delete_matching(vendors.select("watch_id"))
 
     def store_wave(self, wave: Wave, negative_news: DataFrame, titles: DataFrame) -> None:
-        self.news.append(wave.mark(screen(wave.vendors, negative_news, titles)))
+        with staged(find_matches(wave.vendors, negative_news)) as matches:
+            self.news.append(wave.mark(join_titles(matches, titles_for(matches, titles))))
 
     def log_wave(self, wave: Wave) -> None:
         self.log.append(wave.mark(wave.vendors))

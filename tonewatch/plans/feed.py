@@ -94,6 +94,11 @@ def build_entity_index(spark: SparkSession, data_dir: str, out_dir: str | None =
     return entities.index_summary(Store(spark, out_dir).save("entity_index", entities.arrange_index(entries)))
 
 
+def look_up_entity(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """List the records that name one person or organization, from the stored entity index."""
+    return entities.look_up(spark.read.parquet(Store(spark, out_dir).path("entity_index")), name)
+
+
 def approx_tone_quantiles(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
     """Estimate each outlet's tone distribution, to judge where the negative threshold falls in it."""
     return tone_quantiles(JobData(spark, data_dir).toned_articles, rules)

@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewatch.functions.aliases import search_keys
-from tonewatch.functions.articles import entities_in, entity_list_id
+from tonewatch.functions.articles import entities_in
 from tonewatch.operators import near_matches
 from tonewatch.operators.articles import entity_coverage, filter_has_url, label_sentiment
 from tonewatch.operators.matching import match_mentions
-from tonewatch.operators.metadata import enrich_articles
+from tonewatch.operators.metadata import join_titles
 from tonewatch.operators.namesakes import judge_mentions
 from tonewatch.operators.patterns import match_patterns
-from tonewatch.operators.skew import skew_join
 from tonewatch.plans.shared import JobData
 from tonewatch.rules import Rules
 from tonewatch.sources import schemas
@@ -30,9 +29,8 @@ def match_all_mentions(spark: SparkSession, data_dir: str, rules: Rules = Rules(
 def match_wildcard_aliases(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
     """Screen with aliases read as patterns, and show which articles only a pattern finds."""
     data = JobData(spark, data_dir, rules)
-    records = data.negative_news.select("document_identifier", entity_list_id().alias("list_id"))
     return (
-        skew_join(records, match_patterns(data.negative_news, data.vendors), "list_id")
+        match_patterns(data.negative_news, data.vendors)
         .groupBy("watch_id", "document_identifier")
         .agg(F.count("*").alias("n_records"), F.bool_and("pattern_only").alias("pattern_only"))
     )
@@ -62,7 +60,7 @@ def match_contained_aliases(spark: SparkSession, data_dir: str, rules: Rules = R
 def disambiguate_namesakes(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
     """Decide from an article's other entities and its title whether a matched name means the vendor."""
     data = JobData(spark, data_dir, rules)
-    judged = judge_mentions(enrich_articles(data.negative_news, data.titles), data.vendors)
+    judged = judge_mentions(join_titles(data.negative_news, data.titles), data.vendors)
     return judged.select(
         "vendor_id", "document_identifier", "matched_alias", "is_ambiguous", "verdict", "context_score", "evidence"
     )

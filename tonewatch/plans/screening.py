@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewatch.operators.aliases import build_aliases, escape_aliases
-from tonewatch.operators.matching import expand_pairs
 from tonewatch.operators.metadata import enrich_per_sighting
 from tonewatch.operators.numbering import assign_batches, require_unique_ids
 from tonewatch.operators.patterns import match_patterns
@@ -42,8 +41,8 @@ def screen_vendors_literal(
     wave = Wave(0, store.save("vendor_batch", data.vendors))
 
     articles = data.negative_news.where(F.col("persons").isNotNull() & F.col("organizations").isNotNull())
-    escaped = escape_aliases(wave.vendors).withColumn("vendor_names", F.sort_array("escaped_names"))
-    screening.news.append(wave.mark(expand_pairs(match_patterns(articles, wave.vendors), articles, escaped)))
+    matches = match_patterns(articles, escape_aliases(wave.vendors))
+    screening.news.append(wave.mark(matches.withColumn("vendor_names", F.sort_array("escaped_names"))))
     screening.news.rewrite(enrich_per_sighting(screening.news.read().drop("title", "lang"), data.article_meta, rules))
     screening.log_wave(wave)
     return screening.read_news().drop("watch_id")

@@ -13,3 +13,10 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = locate(spark, path)
     return file_system.exists(location)
+
+
+def any_file(spark: SparkSession, folder: str) -> str:
+    """The path of one of the data files in a folder that has some."""
+    file_system, location = locate(spark, folder)
+    paths = (status.getPath() for status in file_system.listStatus(location))
+    return next(path.toString() for path in paths if not path.getName().startswith(("_", ".")))

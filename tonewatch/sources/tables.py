@@ -4,6 +4,7 @@ They need no metastore, so a later application finds them again from the folder
 """
 
 import logging
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -11,13 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tonewatch.sources.csv_files import csv_writer
-from tonewatch.sources.folders import exists
+from tonewatch.sources.folders import any_file, exists
 from tonewatch.sources.scratch import ScratchFolder, staged
 
 log = logging.getLogger(__name__)
 
-KEY_BUCKETS = 16
-
 
 class Table:
     """A table at ``path``. It reads as empty until something is written.
@@ -75,13 +74,14 @@ class Table:
             self._refill(touched, spared.where(F.col(self.partition_by).isin(touched)))
 
     def _refill(self, partitions: list, rows: DataFrame) -> None:
-        filled = self._partitions_of(rows)
-        if filled:
-            self.replace_partitions(rows)
-        # A dynamic overwrite does not touch a partition for which it has no rows.
-        for value in set(partitions) - set(filled):
-            nothing = self._nothing().drop(self.partition_by)
-            nothing.write.mode("overwrite").parquet(f"{self.path}/{self.partition_by}={value}")
+        """Make the rows the whole content of these partitions."""
+        folders = [f"{self.path}/{self.partition_by}={value}" for value in partitions]
+        old_files = [any_file(self.spark, folder) for folder in folders]
+        self.replace_partitions(rows)
+        # Spark leaves a partition as it was if there are no rows for it.
+        for folder, old_file in zip(folders, old_files):
+            if exists(self.spark, old_file):
+                self._nothing().drop(self.partition_by).write.mode("overwrite").parquet(folder)
 
     def _partitions_of(self, rows: DataFrame) -> list:
         return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
@@ -105,19 +105,19 @@ class Table:
 
 
 class KeyedTable(Table):
-    """A table with one row per non-null key. An upsert rewrites only the buckets that its keys fall in.
+    """A table with one row per non-null key.
 
-    ``bucket`` is an integer computed from the key, by default a hash. It must stay the same for the life
-    of the table.
+    The keys that arrive together form a partition (``cohort``) and stay in it. So an upsert only appends its
+    new keys, and rewrites only the cohorts in which a row really changes, which are mostly recent ones.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], bucket: Column | None = None):
-        super().__init__(spark, path, f"{schema}, bucket int", partition_by="bucket")
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+        super().__init__(spark, path, f"{schema}, cohort bigint", partition_by="cohort")
         self.keys = list(keys)
-        self.bucket = hash_bucket(keys) if bucket is None else bucket
+        self.values = [name for name in self.schema.names if name not in (*keys, "cohort")]
 
     def read(self) -> DataFrame:
-        return self._scan().drop("bucket")
+        return self._scan().drop("cohort")
 
     def upsert(self, changes: DataFrame, combine: Sequence[Column] = ()) -> None:
         """Insert new keys and update known ones. ``changes`` has one row per key.
@@ -127,23 +127,29 @@ class KeyedTable(Table):
         if not self.exists():
             self.append(changes.groupBy(*self.keys).agg(*combine) if combine else changes)
             return
-        with staged(changes, self.spark) as incoming:
-            touched = self._partitions_of(incoming.withColumn("bucket", self.bucket))
-            if not touched:
-                return
-            stored = self._scan().where(F.col("bucket").isin(touched)).drop("bucket")
-            keys = incoming.select(*self.keys)
-            if combine:
-                known = stored.join(keys, self.keys, "left_semi")
-                incoming = known.unionByName(incoming).groupBy(*self.keys).agg(*combine)
-            self.replace_partitions(stored.join(keys, self.keys, "left_anti").unionByName(incoming))
+        combine = combine or [F.max_by(value, F.col("cohort").isNull()).alias(value) for value in self.values]
+        stored = self._scan()
+        with staged(changes, self.spark) as incoming, staged(self._new_versions(stored, incoming, combine)) as versions:
+            touched = [cohort for cohort in self._partitions_of(versions) if cohort is not None]
+            unchanged = stored.where(F.col("cohort").isin(touched)).join(versions, self.keys, "left_anti")
+            self.replace_partitions(unchanged.unionByName(versions).hint("rebalance", "cohort"))
+
+    def _new_versions(self, stored: DataFrame, incoming: DataFrame, combine: Sequence[Column]) -> DataFrame:
+        """The merged rows that differ from the stored ones; ``cohort`` is null for a new key."""
+        row = F.struct(*self.values)
+        return (
+            stored.join(incoming, self.keys, "left_semi")
+            .withColumn("before", row)
+            .unionByName(incoming, allowMissingColumns=True)
+            .groupBy(*self.keys)
+            .agg(*combine, F.max("cohort").alias("cohort"), F.max("before").alias("before"))
+            .where(~row.eqNullSafe(F.col("before")))
+            .drop("before")
+        )
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return super()._writer(rows.withColumn("bucket", self.bucket).hint("rebalance", "bucket"))
-
-
-def hash_bucket(keys: Sequence[str], buckets: int = KEY_BUCKETS) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+        cohort = F.coalesce("cohort", F.lit(time.time_ns()))
+        return super()._writer(self._conform(rows).withColumn("cohort", cohort))
 
 
 class Store:
@@ -162,8 +168,8 @@ class Store:
     def table(self, name: str, schema: StructType | str, partition_by: str | None = None) -> Table:
         return Table(self.spark, self.path(name), schema, partition_by)
 
-    def keyed_table(self, name: str, schema: str, keys: Sequence[str], bucket: Column | None = None) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(name), schema, keys, bucket)
+    def keyed_table(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
+        return KeyedTable(self.spark, self.path(name), schema, keys)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Create or replace a table and return what is stored."""

@@ -5,16 +5,18 @@ from pyspark.sql import functions as F
 
 from tonewatch.functions.articles import published_at, sentiment_of, utc_day
 from tonewatch.operators.aliases import vendor_aliases
-from tonewatch.operators.articles import entity_tokens, filter_has_url, filter_lookback, negative_records, parse_tone
-from tonewatch.operators.matching import count_matching_records, named_by, vendor_hits
+from tonewatch.operators.articles import filter_has_url, filter_lookback, negative_records, parse_tone
+from tonewatch.operators.matching import count_matching_records, vendor_hits, vendor_mentions
 from tonewatch.operators.metadata import sighting
 from tonewatch.operators.risk import risk_score
 from tonewatch.rules import Rules
 from tonewatch.sources import schemas
-from tonewatch.sources.scratch import materialize
+from tonewatch.sources.scratch import materialize, staged
 from tonewatch.sources.tables import Store
 from tonewatch.streaming.base import Stream, accumulate, stamped
 
+HIT_KEY = ["vendor_id", "document_identifier"]
+ALERTS = "vendor_id string, document_identifier string, matched_alias string, tone double, batch_id bigint"
 DAILY_TONE = (
     "vendor_id string, article_day date, n_records bigint, n_negative bigint, n_positive bigint, "
     "min_tone double, max_tone double, batch_id bigint"
@@ -24,23 +26,33 @@ HITS = "vendor_id string, document_identifier string, tone double, published_at
 RISK = "vendor_id string, n_articles bigint, min_tone double, last_seen timestamp, risk_score double, batch_id bigint"
 
 
+def _negative(feed: DataFrame, rules: Rules) -> DataFrame:
+    return negative_records(feed, rules).select(*schemas.columns_of(schemas.NEGATIVE_NEWS))
+
+
 def negative_news(feed: DataFrame, store: Store, rules: Rules = Rules()) -> Stream:
     """Keep the negative-news table current by appending the qualifying records as they arrive."""
-    records = negative_records(feed, rules).select(*schemas.columns_of(schemas.NEGATIVE_NEWS))
-    return Stream.appending(records, store, "live_negative_news")
+    return Stream.appending(_negative(feed, rules), store, "live_negative_news")
 
 
 def vendor_alerts(feed: DataFrame, vendors: DataFrame, store: Store, rules: Rules = Rules()) -> Stream:
     """Raise one alert per vendor and negative URL that names it, however often the URL is delivered again."""
-    tokens = entity_tokens(negative_records(feed, rules), "document_identifier", "tone")
-    mentions = named_by(tokens, materialize(vendor_aliases(vendors)))
-    alerts = mentions.select("vendor_id", "document_identifier", F.col("entity").alias("matched_alias"), "tone")
-    return Stream.appending(alerts.dropDuplicates(["vendor_id", "document_identifier"]), store, "vendor_alerts")
+    table = store.table("vendor_alerts", ALERTS, partition_by="batch_id")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        mentions = vendor_mentions(batch, vendors, "document_identifier", "tone").groupBy(*HIT_KEY)
+        worst = F.min(F.struct("tone", F.col("entity").alias("matched_alias"))).alias("worst")
+        with staged(mentions.agg(worst).select(*HIT_KEY, "worst.*"), store.spark) as hits:
+            raised = table.read().where(F.col("batch_id") < batch_id).join(hits, HIT_KEY, "left_semi")
+            table.replace_partitions(stamped(hits.join(raised, HIT_KEY, "left_anti"), batch_id))
+
+    records = _negative(feed, rules)
+    return Stream.batchwise(records, store, "vendor_alerts", write, lambda: table.read().drop("batch_id"))
 
 
 def daily_tone(feed: DataFrame, vendors: DataFrame, store: Store, rules: Rules = Rules()) -> Stream:
     """Keep each vendor's mention counts and tone per publication day; late records correct their own day."""
-    table = store.keyed_table("daily_tone", DAILY_TONE, ["vendor_id", "article_day"], bucket=F.year("article_day"))
+    table = store.keyed_table("daily_tone", DAILY_TONE, ["vendor_id", "article_day"])
     aliases = materialize(vendor_aliases(vendors))
     merges = {"n_records": F.sum, "n_negative": F.sum, "n_positive": F.sum, "min_tone": F.min, "max_tone": F.max}
 
@@ -97,17 +109,15 @@ def vendor_risk(feed: DataFrame, vendors: DataFrame, store: Store, rules: Rules
         avg_tone = (-F.col("risk_score") / F.col("n_articles")).alias("avg_tone")
         return table.read().select("vendor_id", "n_articles", avg_tone, "min_tone", "last_seen", "risk_score")
 
-    records = negative_records(feed, rules).select(*schemas.columns_of(schemas.NEGATIVE_NEWS))
-    return Stream.batchwise(records, store, "live_vendor_risk", write, read)
+    return Stream.batchwise(_negative(feed, rules), store, "live_vendor_risk", write, read)
 
 
 def _risk_increments(new: DataFrame, earlier: DataFrame) -> DataFrame:
     """What a batch's hits add to each vendor's figures, given the hits of all batches before it."""
-    keys = ["vendor_id", "document_identifier"]
-    counted = earlier.join(new.select(*keys), keys, "left_semi").groupBy(*keys).agg(F.min("tone").alias("counted"))
+    counted = earlier.join(new, HIT_KEY, "left_semi").groupBy(*HIT_KEY).agg(F.min("tone").alias("counted"))
     worsening = F.least("tone", "counted") - F.coalesce("counted", F.lit(0.0))
     return (
-        new.join(counted, keys, "left")
+        new.join(counted, HIT_KEY, "left")
         .groupBy("vendor_id")
         .agg(
             F.count_if(F.col("counted").isNull()).alias("n_articles"),

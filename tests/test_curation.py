@@ -1,11 +1,12 @@
 """The suggestions for the keepers of the vendor list, against brute force."""
 
-import math
+import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
 from tests.by_hand import aliases_of, clean, entities_of
-from tests.support import assert_same_rows, tuples_of
+from tests.support import assert_same_rows, frame, tuples_of
+from tonewatch.operators import similarity
 from tonewatch.plans import curation, matching
 
 
@@ -47,14 +48,27 @@ def test_legal_form_candidates(spark, tables, by_hand):
     assert tuples_of(curation.legal_form_candidates(spark, tables.folder)) == sorted(expected)
 
 
-def test_similar_names_are_exact_and_nearly_all_found(spark, tables, by_hand):
-    names = sorted({row["name_noabbr"] for row in by_hand.vendor_rows if len(row["name_noabbr"]) >= 3})
-    grams = {name: {name[start : start + 3] for start in range(len(name) - 2)} for name in names}
-    scored = ((a, b, len(grams[a] & grams[b]) / len(grams[a] | grams[b])) for a, b in combinations(names, 2))
-    expected = {pair for pair in scored if pair[2] >= 0.6}
-    found = tuples_of(curation.similar_vendor_names(spark, tables.folder))
-    assert len(set(found)) == len(found) and set(found) <= expected
-    assert len(expected) - len(found) <= math.ceil(0.05 * len(expected))
+def similar_pairs(names) -> list[tuple]:
+    grams = {name: {name[start : start + 3] for start in range(len(name) - 2)} for name in names if len(name) >= 3}
+    scored = ((a, b, len(grams[a] & grams[b]) / len(grams[a] | grams[b])) for a, b in combinations(sorted(grams), 2))
+    return [pair for pair in scored if pair[2] >= 0.6]
+
+
+def test_similar_vendor_names(spark, tables, by_hand):
+    expected = similar_pairs(row["name_noabbr"] for row in by_hand.vendor_rows)
+    assert tuples_of(curation.similar_vendor_names(spark, tables.folder)) == expected
+
+
+def test_short_lists_lose_no_similar_pair_and_banded_ones_few(spark, monkeypatch):
+    draw = random.Random(6)
+    names = ["".join(draw.choices("ab 𠀀", k=draw.randint(0, 9))) for _ in range(900)]
+    expected, rows = similar_pairs(names), frame(spark, "name string", [(name,) for name in names])
+    assert tuples_of(similarity.similar_names(rows, "name")) == expected
+
+    monkeypatch.setattr(similarity, "MAX_UNBANDED_NAMES", 0)
+    found = tuples_of(similarity.similar_names(rows, "name"))
+    assert len(set(found)) == len(found) and set(found) <= set(expected)
+    assert len(found) >= 0.95 * len(expected) > 100
 
 
 def test_suggest_name_corrections(spark, tables, by_hand):

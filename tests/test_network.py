@@ -95,6 +95,6 @@ def test_one_article_naming_everybody_is_not_paired_out(spark):
 
 def test_salted_groups_still_give_each_pair_once(spark):
     size = 3 * skew.SLICE_MEMBERS
-    members = frame(spark, "club int, member int", [(0, number) for number in range(size)] + [(1, 7)])
-    pairs = skew.partners(skew.with_group_size(members, "club"), "club", "member")
+    members = [(0, number, size) for number in range(size)] + [(1, 7, 1)]
+    pairs = skew.partners(frame(spark, "club int, member int, group_size int", members), "club", "member")
     assert tuples_of(pairs) == [(0, *pair) for pair in combinations(range(size), 2)]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tonewatch.operators.matching import match_mentions
 from tonewatch.operators.metadata import enrich_articles, join_titles, titles_for
 from tonewatch.operators.numbering import require_unique_ids
+from tonewatch.operators.skew import skew_join
 from tonewatch.sources import schemas
 from tonewatch.sources.scratch import staged
 from tonewatch.sources.tables import Store
@@ -57,16 +58,23 @@ def progress(vendors: DataFrame, screened_log: DataFrame, batch_size: int = BATC
     )
 
 
+def news_counts(news: DataFrame, changed: DataFrame) -> DataFrame:
+    """The number of news rows per ``watch_id``, and for the ``changed`` vendor rows per URL as well."""
+    flagged = skew_join(news, changed.select("watch_id", F.lit(True).alias("changed")), "watch_id", "left")
+    return flagged.groupBy("watch_id", F.when(F.col("changed"), F.col("document_identifier")).alias("url")).count()
+
+
 def news_difference(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per ``watch_id``, its news rows in two versions of the table and the URLs that only one of them has."""
-    keys = ("watch_id", "document_identifier")
-    versions = before.select(*keys, F.lit(True).alias("is_old")).union(after.select(*keys, F.lit(False)))
-    urls = versions.groupBy(*keys).agg(F.count_if("is_old").alias("old"), F.count_if(~F.col("is_old")).alias("new"))
+    """From two ``news_counts``: each row's totals, and the number of URLs that only one of them has."""
+    versions = before.withColumnRenamed("count", "old").unionByName(
+        after.withColumnRenamed("count", "new"), allowMissingColumns=True
+    )
+    urls = versions.groupBy("watch_id", "url").agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
     return urls.groupBy("watch_id").agg(
         F.sum("old").alias("n_before"),
         F.sum("new").alias("n_after"),
-        F.count_if(F.col("old") == 0).alias("n_gained"),
-        F.count_if(F.col("new") == 0).alias("n_lost"),
+        F.count_if(F.col("old").isNull()).alias("n_gained"),
+        F.count_if(F.col("new").isNull()).alias("n_lost"),
     )
 
 

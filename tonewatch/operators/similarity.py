@@ -1,43 +1,44 @@
 """Near-duplicate names by the overlap of their character trigrams.
 
-Comparing all pairs is out of the question, and there are too few distinct trigrams for an inverted index
-to stay selective. So names are bucketed by MinHash bands (Broder, 1997; Indyk and Motwani, 1998), and only
-names that share a bucket are compared, exactly.
+Comparing all pairs is out of the question. Two similar names must share one of the few rarest grams of
+each, so only names that do are compared (prefix filtering; Bayardo et al., 2007). That loses nothing, and a
+word that half the list has in common brings no two names together. There are only so many trigrams,
+though, so a long list is first divided by MinHash bands (Broder, 1997), which loses a stated small share.
 """
 
 import math
-from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonewatch.functions.text import grams
-from tonewatch.operators.skew import partners, skew_join, spread, with_group_size
+from tonewatch.operators.skew import partners, skew_join, spread
 from tonewatch.sources.scratch import materialize, staged
 
 GRAM_WIDTH = 3
+DIGEST_WORDS = 3
+
+# Keeps floating-point error from filtering out a pair that lies exactly at the threshold.
+_SLACK = 1e-9
+
+# Up to this many names, dividing them into bands costs more than it saves.
+MAX_UNBANDED_NAMES = 500_000
 
 
 def similar_names(names: DataFrame, column: str, threshold: float = 0.6, miss_rate: float = 0.01) -> DataFrame:
     """Pairs of distinct names ``name_a`` < ``name_b`` with a Jaccard ``similarity`` of at least ``threshold``.
 
-    A pair right at the threshold is missed with probability ``miss_rate``, and closer pairs far less often.
+    In a long list a pair right at the threshold is missed with probability ``miss_rate``, and closer pairs
+    far less often.
     """
     distinct = names.select(F.col(column).alias("name")).where(F.length("name") >= GRAM_WIDTH).distinct()
-    with staged(distinct) as names:
-        band_keys = _minhash_bands(*banding(names.count(), threshold, miss_rate))
-        gram_hashes = F.transform(grams("name", GRAM_WIDTH), lambda gram: F.xxhash64(gram))
-        hashed = spread(names).withColumns({"id": F.xxhash64("name"), "grams": F.array_distinct(gram_hashes)})
-        signed = materialize(hashed.withColumns({"buckets": band_keys("grams"), "digest": _digest()}))
-
-    members = materialize(with_group_size(signed.select("digest", F.explode("buckets").alias("bucket")), "bucket"))
-    met = partners(members, "bucket", "digest").where(_may_reach(threshold))
-    pairs = met.select(F.col("first.id").alias("first"), F.col("second.id").alias("second")).distinct()
-    for side in ("first", "second"):
-        pairs = skew_join(pairs, signed.select("id", "name", "grams").toDF(side, f"{side}_name", f"{side}_grams"), side)
+    with staged(distinct) as stored:
+        band = _band_keys(*banding(stored.count(), threshold, miss_rate))
+        profiles = materialize(_grams_by_rarity(stored))
 
+    pairs = _candidates(profiles, band, threshold)
+    for side in ("first", "second"):
+        pairs = skew_join(pairs, profiles.toDF(side, f"{side}_name", f"{side}_grams"), side)
     in_both, in_either = F.array_intersect("first_grams", "second_grams"), F.array_union("first_grams", "second_grams")
     return pairs.select(
         F.least("first_name", "second_name").alias("name_a"),
@@ -47,43 +48,91 @@ def similar_names(names: DataFrame, column: str, threshold: float = 0.6, miss_ra
 
 
 def banding(n_names: int, threshold: float, miss_rate: float) -> tuple[int, int]:
-    """The number of bands and of hashes in each.
+    """The number of bands and of hashes in each; one band of no hashes holds all names.
 
-    Chance collisions grow with the square of the list, so bands get one hash longer for every tenfold, and
+    Chance meetings grow with the square of the list, so bands get one hash longer for every tenfold, and
     more numerous to keep the miss rate.
     """
-    hashes = max(3, round(math.log10(max(n_names, 1))) - 1)
-    if threshold >= 1:
-        return 1, hashes
-    return math.ceil(math.log(miss_rate) / math.log1p(-(threshold**hashes))), hashes
+    if n_names <= MAX_UNBANDED_NAMES:
+        return 1, 0
+    hashes = max(2, round(math.log10(n_names)) - 4)
+    miss_per_band = 1 - threshold**hashes
+    return (math.ceil(math.log(miss_rate, miss_per_band)) if miss_per_band else 1), hashes
+
+
+def _band_keys(bands: int, hashes: int) -> Column:
+    """One key per band: the band's number hashed with that many minima of the rehashed ``grams``."""
+
+    def key(band: Column) -> Column:
+        def minimum(seed: int) -> Column:
+            return F.array_min(F.transform("grams", lambda gram: F.xxhash64(band, F.lit(seed), gram)))
+
+        return F.xxhash64(band, *map(minimum, range(hashes)))
+
+    return F.transform(F.sequence(F.lit(1), F.lit(bands)), key)
+
+
+def _grams_by_rarity(names: DataFrame) -> DataFrame:
+    """Each name's ``id``, the ``name``, and the hashes of its distinct ``grams``, the rarest in the list first."""
+    keyed = names.select(F.xxhash64("name").alias("id"), "name")
+    occurrences = spread(keyed).select("id", F.explode(F.array_distinct(grams("name", GRAM_WIDTH))).alias("gram"))
+    occurrences = occurrences.withColumn("gram", F.xxhash64("gram"))
+    # As the preserved side of an outer join the exploded rows cannot be broadcast by mistake.
+    counted = skew_join(occurrences, occurrences.groupBy("gram").count(), "gram", "left")
+    ordered = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
+    return keyed.join(counted.groupBy("id").agg(ordered.alias("grams")), "id")
+
+
+def _candidates(profiles: DataFrame, band_keys: Column, threshold: float) -> DataFrame:
+    """The distinct ids ``first`` and ``second`` of the pairs that could reach the threshold.
+
+    Of such a pair's grams, the longer name shares at least ``threshold`` and the shorter an even greater
+    part. So the first shared gram comes early in the longer name, and earlier still in the shorter, which
+    leads the meeting.
+    """
+    size = F.size("grams")
+
+    def prefix_length(shared_part: float) -> Column:
+        return size - F.ceil(size * shared_part - _SLACK).cast("int") + 1
+
+    digests = spread(profiles).select(
+        _digest().alias("digest"),
+        band_keys.alias("bands"),
+        F.slice("grams", 1, prefix_length(threshold)).alias("rarest"),
+        prefix_length(2 * threshold / (1 + threshold)).alias("n_leading"),
+    )
+    members = (
+        digests.withColumn("band", F.explode_outer("bands"))
+        .select("*", F.posexplode_outer("rarest").alias("place", "gram"))
+        .withColumns({"meeting": F.xxhash64("band", "gram"), "leads": F.col("place") < F.col("n_leading")})
+        .select("meeting", "digest", "leads")
+    )
+    met = partners(_with_leader_counts(members), "meeting", "digest", leads=F.col("leads"))
+    close = met.where(_may_reach(threshold))
+    return close.select(F.col("first.id").alias("first"), F.col("second.id").alias("second")).distinct()
 
 
 def _digest() -> Column:
-    """A name's ``id``, its number of grams, and 64 bits of which each gram flips one."""
-    flips = F.expr("aggregate(grams, 0L, (bits, gram) -> bits ^ shiftleft(1L, int(gram & 63)))")
-    return F.struct("id", F.size("grams").alias("size"), flips.alias("bits"))
+    """A name's number of grams, its ``id``, and a few words of bits of which each gram flips one."""
+
+    def word(number: int) -> Column:
+        flip = f"if(pmod(gram >> 6, {DIGEST_WORDS}) = {number}, shiftleft(1L, int(gram & 63)), 0L)"
+        return F.expr(f"aggregate(grams, 0L, (bits, gram) -> bits ^ {flip})").alias(f"bits_{number}")
+
+    return F.struct(F.size("grams").alias("size"), "id", *map(word, range(DIGEST_WORDS)))
 
 
 def _may_reach(threshold: float) -> Column:
-    """Two names differ in at least as many grams as their digests do in bits, which rules out most collisions."""
-    differing = F.bit_count(F.col("first.bits").bitwiseXOR(F.col("second.bits")))
-    sizes = F.col("first.size") + F.col("second.size")
-    return (sizes - differing) / (sizes + differing) >= threshold
-
-
-def _minhash_bands(bands: int, hashes: int) -> Callable[[Column], Column]:
-    """A function from a non-empty array of 64-bit gram hashes to one bucket key per band."""
-    multipliers = np.random.default_rng(0).integers(2**64, size=(bands, hashes), dtype=np.uint64) | np.uint64(1)
-
-    @F.arrow_udf("array<bigint>")
-    def band_keys(gram_hashes: pa.Array) -> pa.Array:
-        values = gram_hashes.flatten().to_numpy().view(np.uint64)
-        offsets = gram_hashes.offsets.to_numpy()
-        starts = offsets[:-1] - offsets[0]
-        keys = np.zeros((len(gram_hashes), bands), dtype=np.uint64)
-        for band, permutations in enumerate(multipliers):
-            for multiplier in permutations:
-                keys[:, band] += np.minimum.reduceat(values * multiplier, starts)
-        return pa.ListArray.from_arrays(np.arange(0, keys.size + 1, bands, dtype=np.int32), keys.view(np.int64).ravel())
-
-    return band_keys
+    """Two names differ in at least as many grams as their digests do in size or in bits, which rules out most."""
+    first, second = F.col("first"), F.col("second")
+    bits = sum(F.bit_count(first[f"bits_{word}"].bitwiseXOR(second[f"bits_{word}"])) for word in range(DIGEST_WORDS))
+    differing = F.greatest(bits, second["size"] - first["size"])
+    return differing <= (first["size"] + second["size"]) * ((1 - threshold) / (1 + threshold) + _SLACK)
+
+
+def _with_leader_counts(members: DataFrame) -> DataFrame:
+    """The members of the meetings in which somebody leads somebody, with the number of leaders as ``group_size``."""
+    with staged(members) as stored:
+        sizes = stored.groupBy("meeting").agg(F.count_if("leads").alias("group_size"), F.count("*").alias("present"))
+        held = sizes.where((F.col("group_size") >= 1) & (F.col("present") >= 2)).drop("present")
+        return materialize(skew_join(stored, held, "meeting"))

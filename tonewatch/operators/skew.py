@@ -38,21 +38,16 @@ def top_per_group(frame: DataFrame, group: str, order: Sequence[Column | str], l
     return frame.withColumn(rank, position).where(F.col(rank) <= limit)
 
 
-def with_group_size(members: DataFrame, group: str) -> DataFrame:
-    """The rows of groups that have at least two, with the number in ``group_size``."""
-    sizes = members.groupBy(group).agg(F.count("*").alias("group_size")).where(F.col("group_size") >= 2)
-    # Members are often exploded rows, which Spark takes for far smaller than they are and would broadcast.
-    return skew_join(members.hint("merge"), sizes, group)
+def partners(members: DataFrame, group: str, member: str, leads: Column | None = None) -> DataFrame:
+    """Members ``first`` < ``second`` for each group in which they meet, the first being one that ``leads``.
 
-
-def partners(members: DataFrame, group: str, member: str) -> DataFrame:
-    """Members ``first`` < ``second`` for each group in which they meet. Needs ``group_size``.
-
-    The output of a group grows faster than its input, which adaptive execution cannot foresee, so large
-    groups are salted: each task joins one slice of the members with a copy of the group.
+    By default all lead. The column ``group_size`` must give about the number that do. The output of a group
+    grows faster than its input, which adaptive execution cannot foresee, so large groups are salted: each
+    task joins one slice of the leaders with a copy of the group.
     """
     slices = F.ceil(F.col("group_size") / SLICE_MEMBERS)
-    sliced = members.select(group, F.col(member).alias("first"), F.pmod(F.xxhash64(member), slices).alias("salt"))
+    leaders = members if leads is None else members.where(leads)
+    sliced = leaders.select(group, F.col(member).alias("first"), F.pmod(F.xxhash64(member), slices).alias("salt"))
     copied = members.select(
         group, F.col(member).alias("second"), F.explode(F.sequence(F.lit(0), slices - 1)).alias("salt")
     )

@@ -9,7 +9,15 @@ from tonewatch.operators.aliases import build_aliases, escape_aliases
 from tonewatch.operators.metadata import enrich_per_sighting
 from tonewatch.operators.numbering import assign_batches, require_unique_ids
 from tonewatch.operators.patterns import match_patterns
-from tonewatch.operators.screening import BATCH_SIZE, Screening, Wave, news_difference, next_batch, progress
+from tonewatch.operators.screening import (
+    BATCH_SIZE,
+    Screening,
+    Wave,
+    news_counts,
+    news_difference,
+    next_batch,
+    progress,
+)
 from tonewatch.plans.shared import JobData
 from tonewatch.plans.watchlist import mark_changed, watchlist_changes
 from tonewatch.rules import Rules
@@ -98,14 +106,14 @@ def rescreen_corrected_vendors(
     data, store = JobData(spark, data_dir, rules), Store(spark, out_dir)
     screening = Screening(store)
     screening.resume(data.vendors, data.negative_news, data.titles)
-    before = materialize(screening.read_news().select("watch_id", "document_identifier"))
 
     changes = watchlist_changes(data.watchlist, data, store)
+    before = materialize(news_counts(screening.read_news(), changes))
     screening.reopen(changes)
     screening.resume(build_aliases(changes), data.negative_news, data.titles)
 
-    rows = mark_changed(data.watchlist.select("watch_id"), changes)
-    return rows.join(news_difference(before, screening.read_news()), "watch_id", "left").fillna(0)
+    difference = news_difference(before, news_counts(screening.read_news(), changes))
+    return mark_changed(data.watchlist.select("watch_id"), changes).join(difference, "watch_id", "left").fillna(0)
 
 
 def screening_progress(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,8 @@ class ScratchFolder:
     def hold(self, frame: DataFrame) -> DataFrame:
         """Write the rows into the folder and return a scan of them."""
         path = f"{self.path}/rows"
-        frame.write.parquet(path)
+        # Spark decides what to broadcast by file size, and a dictionary can hide any number of repeated rows.
+        frame.write.option("parquet.enable.dictionary", False).parquet(path, compression="snappy")
         return self.spark.read.schema(frame.schema).parquet(path)
 
     def remove(self) -> None:
@@ -44,7 +45,7 @@ class ScratchFolder:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute the rows once. This cuts their lineage and tells the planner their true size."""
+    """Compute the rows once. This cuts their lineage and tells the planner their size."""
     return ScratchFolder(frame.sparkSession).hold(frame)
 
 

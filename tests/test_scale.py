@@ -1,12 +1,13 @@
 """Properties of the physical plans that the jobs rely on when the tables are large."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import frame, settings, tuples_of
+from tests.support import article, frame, settings, tuples_of, utc
 from tonewatch.operators.metadata import enrich_articles
 from tonewatch.operators.numbering import assign_ids
 from tonewatch.operators.risk import worst_articles
@@ -14,6 +15,7 @@ from tonewatch.operators.screening import find_matches
 from tonewatch.operators.skew import skew_join
 from tonewatch.plans import coverage, curation, matching, names, risk, trends
 from tonewatch.plans.shared import JobData
+from tonewatch.sources import schemas
 from tonewatch.sources.scratch import ScratchFolder
 
 FULL_SCAN_DETAILS = {"spark.sql.maxMetadataStringLength": "1000"}
@@ -84,6 +86,23 @@ def test_a_hot_key_is_split_even_between_two_aggregations(spark):
         assert "skew=true" in plan_of(totals)
 
 
+def test_copies_of_one_url_are_spread_when_they_get_their_title(spark):
+    url = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).cast("string").alias("document_identifier")
+    titles = frame(spark, "document_identifier string, title string, lang string", [("0", "hot", "l"), ("1", "t", "l")])
+    with settings(spark, NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "8"}):
+        titled = enrich_articles(spark.range(400_000).select(url), titles)
+        assert tuples_of(titled.groupBy("title").count()) == [("", 199_999), ("hot", 200_000), ("t", 1)]
+        assert max(n for _, n in tuples_of(titled.groupBy(F.spark_partition_id()).count())) < 100_000
+
+
+def test_a_feed_partitioned_by_load_time_is_pruned(spark, tmp_path):
+    records = frame(spark, schemas.NEWS_ARTICLES, [article("old", "a", loaded=utc(2019, 1, 1)), article("new", "a")])
+    records.write.partitionBy("partition_time").parquet(str(tmp_path / "news_articles.parquet"))
+    with settings(spark, FULL_SCAN_DETAILS):
+        plan = plan_of(JobData(spark, str(tmp_path)).negative_news)
+    assert re.search(r"PartitionFilters: \[[^]]*partition_time#\d+ >=", plan)
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, tables):
     assert "row_number(), 5, Partial" in plan_of(worst_articles(JobData(spark, tables.folder).hits))
 

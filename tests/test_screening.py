@@ -5,8 +5,9 @@ import pytest
 from tests.support import article, assert_same_table, settings, tuples_of, urls_of, utc, write_inputs
 from tonewatch.operators.numbering import assign_batches
 from tonewatch.operators.screening import Screening, Wave
-from tonewatch.plans import screening, screening_sql
+from tonewatch.plans import screening, screening_sql, vendor_files
 from tonewatch.plans.shared import JobData
+from tonewatch.sources.catalog import load_vendor_csv
 from tonewatch.sources.tables import Store
 
 
@@ -42,6 +43,22 @@ def test_unusable_ids_are_refused_before_any_table_changes(spark, tmp_path, ids)
     assert not (tmp_path / "out").exists()
 
 
+def test_from_csv_files_through_hand_editing_to_the_news(spark, tmp_path):
+    (tmp_path / "one.csv").write_text('Vendor,VendorName\r\n007,"Nórvex, S.A. de C.V."\r\n008,***\r\n', "utf-8-sig")
+    (tmp_path / "two.csv").write_text("VendorName,Vendor\nBlot GmbH,009\n")
+    data = write_inputs(tmp_path / "data", news_articles=[article("u", "norvex;bolt")], article_meta=[])
+    vendor_files.collect_vendor_files(spark, str(tmp_path), data)
+    vendor_files.prepare_vendor_files(spark, data, str(tmp_path / "out"))
+
+    (tmp_path / "edited").mkdir()
+    for path in (tmp_path / "out/prepared_vendors").glob("*.csv"):
+        (tmp_path / "edited" / path.name).write_bytes(path.read_bytes().replace(b"blot", b"bolt"))
+    load_vendor_csv(spark, str(tmp_path / "edited"), "edited", "vendors")
+
+    news = screening.screen_vendors(spark, data, vendor_table="edited.vendors")
+    assert tuples_of(news.select("vendor_id", "document_identifier")) == [("007", "u"), ("009", "u")]
+
+
 @pytest.fixture
 def seven_vendors(spark, tmp_path) -> JobData:
     """All but the last are named by two identical records."""

@@ -1,5 +1,6 @@
 """Tables, CSV, the catalog and scratch space."""
 
+import os
 import random
 from pathlib import Path
 from types import SimpleNamespace
@@ -109,7 +110,8 @@ def test_a_vendor_csv_needs_its_name_column(spark, tmp_path):
 @pytest.mark.parametrize("mode, ids", [("overwrite", [2]), ("append", [1, 2]), ("create", [1])])
 @pytest.mark.parametrize("catalog", ["remembering", "forgetful"])
 def test_load_modes(spark, tmp_path, mode, ids, catalog):
-    namespace, location = f"{catalog}_{mode}", str(tmp_path / "it's here") if catalog == "forgetful" else None
+    namespace = f"{catalog}_{mode}"
+    location = os.path.relpath(tmp_path / "it's here") if catalog == "forgetful" else None
     for watch_id in (1, 2):
         (tmp_path / f"{watch_id}.csv").write_text(f"watch_id,vendor_id\n{watch_id},007\n", "utf-8-sig")
         if catalog == "forgetful":

@@ -33,7 +33,7 @@ def jobs() -> dict[str, Job]:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tonewatch", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in sorted(jobs().items()):
         command = commands.add_parser(name, help=inspect.getdoc(job).splitlines()[0], description=inspect.getdoc(job))
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:

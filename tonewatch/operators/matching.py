@@ -11,11 +11,7 @@ from tonewatch.functions.aliases import search_keys
 from tonewatch.functions.articles import entities_in, entity_list_id, published_at
 from tonewatch.operators.aliases import row_aliases, vendor_aliases
 from tonewatch.operators.articles import entity_tokens
-from tonewatch.operators.skew import skew_join
-from tonewatch.session import broadcast_limit
-
-# The session's broadcast limit is meant for sizes on disk, which are about this much smaller than in memory.
-COMPRESSION_RATIO = 8
+from tonewatch.operators.skew import fits_broadcast, skew_join
 
 
 def match_mentions(articles: DataFrame, vendors: DataFrame) -> DataFrame:
@@ -24,7 +20,9 @@ def match_mentions(articles: DataFrame, vendors: DataFrame) -> DataFrame:
     Repeated records stay repeated. The vendors are measured first: a list that is small enough to broadcast
     is matched during the scan of the articles, and a longer one through shuffles.
     """
-    if _lookup_bytes(vendors) <= COMPRESSION_RATIO * broadcast_limit(articles.sparkSession):
+    # Each row is broadcast once, and each of its aliases with half of its names on average.
+    row_bytes = (3 + F.size("vendor_names")) / 2 * F.octet_length(F.to_json(F.struct("*")))
+    if fits_broadcast(vendors, row_bytes):
         matches = _match_in_scan(articles, vendors)
     else:
         tokens = entity_tokens(articles, entity_list_id().alias("list_id"))
@@ -33,12 +31,6 @@ def match_mentions(articles: DataFrame, vendors: DataFrame) -> DataFrame:
     return matches.select(*vendors.columns, *articles.columns)
 
 
-def _lookup_bytes(vendors: DataFrame) -> float:
-    """The size of what ``_match_in_scan`` broadcasts: each row, and with each alias half of its names on average."""
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))).cast("bigint")
-    return vendors.agg(F.sum(row_bytes * (3 + F.size("vendor_names")) / 2)).first()[0] or 0
-
-
 def _match_in_scan(articles: DataFrame, vendors: DataFrame) -> DataFrame:
     """Keeping only a row's first alias that hits gives one row per pair with no need to group."""
     keys = vendors.select("watch_id", search_keys().alias("keys"))

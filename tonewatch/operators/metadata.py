@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tonewatch.functions.text import or_empty
 from tonewatch.operators.articles import filter_lookback
-from tonewatch.operators.skew import skew_join
+from tonewatch.operators.skew import salted, salted_lookup, skew_join
 from tonewatch.rules import Rules
 from tonewatch.sources.scratch import materialize
 from tonewatch.sources.tables import KeyedTable
@@ -33,25 +33,14 @@ def recent_titles(meta: DataFrame, rules: Rules) -> DataFrame:
     return current.select(F.col("url").alias("document_identifier"), "title", "lang")
 
 
-def join_titles(articles: DataFrame, titles: DataFrame) -> DataFrame:
-    """Add ``title`` and ``lang`` by URL; both are '' where they are unknown."""
-    enriched = skew_join(articles, titles, "document_identifier", "left")
-    return enriched.withColumns({"title": or_empty("title"), "lang": or_empty("lang")})
-
-
-def titles_for(stored: DataFrame, titles: DataFrame) -> DataFrame:
-    """The titles of the URLs in some stored rows.
-
-    If the rows are few, as they are for a short vendor list, Spark moves this filter down to the scan and
-    the rest of the metadata is never shuffled.
-    """
-    return titles.join(stored.select("document_identifier").distinct(), "document_identifier", "left_semi")
+def join_titles(stored: DataFrame, titles: DataFrame) -> DataFrame:
+    """Add ``title`` and ``lang`` by URL to stored ``salted`` rows; both are '' where they are unknown."""
+    return salted_lookup(stored, titles, "document_identifier").fillna("", ["title", "lang"])
 
 
 def enrich_articles(articles: DataFrame, titles: DataFrame) -> DataFrame:
-    """``join_titles`` for rows that may cover only a small part of the feed."""
-    stored = materialize(articles)
-    return join_titles(stored, titles_for(stored, titles))
+    """``join_titles`` for any rows with a URL."""
+    return join_titles(materialize(salted(articles)), titles)
 
 
 def enrich_per_sighting(stored: DataFrame, meta: DataFrame, rules: Rules) -> DataFrame:
@@ -65,7 +54,8 @@ def enrich_per_sighting(stored: DataFrame, meta: DataFrame, rules: Rules) -> Dat
     stale = old.select("document_identifier").distinct().withColumn("stale", F.lit(True))
     sightings = recent.unionByName(stale, allowMissingColumns=True)
     wanted = skew_join(sightings, stored.select("document_identifier").distinct(), "document_identifier", "left_semi")
-    return join_titles(stored, wanted).where(F.col("stale").isNull()).drop("stale")
+    enriched = skew_join(stored, wanted, "document_identifier", "left").fillna("", ["title", "lang"])
+    return enriched.where(F.col("stale").isNull()).drop("stale")
 
 
 def merge_delivery(table: KeyedTable, delivery: DataFrame) -> None:

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonewatch.operators.matching import match_mentions
-from tonewatch.operators.metadata import enrich_articles, join_titles, titles_for
+from tonewatch.operators.metadata import enrich_articles, join_titles
 from tonewatch.operators.numbering import require_unique_ids
-from tonewatch.operators.skew import skew_join
+from tonewatch.operators.skew import salted, skew_join
 from tonewatch.sources import schemas
 from tonewatch.sources.scratch import staged
 from tonewatch.sources.tables import Store
@@ -131,8 +131,8 @@ class Screening:
         self.log.delete_matching(vendors.select("watch_id"))
 
     def store_wave(self, wave: Wave, negative_news: DataFrame, titles: DataFrame) -> None:
-        with staged(find_matches(wave.vendors, negative_news)) as matches:
-            self.news.append(wave.mark(join_titles(matches, titles_for(matches, titles))))
+        with staged(salted(find_matches(wave.vendors, negative_news))) as matches:
+            self.news.append(wave.mark(join_titles(matches, titles)))
 
     def log_wave(self, wave: Wave) -> None:
         self.log.append(wave.mark(wave.vendors))

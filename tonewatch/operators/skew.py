@@ -5,8 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonewatch.session import task_count
+from tonewatch.session import broadcast_limit, task_count
 
+ROW_OVERHEAD_BYTES = 32
+SALTS = 1 << 14
+SALT_BLOCK_BITS = 12
 SLICE_MEMBERS = 128
 
 
@@ -15,6 +18,12 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame.repartition(task_count(frame.sparkSession))
 
 
+def fits_broadcast(frame: DataFrame, row_bytes: Column) -> bool:
+    """Measure the rows, each taking ``row_bytes``, against the session's limit."""
+    total = frame.agg(F.sum(row_bytes + ROW_OVERHEAD_BYTES)).first()[0] or 0
+    return total <= broadcast_limit(frame.sparkSession)
+
+
 def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left or left semi equi-join in which Spark can split the partition of a hot key.
 
@@ -29,6 +38,25 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     return left.join(right.withColumnsRenamed(twins), F.expr(equal), how).drop(*twins.values())
 
 
+def salted(frame: DataFrame) -> DataFrame:
+    """Add a ``salt`` that changes every few thousand rows. Store the result, so that a retry cannot change it."""
+    block = F.shiftright(F.monotonically_increasing_id(), SALT_BLOCK_BITS)
+    return frame.withColumn("salt", F.pmod(F.xxhash64(block), F.lit(SALTS)).cast("int"))
+
+
+def salted_lookup(stored: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Left-join stored ``salted`` rows to a table with one row per text key, spreading any hot key.
+
+    Copies compress so well that adaptive execution, which goes by bytes, can miss them. Here each table row
+    is repeated for just the salts under which its key occurs: once for most keys, and often for a hot one.
+    """
+    if fits_broadcast(stored, F.octet_length(key)):
+        # Spark moves this down to the scan, so the rest of the table is never aggregated or shuffled.
+        table = table.join(F.broadcast(stored.select(key)), key, "left_semi")
+    copies = table.join(stored.select(key, "salt").distinct(), key)
+    return skew_join(stored, copies, [key, "salt"], "left").drop("salt")
+
+
 def top_per_group(frame: DataFrame, group: str, order: Sequence[Column | str], limit: int, rank: str) -> DataFrame:
     """The first ``limit`` rows of each group, numbered in ``rank``.
 

@@ -8,7 +8,7 @@ from tonewatch.functions.articles import entities_in
 from tonewatch.operators import near_matches
 from tonewatch.operators.articles import entity_coverage, filter_has_url, label_sentiment
 from tonewatch.operators.matching import match_mentions
-from tonewatch.operators.metadata import join_titles
+from tonewatch.operators.metadata import enrich_articles
 from tonewatch.operators.namesakes import judge_mentions
 from tonewatch.operators.patterns import match_patterns
 from tonewatch.plans.shared import JobData
@@ -60,7 +60,8 @@ def match_contained_aliases(spark: SparkSession, data_dir: str, rules: Rules = R
 def disambiguate_namesakes(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
     """Decide from an article's other entities and its title whether a matched name means the vendor."""
     data = JobData(spark, data_dir, rules)
-    judged = judge_mentions(join_titles(data.negative_news, data.titles), data.vendors)
+    articles = data.negative_news.select("document_identifier", "persons", "organizations")
+    judged = judge_mentions(enrich_articles(articles, data.titles), data.vendors)
     return judged.select(
         "vendor_id", "document_identifier", "matched_alias", "is_ambiguous", "verdict", "context_score", "evidence"
     )

@@ -22,15 +22,27 @@ from tonewatch.plans.shared import JobData
 from tonewatch.plans.watchlist import mark_changed, watchlist_changes
 from tonewatch.rules import Rules
 from tonewatch.sources import schemas
+from tonewatch.sources.catalog import read_watchlist
 from tonewatch.sources.scratch import materialize, staged
 from tonewatch.sources.tables import Store
 
 
-def screen_vendors(spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = Rules()) -> DataFrame:
-    """Rebuild the news table: every recent negative article that names each vendor, with title and language."""
+def screen_vendors(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    rules: Rules = Rules(),
+    vendor_table: str | None = None,
+) -> DataFrame:
+    """Rebuild the news table: every recent negative article that names each vendor, with title and language.
+
+    The vendors are the input watchlist, or the catalog table that ``vendor_table`` names. Null or repeated
+    ids are refused. Every vendor row is logged, whether it matched or not.
+    """
     data = JobData(spark, data_dir, rules)
+    vendors = build_aliases(read_watchlist(spark, vendor_table)) if vendor_table else data.vendors
     screening = Screening(Store(spark, out_dir))
-    screening.refresh(data.vendors, data.negative_news, data.titles)
+    screening.refresh(vendors, data.negative_news, data.titles)
     return screening.read_news().drop("watch_id")
 
 

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tonewatch.operators import vendor_files
 from tonewatch.operators.names import DERIVED_COLUMNS
+from tonewatch.operators.numbering import assign_ids
 from tonewatch.plans.shared import JobData
 from tonewatch.sources.catalog import load_table
-from tonewatch.sources.csv_files import VENDOR_HEADERS, read_csv
+from tonewatch.sources.csv_files import VENDOR_HEADERS, read_csv, read_whole_files
 from tonewatch.sources.scratch import materialize, staged
 from tonewatch.sources.tables import Store
 
@@ -22,6 +23,14 @@ def _parse_with_quarantine(data: JobData, store: Store) -> DataFrame:
     return parsed
 
 
+def collect_vendor_files(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:
+    """Gather CSV files, the oldest first, as the ``vendor_files`` input of the data folder ``out_dir``."""
+    files = assign_ids(read_whole_files(spark, csv_dir), ["sent_at", "file_name"], "file_id")
+    target = JobData(spark, out_dir)
+    files.write.parquet(target.path("vendor_files"))
+    return target.vendor_files.drop("csv_text")
+
+
 def read_vendor_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read vendor files of any layout with every value as written, and quarantine bad files and records."""
     parsed = _parse_with_quarantine(JobData(spark, data_dir), Store(spark, out_dir))

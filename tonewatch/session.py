@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _SIZE_UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40, "p": 1 << 50}
 
+# Spark holds its broadcast threshold against file sizes, which are about this much smaller than their values.
+_COMPRESSION_RATIO = 8
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session for running the jobs. The results are the same in any other session."""
@@ -26,10 +29,10 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes the session allows in a broadcast; negative if broadcasts are switched off."""
+    """The most bytes of plain values to broadcast; negative if the session has broadcasts switched off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * _SIZE_UNITS[unit]
+    return int(number) * _SIZE_UNITS[unit] * _COMPRESSION_RATIO
 
 
 def task_count(spark: SparkSession) -> int:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewatch.sources.csv_files import read_csv
-from tonewatch.sources.folders import exists
+from tonewatch.sources.folders import absolute, exists
 
 # What each load mode does to a table that exists already, as Spark's save mode.
 LOAD_MODES = {"overwrite": "overwrite", "append": "append", "create": "ignore"}
@@ -33,6 +33,8 @@ def load_table(
     if not (namespace.isidentifier() and table.isidentifier()):
         raise ValueError(f"{namespace}.{table} is not a plain table name")
     spark, name = rows.sparkSession, f"`{namespace}`.`{table}`"
+    # The catalog would look for a relative location in its own warehouse folder.
+    location = location and absolute(spark, location)
     path = location and f"{location}/{table}"
     _create_namespace(spark, namespace, location)
     if path and exists(spark, path) and not spark.catalog.tableExists(name):
@@ -44,11 +46,20 @@ def load_table(
 def load_vendor_csv(
     spark: SparkSession, path: str, namespace: str, table: str, mode: str = "overwrite", location: str | None = None
 ) -> DataFrame:
-    """Load a hand-checked vendor CSV with ``load_table``. The columns come from its header.
+    """Load a hand-checked vendor CSV into a catalog table, in the mode 'overwrite', 'append' or 'create'.
 
-    The running numbers become integers; everything else stays text.
+    The columns come from its header. The running numbers become integers; everything else stays text.
     """
     vendors = read_csv(spark, path)
     numbers = {"watch_id", "vendor_no", "row_no", "file_id"}.intersection(vendors.columns)
     typed = vendors.withColumns({column: F.col(column).cast("bigint") for column in numbers})
     return load_table(typed, namespace, table, mode, location)
+
+
+def read_watchlist(spark: SparkSession, table: str) -> DataFrame:
+    """A loaded vendor table as a watchlist. Prepared lists have no ``watch_id``; their running numbers give one."""
+    vendors = spark.table(table)
+    if "watch_id" in vendors.columns:
+        return vendors
+    file_id = F.col("file_id") if "file_id" in vendors.columns else F.lit(0)
+    return vendors.withColumn("watch_id", file_id * (1 << 32) + F.col("vendor_no"))

@@ -43,3 +43,11 @@ def read_vendor_csv(spark: SparkSession, path: str) -> DataFrame:
     if NAME_HEADER not in vendors.columns:
         raise ValueError(f"{path} has no {NAME_HEADER} column")
     return vendors.withColumnsRenamed(VENDOR_HEADERS)
+
+
+def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row per UTF-8 file under a path, unparsed: ``file_name``, ``sent_at`` and ``csv_text``."""
+    files = spark.read.text(path, wholetext=True, pathGlobFilter="*.[cC][sS][vV]")
+    return files.selectExpr(
+        "_metadata.file_path AS file_name", "_metadata.file_modification_time AS sent_at", "value AS csv_text"
+    )

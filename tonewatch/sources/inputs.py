@@ -7,15 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from tonewatch.functions.legal_forms import COMMON_FORMS
 from tonewatch.sources import schemas
 from tonewatch.sources.folders import exists
+from tonewatch.sources.tables import Table
 
 MAX_LEGAL_FORMS = 10_000
 
 
 class _InputTable:
-    """An attribute of ``Inputs`` that reads the table of the same name with its declared schema."""
+    """An attribute of ``Inputs`` that reads the table of the same name with its declared schema.
 
-    def __init__(self, schema: str):
+    An ``optional`` table is one that a first run does not have yet; it reads as empty if it is missing.
+    """
+
+    def __init__(self, schema: str, optional: bool = False):
         self.schema = schema
+        self.optional = optional
 
     def __set_name__(self, owner: type, name: str) -> None:
         self.name = name
@@ -23,6 +28,8 @@ class _InputTable:
     def __get__(self, inputs: "Inputs", owner: type) -> DataFrame:
         if inputs is None:
             return self
+        if self.optional:
+            return Table(inputs.spark, inputs.path(self.name), self.schema).read()
         return inputs.spark.read.schema(self.schema).parquet(inputs.path(self.name))
 
 
@@ -38,11 +45,11 @@ class Inputs:
     vendor_files = _InputTable(schemas.VENDOR_FILES)
     vendor_rows = _InputTable(schemas.VENDOR_ROWS)
     watchlist = _InputTable(schemas.WATCHLIST)
-    screened_log = _InputTable(schemas.SCREENED_LOG)
-    name_corrections = _InputTable(schemas.NAME_CORRECTIONS)
-    extra_aliases = _InputTable(schemas.EXTRA_ALIASES)
-    translation_cache = _InputTable(schemas.TRANSLATION_CACHE)
-    translator_replies = _InputTable(schemas.TRANSLATOR_REPLIES)
+    screened_log = _InputTable(schemas.SCREENED_LOG, optional=True)
+    name_corrections = _InputTable(schemas.NAME_CORRECTIONS, optional=True)
+    extra_aliases = _InputTable(schemas.EXTRA_ALIASES, optional=True)
+    translation_cache = _InputTable(schemas.TRANSLATION_CACHE, optional=True)
+    translator_replies = _InputTable(schemas.TRANSLATOR_REPLIES, optional=True)
     legal_forms = _InputTable(schemas.LEGAL_FORMS)
     documents = _InputTable(schemas.DOCUMENTS)
 

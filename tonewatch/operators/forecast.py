@@ -8,8 +8,9 @@ import math
 from datetime import datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonewatch.functions.articles import SECONDS_PER_DAY
@@ -82,16 +83,11 @@ def predict(features: DataFrame, model: dict[str, float]) -> DataFrame:
 
 def quality(forecasts: DataFrame) -> DataFrame:
     """One row with the area under the ROC curve (ties counting half) and the Brier score against ``had_news``."""
-    probability, adverse, quiet = F.col("probability"), F.col("adverse"), F.col("quiet")
-    levels = forecasts.groupBy("probability").agg(
-        F.count_if("had_news").alias("adverse"), F.count_if(~F.col("had_news")).alias("quiet")
-    )
-    # Probabilities are rounded, which bounds this window at 10**PROBABILITY_DECIMALS + 1 rows.
-    outranked = levels.withColumn("below", F.sum(quiet).over(Window.orderBy(probability)) - quiet / 2)
-    n_vendors = F.sum(adverse + quiet)
-    return outranked.agg(
-        n_vendors.alias("n_vendors"),
-        F.sum(adverse).alias("n_had_news"),
-        F.try_divide(F.sum(adverse * F.col("below")), F.sum(adverse).cast("double") * F.sum(quiet)).alias("roc_area"),
-        (F.sum(adverse * (1 - probability) ** 2 + quiet * probability**2) / n_vendors).alias("brier_score"),
+    outcomes = forecasts.withColumn("label", F.col("had_news").cast("double"))
+    area = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0).evaluate(outcomes)
+    return outcomes.agg(
+        F.count("*").alias("n_vendors"),
+        F.count_if("had_news").alias("n_had_news"),
+        F.when(F.min("label") < F.max("label"), area).alias("roc_area"),
+        F.avg((F.col("probability") - F.col("label")) ** 2).alias("brier_score"),
     )

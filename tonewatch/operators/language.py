@@ -8,6 +8,7 @@ import math
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,8 @@ FOLDS = 5
 
 # Grams are hashed to this many features, which bounds the model however much text there is.
 FEATURES = 1 << 18
-MAX_LABELS = 200
+LANGUAGES_PER_PASS = 64
+MAX_LANGUAGES = 10_000
 MAX_BROADCAST_BYTES = 256 << 20
 
 # Log-probabilities are summed as integers of this scale, so that the order of summing cannot change a label.
@@ -55,12 +57,15 @@ class _Language:
     n_counts: int
 
 
-def _commonest_languages(model: DataFrame) -> list[_Language]:
+def _languages(model: DataFrame) -> list[_Language]:
     per_fold = (F.sum(F.when(F.col("fold") == fold, F.col("count")).otherwise(0)) for fold in range(FOLDS))
     sizes = model.groupBy("label").agg(F.array(*per_fold).alias("n_grams"), F.count("*").alias("n_counts"))
+    rows = sizes.orderBy("label").take(MAX_LANGUAGES + 1)
+    if len(rows) > MAX_LANGUAGES:
+        raise ValueError(f"more than {MAX_LANGUAGES} distinct labels cannot all be languages")
     return [
         _Language(row.label, f"weight_{place}", Counter(dict(enumerate(row.n_grams))), row.n_counts)
-        for place, row in enumerate(sizes.orderBy(F.desc("n_counts"), "label").take(MAX_LABELS))
+        for place, row in enumerate(rows)
     ]
 
 
@@ -84,15 +89,21 @@ class LanguageDetector:
 
         With ``held_out`` a text is scored without its own fold, so that its own label plays no part.
         """
-        languages = _commonest_languages(model)
+        languages = _languages(model)
         if not languages:
             return texts.select("id", F.lit(None).cast("string").alias("predicted")).where(F.lit(False))
         # No training text is in the fold numbered FOLDS, so scoring as that fold uses them all.
         fold, folds = (_fold(), range(FOLDS)) if held_out else (F.lit(FOLDS), [FOLDS])
         evidence = self._features(texts.select("id", "text", fold.alias("fold")))
-        weighed = skew_join(evidence, self._weights(model, languages, folds), ["fold", "feature"])
-        best = F.array_max(F.array(*map(self._score, languages)))
-        return weighed.groupBy("id", "fold").agg(best["label"].alias("predicted")).drop("fold")
+        n_features = min(FEATURES, sum(language.n_counts for language in languages))
+
+        def best_among(some: list[_Language]) -> DataFrame:
+            weighed = skew_join(evidence, self._weights(model, some, folds, n_features), ["fold", "feature"])
+            return weighed.groupBy("id", "fold").agg(F.array_max(F.array(*map(self._score, some))).alias("best"))
+
+        starts = range(0, len(languages), LANGUAGES_PER_PASS)
+        winners = reduce(DataFrame.union, (best_among(languages[at : at + LANGUAGES_PER_PASS]) for at in starts))
+        return winners.groupBy("id", "fold").agg(F.max("best")["label"].alias("predicted")).drop("fold")
 
     def _features(self, texts: DataFrame) -> DataFrame:
         """Replace ``text`` by one ``feature`` per gram of each of its words. A text without letters has none."""
@@ -109,7 +120,7 @@ class LanguageDetector:
         feature = F.pmod(F.hash("gram"), F.lit(FEATURES)).alias("feature")
         return occurrences.select(*texts.drop("text").columns, feature)
 
-    def _weights(self, model: DataFrame, languages: list[_Language], folds: Sequence[int]) -> DataFrame:
+    def _weights(self, model: DataFrame, some: list[_Language], folds: Sequence[int], n_features: int) -> DataFrame:
         """For each fold, per feature seen in the other folds: how much it speaks for each language."""
 
         def weight(language: _Language) -> Column:
@@ -117,9 +128,8 @@ class LanguageDetector:
             return (F.log1p(count / self.smoothing) * WEIGHT_SCALE).cast("int").alias(language.column)
 
         lent = model.withColumn("fold", F.explode(F.array_except(F.lit(list(folds)), F.array("fold"))))
-        weights = lent.groupBy("fold", "feature").agg(*map(weight, languages))
-        most_rows = len(folds) * min(FEATURES, sum(language.n_counts for language in languages))
-        fits = most_rows * 8 * (len(languages) + 3) <= MAX_BROADCAST_BYTES
+        weights = lent.groupBy("fold", "feature").agg(*map(weight, some))
+        fits = len(folds) * n_features * 8 * (len(some) + 3) <= MAX_BROADCAST_BYTES
         return F.broadcast(weights) if fits else weights.hint("merge")
 
     def _score(self, language: _Language) -> Column:

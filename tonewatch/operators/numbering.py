@@ -25,6 +25,7 @@ def assign_ids(frame: DataFrame, order_by: Sequence[Column | str], out: str, sta
     offsets = [start]
     for number in range(max(sizes, default=0)):
         offsets.append(offsets[-1] + sizes.get(number, 0))
+    # One JSON literal, because a list would become an expression with a child for every range.
     offset = F.from_json(F.lit(str(offsets)), "array<bigint>")[range_no]
     return stored.withColumn(out, offset + F.col(out) % (1 << _POSITION_BITS))
 

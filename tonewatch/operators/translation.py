@@ -53,6 +53,12 @@ def known_translations(cache: DataFrame, replies: DataFrame) -> DataFrame:
     return chosen.select("name_clean", "best.name_translated", "best.name_lang", "best.origin")
 
 
+def settled_cache(cache: DataFrame) -> DataFrame:
+    """The least row of each name in a cache that several workers filled."""
+    least = F.min(F.struct("name_translated", "name_lang")).alias("least")
+    return cache.groupBy("name_clean").agg(least).select("name_clean", "least.*")
+
+
 def translate_names(names: DataFrame, translations: DataFrame) -> DataFrame:
     """Add ``name_translated``, ``name_lang`` and ``origin``.
 

@@ -55,14 +55,14 @@ def roll_negative_news_window(
     out_dir: str | None = None,
     rules: Rules = Rules(),
     since: date = date(2025, 1, 15),
-    grain: str = "month",
+    grain: str | None = None,
 ) -> DataFrame:
     """Advance the stored negative news from the day ``since`` to the as-of day: expire old records, add new ones.
 
     A missing table is first built as it stood on that day. Returns the movement per load month.
     """
     feed = JobData(spark, data_dir).news_articles
-    window = NegativeWindow(Store(spark, out_dir), grain)
+    window = NegativeWindow(Store(spark, out_dir), grain or fitting_grain(feed))
     if window.records.read().isEmpty():
         window.build(feed, replace(rules, as_of=since))
 

@@ -32,7 +32,7 @@ def update_translation_cache(spark: SparkSession, data_dir: str, out_dir: str |
     data = JobData(spark, data_dir)
     cache = Store(spark, out_dir).table("translation_cache", f"{schemas.TRANSLATION_CACHE}, origin string")
     if cache.read().isEmpty():
-        cache.replace(translation.known_translations(data.translation_cache, data.translator_replies.limit(0)))
+        cache.replace(translation.settled_cache(data.translation_cache).withColumn("origin", F.lit("cache")))
     translation.update_translations(cache, data.translator_replies)
     return cache.read().withColumn("is_new", F.col("origin") != "cache").drop("origin")
 

@@ -19,7 +19,7 @@ log = logging.getLogger(__name__)
 
 
 class Table:
-    """A table at ``path``. It reads as empty until something is written.
+    """A table at ``path``. It reads as empty until something is written. A partition column comes last.
 
     Rows can be rewritten or deleted only if it is partitioned: Spark then swaps in the new partitions when
     the write commits, so a failed write leaves the old rows in place.
@@ -89,15 +89,17 @@ class Table:
     def _scan(self) -> DataFrame:
         if not self.exists():
             return self._nothing()
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+        return self.spark.read.schema(self.schema).parquet(self.path)
 
     def _nothing(self) -> DataFrame:
         return self._conform(self.spark.range(0).select())
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        present = set(rows.columns)
-        missing = {field.name: F.lit(None).cast(field.dataType) for field in self.schema if field.name not in present}
-        return rows.withColumns(missing).select(*self.schema.names)
+        present = rows.columns
+        if present == self.schema.names:
+            return rows
+        nulls = {field.name: f"CAST(NULL AS {field.dataType.simpleString()})" for field in self.schema}
+        return rows.selectExpr([f"`{name}`" if name in present else f"{nulls[name]} AS `{name}`" for name in nulls])
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = self._conform(rows).write

@@ -7,6 +7,7 @@ from itertools import combinations
 from tests.by_hand import aliases_of, clean, entities_of
 from tests.support import assert_same_rows, frame, tuples_of
 from tonewatch.operators import similarity
+from tonewatch.operators.near_matches import LONG_TEXT, misspelt_matches
 from tonewatch.plans import curation, matching
 
 
@@ -101,3 +102,18 @@ def test_match_normalized_entities(spark, tables, by_hand):
                 urls, lowest = {item["url"] for item in news}, min(item["tone"] for item in news)
                 expected.append((row["watch_id"], entity, alias, len(urls), lowest))
     assert tuples_of(matching.match_normalized_entities(spark, tables.folder)) == sorted(expected)
+
+
+def test_one_edit_is_found_anywhere_in_names_of_any_length(spark):
+    draw, lengths = random.Random(7), [6, *range(LONG_TEXT - 2, LONG_TEXT + 4)]
+    names = ["".join(draw.choices("abcdefgh𠀀", k=length)) for length in lengths]
+    expected = {
+        (watch_id, name[:at] + inserted + name[at + removed :])
+        for watch_id, name in enumerate(names)
+        for inserted, removed in (("x", 0), ("x", 1), ("", 1))
+        for at in range(len(name) + 1 - removed)
+    }
+    texts = [text for _, text in expected] + names + [f"x{name[1:]}x" for name in names] + [f"{names[-1]}xx"]
+    entities = frame(spark, "entity string, n_articles bigint", [(text, 1) for text in texts])
+    vendors = frame(spark, "watch_id int, vendor_names array<string>", enumerate([name] for name in names))
+    assert tuples_of(misspelt_matches(entities, vendors).select("watch_id", "entity")) == sorted(expected)

@@ -16,12 +16,13 @@ PUNCTUATION = r"""["'(),*$%+=#;:@]"""
 SYMBOL = r"[^a-zA-Z0-9\x{00c0}-\x{017f}\x{0400}-\x{04ff}\x{0600}-\x{06ff}\x{4e00}-\x{9fff}]"
 
 # What is tidied out of a name, as (pattern, replacement). Each rule sees the result of the one before.
+# The lookbehinds keep a long run of spaces or hyphens from being scanned again from each of its characters.
 TIDY_RULES = (
     (f"[{PUNCTUATION}{ODD_SPACE}]", " "),
     (r" \. ", " "),  # a dot on its own
-    (r" ++- *|- +", " "),  # a hyphen that joins nothing
-    (r"^-+ *| *+-++\z", " "),  # hyphens at either end
-    (rf" {SYMBOL} *+\z", ""),  # a stray last symbol
+    (r" (?<!  ) *+- *|- +", " "),  # a hyphen that joins nothing
+    (r"^-+ *|(?: (?<!  ) *+-|-(?<!--))-*+\z", " "),  # hyphens at either end
+    (rf" {SYMBOL}(?<!   ) *+\z", ""),  # a stray last symbol
     (rf"^{SYMBOL} +", ""),  # a stray first symbol
     (r"([ .])\1+", "$1"),  # runs of spaces and of dots
 )

@@ -66,22 +66,19 @@ def nearest_seeds(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """For each ``node`` that can be reached from one in ``seeds``: the fewest ``hops`` and the least such ``seed``.
 
     A breadth-first search over symmetric edges. The neighbours of one level can lie only in the level
-    before, the same or the next, so each step reads two levels and appends one.
+    before, the same or the next, so each step reads two levels and writes one.
     """
-    frontier = seeds.select("node", F.col("node").alias("seed"), F.lit(0).alias("hops"))
-    levels = Store(edges.sparkSession).table("levels", frontier.schema, partition_by="hops")
-    for hops in itertools.count():
-        levels.append(frontier)
-        reached = levels.read()
-        level = reached.where(F.col("hops") == hops)
+    store = Store(edges.sparkSession)
+    level = before = store.save("levels/hops=0", seeds.select("node", F.col("node").alias("seed")))
+    for hops in itertools.count(1):
         if level.isEmpty():
-            return reached
-        neighbours = skew_join(edges, level.withColumnRenamed("node", "source"), "source")
-        frontier = (
-            neighbours.groupBy(F.col("target").alias("node"))
-            .agg(F.min("seed").alias("seed"), (F.max("hops") + 1).alias("hops"))
-            .join(reached.where(F.col("hops") >= hops - 1).select("node"), "node", "left_anti")
-        )
+            return store.table("levels", f"{level.schema.toDDL()}, hops int", partition_by="hops").read()
+        sent = skew_join(edges, level.withColumnRenamed("node", "source"), "source")
+        offers = sent.select(F.col("target").alias("node"), "seed")
+        # A node that has been reached before shows as a row without a seed.
+        arrivals = offers.unionByName(level.union(before).drop("seed"), allowMissingColumns=True).groupBy("node")
+        reached = arrivals.agg(F.min("seed").alias("seed"), (F.count("seed") == F.count("*")).alias("is_new"))
+        level, before = store.save(f"levels/hops={hops}", reached.where("is_new").drop("is_new")), level
 
 
 def smooth(edges: DataFrame, values: DataFrame, damping: float, tolerance: float) -> DataFrame:

@@ -16,6 +16,7 @@ from tonewatch.sources.scratch import materialize
 
 # Shorter aliases are one typing error away from too many unrelated names.
 MIN_MISSPELT_LENGTH = 6
+LONG_TEXT = 200
 
 
 def normalized_matches(entities: DataFrame, vendors: DataFrame, forms: Sequence[str]) -> DataFrame:
@@ -28,14 +29,14 @@ def normalized_matches(entities: DataFrame, vendors: DataFrame, forms: Sequence[
 def misspelt_matches(entities: DataFrame, vendors: DataFrame) -> DataFrame:
     """Pairs of vendor row and entity one insertion, deletion or replacement away from ``nearest_alias``.
 
-    Two such texts are equal once at most one character is removed from each, so they meet on a hash of
-    what is left. Only hashes are shuffled for that; the texts are fetched and compared afterwards.
+    Two such texts are equal once at most one character is removed from each, so they can meet on a hash of
+    what is left. Only hashes are shuffled for that; the whole texts are fetched and compared afterwards.
     """
     entities = materialize(entities).withColumn("entity_id", F.xxhash64("entity"))
     aliases = _aliases_with_siblings(vendors).where(F.length("alias") >= MIN_MISSPELT_LENGTH)
     aliases = aliases.withColumn("alias_id", F.xxhash64("alias"))
-    entity_keys = _deletion_keys(entities.select("entity_id", "entity"), "entity")
-    alias_keys = _deletion_keys(aliases.select("alias_id", "alias").distinct(), "alias")
+    entity_keys = _meeting_keys(entities.select("entity_id", "entity"), "entity")
+    alias_keys = _meeting_keys(aliases.select("alias_id", "alias").distinct(), "alias")
     # Spark sizes exploded rows by their input, and without the hint would broadcast dozens of times its limit.
     candidates = skew_join(entity_keys, alias_keys.hint("merge"), "key")
     pairs = skew_join(skew_join(candidates.drop("key").distinct(), entities, "entity_id"), aliases, "alias_id")
@@ -46,14 +47,22 @@ def misspelt_matches(entities: DataFrame, vendors: DataFrame) -> DataFrame:
     )
 
 
-def _deletion_keys(texts: DataFrame, column: str) -> DataFrame:
-    """Replace a text column by a ``key`` for the text itself and for each way to drop one character."""
+def _meeting_keys(texts: DataFrame, column: str) -> DataFrame:
+    """Replace a text column by values of ``key``, one of which it shares with any text one edit away.
+
+    The keys are the text itself and each way to drop one character. That costs the square of the length, so
+    a very long text uses its halves instead, one of which a single edit leaves intact.
+    """
+    length = F.length(column)
 
     def without(position: Column) -> Column:
         return F.xxhash64(F.overlay(column, F.lit(""), position, F.lit(1)))
 
-    keys = F.transform(F.sequence(F.lit(1), F.length(column) + 1), without)
-    return spread(texts).withColumn("key", F.explode(F.array_distinct(keys))).drop(column)
+    deletions = F.transform(F.sequence(F.lit(1), length + 1), without)
+    half_lengths = F.shiftright(length, 1), F.shiftright(length - 1, 1)
+    halves = F.array(*(F.xxhash64(end(column, half)) for end in (F.left, F.right) for half in half_lengths))
+    keys = F.when(length < LONG_TEXT, deletions).when(length > LONG_TEXT, halves).otherwise(F.concat(deletions, halves))
+    return spread(texts).withColumn("key", F.explode(keys)).drop(column)
 
 
 def contained_matches(entities: DataFrame, vendors: DataFrame) -> DataFrame:

@@ -13,14 +13,13 @@ from tonewatch.operators.namesakes import judge_mentions
 from tonewatch.operators.patterns import match_patterns
 from tonewatch.plans.shared import JobData
 from tonewatch.rules import Rules
-from tonewatch.sources import schemas
 
 
 def match_all_mentions(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
     """Find every record that names a vendor, whatever its tone or age, and label its sentiment."""
     data = JobData(spark, data_dir, rules)
-    articles = filter_has_url(data.toned_articles).select(*schemas.columns_of(schemas.NEGATIVE_NEWS))
-    matched = F.sort_array(F.array_intersect(entities_in(), search_keys())).alias("matched_aliases")
+    articles = filter_has_url(data.toned_articles).withColumn("named", entities_in())
+    matched = F.sort_array(F.filter(search_keys(), lambda key: F.array_contains("named", key))).alias("matched_aliases")
     mentions = match_mentions(articles, data.vendors.drop("sid"))
     found = mentions.select("watch_id", "vendor_id", "article_date", "document_identifier", matched, "tone")
     return label_sentiment(found, rules)

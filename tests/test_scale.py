@@ -69,10 +69,13 @@ def test_a_short_list_is_matched_in_the_scan_with_filters_and_columns_pushed_dow
     assert not [part for part in ("hashpartitioning", "source_name", "name_lang") if part in plan]
 
 
-def test_metadata_is_narrowed_to_the_wanted_urls_before_it_is_shuffled(spark, tables):
-    few = frame(spark, "document_identifier string", [("http://x/1",)])
-    with settings(spark, FULL_SCAN_DETAILS):
-        plan = plan_of(enrich_articles(few, JobData(spark, tables.folder).titles))
+def test_large_metadata_is_narrowed_to_the_wanted_urls_before_it_is_shuffled(spark, tables):
+    few = frame(spark, "document_identifier string", [("http://x/1",), ("http://x/2",), ("http://x/2",), (None,)])
+    titles = JobData(spark, tables.folder).titles
+    with settings(spark, FULL_SCAN_DETAILS | {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        narrowed = enrich_articles(few, titles)
+        plan = plan_of(narrowed)
+    assert tuples_of(narrowed) == tuples_of(enrich_articles(few, titles))
     assert plan.index("hashpartitioning(url") < plan.index("LeftSemi") < plan.index("GreaterThanOrEqual(seen_at")
 
 

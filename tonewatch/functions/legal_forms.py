@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Iterable, Sequence
-from itertools import groupby
+from itertools import chain, groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,21 +14,25 @@ PASSES = 3
 # In a spelling, dots and spaces may be missing or repeated.
 _LOOSE = {".": r"\.*", " ": " *"}
 
-# Company forms in wide use, by legal tradition. Initialisms are written without dots; see dotted().
-_INITIALISMS = (
-    "llc, llp, lllp, lp, plc, dba",
-    "sa, sau, sl, slu, sll, slp, sac, saa, sas, saic, srl, sc, scp, ac, cb, eirl, esp",
-    "sa de cv, sab de cv, sapi de cv, sas de cv, s de rl, s de rl de cv, sc de rl de cv, de rl de cv, de cv",
-    "sarl, eurl, snc, scs, sca, sprl, spa, se",
-    "gmbh, mbh, ag, kg, kgaa, ohg, ek, ev, bv, bvba, nv, cv, cvba, vof, vzw",
-    "ab, as, aps, oy, oyj, kft, zrt, sro, vos, ks, doo, dd, ad, ska, sp z oo, sp j, sp k",
-    "ooo, oao, zao, ao, tov, jsc, sae, sal, saog, fze, kk, yk",
-)
-_WORDS = (
-    "inc., incorporated, corp., corporation, co., company, ltd., limited, public limited company",
-    "pty ltd., pte ltd., ltda., sociedad anonima, sociedad limitada, responsabilidad limitada",
-    "compania, corporacion, compagnie, gmbh & co., gmbh & co. kg, gesmbh, kommanditgesellschaft, spol.",
-)
+# Company forms in wide use, for when no list is supplied. Initialisms are written without dots; see dotted().
+INITIALISMS = {
+    "English": ("llc", "llp", "lllp", "lp", "plc", "dba"),
+    "Spanish": ("sa", "sau", "sl", "slu", "sll", "slp", "sac", "saa", "sas", "srl", "sc", "scp", "ac", "cb", "eirl"),
+    "Mexican": ("sa de cv", "sab de cv", "sapi de cv", "sas de cv", "s de rl", "s de rl de cv", "sc de rl de cv"),
+    "Mexican endings": ("de cv", "de rl", "de rl de cv"),
+    "French and Italian": ("sarl", "eurl", "snc", "scs", "sca", "sprl", "spa", "se"),
+    "German and Dutch": ("gmbh", "mbh", "ag", "kg", "kgaa", "ohg", "ek", "ev", "bv", "bvba", "nv", "cv", "vof", "vzw"),
+    "Nordic": ("ab", "as", "asa", "aps", "oy", "oyj"),
+    "Central European": ("kft", "zrt", "sro", "vos", "ks", "doo", "dd", "ad", "ska", "sp z oo", "sp j", "sp k"),
+    "Eastern European": ("ooo", "oao", "zao", "ao", "tov", "jsc"),
+    "Middle Eastern and Japanese": ("sae", "sal", "saog", "fze", "kk", "yk"),
+}
+WORDS = {
+    "English": ("inc.", "incorporated", "corp.", "corporation", "co.", "company", "ltd.", "limited"),
+    "Commonwealth": ("public limited company", "pty ltd.", "pte ltd.", "pvt ltd.", "sdn bhd"),
+    "Spanish and Portuguese": ("ltda.", "sociedad anonima", "sociedad limitada", "compania", "corporacion"),
+    "German": ("gmbh & co.", "gmbh & co. kg", "gesmbh", "aktiengesellschaft", "kommanditgesellschaft"),
+}
 
 
 def dotted(initialism: str) -> str:
@@ -36,10 +40,7 @@ def dotted(initialism: str) -> str:
     return " ".join(f"{letter}." for letter in initialism if letter != " ")
 
 
-COMMON_FORMS = (
-    *(dotted(initialism) for line in _INITIALISMS for initialism in line.split(", ")),
-    *(word for line in _WORDS for word in line.split(", ")),
-)
+COMMON_FORMS = (*map(dotted, chain(*INITIALISMS.values())), *chain(*WORDS.values()))
 
 
 def _any_of(patterns: Iterable[str]) -> str:

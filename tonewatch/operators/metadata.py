@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from tonewatch.functions.text import or_empty
 from tonewatch.operators.articles import filter_lookback
-from tonewatch.operators.skew import salted, salted_lookup, skew_join
+from tonewatch.operators.skew import salted_lookup, skew_join
 from tonewatch.rules import Rules
-from tonewatch.sources.scratch import materialize
 from tonewatch.sources.tables import KeyedTable
 
 SIGHTING_COLUMNS = ("seen_at", "title", "lang")
@@ -33,14 +32,9 @@ def recent_titles(meta: DataFrame, rules: Rules) -> DataFrame:
     return current.select(F.col("url").alias("document_identifier"), "title", "lang")
 
 
-def join_titles(stored: DataFrame, titles: DataFrame) -> DataFrame:
-    """Add ``title`` and ``lang`` by URL to stored ``salted`` rows; both are '' where they are unknown."""
-    return salted_lookup(stored, titles, "document_identifier").fillna("", ["title", "lang"])
-
-
 def enrich_articles(articles: DataFrame, titles: DataFrame) -> DataFrame:
-    """``join_titles`` for any rows with a URL."""
-    return join_titles(materialize(salted(articles)), titles)
+    """Add ``title`` and ``lang`` by URL; both are '' where they are unknown."""
+    return salted_lookup(articles, titles, "document_identifier").fillna("", ["title", "lang"])
 
 
 def enrich_per_sighting(stored: DataFrame, meta: DataFrame, rules: Rules) -> DataFrame:

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonewatch.session import broadcast_limit, task_count
+from tonewatch.session import broadcast_limit, task_count, will_be_broadcast
+from tonewatch.sources.scratch import materialize
 
 ROW_OVERHEAD_BYTES = 32
 SALTS = 1 << 14
@@ -38,23 +39,23 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     return left.join(right.withColumnsRenamed(twins), F.expr(equal), how).drop(*twins.values())
 
 
-def salted(frame: DataFrame) -> DataFrame:
-    """Add a ``salt`` that changes every few thousand rows. Store the result, so that a retry cannot change it."""
-    block = F.shiftright(F.monotonically_increasing_id(), SALT_BLOCK_BITS)
-    return frame.withColumn("salt", F.pmod(F.xxhash64(block), F.lit(SALTS)).cast("int"))
-
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Left-join rows to a table with one row per text key, spreading any hot key.
 
-def salted_lookup(stored: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Left-join stored ``salted`` rows to a table with one row per text key, spreading any hot key.
-
-    Copies compress so well that adaptive execution, which goes by bytes, can miss them. Here each table row
-    is repeated for just the salts under which its key occurs: once for most keys, and often for a hot one.
+    Copies compress so well that adaptive execution, which goes by bytes, can miss them. So the rows get a
+    salt that changes every few thousand, and each table row is repeated for just the salts under which its
+    key occurs: once for most keys, and often for a hot one. A table that Spark broadcasts needs none of this.
     """
-    if fits_broadcast(stored, F.octet_length(key)):
+    if will_be_broadcast(table):
+        return skew_join(rows, table, key, "left")
+    block = F.shiftright(F.monotonically_increasing_id(), SALT_BLOCK_BITS)
+    # The salts are stored so that a retried task cannot change them.
+    salted = materialize(rows.withColumn("salt", F.pmod(F.xxhash64(block), F.lit(SALTS))))
+    if fits_broadcast(salted, F.octet_length(key)):
         # Spark moves this down to the scan, so the rest of the table is never aggregated or shuffled.
-        table = table.join(F.broadcast(stored.select(key)), key, "left_semi")
-    copies = table.join(stored.select(key, "salt").distinct(), key)
-    return skew_join(stored, copies, [key, "salt"], "left").drop("salt")
+        table = table.join(F.broadcast(salted.select(key).dropna()), key, "left_semi")
+    copies = table.join(salted.select(key, "salt").distinct(), key)
+    return skew_join(salted, copies, [key, "salt"], "left").drop("salt")
 
 
 def top_per_group(frame: DataFrame, group: str, order: Sequence[Column | str], limit: int, rank: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _SIZE_UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40, "p": 1 << 50}
@@ -28,11 +28,21 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return builder.config(map=defaults | (settings or {})).getOrCreate()
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes of plain values to broadcast; negative if the session has broadcasts switched off."""
+def _broadcast_threshold(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * _SIZE_UNITS[unit] * _COMPRESSION_RATIO
+    return int(number) * _SIZE_UNITS[unit]
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes of plain values to broadcast; negative if the session has broadcasts switched off."""
+    return _broadcast_threshold(spark) * _COMPRESSION_RATIO
+
+
+def will_be_broadcast(frame: DataFrame) -> bool:
+    """Whether Spark, going by the size of the files behind the rows, will broadcast them unasked."""
+    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= _broadcast_threshold(frame.sparkSession)
 
 
 def task_count(spark: SparkSession) -> int:

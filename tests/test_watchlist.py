@@ -3,7 +3,7 @@
 from collections import defaultdict
 
 from tests.by_hand import aliases_of
-from tests.support import assert_same_rows
+from tests.support import article, assert_same_rows, tuples_of, write_inputs
 from tonewatch.plans import dashboard, screening, watchlist
 from tonewatch.sources.csv_files import read_csv
 
@@ -41,6 +41,22 @@ def test_rescreening_ends_as_a_full_screening_of_the_corrected_list(spark, table
     assert_same_rows(spark.read.parquet(str(tmp_path / "news")).select("watch_id", "document_identifier"), final_news)
 
 
+def test_screening_picks_up_corrected_and_appended_vendors(spark, tmp_path):
+    data = write_inputs(
+        tmp_path / "in",
+        watchlist=[(1, "kept", None, "Acme"), (2, "mended", None, None, "blot")],
+        name_corrections=[("mended", "Bolt")],
+        vendor_rows=[(1, "added", None, "Cog Ltd")],
+        news_articles=[article(name, name) for name in ("acme", "blot", "bolt", "cog")],
+        article_meta=[],
+    )
+    out = str(tmp_path / "out")
+    for job in (screening.screen_vendors, watchlist.merge_corrections_into_watchlist, watchlist.append_new_vendors):
+        job(spark, data, out)
+    news = screening.screen_pending_vendors(spark, data, out, vendor_table=f"parquet.`{out}/watchlist`")
+    assert tuples_of(news.select("watch_id", "document_identifier")) == [(1, "acme"), (2, "bolt"), (3, "cog")]
+
+
 def test_from_raw_list_to_risk_report(spark, tables, by_hand, tmp_path):
     extras, news = defaultdict(set), defaultdict(list)
     for row in tables.rows("FROM extra_aliases WHERE vendor_id IS NOT NULL AND alias_name <> ''"):

@@ -22,7 +22,6 @@ from tonewatch.plans.shared import JobData
 from tonewatch.plans.watchlist import mark_changed, watchlist_changes
 from tonewatch.rules import Rules
 from tonewatch.sources import schemas
-from tonewatch.sources.catalog import read_watchlist
 from tonewatch.sources.scratch import materialize, staged
 from tonewatch.sources.tables import Store
 
@@ -39,10 +38,9 @@ def screen_vendors(
     The vendors are the input watchlist, or the catalog table that ``vendor_table`` names. Null or repeated
     ids are refused. Every vendor row is logged, whether it matched or not.
     """
-    data = JobData(spark, data_dir, rules)
-    vendors = build_aliases(read_watchlist(spark, vendor_table)) if vendor_table else data.vendors
+    data = JobData(spark, data_dir, rules, vendor_table)
     screening = Screening(Store(spark, out_dir))
-    screening.refresh(vendors, data.negative_news, data.titles)
+    screening.refresh(data.vendors, data.negative_news, data.titles)
     return screening.read_news().drop("watch_id")
 
 
@@ -69,13 +67,17 @@ def screen_vendors_literal(
 
 
 def screen_pending_vendors(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = Rules()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    rules: Rules = Rules(),
+    vendor_table: str | None = None,
 ) -> DataFrame:
     """Resume an interrupted screening: append the news of the vendors missing from the log, then log them.
 
     The stored log starts as a copy of the input. The job ends with a second run, which must find nothing to do.
     """
-    data = JobData(spark, data_dir, rules)
+    data = JobData(spark, data_dir, rules, vendor_table)
     screening = Screening(Store(spark, out_dir))
     screening.adopt_log(data.screened_log)
     screening.resume(data.vendors, data.negative_news, data.titles)

@@ -13,6 +13,7 @@ from tonewatch.operators.metadata import recent_titles
 from tonewatch.operators.names import clean_names
 from tonewatch.operators.translation import known_translations
 from tonewatch.rules import Rules
+from tonewatch.sources.catalog import read_watchlist
 from tonewatch.sources.inputs import Inputs
 from tonewatch.sources.scratch import materialize
 from tonewatch.sources.tables import Store
@@ -20,7 +21,10 @@ from tonewatch.sources.tables import Store
 
 @dataclass(frozen=True)
 class JobData(Inputs):
+    """``vendor_table`` names a table to take the vendors from instead of the input watchlist."""
+
     rules: Rules = Rules()
+    vendor_table: str | None = None
 
     @cached_property
     def toned_articles(self) -> DataFrame:
@@ -39,8 +43,8 @@ class JobData(Inputs):
 
     @cached_property
     def vendors(self) -> DataFrame:
-        """The watchlist rows with their aliases."""
-        return build_aliases(self.watchlist)
+        """The vendor rows with their aliases."""
+        return build_aliases(read_watchlist(self.spark, self.vendor_table) if self.vendor_table else self.watchlist)
 
     @cached_property
     def hits(self) -> DataFrame:

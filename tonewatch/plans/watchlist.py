@@ -26,10 +26,9 @@ def add_extra_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_new_vendors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append the prepared raw rows to a stored copy of the watchlist, continuing its ids so that none collide."""
+    """Append the prepared raw rows to the stored watchlist, continuing its ids so that none collide."""
     data = JobData(spark, data_dir)
-    table = stored_watchlist(Store(spark, out_dir))
-    table.replace(data.watchlist)
+    table = stored_watchlist(data, Store(spark, out_dir))
     last_id = table.read().agg(F.max("watch_id")).first()[0] or 0
     with staged(drop_blank_names(data.clean_rows)) as named:
         numbered = assign_ids(named, ["row_no"], "watch_id", start=last_id + 1)
@@ -45,9 +44,7 @@ def merge_corrections_into_watchlist(spark: SparkSession, data_dir: str, out_dir
     The stored watchlist and log start as copies of the inputs. Merging again changes nothing.
     """
     data, store = JobData(spark, data_dir), Store(spark, out_dir)
-    table, screening = stored_watchlist(store), Screening(store)
-    if table.read().isEmpty():
-        table.replace(data.watchlist)
+    table, screening = stored_watchlist(data, store), Screening(store)
     screening.adopt_log(data.screened_log)
 
     changes = watchlist_changes(table.read(), data, store)
@@ -59,8 +56,12 @@ def merge_corrections_into_watchlist(spark: SparkSession, data_dir: str, out_dir
     return mark_changed(table.read(), changes).join(logged, "watch_id", "left").fillna(True, "pending")
 
 
-def stored_watchlist(store: Store) -> KeyedTable:
-    return store.keyed_table("watchlist", schemas.WATCHLIST, ["watch_id"])
+def stored_watchlist(data: JobData, store: Store) -> KeyedTable:
+    """The store's watchlist table, which starts as a copy of the input and keeps every later change."""
+    table = store.keyed_table("watchlist", schemas.WATCHLIST, ["watch_id"])
+    if table.read().isEmpty():
+        table.replace(data.watchlist)
+    return table
 
 
 def watchlist_changes(watchlist: DataFrame, data: JobData, store: Store) -> DataFrame:

@@ -1,25 +1,26 @@
 """Intermediate results, kept in shared storage so that they outlive any executor."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tonewatch.sources.folders import locate
 
+_to_release: ContextVar[list["ScratchFolder"] | None] = ContextVar("to_release", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
+    """The folder named by ``spark.checkpoint.dir``. A local session without the setting uses the JVM's own."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tonewatch-"))
-    return context.getCheckpointDir()
+    return f"file:{spark._jvm.System.getProperty('java.io.tmpdir')}"
 
 
 class ScratchFolder:
@@ -44,9 +45,25 @@ class ScratchFolder:
         self._file_system.cancelDeleteOnExit(self._location)
 
 
+@contextmanager
+def releasing_scratch() -> Iterator[None]:
+    """Remove, at the end of a block or a decorated function, the rows that were materialized in it.
+
+    Whatever is used afterwards must have been stored elsewhere by then.
+    """
+    folders = []
+    outer = _to_release.set(folders)
+    try:
+        yield
+    finally:
+        _to_release.reset(outer)
+        for folder in folders:
+            folder.remove()
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute the rows once. This cuts their lineage and tells the planner their size."""
-    return ScratchFolder(frame.sparkSession).hold(frame)
+    return Snapshots().take(frame)
 
 
 @contextmanager
@@ -63,13 +80,19 @@ def staged(frame: DataFrame, spark: SparkSession | None = None) -> Iterator[Data
 
 
 class Snapshots:
-    """Materializes the successive states of an iteration, keeping only the latest on disk."""
+    """Materializes the successive states of an iteration, keeping only the latest on disk.
+
+    That one is released by the ``releasing_scratch`` block in which this object was made, if there is one.
+    """
 
     def __init__(self) -> None:
         self._latest: ScratchFolder | None = None
+        self._to_release = _to_release.get()
 
     def take(self, state: DataFrame) -> DataFrame:
         previous, self._latest = self._latest, ScratchFolder(state.sparkSession)
+        if self._to_release is not None:
+            self._to_release.append(self._latest)
         state = self._latest.hold(state)
         if previous:
             previous.remove()

@@ -38,6 +38,9 @@ ARROW_TYPES = {
     "array<string>": pa.list_(pa.string()),
 }
 
+# The few company forms that the small cases use.
+LEGAL_FORMS = list(enumerate(["ltd.", "inc.", "gmbh", "s.a.", "s.a. de c.v."]))
+
 
 def utc(*parts: int) -> datetime:
     return datetime(*parts, tzinfo=timezone.utc)
@@ -58,9 +61,9 @@ def input_schema(table: str) -> str:
 
 
 def write_inputs(folder: Path, **tables: Iterable[tuple]) -> str:
-    """Write input tables, given by name, and return the folder as a job takes it."""
+    """Write input tables, given by name, and return the folder as a job takes it. Legal forms are implied."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name, rows in tables.items():
+    for name, rows in ({"legal_forms": LEGAL_FORMS} | tables).items():
         pq.write_table(arrow_table(input_schema(name), rows), folder / f"{name}.parquet")
     return str(folder)
 

@@ -10,10 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import awkward_names
-from tests.support import frame, settings, tuples_of
+from tests.support import frame, settings, tuples_of, write_inputs
+from tonewatch.session import MAX_LEGAL_FORMS
 from tonewatch.sources import scratch
 from tonewatch.sources.catalog import load_vendor_csv
 from tonewatch.sources.csv_files import read_csv, read_vendor_csv
+from tonewatch.sources.inputs import Inputs
 from tonewatch.sources.tables import Store
 
 ROWS = "id int, text string, part int"
@@ -132,3 +134,16 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_legal_forms_must_be_supplied(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="legal_forms.parquet must list"):
+        Inputs(spark, str(tmp_path)).spellings()
+
+
+def test_a_long_list_of_forms_is_refused_until_the_limit_is_raised(spark, tmp_path):
+    inputs = Inputs(spark, write_inputs(tmp_path, legal_forms=[(number, f"f{number}") for number in range(10_001)]))
+    with pytest.raises(ValueError, match=MAX_LEGAL_FORMS):
+        inputs.spellings()
+    with settings(spark, {MAX_LEGAL_FORMS: "10001"}):
+        assert len(inputs.spellings()) == 10_001

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonewatch.functions.legal_forms import COMMON_FORMS, without_forms
+from tonewatch.functions.legal_forms import without_forms
 from tonewatch.functions.text import clean, fold
 from tonewatch.operators.skew import spread
 from tonewatch.operators.translation import translate_names
@@ -24,7 +24,7 @@ def clean_names(frame: DataFrame, column: str = "vendor_name", out: str = "name_
 
 
 def strip_legal_forms(
-    frame: DataFrame, forms: Sequence[str] = COMMON_FORMS, column: str = "name_clean", out: str = "name_noabbr"
+    frame: DataFrame, forms: Sequence[str], column: str = "name_clean", out: str = "name_noabbr"
 ) -> DataFrame:
     """Add a name column without its legal forms. Nothing may be left of it."""
     return frame.withColumn(out, without_forms(column, forms))
@@ -34,7 +34,7 @@ def drop_blank_names(vendors: DataFrame) -> DataFrame:
     return vendors.where(F.col("name_clean") != "")
 
 
-def name_variants(vendors: DataFrame, translations: DataFrame, forms: Sequence[str] = COMMON_FORMS) -> DataFrame:
+def name_variants(vendors: DataFrame, translations: DataFrame, forms: Sequence[str]) -> DataFrame:
     """Derive the other ``DERIVED_COLUMNS`` from ``name_clean``, and say where the translation has its ``origin``.
 
     A name is translated with its legal form still in it, and the translation is stripped as it came.

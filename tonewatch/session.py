@@ -2,7 +2,7 @@
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _SIZE_UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40, "p": 1 << 50}
@@ -10,6 +10,11 @@ _SIZE_UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40, "p
 # Spark holds its broadcast threshold against file sizes, which are about this much smaller than their values.
 _COMPRESSION_RATIO = 8
 
+# Settings that bound the two lists which are read into memory.
+MAX_LEGAL_FORMS = "spark.tonewatch.maxLegalForms"
+MAX_LANGUAGES = "spark.tonewatch.maxLanguages"
+_DEFAULT_LIST_LIMIT = "10000"
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session for running the jobs. The results are the same in any other session."""
@@ -49,3 +54,12 @@ def task_count(spark: SparkSession) -> int:
     """How many tasks to spread work over: one per core, or the shuffle width if that is set higher."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)
     return max(spark.sparkContext.defaultParallelism, int(configured or 0))
+
+
+def collect_within(frame: DataFrame, setting: str) -> list[Row]:
+    """All the rows, or ``ValueError`` if there are more than the session's ``setting`` allows."""
+    limit = int(frame.sparkSession.conf.get(setting, _DEFAULT_LIST_LIMIT))
+    rows = frame.take(limit + 1)
+    if len(rows) > limit:
+        raise ValueError(f"the list has more than {limit} entries; raise {setting} if that is intended")
+    return rows

@@ -4,13 +4,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tonewatch.functions.legal_forms import COMMON_FORMS
+from tonewatch.session import MAX_LEGAL_FORMS, collect_within
 from tonewatch.sources import schemas
 from tonewatch.sources.folders import exists
 from tonewatch.sources.tables import Table
 
-MAX_LEGAL_FORMS = 10_000
-
 
 class _InputTable:
     """An attribute of ``Inputs`` that reads the table of the same name with its declared schema.
@@ -57,13 +55,7 @@ class Inputs:
         return f"{self.folder}/{table}.parquet"
 
     def spellings(self) -> list[str]:
-        """The legal-form spellings in list order, or the built-in ones if the folder has no list.
-
-        They become one pattern, so the list is read into memory, and an oversized one is refused.
-        """
+        """The legal-form spellings in list order. They become one pattern, so the list is read into memory."""
         if not exists(self.spark, self.path("legal_forms")):
-            return list(COMMON_FORMS)
-        forms = self.legal_forms.orderBy("form_no").limit(MAX_LEGAL_FORMS + 1).collect()
-        if len(forms) > MAX_LEGAL_FORMS:
-            raise ValueError(f"legal_forms has more than {MAX_LEGAL_FORMS} spellings")
-        return [form.spelling for form in forms]
+            raise FileNotFoundError(f"{self.path('legal_forms')} must list the company forms to strip from names")
+        return [form.spelling for form in collect_within(self.legal_forms.orderBy("form_no"), MAX_LEGAL_FORMS)]

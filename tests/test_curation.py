@@ -60,16 +60,13 @@ def test_similar_vendor_names(spark, tables, by_hand):
     assert tuples_of(curation.similar_vendor_names(spark, tables.folder)) == expected
 
 
-def test_short_lists_lose_no_similar_pair_and_banded_ones_few(spark, monkeypatch):
+def test_no_similar_pair_is_lost(spark):
     draw = random.Random(6)
     names = ["".join(draw.choices("ab 𠀀", k=draw.randint(0, 9))) for _ in range(900)]
+    longer = ["".join(draw.choices("abcdefg", k=draw.randint(8, 60))) for _ in range(40)]
+    names += [name[draw.randrange(len(name) // 2) :] for name in longer for _ in range(8)]
     expected, rows = similar_pairs(names), frame(spark, "name string", [(name,) for name in names])
-    assert tuples_of(similarity.similar_names(rows, "name")) == expected
-
-    monkeypatch.setattr(similarity, "MAX_UNBANDED_NAMES", 0)
-    found = tuples_of(similarity.similar_names(rows, "name"))
-    assert len(set(found)) == len(found) and set(found) <= set(expected)
-    assert len(found) >= 0.95 * len(expected) > 100
+    assert tuples_of(similarity.similar_names(rows, "name")) == expected and len(expected) > 1000
 
 
 def test_suggest_name_corrections(spark, tables, by_hand):

@@ -4,6 +4,8 @@ import numpy as np
 import pytest
 
 from tests.support import article, assert_same_rows, rows_of, tuples_of, utc, write_inputs
+from tonewatch.operators.forecast import coverage_features
+from tonewatch.plans.shared import JobData
 from tonewatch.plans.shared_sql import WITH_VIEWS
 from tonewatch.plans.trends import forecast_adverse_news
 
@@ -37,3 +39,14 @@ def test_with_nothing_to_learn_from_everybody_gets_the_base_rate(spark, tmp_path
         watchlist=[(1, "a", None, "Acme"), (2, "b", None, "Bolt")],
     )
     assert tuples_of(forecast_adverse_news(spark, folder)) == [("a", 0.25, True), ("b", 0.25, False)]
+
+
+def test_the_history_has_no_beginning(spark, tmp_path):
+    folder = write_inputs(
+        tmp_path,
+        news_articles=[article("u", "acme", loaded=utc(2019, 1, 2)), article("v", "acme", loaded=utc(1999, 1, 2))],
+        watchlist=[(1, "a", None, "Acme")],
+    )
+    data = JobData(spark, folder)
+    features = coverage_features(data.toned_articles, data.vendors, utc(2024, 7, 1), data.rules)
+    assert tuples_of(features.select("mentions_history", "mentions_year")) == [(pytest.approx(np.log1p(2)), 0)] * 2

@@ -1,12 +1,11 @@
 """Reading, auditing, typing and preparing received vendor files. The files here are made up for the tests."""
 
-import json
+import csv
 from collections import defaultdict
 from datetime import date
 
 from tests.by_hand import clean
 from tests.support import assert_same_rows, rows_of, tuples_of, utc, write_inputs
-from tonewatch.operators import vendor_files as parsing
 from tonewatch.plans import vendor_files
 
 
@@ -106,9 +105,14 @@ def test_the_prepared_csv_has_a_mark_and_the_other_columns(spark, tmp_path):
     assert record == '1,1,,,Acme Ltd,acme ltd,acme,acme ltd,error,acme,"a, ""b"""'
 
 
-def test_headers_beyond_the_column_limit_are_kept_as_json(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(parsing, "MAX_COLUMNS", 2)
-    folder = folder_with_files(tmp_path, "VendorName,a,b,c\nAcme,1,2,3\n")
+def test_every_header_gets_a_typed_column_and_reaches_the_csv_as_written(spark, tmp_path):
+    values = {f"Unit Price {number}.a": number for number in range(599)} | {"VendorName": "Acme"}
+    folder = folder_with_files(tmp_path, f"{','.join(values)}\n{','.join(map(str, values.values()))}\n")
     vendor_files.infer_vendor_file_schema(spark, folder, str(tmp_path / "out"), "wide")
-    [row] = rows_of(spark.table("wide.received_vendors"))
-    assert (row["VendorName"], row["a"], json.loads(row["other_fields"])) == ("Acme", 1, {"b": "2", "c": "3"})
+    assert rows_of(spark.table("wide.received_vendors")) == [{"file_id": 1, "record_no": 1} | values]
+
+    vendor_files.prepare_vendor_files(spark, folder, str(tmp_path / "out"))
+    files = (tmp_path / "out/prepared_vendors").glob("*.csv")
+    [record] = [row for path in files for row in csv.DictReader(path.read_text("utf-8-sig").splitlines())]
+    assert record["vendor_name"] == values.pop("VendorName")
+    assert {header: int(record[header]) for header in values} == values

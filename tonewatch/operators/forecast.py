@@ -5,7 +5,7 @@ applied to coverage up to the forecast day, so nothing loaded from that day on c
 """
 
 import math
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -20,7 +20,7 @@ from tonewatch.rules import Rules
 
 HORIZON_WEEKS = 52
 # The spans, in weeks before the point of view, over which coverage is summarised.
-SPANS = {"quarter": 13, "year": 52, "history": 208}
+SPANS = {"quarter": 13, "year": 52, "history": math.inf}
 FEATURES = tuple(f"{figure}_{span}" for span in SPANS for figure in ("mentions", "active_weeks", "negative_weeks"))
 
 # Rounding hides the last bits of a distributed sum, which can differ from run to run.
@@ -34,8 +34,7 @@ def coverage_features(articles: DataFrame, vendors: DataFrame, before: datetime,
     The earlier rows have as ``label`` whether negative news followed.
     """
     loaded = F.col("partition_time")
-    earliest = before - timedelta(weeks=HORIZON_WEEKS + max(SPANS.values()))
-    past = articles.where((loaded >= F.lit(earliest)) & (loaded < F.lit(before)))
+    past = articles.where(loaded < F.lit(before))
     week = F.floor((int(before.timestamp()) - 1 - F.unix_seconds(loaded)) / (7 * SECONDS_PER_DAY))
     weekly = (
         vendor_mentions(past, vendors, week.alias("week"), (F.col("tone") < rules.threshold).alias("is_negative"))

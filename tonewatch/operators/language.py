@@ -15,20 +15,19 @@ from pyspark.sql import functions as F
 
 from tonewatch.functions.text import grams, padded_words
 from tonewatch.operators.skew import skew_join, spread
+from tonewatch.session import MAX_LANGUAGES, collect_within
 
 FOLDS = 5
 
 # Grams are hashed to this many features, which bounds the model however much text there is.
 FEATURES = 1 << 18
 LANGUAGES_PER_PASS = 64
-MAX_LANGUAGES = 10_000
 MAX_BROADCAST_BYTES = 256 << 20
 
 # Log-probabilities are summed as integers of this scale, so that the order of summing cannot change a label.
 WEIGHT_SCALE = 1_000
 
-# A longer run of letters is read as several words, since cutting a gram out of a word costs its length.
-_WORD = r"\p{L}[\p{L}\p{M}]{0,63}"
+_WORD = r"\p{L}[\p{L}\p{M}]*+"
 
 
 def trigram_profiles(examples: DataFrame) -> DataFrame:
@@ -60,12 +59,9 @@ class _Language:
 def _languages(model: DataFrame) -> list[_Language]:
     per_fold = (F.sum(F.when(F.col("fold") == fold, F.col("count")).otherwise(0)) for fold in range(FOLDS))
     sizes = model.groupBy("label").agg(F.array(*per_fold).alias("n_grams"), F.count("*").alias("n_counts"))
-    rows = sizes.orderBy("label").take(MAX_LANGUAGES + 1)
-    if len(rows) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} distinct labels cannot all be languages")
     return [
         _Language(row.label, f"weight_{place}", Counter(dict(enumerate(row.n_grams))), row.n_counts)
-        for place, row in enumerate(rows)
+        for place, row in enumerate(collect_within(sizes.orderBy("label"), MAX_LANGUAGES))
     ]
 
 
@@ -107,14 +103,13 @@ class LanguageDetector:
 
     def _features(self, texts: DataFrame) -> DataFrame:
         """Replace ``text`` by one ``feature`` per gram of each of its words. A text without letters has none."""
-        word, width = F.col("word"), F.col("width")
+        too_short = F.array("word")
+        by_width = [F.when(F.length("word") > width, grams("word", width)).otherwise(too_short) for width in self.widths]
         occurrences = (
             spread(texts)
             .withColumn("word", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)))
-            .withColumn("word", F.concat(F.lit(" "), word, F.lit(" ")))
-            .withColumn("width", F.explode(F.lit(list(self.widths))))
-            .withColumn("start", F.explode(F.sequence(F.lit(1), F.greatest(F.length(word) - width + 1, F.lit(1)))))
-            .withColumn("gram", F.substring(word, F.col("start"), width))
+            .withColumn("word", F.concat(F.lit(" "), "word", F.lit(" ")))
+            .withColumn("gram", F.explode(F.concat(*by_width)))
             .where(F.col("gram") != " ")
         )
         feature = F.pmod(F.hash("gram"), F.lit(FEATURES)).alias("feature")

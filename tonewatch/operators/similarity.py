@@ -2,12 +2,10 @@
 
 Comparing all pairs is out of the question. Two similar names must share one of the few rarest grams of
 each, so only names that do are compared (prefix filtering; Bayardo et al., 2007). That loses nothing, and a
-word that half the list has in common brings no two names together. There are only so many trigrams,
-though, so a long list is first divided by MinHash bands (Broder, 1997), which loses a stated small share.
+word that half the list has in common brings no two names together. The names that share a gram are divided
+further by their length, and by how early the gram comes in them (Xiao et al., 2008), which loses nothing either.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,22 +19,19 @@ DIGEST_WORDS = 3
 # Keeps floating-point error from filtering out a pair that lies exactly at the threshold.
 _SLACK = 1e-9
 
-# Up to this many names, dividing them into bands costs more than it saves.
-MAX_UNBANDED_NAMES = 500_000
-
+# Names meet in classes of gram counts, each this many times as large as the one before.
+SIZE_CLASS_RATIO = 1.2
 
-def similar_names(names: DataFrame, column: str, threshold: float = 0.6, miss_rate: float = 0.01) -> DataFrame:
-    """Pairs of distinct names ``name_a`` < ``name_b`` with a Jaccard ``similarity`` of at least ``threshold``.
 
-    In a long list a pair right at the threshold is missed with probability ``miss_rate``, and closer pairs
-    far less often.
-    """
+def similar_names(names: DataFrame, column: str, threshold: float = 0.6) -> DataFrame:
+    """All pairs of distinct names ``name_a`` < ``name_b`` with a Jaccard ``similarity`` of at least ``threshold``."""
+    if not 0 < threshold <= 1:
+        raise ValueError("the threshold must be above 0 and at most 1")
     distinct = names.select(F.col(column).alias("name")).where(F.length("name") >= GRAM_WIDTH).distinct()
     with staged(distinct) as stored:
-        band = _band_keys(*banding(stored.count(), threshold, miss_rate))
         profiles = materialize(_grams_by_rarity(stored))
 
-    pairs = _candidates(profiles, band, threshold)
+    pairs = _candidates(profiles, threshold)
     for side in ("first", "second"):
         pairs = skew_join(pairs, profiles.toDF(side, f"{side}_name", f"{side}_grams"), side)
     in_both, in_either = F.array_intersect("first_grams", "second_grams"), F.array_union("first_grams", "second_grams")
@@ -47,31 +42,6 @@ def similar_names(names: DataFrame, column: str, threshold: float = 0.6, miss_ra
     ).where(F.col("similarity") >= threshold)
 
 
-def banding(n_names: int, threshold: float, miss_rate: float) -> tuple[int, int]:
-    """The number of bands and of hashes in each; one band of no hashes holds all names.
-
-    Chance meetings grow with the square of the list, so bands get one hash longer for every tenfold, and
-    more numerous to keep the miss rate.
-    """
-    if n_names <= MAX_UNBANDED_NAMES:
-        return 1, 0
-    hashes = max(2, round(math.log10(n_names)) - 4)
-    miss_per_band = 1 - threshold**hashes
-    return (math.ceil(math.log(miss_rate, miss_per_band)) if miss_per_band else 1), hashes
-
-
-def _band_keys(bands: int, hashes: int) -> Column:
-    """One key per band: the band's number hashed with that many minima of the rehashed ``grams``."""
-
-    def key(band: Column) -> Column:
-        def minimum(seed: int) -> Column:
-            return F.array_min(F.transform("grams", lambda gram: F.xxhash64(band, F.lit(seed), gram)))
-
-        return F.xxhash64(band, *map(minimum, range(hashes)))
-
-    return F.transform(F.sequence(F.lit(1), F.lit(bands)), key)
-
-
 def _grams_by_rarity(names: DataFrame) -> DataFrame:
     """Each name's ``id``, the ``name``, and the hashes of its distinct ``grams``, the rarest in the list first."""
     keyed = names.select(F.xxhash64("name").alias("id"), "name")
@@ -83,12 +53,12 @@ def _grams_by_rarity(names: DataFrame) -> DataFrame:
     return keyed.join(counted.groupBy("id").agg(ordered.alias("grams")), "id")
 
 
-def _candidates(profiles: DataFrame, band_keys: Column, threshold: float) -> DataFrame:
+def _candidates(profiles: DataFrame, threshold: float) -> DataFrame:
     """The distinct ids ``first`` and ``second`` of the pairs that could reach the threshold.
 
     Of such a pair's grams, the longer name shares at least ``threshold`` and the shorter an even greater
     part. So the first shared gram comes early in the longer name, and earlier still in the shorter, which
-    leads the meeting.
+    leads the meeting. The later it comes, the fewer grams are left to share and the shorter the leader must be.
     """
     size = F.size("grams")
 
@@ -97,15 +67,21 @@ def _candidates(profiles: DataFrame, band_keys: Column, threshold: float) -> Dat
 
     digests = spread(profiles).select(
         _digest().alias("digest"),
-        band_keys.alias("bands"),
         F.slice("grams", 1, prefix_length(threshold)).alias("rarest"),
         prefix_length(2 * threshold / (1 + threshold)).alias("n_leading"),
     )
+
+    def size_class(n_grams: Column) -> Column:
+        return F.floor(F.log(SIZE_CLASS_RATIO, F.greatest(n_grams, F.lit(1))))
+
+    own, place = F.col("digest.size"), F.col("place")
+    shortest = F.ceil(own * threshold - _SLACK)
+    longest = F.least(own, F.floor((own - place) * (1 + 1 / threshold) - own + _SLACK))
+    leads = (place < F.col("n_leading")) & (F.col("leader_class") == size_class(own))
     members = (
-        digests.withColumn("band", F.explode_outer("bands"))
-        .select("*", F.posexplode_outer("rarest").alias("place", "gram"))
-        .withColumns({"meeting": F.xxhash64("band", "gram"), "leads": F.col("place") < F.col("n_leading")})
-        .select("meeting", "digest", "leads")
+        digests.select("*", F.posexplode_outer("rarest").alias("place", "gram"))
+        .withColumn("leader_class", F.explode_outer(F.sequence(size_class(shortest), size_class(longest))))
+        .select(F.xxhash64("leader_class", "gram").alias("meeting"), "digest", leads.alias("leads"))
     )
     met = partners(_with_leader_counts(members), "meeting", "digest", leads=F.col("leads"))
     close = met.where(_may_reach(threshold))

@@ -1,6 +1,5 @@
 """Parsing received vendor files, which arrive as one row of CSV text each and differ in layout."""
 
-import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,9 +14,6 @@ from tonewatch.sources.csv_files import NAME_HEADER, VENDOR_HEADERS
 
 QUARANTINE = "file_id bigint, record_no bigint, reason string, text string"
 
-# The most header names that get a column of their own; fields under any others are kept together as JSON.
-MAX_COLUMNS = 500
-
 # A leading zero marks a code, not a number.
 _WHOLE_NUMBER = "-?(?:0|[1-9][0-9]{0,17})"
 
@@ -132,17 +128,13 @@ def infer_columns(parsed: DataFrame) -> DataFrame:
 def field_columns(types: DataFrame, taken: Iterable[str], skip: Iterable[str] = ()) -> list[Column]:
     """Expressions that lay out parsed records as a table, given ``infer_columns`` or rows like it.
 
-    Header names in ``skip`` are left out. The others are made safe to use as column names and distinct
-    from each other and from ``taken``, regardless of case.
+    Every header name that is not in ``skip`` gets a column, named as written. A number is added only where that
+    would clash, regardless of case, with another or with ``taken``.
     """
     wanted = types.where(~F.col("column_name").isin(*skip)).orderBy(F.desc("n_files"), "column_name")
-    common = wanted.select("column_name", "inferred_type").limit(MAX_COLUMNS + 1).collect()
-    own = dict(common[:MAX_COLUMNS])
-    used = {name.lower() for name in (*taken, "other_fields")}
-    columns = [field_under(name).cast(kind).alias(_fresh_name(name, used)) for name, kind in own.items()]
-    if len(common) > MAX_COLUMNS:
-        columns.append(F.to_json(F.map_from_entries(_fields_except([*own, *skip]))).alias("other_fields"))
-    return columns
+    used = {name.lower() for name in taken}
+    schema = wanted.select("column_name", "inferred_type").collect()
+    return [field_under(name).cast(kind).alias(_fresh_name(name, used)) for name, kind in schema]
 
 
 def text_columns(parsed: DataFrame) -> DataFrame:
@@ -153,7 +145,7 @@ def text_columns(parsed: DataFrame) -> DataFrame:
 
 
 def _fresh_name(header: str, used: set[str]) -> str:
-    name = stem = re.sub(r"\W", "_", header) or "unnamed"
+    name = stem = header or "unnamed"
     copies = 1
     while name.lower() in used:
         copies += 1

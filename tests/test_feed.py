@@ -4,14 +4,17 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import article, frame, tuples_of, urls_of, utc, write_inputs
-from tonewatch.operators.feed import LandedFeed, NegativeWindow, fitting_grain
+from tonewatch.operators.feed import LandedFeed, NegativeWindow
 from tonewatch.plans import feed
 from tonewatch.rules import Rules
 from tonewatch.sources import schemas
 from tonewatch.sources.tables import Store
 
+MONDAY, TUESDAY = utc(2024, 5, 6), utc(2024, 5, 7)
+
 
 def test_the_cutoff_counts_calendar_years():
     assert Rules().cutoff == utc(2020, 7, 1)
@@ -31,43 +34,55 @@ def test_which_records_are_negative(spark, tmp_path):
     assert urls_of(stored) == [row[3] for row in kept]
 
 
-@pytest.mark.parametrize("grain", ["day", "month"])
-def test_reloading_a_day_replaces_it_in_both_tables_and_nothing_else(spark, tmp_path, grain):
-    def records(*rows):
-        return frame(spark, schemas.NEWS_ARTICLES, [article(url, "a", tone, loaded=day) for url, tone, day in rows])
-
-    april, monday, tuesday = utc(2024, 4, 1), utc(2024, 5, 6), utc(2024, 5, 7)
-    landed = LandedFeed(Store(spark, str(tmp_path)), grain)
-    landed.load(records(("april", 1, april), ("monday", 1, monday), ("gone", 1, tuesday), ("mended", "?", tuesday)))
-    april_files = set(Path(tmp_path, "articles/load_period=2024-04-01").iterdir())
-    landed.load_day(records(("mended", 1, tuesday), ("other day", 1, monday)), tuesday.date())
-    assert (urls_of(landed.articles.read()), urls_of(landed.quarantine.read())) == (["april", "mended", "monday"], [])
-    assert set(Path(tmp_path, "articles/load_period=2024-04-01").iterdir()) == april_files
+def records(spark, *rows):
+    return frame(spark, schemas.NEWS_ARTICLES, [article(url, "a", tone, loaded=day) for url, tone, day in rows])
 
 
-def test_the_grain_follows_the_volume(spark):
-    def one_day(n_records):
-        return spark.range(n_records).selectExpr("timestamp_seconds(0) AS partition_time")
+def test_reloading_a_day_replaces_it_in_both_tables_and_touches_no_other_file(spark, tmp_path):
+    def files_of_other_days():
+        return {path for path in Path(tmp_path).rglob("*.parquet") if path.parent.name != "load_day=2024-05-07"}
 
-    assert [fitting_grain(one_day(n)) for n in (0, 10, 1_000, 100_000)] == ["year", "year", "month", "day"]
+    landed = LandedFeed(Store(spark, str(tmp_path)))
+    earlier = ("april", 1, utc(2024, 4, 1)), ("monday", 1, MONDAY)
+    landed.load(records(spark, *earlier, ("gone", 1, TUESDAY), ("mended", "?", TUESDAY)))
+    untouched = files_of_other_days()
+    landed.load_day(records(spark, ("mended", 1, TUESDAY), ("other day", 1, MONDAY)), TUESDAY.date())
+    assert (urls_of(landed.articles.read()), urls_of(landed.quarantine.read())) == (["april", "mended", "monday"], [])
+    assert files_of_other_days() == untouched and len(untouched) == 2
 
 
-def test_advancing_the_window_twice_changes_nothing(spark, tmp_path):
-    days = [utc(2023, 1, 31), utc(2023, 2, 1), utc(2023, 3, 9), utc(2023, 3, 10), utc(2024, 1, 31), utc(2024, 2, 1)]
-    records = frame(spark, schemas.NEWS_ARTICLES, [article(f"{day:%F}", "a", loaded=day) for day in days])
-    window = NegativeWindow(Store(spark, str(tmp_path)), "month")
-    window.build(records, Rules(date(2024, 2, 1), years=1))
-    assert urls_of(window.records.read()) == ["2023-02-01", "2023-03-09", "2023-03-10", "2024-01-31"]
-    for _ in range(2):
-        window.advance(records, date(2024, 2, 1), Rules(date(2024, 3, 10), years=1))
-        assert urls_of(window.records.read()) == ["2023-03-10", "2024-01-31", "2024-02-01"]
+def test_a_failed_reload_keeps_the_day(spark, tmp_path):
+    landed, day = LandedFeed(Store(spark, str(tmp_path))), records(spark, ("kept", 1, MONDAY))
+    landed.load(day)
+    with pytest.raises(Exception, match="made up for the test"):
+        landed.load_day(day.withColumn("persons", F.raise_error("made up for the test").cast("string")), MONDAY.date())
+    assert urls_of(landed.articles.read()) == ["kept"]
 
 
-def test_a_day_is_not_doubled_when_the_grain_has_changed(spark, tmp_path):
-    records = [article("a", "x"), article("b", "x", tone="?"), article("c", "x", loaded=utc(2024, 5, 5))]
-    folder, out = write_inputs(tmp_path / "in", news_articles=records), str(tmp_path / "out")
-    feed.ingest_article_feed(spark, folder, out, grain="year")
-    assert tuples_of(feed.ingest_feed_day(spark, folder, out, date(2024, 5, 6))) == [(date(2024, 5, 6), 1, 1, 0, 1)]
+def test_a_day_can_be_added_and_loaded_again(spark, tmp_path):
+    rows = [article("a", "x"), article("b", "x", tone="?"), article("c", "x", loaded=utc(2024, 5, 5))]
+    folder, out = write_inputs(tmp_path / "in", news_articles=rows), str(tmp_path / "out")
+    for _ in range(2):
+        assert tuples_of(feed.ingest_feed_day(spark, folder, out, MONDAY.date())) == [(MONDAY.date(), 1, 1, 0, 1)]
+
+
+def test_the_window_goes_on_from_the_day_that_it_has_reached(spark, tmp_path):
+    days = [utc(2023, 1, 31), utc(2023, 2, 1), utc(2023, 3, 9), utc(2023, 3, 10), utc(2024, 2, 1), utc(2024, 3, 12)]
+    folder = write_inputs(tmp_path / "in", news_articles=[article(f"{day:%F}", "a", loaded=day) for day in days])
+    window = NegativeWindow(Store(spark, str(tmp_path)))
+
+    def roll(as_of: date, since: date) -> list[int]:
+        movement = feed.roll_negative_news_window(spark, folder, str(tmp_path), Rules(as_of, years=1), since)
+        return list(map(sum, zip(*tuples_of(movement.drop("load_month")))))
+
+    assert roll(date(2024, 2, 1), since=date(2024, 2, 1)) == [3, 0, 0, 3]
+    assert roll(date(2024, 3, 10), since=date(2024, 3, 1)) == [3, 2, 2, 3]
+    assert urls_of(window.records.read()) == ["2023-03-10", "2024-02-01", "2024-03-12"]
+    assert roll(date(2024, 3, 10), since=date(2024, 2, 1)) == [3, 0, 0, 3]
+    assert roll(date(2024, 3, 20), since=date(2024, 2, 1)) == [3, 1, 0, 2]
+    assert window.reached.get() == date(2024, 3, 20)
+    with pytest.raises(ValueError, match="cannot advance"):
+        roll(date(2024, 3, 19), since=date(2024, 2, 1))
 
 
 def test_a_name_can_be_looked_up_in_the_stored_index(spark, tmp_path):

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from tests.awkward import awkward_names
 from tests.support import frame, settings, tuples_of, write_inputs
 from tonewatch.session import MAX_LEGAL_FORMS
-from tonewatch.sources import scratch
+from tonewatch.sources import scratch, tables
 from tonewatch.sources.catalog import load_vendor_csv
 from tonewatch.sources.csv_files import read_csv, read_vendor_csv
 from tonewatch.sources.inputs import Inputs
 from tonewatch.sources.tables import Store
 
 ROWS = "id int, text string, part int"
+KEYED = "id int, n bigint"
 
 
 @pytest.fixture
@@ -69,17 +70,32 @@ def test_a_failed_rewrite_leaves_the_old_rows(spark, store):
     assert tuples_of(table.read()) == [(2, "B", 1)]
 
 
-def test_upserts_replace_or_combine_and_rewrite_only_what_changes(spark, store):
-    schema = "id int, n bigint"
-    table = store.keyed_table("t", schema, ["id"])
-    table.upsert(frame(spark, schema, [(0, None), (1, 1)]))
-    untouched = files_in(table.path)
-    table.upsert(frame(spark, schema, [(0, None), (1, 1), (2, 1), (3, 1), (4, 1)]))
-    table.upsert(frame(spark, schema, [(2, 5), (3, None), (6, 5), (7, None)]))
-    table.upsert(frame(spark, schema, [(1, 0), (2, 10), (8, 10)]), combine=[F.sum("n").alias("n")])
-    table.upsert(frame(spark, schema, []))
-    assert tuples_of(table.read()) == [(0, None), (1, 1), (2, 15), (3, None), (4, 1), (6, 5), (7, None), (8, 10)]
-    assert files_in(table.path) >= untouched
+def test_upserts_replace_rows(spark, store):
+    table = store.keyed_table("t", KEYED, ["id"])
+    for changes in [(0, None), (1, 1)], [(0, None), (2, 1), (3, 1)], [(2, 5), (3, None), (6, 5)], []:
+        table.upsert(frame(spark, KEYED, changes))
+    assert tuples_of(table.read()) == [(0, None), (1, 1), (2, 5), (3, None), (6, 5)]
+
+
+def test_changing_one_key_writes_one_row(spark, store, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACTION_WRITES", 2)
+    table = store.keyed_table("t", KEYED, ["id"])
+    table.upsert(spark.range(100_000).selectExpr("int(id) AS id", "id AS n"))
+    loaded = files_in(store.path("t"))
+    for value in (-1, -2, -3):
+        table.upsert(frame(spark, KEYED, [(7, value)]))
+    assert files_in(store.path("t")) > loaded
+    assert sum(pq.read_metadata(path).num_rows for path in files_in(store.path("t")) - loaded) == 3
+    assert tuples_of(table.read().where("n <> id")) == [(7, -3)]
+
+
+def test_compaction_and_repeated_versions_leave_the_sums_alone(spark, store, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACTION_WRITES", 4)
+    table = store.keyed_table("t", KEYED, ["id"], combine=[F.sum("n").alias("n")], bucket=F.col("id") % 2)
+    for version in (0, 1, 1, 2, 2, 3, 4, 5, 5):
+        table.upsert(frame(spark, KEYED, [(0, 1), (2 * version + 1, 10)]), version)
+    assert tuples_of(table.read()) == [(0, 6), *((odd, 10) for odd in range(1, 12, 2))]
+    assert len(files_in(f"{store.path('t')}/bucket=0")) <= 4
 
 
 def test_clustered_files_are_sorted_ranges_and_share_a_repeated_row(spark, store):

@@ -6,9 +6,13 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import arrow_table, article, tuples_of, utc, write_inputs
+from tests.support import arrow_table, article, settings, tuples_of, utc, write_inputs
 from tonewatch.plans import live
+from tonewatch.plans.shared import JobData
 from tonewatch.sources import schemas
+from tonewatch.sources.tables import Store
+from tonewatch.streaming.base import read_inbox
+from tonewatch.streaming.vendors import new_vendor_screening
 
 FIRST = [article("a", "acme;acme inc", tone=-2), article("a", "acme;acme inc", tone=-2), article("b", "bolt", tone=2)]
 LATE = [
@@ -20,7 +24,9 @@ LATE = [
 
 def deliver(inbox: Path, schema: str, rows: list[tuple]) -> None:
     inbox.mkdir(exist_ok=True)
-    pq.write_table(arrow_table(schema, rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
+    name, hidden = f"{len(list(inbox.iterdir()))}.parquet", inbox / ".arriving"
+    pq.write_table(arrow_table(schema, rows), hidden)
+    hidden.rename(inbox / name)
 
 
 def forget_last_commit(out: Path) -> None:
@@ -60,8 +66,10 @@ def test_negative_records_are_appended_with_their_repeats(after_each_delivery):
     assert [sorted(row[1] for row in table) for table in tables] == [["a", "a"], ["a", "a", "a", "c"]]
 
 
-def test_a_returning_url_raises_no_second_alert(after_each_delivery, data_dir):
-    tables = after_each_delivery(live.follow_vendor_alerts, data_dir=data_dir)
+@pytest.mark.parametrize("broadcast_threshold", ["10m", "-1"])
+def test_a_returning_url_raises_no_second_alert(spark, after_each_delivery, data_dir, broadcast_threshold):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_threshold}):
+        tables = after_each_delivery(live.follow_vendor_alerts, data_dir=data_dir)
     first, final = ([(vendor, url, tone) for vendor, url, _, tone in table] for table in tables)
     assert first == [("acme", "a", -2)]
     assert final == [("acme", "a", -2), ("acme", "c", -3), ("bolt", "c", -3)]
@@ -112,3 +120,45 @@ def test_each_vendor_file_is_screened_once(spark, after_each_delivery, data_dir,
     assert final == [row for n in (1, 3) for row in ((n, 1, "2", "acme ltd.", 2, -5), (n, 2, "3", "nobody", 0, None))]
     quarantine = spark.read.parquet(str(tmp_path / "out/file_quarantine")).select("file_id", "reason")
     assert tuples_of(quarantine) == [(1, "wrong_field_count"), (2, "broken_quoting"), (3, "wrong_field_count")]
+
+
+@pytest.mark.parametrize("job", [live.follow_vendor_alerts, live.follow_vendor_risk, live.follow_daily_tone])
+def test_a_micro_batch_reads_nothing_that_earlier_ones_stored(spark, data_dir, tmp_path, job):
+    inbox, out = tmp_path / "inbox", tmp_path / "out"
+    deliver(inbox, schemas.NEWS_ARTICLES, FIRST)
+    n_first = job(spark, data_dir, str(inbox), str(out)).count()
+    stored = {path: path.read_bytes() for path in out.rglob("*.parquet")}
+    for path, content in stored.items():
+        path.write_bytes(bytes(len(content)))
+
+    deliver(inbox, schemas.NEWS_ARTICLES, LATE)
+    table = job(spark, data_dir, str(inbox), str(out))
+    for path, content in stored.items():
+        path.write_bytes(content)
+    assert table.count() > n_first
+
+
+def test_a_running_vendor_stream_indexes_news_only_when_needed_and_only_once(spark, tmp_path):
+    def screened(file_id: int) -> list[tuple]:
+        deliver(inbox, schemas.VENDOR_FILES, [(file_id, "list.csv", utc(2025, 1, 1), "VendorName\nAcme\n")])
+        running.processAllAvailable()
+        return tuples_of(stream.read().where(f"file_id = {file_id}").select("n_articles", "min_tone"))
+
+    data = JobData(spark, write_inputs(tmp_path / "in"))
+    feed, inbox, index = tmp_path / "in/news_articles.parquet", tmp_path / "inbox", tmp_path / "out/mention_index"
+    deliver(feed, schemas.NEWS_ARTICLES, [article("before", "acme", tone=-9)])
+    inbox.mkdir()
+    files = read_inbox(spark, str(inbox), schemas.VENDOR_FILES)
+    stream = new_vendor_screening(files, data.read_negative_news, data.translations, [], Store(spark, str(index.parent)))
+    running = stream.follow("100 milliseconds")
+    try:
+        running.processAllAvailable()
+        assert not index.exists()
+        assert screened(1) == [(1, -9)]
+        deliver(feed, schemas.NEWS_ARTICLES, [article("after", "acme")])
+        assert screened(2) == [(2, -9)]
+        (feed / "0.parquet").unlink()
+        assert screened(3) == [(1, -3)]
+    finally:
+        running.stop()
+    assert spark.read.parquet(str(index)).count() == 2

@@ -11,57 +11,57 @@ from tonewatch.rules import Rules, midnight
 from tonewatch.sources import schemas
 from tonewatch.sources.tables import Store
 
-GRAINS = {"day": 1, "month": 30, "year": 365}
-
-# Fewer records than this make a partition that costs more to list and open than it saves.
-MIN_PARTITION_RECORDS = 20_000
-
-
-def fitting_grain(articles: DataFrame) -> str:
-    """The shortest of day, month and year that holds enough of this feed to be worth a partition."""
-    span = F.date_diff(utc_day(F.max("partition_time")), utc_day(F.min("partition_time"))) + 1
-    per_day = articles.agg(F.count("*") / span).first()[0] or 0
-    return next((grain for grain, days in GRAINS.items() if per_day * days >= MIN_PARTITION_RECORDS), "year")
-
 
 class LoadTimeTable:
-    """Records partitioned by ``load_period``: the first day of the ``grain`` in which they were loaded."""
+    """Records partitioned by the UTC day on which they were loaded."""
 
-    def __init__(self, store: Store, name: str, schema: str, grain: str = "day"):
-        if grain not in GRAINS:
-            raise ValueError(f"grain must be one of {', '.join(GRAINS)}, not {grain!r}")
-        self.table = store.table(name, f"{schema}, load_period date", partition_by="load_period")
-        self.grain = grain
+    def __init__(self, store: Store, name: str, schema: str):
+        self.table = store.table(name, f"{schema}, load_day date", partition_by="load_day")
 
     def read(self, start: date | None = None, end: date | None = None) -> DataFrame:
-        """The records loaded from ``start`` to before ``end``, scanning only the partitions of that span."""
-        return self.table.read().where(_stored_between(start, end)).drop("load_period")
+        """The records loaded from ``start`` to before ``end``, listing and scanning only those days."""
+        stored = self.table.read_partitions(self._days(start, end)) if start or end else self.table.read()
+        return stored.drop("load_day")
 
     def replace(self, records: DataFrame) -> None:
         self.table.replace(self._arranged(records))
 
     def replace_days(self, records: DataFrame, start: date | None = None, end: date | None = None) -> None:
-        """Replace what is stored from ``start`` to before ``end`` with those days of ``records``."""
-        self.delete_days(start, end)
-        self.table.append(self._arranged(records.where(loaded_between(start, end))))
+        """Replace what is stored from ``start`` to before ``end`` with those days of ``records``.
+
+        The new days are swapped in when the write commits, so a write that fails leaves the old ones.
+        """
+        self.table.refill(self._days(start, end), self._arranged(records.where(loaded_between(start, end))))
 
     def delete_days(self, start: date | None = None, end: date | None = None) -> None:
-        self.table.delete_where(_stored_between(start, end))
+        self.table.refill(self.table.partitions_of(self.table.read_partitions(self._days(start, end))))
+
+    def _days(self, start: date | None, end: date | None) -> list[date]:
+        days = map(date.fromisoformat, self.table.partitions())
+        return [day for day in days if (start or date.min) <= day and (end is None or day < end)]
 
     def _arranged(self, records: DataFrame) -> DataFrame:
-        day = utc_day("partition_time")
-        period = day if self.grain == "day" else F.trunc(day, self.grain)
-        return records.withColumn("load_period", period).hint("rebalance", "load_period")
+        return records.withColumn("load_day", utc_day("partition_time")).hint("rebalance", "load_day")
 
 
-def _stored_between(start: date | None, end: date | None) -> Column:
-    """``loaded_between``, with bounds on the partition that hold whichever grain the records were stored in."""
-    period, condition = F.col("load_period"), loaded_between(start, end)
-    if start:
-        condition &= (period >= start) | period.isin(start.replace(day=1), start.replace(month=1, day=1))
-    if end:
-        condition &= period < end
-    return condition
+class DayMark:
+    """The as-of day that a table has been brought up to. It is set last, so work that stopped is done again."""
+
+    def __init__(self, store: Store, table: str):
+        self.days = store.table(f"{table}_as_of", "as_of date")
+
+    def get(self) -> date | None:
+        return self.days.read().agg(F.max("as_of")).first()[0]
+
+    def set(self, day: date) -> None:
+        self.days.append(self.days.spark.range(1, numPartitions=1).select(F.lit(day).alias("as_of")))
+
+    def due_since(self, day: date) -> date | None:
+        """The day reached if it is before ``day``, and None if it is that day."""
+        reached = self.get()
+        if reached is None or reached > day:
+            raise ValueError(f"{self.days.path} cannot advance from {reached} to {day}")
+        return reached if reached < day else None
 
 
 def loaded_between(start: date | None, end: date | None) -> Column:
@@ -75,9 +75,9 @@ def loaded_between(start: date | None, end: date | None) -> Column:
 class LandedFeed:
     """The raw feed as stored: readable records in ``articles``, the others in ``quarantine`` with a reason."""
 
-    def __init__(self, store: Store, grain: str = "day"):
-        self.articles = LoadTimeTable(store, "articles", schemas.NEWS_ARTICLES, grain)
-        self.quarantine = LoadTimeTable(store, "quarantined_articles", f"{schemas.NEWS_ARTICLES}, reason string", grain)
+    def __init__(self, store: Store):
+        self.articles = LoadTimeTable(store, "articles", schemas.NEWS_ARTICLES)
+        self.quarantine = LoadTimeTable(store, "quarantined_articles", f"{schemas.NEWS_ARTICLES}, reason string")
 
     def load(self, feed: DataFrame) -> None:
         """Replace both tables."""
@@ -116,15 +116,22 @@ class LandedFeed:
 class NegativeWindow:
     """The negative records of the last years, stored with their load times so that the window can move."""
 
-    def __init__(self, store: Store, grain: str = "day"):
-        schema = f"partition_time timestamp, {schemas.NEGATIVE_NEWS}"
-        self.records = LoadTimeTable(store, "negative_window", schema, grain)
+    def __init__(self, store: Store):
+        self.records = LoadTimeTable(store, "negative_window", f"partition_time timestamp, {schemas.NEGATIVE_NEWS}")
+        self.reached = DayMark(store, "negative_window")
 
     def build(self, feed: DataFrame, rules: Rules) -> None:
-        """Store the window as it stood when the as-of day began."""
-        self.records.replace(negative_records(feed, rules).where(loaded_between(None, rules.as_of)))
-
-    def advance(self, feed: DataFrame, since: date, rules: Rules) -> None:
-        """Move a window that is complete before ``since`` on to a new as-of day. Repeating this changes nothing."""
-        self.records.delete_days(end=rules.cutoff.date())
-        self.records.replace_days(negative_records(feed, rules), start=since)
+        """Store the window as it stood when the as-of day began, unless there is one."""
+        if self.reached.get() is None:
+            self.records.replace(negative_records(feed, rules).where(loaded_between(None, rules.as_of)))
+            self.reached.set(rules.as_of)
+
+    def advance(self, feed: DataFrame, rules: Rules) -> None:
+        """Move the window from the day that it has reached to the as-of day. Repeating this changes nothing.
+
+        Days from the as-of day on are stored as far as they have come, and loaded again by the next advance.
+        """
+        if since := self.reached.due_since(rules.as_of):
+            self.records.replace_days(negative_records(feed, rules), start=since)
+            self.records.delete_days(end=rules.cutoff.date())
+            self.reached.set(rules.as_of)

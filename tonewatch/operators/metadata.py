@@ -7,7 +7,8 @@ from tonewatch.functions.text import or_empty
 from tonewatch.operators.articles import filter_lookback
 from tonewatch.operators.skew import salted_lookup, skew_join
 from tonewatch.rules import Rules
-from tonewatch.sources.tables import KeyedTable
+from tonewatch.sources import schemas
+from tonewatch.sources.tables import KeyedTable, Store
 
 SIGHTING_COLUMNS = ("seen_at", "title", "lang")
 
@@ -52,6 +53,11 @@ def enrich_per_sighting(stored: DataFrame, meta: DataFrame, rules: Rules) -> Dat
     return enriched.where(F.col("stale").isNull()).drop("stale")
 
 
+def stored_metadata(store: Store) -> KeyedTable:
+    """The current sighting of each URL. An older sighting never replaces a newer one."""
+    return store.keyed_table("article_meta", schemas.ARTICLE_META, ["url"], combine=_current_sighting())
+
+
 def merge_delivery(table: KeyedTable, delivery: DataFrame) -> None:
-    """Merge metadata rows into a table keyed by URL. An older sighting never replaces a newer one."""
-    table.upsert(current_metadata(delivery), combine=_current_sighting())
+    """Merge metadata rows into the ``stored_metadata``."""
+    table.upsert(current_metadata(delivery))

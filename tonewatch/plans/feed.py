@@ -3,19 +3,19 @@
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewatch.functions.articles import utc_day
 from tonewatch.operators import entities
-from tonewatch.operators.feed import LandedFeed, NegativeWindow, fitting_grain, loaded_between
-from tonewatch.operators.metadata import merge_delivery
+from tonewatch.operators.feed import LandedFeed, NegativeWindow, loaded_between
+from tonewatch.operators.metadata import merge_delivery, stored_metadata
 from tonewatch.operators.sketches import tone_quantiles
 from tonewatch.plans.shared import JobData
 from tonewatch.rules import Rules
 from tonewatch.sources import schemas
 from tonewatch.sources.scratch import materialize
-from tonewatch.sources.tables import KeyedTable, Store
+from tonewatch.sources.tables import Store
 
 
 def build_negative_news(
@@ -26,25 +26,22 @@ def build_negative_news(
     return Store(spark, out_dir).save_clustered("negative_news", negative, by=("persons", "organizations"))
 
 
-def ingest_article_feed(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, grain: str | None = None
-) -> DataFrame:
-    """Land the feed in a table partitioned by load time, quarantine unreadable records, and count each day.
+def ingest_article_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Land the feed in a table partitioned by load day, quarantine unreadable records, and count each day.
 
     The latest day may still have been growing during the load, so it is loaded once more at the end.
-    ``grain`` is 'day', 'month' or 'year'; by default it follows the feed's volume.
     """
     feed = JobData(spark, data_dir).news_articles
-    landed = LandedFeed(Store(spark, out_dir), grain or fitting_grain(feed))
+    landed = LandedFeed(Store(spark, out_dir))
     landed.load(feed)
     if latest_day := feed.agg(utc_day(F.max("partition_time"))).first()[0]:
         landed.load_day(feed, latest_day)
     return landed.daily_counts()
 
 
-def ingest_feed_day(spark: SparkSession, data_dir: str, out_dir: str, day: date, grain: str = "day") -> DataFrame:
+def ingest_feed_day(spark: SparkSession, data_dir: str, out_dir: str, day: date) -> DataFrame:
     """Add one load day to the landed feed, or replace it, and count the days from there on."""
-    landed = LandedFeed(Store(spark, out_dir), grain)
+    landed = LandedFeed(Store(spark, out_dir))
     landed.load_day(JobData(spark, data_dir).news_articles, day)
     return landed.daily_counts(start=day)
 
@@ -55,30 +52,26 @@ def roll_negative_news_window(
     out_dir: str | None = None,
     rules: Rules = Rules(),
     since: date = date(2025, 1, 15),
-    grain: str | None = None,
 ) -> DataFrame:
-    """Advance the stored negative news from the day ``since`` to the as-of day: expire old records, add new ones.
+    """Advance the stored negative news to the as-of day: expire old records and add new ones.
 
-    A missing table is first built as it stood on that day. Returns the movement per load month.
+    The table remembers the day that it has reached. If it is missing, it is first built as it stood on the day
+    ``since``. Returns what this run changed in each load month.
     """
-    feed = JobData(spark, data_dir).news_articles
-    window = NegativeWindow(Store(spark, out_dir), grain or fitting_grain(feed))
-    if window.records.read().isEmpty():
-        window.build(feed, replace(rules, as_of=since))
+    feed, window = JobData(spark, data_dir).news_articles, NegativeWindow(Store(spark, out_dir))
+    window.build(feed, replace(rules, as_of=min(since, rules.as_of)))
 
-    def monthly(total: str, part: str, condition: Column) -> DataFrame:
+    def monthly(total: str) -> DataFrame:
         months = window.records.read().groupBy(F.trunc(utc_day("partition_time"), "month").alias("load_month"))
-        return months.agg(F.count("*").alias(total), F.count_if(condition).alias(part))
-
-    before = materialize(monthly("n_before", "n_expired", loaded_between(None, rules.cutoff.date())))
-    window.advance(feed, since, rules)
-    after = monthly("n_after", "n_added", loaded_between(since, None))
-    movement = before.join(after, "load_month", "full").fillna(0)
-    return movement.select("load_month", "n_before", "n_expired", "n_added", "n_after")
-
-
-def stored_metadata(store: Store) -> KeyedTable:
-    return store.keyed_table("article_meta", schemas.ARTICLE_META, ["url"])
+        is_old = loaded_between(None, rules.cutoff.date())
+        return months.agg(F.count("*").alias(total), F.count_if(is_old).alias(f"{total}_old"))
+
+    before = materialize(monthly("n_before"))
+    window.advance(feed, rules)
+    n_expired = F.col("n_before_old") - F.col("n_after_old")
+    n_added = F.col("n_after") - F.col("n_before") + n_expired
+    movement = before.join(monthly("n_after"), "load_month", "full").fillna(0)
+    return movement.select("load_month", "n_before", n_expired.alias("n_expired"), n_added.alias("n_added"), "n_after")
 
 
 def merge_article_meta(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

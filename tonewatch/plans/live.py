@@ -67,6 +67,7 @@ def follow_vendor_files(
 ) -> DataFrame:
     """Prepare each vendor file as it arrives and screen it against the stored negative news."""
     data, files = JobData(spark, data_dir, rules), read_inbox(spark, inbox, schemas.VENDOR_FILES)
-    store = Store(spark, out_dir)
-    stream = vendors.new_vendor_screening(files, data.negative_news, data.translations, data.spellings(), store)
+    stream = vendors.new_vendor_screening(
+        files, data.read_negative_news, data.translations, data.spellings(), Store(spark, out_dir), rules
+    )
     return _run(stream, interval)

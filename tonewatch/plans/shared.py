@@ -34,6 +34,10 @@ class JobData(Inputs):
     @cached_property
     def negative_news(self) -> DataFrame:
         """The recent negative records."""
+        return self.read_negative_news()
+
+    def read_negative_news(self) -> DataFrame:
+        """The recent negative records in the files that are there now."""
         return negative_records(self.news_articles, self.rules)
 
     @cached_property

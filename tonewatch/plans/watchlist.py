@@ -32,10 +32,8 @@ def append_new_vendors(spark: SparkSession, data_dir: str, out_dir: str | None =
     last_id = table.read().agg(F.max("watch_id")).first()[0] or 0
     with staged(drop_blank_names(data.clean_rows)) as named:
         numbered = assign_ids(named, ["row_no"], "watch_id", start=last_id + 1)
-    table.append(name_variants(numbered, data.translations, data.spellings()))
-    stored = table.read()
-    require_unique_ids(stored, "watch_id")
-    return stored.withColumn("is_new", F.col("watch_id") > last_id)
+    table.upsert(name_variants(numbered, data.translations, data.spellings()))
+    return table.read().withColumn("is_new", F.col("watch_id") > last_id)
 
 
 def merge_corrections_into_watchlist(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -59,7 +57,8 @@ def merge_corrections_into_watchlist(spark: SparkSession, data_dir: str, out_dir
 def stored_watchlist(data: JobData, store: Store) -> KeyedTable:
     """The store's watchlist table, which starts as a copy of the input and keeps every later change."""
     table = store.keyed_table("watchlist", schemas.WATCHLIST, ["watch_id"])
-    if table.read().isEmpty():
+    if table.is_empty():
+        require_unique_ids(data.watchlist, "watch_id")
         table.replace(data.watchlist)
     return table
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tonewatch.sources.csv_files import read_csv
 from tonewatch.sources.folders import absolute, exists
+from tonewatch.sources.tables import latest_versions
 
 # What each load mode does to a table that exists already, as Spark's save mode.
 LOAD_MODES = {"overwrite": "overwrite", "append": "append", "create": "ignore"}
@@ -59,6 +60,8 @@ def load_vendor_csv(
 def read_watchlist(spark: SparkSession, table: str) -> DataFrame:
     """A loaded vendor table as a watchlist. Prepared lists have no ``watch_id``; their running numbers give one."""
     vendors = spark.table(table)
+    if {"watch_id", "version", "bucket"}.issubset(vendors.columns):
+        return latest_versions(vendors, ["watch_id"])
     if "watch_id" in vendors.columns:
         return vendors
     file_id = F.col("file_id") if "file_id" in vendors.columns else F.lit(0)

@@ -20,8 +20,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def any_file(spark: SparkSession, folder: str) -> str:
-    """The path of one of the data files in a folder that has some."""
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what a folder holds, other than hidden files; none if it is missing."""
     file_system, location = locate(spark, folder)
-    paths = (status.getPath() for status in file_system.listStatus(location))
-    return next(path.toString() for path in paths if not path.getName().startswith(("_", ".")))
+    if not file_system.exists(location):
+        return []
+    # Joined in the JVM, because fetching thousands of names one by one takes seconds.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listing = spark._jvm.org.apache.commons.lang3.StringUtils.join(paths, "\n")
+    return [name for path in listing.splitlines() if not (name := path.rpartition("/")[2]).startswith(("_", "."))]
+
+
+def any_file(spark: SparkSession, folder: str) -> str | None:
+    """The path of one of the data files in a folder, if it has any."""
+    return next((f"{folder}/{name}" for name in names_in(spark, folder)), None)

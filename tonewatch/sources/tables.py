@@ -4,19 +4,31 @@ They need no metastore, so a later application finds them again from the folder
 """
 
 import logging
+import re
 import time
+from collections import Counter
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tonewatch.sources.csv_files import csv_writer
-from tonewatch.sources.folders import any_file, exists
+from tonewatch.sources.folders import any_file, exists, names_in
 from tonewatch.sources.scratch import ScratchFolder, staged
 
 log = logging.getLogger(__name__)
 
+KEY_BUCKETS = 8
+# A bucket is compacted once it holds this many writes and they have added this share to its largest...
+COMPACTION_WRITES, COMPACTION_GROWTH = 16, 0.25
+# ... or, however small they are, once it holds this many.
+MAX_WRITES = 256
+
+# Spark gives all files of one write the same UUID.
+_BUCKET_AND_WRITE = r"/bucket=(-?\d+)/part-\d+-([-0-9a-f]{36})[^/]*$"
+
 
 class Table:
     """A table at ``path``. It reads as empty until something is written. A partition column comes last.
@@ -55,9 +67,30 @@ class Table:
             raise ValueError(f"{self.path} is not partitioned")
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
+    def refill(self, partitions: Sequence, rows: DataFrame | None = None) -> None:
+        """Like ``replace_partitions``, and then empty those of ``partitions`` that the rows do not fall in."""
+        old_files = {folder: any_file(self.spark, folder) for folder in map(self._folder, partitions)}
+        if rows is not None:
+            self.replace_partitions(rows)
+        untouched = [folder for folder, file in old_files.items() if file and exists(self.spark, file)]
+        nothing = self._nothing().drop(self.partition_by)
+        with ThreadPoolExecutor() as writers:
+            list(writers.map(lambda folder: nothing.write.parquet(folder, mode="overwrite"), untouched))
+
+    def partitions(self) -> list[str]:
+        """The values that have a folder, as text. No file is opened."""
+        prefix = f"{self.partition_by}="
+        return sorted(name.removeprefix(prefix) for name in names_in(self.spark, self.path) if name.startswith(prefix))
+
+    def read_partitions(self, partitions: Sequence) -> DataFrame:
+        """The rows of some partitions that have a folder, without listing the files of the others."""
+        if not partitions:
+            return self._nothing()
+        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*map(self._folder, partitions))
+
     def rewrite(self, rows: DataFrame) -> None:
         """Replace the table with rows computed from it."""
-        self._refill(self._partitions_of(self._scan()), rows)
+        self.refill(self.partitions(), rows)
 
     def delete_where(self, condition: Column) -> None:
         """Delete the rows that meet a condition, rewriting only the partitions that hold some."""
@@ -69,23 +102,16 @@ class Table:
         stored = self._scan()
         self._delete(stored.join(keys, keys.columns, "left_semi"), stored.join(keys, keys.columns, "left_anti"))
 
-    def _delete(self, doomed: DataFrame, spared: DataFrame) -> None:
-        if touched := self._partitions_of(doomed):
-            self._refill(touched, spared.where(F.col(self.partition_by).isin(touched)))
-
-    def _refill(self, partitions: list, rows: DataFrame) -> None:
-        """Make the rows the whole content of these partitions."""
-        folders = [f"{self.path}/{self.partition_by}={value}" for value in partitions]
-        old_files = [any_file(self.spark, folder) for folder in folders]
-        self.replace_partitions(rows)
-        # Spark leaves a partition as it was if there are no rows for it.
-        for folder, old_file in zip(folders, old_files):
-            if exists(self.spark, old_file):
-                self._nothing().drop(self.partition_by).write.mode("overwrite").parquet(folder)
-
-    def _partitions_of(self, rows: DataFrame) -> list:
+    def partitions_of(self, rows: DataFrame) -> list:
         return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
 
+    def _delete(self, doomed: DataFrame, spared: DataFrame) -> None:
+        if touched := self.partitions_of(doomed):
+            self.refill(touched, spared.where(F.col(self.partition_by).isin(touched)))
+
+    def _folder(self, partition: object) -> str:
+        return f"{self.path}/{self.partition_by}={partition}"
+
     def _scan(self) -> DataFrame:
         if not self.exists():
             return self._nothing()
@@ -106,52 +132,75 @@ class Table:
         return writer.partitionBy(self.partition_by) if self.partition_by else writer
 
 
-class KeyedTable(Table):
-    """A table with one row per non-null key.
+def latest_versions(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The current rows of a ``KeyedTable`` without ``combine``, from all the rows in its folder."""
+    values = versions.drop(*keys, "version", "bucket").columns
+    return versions.groupBy(*keys).agg(F.max_by(F.struct(*values), "version").alias("row")).select(*keys, "row.*")
+
 
-    The keys that arrive together form a partition (``cohort``) and stay in it. So an upsert only appends its
-    new keys, and rewrites only the cohorts in which a row really changes, which are mostly recent ones.
+class KeyedTable:
+    """A table with one row per non-null key, in which a change costs only its own rows.
+
+    An upsert appends its rows, with a ``version``, to the buckets of their keys, and reads no stored row. A read
+    takes each key's latest version, or merges its versions by the aggregates in ``combine``, which must give the same
+    when applied in steps. A bucket in which versions have piled up is compacted, apart from the others.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
-        super().__init__(spark, path, f"{schema}, cohort bigint", partition_by="cohort")
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        combine: Sequence[Column] = (),
+        bucket: Column | None = None,
+    ):
+        self.versions = Table(spark, path, f"{schema}, version bigint, bucket int", partition_by="bucket")
         self.keys = list(keys)
-        self.values = [name for name in self.schema.names if name not in (*keys, "cohort")]
+        self.combine = combine
+        self.bucket = F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS)) if bucket is None else bucket
+
+    def is_empty(self) -> bool:
+        return self.versions.read().isEmpty()
 
     def read(self) -> DataFrame:
-        return self._scan().drop("cohort")
+        return self._merged(self.versions.read(), self.keys).drop("version")
+
+    def replace(self, rows: DataFrame) -> None:
+        self.versions.replace(self._stamped(rows, 0))
 
-    def upsert(self, changes: DataFrame, combine: Sequence[Column] = ()) -> None:
+    def upsert(self, changes: DataFrame, version: int | None = None) -> None:
         """Insert new keys and update known ones. ``changes`` has one row per key.
 
-        A change replaces the stored row, unless ``combine`` gives aggregates that merge the two.
+        Versions must rise; the default is the time. Repeating the last version with its rows changes nothing.
         """
-        if not self.exists():
-            self.append(changes.groupBy(*self.keys).agg(*combine) if combine else changes)
+        version = time.time_ns() if version is None else version
+        self._compact(before=version)
+        self.versions.append(self._stamped(changes, version))
+
+    def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
+        return rows.withColumns({"version": F.lit(version).cast("bigint"), "bucket": self.bucket.cast("int")})
+
+    def _merged(self, versions: DataFrame, by: Sequence[str]) -> DataFrame:
+        newest = F.max("version").alias("version")
+        if self.combine:
+            return versions.repartition(*by).dropDuplicates([*by, "version"]).groupBy(*by).agg(*self.combine, newest)
+        values = versions.drop(*by, "version", "bucket").columns
+        return versions.groupBy(*by).agg(*(F.max_by(value, "version").alias(value) for value in values), newest)
+
+    def _compact(self, before: int) -> None:
+        """Merge the versions in the buckets that are due. Rows that a failed upsert of ``before`` left there go."""
+        files = (re.search(_BUCKET_AND_WRITE, file) for file in self.versions.read().inputFiles())
+        n_writes = Counter(bucket for bucket, _ in {file.groups() for file in files if file})
+        crowded = [bucket for bucket, count in n_writes.items() if count % COMPACTION_WRITES == 0]
+        if not crowded:
             return
-        combine = combine or [F.max_by(value, F.col("cohort").isNull()).alias(value) for value in self.values]
-        stored = self._scan()
-        with staged(changes, self.spark) as incoming, staged(self._new_versions(stored, incoming, combine)) as versions:
-            touched = [cohort for cohort in self._partitions_of(versions) if cohort is not None]
-            unchanged = stored.where(F.col("cohort").isin(touched)).join(versions, self.keys, "left_anti")
-            self.replace_partitions(unchanged.unionByName(versions).hint("rebalance", "cohort"))
-
-    def _new_versions(self, stored: DataFrame, incoming: DataFrame, combine: Sequence[Column]) -> DataFrame:
-        """The merged rows that differ from the stored ones; ``cohort`` is null for a new key."""
-        row = F.struct(*self.values)
-        return (
-            stored.join(incoming, self.keys, "left_semi")
-            .withColumn("before", row)
-            .unionByName(incoming, allowMissingColumns=True)
-            .groupBy(*self.keys)
-            .agg(*combine, F.max("cohort").alias("cohort"), F.max("before").alias("before"))
-            .where(~row.eqNullSafe(F.col("before")))
-            .drop("before")
-        )
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        cohort = F.coalesce("cohort", F.lit(time.time_ns()))
-        return super()._writer(self._conform(rows).withColumn("cohort", cohort))
+        write = F.regexp_extract("_metadata.file_path", _BUCKET_AND_WRITE, 2)
+        sizes = self.versions.read_partitions(crowded).groupBy("bucket", write).count().groupBy("bucket")
+        is_due = (F.sum("count") >= (1 + COMPACTION_GROWTH) * F.max("count")) | (F.count("*") >= MAX_WRITES)
+        if due := self.versions.partitions_of(sizes.agg(is_due.alias("is_due")).where("is_due")):
+            earlier = self.versions.read_partitions(due).where(F.col("version") != before)
+            self.versions.replace_partitions(self._merged(earlier, [*self.keys, "bucket"]))
 
 
 class Store:
@@ -170,8 +219,8 @@ class Store:
     def table(self, name: str, schema: StructType | str, partition_by: str | None = None) -> Table:
         return Table(self.spark, self.path(name), schema, partition_by)
 
-    def keyed_table(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(name), schema, keys)
+    def keyed_table(self, name: str, schema: str, keys: Sequence[str], **options) -> KeyedTable:
+        return KeyedTable(self.spark, self.path(name), schema, keys, **options)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Create or replace a table and return what is stored."""

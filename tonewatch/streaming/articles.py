@@ -1,29 +1,34 @@
 """Streaming jobs on the article feed. None has a watermark: a record counts however late it arrives."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tonewatch.functions.articles import published_at, sentiment_of, utc_day
 from tonewatch.operators.aliases import vendor_aliases
-from tonewatch.operators.articles import filter_has_url, filter_lookback, negative_records, parse_tone
-from tonewatch.operators.matching import count_matching_records, vendor_hits, vendor_mentions
+from tonewatch.operators.articles import entity_tokens, filter_has_url, filter_lookback, negative_records, parse_tone
+from tonewatch.operators.matching import count_matching_records
 from tonewatch.operators.metadata import sighting
-from tonewatch.operators.risk import risk_score
+from tonewatch.operators.skew import fits_broadcast
 from tonewatch.rules import Rules
 from tonewatch.sources import schemas
-from tonewatch.sources.scratch import materialize, staged
+from tonewatch.sources.scratch import materialize
 from tonewatch.sources.tables import Store
-from tonewatch.streaming.base import Stream, accumulate, stamped
+from tonewatch.streaming.base import Stream
 
 HIT_KEY = ["vendor_id", "document_identifier"]
-ALERTS = "vendor_id string, document_identifier string, matched_alias string, tone double, batch_id bigint"
 DAILY_TONE = (
     "vendor_id string, article_day date, n_records bigint, n_negative bigint, n_positive bigint, "
-    "min_tone double, max_tone double, batch_id bigint"
+    "min_tone double, max_tone double"
 )
 ENRICHED = "document_identifier string, n_records bigint, min_tone double, seen_at timestamp, title string, lang string"
-HITS = "vendor_id string, document_identifier string, tone double, published_at timestamp, batch_id bigint"
-RISK = "vendor_id string, n_articles bigint, min_tone double, last_seen timestamp, risk_score double, batch_id bigint"
+RISK = "vendor_id string, n_articles bigint, min_tone double, last_seen timestamp, risk_score double"
+
+# How often a list of aliases that is too long to broadcast is repeated, to spread a frequent name.
+ALIAS_COPIES = 32
 
 
 def _negative(feed: DataFrame, rules: Rules) -> DataFrame:
@@ -35,26 +40,33 @@ def negative_news(feed: DataFrame, store: Store, rules: Rules = Rules()) -> Stre
     return Stream.appending(_negative(feed, rules), store, "live_negative_news")
 
 
-def vendor_alerts(feed: DataFrame, vendors: DataFrame, store: Store, rules: Rules = Rules()) -> Stream:
-    """Raise one alert per vendor and negative URL that names it, however often the URL is delivered again."""
-    table = store.table("vendor_alerts", ALERTS, partition_by="batch_id")
+def _mentions(feed: DataFrame, vendors: DataFrame, rules: Rules, *keep: Column) -> DataFrame:
+    """The stream of vendors that negative records name. Adaptive execution cannot split a key here, so salt does."""
+    aliases = materialize(vendor_aliases(vendors).withColumnRenamed("alias", "entity"))
+    tokens = entity_tokens(negative_records(feed, rules), "document_identifier", "tone", *keep)
+    if fits_broadcast(aliases, F.octet_length("vendor_id") + F.octet_length("entity")):
+        return tokens.join(F.broadcast(aliases), "entity")
+    salted = tokens.withColumn("salt", F.pmod(F.hash("document_identifier", "tone"), F.lit(ALIAS_COPIES)))
+    copies = aliases.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(ALIAS_COPIES - 1))))
+    return salted.join(copies.hint("merge"), ["entity", "salt"]).drop("salt")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        mentions = vendor_mentions(batch, vendors, "document_identifier", "tone").groupBy(*HIT_KEY)
-        worst = F.min(F.struct("tone", F.col("entity").alias("matched_alias"))).alias("worst")
-        with staged(mentions.agg(worst).select(*HIT_KEY, "worst.*"), store.spark) as hits:
-            raised = table.read().where(F.col("batch_id") < batch_id).join(hits, HIT_KEY, "left_semi")
-            table.replace_partitions(stamped(hits.join(raised, HIT_KEY, "left_anti"), batch_id))
 
-    records = _negative(feed, rules)
-    return Stream.batchwise(records, store, "vendor_alerts", write, lambda: table.read().drop("batch_id"))
+def vendor_alerts(feed: DataFrame, vendors: DataFrame, store: Store, rules: Rules = Rules()) -> Stream:
+    """Raise one alert per vendor and negative URL that names it, however often the URL is delivered again."""
+    mentions = _mentions(feed, vendors, rules).select(*HIT_KEY, F.col("entity").alias("matched_alias"), "tone")
+    return Stream.appending(mentions.dropDuplicates(HIT_KEY), store, "vendor_alerts")
 
 
 def daily_tone(feed: DataFrame, vendors: DataFrame, store: Store, rules: Rules = Rules()) -> Stream:
-    """Keep each vendor's mention counts and tone per publication day; late records correct their own day."""
-    table = store.keyed_table("daily_tone", DAILY_TONE, ["vendor_id", "article_day"])
-    aliases = materialize(vendor_aliases(vendors))
+    """Keep each vendor's mention counts and tone per publication day; late records correct their own day.
+
+    A micro-batch only appends its own figures, to the years that they fall in.
+    """
     merges = {"n_records": F.sum, "n_negative": F.sum, "n_positive": F.sum, "min_tone": F.min, "max_tone": F.max}
+    totals = [merge(column).alias(column) for column, merge in merges.items()]
+    keys = ["vendor_id", "article_day"]
+    table = store.keyed_table("daily_tone", DAILY_TONE, keys, combine=totals, bucket=F.year("article_day"))
+    aliases = materialize(vendor_aliases(vendors))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         sentiment, n_records = sentiment_of(F.col("tone"), rules.threshold), F.col("n_records")
@@ -66,11 +78,11 @@ def daily_tone(feed: DataFrame, vendors: DataFrame, store: Store, rules: Rules =
             F.min("tone").alias("min_tone"),
             F.max("tone").alias("max_tone"),
         )
-        accumulate(table, increments, batch_id, merges)
+        table.upsert(increments, batch_id)
 
     dated = parse_tone(filter_has_url(feed)).withColumn("article_day", utc_day(published_at()))
     records = dated.select("article_day", "tone", "persons", "organizations").dropna(subset=["article_day", "tone"])
-    return Stream.batchwise(records, store, "daily_tone", write, lambda: table.read().drop("batch_id"))
+    return Stream.batchwise(records, store, "daily_tone", write, table.read)
 
 
 def enriched_news(feed: DataFrame, meta: DataFrame, store: Store, rules: Rules = Rules()) -> Stream:
@@ -90,39 +102,41 @@ def enriched_news(feed: DataFrame, meta: DataFrame, store: Store, rules: Rules =
         .agg(F.count("tone").alias("n_records"), F.min("tone").alias("min_tone"), F.max("sighting").alias("sighting"))
     )
     rows = urls.where(F.col("n_records") > 0).select("*", "sighting.*").drop("sighting").fillna("", ["title", "lang"])
-    return Stream.batchwise(rows, store, "enriched_news", lambda changed, _: table.upsert(changed), table.read)
+    return Stream.batchwise(rows, store, "enriched_news", table.upsert, table.read)
 
 
 def vendor_risk(feed: DataFrame, vendors: DataFrame, store: Store, rules: Rules = Rules()) -> Stream:
-    """Keep the risk scores current. A URL that returns with a worse tone adds only the difference."""
-    hit_log = store.table("risk_hits", HITS, partition_by="batch_id")
-    table = store.keyed_table("live_vendor_risk", RISK, ["vendor_id"])
+    """Keep the risk scores current. A URL that returns with a worse tone adds only the difference.
+
+    The state is the lowest tone so far of each vendor and URL, so a micro-batch looks up only its own hits.
+    """
     merges = {"n_articles": F.sum, "min_tone": F.min, "last_seen": F.max, "risk_score": F.sum}
+    totals = [merge(column).alias(column) for column, merge in merges.items()]
+    table = store.keyed_table("live_vendor_risk", RISK, ["vendor_id"], combine=totals)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        hit_log.replace_partitions(stamped(vendor_hits(batch, vendors), batch_id))
-        logged = hit_log.read()
-        new, earlier = logged.where(F.col("batch_id") == batch_id), logged.where(F.col("batch_id") < batch_id)
-        accumulate(table, _risk_increments(new, earlier), batch_id, merges)
+    def worsening(key: tuple[str, str], chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        is_new, (counted,) = not state.exists, state.getOption or (0.0,)
+        lowest, latest = float("inf") if is_new else counted, float("-inf")
+        for records in chunks:
+            lowest, latest = min(lowest, *records["tone"]), max(latest, *records["second"])
+        state.update((float(lowest),))
+        yield pd.DataFrame([(key[0], int(is_new), lowest, latest, counted - lowest)])
+
+    def write(increments: DataFrame, batch_id: int) -> None:
+        dated = increments.withColumn("last_seen", F.timestamp_seconds(F.nullif("second", undated).cast("bigint")))
+        table.upsert(dated.groupBy("vendor_id").agg(*totals), batch_id)
 
     def read() -> DataFrame:
         avg_tone = (-F.col("risk_score") / F.col("n_articles")).alias("avg_tone")
         return table.read().select("vendor_id", "n_articles", avg_tone, "min_tone", "last_seen", "risk_score")
 
-    return Stream.batchwise(_negative(feed, rules), store, "live_vendor_risk", write, read)
-
-
-def _risk_increments(new: DataFrame, earlier: DataFrame) -> DataFrame:
-    """What a batch's hits add to each vendor's figures, given the hits of all batches before it."""
-    counted = earlier.join(new, HIT_KEY, "left_semi").groupBy(*HIT_KEY).agg(F.min("tone").alias("counted"))
-    worsening = F.least("tone", "counted") - F.coalesce("counted", F.lit(0.0))
-    return (
-        new.join(counted, HIT_KEY, "left")
-        .groupBy("vendor_id")
-        .agg(
-            F.count_if(F.col("counted").isNull()).alias("n_articles"),
-            F.min("tone").alias("min_tone"),
-            F.max("published_at").alias("last_seen"),
-            risk_score(worsening).alias("risk_score"),
-        )
+    undated = F.lit(float("-inf"))
+    mentions = _mentions(feed, vendors, rules, F.coalesce(F.unix_seconds(published_at()), undated).alias("second"))
+    increments = mentions.drop("entity").groupBy(*HIT_KEY).applyInPandasWithState(
+        worsening,
+        outputStructType="vendor_id string, n_articles bigint, min_tone double, second double, risk_score double",
+        stateStructType="tone double",
+        outputMode="update",
+        timeoutConf=GroupStateTimeout.NoTimeout,
     )
+    return Stream.batchwise(increments, store, "live_vendor_risk", write, read)

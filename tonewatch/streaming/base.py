@@ -1,13 +1,14 @@
-"""What the streaming jobs share: reading an inbox, running, and adding a micro-batch to running totals."""
+"""What the streaming jobs share: reading an inbox, and running from saved progress."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tonewatch.sources.tables import KeyedTable, Store
+from tonewatch.sources.scratch import releasing_scratch
+from tonewatch.sources.tables import Store
 
 
 def read_inbox(spark: SparkSession, folder: str, schema: str, max_batch_bytes: int = 64 << 30) -> DataFrame:
@@ -38,7 +39,7 @@ class Stream:
         read: Callable[[], DataFrame],
     ) -> "Stream":
         """Pass each micro-batch's new or changed rows to ``write``, which must bear being given a batch twice."""
-        return cls(_resumable(rows, store, name).outputMode("update").foreachBatch(write), read)
+        return cls(_resumable(rows, store, name).outputMode("update").foreachBatch(releasing_scratch()(write)), read)
 
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop."""
@@ -55,21 +56,3 @@ def _resumable(rows: DataFrame, store: Store, name: str) -> DataStreamWriter:
 
 def stamped(rows: DataFrame, batch_id: int) -> DataFrame:
     return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-
-
-def accumulate(
-    table: KeyedTable, increments: DataFrame, batch_id: int, merges: dict[str, Callable[[str], Column]]
-) -> None:
-    """Merge a micro-batch's figures into a table's running totals, each column by its aggregate in ``merges``.
-
-    Every row records the last batch that it took in (``batch_id``), so a batch that is replayed after a
-    failure is not added twice, even if it had been stored in part.
-    """
-    stored_batch = F.max("batch_id")
-    replayed = stored_batch >= batch_id
-    totals = [
-        F.when(replayed, F.max_by(column, "batch_id")).otherwise(merge(column)).alias(column)
-        for column, merge in merges.items()
-    ]
-    latest = F.greatest(stored_batch, F.lit(batch_id)).alias("batch_id")
-    table.upsert(increments.withColumn("batch_id", F.lit(None).cast("bigint")), combine=[*totals, latest])

@@ -1,15 +1,16 @@
 """Screening each vendor file as it arrives."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonewatch.functions.aliases import search_keys, vendor_names
 from tonewatch.operators import vendor_files
-from tonewatch.operators.articles import entity_tokens
 from tonewatch.operators.matching import named_by
-from tonewatch.sources.scratch import materialize, staged
+from tonewatch.operators.mention_index import MentionIndex
+from tonewatch.rules import Rules
+from tonewatch.sources.scratch import staged
 from tonewatch.sources.tables import Store
 from tonewatch.streaming.base import Stream, stamped
 
@@ -19,12 +20,18 @@ SCREENED = "file_id bigint, vendor_no bigint, vendor_id string, name_clean strin
 
 
 def new_vendor_screening(
-    files: DataFrame, negative_news: DataFrame, translations: DataFrame, forms: Sequence[str], store: Store
+    files: DataFrame,
+    read_negative_news: Callable[[], DataFrame],
+    translations: DataFrame,
+    forms: Sequence[str],
+    store: Store,
+    rules: Rules = Rules(),
 ) -> Stream:
     """Prepare arriving vendor files and screen them against stored negative news, each ``file_id`` once.
 
     Rejected input goes to a quarantine, matches to a news table, and every screened record to a log, which
     is what the stream reads as. Each micro-batch owns one partition of these, so a replay replaces its rows.
+    It sees the news as stored at that moment, through an index that takes in only what has been added since.
     """
     quarantine, news, screened = (
         store.table(name, f"{schema}, batch_id bigint", partition_by="batch_id")
@@ -34,11 +41,11 @@ def new_vendor_screening(
             ("screened_records", SCREENED),
         )
     )
-    mentions = materialize(entity_tokens(negative_news, "document_identifier", "tone"))
-    translations = materialize(translations)
+    index = MentionIndex(store, rules)
 
     def screen_records(records: DataFrame, batch_id: int) -> None:
         aliases = records.select(*RECORD_KEY, "vendor_id", F.explode("aliases").alias("alias"))
+        mentions = index.look_up(aliases, read_negative_news())
         matches = named_by(mentions, aliases).groupBy(*RECORD_KEY, "vendor_id", "document_identifier")
         news.replace_partitions(stamped(matches.agg(F.min("tone").alias("tone")), batch_id))
         stored = news.read().where(F.col("batch_id") == batch_id)

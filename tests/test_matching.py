@@ -9,6 +9,7 @@ from tests.support import frame, settings, tuples_of
 from tonewatch.operators.matching import match_mentions
 from tonewatch.operators.near_matches import contained_matches
 from tonewatch.operators.patterns import match_patterns
+from tonewatch.sources.scratch import ScratchFolder
 
 RECORDS = "record_no int, persons string, organizations string"
 VENDORS = "watch_id int, vendor_names array<string>"
@@ -56,6 +57,26 @@ def test_patterns(spark, records):
     assert tuples_of(matches.select("watch_id", "record_no")) == searched(vendors, records)
 
 
+def test_a_shared_pattern_without_letters_stores_only_its_matches(spark, records, monkeypatch):
+    sizes, hold = [], ScratchFolder.hold
+
+    def count_and_hold(folder, rows):
+        stored = hold(folder, rows)
+        sizes.append(stored.count())
+        return stored
+
+    def unverified_rows(n_vendors: int) -> int:
+        sizes.clear()
+        vendors = [(watch_id, ["_____"]) for watch_id in range(n_vendors)]
+        matches = match_patterns(frame(spark, RECORDS, records), frame(spark, VENDORS, vendors))
+        expected = searched(vendors, records)
+        assert tuples_of(matches.select("watch_id", "record_no")) == expected and sizes[-1] <= len(expected)
+        return sum(sizes[:-1])
+
+    monkeypatch.setattr(ScratchFolder, "hold", count_and_hold)
+    assert unverified_rows(1000) == unverified_rows(1)
+
+
 def test_contained_aliases(spark):
     draw = random.Random(11)
     entities = set(texts(draw, "ab ", 1, 9, 300))

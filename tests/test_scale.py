@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import article, frame, settings, tuples_of, utc
+from tonewatch.operators.dashboard import news_cube
 from tonewatch.operators.metadata import enrich_articles
 from tonewatch.operators.numbering import assign_ids
 from tonewatch.operators.risk import worst_articles
 from tonewatch.operators.screening import find_matches
-from tonewatch.operators.skew import skew_join
+from tonewatch.operators.skew import fan_out_join, skew_join
 from tonewatch.plans import coverage, curation, matching, names, risk, trends
 from tonewatch.plans.shared import JobData
 from tonewatch.sources import schemas
@@ -117,3 +118,18 @@ def test_ids_are_gapless_across_many_ranges(spark):
         numbered = assign_ids(frame(spark, "key bigint", [(key,) for key in keys]), ["key"], "id", start=2**40)
         assert len(numbered.inputFiles()) == 23
         assert tuples_of(numbered) == [(key, number) for number, key in enumerate(sorted(keys), 2**40)]
+
+
+def test_a_key_with_many_rows_on_both_sides_is_joined_in_many_tasks(spark):
+    left = spark.range(50).select(F.when(F.col("id") > 1, 0).otherwise(F.col("id") + 1).alias("key"))
+    right = spark.range(6001).select((F.col("id") == 0).cast("bigint").alias("key"), F.lit("same").alias("value"))
+    with settings(spark, NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "8"}):
+        joined = fan_out_join(left, right, "key", "left")
+        assert tuples_of(joined.groupBy("key", "value").count()) == [(0, "same", 288_000), (1, "same", 1), (2, None, 1)]
+        assert max(n for _, n in tuples_of(joined.groupBy(F.spark_partition_id()).count())) < 96_000
+
+
+def test_the_cube_expands_each_reduced_table_once_and_without_urls(spark, tables):
+    plan = plan_of(news_cube(JobData(spark, tables.folder).news))
+    assert [branch.count("Expand") for branch in plan.split("FileScan")] == [1, 1, 1, 0]
+    assert "document_identifier" not in plan

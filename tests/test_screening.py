@@ -6,7 +6,7 @@ from tests.support import article, assert_same_table, settings, tuples_of, urls_
 from tonewatch.operators.numbering import assign_batches
 from tonewatch.operators.screening import Screening, Wave
 from tonewatch.plans import screening, screening_sql, vendor_files
-from tonewatch.plans.shared import JobData
+from tonewatch.plans.shared import JobData, Stored
 from tonewatch.sources.catalog import load_vendor_csv
 from tonewatch.sources.tables import Store
 
@@ -55,7 +55,7 @@ def test_from_csv_files_through_hand_editing_to_the_news(spark, tmp_path):
         (tmp_path / "edited" / path.name).write_bytes(path.read_bytes().replace(b"blot", b"bolt"))
     load_vendor_csv(spark, str(tmp_path / "edited"), "edited", "vendors")
 
-    news = screening.screen_vendors(spark, data, vendor_table="edited.vendors")
+    news = screening.screen_vendors(spark, data, stored=Stored(vendor_table="edited.vendors"))
     assert tuples_of(news.select("vendor_id", "document_identifier")) == [("007", "u"), ("009", "u")]
 
 

@@ -113,3 +113,17 @@ def test_offline_variants_recover_most_of_the_replies_that_are_withheld(spark, p
     recovered = [(row, truth.variants(row["name_clean"])) for row in rows_of(variants) if row["name_clean"] in withheld]
     for column, share in (("name_lang", 0.8), ("name_translated_noabbr", 0.6)):
         assert sum(row[column] == right[column] for row, right in recovered) >= share * len(recovered) > 0
+
+
+def test_unseen_names_say_whether_they_were_translated(spark, tmp_path):
+    cache = [(f"cementos {name}", f"{name} cement", "es") for name in ("aguila", "quijada", "zorrilla")]
+    cache += [(f"{name} holdings", f"{name} holdings", "en") for name in ("wright", "knight", "thwaite")]
+    names = ["Cementos Quilla", "Whight Holdings Ltd", "Zorrijada", "語"]
+    rows = [(number, None, None, name) for number, name in enumerate(names)]
+    found = translation.translate_unseen_names(spark, write_inputs(tmp_path, translation_cache=cache, vendor_rows=rows))
+    assert tuples_of(found.select("name_clean", "name_translated_noabbr", "name_lang", "status")) == [
+        ("cementos quilla", "quilla cement", "es", "translated"),
+        ("whight holdings ltd", "whight holdings", "en", "english"),
+        ("zorrijada", "zorrijada", "es", "untranslated"),
+        ("語", "語", "auto", "untranslated"),
+    ]

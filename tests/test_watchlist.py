@@ -5,6 +5,7 @@ from collections import defaultdict
 from tests.by_hand import aliases_of
 from tests.support import article, assert_same_rows, tuples_of, write_inputs
 from tonewatch.plans import dashboard, screening, watchlist
+from tonewatch.plans.shared import Stored
 from tonewatch.sources.csv_files import read_csv
 
 
@@ -53,7 +54,7 @@ def test_screening_picks_up_corrected_and_appended_vendors(spark, tmp_path):
     out = str(tmp_path / "out")
     for job in (screening.screen_vendors, watchlist.merge_corrections_into_watchlist, watchlist.append_new_vendors):
         job(spark, data, out)
-    news = screening.screen_pending_vendors(spark, data, out, vendor_table=f"parquet.`{out}/watchlist`")
+    news = screening.screen_pending_vendors(spark, data, out, stored=Stored(vendor_table=f"{out}/watchlist"))
     assert tuples_of(news.select("watch_id", "document_identifier")) == [(1, "acme"), (2, "bolt"), (3, "cog")]
 
 

@@ -5,6 +5,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date, datetime, timezone
 from importlib import import_module
 from typing import get_args
@@ -12,6 +13,7 @@ from typing import get_args
 from pyspark.sql import DataFrame
 
 from tonewatch import plans
+from tonewatch.plans.shared import Stored
 from tonewatch.rules import Rules
 from tonewatch.session import build_session
 from tonewatch.sources.catalog import load_vendor_csv
@@ -50,6 +52,11 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--years", type=int, default=Rules.years, help="how far back news counts")
         command.add_argument("--threshold", type=float, default=Rules.threshold, help="tones below it are negative")
         return
+    if parameter.annotation is Stored:
+        tables = command.add_argument_group("stored tables", inspect.getdoc(Stored))
+        for field in fields(Stored):
+            tables.add_argument(f"--{field.name.replace('_', '-')}", action="store_true" if field.type is bool else None)
+        return
     kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
     required = parameter.default is parameter.empty
     command.add_argument(
@@ -66,6 +73,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, result, master = (options.pop(name) for name in ("job", "result", "master"))
     if "as_of" in options:
         options["rules"] = Rules(*(options.pop(name) for name in ("as_of", "years", "threshold")))
+    if "vendor_table" in options:
+        options["stored"] = Stored(*(options.pop(field.name) for field in fields(Stored)))
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tonewatch").setLevel(logging.INFO)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonewatch.functions.articles import published_at, utc_day
+from tonewatch.functions.text import fingerprint
 from tonewatch.operators.skew import skew_join
 from tonewatch.sources.csv_files import read_csv
 from tonewatch.sources.schemas import columns_of
@@ -28,21 +29,25 @@ def export_report(news: DataFrame, store: Store) -> DataFrame:
 
 
 def news_cube(news: DataFrame) -> DataFrame:
-    """Totals for every subset of source system, year and language; ``rolled_up`` has a bit per omitted one."""
+    """Totals for every subset of source system, year and language; ``rolled_up`` has a bit per omitted one.
+
+    The sums, the vendors and the URLs are each reduced to the three dimensions first, and cubed on their own.
+    """
     dimensions = ["sid", "article_year", "lang"]
-    measures = {
-        "n_rows": F.count("*"),
-        "n_vendors": F.count_distinct("vendor_id"),
-        "n_articles": F.count_distinct("document_identifier"),
-        "avg_tone": F.avg("tone"),
-        "min_tone": F.min("tone"),
-    }
-    return (
-        news.withColumn("article_year", F.year(utc_day(published_at())))
-        .cube(*dimensions)
-        .agg(F.grouping_id().cast("int").alias("rolled_up"), *(value.alias(name) for name, value in measures.items()))
-        .select("rolled_up", *dimensions, *measures)
-    )
+    derived = {"article_year": F.year(utc_day(published_at())), "article": fingerprint("document_identifier")}
+    facts = materialize(news.withColumns(derived).select(*dimensions, "vendor_id", "article", "tone"))
+
+    def cubed(cells: DataFrame, **measures: Column) -> DataFrame:
+        named = (value.alias(name) for name, value in measures.items())
+        return cells.cube(*dimensions).agg(F.grouping_id().cast("int").alias("rolled_up"), *named)
+
+    sums = facts.groupBy(*dimensions).agg(F.count("*").alias("n"), F.sum("tone").alias("sum"), F.min("tone").alias("min"))
+    parts = cubed(sums, n_rows=F.sum("n"), avg_tone=F.sum("sum") / F.sum("n"), min_tone=F.min("min"))
+    for name, column in (("n_vendors", "vendor_id"), ("n_articles", "article")):
+        counts = cubed(facts.select(*dimensions, column).distinct(), **{name: F.count_distinct(column)})
+        parts = parts.unionByName(counts, allowMissingColumns=True)
+    figures = ("n_rows", "n_vendors", "n_articles", "avg_tone", "min_tone")
+    return parts.groupBy("rolled_up", *dimensions).agg(*(F.max(name).alias(name) for name in figures))
 
 
 def language_breakdown(titled_hits: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from tonewatch.functions.aliases import search_keys
 from tonewatch.functions.articles import entities_in, entity_list_id, published_at
 from tonewatch.operators.aliases import row_aliases, vendor_aliases
 from tonewatch.operators.articles import entity_tokens
-from tonewatch.operators.skew import fits_broadcast, skew_join
+from tonewatch.operators.skew import fan_out_join, fits_broadcast, skew_join
 
 
 def match_mentions(articles: DataFrame, vendors: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def with_records(matched_lists: DataFrame, articles: DataFrame) -> DataFrame:
 
 def named_by(tokens: DataFrame, aliases: DataFrame) -> DataFrame:
     """Join rows that have an ``entity`` to the rows whose ``alias`` equals it."""
-    return skew_join(tokens, aliases.withColumnRenamed("alias", "entity"), "entity")
+    return fan_out_join(tokens, aliases.withColumnRenamed("alias", "entity"), "entity")
 
 
 def vendor_mentions(articles: DataFrame, vendors: DataFrame, *keep: Column | str) -> DataFrame:

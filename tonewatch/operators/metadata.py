@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tonewatch.functions.text import or_empty
 from tonewatch.operators.articles import filter_lookback
-from tonewatch.operators.skew import salted_lookup, skew_join
+from tonewatch.operators.skew import fan_out_join, salted_lookup, skew_join
 from tonewatch.rules import Rules
 from tonewatch.sources import schemas
+from tonewatch.sources.scratch import materialize
 from tonewatch.sources.tables import KeyedTable, Store
 
 SIGHTING_COLUMNS = ("seen_at", "title", "lang")
@@ -49,7 +50,7 @@ def enrich_per_sighting(stored: DataFrame, meta: DataFrame, rules: Rules) -> Dat
     stale = old.select("document_identifier").distinct().withColumn("stale", F.lit(True))
     sightings = recent.unionByName(stale, allowMissingColumns=True)
     wanted = skew_join(sightings, stored.select("document_identifier").distinct(), "document_identifier", "left_semi")
-    enriched = skew_join(stored, wanted, "document_identifier", "left").fillna("", ["title", "lang"])
+    enriched = fan_out_join(stored, materialize(wanted), "document_identifier", "left").fillna("", ["title", "lang"])
     return enriched.where(F.col("stale").isNull()).drop("stale")
 
 

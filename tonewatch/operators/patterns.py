@@ -4,21 +4,25 @@ In a pattern '%' stands for any text and '_' for one character, and ';' reaches
 Testing every pattern on every record would be a cross join. Instead, each run of literal characters in
 a pattern must lie within one entry of any list that it matches. So every pattern is anchored to its
 rarest such run, an equi-join finds the lists that have it, and only those are tested in full.
+A pattern whose every run is common, such as '_____', is tested against blocks of lists as they go by.
+Each distinct pattern is handled once, and only matches are stored.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonewatch.functions.aliases import search_keys
 from tonewatch.functions.articles import entity_list_id, entity_text
 from tonewatch.functions.text import escape, grams
 from tonewatch.operators.aliases import row_aliases
 from tonewatch.operators.matching import with_records
-from tonewatch.operators.skew import skew_join
+from tonewatch.operators.skew import fan_out_join, skew_join
+from tonewatch.session import task_count
 from tonewatch.sources.scratch import materialize
 
 # A run is looked up by as much of it as fills one of these widths, which limits the lookups per entry.
 ANCHOR_WIDTHS = (1, 2, 3, 4, 6, 8, 12, 16, 24)
+# An anchor that more than this share of all entries hold narrows too little to be worth a shuffle.
+COMMON_SHARE = 0.01
 
 
 def match_patterns(articles: DataFrame, vendors: DataFrame) -> DataFrame:
@@ -27,24 +31,41 @@ def match_patterns(articles: DataFrame, vendors: DataFrame) -> DataFrame:
     ``pattern_only`` is true if no plain alias of the row names the record.
     """
     aliases = row_aliases(vendors)
-    is_pattern = _is_pattern(F.col("alias"))
+    is_pattern = F.col("alias").rlike("[%_;]")
+    names, patterns = (aliases.where(kind).select("alias").distinct() for kind in (~is_pattern, is_pattern))
     lists = articles.select(entity_list_id().alias("list_id"), entity_text().alias("text"))
     entries = lists.select("list_id", F.explode(F.split("text", ";")).alias("entry"))
 
-    certain = aliases.where(~is_pattern).withColumnRenamed("alias", "entry").withColumn("pattern_only", F.lit(False))
-    possible = _anchored_entries(entries, aliases.where(is_pattern)).withColumn("pattern_only", F.lit(True))
-    candidates = (
-        skew_join(entries, materialize(certain.unionByName(possible)), "entry")
-        .groupBy("watch_id", "list_id")
-        .agg(F.bool_and("pattern_only").alias("pattern_only"))
-    )
-    pairs = with_records(materialize(skew_join(candidates, vendors, "watch_id")), articles)
-    matches = F.exists(search_keys(), lambda alias: _is_pattern(alias) & _matches(alias, _framed(entity_text())))
-    return pairs.where(~F.col("pattern_only") | matches)
-
-
-def _is_pattern(alias: Column) -> Column:
-    return alias.rlike("[%_;]")
+    found = skew_join(entries.withColumnRenamed("entry", "alias"), names, "alias", "left_semi")
+    options = materialize(_anchor_options(patterns))
+    if not options.isEmpty():
+        found = found.unionByName(_pattern_matches(lists.distinct(), entries, options))
+    by_vendor = fan_out_join(found, aliases, "alias").groupBy("watch_id", "list_id")
+    matches = materialize(by_vendor.agg(F.bool_and(is_pattern).alias("pattern_only")))
+    return skew_join(with_records(matches, articles), vendors, "watch_id")
+
+
+def _pattern_matches(lists: DataFrame, entries: DataFrame, options: DataFrame) -> DataFrame:
+    """Each ``list_id`` with the patterns (``alias``) that match it. The full test is the condition of a join."""
+    holders = _anchor_holders(entries, options)
+    frequencies = holders.groupBy("anchor").agg(F.sum("share").alias("share"))
+    rarest = F.min(F.struct("share", "anchor")).alias("rarest")
+    rated = skew_join(options, frequencies, "anchor", "left").fillna(0, "share")
+    anchored = materialize(rated.groupBy("alias").agg(rarest).select("alias", "rarest.*"))
+    common, rare = anchored.where(F.col("share") > COMMON_SHARE), anchored.where(F.col("share") <= COMMON_SHARE)
+
+    suspects = skew_join(holders, rare.drop("share"), "anchor").select("entry", "alias")
+    candidates = skew_join(entries, suspects, "entry").select("list_id", "alias").distinct()
+    is_match = _matches(F.col("alias"), _framed("text"))
+    found = skew_join(candidates, lists, "list_id").where(is_match).select("list_id", "alias")
+    if common.isEmpty():
+        return found
+
+    n_blocks = task_count(lists.sparkSession)
+    blocks = lists.withColumn("block", F.pmod(F.hash("list_id"), F.lit(n_blocks)))
+    copies = common.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    searched = skew_join(blocks, copies, "block").where(F.contains(_framed("text"), "anchor") & is_match)
+    return found.union(searched.select("list_id", "alias"))
 
 
 def _framed(text: Column | str) -> Column:
@@ -58,21 +79,15 @@ def _matches(pattern: Column, text: Column) -> Column:
     return F.regexp_like(text, regex)
 
 
-def _anchored_entries(entries: DataFrame, patterns: DataFrame) -> DataFrame:
-    """For the ``watch_id`` of each pattern, the distinct values of ``entry`` that hold its rarest anchor."""
-    options = materialize(_anchor_options(patterns))
+def _anchor_holders(entries: DataFrame, options: DataFrame) -> DataFrame:
+    """For each ``anchor``, the distinct values of ``entry`` that hold it, and their ``share`` of all entries."""
     # At most three sides times the number of widths.
     shapes = options.select("side", F.length("anchor")).distinct().collect()
-    if not shapes:
-        return options.select("watch_id", F.col("anchor").alias("entry"))
-    vocabulary = entries.groupBy("entry").agg(F.count("*").alias("n_records")).withColumn("framed", _framed("entry"))
-    offered = vocabulary.select("entry", "n_records", F.explode(_anchors_in("framed", shapes)).alias("anchor"))
-    holders = materialize(skew_join(offered, options.select("anchor").distinct(), "anchor", "left_semi"))
-
-    frequencies = holders.groupBy("anchor").agg(F.sum("n_records").alias("frequency"))
-    rated = skew_join(options, frequencies, "anchor", "left").fillna(0, "frequency")
-    rarest = rated.groupBy("watch_id", "alias").agg(F.min(F.struct("frequency", "anchor"))["anchor"].alias("anchor"))
-    return skew_join(holders, rarest, "anchor").select("watch_id", "entry")
+    counts = entries.groupBy("entry").count()
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    vocabulary = counts.withColumns({"share": share, "framed": _framed("entry")})
+    offered = vocabulary.select("entry", "share", F.explode(_anchors_in("framed", shapes)).alias("anchor"))
+    return materialize(skew_join(offered, options.select("anchor").distinct(), "anchor", "left_semi"))
 
 
 def _anchor_options(patterns: DataFrame) -> DataFrame:
@@ -88,7 +103,7 @@ def _anchor_options(patterns: DataFrame) -> DataFrame:
     side = F.when(run.startswith(";"), "start").when(run.endswith(";"), "end").when(is_longest, "inside")
     anchor = F.when(side == "end", F.right(run, width)).otherwise(F.left(run, width))
     runs = split.withColumn("run", F.explode("runs"))
-    return runs.select("watch_id", "alias", side.alias("side"), anchor.alias("anchor")).dropna()
+    return runs.select("alias", side.alias("side"), anchor.alias("anchor")).dropna()
 
 
 def _anchors_in(framed_entry: str, shapes: list[tuple[str, int]]) -> Column:

@@ -27,8 +27,8 @@ def hits_of_news(news: DataFrame) -> DataFrame:
     """The hits in a stored news table, with their ``title``."""
     return (
         news.where(F.col("vendor_id").isNotNull())
-        .groupBy("vendor_id", "document_identifier", "title")
-        .agg(F.min("tone").alias("tone"), F.max(published_at()).alias("published_at"))
+        .groupBy("vendor_id", "document_identifier")
+        .agg(F.min("tone").alias("tone"), F.max(published_at()).alias("published_at"), F.max("title").alias("title"))
     )
 
 

@@ -39,6 +39,25 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     return left.join(right.withColumnsRenamed(twins), F.expr(equal), how).drop(*twins.values())
 
 
+def fan_out_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left join in which a key may have many rows on both sides.
+
+    Adaptive execution splits by input size, and so misses a key whose output is huge. If the right side has keys
+    with very many rows, they are cut into slices, and each slice meets its own copy of the left rows.
+    """
+    sizes = right.dropna(subset=key).groupBy(key).agg(F.ceil(F.count("*") / SLICE_MEMBERS).alias("slices"))
+    crowded = sizes.where(F.col("slices") > 1)
+    if will_be_broadcast(right) or crowded.isEmpty():
+        return skew_join(left, right, key, how)
+    crowded, slices = materialize(crowded), F.coalesce("slices", F.lit(1))
+    # The salts are stored so that a retried task cannot change them.
+    salt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), slices)
+    sliced = materialize(skew_join(right, crowded, key, "left").withColumn("salt", salt).drop("slices"))
+    copies = skew_join(left, crowded, key, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), slices - 1)))
+    joined = skew_join(copies, sliced.withColumn("is_match", F.lit(True)), [key, "salt"], how)
+    return joined.where(F.col("is_match") | F.isnull("slices")).drop("slices", "salt", "is_match")
+
+
 def salted_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Left-join rows to a table with one row per text key, spreading any hot key.
 

@@ -3,5 +3,5 @@
 A job is a function of a session and the folder that holds the input tables, and returns its result
 as a DataFrame. Jobs that store tables also take ``out_dir``; without it their tables go to scratch
 space and last as long as the application. Jobs that depend on the date or on what counts as
-negative take ``rules``.
+negative take ``rules``, and those that can go on from the tables of earlier jobs take ``stored``.
 """

@@ -5,35 +5,43 @@ from pyspark.sql import DataFrame, SparkSession
 from tonewatch.operators import dashboard, risk
 from tonewatch.operators.aliases import add_aliases, build_aliases
 from tonewatch.operators.metadata import enrich_articles
-from tonewatch.operators.screening import Screening, screen
+from tonewatch.operators.screening import Screening
 from tonewatch.plans.feed import build_negative_news
 from tonewatch.plans.names import prepare_reviewed_vendors
-from tonewatch.plans.shared import JobData
+from tonewatch.plans.shared import JobData, Stored
 from tonewatch.rules import Rules
+from tonewatch.sources.scratch import releasing_scratch
 from tonewatch.sources.tables import Store
 
 
+@releasing_scratch()
 def export_news_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = Rules()
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = Rules(), stored: Stored = Stored()
 ) -> DataFrame:
     """Export the news as flat nine-column CSV, replacing an earlier export, and return it as read back."""
-    data = JobData(spark, data_dir, rules)
-    return dashboard.export_report(screen(data.vendors, data.negative_news, data.titles), Store(spark, out_dir))
+    data = JobData(spark, data_dir, rules, stored)
+    return dashboard.export_report(data.news, Store(spark, out_dir))
 
 
-def dashboard_cube(spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = Rules()) -> DataFrame:
+@releasing_scratch()
+def dashboard_cube(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = Rules(), stored: Stored = Stored()
+) -> DataFrame:
     """Store the news totals for every combination of source system, year and language."""
-    data = JobData(spark, data_dir, rules)
-    cube = dashboard.news_cube(screen(data.vendors, data.negative_news, data.titles))
+    data = JobData(spark, data_dir, rules, stored)
+    cube = dashboard.news_cube(data.news)
     return Store(spark, out_dir).save("dashboard_summary", cube)
 
 
-def vendor_language_coverage(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
+def vendor_language_coverage(
+    spark: SparkSession, data_dir: str, rules: Rules = Rules(), stored: Stored = Stored()
+) -> DataFrame:
     """Break each vendor's negative news down by language, to show what an English-only search would miss."""
-    data = JobData(spark, data_dir, rules)
+    data = JobData(spark, data_dir, rules, stored)
     return dashboard.language_breakdown(enrich_articles(data.hits, data.titles))
 
 
+@releasing_scratch()
 def vendor_list_to_risk_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = Rules()
 ) -> DataFrame:

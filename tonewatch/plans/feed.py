@@ -14,7 +14,7 @@ from tonewatch.operators.sketches import tone_quantiles
 from tonewatch.plans.shared import JobData
 from tonewatch.rules import Rules
 from tonewatch.sources import schemas
-from tonewatch.sources.scratch import materialize
+from tonewatch.sources.scratch import materialize, releasing_scratch
 from tonewatch.sources.tables import Store
 
 
@@ -46,6 +46,7 @@ def ingest_feed_day(spark: SparkSession, data_dir: str, out_dir: str, day: date)
     return landed.daily_counts(start=day)
 
 
+@releasing_scratch()
 def roll_negative_news_window(
     spark: SparkSession,
     data_dir: str,
@@ -58,7 +59,8 @@ def roll_negative_news_window(
     The table remembers the day that it has reached. If it is missing, it is first built as it stood on the day
     ``since``. Returns what this run changed in each load month.
     """
-    feed, window = JobData(spark, data_dir).news_articles, NegativeWindow(Store(spark, out_dir))
+    feed, store = JobData(spark, data_dir).news_articles, Store(spark, out_dir)
+    window = NegativeWindow(store)
     window.build(feed, replace(rules, as_of=min(since, rules.as_of)))
 
     def monthly(total: str) -> DataFrame:
@@ -71,7 +73,8 @@ def roll_negative_news_window(
     n_expired = F.col("n_before_old") - F.col("n_after_old")
     n_added = F.col("n_after") - F.col("n_before") + n_expired
     movement = before.join(monthly("n_after"), "load_month", "full").fillna(0)
-    return movement.select("load_month", "n_before", n_expired.alias("n_expired"), n_added.alias("n_added"), "n_after")
+    figures = "n_before", n_expired.alias("n_expired"), n_added.alias("n_added"), "n_after"
+    return store.report("window_movement", movement.select("load_month", *figures))
 
 
 def merge_article_meta(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

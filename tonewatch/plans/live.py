@@ -6,9 +6,10 @@ such as '5 minutes', it keeps running. Its progress is saved in ``out_dir``.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tonewatch.plans.shared import JobData
+from tonewatch.plans.shared import JobData, Stored
 from tonewatch.rules import Rules
 from tonewatch.sources import schemas
+from tonewatch.sources.scratch import releasing_scratch
 from tonewatch.sources.tables import Store
 from tonewatch.streaming import articles, vendors
 from tonewatch.streaming.base import Stream, read_inbox
@@ -38,35 +39,62 @@ def follow_enriched_news(
     return _run(articles.enriched_news(feed, meta, Store(spark, out_dir), rules), interval)
 
 
+@releasing_scratch()
 def follow_vendor_alerts(
-    spark: SparkSession, data_dir: str, inbox: str, out_dir: str, rules: Rules = Rules(), interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    inbox: str,
+    out_dir: str,
+    rules: Rules = Rules(),
+    interval: str | None = None,
+    stored: Stored = Stored(),
 ) -> DataFrame:
     """Raise exactly one alert when a negative article names a watched vendor."""
-    feed = read_inbox(spark, inbox, schemas.NEWS_ARTICLES)
-    return _run(articles.vendor_alerts(feed, JobData(spark, data_dir).vendors, Store(spark, out_dir), rules), interval)
+    data, feed = JobData(spark, data_dir, rules, stored), read_inbox(spark, inbox, schemas.NEWS_ARTICLES)
+    return _run(articles.vendor_alerts(feed, data.vendors, Store(spark, out_dir), rules), interval)
 
 
+@releasing_scratch()
 def follow_daily_tone(
-    spark: SparkSession, data_dir: str, inbox: str, out_dir: str, rules: Rules = Rules(), interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    inbox: str,
+    out_dir: str,
+    rules: Rules = Rules(),
+    interval: str | None = None,
+    stored: Stored = Stored(),
 ) -> DataFrame:
     """Keep each vendor's daily mention counts and tone, correcting past days when late articles arrive."""
-    feed = read_inbox(spark, inbox, schemas.NEWS_ARTICLES)
-    return _run(articles.daily_tone(feed, JobData(spark, data_dir).vendors, Store(spark, out_dir), rules), interval)
+    data, feed = JobData(spark, data_dir, rules, stored), read_inbox(spark, inbox, schemas.NEWS_ARTICLES)
+    return _run(articles.daily_tone(feed, data.vendors, Store(spark, out_dir), rules), interval)
 
 
+@releasing_scratch()
 def follow_vendor_risk(
-    spark: SparkSession, data_dir: str, inbox: str, out_dir: str, rules: Rules = Rules(), interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    inbox: str,
+    out_dir: str,
+    rules: Rules = Rules(),
+    interval: str | None = None,
+    stored: Stored = Stored(),
 ) -> DataFrame:
     """Keep the vendor risk scores current as articles arrive."""
-    feed = read_inbox(spark, inbox, schemas.NEWS_ARTICLES)
-    return _run(articles.vendor_risk(feed, JobData(spark, data_dir).vendors, Store(spark, out_dir), rules), interval)
+    data, feed = JobData(spark, data_dir, rules, stored), read_inbox(spark, inbox, schemas.NEWS_ARTICLES)
+    return _run(articles.vendor_risk(feed, data.vendors, Store(spark, out_dir), rules), interval)
 
 
 def follow_vendor_files(
-    spark: SparkSession, data_dir: str, inbox: str, out_dir: str, rules: Rules = Rules(), interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    inbox: str,
+    out_dir: str,
+    rules: Rules = Rules(),
+    interval: str | None = None,
+    stored: Stored = Stored(),
 ) -> DataFrame:
     """Prepare each vendor file as it arrives and screen it against the stored negative news."""
-    data, files = JobData(spark, data_dir, rules), read_inbox(spark, inbox, schemas.VENDOR_FILES)
+    data, files = JobData(spark, data_dir, rules, stored), read_inbox(spark, inbox, schemas.VENDOR_FILES)
     stream = vendors.new_vendor_screening(
         files, data.read_negative_news, data.translations, data.spellings(), Store(spark, out_dir), rules
     )

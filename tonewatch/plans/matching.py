@@ -11,13 +11,15 @@ from tonewatch.operators.matching import match_mentions
 from tonewatch.operators.metadata import enrich_articles
 from tonewatch.operators.namesakes import judge_mentions
 from tonewatch.operators.patterns import match_patterns
-from tonewatch.plans.shared import JobData
+from tonewatch.plans.shared import JobData, Stored
 from tonewatch.rules import Rules
 
 
-def match_all_mentions(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
+def match_all_mentions(
+    spark: SparkSession, data_dir: str, rules: Rules = Rules(), stored: Stored = Stored()
+) -> DataFrame:
     """Find every record that names a vendor, whatever its tone or age, and label its sentiment."""
-    data = JobData(spark, data_dir, rules)
+    data = JobData(spark, data_dir, rules, stored)
     articles = filter_has_url(data.toned_articles).withColumn("named", entities_in())
     matched = F.sort_array(F.filter(search_keys(), lambda key: F.array_contains("named", key))).alias("matched_aliases")
     mentions = match_mentions(articles, data.vendors.drop("sid"))
@@ -25,9 +27,11 @@ def match_all_mentions(spark: SparkSession, data_dir: str, rules: Rules = Rules(
     return label_sentiment(found, rules)
 
 
-def match_wildcard_aliases(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
+def match_wildcard_aliases(
+    spark: SparkSession, data_dir: str, rules: Rules = Rules(), stored: Stored = Stored()
+) -> DataFrame:
     """Screen with aliases read as patterns, and show which articles only a pattern finds."""
-    data = JobData(spark, data_dir, rules)
+    data = JobData(spark, data_dir, rules, stored)
     return (
         match_patterns(data.negative_news, data.vendors)
         .groupBy("watch_id", "document_identifier")
@@ -35,30 +39,38 @@ def match_wildcard_aliases(spark: SparkSession, data_dir: str, rules: Rules = Ru
     )
 
 
-def match_normalized_entities(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
+def match_normalized_entities(
+    spark: SparkSession, data_dir: str, rules: Rules = Rules(), stored: Stored = Stored()
+) -> DataFrame:
     """Recover mentions lost to accents, padding or legal forms, by standardising entities like vendor names."""
-    data = JobData(spark, data_dir, rules)
+    data = JobData(spark, data_dir, rules, stored)
     pairs = near_matches.normalized_matches(entity_coverage(data.negative_news), data.vendors, data.spellings())
     return pairs.select("watch_id", "entity", "entity_noabbr", "n_articles", "min_tone")
 
 
-def match_misspelt_entities(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
+def match_misspelt_entities(
+    spark: SparkSession, data_dir: str, rules: Rules = Rules(), stored: Stored = Stored()
+) -> DataFrame:
     """Find entities in the negative news that are one typing error away from a vendor's name."""
-    data = JobData(spark, data_dir, rules)
+    data = JobData(spark, data_dir, rules, stored)
     pairs = near_matches.misspelt_matches(entity_coverage(data.negative_news), data.vendors)
     return pairs.select("watch_id", "entity", "nearest_alias", "n_articles")
 
 
-def match_contained_aliases(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
+def match_contained_aliases(
+    spark: SparkSession, data_dir: str, rules: Rules = Rules(), stored: Stored = Stored()
+) -> DataFrame:
     """Find longer names that contain a vendor's name as whole words, such as its subsidiaries and unions."""
-    data = JobData(spark, data_dir, rules)
+    data = JobData(spark, data_dir, rules, stored)
     pairs = near_matches.contained_matches(entity_coverage(data.negative_news), data.vendors)
     return pairs.select("watch_id", "entity", "contained_alias", "n_articles")
 
 
-def disambiguate_namesakes(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
+def disambiguate_namesakes(
+    spark: SparkSession, data_dir: str, rules: Rules = Rules(), stored: Stored = Stored()
+) -> DataFrame:
     """Decide from an article's other entities and its title whether a matched name means the vendor."""
-    data = JobData(spark, data_dir, rules)
+    data = JobData(spark, data_dir, rules, stored)
     articles = data.negative_news.select("document_identifier", "persons", "organizations")
     judged = judge_mentions(enrich_articles(articles, data.titles), data.vendors)
     return judged.select(

@@ -6,7 +6,7 @@ from tonewatch.operators import names
 from tonewatch.operators.corrections import apply_corrections
 from tonewatch.operators.numbering import assign_ids
 from tonewatch.plans.shared import JobData
-from tonewatch.sources.scratch import staged
+from tonewatch.sources.scratch import releasing_scratch, staged
 from tonewatch.sources.tables import Store
 
 
@@ -33,6 +33,7 @@ def vendor_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return variants.select("row_no", "vendor_name", *names.DERIVED_COLUMNS)
 
 
+@releasing_scratch()
 def apply_name_corrections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace misspelt clean names with the hand-entered corrections, and report those that conflict."""
     data = JobData(spark, data_dir)
@@ -40,6 +41,7 @@ def apply_name_corrections(spark: SparkSession, data_dir: str, out_dir: str | No
     return corrected.select("row_no", "vendor_id", "name_clean", "status")
 
 
+@releasing_scratch()
 def prepare_reviewed_vendors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the vendor table from raw rows and corrections: name variants, no blank names, gapless numbers."""
     data, store = JobData(spark, data_dir), Store(spark, out_dir)

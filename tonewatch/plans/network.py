@@ -3,33 +3,41 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tonewatch.operators import network
-from tonewatch.plans.shared import JobData
+from tonewatch.plans.shared import JobData, Stored
 from tonewatch.rules import Rules
 
 
-def vendor_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def vendor_alias_groups(spark: SparkSession, data_dir: str, stored: Stored = Stored()) -> DataFrame:
     """Resolve vendor rows that share codes or names, directly or through others, into one party each."""
-    return network.alias_groups(JobData(spark, data_dir).vendors)
+    return network.alias_groups(JobData(spark, data_dir, stored=stored).vendors)
 
 
-def party_risk_scores(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
+def party_risk_scores(
+    spark: SparkSession, data_dir: str, rules: Rules = Rules(), stored: Stored = Stored()
+) -> DataFrame:
     """Score whole parties, so that a firm's risk is not split over its codes and former names or lost without one."""
-    data = JobData(spark, data_dir, rules)
+    data = JobData(spark, data_dir, rules, stored)
     return network.party_risk(data.negative_news, data.vendors)
 
 
-def vendor_co_mentions(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
+def vendor_co_mentions(
+    spark: SparkSession, data_dir: str, rules: Rules = Rules(), stored: Stored = Stored()
+) -> DataFrame:
     """Find the pairs of vendors that at least two negative articles name together."""
-    return network.co_mentions(JobData(spark, data_dir, rules).hits)
+    return network.co_mentions(JobData(spark, data_dir, rules, stored).hits)
 
 
-def vendor_exposure_hops(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
+def vendor_exposure_hops(
+    spark: SparkSession, data_dir: str, rules: Rules = Rules(), stored: Stored = Stored()
+) -> DataFrame:
     """Find how closely each vendor is tied to the twenty riskiest through shared negative articles."""
-    data = JobData(spark, data_dir, rules)
+    data = JobData(spark, data_dir, rules, stored)
     return network.exposure_hops(data.hits, data.vendors)
 
 
-def propagate_vendor_risk(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
+def propagate_vendor_risk(
+    spark: SparkSession, data_dir: str, rules: Rules = Rules(), stored: Stored = Stored()
+) -> DataFrame:
     """Spread risk over the network of vendors named together, to reveal risk by association."""
-    data = JobData(spark, data_dir, rules)
+    data = JobData(spark, data_dir, rules, stored)
     return network.propagated_risk(data.hits, data.vendors)

@@ -8,61 +8,78 @@ from tonewatch.operators.entities import associated_persons
 from tonewatch.operators.matching import vendor_hits
 from tonewatch.operators.metadata import enrich_articles
 from tonewatch.operators.sketches import combined_reach, yearly_reach
-from tonewatch.plans.shared import JobData
+from tonewatch.plans.shared import JobData, Stored
 from tonewatch.rules import Rules
+from tonewatch.sources.scratch import releasing_scratch
 from tonewatch.sources.tables import Store
 
 
+@releasing_scratch()
 def vendor_risk_scores(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = Rules()
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = Rules(), stored: Stored = Stored()
 ) -> DataFrame:
     """Score every vendor by how often and how negatively the news names it, and store the risk table."""
-    data = JobData(spark, data_dir, rules)
+    data = JobData(spark, data_dir, rules, stored)
     return Store(spark, out_dir).save("vendor_risk", risk.vendor_risk(data.hits, data.vendors))
 
 
-def top_risk_vendors(spark: SparkSession, data_dir: str, rules: Rules = Rules(), limit: int = 20) -> DataFrame:
+def top_risk_vendors(
+    spark: SparkSession, data_dir: str, rules: Rules = Rules(), limit: int = 20, stored: Stored = Stored()
+) -> DataFrame:
     """Surface the most suspicious vendors."""
-    data = JobData(spark, data_dir, rules)
+    data = JobData(spark, data_dir, rules, stored)
     named = risk.with_display_names(risk.riskiest(data.hits, limit), data.watchlist)
     return named.select("risk_rank", "vendor_id", "vendor_name", "n_articles", "risk_score")
 
 
-def vendor_sentiment_mix(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
+def vendor_sentiment_mix(
+    spark: SparkSession, data_dir: str, rules: Rules = Rules(), stored: Stored = Stored()
+) -> DataFrame:
     """Show each vendor's balance of recent positive, neutral and negative articles."""
-    data = JobData(spark, data_dir, rules)
+    data = JobData(spark, data_dir, rules, stored)
     recent = filter_has_url(filter_lookback(data.toned_articles, rules))
     return risk.sentiment_mix(vendor_hits(recent, data.vendors), data.vendors, rules)
 
 
-def vendor_worst_articles(spark: SparkSession, data_dir: str, rules: Rules = Rules(), limit: int = 5) -> DataFrame:
+def vendor_worst_articles(
+    spark: SparkSession, data_dir: str, rules: Rules = Rules(), limit: int = 5, stored: Stored = Stored()
+) -> DataFrame:
     """List each vendor's most negative articles, with their titles."""
-    data = JobData(spark, data_dir, rules)
+    data = JobData(spark, data_dir, rules, stored)
     worst = enrich_articles(risk.worst_articles(data.hits, limit), data.titles)
     return worst.select("vendor_id", "article_rank", "document_identifier", "tone", "published_at", "title", "lang")
 
 
-def vendor_story_counts(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
+def vendor_story_counts(
+    spark: SparkSession, data_dir: str, rules: Rules = Rules(), stored: Stored = Stored()
+) -> DataFrame:
     """Count and score each vendor's negative stories once, however many outlets reprint them."""
-    data = JobData(spark, data_dir, rules)
+    data = JobData(spark, data_dir, rules, stored)
     return risk.story_counts(enrich_articles(data.hits, data.titles))
 
 
-def outlet_adjusted_tone(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
+def outlet_adjusted_tone(
+    spark: SparkSession, data_dir: str, rules: Rules = Rules(), stored: Stored = Stored()
+) -> DataFrame:
     """Set each vendor's negative coverage against the usual tone of the outlets that published it."""
-    data = JobData(spark, data_dir, rules)
+    data = JobData(spark, data_dir, rules, stored)
     return risk.tone_against_outlets(filter_lookback(data.toned_articles, rules), data.vendors, rules)
 
 
-def vendor_associated_persons(spark: SparkSession, data_dir: str, rules: Rules = Rules(), limit: int = 5) -> DataFrame:
+def vendor_associated_persons(
+    spark: SparkSession, data_dir: str, rules: Rules = Rules(), limit: int = 5, stored: Stored = Stored()
+) -> DataFrame:
     """Name the people who appear most often in each vendor's negative news."""
-    data = JobData(spark, data_dir, rules)
+    data = JobData(spark, data_dir, rules, stored)
     persons = associated_persons(data.negative_news, data.vendors, limit)
     return persons.select("vendor_id", "person_rank", "person", "n_articles")
 
 
-def approx_vendor_reach(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+@releasing_scratch()
+def approx_vendor_reach(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, stored: Stored = Stored()
+) -> DataFrame:
     """Estimate each vendor's distinct articles and outlets from stored yearly sketches."""
-    data = JobData(spark, data_dir)
+    data = JobData(spark, data_dir, stored=stored)
     summaries = yearly_reach(filter_has_url(data.news_articles), data.vendors)
     return combined_reach(Store(spark, out_dir).save("vendor_reach_sketches", summaries))

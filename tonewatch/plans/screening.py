@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonewatch.operators.aliases import build_aliases, escape_aliases
+from tonewatch.operators.aliases import escape_aliases
 from tonewatch.operators.metadata import enrich_per_sighting
 from tonewatch.operators.numbering import assign_batches, require_unique_ids
 from tonewatch.operators.patterns import match_patterns
@@ -18,41 +18,38 @@ from tonewatch.operators.screening import (
     next_batch,
     progress,
 )
-from tonewatch.plans.shared import JobData
+from tonewatch.plans.shared import JobData, Stored
 from tonewatch.plans.watchlist import mark_changed, watchlist_changes
 from tonewatch.rules import Rules
 from tonewatch.sources import schemas
-from tonewatch.sources.scratch import materialize, staged
+from tonewatch.sources.scratch import materialize, releasing_scratch, staged
 from tonewatch.sources.tables import Store
 
 
+@releasing_scratch()
 def screen_vendors(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    rules: Rules = Rules(),
-    vendor_table: str | None = None,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = Rules(), stored: Stored = Stored()
 ) -> DataFrame:
     """Rebuild the news table: every recent negative article that names each vendor, with title and language.
 
-    The vendors are the input watchlist, or the catalog table that ``vendor_table`` names. Null or repeated
-    ids are refused. Every vendor row is logged, whether it matched or not.
+    Null or repeated ids are refused. Every vendor row is logged, whether it matched or not.
     """
-    data = JobData(spark, data_dir, rules, vendor_table)
+    data = JobData(spark, data_dir, rules, stored)
     screening = Screening(Store(spark, out_dir))
     screening.refresh(data.vendors, data.negative_news, data.titles)
     return screening.read_news().drop("watch_id")
 
 
+@releasing_scratch()
 def screen_vendors_literal(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = Rules()
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = Rules(), stored: Stored = Stored()
 ) -> DataFrame:
     """Rebuild the news table by the rules of a plain SQL LIKE search, for comparison with such a report.
 
     Aliases are patterns and are stored escaped, a record with either entity list null never matches, and a
     match is repeated for every recent sighting of its URL or dropped if there are only old ones.
     """
-    data, store = JobData(spark, data_dir, rules), Store(spark, out_dir)
+    data, store = JobData(spark, data_dir, rules, stored), Store(spark, out_dir)
     require_unique_ids(data.watchlist, "watch_id")
     screening = Screening(store)
     screening.reset()
@@ -66,18 +63,15 @@ def screen_vendors_literal(
     return screening.read_news().drop("watch_id")
 
 
+@releasing_scratch()
 def screen_pending_vendors(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    rules: Rules = Rules(),
-    vendor_table: str | None = None,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = Rules(), stored: Stored = Stored()
 ) -> DataFrame:
     """Resume an interrupted screening: append the news of the vendors missing from the log, then log them.
 
     The stored log starts as a copy of the input. The job ends with a second run, which must find nothing to do.
     """
-    data = JobData(spark, data_dir, rules, vendor_table)
+    data = JobData(spark, data_dir, rules, stored)
     screening = Screening(Store(spark, out_dir))
     screening.adopt_log(data.screened_log)
     screening.resume(data.vendors, data.negative_news, data.titles)
@@ -86,15 +80,21 @@ def screen_pending_vendors(
     return screening.read_news()
 
 
+@releasing_scratch()
 def screen_batches_with_restart(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = Rules(), waves: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    rules: Rules = Rules(),
+    waves: int = 2,
+    stored: Stored = Stored(),
 ) -> DataFrame:
     """Screen the list in logged batches, as a recovery drill: stop at the worst moment and restart from the tables.
 
     The first wave's news is stored but not logged. Each of the ``waves`` takes one pass over the negative
     news. Returns what the tables hold for each vendor row, which shows that nothing was lost or doubled.
     """
-    data, store = JobData(spark, data_dir, rules), Store(spark, out_dir)
+    data, store = JobData(spark, data_dir, rules, stored), Store(spark, out_dir)
     require_unique_ids(data.watchlist, "watch_id")
     vendors = assign_batches(data.vendors, ["watch_id"], BATCH_SIZE)
     batches = max(1, math.ceil(vendors.count() / BATCH_SIZE / waves))
@@ -110,36 +110,38 @@ def screen_batches_with_restart(
     return restarted.holdings(vendors.select("watch_id", "batch_no"))
 
 
+@releasing_scratch()
 def rescreen_corrected_vendors(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = Rules()
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = Rules(), stored: Stored = Stored()
 ) -> DataFrame:
     """Replace the stored news of the vendors whose names were corrected, and leave all other news alone.
 
     Vendors that have not been screened yet are screened first. Returns each row's gains and losses.
     """
-    data, store = JobData(spark, data_dir, rules), Store(spark, out_dir)
+    data, store = JobData(spark, data_dir, rules, stored), Store(spark, out_dir)
     screening = Screening(store)
     screening.resume(data.vendors, data.negative_news, data.titles)
 
     changes = watchlist_changes(data.watchlist, data, store)
     before = materialize(news_counts(screening.read_news(), changes))
     screening.reopen(changes)
-    screening.resume(build_aliases(changes), data.negative_news, data.titles)
+    screening.resume(data.with_aliases(changes), data.negative_news, data.titles)
 
     difference = news_difference(before, news_counts(screening.read_news(), changes))
-    return mark_changed(data.watchlist.select("watch_id"), changes).join(difference, "watch_id", "left").fillna(0)
+    rows = mark_changed(data.watchlist.select("watch_id"), changes)
+    return store.report("rescreening", rows.join(difference, "watch_id", "left").fillna(0))
 
 
-def screening_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+def screening_progress(spark: SparkSession, data_dir: str, stored: Stored = Stored()) -> DataFrame:
     """Count the vendors still to be screened, and reconcile the log with the watchlist."""
-    data = JobData(spark, data_dir)
+    data = JobData(spark, data_dir, stored=stored)
     return progress(data.watchlist, data.screened_log)
 
 
 def next_vendor_batch(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, size: int = BATCH_SIZE
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, size: int = BATCH_SIZE, stored: Stored = Stored()
 ) -> DataFrame:
     """Store the next unscreened vendors, with their aliases, as the batch table."""
-    data = JobData(spark, data_dir)
+    data = JobData(spark, data_dir, stored=stored)
     batch = next_batch(data.watchlist, data.screened_log, size)
     return Store(spark, out_dir).save("vendor_batch", build_aliases(batch))

@@ -5,26 +5,47 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from tonewatch.operators.aliases import build_aliases
-from tonewatch.operators.articles import negative_records, parse_tone
+from tonewatch.operators.aliases import add_aliases, build_aliases
+from tonewatch.operators.articles import filter_lookback, filter_negative_tone, negative_records, parse_tone
 from tonewatch.operators.corrections import refused_corrections, settle_corrections
 from tonewatch.operators.matching import vendor_hits
 from tonewatch.operators.metadata import recent_titles
 from tonewatch.operators.names import clean_names
+from tonewatch.operators.risk import hits_of_news
+from tonewatch.operators.screening import screen
 from tonewatch.operators.translation import known_translations
 from tonewatch.rules import Rules
-from tonewatch.sources.catalog import read_watchlist
+from tonewatch.sources.catalog import read_table, read_watchlist
 from tonewatch.sources.inputs import Inputs
-from tonewatch.sources.scratch import materialize
 from tonewatch.sources.tables import Store
 
 
+@dataclass(frozen=True)
+class Stored:
+    """Tables that earlier jobs have stored, to work from in place of the inputs. Each is a folder or a catalog name.
+
+    ``vendor_table`` stands for the watchlist, ``negative_table`` for filtering the feed, ``meta_table`` for the
+    metadata feed, and ``news_table`` for screening itself. ``extra_aliases`` adds the hand-entered names to the search.
+    """
+
+    vendor_table: str | None = None
+    negative_table: str | None = None
+    meta_table: str | None = None
+    news_table: str | None = None
+    extra_aliases: bool = False
+
+
 @dataclass(frozen=True)
 class JobData(Inputs):
-    """``vendor_table`` names a table to take the vendors from instead of the input watchlist."""
+    """Each view comes from a ``stored`` table if one is named for it, and is otherwise derived from the inputs."""
 
     rules: Rules = Rules()
-    vendor_table: str | None = None
+    stored: Stored = Stored()
+
+    @cached_property
+    def watchlist(self) -> DataFrame:
+        table = self.stored.vendor_table
+        return read_watchlist(self.spark, table) if table else super().watchlist
 
     @cached_property
     def toned_articles(self) -> DataFrame:
@@ -38,21 +59,37 @@ class JobData(Inputs):
 
     def read_negative_news(self) -> DataFrame:
         """The recent negative records in the files that are there now."""
-        return negative_records(self.news_articles, self.rules)
+        if not self.stored.negative_table:
+            return negative_records(self.news_articles, self.rules)
+        records = filter_negative_tone(read_table(self.spark, self.stored.negative_table), self.rules)
+        return filter_lookback(records, self.rules) if "partition_time" in records.columns else records
 
     @cached_property
     def titles(self) -> DataFrame:
         """The current title and language of each recently seen URL."""
-        return recent_titles(self.article_meta, self.rules)
+        table = self.stored.meta_table
+        return recent_titles(read_table(self.spark, table) if table else self.article_meta, self.rules)
 
     @cached_property
     def vendors(self) -> DataFrame:
         """The vendor rows with their aliases."""
-        return build_aliases(read_watchlist(self.spark, self.vendor_table) if self.vendor_table else self.watchlist)
+        return self.with_aliases(self.watchlist)
+
+    def with_aliases(self, watchlist: DataFrame) -> DataFrame:
+        vendors = build_aliases(watchlist)
+        return add_aliases(vendors, self.extra_aliases).drop("n_added") if self.stored.extra_aliases else vendors
+
+    @cached_property
+    def news(self) -> DataFrame:
+        """One row per vendor row and recent negative record that names it, with title and language."""
+        table = self.stored.news_table
+        return read_table(self.spark, table) if table else screen(self.vendors, self.negative_news, self.titles)
 
     @cached_property
     def hits(self) -> DataFrame:
         """One row per vendor and URL of a recent negative record that names it."""
+        if self.stored.news_table:
+            return hits_of_news(self.news).drop("title")
         return vendor_hits(self.negative_news, self.vendors)
 
     @cached_property
@@ -67,6 +104,6 @@ class JobData(Inputs):
 
     def settled_corrections(self, store: Store) -> DataFrame:
         """One verdict per corrected code. Those that are refused as conflicting are reported to ``store``."""
-        settled = materialize(settle_corrections(self.name_corrections))
+        settled = store.save("settled_corrections", settle_corrections(self.name_corrections))
         store.report("conflicting_corrections", refused_corrections(settled))
         return settled

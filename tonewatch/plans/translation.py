@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonewatch.functions.legal_forms import without_forms
 from tonewatch.functions.text import fingerprint
 from tonewatch.operators import translation
 from tonewatch.operators.language import NAME_DETECTOR
@@ -10,7 +11,7 @@ from tonewatch.operators.lexicon import learn_lexicon, translate_by_word
 from tonewatch.operators.names import DERIVED_COLUMNS, drop_blank_names, name_variants
 from tonewatch.plans.shared import JobData
 from tonewatch.sources import schemas
-from tonewatch.sources.scratch import materialize
+from tonewatch.sources.scratch import materialize, releasing_scratch
 from tonewatch.sources.tables import Store
 
 
@@ -37,14 +38,15 @@ def update_translation_cache(spark: SparkSession, data_dir: str, out_dir: str |
     return cache.read().withColumn("is_new", F.col("origin") != "cache").drop("origin")
 
 
+@releasing_scratch()
 def translation_request_batches(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, size: int = translation.REQUEST_LIMIT
 ) -> DataFrame:
     """Write the names that the cache lacks as CSV requests no larger than a translation service can take."""
-    data = JobData(spark, data_dir)
-    batches = translation.request_batches(data.clean_rows, data.translation_cache, size)
+    data, store = JobData(spark, data_dir), Store(spark, out_dir)
+    batches = store.save("requested_names", translation.request_batches(data.clean_rows, data.translation_cache, size))
     in_order = batches.repartition("batch_no").sortWithinPartitions("batch_no", "batch_position")
-    Store(spark, out_dir).export("translation_requests", in_order, partition_by="batch_no")
+    store.export("translation_requests", in_order, partition_by="batch_no")
     return batches
 
 
@@ -53,12 +55,36 @@ def translator_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     return translation.reliability(JobData(spark, data_dir).translator_replies)
 
 
+@releasing_scratch()
 def translate_unseen_names(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Translate the names with neither a cache entry nor a usable reply, by a lexicon learned from the others."""
-    data = JobData(spark, data_dir)
-    forms = data.spellings()
-    lexicon = Store(spark, out_dir).save("name_lexicon", learn_lexicon(data.translations, forms))
-    return translate_by_word(_distinct_names(data).join(data.translations, "name_clean", "left_anti"), lexicon, forms)
+    """Translate the names with neither a cache entry nor a usable reply, by a lexicon learned from the others.
+
+    ``name_lang`` is the detected language, or 'auto' without evidence. ``status`` says what became of the name:
+    'english' if it needs no translation, 'translated' if some word was in the lexicon, and 'untranslated' if none
+    was. Those last are proper names or failures, and are the ones to send to a translator.
+    """
+    data, store = JobData(spark, data_dir), Store(spark, out_dir)
+    known, forms = materialize(data.translations), data.spellings()
+    lexicon = store.save("name_lexicon", learn_lexicon(known, forms))
+    labelled = known.select(F.col("name_clean").alias("text"), F.nullif("name_lang", F.lit("auto")).alias("label"))
+    model = store.save("offline_language_model", NAME_DETECTOR.fit(labelled))
+
+    unseen = materialize(_distinct_names(data).join(known, "name_clean", "left_anti"))
+    keyed = unseen.withColumns({"id": fingerprint("name_clean"), "text": F.col("name_clean")})
+    detected = keyed.join(NAME_DETECTOR.predict(model, keyed), "id", "left")
+    names = materialize(detected.select("name_clean", F.coalesce("predicted", F.lit("auto")).alias("name_lang")))
+
+    is_english = F.col("name_lang") == "en"
+    as_it_is = {
+        "name_translated": F.col("name_clean"),
+        "name_translated_noabbr": without_forms("name_clean", forms),
+        "n_translated": F.lit(0),
+        "confidence": F.lit(None),
+    }
+    status = F.when(is_english, "english").when(F.col("n_translated") > 0, "translated").otherwise("untranslated")
+    guesses = translate_by_word(names, lexicon, forms).join(names, "name_clean")
+    settled = guesses.withColumns({name: F.when(is_english, own).otherwise(F.col(name)) for name, own in as_it_is.items()})
+    return store.save("offline_translations", settled.withColumn("status", status))
 
 
 def offline_name_variants(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -67,20 +93,9 @@ def offline_name_variants(spark: SparkSession, data_dir: str, out_dir: str | Non
     Where no translation is known, the language is detected ('auto' without evidence); an English name then
     stands for itself and any other is translated word by word.
     """
-    data, store = JobData(spark, data_dir), Store(spark, out_dir)
-    known = materialize(data.translations)
-    labelled = known.select(F.col("name_clean").alias("text"), F.nullif("name_lang", F.lit("auto")).alias("label"))
-    model = store.save("offline_language_model", NAME_DETECTOR.fit(labelled))
-
-    guesses = materialize(translate_unseen_names(spark, data_dir, store.folder)).withColumns(
-        {"id": fingerprint("name_clean"), "text": F.col("name_clean")}
-    )
-    is_english = F.col("predicted") == "en"
-    offline = guesses.join(NAME_DETECTOR.predict(model, guesses), "id", "left").select(
-        "name_clean",
-        F.when(is_english, F.col("name_clean")).otherwise(F.col("name_translated")).alias("name_translated"),
-        F.coalesce("predicted", F.lit("auto")).alias("name_lang"),
-        F.lit("offline").alias("origin"),
-    )
-    variants = name_variants(drop_blank_names(data.clean_rows), known.unionByName(offline), data.spellings())
+    data = JobData(spark, data_dir)
+    guesses = translate_unseen_names(spark, data_dir, out_dir)
+    offline = guesses.select("name_clean", "name_translated", "name_lang", F.lit("offline").alias("origin"))
+    translations = data.translations.unionByName(offline)
+    variants = name_variants(drop_blank_names(data.clean_rows), translations, data.spellings())
     return variants.select("row_no", "vendor_name", *DERIVED_COLUMNS, "origin")

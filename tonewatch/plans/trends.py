@@ -7,41 +7,55 @@ from tonewatch.operators import forecast, trends
 from tonewatch.operators.articles import filter_has_url
 from tonewatch.operators.feed import loaded_between
 from tonewatch.operators.matching import vendor_mentions
-from tonewatch.plans.shared import JobData
+from tonewatch.plans.shared import JobData, Stored
 from tonewatch.rules import Rules
-from tonewatch.sources.scratch import staged
+from tonewatch.sources.scratch import releasing_scratch, staged
 from tonewatch.sources.tables import Store
 
 
-def vendor_monthly_trend(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
+def vendor_monthly_trend(
+    spark: SparkSession, data_dir: str, rules: Rules = Rules(), stored: Stored = Stored()
+) -> DataFrame:
     """Give each vendor's negative coverage month by month, with a trailing twelve-month score."""
-    return trends.monthly_trend(JobData(spark, data_dir, rules).hits)
+    return trends.monthly_trend(JobData(spark, data_dir, rules, stored).hits)
 
 
-def vendor_news_spikes(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
+def vendor_news_spikes(
+    spark: SparkSession, data_dir: str, rules: Rules = Rules(), stored: Stored = Stored()
+) -> DataFrame:
     """Detect the weeks in which a vendor's negative coverage jumps above its own recent level."""
-    return trends.weekly_spikes(JobData(spark, data_dir, rules).hits)
+    return trends.weekly_spikes(JobData(spark, data_dir, rules, stored).hits)
 
 
-def vendor_news_episodes(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
+def vendor_news_episodes(
+    spark: SparkSession, data_dir: str, rules: Rules = Rules(), stored: Stored = Stored()
+) -> DataFrame:
     """Group each vendor's negative articles into incidents that over a week of silence separates."""
-    return trends.episodes(JobData(spark, data_dir, rules).hits)
+    return trends.episodes(JobData(spark, data_dir, rules, stored).hits)
 
 
-def vendor_risk_movement(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
+def vendor_risk_movement(
+    spark: SparkSession, data_dir: str, rules: Rules = Rules(), stored: Stored = Stored()
+) -> DataFrame:
     """Rank vendors for the last twelve months and the twelve before, to show who is newly or more at risk."""
-    return trends.risk_movement(JobData(spark, data_dir, rules).hits, rules)
+    return trends.risk_movement(JobData(spark, data_dir, rules, stored).hits, rules)
 
 
+@releasing_scratch()
 def forecast_adverse_news(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = Rules(), years_ago: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    rules: Rules = Rules(),
+    years_ago: int = 1,
+    stored: Stored = Stored(),
 ) -> DataFrame:
     """Forecast which vendors get negative news in the year that began ``years_ago``, and say which did.
 
     The default tests the method on the year just ended; 0 forecasts the year to come. The model and its
     quality are stored beside the forecasts.
     """
-    data, store = JobData(spark, data_dir, rules), Store(spark, out_dir)
+    data, store = JobData(spark, data_dir, rules, stored), Store(spark, out_dir)
     start, end = rules.years_back(years_ago), rules.years_back(years_ago - 1)
     in_year = vendor_mentions(data.negative_news.where(loaded_between(start.date(), end.date())), data.vendors)
     outcomes = in_year.groupBy("vendor_id").agg(F.lit(True).alias("had_news"))

@@ -1,7 +1,5 @@
 """Jobs on the CSV files in which vendor lists are received."""
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +7,9 @@ from tonewatch.operators import vendor_files
 from tonewatch.operators.names import DERIVED_COLUMNS
 from tonewatch.operators.numbering import assign_ids
 from tonewatch.plans.shared import JobData
-from tonewatch.sources.catalog import load_table
+from tonewatch.sources.catalog import load_table, namespace_for
 from tonewatch.sources.csv_files import VENDOR_HEADERS, read_csv, read_whole_files
-from tonewatch.sources.scratch import materialize, staged
+from tonewatch.sources.scratch import materialize, releasing_scratch, staged
 from tonewatch.sources.tables import Store
 
 PREPARED_COLUMNS = ("file_id", "vendor_no", *VENDOR_HEADERS.values(), *DERIVED_COLUMNS)
@@ -23,6 +21,7 @@ def _parse_with_quarantine(data: JobData, store: Store) -> DataFrame:
     return parsed
 
 
+@releasing_scratch()
 def collect_vendor_files(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:
     """Gather CSV files, the oldest first, as the ``vendor_files`` input of the data folder ``out_dir``."""
     files = assign_ids(read_whole_files(spark, csv_dir), ["sent_at", "file_name"], "file_id")
@@ -31,11 +30,12 @@ def collect_vendor_files(spark: SparkSession, csv_dir: str, out_dir: str) -> Dat
     return target.vendor_files.drop("csv_text")
 
 
+@releasing_scratch()
 def read_vendor_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read vendor files of any layout with every value as written, and quarantine bad files and records."""
-    parsed = _parse_with_quarantine(JobData(spark, data_dir), Store(spark, out_dir))
-    records = vendor_files.accepted_records(parsed)
-    return records.select("file_id", "record_no", *VENDOR_HEADERS.values(), "other_fields")
+    store = Store(spark, out_dir)
+    records = vendor_files.accepted_records(_parse_with_quarantine(JobData(spark, data_dir), store))
+    return store.save("vendor_records", records.select("file_id", "record_no", *VENDOR_HEADERS.values(), "other_fields"))
 
 
 def audit_vendor_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def infer_vendor_file_schema(
     Without a ``namespace`` one is named after the output folder. Returns one row per column.
     """
     store = Store(spark, out_dir)
-    namespace = namespace or f"vendors_{hashlib.sha256(store.folder.encode()).hexdigest()[:12]}"
+    namespace = namespace or namespace_for(store.folder)
     with staged(vendor_files.parse_files(JobData(spark, data_dir).vendor_files)) as parsed:
         columns = store.save("vendor_file_schema", vendor_files.infer_columns(parsed))
         keys = ("file_id", "record_no")
@@ -64,6 +64,7 @@ def infer_vendor_file_schema(
     return columns
 
 
+@releasing_scratch()
 def prepare_vendor_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn vendor files into spreadsheet-ready CSV with name variants, a language and a number within each file.
 

@@ -10,7 +10,7 @@ from tonewatch.operators.numbering import assign_ids, require_unique_ids
 from tonewatch.operators.screening import Screening
 from tonewatch.plans.shared import JobData
 from tonewatch.sources import schemas
-from tonewatch.sources.scratch import materialize, staged
+from tonewatch.sources.scratch import materialize, releasing_scratch, staged
 from tonewatch.sources.tables import KeyedTable, Store
 
 
@@ -25,6 +25,7 @@ def add_extra_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     return add_aliases(data.vendors, data.extra_aliases).drop("sid")
 
 
+@releasing_scratch()
 def append_new_vendors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append the prepared raw rows to the stored watchlist, continuing its ids so that none collide."""
     data = JobData(spark, data_dir)
@@ -36,6 +37,7 @@ def append_new_vendors(spark: SparkSession, data_dir: str, out_dir: str | None =
     return table.read().withColumn("is_new", F.col("watch_id") > last_id)
 
 
+@releasing_scratch()
 def merge_corrections_into_watchlist(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge corrections into the stored watchlist, rebuild those rows' variants and reopen them for screening.
 

@@ -1,16 +1,24 @@
 """Loading rows into tables of the session's catalog, where other tools can query them."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewatch.sources.csv_files import read_csv
 from tonewatch.sources.folders import absolute, exists
+from tonewatch.sources.schemas import WATCHLIST, columns_of
 from tonewatch.sources.tables import latest_versions
 
 # What each load mode does to a table that exists already, as Spark's save mode.
 LOAD_MODES = {"overwrite": "overwrite", "append": "append", "create": "ignore"}
 
 
+def namespace_for(folder: str) -> str:
+    """A namespace that belongs to one output folder."""
+    return f"vendors_{hashlib.sha256(folder.encode()).hexdigest()[:12]}"
+
+
 def _create_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> None:
     """Create the namespace if it is missing, keeping its tables under ``location`` if one is given."""
     statement = f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`"
@@ -57,12 +65,21 @@ def load_vendor_csv(
     return load_table(typed, namespace, table, mode, location)
 
 
+def read_table(spark: SparkSession, table: str) -> DataFrame:
+    """A Parquet folder, or else a table of the catalog, as it is now."""
+    if "`" not in table and ("/" in table or exists(spark, table)):
+        return spark.read.parquet(table)
+    if not table.startswith("parquet."):
+        spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
 def read_watchlist(spark: SparkSession, table: str) -> DataFrame:
     """A loaded vendor table as a watchlist. Prepared lists have no ``watch_id``; their running numbers give one."""
-    vendors = spark.table(table)
+    vendors = read_table(spark, table)
     if {"watch_id", "version", "bucket"}.issubset(vendors.columns):
         return latest_versions(vendors, ["watch_id"])
-    if "watch_id" in vendors.columns:
-        return vendors
-    file_id = F.col("file_id") if "file_id" in vendors.columns else F.lit(0)
-    return vendors.withColumn("watch_id", file_id * (1 << 32) + F.col("vendor_no"))
+    if "watch_id" not in vendors.columns:
+        file_id = F.col("file_id") if "file_id" in vendors.columns else F.lit(0)
+        vendors = vendors.withColumn("watch_id", file_id * (1 << 32) + F.col("vendor_no"))
+    return vendors.select([column for column in columns_of(WATCHLIST) if column in vendors.columns])

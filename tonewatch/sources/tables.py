@@ -246,6 +246,6 @@ class Store:
         log.info("wrote %s", path)
         return path
 
-    def report(self, name: str, rows: DataFrame) -> None:
-        """Store a side result for people to look at."""
-        self.save(f"reports/{name}", rows)
+    def report(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store a side result for people to look at, and return it as stored."""
+        return self.save(f"reports/{name}", rows)

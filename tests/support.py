@@ -25,6 +25,7 @@ INPUT_TABLES = (
     "translation_cache",
     "translator_replies",
     "legal_forms",
+    "mention_reviews",
     "documents",
 )
 

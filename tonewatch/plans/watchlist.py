@@ -56,9 +56,13 @@ def merge_corrections_into_watchlist(spark: SparkSession, data_dir: str, out_dir
     return mark_changed(table.read(), changes).join(logged, "watch_id", "left").fillna(True, "pending")
 
 
+def watchlist_table(store: Store) -> KeyedTable:
+    return store.keyed_table("watchlist", schemas.WATCHLIST, ["watch_id"])
+
+
 def stored_watchlist(data: JobData, store: Store) -> KeyedTable:
     """The store's watchlist table, which starts as a copy of the input and keeps every later change."""
-    table = store.keyed_table("watchlist", schemas.WATCHLIST, ["watch_id"])
+    table = watchlist_table(store)
     if table.is_empty():
         require_unique_ids(data.watchlist, "watch_id")
         table.replace(data.watchlist)

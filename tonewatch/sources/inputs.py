@@ -49,6 +49,7 @@ class Inputs:
     translation_cache = _InputTable(schemas.TRANSLATION_CACHE, optional=True)
     translator_replies = _InputTable(schemas.TRANSLATOR_REPLIES, optional=True)
     legal_forms = _InputTable(schemas.LEGAL_FORMS)
+    mention_reviews = _InputTable(schemas.MENTION_REVIEWS, optional=True)
     documents = _InputTable(schemas.DOCUMENTS)
 
     def path(self, table: str) -> str:

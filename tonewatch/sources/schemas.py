@@ -17,6 +17,9 @@ EXTRA_ALIASES = "vendor_id string, alias_name string"
 TRANSLATION_CACHE = "name_clean string, name_translated string, name_lang string"
 TRANSLATOR_REPLIES = "reply_id bigint, source_text string, detected_lang string, reply_text string"
 LEGAL_FORMS = "form_no bigint, spelling string"
+MENTION_REVIEWS = (
+    "review_id bigint, vendor_id string, document_identifier string, is_vendor boolean, reviewed_at timestamp"
+)
 DOCUMENTS = "doc_id bigint, text string, lang string"
 
 NEGATIVE_NEWS = "article_date bigint, document_identifier string, persons string, organizations string, tone double"

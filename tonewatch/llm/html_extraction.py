@@ -110,7 +110,7 @@ class _Layout:
             model.bias
             + model.length * min(math.log2(1 + len(block.text) / 50) / 4, 1)
             + model.sentence * (block.text[-1] in ".!?。！？")
-            + model.links * block.link_share
+            + model.links * block.link_share * (block.element is not self.headline)
             + model.headline * (block.element is self.headline)
             + model.furniture * (block.element in self.furniture)
             + model.in_article * (block.element in self.articles)
@@ -164,11 +164,12 @@ class _Layout:
         containers = {}
         for element in self.page.elements:
             containers[element] = element if element.tag in _CONTAINER_TAGS else containers[element.parent.block]
-        scores = Counter()
+        scores, n_blocks = Counter(), Counter(block.element for block in self.prose)
         for block in self.prose:
             container, amount = containers[block.element], len(block.text) * (1 - block.link_share)
-            # Bare text in a container is a paragraph of the container above.
-            for share in (0.99, 1.0, 0.5) if container is block.element else (1.0, 0.5):
+            # A container with one run of bare text may be a paragraph of the container above.
+            is_paragraph = container is block.element and n_blocks[container] == 1
+            for share in (1.0, 0.8, 0.4) if is_paragraph else (1.0, 0.5):
                 scores[container] += share * amount
                 if not container.parent:
                     break

@@ -1,23 +1,31 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
 import json
+import os
+from array import array
 from collections.abc import Iterator
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tonewatch.llm.words import text_or_empty
 
-# How much text shares one table of distinct words, and how many of those the tokenizer gets at once.
-BYTES_PER_BLOCK = 16 << 20
-WORDS_PER_CALL = 256
+# These bound a task's memory: the text that it splits at once, and the words whose ids it remembers.
+BYTES_PER_BLOCK = 4 << 20
+REMEMBERED_WORD_BYTES = 8 << 20
+WORDS_PER_RUN, RUNS_PER_CALL = 32, 256
 
 TOKEN_ID = np.dtype("<u4")
 
+# A word ends before these: before a space always, and before a stop if it ends in a letter.
+_SPACES, _STOPS = b" \n", b".,:;!?"
+
 
 def token_pieces(
     docs: DataFrame, tokenizer_file: str, max_length: int, end_id: int, id_col: str = "doc_id", text_col: str = "text"
@@ -75,20 +83,21 @@ def _buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _splits_at_spaces(definition: dict) -> bool:
-    """Whether this is plain byte-level BPE, in which no token spans the end of a word and the space after it."""
+    """Whether this is plain byte-level BPE, in which no token spans the end of a word."""
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     is_plain = not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
     is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    has_odd_tokens = any(
-        token["lstrip"] or token["rstrip"] or " " in token["content"] or not token["content"].isascii()
-        for token in definition["added_tokens"]
-    )
+    added = "".join(token["content"] for token in definition["added_tokens"])
+    looks_around = any(token[flag] for token in definition["added_tokens"] for flag in ("lstrip", "rstrip", "single_word"))
+    has_odd_tokens = looks_around or not added.isascii() or set(added.encode()) & set(_SPACES + _STOPS)
     changes_text = definition.get("normalizer") or splitter.get("add_prefix_space")
     return is_plain and is_byte_level and not has_odd_tokens and not changes_text
 
 
 class _Encoder:
     def __init__(self, definition: str):
+        # A task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -99,43 +108,74 @@ class _Encoder:
 
 
 class _WordCachingEncoder(_Encoder):
-    """Gives the same ids several times faster, by tokenizing each distinct word of many texts only once."""
-
-    # The bytes with which no white space character ends.
-    _ENDS_WORD = ~np.isin(np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()])
+    """Gives the same ids several times faster, by tokenizing each distinct word only once."""
 
     def __init__(self, definition: str):
         super().__init__(definition)
         vocabulary = self.tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self.breaks = _certain_breaks()
+        self.words, self.ids, self.bounds = pa.array([], pa.large_string()), np.zeros(0, TOKEN_ID), np.zeros(1, int)
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        words, first_words = self._split(texts)
-        ids, bounds = self._encode_words(words.dictionary)
-        numbers, ends, lengths = words.indices.to_numpy(), bounds[1:], np.diff(bounds)
-        for start, end in zip(first_words, first_words[1:]):
-            own = numbers[start:end]
-            counts = lengths[own]
-            places = np.repeat(ends[own] - np.cumsum(counts), counts)
-            yield ids[places + np.arange(len(places))]
-
-    def _split(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-        """All the words, each with the white space before it, and the number of the first in each text."""
         offsets, data = _buffers(texts)
-        is_start = np.zeros(len(data) + 1, bool)
-        is_start[1:-1] = (data[1:] == ord(" ")) & self._ENDS_WORD[data[:-1]]
+        is_start = self._breaks_in(data)
         is_start[offsets] = True
         starts = np.flatnonzero(is_start)
-        words = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
-        return words.dictionary_encode(), np.searchsorted(starts, offsets)
+        words = _cut(data, starts).dictionary_encode()
+        numbers = self._numbers(words.dictionary)[words.indices.to_numpy()]
+
+        ends, lengths = self.bounds[1:], np.diff(self.bounds)
+        for own in np.split(numbers, np.searchsorted(starts, offsets[1:-1])):
+            counts = lengths[own]
+            places = np.repeat(ends[own] - np.cumsum(counts), counts)
+            yield self.ids[places + np.arange(len(places))]
+
+    def _breaks_in(self, data: np.ndarray) -> np.ndarray:
+        """For each place from before the first byte to after the last, whether no token can span it."""
+        is_break = np.ones(len(data) + 1, bool)
+        is_break[1:-1] = self.breaks.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        return is_break
+
+    def _numbers(self, words: pa.Array) -> np.ndarray:
+        """The places of distinct words among the remembered ones, once those that are new have been added."""
+        n_kept = int(np.searchsorted(_buffers(self.words)[0], REMEMBERED_WORD_BYTES, "right")) - 1
+        kept, n_ids = self.words[:n_kept], self.bounds[n_kept]
+        found = pc.index_in(kept, words).fill_null(-1).to_numpy()
+        numbers = np.full(len(words), -1)
+        numbers[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = words.filter(numbers < 0)
+        numbers[numbers < 0] = n_kept + np.arange(len(new))
+
+        ids, ends = self._encode_words(new)
+        self.words = pa.concat_arrays([kept, new])
+        self.ids = np.concatenate([self.ids[:n_ids], ids])
+        self.bounds = np.concatenate([self.bounds[: n_kept + 1], n_ids + ends])
+        return numbers
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the words end to end, and the places at which each word starts and the last ends."""
-        encoded = [np.zeros(0, TOKEN_ID)]
-        for start in range(0, len(words), WORDS_PER_CALL):
-            some = words[start : start + WORDS_PER_CALL].to_pylist()
-            (encoding,) = self.tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)
-            encoded.append(np.array(encoding.ids, TOKEN_ID))
-        ids = np.concatenate(encoded)
-        return ids, np.searchsorted(np.cumsum(self.token_bytes[ids]), _buffers(words)[0], "right")
+        """The ids of the words end to end, and where each word's end. Words that cannot merge are encoded in runs."""
+        offsets, data = _buffers(words)
+        ends_run = ~self._breaks_in(data)[offsets]
+        ends_run[::WORDS_PER_RUN] = ends_run[-1] = True
+        runs, ids = _cut(data, offsets[ends_run]), array("I")
+        for start in range(0, len(runs), RUNS_PER_CALL):
+            some = runs[start : start + RUNS_PER_CALL].to_pylist()
+            for encoding in self.tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+        ids = np.asarray(ids, TOKEN_ID)
+        return ids, np.searchsorted(np.cumsum(self.token_bytes[ids]), offsets[1:], "right")
+
+
+def _certain_breaks() -> np.ndarray:
+    """For two adjacent bytes, whether byte-level BPE always splits between them, whatever is around them."""
+    ends_of_spaces = [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]
+    breaks = np.zeros((256, 256), bool)
+    breaks[np.ix_(np.setdiff1d(range(256), ends_of_spaces), list(_SPACES))] = True
+    breaks[np.ix_(list(ascii_letters.encode()), list(_STOPS))] = True
+    return breaks
+
+
+def _cut(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))

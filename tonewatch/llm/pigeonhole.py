@@ -177,8 +177,7 @@ def spanning_links(fingerprints: DataFrame, search: Search, tile_rows: int) -> D
     max_distance = search.max_distance
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tiles in _whole_tiles(batches):
-            yield _forest(*(column.to_numpy() for column in tiles.columns), max_distance)
+        return _forests(pairs for tiles in _whole_tiles(batches) for pairs in _close_pairs(tiles, max_distance))
 
     return tiled.repartition("tile").sortWithinPartitions("tile").mapInArrow(verify, "source bigint, target bigint")
 
@@ -239,28 +238,41 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _forest(tiles: np.ndarray, values: np.ndarray, is_resident: np.ndarray, max_distance: int) -> pa.RecordBatch:
-    """Verify each probe against the residents of its tile, and link what is connected to its least value."""
-    nodes, numbers = np.unique(values, return_inverse=True)
-    residents, probes = numbers[is_resident], numbers[~is_resident]
+def _close_pairs(visits: pa.Table, max_distance: int) -> Iterator[np.ndarray]:
+    """Verify each probe against the residents of its tile, a block at a time. Yields two rows of fingerprints."""
+    tiles, values, is_resident = (column.to_numpy() for column in visits.columns)
+    residents, probes = values[is_resident], values[~is_resident]
     firsts, ends = (np.searchsorted(tiles[is_resident], tiles[~is_resident], side) for side in ("left", "right"))
     blocks = np.flatnonzero(np.diff(np.cumsum(ends - firsts) // PAIRS_PER_BLOCK)) + 1
-
-    roots = np.arange(len(nodes))
     for probe, end, count in zip(*(np.split(column, blocks) for column in (probes, ends, ends - firsts))):
         left = np.repeat(probe, count)
         right = residents[np.repeat(end - np.cumsum(count), count) + np.arange(len(left))]
-        close = np.bitwise_count((nodes[left] ^ nodes[right]).view(np.uint64)) <= max_distance
-        roots = _united(roots, left[close], right[close])
-    linked = roots != np.arange(len(nodes))
-    return pa.record_batch({"source": nodes[linked], "target": nodes[roots[linked]]})
+        close = (left != right) & (np.bitwise_count((left ^ right).view(np.uint64)) <= max_distance)
+        yield np.stack([left[close], right[close]])
+
+
+def _forests(blocks: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Reduce pairs to a forest whenever many have gathered, and pass the forest on once it is large itself."""
+    held, n_pairs = [], 0
+    for pairs in blocks:
+        held.append(pairs)
+        n_pairs += pairs.shape[1]
+        if n_pairs > PAIRS_PER_BLOCK:
+            held, n_pairs = [_forest(np.hstack(held))], 0
+            if held[0].shape[1] > PAIRS_PER_BLOCK:
+                yield pa.record_batch(list(held.pop()), ["source", "target"])
+    if held:
+        yield pa.record_batch(list(_forest(np.hstack(held))), ["source", "target"])
 
 
-def _united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Every node's least connected node, once the pairs are connected too."""
+def _forest(pairs: np.ndarray) -> np.ndarray:
+    """Link every value to the least one that the pairs connect it with."""
+    nodes, numbers = np.unique(pairs.ravel(), return_inverse=True)
+    (left, right), roots = numbers.reshape(pairs.shape), np.arange(len(nodes))
     while (apart := roots[left] != roots[right]).any():
         left, right = roots[left[apart]], roots[right[apart]]
         np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
         while (roots[roots] != roots).any():
             roots = roots[roots]
-    return roots
+    linked = roots != np.arange(len(nodes))
+    return np.stack([nodes[linked], nodes[roots[linked]]])

@@ -1,5 +1,7 @@
 """Access to any file system that the session can reach."""
 
+from collections.abc import Iterator
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -20,15 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
+def names_in(spark: SparkSession, folder: str) -> Iterator[str]:
     """The names of what a folder holds, other than hidden files; none if it is missing."""
     file_system, location = locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    # Joined in the JVM, because fetching thousands of names one by one takes seconds.
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
-    listing = spark._jvm.org.apache.commons.lang3.StringUtils.join(paths, "\n")
-    return [name for path in listing.splitlines() if not (name := path.rpartition("/")[2]).startswith(("_", "."))]
+    statuses = file_system.listStatus(location) if file_system.exists(location) else []
+    names = (status.getPath().getName() for status in statuses)
+    return (name for name in names if not name.startswith(("_", ".")))
 
 
 def any_file(spark: SparkSession, folder: str) -> str | None:

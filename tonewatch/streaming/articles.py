@@ -26,6 +26,7 @@ DAILY_TONE = (
 )
 ENRICHED = "document_identifier string, n_records bigint, min_tone double, seen_at timestamp, title string, lang string"
 RISK = "vendor_id string, n_articles bigint, min_tone double, last_seen timestamp, risk_score double"
+RISK_INCREMENT = "vendor_id string, n_articles bigint, min_tone double, second double, risk_score double"
 
 # How often a list of aliases that is too long to broadcast is repeated, to spread a frequent name.
 ALIAS_COPIES = 32
@@ -113,6 +114,7 @@ def vendor_risk(feed: DataFrame, vendors: DataFrame, store: Store, rules: Rules
     merges = {"n_articles": F.sum, "min_tone": F.min, "last_seen": F.max, "risk_score": F.sum}
     totals = [merge(column).alias(column) for column, merge in merges.items()]
     table = store.keyed_table("live_vendor_risk", RISK, ["vendor_id"], combine=totals)
+    columns = schemas.columns_of(RISK_INCREMENT)
 
     def worsening(key: tuple[str, str], chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         is_new, (counted,) = not state.exists, state.getOption or (0.0,)
@@ -120,7 +122,7 @@ def vendor_risk(feed: DataFrame, vendors: DataFrame, store: Store, rules: Rules
         for records in chunks:
             lowest, latest = min(lowest, *records["tone"]), max(latest, *records["second"])
         state.update((float(lowest),))
-        yield pd.DataFrame([(key[0], int(is_new), lowest, latest, counted - lowest)])
+        yield pd.DataFrame([(key[0], int(is_new), lowest, latest, counted - lowest)], columns=columns)
 
     def write(increments: DataFrame, batch_id: int) -> None:
         dated = increments.withColumn("last_seen", F.timestamp_seconds(F.nullif("second", undated).cast("bigint")))
@@ -134,7 +136,7 @@ def vendor_risk(feed: DataFrame, vendors: DataFrame, store: Store, rules: Rules
     mentions = _mentions(feed, vendors, rules, F.coalesce(F.unix_seconds(published_at()), undated).alias("second"))
     increments = mentions.drop("entity").groupBy(*HIT_KEY).applyInPandasWithState(
         worsening,
-        outputStructType="vendor_id string, n_articles bigint, min_tone double, second double, risk_score double",
+        outputStructType=RISK_INCREMENT,
         stateStructType="tone double",
         outputMode="update",
         timeoutConf=GroupStateTimeout.NoTimeout,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tonewatch.functions.articles import published_at, tone_of, utc_day
 from tonewatch.operators.articles import negative_records
 from tonewatch.rules import Rules, midnight
+from tonewatch.session import will_be_broadcast
 from tonewatch.sources import schemas
 from tonewatch.sources.tables import Store
 
@@ -41,7 +42,11 @@ class LoadTimeTable:
         return [day for day in days if (start or date.min) <= day and (end is None or day < end)]
 
     def _arranged(self, records: DataFrame) -> DataFrame:
-        return records.withColumn("load_day", utc_day("partition_time")).hint("rebalance", "load_day")
+        dated = records.withColumn("load_day", utc_day("partition_time"))
+        # Rebalancing splits a large day, but would leave a few megabytes to one task that creates every file.
+        if will_be_broadcast(records):
+            return dated.repartition(records.sparkSession.sparkContext.defaultParallelism, "load_day")
+        return dated.hint("rebalance", "load_day")
 
 
 class DayMark:

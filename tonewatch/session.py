@@ -27,6 +27,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         # The streams remember every URL, which is more state than the executors' heaps could hold.
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # Tables have a folder per day, and the default would list each of them in a task of its own.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
         # Recording the Python call site of every expression takes longer than planning them.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

@@ -1,4 +1,4 @@
-"""Run a screening job. Each job's options are the parameters of its function."""
+"""Run a job. Each job's options are the parameters of its function."""
 
 import argparse
 import inspect
@@ -32,10 +32,10 @@ def jobs() -> dict[str, Job]:
     return found
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: dict[str, Job] | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tonewatch", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(jobs().items()):
+    for name, job in sorted((offered or jobs()).items()):
         command = commands.add_parser(name, help=inspect.getdoc(job).splitlines()[0], description=inspect.getdoc(job))
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
@@ -68,8 +68,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     )
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, offered: dict[str, Job] | None = None) -> None:
+    options = vars(build_parser(offered).parse_args(arguments))
     job, result, master = (options.pop(name) for name in ("job", "result", "master"))
     if "as_of" in options:
         options["rules"] = Rules(*(options.pop(name) for name in ("as_of", "years", "threshold")))

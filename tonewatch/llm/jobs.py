@@ -6,10 +6,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonewatch.llm.chat import format_chats
 from tonewatch.llm.exact_dedup import ExactDedup
 from tonewatch.llm.html_extraction import extract_main_text
 from tonewatch.llm.mixing import Mixer, cycling_weights
-from tonewatch.llm.packing import Packer
+from tonewatch.llm.packing import Packer, assemble_sequences
 from tonewatch.llm.pseudonyms import pseudonymize
 from tonewatch.llm.quality_classifier import QualityModel, QualityTrainer
 from tonewatch.llm.quality_rules import QualityRules
@@ -100,13 +101,41 @@ def allot_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return MIXER.allot(read_table(spark, data_dir, "documents"))
 
 
+def format_chat_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations in ``chat_events`` as training text, with the spans that count towards the loss."""
+    return format_chats(read_table(spark, data_dir, "chat_events"))
+
+
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return token_pieces(docs, tokenizer_file, PACKER.capacity, END_OF_DOCUMENT)
+
+
 def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of the documents goes, with a checksum of its ids. The folder defaults to TOKENIZER_DIR."""
-    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = token_pieces(docs, tokenizer_file, PACKER.capacity, END_OF_DOCUMENT)
-    return PACKER.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return PACKER.pack(_pieces(docs, tokenizer_dir).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Lay all documents out in training sequences."""
     return packing_layout(read_table(spark, data_dir, "documents"), tokenizer_dir)
+
+
+def build_token_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The training sequences themselves, as token ids."""
+    return assemble_sequences(PACKER.pack(_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)))
+
+
+JOBS = (
+    extract_page_texts,
+    judge_page_urls,
+    find_exact_duplicates,
+    find_near_duplicates,
+    apply_quality_rules,
+    score_quality,
+    pseudonymize_documents,
+    allot_source_mix,
+    format_chat_log,
+    pack_documents,
+    build_token_sequences,
+)

@@ -38,7 +38,12 @@ LAYOUTS = {
     "in one form": f"<body><form><div>{MENU}</div><div>{STORY}</div></form></body>",
     "sections": f"""<div><h1>Title</h1><section><p>{FIRST}</p></section><section><h2>Next</h2><p>Yes.</p>
         <ul><li>One<li>Two</ul><p>{SECOND}</p></section></div><div>{MENU}</div>""",
-    "line breaks": f"<div>{MENU}</div><div>Title<br>{FIRST}<br>Next<br>Yes.<br>One<br>Two<br><br>{SECOND}</div><div>Bye</div>",
+    "line breaks": f"""<div>{MENU}</div><div>Title<br>{FIRST}<br>Next<br>Yes.<br>One<br>Two<br><br>{SECOND}</div>
+        <div>Bye</div>""",
+    "labelled": f"<article>{STORY}<div><p>Advertisement<p>{CHATTER}</div><div><h3>4 Comments</h3>{REPLIES}</div>",
+    "nameless in main": f"<main><article>{STORY}</article><div>{REPLIES}</div></main>",
+    "teasers": f"<div>{STORY}</div><div>{'<article><p>Read about something else.</p></article>' * 3}</div>",
+    "site name": f"<div><h1><a href='/'>Site</a></h1></div><div class='story share-buttons'>{STORY}</div>{REPLIES}",
     "unclosed menu": f"<nav>{MENU}<main>{STORY}</main>",
 }
 
@@ -50,7 +55,8 @@ def test_the_article_is_found(layout):
 
 def test_markup_goes_and_references_are_decoded_once():
     html = """<title>No</title><style>p{}</style><script>if (a<b) x="</p><p>no"</script><!-- <p>no --><article>
-        <P title="a>b">  Fish &amp;amp;\n\t<b>ch</b>ips&nbsp;&#x20AC;3 &lt;b&gt; 1 < 2<svg><text>no</text></svg><p>End"""
+        <P title="a>b">  Fish &amp;amp;\n\t<b>ch</b>ips&nbsp;&#x20AC;3 &lt;b&gt; 1 < 2
+        <svg><text>no</text></svg><p>End"""
     assert main_text(html) == "Fish &amp; chips €3 <b> 1 < 2\nEnd"
 
 
@@ -60,7 +66,9 @@ def test_neighbours_decide_a_doubtful_block():
     assert "More here too" not in main_text(html, replace(BlockModel(), adjacency=0, siblings=0))
 
 
-@pytest.mark.parametrize("piece", ["<div>a", "<p>Go on.", "<", "<a href='", "<!--", "</b>", "<b>", "&#9", "9", "<a href>x<p>"])
+@pytest.mark.parametrize(
+    "piece", ["<div>a", "<p>Go on.", "<", "<a href='", "<!--", "</b>", "<b>", "&#9", "9", "<a href>x<p>"]
+)
 def test_long_and_broken_pages_are_read_whole(piece):
     text = main_text(f"<article><p>{FIRST}</p>&#1{piece * 30_000}")
     assert text.startswith(FIRST) and text.count("Go on.") == 30_000 * ("Go" in piece)
@@ -95,7 +103,8 @@ def test_odd_rows_keep_their_other_columns(spark):
 
 
 def test_the_job_finds_every_article_of_the_samples(spark, plain_tables):
-    articles = plain_tables.rows("SELECT page_id, regexp_extract(html, '(?s)<article>(.*)</article>', 1) AS body FROM pages")
+    body = "regexp_extract(html, '(?s)<article>(.*)</article>', 1)"
+    articles = plain_tables.rows(f"SELECT page_id, {body} AS body FROM pages")
     found = {row["page_id"]: row for row in rows_of(jobs.extract_page_texts(spark, plain_tables.folder))}
     assert len(found) == len(articles)
     for page in articles:

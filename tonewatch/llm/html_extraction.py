@@ -10,6 +10,8 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import takewhile
+from operator import attrgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,18 +26,25 @@ CAPACITY_SCALE = 100
 
 # What page authors call the things around an article: element names, then words in a class, id or ARIA role.
 _FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads adsense adslot advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
-    commentlist comments complementary consent contentinfo cookie cookies copyright crumbs dialog disclaimer discussion
-    disqus foot footer gdpr legal login masthead menu menubar modal nav navbar navigation newsletter notice overlay
-    pager pagination popup promo rail recommended related replies reply respond search share sharing side sidebar
-    signup social sponsor sponsored subscribe tags toolbar topbar trending widget widgets""".split()
+_COMMENT_WORDS = frozenset("comment commentlist comments disqus replies reply respond".split())
+_FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
+    """ad ads adsense adslot advert advertisement advertising adverts alert banner breadcrumb breadcrumbs
+    complementary consent contentinfo cookie cookies copyright crumbs dialog disclaimer discussion foot footer gdpr
+    legal login masthead menu menubar modal nav navbar navigation newsletter notice overlay pager pagination popup
+    promo rail recommended related search share sharing side sidebar signup social sponsor sponsored subscribe tags
+    toolbar topbar trending widget widgets""".split()
 )
 _HEADER_WORDS = frozenset({"head", "header"})
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 # A class such as "has-sidebar" or "tag-cookies" describes the element's state or topic, not the element.
 _MODIFIER = re.compile(r"(?<!\S)(?:category|has|is|no|tag|with)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# What furniture says first when its markup gives nothing away.
+_FURNITURE_LABEL = re.compile(
+    r"[\d\s]*(?:(?:reader |user )?comments?|replies|leave a (?:comment|reply)|commentaires|comentarios|kommentare"
+    r"|advertisement|anzeige|publicidad|publicité|sponsored|related (?:articles|posts|stories)|share this)[\W\d]*",
+    re.IGNORECASE,
+)
 _CONTAINER_TAGS = frozenset({"", "article", "body", "center", "div", "form", "main", "section", "td"})
 
 
@@ -49,7 +58,7 @@ class BlockModel:
     links: float = -6.5
     headline: float = 3.5
     furniture: float = -12.0
-    in_article: float = 1.5
+    in_article: float = 0.75
     in_core: float = 4.0
     adjacency: float = 1.5
     siblings: float = 0.25
@@ -97,24 +106,27 @@ class _Layout:
     def __init__(self, page: Page):
         self.page = page
         self.words = {element: _name_words(element) for element in page.elements}
+        self.containers = {}
+        for element in page.elements:
+            is_container = element.tag in _CONTAINER_TAGS
+            self.containers[element] = element if is_container else self.containers[element.parent.block]
         self.articles = self._with_descendants({element for element in page.elements if self._is_article(element)})
         self.furniture = self._with_descendants(self._furniture())
-        prose = [block for block in page.blocks if block.element not in self.furniture]
-        self.prose = [block for block in prose if block.element in self.articles] or prose
-        self.headline = next((block.element for block in self.prose if block.element.tag == "h1"), None)
+        self.prose = [block for block in page.blocks if block.element not in self.furniture]
         self.core = self._with_descendants(self._core())
-        self.headline = self.headline or self._headline_above_core(prose)
+        self.headline = self._headline()
 
     def log_odds(self, block: Block, model: BlockModel) -> float:
+        is_headline, in_core = block.element is self.headline, block.element in self.core
         return (
             model.bias
             + model.length * min(math.log2(1 + len(block.text) / 50) / 4, 1)
             + model.sentence * (block.text[-1] in ".!?。！？")
-            + model.links * block.link_share * (block.element is not self.headline)
-            + model.headline * (block.element is self.headline)
+            + model.links * block.link_share * (not (is_headline and in_core))
+            + model.headline * is_headline
             + model.furniture * (block.element in self.furniture)
             + model.in_article * (block.element in self.articles)
-            + model.in_core * (block.element in self.core)
+            + model.in_core * in_core
         )
 
     def _with_descendants(self, elements: set[Element]) -> set[Element]:
@@ -127,7 +139,7 @@ class _Layout:
         return element.tag in ("article", "main") or not {"main", "articleBody"}.isdisjoint(element.names.split())
 
     def _furniture(self) -> set[Element]:
-        certain, likely = set(), set()
+        certain, likely = set(), self._labelled()
         in_content = self._with_descendants(
             self.articles | {element for element, words in self.words.items() if words & _CONTENT_WORDS - {"main"}}
         )
@@ -143,60 +155,76 @@ class _Layout:
         certain -= around_main
         return certain | (likely - around_main - self._wrappers(self._with_descendants(certain)))
 
+    def _labelled(self) -> set[Element]:
+        """The containers whose text opens with a label such as 'Comments'."""
+        opened, labelled = set(), set()
+        for block in self.page.blocks:
+            container = self.containers[block.element]
+            if container not in opened and block.element.tag != "h1" and _FURNITURE_LABEL.fullmatch(block.text):
+                labelled.add(container)
+            opened.update(list(takewhile(lambda element: element not in opened, _lineage(block.element))))
+        return {element for element in labelled if element.tag in ("div", "section", "td")}
+
     def _wrappers(self, furniture: set[Element]) -> set[Element]:
-        """Elements around both the article and most of the text, which wrap the page whatever they are called."""
-        sizes = Counter()
+        """The elements that hold the article, whatever they are called.
+
+        They are around a headline or the first content, and either hold most of the text or are named as content too.
+        """
+        sizes, elements = Counter(), [element for element in self.page.elements if element not in furniture]
+        comments = self._with_descendants({element for element, words in self.words.items() if words & _COMMENT_WORDS})
+        named = (element for element in elements if self._is_named_content(element) and element not in comments)
+        content = next((element for element in named if not self.words[element] & _FURNITURE_WORDS), None)
+        headed = {element for element in elements if element.tag == "h1"}
         for block in self.page.blocks:
             sizes[block.element] += len(block.text) * (block.element not in furniture)
         for element in reversed(self.page.elements[1:]):
             sizes[element.parent.block] += sizes[element]
-        elements = [element for element in self.page.elements if element not in furniture]
-        anchor = next((element for tag in ("article", "h1") for element in elements if element.tag == tag), None)
-        headline = next((element for element in elements if element.tag == "h1"), anchor)
-        around = set(_lineage(headline)) | {element for element in _lineage(anchor) if not self._is_comment(element)}
-        return {element for element in around if 2 * sizes[element] > sizes[self.page.elements[0]]}
+            if element in headed:
+                headed.add(element.parent.block)
 
-    def _is_comment(self, element: Element) -> bool:
-        return not self.words[element].isdisjoint({"comment", "commentlist", "comments", "discussion", "replies"})
+        half = sizes[self.page.elements[0]] / 2
+        large = {element for element in headed.union(_lineage(content)) if sizes[element] > half}
+        return large | set(filter(self._is_named_content, headed - comments))
+
+    def _is_named_content(self, element: Element) -> bool:
+        return element.tag == "article" or not self.words[element].isdisjoint(_CONTENT_WORDS)
 
     def _core(self) -> set[Element]:
         """The container with the most prose in or just below it, widened to its article or to its like siblings."""
-        containers = {}
-        for element in self.page.elements:
-            containers[element] = element if element.tag in _CONTAINER_TAGS else containers[element.parent.block]
         scores, n_blocks = Counter(), Counter(block.element for block in self.prose)
         for block in self.prose:
-            container, amount = containers[block.element], len(block.text) * (1 - block.link_share)
+            container, amount = self.containers[block.element], len(block.text) * (1 - block.link_share)
             # A container with one run of bare text may be a paragraph of the container above.
             is_paragraph = container is block.element and n_blocks[container] == 1
             for share in (1.0, 0.8, 0.4) if is_paragraph else (1.0, 0.5):
                 scores[container] += share * amount
                 if not container.parent:
                     break
-                container = containers[container.parent.block]
+                container = self.containers[container.parent.block]
         if not scores:
             return set()
 
-        headed = containers.get(self.headline)
+        headed = {self.containers[block.element] for block in self.prose if block.element.tag == "h1"}
 
         def score(element: Element) -> float:
-            is_named = bool(self.words[element] & _CONTENT_WORDS) or element.tag == "article"
-            return scores[element] * (1 + 2 * (element is headed)) * (1 + is_named) / (1 + (element.depth < 2))
+            named, marked = self._is_named_content(element), element in self.articles
+            bonus = (1 + 2 * (element in headed)) * (1 + named) * (1 + marked)
+            return scores[element] * bonus / (1 + (element.tag in ("", "body")))
 
         best = max(scores, key=score)
         if article := next((element for element in _lineage(best) if element.tag == "article"), None):
             return {article}
         if not best.names and best.tag != "section":
             return {best}
-        return {other for other in scores if (other.parent, other.tag, other.names) == (best.parent, best.tag, best.names)}
-
-    def _headline_above_core(self, blocks: list[Block]) -> Element | None:
-        headline = None
-        for block in blocks:
-            if block.element in self.core:
-                return headline
-            headline = block.element if block.element.tag == "h1" else headline
-        return None
+        likeness = attrgetter("parent", "tag", "names")
+        return {other for other in scores if likeness(other) == likeness(best)}
+
+    def _headline(self) -> Element | None:
+        """The first top-level heading in the core, or else the last one above it."""
+        elements = [block.element for block in self.prose]
+        above = list(takewhile(lambda element: element not in self.core, elements))
+        candidates = [*filter(self.core.__contains__, elements), *reversed(above)]
+        return next((element for element in candidates if element.tag == "h1"), None)
 
 
 def _name_words(element: Element) -> set[str]:

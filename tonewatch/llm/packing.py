@@ -28,7 +28,8 @@ class Packer:
     solved by several ``islands``, which are separate groups on the cluster. In each of the ``epochs`` an island
     breeds ``generations`` children in its ``population``, and then sends its best to the next island in the ring.
 
-    The search is seeded, so a task that is run again gives the same packing.
+    Only lengths take part, so the rows themselves are shuffled once. The search is seeded, so a task that is
+    run again gives the same packing.
     """
 
     capacity: int = 2048
@@ -45,12 +46,13 @@ class Packer:
         ``keys`` break ties between equal lengths; they may be null or repeated, and every row is packed. A length
         that is null or not from 1 to the capacity raises ``ValueError``.
         """
-        stored = materialize(boxed(pieces, size=F.col("length"), draw=F.xxhash64(*keys)))
+        numbered = boxed(pieces, row_no=F.monotonically_increasing_id(), size=F.col("length"), draw=F.xxhash64(*keys))
+        stored = materialize(numbered)
         n_rows, n_fitting = stored.agg(F.count("*"), F.count_if(F.col("size").between(1, self.capacity))).first()
         if n_fitting < n_rows:
             raise ValueError(f"{n_rows - n_fitting} lengths are not from 1 to {self.capacity}")
         n_shards = max(math.ceil(n_rows / self.shard_size), 1)
-        items = assign_ids(stored, [F.desc("size"), "draw"], "item", start=0)
+        items = assign_ids(stored.drop("row"), [F.desc("size"), "draw"], "item", start=0)
 
         in_order = F.sort_array(F.collect_list(F.struct("item", F.col("size").cast("int").alias("size"))))
         shards = items.groupBy((F.col("item") % n_shards).alias("shard")).agg(in_order["size"].alias("sizes"))
@@ -60,7 +62,8 @@ class Packer:
             (F.col("shard") * self.shard_size + F.col("bin")).alias("sequence_id"),
         )
         end = F.sum("size").over(Window.partitionBy("sequence_id").orderBy("item"))
-        return unboxed(items.join(places, "item"), {"sequence_id": F.col("sequence_id"), "offset": end - F.col("size")})
+        placed = items.join(places, "item").select("row_no", "sequence_id", (end - F.col("size")).alias("offset"))
+        return unboxed(stored.join(placed, "row_no"), {name: F.col(name) for name in ("sequence_id", "offset")})
 
     def _best_packings(self, shards: DataFrame) -> DataFrame:
         individuals = shards.select(

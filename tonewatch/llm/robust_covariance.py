@@ -67,15 +67,14 @@ class RobustCovariance:
     max_steps: int = 20
 
     def fit(self, rows: DataFrame) -> DataFrame:
-        """Each ``group`` with its ``n_rows`` and the ``whitening`` for ``squared_distance``. The rows must be stored."""
+        """Each ``group`` with its ``n_rows`` and the ``whitening`` for ``squared_distance``. Scans the rows often."""
         snapshots = Snapshots()
         estimates = snapshots.take(self._starts(rows))
         attempts = rows.select("group", "vector", F.explode(F.array(F.lit(0), F.lit(1))).alias("start"))
         for _ in range(self.max_steps):
-            moving = estimates.where(~F.col("settled"))
-            if moving.isEmpty():
+            estimates = snapshots.take(self._step(attempts, estimates).unionByName(estimates.where("settled")))
+            if estimates.where(~F.col("settled")).isEmpty():
                 break
-            estimates = snapshots.take(self._step(attempts, moving).unionByName(estimates.where("settled")))
         best = F.min_by("reweighted", F.struct(F.round("log_determinant", 6), "start"))
         return materialize(estimates.groupBy("group", "n_rows").agg(best.alias("whitening")))
 
@@ -109,18 +108,19 @@ class RobustCovariance:
             found = map(algebra.starts, quartiles.to_pylist(), moments.to_pylist())
             return pa.array(list(found), pa.list_(pa.list_(pa.float64())))
 
-        started = summaries.select("group", "n_rows", F.posexplode(starts("quartiles", "moments")).alias("start", "raw"))
-        return started.withColumns(
+        numbered = F.posexplode(starts("quartiles", "moments")).alias("start", "raw")
+        return summaries.select("group", "n_rows", numbered).withColumns(
             {"reweighted": F.col("raw"), "log_determinant": F.lit(math.inf), "settled": F.lit(False)}
         )
 
     def _step(self, attempts: DataFrame, estimates: DataFrame) -> DataFrame:
-        estimates = estimates.select("group", "start", "n_rows", "raw", F.col("log_determinant").alias("before"))
+        """The next estimate for each start that has not settled."""
+        estimates = estimates.drop("reweighted").withColumnRenamed("log_determinant", "before")
         keys = ["group", "start", "n_rows", "before"]
         shell = F.floor(SHELLS_PER_DOUBLING * F.log2(1 + self.squared_distance("vector", "raw")))
         shells = (
             lookup(attempts, estimates, ["group", "start"], "n_rows")
-            .where(F.isnotnull("n_rows"))
+            .where(~F.col("settled"))
             .groupBy(*keys, shell.alias("shell"))
             .agg(self._moments().alias("moments"))
             .groupBy(*keys)
@@ -133,7 +133,8 @@ class RobustCovariance:
             return pa.array([algebra.concentrated(own.values.to_numpy()) for own in shells], kind)
 
         refitted = shells.select(*keys, concentrated("shells").alias("estimate")).select(*keys, "estimate.*")
-        return refitted.withColumn("settled", F.col("before") - F.col("log_determinant") < self.tolerance).drop("before")
+        gain = F.col("before") - F.col("log_determinant")
+        return refitted.withColumn("settled", gain < self.tolerance).drop("before")
 
 
 class _Algebra:

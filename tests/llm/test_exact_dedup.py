@@ -38,7 +38,8 @@ def test_groups_are_those_of_equal_bytes(spark, digest, keep):
 
 
 def test_one_row_stays_even_if_ids_are_null_or_shared(spark):
-    rows = [(1, "a", "fr"), (1, "a", "de"), (2, "a"), (2, "b"), (None, "b"), (None, "c"), (None, "c"), (3, None), (4, "")]
+    rows = [(1, "a", "fr"), (1, "a", "de"), (2, "a"), (2, "b"), (None, "b"), (None, "c"), (None, "c")]
+    rows += [(3, None), (4, "")]
     docs = corpus.with_clashing_columns(corpus.documents(spark, rows))
     kept = ExactDedup().drop(docs)
     assert kept.dtypes == docs.dtypes

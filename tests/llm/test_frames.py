@@ -12,7 +12,7 @@ UNMERGED = NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false", "spark.sql.sh
 
 
 def test_a_key_with_a_third_of_the_rows_is_not_gathered(spark):
-    rows = spark.range(30_000, numPartitions=8).select(F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0).alias("key"))
+    rows = spark.range(30_000, numPartitions=8).selectExpr("if(id % 3 > 0, id, 0) AS key")
     with settings(spark, UNMERGED):
         found = lookup(rows, rows.where("key <> 1").groupBy("key").count(), "key", "count")
         assert tuples_of(found.groupBy(F.col("count").alias("n")).count()) == [(None, 1), (1, 19_999), (10_000, 10_000)]

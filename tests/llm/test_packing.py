@@ -54,7 +54,8 @@ def test_sequences_give_back_the_ids_of_the_plain_tokenizer(spark, name, monkeyp
     for row in rows_of(packed.orderBy("piece")):
         assert row["start"] == len(rebuilt[row["doc_id"]]) and (row["length"] == 32 or row["piece"] == 0)
         rebuilt[row["doc_id"]] += sequences[row["sequence_id"]][row["offset"] :][: row["length"]].tolist()
-    plain = Tokenizer.from_file(tokenizer_file(name)).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    plain = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
     assert rebuilt == {doc_id: [*encoding.ids, 7] for doc_id, encoding in enumerate(plain)}
 
 

@@ -54,7 +54,7 @@ class Mixer:
     source_col: str = "source"
 
     def allot(self, docs: DataFrame) -> DataFrame:
-        """One row per input row: its id, ``size``, ``source_size``, the source's ``target`` and the tokens ``taken``."""
+        """One row per input row: its id, ``size``, ``source_size``, the source's ``target`` and tokens ``taken``."""
         sized = self._sized(docs)
         copies, partial = self._draw()
         return lookup(sized, self._cuts(sized), "source_key", "n_rows").select(

@@ -82,7 +82,8 @@ def _matches(text: Column, pattern: str) -> Column:
 
 def _substituted(text: Column, pattern: str, replacements: Column) -> Column:
     """The text with the matches of the pattern replaced, one by one."""
-    return F.array_join(F.zip_with(F.split(text, pattern), replacements, lambda gap, new: F.concat_ws("", gap, new)), "")
+    pieces = F.zip_with(F.split(text, pattern), replacements, lambda gap, new: F.concat_ws("", gap, new))
+    return F.array_join(pieces, "")
 
 
 def _scrambled(value: Column, permute: Permute) -> Column:

@@ -121,8 +121,10 @@ class QualityTrainer:
             examples = texts.join(F.broadcast(chosen), "id").select(draw, "label", feature_bytes("text").alias("found"))
             one_each = examples.groupBy("draw", "label").agg(F.min("found").alias("found"))
             ordered = one_each.repartition(1).sortWithinPartitions("draw")
-            weights, intercept = ordered.mapInArrow(self._fitter(), "weights binary, intercept double").first() or (b"", 0)
-        return QualityModel(np.frombuffer(weights or bytes(4 * N_FEATURES), np.float32), float(intercept))
+            fitted = ordered.mapInArrow(self._fitter(), "weights binary, intercept double").first()
+        if fitted is None:
+            return QualityModel(np.zeros(N_FEATURES, np.float32), 0.0)
+        return QualityModel(np.frombuffer(fitted.weights, np.float32), fitted.intercept)
 
     def _fitter(self):
         max_features, penalty, smoothing = self.max_features, self.penalty, self.smoothing
@@ -164,7 +166,9 @@ def _margins(examples: list[np.ndarray], weights: np.ndarray, bias: float) -> np
     return np.array([weights[numbers] @ _indicators(numbers) + bias for numbers in examples])
 
 
-def _nb_svm(examples: list[np.ndarray], labels: np.ndarray, penalty: float, smoothing: float) -> tuple[np.ndarray, float]:
+def _nb_svm(
+    examples: list[np.ndarray], labels: np.ndarray, penalty: float, smoothing: float
+) -> tuple[np.ndarray, float]:
     ratios = log_count_ratios(examples, labels, smoothing)
     rows = [(numbers, (ratios[numbers] * _indicators(numbers)).astype(np.float32)) for numbers in examples]
     weights, bias = dual_coordinate_descent(rows, labels, N_FEATURES, penalty)

@@ -87,8 +87,9 @@ def _splits_at_spaces(definition: dict) -> bool:
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     is_plain = not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
     is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    added = "".join(token["content"] for token in definition["added_tokens"])
-    looks_around = any(token[flag] for token in definition["added_tokens"] for flag in ("lstrip", "rstrip", "single_word"))
+    tokens = definition["added_tokens"]
+    added = "".join(token["content"] for token in tokens)
+    looks_around = any(token[flag] for token in tokens for flag in ("lstrip", "rstrip", "single_word"))
     has_odd_tokens = looks_around or not added.isascii() or set(added.encode()) & set(_SPACES + _STOPS)
     changes_text = definition.get("normalizer") or splitter.get("add_prefix_space")
     return is_plain and is_byte_level and not has_odd_tokens and not changes_text

@@ -68,8 +68,9 @@ def judge_urls(
         {"ruling": _ruling(F.col("host"), F.col("path"), rules), "found": _findings(F.col("url"), vocabulary)}
     )
     found = {name: F.col("found")[name] for name in ("strict_hits", "soft_hits", "soft_terms", "soft_weight")}
-    several = (F.size(found["soft_terms"]) >= vocabulary.min_soft_terms) & (found["soft_weight"] >= vocabulary.min_weight)
-    by_terms = F.when((found["strict_hits"] > 0) | several, "block").otherwise("allow")
+    several = F.size(found["soft_terms"]) >= vocabulary.min_soft_terms
+    weighty = found["soft_weight"] >= vocabulary.min_weight
+    by_terms = F.when((found["strict_hits"] > 0) | (several & weighty), "block").otherwise("allow")
     results = {"host": F.col("host"), "path": F.col("path"), "rule": F.col("ruling.rule")}
     return unboxed(judged, results | {"verdict": F.coalesce("ruling.verdict", by_terms)} | found)
 

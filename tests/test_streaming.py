@@ -149,7 +149,8 @@ def test_a_running_vendor_stream_indexes_news_only_when_needed_and_only_once(spa
     deliver(feed, schemas.NEWS_ARTICLES, [article("before", "acme", tone=-9)])
     inbox.mkdir()
     files = read_inbox(spark, str(inbox), schemas.VENDOR_FILES)
-    stream = new_vendor_screening(files, data.read_negative_news, data.translations, [], Store(spark, str(index.parent)))
+    store = Store(spark, str(index.parent))
+    stream = new_vendor_screening(files, data.read_negative_news, data.translations, [], store)
     running = stream.follow("100 milliseconds")
     try:
         running.processAllAvailable()

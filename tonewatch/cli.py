@@ -55,7 +55,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if parameter.annotation is Stored:
         tables = command.add_argument_group("stored tables", inspect.getdoc(Stored))
         for field in fields(Stored):
-            tables.add_argument(f"--{field.name.replace('_', '-')}", action="store_true" if field.type is bool else None)
+            action = "store_true" if field.type is bool else "store"
+            tables.add_argument(f"--{field.name.replace('_', '-')}", action=action)
         return
     kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
     required = parameter.default is parameter.empty

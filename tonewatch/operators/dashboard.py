@@ -41,7 +41,9 @@ def news_cube(news: DataFrame) -> DataFrame:
         named = (value.alias(name) for name, value in measures.items())
         return cells.cube(*dimensions).agg(F.grouping_id().cast("int").alias("rolled_up"), *named)
 
-    sums = facts.groupBy(*dimensions).agg(F.count("*").alias("n"), F.sum("tone").alias("sum"), F.min("tone").alias("min"))
+    sums = facts.groupBy(*dimensions).agg(
+        F.count("*").alias("n"), F.sum("tone").alias("sum"), F.min("tone").alias("min")
+    )
     parts = cubed(sums, n_rows=F.sum("n"), avg_tone=F.sum("sum") / F.sum("n"), min_tone=F.min("min"))
     for name, column in (("n_vendors", "vendor_id"), ("n_articles", "article")):
         counts = cubed(facts.select(*dimensions, column).distinct(), **{name: F.count_distinct(column)})

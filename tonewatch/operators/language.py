@@ -103,8 +103,8 @@ class LanguageDetector:
 
     def _features(self, texts: DataFrame) -> DataFrame:
         """Replace ``text`` by one ``feature`` per gram of each of its words. A text without letters has none."""
-        too_short = F.array("word")
-        by_width = [F.when(F.length("word") > width, grams("word", width)).otherwise(too_short) for width in self.widths]
+        whole = F.array("word")
+        by_width = [F.when(F.length("word") > width, grams("word", width)).otherwise(whole) for width in self.widths]
         occurrences = (
             spread(texts)
             .withColumn("word", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)))

@@ -83,8 +83,8 @@ def translate_unseen_names(spark: SparkSession, data_dir: str, out_dir: str | No
     }
     status = F.when(is_english, "english").when(F.col("n_translated") > 0, "translated").otherwise("untranslated")
     guesses = translate_by_word(names, lexicon, forms).join(names, "name_clean")
-    settled = guesses.withColumns({name: F.when(is_english, own).otherwise(F.col(name)) for name, own in as_it_is.items()})
-    return store.save("offline_translations", settled.withColumn("status", status))
+    settled = {name: F.when(is_english, own).otherwise(F.col(name)) for name, own in as_it_is.items()}
+    return store.save("offline_translations", guesses.withColumns(settled).withColumn("status", status))
 
 
 def offline_name_variants(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

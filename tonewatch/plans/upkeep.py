@@ -15,6 +15,7 @@ from tonewatch.operators.numbering import require_unique_ids
 from tonewatch.operators.risk import hits_of_news, vendor_risk
 from tonewatch.operators.rolling_news import RollingNews
 from tonewatch.operators.screening import Screening
+from tonewatch.operators.skew import skew_join
 from tonewatch.plans.feed import build_negative_news
 from tonewatch.plans.shared import JobData, Stored
 from tonewatch.plans.watchlist import watchlist_changes, watchlist_table
@@ -90,7 +91,8 @@ def advance_stored_screening(
     rows = data.watchlist.join(movement, "watch_id", "left").join(after, "watch_id", "left").fillna(0)
     n_added = (F.col("n_after") - F.col("n_before") + F.col("n_expired")).alias("n_added")
     figures = "n_before", "n_expired", n_added, "n_retitled", "n_after", "risk_score"
-    return store.report("news_movement", rows.join(scores, "vendor_id", "left").select("watch_id", "vendor_id", *figures))
+    scored = skew_join(rows, scores, "vendor_id", "left")
+    return store.report("news_movement", scored.select("watch_id", "vendor_id", *figures))
 
 
 @releasing_scratch()

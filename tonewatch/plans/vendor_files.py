@@ -35,7 +35,8 @@ def read_vendor_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Read vendor files of any layout with every value as written, and quarantine bad files and records."""
     store = Store(spark, out_dir)
     records = vendor_files.accepted_records(_parse_with_quarantine(JobData(spark, data_dir), store))
-    return store.save("vendor_records", records.select("file_id", "record_no", *VENDOR_HEADERS.values(), "other_fields"))
+    columns = "file_id", "record_no", *VENDOR_HEADERS.values(), "other_fields"
+    return store.save("vendor_records", records.select(*columns))
 
 
 def audit_vendor_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -144,4 +144,4 @@ def next_vendor_batch(
     """Store the next unscreened vendors, with their aliases, as the batch table."""
     data = JobData(spark, data_dir, stored=stored)
     batch = next_batch(data.watchlist, data.screened_log, size)
-    return Store(spark, out_dir).save("vendor_batch", build_aliases(batch))
+    return Store(spark, out_dir).save("vendor_batch", data.with_aliases(batch))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import NO_BROADCASTS
 from tests.support import settings, tuples_of
 from tonewatch.llm.frames import lookup, prefix_sums
+from tonewatch.sources.scratch import materialize
 
 UNMERGED = NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
 
@@ -16,7 +17,8 @@ def test_a_key_with_a_third_of_the_rows_is_not_gathered(spark):
     with settings(spark, UNMERGED):
         found = lookup(rows, rows.where("key <> 1").groupBy("key").count(), "key", "count")
         assert tuples_of(found.groupBy(F.col("count").alias("n")).count()) == [(None, 1), (1, 19_999), (10_000, 10_000)]
-        assert max(n for _, n in tuples_of(found.groupBy(F.spark_partition_id()).count())) < 2000
+        files = materialize(found).groupBy(F.input_file_name()).count()
+        assert max(n for _, n in tuples_of(files)) < 2000
 
 
 def test_prefix_sums_run_through_all_ranges(spark):

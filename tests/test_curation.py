@@ -63,7 +63,7 @@ def test_similar_vendor_names(spark, tables, by_hand):
 def test_no_similar_pair_is_lost(spark):
     draw = random.Random(6)
     names = ["".join(draw.choices("ab 𠀀", k=draw.randint(0, 9))) for _ in range(900)]
-    longer = ["".join(draw.choices("abcdefg", k=draw.randint(8, 60))) for _ in range(40)]
+    longer = ["".join(draw.choices("abcdefg", k=draw.randint(8, 60))) for _ in range(80)]
     names += [name[draw.randrange(len(name) // 2) :] for name in longer for _ in range(8)]
     expected, rows = similar_pairs(names), frame(spark, "name string", [(name,) for name in names])
     assert tuples_of(similarity.similar_names(rows, "name")) == expected and len(expected) > 1000

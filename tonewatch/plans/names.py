@@ -33,7 +33,6 @@ def vendor_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return variants.select("row_no", "vendor_name", *names.DERIVED_COLUMNS)
 
 
-@releasing_scratch()
 def apply_name_corrections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace misspelt clean names with the hand-entered corrections, and report those that conflict."""
     data = JobData(spark, data_dir)

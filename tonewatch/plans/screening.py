@@ -107,7 +107,7 @@ def screen_batches_with_restart(
 
         restarted = Screening(store)
         restarted.resume(vendors, negative_news, titles, batches)
-    return restarted.holdings(vendors.select("watch_id", "batch_no"))
+    return store.report("holdings", restarted.holdings(vendors.select("watch_id", "batch_no")))
 
 
 @releasing_scratch()

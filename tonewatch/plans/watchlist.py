@@ -10,7 +10,7 @@ from tonewatch.operators.numbering import assign_ids, require_unique_ids
 from tonewatch.operators.screening import Screening
 from tonewatch.plans.shared import JobData
 from tonewatch.sources import schemas
-from tonewatch.sources.scratch import materialize, releasing_scratch, staged
+from tonewatch.sources.scratch import releasing_scratch, staged
 from tonewatch.sources.tables import KeyedTable, Store
 
 
@@ -70,8 +70,9 @@ def stored_watchlist(data: JobData, store: Store) -> KeyedTable:
 
 
 def watchlist_changes(watchlist: DataFrame, data: JobData, store: Store) -> DataFrame:
-    """The new versions of the rows that the corrections change. Conflicts are reported to ``store``."""
-    return materialize(corrected_rows(watchlist, data.settled_corrections(store), data.translations, data.spellings()))
+    """The new versions of the rows that the corrections change. They and the conflicts are reported to ``store``."""
+    changes = corrected_rows(watchlist, data.settled_corrections(store), data.translations, data.spellings())
+    return store.report("corrected_vendors", changes)
 
 
 def mark_changed(rows: DataFrame, changes: DataFrame) -> DataFrame:

@@ -44,6 +44,7 @@ LAYOUTS = {
     "nameless in main": f"<main><article>{STORY}</article><div>{REPLIES}</div></main>",
     "teasers": f"<div>{STORY}</div><div>{'<article><p>Read about something else.</p></article>' * 3}</div>",
     "site name": f"<div><h1><a href='/'>Site</a></h1></div><div class='story share-buttons'>{STORY}</div>{REPLIES}",
+    "flat": f"<body><div>{MENU}</div><div>{CHATTER}</div>{STORY}<div>{REPLIES}</div><div>Imprint</div></body>",
     "unclosed menu": f"<nav>{MENU}<main>{STORY}</main>",
 }
 

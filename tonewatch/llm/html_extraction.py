@@ -8,7 +8,7 @@ the tree. The minimum cut then overrules a doubtful block by its surroundings, b
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import takewhile
 from operator import attrgetter
@@ -113,7 +113,7 @@ class _Layout:
         self.articles = self._with_descendants({element for element in page.elements if self._is_article(element)})
         self.furniture = self._with_descendants(self._furniture())
         self.prose = [block for block in page.blocks if block.element not in self.furniture]
-        self.core = self._with_descendants(self._core())
+        self.core = self._core()
         self.headline = self._headline()
 
     def log_odds(self, block: Block, model: BlockModel) -> float:
@@ -213,11 +213,19 @@ class _Layout:
 
         best = max(scores, key=score)
         if article := next((element for element in _lineage(best) if element.tag == "article"), None):
-            return {article}
-        if not best.names and best.tag != "section":
-            return {best}
-        likeness = attrgetter("parent", "tag", "names")
-        return {other for other in scores if likeness(other) == likeness(best)}
+            return self._with_descendants({article})
+        likeness = attrgetter("parent", "tag", "names") if best.names or best.tag == "section" else id
+        core = self._with_descendants({other for other in scores if likeness(other) == likeness(best)})
+        return core - self._outskirts(best, lambda other: likeness(other) == likeness(best))
+
+    def _outskirts(self, best: Element, is_alike: Callable[[Element], bool]) -> set[Element]:
+        """What stands in other containers before or after the paragraphs of one that may well be the whole page."""
+        own = [place for place, block in enumerate(self.prose) if is_alike(self.containers[block.element])]
+        if self._is_named_content(best) or sum(self.prose[place].element.tag == "p" for place in own) < 2:
+            return set()
+        around = {block.element for block in self.prose[: own[0]] + self.prose[own[-1] + 1 :]}
+        in_divs = (element for element in around if self.containers[element].tag == "div" and element.tag != "h1")
+        return {element for element in in_divs if not self._is_named_content(self.containers[element])}
 
     def _headline(self) -> Element | None:
         """The first top-level heading in the core, or else the last one above it."""

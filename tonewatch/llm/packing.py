@@ -52,7 +52,7 @@ class Packer:
         if n_fitting < n_rows:
             raise ValueError(f"{n_rows - n_fitting} lengths are not from 1 to {self.capacity}")
         n_shards = max(math.ceil(n_rows / self.shard_size), 1)
-        items = assign_ids(stored.drop("row"), [F.desc("size"), "draw"], "item", start=0)
+        items = assign_ids(stored.drop("row"), [F.desc("size"), "draw", "row_no"], "item", start=0)
 
         in_order = F.sort_array(F.collect_list(F.struct("item", F.col("size").cast("int").alias("size"))))
         shards = items.groupBy((F.col("item") % n_shards).alias("shard")).agg(in_order["size"].alias("sizes"))

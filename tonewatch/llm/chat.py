@@ -32,6 +32,9 @@ def format_chats(
 
     A part is a range of ``turns_per_part`` turn numbers, so nearly every conversation has one, while an endless
     one is spread over tasks; its parts in order are the whole. The events are shuffled once.
+
+    A null text is empty, and no text is shortened. Other columns are ignored, and no events give no rows. For ties,
+    repeats and other nulls see ``fold_events`` and ``render``.
     """
     return render(fold_events(events, turns_per_part), loss_roles)
 

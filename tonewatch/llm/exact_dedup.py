@@ -27,6 +27,9 @@ class ExactDedup:
 
     Hashes are grouped first. Only texts whose hash recurs are compared, and each task folds its own copies into
     one before the shuffle, so a group may be of any size.
+
+    A null text equals an empty one, and texts of any length are compared whole. Other columns may have any name
+    and are never read. No rows give no rows.
     """
 
     normalize: TextFunction | None = None

@@ -72,6 +72,7 @@ def extract_main_text(
     Character references are decoded, white space in a block becomes one space, and blocks are joined by a line
     break; ``<br>`` ends a block. A page that is null or has no content gives an empty text. Each page is handled
     by itself, whole, so nothing is shuffled and repeated rows stay repeated.
+    Other columns pass through, but for one called ``out``, which is replaced. No rows give no rows.
     """
 
     @F.arrow_udf("string")

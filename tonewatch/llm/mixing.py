@@ -41,6 +41,9 @@ class Mixer:
     The result does not depend on the order or partitioning of the rows. Null is a source like any other. Rows that
     repeat both id and text are drawn alike, and share the last tokens of a budget equally, rounded down. Texts are
     never shuffled unless there are too many sources to broadcast one row for each.
+
+    A null or empty text has size 0, and texts of any length are measured whole. Other columns may have any name
+    and are passed through or ignored. No rows give no rows.
     """
 
     weights: Weights

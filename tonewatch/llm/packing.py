@@ -45,6 +45,7 @@ class Packer:
 
         ``keys`` break ties between equal lengths; they may be null or repeated, and every row is packed. A length
         that is null or not from 1 to the capacity raises ``ValueError``.
+        Other columns pass through unless a result has their name, and no rows give no rows.
         """
         numbered = boxed(pieces, row_no=F.monotonically_increasing_id(), size=F.col("length"), draw=F.xxhash64(*keys))
         stored = materialize(numbered)

@@ -204,6 +204,9 @@ def pseudonymize(docs: DataFrame, key: str, text_col: str = "text", formats: Seq
     A match that fails its check digit or is no real day stays as it is, and so does a null text. Rows are handled
     one by one without a shuffle, so repeated rows stay repeated. Keys derived from ``key`` appear in the query
     plan, which makes plans and event logs as confidential as the key.
+
+    Texts of any length are searched whole. Other columns pass through, but for one called ``n_pseudonyms``, which
+    is replaced. No rows give no rows.
     """
     return _rewritten(docs, key, text_col, formats, inverse=False)
 

@@ -74,7 +74,10 @@ class QualityModel:
     intercept: float
 
     def score(self, text_col: str = "text") -> Column:
-        """The probability of label 1. A text without words scores the intercept alone."""
+        """The probability of label 1. A text that is null or has no words scores the intercept alone.
+
+        Texts of any length are scored whole, equal texts score alike, and no other column is read.
+        """
         weights, intercept = self.weights, self.intercept
 
         @F.arrow_udf("double")

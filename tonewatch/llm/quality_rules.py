@@ -101,6 +101,9 @@ class QualityRules:
         The Mahalanobis distance is null where the base rules failed. Null is a language and a source like any
         other, repeated rows all count, and a document that is alone in its group is at distance 0. The texts
         are read once; everything after that works on a few numbers per row.
+
+        A null or empty text has all counts 0 and fails the base rules, and texts of any length are counted whole.
+        Other columns may have any name and are never read. No rows give no rows.
         """
         values, floors = zip(*_transformed())
         estimator = RobustCovariance(floors, self.support)

@@ -42,6 +42,9 @@ class SimHashDedup:
 
     Only distinct fingerprints are searched, so copies cost nothing. ``tile_rows`` is the number of them above
     which a bucket of the search is divided among tasks; it does not change the result.
+
+    A null text has no words, and texts of any length are hashed whole. Other columns may have any name and are
+    never read. No rows give no rows.
     """
 
     shingle_words: int = 4

@@ -60,6 +60,7 @@ def judge_urls(
     their ``soft_weight``. A URL that is null or lacks ``://`` has an empty host and path.
 
     Rules and terms travel with the tasks, and the time per URL does not depend on their number. Nothing is shuffled.
+    Repeated rows stay repeated, and no rows give no rows. Other columns pass through unless a result has their name.
     """
     url = text_or_empty(url_col)
     host, path = (F.regexp_extract(url, "://([^/?#]*+)([^?#]*+)", group) for group in (1, 2))

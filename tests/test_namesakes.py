@@ -52,3 +52,12 @@ def test_planted_namesakes_are_found(spark, tmp_path):
 def test_every_hit_gets_one_verdict(spark, tables):
     judged = disambiguate_namesakes(spark, tables.folder).dropna(subset="verdict")
     assert_same_rows(judged.select("vendor_id", "document_identifier"), tables.rows(f"{WITH_VIEWS} FROM hits"))
+
+
+def test_firm_verdicts_agree_with_the_recorded_opinions(spark, plain_tables):
+    decided = plain_tables.rows("FROM mention_reviews WHERE is_vendor IS NOT NULL ORDER BY review_id")
+    truth = {(row["vendor_id"], row["document_identifier"]): row["is_vendor"] for row in decided}
+    judged = disambiguate_namesakes(spark, plain_tables.folder).where("verdict IN ('vendor', 'namesake')")
+    verdicts = {(row["vendor_id"], row["document_identifier"]): row["verdict"] == "vendor" for row in rows_of(judged)}
+    agreements = [verdicts[hit] == truth[hit] for hit in verdicts.keys() & truth.keys()]
+    assert sum(agreements) >= 0.8 * len(agreements) > 10

@@ -144,8 +144,8 @@ def test_a_running_vendor_stream_indexes_news_only_when_needed_and_only_once(spa
         running.processAllAvailable()
         return tuples_of(stream.read().where(f"file_id = {file_id}").select("n_articles", "min_tone"))
 
-    data = JobData(spark, write_inputs(tmp_path / "in"))
-    feed, inbox, index = tmp_path / "in/news_articles.parquet", tmp_path / "inbox", tmp_path / "out/mention_index"
+    data = JobData(spark, write_inputs(tmp_path / "a b"))
+    feed, inbox, index = tmp_path / "a b/news_articles.parquet", tmp_path / "inbox", tmp_path / "out/mention_index"
     deliver(feed, schemas.NEWS_ARTICLES, [article("before", "acme", tone=-9)])
     inbox.mkdir()
     files = read_inbox(spark, str(inbox), schemas.VENDOR_FILES)

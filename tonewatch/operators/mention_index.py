@@ -1,5 +1,7 @@
 """A lasting index of the entities in the negative news, for screening a few names without a pass over the feed."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,7 +47,7 @@ class MentionIndex:
 
     def _update(self, negative_news: DataFrame) -> tuple[set[int], set[int]]:
         """Index the files that are new. Returns the current files, and the indexed ones that are gone."""
-        spark, paths = negative_news.sparkSession, negative_news.inputFiles()
+        spark, paths = negative_news.sparkSession, list(map(unquote, negative_news.inputFiles()))
         current = _values(spark.read.format("binaryFile").load(paths).selectExpr(_FILE_ID)) if paths else set()
         gone = _values(self.indexed_files.read()) - current
         if len(gone) > len(current):

@@ -29,6 +29,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         # Tables have a folder per day, and the default would list each of them in a task of its own.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+        # One job generates more classes than the default 100, and would compile the same ones again.
+        "spark.sql.codegen.cache.maxEntries": "2000",
         # Recording the Python call site of every expression takes longer than planning them.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

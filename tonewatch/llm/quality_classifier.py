@@ -74,17 +74,19 @@ class QualityModel:
     intercept: float
 
     def score(self, text_col: str = "text") -> Column:
-        """The probability of label 1. A text that is null or has no words scores the intercept alone.
+        """The probability of label 1. A text that is null or has no words scores 0.
 
         Texts of any length are scored whole, equal texts score alike, and no other column is read.
         """
         weights, intercept = self.weights, self.intercept
 
+        def log_odds(text: pa.Scalar) -> float:
+            numbers = features(text.as_py())
+            return weights[numbers] @ _indicators(numbers) + intercept if len(numbers) else -np.inf
+
         @F.arrow_udf("double")
         def quality(texts: pa.Array) -> pa.Array:
-            found = (features(text.as_py()) for text in texts)
-            log_odds = np.fromiter((weights[numbers] @ _indicators(numbers) for numbers in found), np.float64)
-            return pa.array(_sigmoid(log_odds + intercept))
+            return pa.array(_sigmoid(np.fromiter(map(log_odds, texts), np.float64)))
 
         return quality(utf8(text_col))
 
@@ -109,7 +111,7 @@ class QualityTrainer:
         """Learn from the texts alone; ids only attach the labels.
 
         Labels other than 0 and 1, of a null or unknown id, or in conflict for one id are ignored. A repeated
-        document counts once. If only one class is left, every text scores its smoothed share; with none, 0.5.
+        document counts once. If only one class is left, any words score its smoothed share; with none, 0.5.
         """
         label, draw = F.col(label_col).cast("double"), F.xxhash64("id").alias("draw")
         texts = docs.select(F.col(self.id_col).alias("id"), utf8(self.text_col).alias("text"))

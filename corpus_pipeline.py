@@ -12,7 +12,7 @@ from tonewatch.sources.scratch import Snapshots, releasing_scratch
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, trained on ``labels``, rejects. Repeated rows share their fate."""
+    """Drop the documents that a classifier, trained on ``labels``, rejects, empty ones too. Repeats stay."""
     return docs.where(jobs.fit_quality_model(docs, sf_dir).score() >= jobs.QUALITY_THRESHOLD)
 
 

@@ -58,7 +58,7 @@ def title_coverage(negative_news: DataFrame, meta: DataFrame, rules: Rules) -> D
     urls = negative_news.select("source_name", "document_identifier").distinct()
     n_recent = F.col("n_recent")
     return (
-        skew_join(urls, sightings, "document_identifier", "left")
+        urls.join(sightings, "document_identifier", "left")
         .groupBy("source_name")
         .agg(
             F.count("*").alias("n_urls"),

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tonewatch.functions.articles import published_at, utc_day
 from tonewatch.functions.text import fingerprint
-from tonewatch.operators.skew import skew_join
 from tonewatch.sources.csv_files import read_csv
 from tonewatch.sources.schemas import columns_of
 from tonewatch.sources.scratch import materialize
@@ -63,4 +62,4 @@ def language_breakdown(titled_hits: DataFrame) -> DataFrame:
         F.sum("n_articles").alias("total"), F.bool_or(F.col("lang") == "ENGLISH").alias("has_english")
     )
     share = (F.col("n_articles") / F.col("total")).alias("vendor_share")
-    return skew_join(per_language, per_vendor, "vendor_id").select(*per_language.columns, share, "has_english")
+    return per_language.join(per_vendor, "vendor_id").select(*per_language.columns, share, "has_english")

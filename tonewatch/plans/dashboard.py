@@ -6,10 +6,10 @@ from tonewatch.operators import dashboard, risk
 from tonewatch.operators.aliases import add_aliases, build_aliases
 from tonewatch.operators.metadata import enrich_articles
 from tonewatch.operators.screening import Screening
-from tonewatch.plans.feed import build_negative_news
 from tonewatch.plans.names import prepare_reviewed_vendors
 from tonewatch.plans.shared import JobData, Stored
 from tonewatch.rules import Rules
+from tonewatch.sources import schemas
 from tonewatch.sources.scratch import releasing_scratch
 from tonewatch.sources.tables import Store
 
@@ -54,8 +54,9 @@ def vendor_list_to_risk_report(
     aliases = add_aliases(build_aliases(prepared.withColumnRenamed("vendor_no", "watch_id")), data.extra_aliases)
     vendors = store.save("vendor_aliases", aliases)
 
+    negative_news = store.save("negative_news", data.negative_news.select(*schemas.columns_of(schemas.NEGATIVE_NEWS)))
     screening = Screening(store)
-    screening.refresh(vendors, build_negative_news(spark, data_dir, store.folder, rules), data.titles)
+    screening.refresh(vendors, negative_news, data.titles)
     news = screening.read_news()
     dashboard.export_report(news, store)
     return store.save("vendor_risk", risk.vendor_risk_with_evidence(risk.hits_of_news(news), vendors))

@@ -54,6 +54,18 @@ def test_the_article_is_found(layout):
     assert main_text(LAYOUTS[layout]).split("\n") == ["Title", FIRST, "Next", "Yes.", "One", "Two", SECOND]
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<div><h1>{}</h1></div><div><p>A<p>B<p>C</div>",
+        "<div class='article-header'><h1>{}</h1></div><div><p>A<p>B<p>C</div>",
+        "<div><h1>{}</h1><p>A<p>B<div><p>C</div></div>",
+    ],
+)
+def test_a_short_or_nested_body_is_not_lost(html):
+    assert main_text(f"<div>{MENU}</div>{html.format(FIRST)}") == f"{FIRST}\nA\nB\nC"
+
+
 def test_markup_goes_and_references_are_decoded_once():
     html = """<title>No</title><style>p{}</style><script>if (a<b) x="</p><p>no"</script><!-- <p>no --><article>
         <P title="a>b">  Fish &amp;amp;\n\t<b>ch</b>ips&nbsp;&#x20AC;3 &lt;b&gt; 1 < 2

@@ -6,47 +6,21 @@ the tree. The minimum cut then overrules a doubtful block by its surroundings, b
 """
 
 import math
-import re
-from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import takewhile
-from operator import attrgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonewatch.llm.html_blocks import Block, Element, Page
+from tonewatch.llm.html_blocks import Block, Page
 from tonewatch.llm.min_cut import source_side
+from tonewatch.llm.page_layout import Layout
 from tonewatch.llm.words import text_or_empty
 
 # Capacities are whole hundredths of a log-odd, so that the flow is exact.
 CAPACITY_SCALE = 100
 
-# What page authors call the things around an article: element names, then words in a class, id or ARIA role.
-_FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
-_COMMENT_WORDS = frozenset("comment commentlist comments disqus replies reply respond".split())
-_FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
-    """ad ads adsense adslot advert advertisement advertising adverts alert banner breadcrumb breadcrumbs
-    complementary consent contentinfo cookie cookies copyright crumbs dialog disclaimer discussion foot footer gdpr
-    legal login masthead menu menubar modal nav navbar navigation newsletter notice overlay pager pagination popup
-    promo rail recommended related search share sharing side sidebar signup social sponsor sponsored subscribe tags
-    toolbar topbar trending widget widgets""".split()
-)
-_HEADER_WORDS = frozenset({"head", "header"})
-_CONTENT_WORDS = frozenset("article content entry main post story".split())
-# A class such as "has-sidebar" or "tag-cookies" describes the element's state or topic, not the element.
-_MODIFIER = re.compile(r"(?<!\S)(?:category|has|is|no|tag|with)[-_]\S*")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# What furniture says first when its markup gives nothing away.
-_FURNITURE_LABEL = re.compile(
-    r"[\d\s]*(?:(?:reader |user )?comments?|replies|leave a (?:comment|reply)|commentaires|comentarios|kommentare"
-    r"|advertisement|anzeige|publicidad|publicité|sponsored|related (?:articles|posts|stories)|share this)[\W\d]*",
-    re.IGNORECASE,
-)
-_CONTAINER_TAGS = frozenset({"", "article", "body", "center", "div", "form", "main", "section", "td"})
-
 
 @dataclass(frozen=True)
 class BlockModel:
@@ -84,12 +58,26 @@ def extract_main_text(
 
 def main_text(html: str, model: BlockModel = BlockModel()) -> str:
     page = Page(html)
-    layout = _Layout(page)
-    preferences = [round(CAPACITY_SCALE * layout.log_odds(block, model)) for block in page.blocks]
+    layout = Layout(page)
+    preferences = [round(CAPACITY_SCALE * _log_odds(block, layout, model)) for block in page.blocks]
     labels = source_side(preferences, _smoothness_edges(page.blocks, model))
     return "\n".join(block.text for block, is_content in zip(page.blocks, labels) if is_content)
 
 
+def _log_odds(block: Block, layout: Layout, model: BlockModel) -> float:
+    is_headline, in_core = block.element is layout.headline, block.element in layout.core
+    return (
+        model.bias
+        + model.length * min(math.log2(1 + len(block.text) / 50) / 4, 1)
+        + model.sentence * (block.text[-1] in ".!?。！？")
+        + model.links * block.link_share * (not (is_headline and in_core))
+        + model.headline * is_headline
+        + model.furniture * (block.element in layout.furniture)
+        + model.in_article * (block.element in layout.articles)
+        + model.in_core * in_core
+    )
+
+
 def _smoothness_edges(blocks: list[Block], model: BlockModel) -> Iterator[tuple[int, int, int]]:
     last_child = {}
     for number, block in enumerate(blocks):
@@ -99,151 +87,3 @@ def _smoothness_edges(blocks: list[Block], model: BlockModel) -> Iterator[tuple[
         if sibling != number - 1:
             yield sibling, number, round(CAPACITY_SCALE * model.siblings)
         last_child[block.element.parent] = number
-
-
-class _Layout:
-    """Which elements of a page lie in its furniture, in a marked article, and in the core where prose is densest."""
-
-    def __init__(self, page: Page):
-        self.page = page
-        self.words = {element: _name_words(element) for element in page.elements}
-        self.containers = {}
-        for element in page.elements:
-            is_container = element.tag in _CONTAINER_TAGS
-            self.containers[element] = element if is_container else self.containers[element.parent.block]
-        self.articles = self._with_descendants({element for element in page.elements if self._is_article(element)})
-        self.furniture = self._with_descendants(self._furniture())
-        self.prose = [block for block in page.blocks if block.element not in self.furniture]
-        self.core = self._core()
-        self.headline = self._headline()
-
-    def log_odds(self, block: Block, model: BlockModel) -> float:
-        is_headline, in_core = block.element is self.headline, block.element in self.core
-        return (
-            model.bias
-            + model.length * min(math.log2(1 + len(block.text) / 50) / 4, 1)
-            + model.sentence * (block.text[-1] in ".!?。！？")
-            + model.links * block.link_share * (not (is_headline and in_core))
-            + model.headline * is_headline
-            + model.furniture * (block.element in self.furniture)
-            + model.in_article * (block.element in self.articles)
-            + model.in_core * in_core
-        )
-
-    def _with_descendants(self, elements: set[Element]) -> set[Element]:
-        for element in self.page.elements:
-            if element.parent and element.parent.block in elements:
-                elements.add(element)
-        return elements
-
-    def _is_article(self, element: Element) -> bool:
-        return element.tag in ("article", "main") or not {"main", "articleBody"}.isdisjoint(element.names.split())
-
-    def _furniture(self) -> set[Element]:
-        certain, likely = set(), self._labelled()
-        in_content = self._with_descendants(
-            self.articles | {element for element, words in self.words.items() if words & _CONTENT_WORDS - {"main"}}
-        )
-        for element, words in self.words.items():
-            # An article's own header holds its headline.
-            is_header = (element.tag == "header" or words & _HEADER_WORDS) and element not in in_content
-            if element.tag in _FURNITURE_TAGS or (is_header and element.tag == "header"):
-                certain.add(element)
-            elif element.tag == "form" or is_header or words & _FURNITURE_WORDS:
-                likely.add(element)
-        # What surrounds the main element is no furniture, but furniture that was never closed.
-        around_main = set(_lineage(next((element for element in self.page.elements if element.tag == "main"), None)))
-        certain -= around_main
-        return certain | (likely - around_main - self._wrappers(self._with_descendants(certain)))
-
-    def _labelled(self) -> set[Element]:
-        """The containers whose text opens with a label such as 'Comments'."""
-        opened, labelled = set(), set()
-        for block in self.page.blocks:
-            container = self.containers[block.element]
-            if container not in opened and block.element.tag != "h1" and _FURNITURE_LABEL.fullmatch(block.text):
-                labelled.add(container)
-            opened.update(list(takewhile(lambda element: element not in opened, _lineage(block.element))))
-        return {element for element in labelled if element.tag in ("div", "section", "td")}
-
-    def _wrappers(self, furniture: set[Element]) -> set[Element]:
-        """The elements that hold the article, whatever they are called.
-
-        They are around a headline or the first content, and either hold most of the text or are named as content too.
-        """
-        sizes, elements = Counter(), [element for element in self.page.elements if element not in furniture]
-        comments = self._with_descendants({element for element, words in self.words.items() if words & _COMMENT_WORDS})
-        named = (element for element in elements if self._is_named_content(element) and element not in comments)
-        content = next((element for element in named if not self.words[element] & _FURNITURE_WORDS), None)
-        headed = {element for element in elements if element.tag == "h1"}
-        for block in self.page.blocks:
-            sizes[block.element] += len(block.text) * (block.element not in furniture)
-        for element in reversed(self.page.elements[1:]):
-            sizes[element.parent.block] += sizes[element]
-            if element in headed:
-                headed.add(element.parent.block)
-
-        half = sizes[self.page.elements[0]] / 2
-        large = {element for element in headed.union(_lineage(content)) if sizes[element] > half}
-        return large | set(filter(self._is_named_content, headed - comments))
-
-    def _is_named_content(self, element: Element) -> bool:
-        return element.tag == "article" or not self.words[element].isdisjoint(_CONTENT_WORDS)
-
-    def _core(self) -> set[Element]:
-        """The container with the most prose in or just below it, widened to its article or to its like siblings."""
-        scores, n_blocks = Counter(), Counter(block.element for block in self.prose)
-        for block in self.prose:
-            container, amount = self.containers[block.element], len(block.text) * (1 - block.link_share)
-            # A container with one run of bare text may be a paragraph of the container above.
-            is_paragraph = container is block.element and n_blocks[container] == 1
-            for share in (1.0, 0.8, 0.4) if is_paragraph else (1.0, 0.5):
-                scores[container] += share * amount
-                if not container.parent:
-                    break
-                container = self.containers[container.parent.block]
-        if not scores:
-            return set()
-
-        headed = {self.containers[block.element] for block in self.prose if block.element.tag == "h1"}
-
-        def score(element: Element) -> float:
-            named, marked = self._is_named_content(element), element in self.articles
-            bonus = (1 + 2 * (element in headed)) * (1 + named) * (1 + marked)
-            return scores[element] * bonus / (1 + (element.tag in ("", "body")))
-
-        best = max(scores, key=score)
-        if article := next((element for element in _lineage(best) if element.tag == "article"), None):
-            return self._with_descendants({article})
-        likeness = attrgetter("parent", "tag", "names") if best.names or best.tag == "section" else id
-        core = self._with_descendants({other for other in scores if likeness(other) == likeness(best)})
-        return core - self._outskirts(best, lambda other: likeness(other) == likeness(best))
-
-    def _outskirts(self, best: Element, is_alike: Callable[[Element], bool]) -> set[Element]:
-        """What stands in other containers before or after the paragraphs of one that may well be the whole page."""
-        own = [place for place, block in enumerate(self.prose) if is_alike(self.containers[block.element])]
-        if self._is_named_content(best) or sum(self.prose[place].element.tag == "p" for place in own) < 2:
-            return set()
-        around = {block.element for block in self.prose[: own[0]] + self.prose[own[-1] + 1 :]}
-        in_divs = (element for element in around if self.containers[element].tag == "div" and element.tag != "h1")
-        return {element for element in in_divs if not self._is_named_content(self.containers[element])}
-
-    def _headline(self) -> Element | None:
-        """The first top-level heading in the core, or else the last one above it."""
-        elements = [block.element for block in self.prose]
-        above = list(takewhile(lambda element: element not in self.core, elements))
-        candidates = [*filter(self.core.__contains__, elements), *reversed(above)]
-        return next((element for element in candidates if element.tag == "h1"), None)
-
-
-def _name_words(element: Element) -> set[str]:
-    if not element.names or element.tag == "body":
-        return set()
-    return {word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", element.names))}
-
-
-def _lineage(element: Element | None) -> Iterator[Element]:
-    """The element and the block-level elements around it."""
-    while element:
-        yield element
-        element = element.parent and element.parent.block

@@ -25,6 +25,8 @@ PARTITION_COUNTS = (2, 3)
 # Shuffling one probe takes about as long as verifying this many candidates.
 PROBE_COST = 100
 HISTOGRAM_BITS = 11
+DENSE_RESIDENTS = 64
+COMPARISONS_PER_BLOCK = 1 << 16
 PAIRS_PER_BLOCK = 1 << 20
 
 
@@ -241,14 +243,27 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 def _close_pairs(visits: pa.Table, max_distance: int) -> Iterator[np.ndarray]:
     """Verify each probe against the residents of its tile, a block at a time. Yields two rows of fingerprints."""
     tiles, values, is_resident = (column.to_numpy() for column in visits.columns)
-    residents, probes = values[is_resident], values[~is_resident]
-    firsts, ends = (np.searchsorted(tiles[is_resident], tiles[~is_resident], side) for side in ("left", "right"))
-    blocks = np.flatnonzero(np.diff(np.cumsum(ends - firsts) // PAIRS_PER_BLOCK)) + 1
-    for probe, end, count in zip(*(np.split(column, blocks) for column in (probes, ends, ends - firsts))):
-        left = np.repeat(probe, count)
-        right = residents[np.repeat(end - np.cumsum(count), count) + np.arange(len(left))]
-        close = (left != right) & (np.bitwise_count((left ^ right).view(np.uint64)) <= max_distance)
-        yield np.stack([left[close], right[close]])
+    residents, probes, probed = values[is_resident], values[~is_resident], tiles[~is_resident]
+    firsts, ends = (np.searchsorted(tiles[is_resident], probed, side) for side in ("left", "right"))
+    counts = ends - firsts
+
+    def close(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        differing = left ^ right
+        is_close = np.bitwise_count(differing.view(np.uint64)) <= max_distance
+        found = np.unravel_index(np.flatnonzero(is_close), is_close.shape)
+        return np.stack([side[found] for side in np.broadcast_arrays(left, right)])[:, differing[found] != 0]
+
+    def in_blocks(rows: np.ndarray, *also_cut_by: np.ndarray) -> Iterator[np.ndarray]:
+        changes = np.diff([np.cumsum(counts[rows]) // COMPARISONS_PER_BLOCK, *also_cut_by]).any(axis=0)
+        return filter(len, np.split(rows, np.flatnonzero(changes) + 1))
+
+    # The candidates of many small tiles are laid end to end, while a full tile is compared as a matrix.
+    sparse, dense = np.flatnonzero(counts < DENSE_RESIDENTS), np.flatnonzero(counts >= DENSE_RESIDENTS)
+    for rows in in_blocks(sparse):
+        places = np.repeat(ends[rows] - np.cumsum(counts[rows]), counts[rows])
+        yield close(np.repeat(probes[rows], counts[rows]), residents[places + np.arange(len(places))])
+    for rows in in_blocks(dense, firsts[dense]):
+        yield close(probes[rows, None], residents[firsts[rows[0]] : ends[rows[0]]])
 
 
 def _forests(blocks: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:

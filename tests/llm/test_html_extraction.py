@@ -11,6 +11,7 @@ import pytest
 from tests.llm import corpus
 from tests.support import frame, rows_of, tuples_of
 from tonewatch.llm import jobs
+from tonewatch.llm.block_classifier import PRIOR_WEIGHTS, BlockTrainer, Features
 from tonewatch.llm.html_extraction import BlockModel, extract_main_text, main_text
 from tonewatch.llm.min_cut import source_side
 
@@ -95,6 +96,36 @@ def test_no_tag_soup_is_an_error():
         assert "\n\n" not in main_text("".join(draw.choices(pieces, [20] + [1] * (len(pieces) - 1), k=30)))
 
 
+def pages_of(spark, htmls):
+    return frame(spark, "html string", [(html,) for html in htmls])
+
+
+def layouts_read_right(weights: Features) -> set[str]:
+    expected = "\n".join(["Title", FIRST, "Next", "Yes.", "One", "Two", SECOND])
+    return {name for name, html in LAYOUTS.items() if main_text(html, BlockModel(weights)) == expected}
+
+
+def test_marked_pages_teach_a_blank_classifier_to_read_unmarked_ones(spark):
+    blank, held_out = Features(*[0.0] * len(Features._fields)), {"nameless divs", "table", "in one form", "sections"}
+    pages = pages_of(spark, [html for name, html in LAYOUTS.items() if name not in held_out])
+    assert not layouts_read_right(blank)
+    assert held_out <= layouts_read_right(BlockTrainer(penalty=0.001, prior=blank).fit(pages))
+
+
+def test_training_on_one_template_or_on_many_spoils_no_layout(spark, plain_tables):
+    for pages in (jobs.read_table(spark, plain_tables.folder, "pages"), pages_of(spark, LAYOUTS.values())):
+        weights = BlockTrainer().fit(pages)
+        assert weights != PRIOR_WEIGHTS
+        assert layouts_read_right(weights) == set(LAYOUTS)
+
+
+def test_repeated_and_unmarked_pages_do_not_change_the_training(spark):
+    trainer, unmarked = BlockTrainer(max_pages=4), [None, "", LAYOUTS["table"]]
+    odd = corpus.with_clashing_columns(pages_of(spark, [*unmarked, *LAYOUTS.values(), *[LAYOUTS["semantic"]] * 9]))
+    assert trainer.fit(odd.repartition(5)) == trainer.fit(pages_of(spark, LAYOUTS.values()))
+    assert trainer.fit(pages_of(spark, unmarked)) == trainer.fit(pages_of(spark, [])) == PRIOR_WEIGHTS
+
+
 def test_the_cut_is_the_cheapest_labelling():
     draw = random.Random(11)
     for _ in range(200):

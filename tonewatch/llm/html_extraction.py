@@ -5,7 +5,6 @@ to the sink. Blocks that follow each other or share a parent are joined by edges
 the tree. The minimum cut then overrules a doubtful block by its surroundings, but not a clear one.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -13,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tonewatch.llm.block_classifier import PRIOR_WEIGHTS, Features, describe, log_odds
 from tonewatch.llm.html_blocks import Block, Page
 from tonewatch.llm.min_cut import source_side
 from tonewatch.llm.page_layout import Layout
@@ -24,16 +24,9 @@ CAPACITY_SCALE = 100
 
 @dataclass(frozen=True)
 class BlockModel:
-    """What each feature adds to a block's log-odds of being content, and what a cut between neighbours costs."""
-
-    bias: float = -3.0
-    length: float = 2.0
-    sentence: float = 0.5
-    links: float = -6.5
-    headline: float = 3.5
-    furniture: float = -12.0
-    in_article: float = 0.75
-    in_core: float = 4.0
+    """The classifier's ``weights``, which ``BlockTrainer`` fits, and what a cut between neighbours costs."""
+
+    weights: Features = PRIOR_WEIGHTS
     adjacency: float = 1.5
     siblings: float = 0.25
 
@@ -59,25 +52,11 @@ def extract_main_text(
 def main_text(html: str, model: BlockModel = BlockModel()) -> str:
     page = Page(html)
     layout = Layout(page)
-    preferences = [round(CAPACITY_SCALE * _log_odds(block, layout, model)) for block in page.blocks]
+    preferences = [round(CAPACITY_SCALE * log_odds(describe(block, layout), model.weights)) for block in page.blocks]
     labels = source_side(preferences, _smoothness_edges(page.blocks, model))
     return "\n".join(block.text for block, is_content in zip(page.blocks, labels) if is_content)
 
 
-def _log_odds(block: Block, layout: Layout, model: BlockModel) -> float:
-    is_headline, in_core = block.element is layout.headline, block.element in layout.core
-    return (
-        model.bias
-        + model.length * min(math.log2(1 + len(block.text) / 50) / 4, 1)
-        + model.sentence * (block.text[-1] in ".!?。！？")
-        + model.links * block.link_share * (not (is_headline and in_core))
-        + model.headline * is_headline
-        + model.furniture * (block.element in layout.furniture)
-        + model.in_article * (block.element in layout.articles)
-        + model.in_core * in_core
-    )
-
-
 def _smoothness_edges(blocks: list[Block], model: BlockModel) -> Iterator[tuple[int, int, int]]:
     last_child = {}
     for number, block in enumerate(blocks):

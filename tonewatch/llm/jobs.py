@@ -6,9 +6,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonewatch.llm.block_classifier import BlockTrainer
 from tonewatch.llm.chat import format_chats
 from tonewatch.llm.exact_dedup import ExactDedup
-from tonewatch.llm.html_extraction import extract_main_text
+from tonewatch.llm.html_extraction import BlockModel, extract_main_text
 from tonewatch.llm.mixing import Mixer, cycling_weights
 from tonewatch.llm.packing import Packer, assemble_sequences
 from tonewatch.llm.pseudonyms import pseudonymize
@@ -43,8 +44,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main text of every page."""
-    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    """The main text of every page, by a block classifier that is trained on those that mark their article."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, model=BlockModel(BlockTrainer().fit(pages)))
     return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonewatch.llm.frames import long_array, lookup
+from tonewatch.operators.graph import component_roots
 from tonewatch.sources.scratch import materialize
 
 BITS = 64
@@ -25,10 +26,16 @@ PARTITION_COUNTS = (2, 3)
 # Shuffling one probe takes about as long as verifying this many candidates.
 PROBE_COST = 100
 HISTOGRAM_BITS = 11
+# For planning, fingerprints within this many times the distance belong to one crowd of near copies.
+CROWD_SPAN = 3
+TRIAL_PARTNERS = 4
+TILE_ROWS = 2048
 DENSE_RESIDENTS = 64
 COMPARISONS_PER_BLOCK = 1 << 16
 PAIRS_PER_BLOCK = 1 << 20
 
+_SLICES = ["resident_slices", "probe_slices"]
+
 
 @dataclass(frozen=True)
 class Partition:
@@ -55,7 +62,7 @@ def _with_bits(bits: Sequence[int]) -> int:
     return sum(-(1 << bit) if bit == BITS - 1 else 1 << bit for bit in bits)
 
 
-def plan_search(fingerprints: DataFrame, max_distance: int) -> Search:
+def plan_search(fingerprints: DataFrame, max_distance: int, tile_rows: int = TILE_ROWS) -> Search:
     """Choose partitions and thresholds from the bit statistics of all the distinct, stored ``fingerprint`` values."""
     if not 0 <= max_distance < BITS:
         raise ValueError(f"max_distance must be from 0 to {BITS - 1}")
@@ -66,10 +73,15 @@ def plan_search(fingerprints: DataFrame, max_distance: int) -> Search:
     counts = _summed(fingerprints, lambda values: _histograms(values, slices), (len(slices), 1 << HISTOGRAM_BITS))
     distances = {part: _distance_shares(histogram) for part, histogram in zip(slices, counts)}
 
-    n_fingerprints, plans = float(moments[BITS, BITS]), []
-    for layout in layouts:
-        costs = [_costs([distances[part] for part in _slices(bits)], len(bits), n_fingerprints) for bits in layout]
-        plans.append((*allocate_thresholds(costs, max_distance), layout))
+    parts = [bits for layout in layouts for bits in layout]
+    trials = _summed(fingerprints, lambda values: _trial_pairs(values, parts, max_distance), (len(parts), 2, BITS + 1))
+    crowding = {bits: near.cumsum() / (every.cumsum() + 1) for bits, (near, every) in zip(parts, trials)}
+
+    def costs(bits: tuple[int, ...]) -> list[float]:
+        shares = reduce(np.convolve, (distances[part] for part in _slices(bits)))[: len(bits) + 1]
+        return _costs(shares, crowding[bits][: len(shares)], float(moments[BITS, BITS]), tile_rows)
+
+    plans = [(*allocate_thresholds(list(map(costs, layout)), max_distance), layout) for layout in layouts]
     _, thresholds, layout = min(plans)
     return Search(max_distance, tuple(map(Partition, layout, thresholds)))
 
@@ -111,11 +123,17 @@ def allocate_thresholds(costs: Sequence[Sequence[float]], max_distance: int) ->
     return best[max_distance + 1]
 
 
-def _costs(slice_distances: Sequence[np.ndarray], width: int, n_fingerprints: float) -> list[float]:
-    """The estimated work for each threshold from -1 up, taking the partition's slices as independent."""
-    candidates = n_fingerprints**2 * np.cumsum(reduce(np.convolve, slice_distances))[: width + 1]
+def _costs(shares: np.ndarray, crowding: np.ndarray, n_fingerprints: float, tile_rows: int) -> list[float]:
+    """The estimated work for each threshold from -1 up.
+
+    ``shares`` of all pairs differ in 0, 1, 2, ... bits of the partition. Of each threshold's candidates the share
+    ``crowding`` lie within a crowd, where a probe meets only one tile of residents.
+    """
+    width = len(shares) - 1
+    candidates = n_fingerprints**2 * np.cumsum(shares)
     probes = n_fingerprints * np.cumsum([float(math.comb(width, flipped)) for flipped in range(width + 1)])
-    return [0.0, *(candidates + PROBE_COST * probes + np.arange(width + 1) ** 2)]
+    skipped = 1 - tile_rows / max(n_fingerprints * shares[0] * crowding[0], tile_rows)
+    return [0.0, *(candidates * (1 - crowding * skipped) + PROBE_COST * probes + np.arange(width + 1) ** 2)]
 
 
 def _slices(bits: tuple[int, ...]) -> list[tuple[int, ...]]:
@@ -136,6 +154,10 @@ def _bits(values: np.ndarray) -> np.ndarray:
     return (values[:, None] >> np.arange(BITS)) & 1
 
 
+def _set_bits(values: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(values.view(np.uint64))
+
+
 def _bit_moments(values: np.ndarray) -> np.ndarray:
     """How often each two bits are both set. One more bit is always set, which gives the plain counts."""
     bits = np.column_stack([_bits(values), np.ones(len(values))])
@@ -148,7 +170,16 @@ def _histograms(values: np.ndarray, slices: Sequence[tuple[int, ...]]) -> np.nda
     return np.stack([np.bincount(key, minlength=1 << HISTOGRAM_BITS) for key in keys])
 
 
-def _summed(fingerprints: DataFrame, count: Callable[[np.ndarray], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
+def _trial_pairs(values: np.ndarray, parts: Sequence[tuple[int, ...]], max_distance: int) -> np.ndarray:
+    """Pair each value with a few others. By their distance in each part, count the pairs of one crowd, and all."""
+    mixed = np.random.default_rng(0).permutation(values)
+    differing = np.concatenate([mixed[shift:] ^ mixed[:-shift] for shift in range(1, TRIAL_PARTNERS + 1)])
+    in_crowd = _set_bits(differing) <= CROWD_SPAN * max_distance
+    distances = (_set_bits(differing & _with_bits(bits)) for bits in parts)
+    return np.array([[np.bincount(some, minlength=BITS + 1) for some in (own[in_crowd], own)] for own in distances])
+
+
+def _summed(fingerprints: DataFrame, count: Callable[[np.ndarray], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
     """Add up a fixed table of counts over all fingerprints."""
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,21 +198,35 @@ def spanning_links(fingerprints: DataFrame, search: Search, tile_rows: int) -> D
 
     In every partition a fingerprint is the resident of one bucket and probes the buckets within the threshold.
     Probes meet residents inside a task, which verifies them and returns a forest, never the pairs themselves.
+
+    A bucket with more than ``tile_rows`` residents is searched twice. At first each probe meets one slice of them,
+    which takes linear time and connects nearly all of a crowd of near copies. Then every probe meets every
+    resident, unless both are already in the bucket's largest component, where a link would add nothing.
     """
     partitions = [partition for partition in search.partitions if partition.threshold >= 0]
     masks = long_array([partition.mask for partition in partitions])
     flips = F.array([long_array(partition.flips) for partition in partitions])[F.col("part")]
-    keyed = fingerprints.select("fingerprint", F.posexplode(masks).alias("part", "mask"))
-    keyed = keyed.select("fingerprint", "part", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("key"))
+    keyed = _keyed(fingerprints, masks)
+    frequent = keyed.groupBy("part", "key").count().where(F.col("count") > tile_rows)
+    crowded = _slice_counts(_visits(frequent, flips), F.col("count"), tile_rows)
 
-    visits = lookup(_visits(keyed, flips), _crowded_buckets(keyed, flips, tile_rows), "bucket", "n_visits")
-    tiled = _tiled(visits.fillna(1, ["resident_slices", "probe_slices"]))
-    max_distance = search.max_distance
+    visits = lookup(_visits(keyed, flips), crowded, "bucket", "n_visits").fillna(1, _SLICES)
+    links = _verified(_one_slice_each(visits), search.max_distance)
+    divided = crowded.where(F.col("resident_slices") > 1).drop(*_SLICES)
+    if divided.isEmpty():
+        return links
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _forests(pairs for tiles in _whole_tiles(batches) for pairs in _close_pairs(tiles, max_distance))
+    roots = component_roots(links).withColumnRenamed("node", "fingerprint")
+    rooted = fingerprints.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    revisits = lookup(_visits(_keyed(rooted, masks), flips), divided, "bucket", "n_visits").dropna(subset="n_visits")
+    remaining = _open_meetings(materialize(revisits.drop("n_visits")), tile_rows)
+    return _verified(remaining, search.max_distance).union(roots)
 
-    return tiled.repartition("tile").sortWithinPartitions("tile").mapInArrow(verify, "source bigint, target bigint")
+
+def _keyed(fingerprints: DataFrame, masks: Column) -> DataFrame:
+    """Each row once for every ``part``, with its bits there as the ``key``."""
+    masked = fingerprints.select("*", F.posexplode(masks).alias("part", "mask"))
+    return masked.withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask"))).drop("mask")
 
 
 def _visits(keyed: DataFrame, flips: Column) -> DataFrame:
@@ -195,24 +240,59 @@ def _visits(keyed: DataFrame, flips: Column) -> DataFrame:
     )
 
 
-def _crowded_buckets(keyed: DataFrame, flips: Column, tile_rows: int) -> DataFrame:
-    """Into how many slices to cut the residents and the probes of the buckets that a frequent key visits."""
-    frequent = keyed.groupBy("part", "key").count().where(F.col("count") > tile_rows)
+def _slice_counts(visits: DataFrame, weight: Column, tile_rows: int) -> DataFrame:
+    """Into how many slices to cut the residents and the probes of each bucket; null for a side that has none."""
 
     def slices(side: Column) -> Column:
-        return F.coalesce(F.ceil(F.sum(F.when(side, F.col("count"))) / tile_rows), F.lit(1))
+        return F.ceil(F.sum(F.when(side, weight)) / tile_rows)
 
     return materialize(
-        _visits(frequent, flips)
-        .groupBy("bucket")
-        .agg(
+        visits.groupBy("bucket").agg(
             slices(F.col("resident")).alias("resident_slices"),
             slices(~F.col("resident")).alias("probe_slices"),
-            F.sum("count").alias("n_visits"),
+            F.sum(weight).alias("n_visits"),
         )
     )
 
 
+def _one_slice_each(visits: DataFrame) -> DataFrame:
+    """Make a bucket of each slice of residents. A fingerprint probes another slice than its own, which joins them."""
+    own = F.pmod(F.xxhash64("bucket", "fingerprint", "resident"), F.col("resident_slices"))
+    return visits.select(
+        F.xxhash64("bucket", own).alias("bucket"),
+        "fingerprint",
+        "resident",
+        F.lit(1).alias("resident_slices"),
+        F.ceil(F.col("probe_slices") / F.col("resident_slices")).alias("probe_slices"),
+    )
+
+
+def _open_meetings(visits: DataFrame, tile_rows: int) -> DataFrame:
+    """Give the residents that have a bucket's commonest ``root`` a bucket of their own, which only others probe."""
+    members = visits.groupBy("bucket", "root").count()
+    largest = members.groupBy("bucket").agg(
+        F.max_by("root", F.struct("count", "root")).alias("largest"), F.sum("count").alias("n_visits")
+    )
+    is_inside = F.col("root") == F.col("largest")
+    halves = F.when(F.col("resident"), F.array(is_inside)).when(is_inside, F.lit([False]))
+    meetings = (
+        lookup(visits, materialize(largest), "bucket", "n_visits")
+        .withColumn("inner_half", F.explode(halves.otherwise(F.lit([False, True]))))
+        .select(F.xxhash64("bucket", "inner_half").alias("bucket"), "fingerprint", "resident")
+    )
+    return lookup(meetings, _slice_counts(meetings, F.lit(1), tile_rows), "bucket", "n_visits").dropna(subset=_SLICES)
+
+
+def _verified(visits: DataFrame, max_distance: int) -> DataFrame:
+    """Forests that connect each probe with the close residents of its bucket."""
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _forests(pairs for tiles in _whole_tiles(batches) for pairs in _links_in(tiles, max_distance))
+
+    tiles = _tiled(visits).repartition("tile").sortWithinPartitions("tile")
+    return tiles.mapInArrow(verify, "source bigint, target bigint")
+
+
 def _tiled(visits: DataFrame) -> DataFrame:
     """Send each visit to the tiles in which its slice meets every slice of the other side."""
 
@@ -240,30 +320,42 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _close_pairs(visits: pa.Table, max_distance: int) -> Iterator[np.ndarray]:
+def _runs(rows: np.ndarray, labels: np.ndarray) -> Iterator[np.ndarray]:
+    return filter(len, np.split(rows, np.flatnonzero(np.diff(labels)) + 1))
+
+
+def _links_in(visits: pa.Table, max_distance: int) -> Iterator[np.ndarray]:
     """Verify each probe against the residents of its tile, a block at a time. Yields two rows of fingerprints."""
     tiles, values, is_resident = (column.to_numpy() for column in visits.columns)
     residents, probes, probed = values[is_resident], values[~is_resident], tiles[~is_resident]
     firsts, ends = (np.searchsorted(tiles[is_resident], probed, side) for side in ("left", "right"))
     counts = ends - firsts
 
-    def close(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        differing = left ^ right
-        is_close = np.bitwise_count(differing.view(np.uint64)) <= max_distance
-        found = np.unravel_index(np.flatnonzero(is_close), is_close.shape)
-        return np.stack([side[found] for side in np.broadcast_arrays(left, right)])[:, differing[found] != 0]
-
-    def in_blocks(rows: np.ndarray, *also_cut_by: np.ndarray) -> Iterator[np.ndarray]:
-        changes = np.diff([np.cumsum(counts[rows]) // COMPARISONS_PER_BLOCK, *also_cut_by]).any(axis=0)
-        return filter(len, np.split(rows, np.flatnonzero(changes) + 1))
-
     # The candidates of many small tiles are laid end to end, while a full tile is compared as a matrix.
     sparse, dense = np.flatnonzero(counts < DENSE_RESIDENTS), np.flatnonzero(counts >= DENSE_RESIDENTS)
-    for rows in in_blocks(sparse):
+    for rows in _runs(sparse, np.cumsum(counts[sparse]) // COMPARISONS_PER_BLOCK):
         places = np.repeat(ends[rows] - np.cumsum(counts[rows]), counts[rows])
-        yield close(np.repeat(probes[rows], counts[rows]), residents[places + np.arange(len(places))])
-    for rows in in_blocks(dense, firsts[dense]):
-        yield close(probes[rows, None], residents[firsts[rows[0]] : ends[rows[0]]])
+        left, right = np.repeat(probes[rows], counts[rows]), residents[places + np.arange(len(places))]
+        found = (_set_bits(left ^ right) <= max_distance) & (left != right)
+        yield np.stack([left[found], right[found]])
+    for rows in _runs(dense, firsts[dense]):
+        pairs = np.hstack([*_dense_links(probes[rows], residents[firsts[rows[0]] : ends[rows[0]]], max_distance)])
+        yield pairs[:, pairs[0] != pairs[1]]
+
+
+def _dense_links(probes: np.ndarray, residents: np.ndarray, max_distance: int) -> Iterator[np.ndarray]:
+    """Link each probe to one close resident, and the residents that a probe is close to with each other."""
+    roots, block_rows = np.arange(len(residents), dtype=np.int32), max(COMPARISONS_PER_BLOCK // len(residents), 1)
+    for start in range(0, len(probes), block_rows):
+        block = probes[start : start + block_rows]
+        is_close = _set_bits(block[:, None] ^ residents) <= max_distance
+        linked = np.flatnonzero(is_close.any(axis=1))
+        is_close = is_close[linked]
+        first = is_close.argmax(axis=1)
+        yield np.stack([block[linked], residents[first]])
+        rows, others = np.divmod(np.flatnonzero(is_close & (roots != roots[first, None])), len(residents))
+        roots = _merged(roots, first[rows], others)
+    yield np.stack([residents, residents[roots]])
 
 
 def _forests(blocks: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -283,11 +375,16 @@ def _forests(blocks: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
 def _forest(pairs: np.ndarray) -> np.ndarray:
     """Link every value to the least one that the pairs connect it with."""
     nodes, numbers = np.unique(pairs.ravel(), return_inverse=True)
-    (left, right), roots = numbers.reshape(pairs.shape), np.arange(len(nodes))
+    roots = _merged(np.arange(len(nodes)), *numbers.reshape(pairs.shape))
+    linked = roots != np.arange(len(nodes))
+    return np.stack([nodes[linked], nodes[roots[linked]]])
+
+
+def _merged(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Each node's least connected node, once ``left`` is linked to ``right``. The old ``roots`` are overwritten."""
     while (apart := roots[left] != roots[right]).any():
         left, right = roots[left[apart]], roots[right[apart]]
         np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
         while (roots[roots] != roots).any():
             roots = roots[roots]
-    linked = roots != np.arange(len(nodes))
-    return np.stack([nodes[linked], nodes[roots[linked]]])
+    return roots

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tonewatch.llm.frames import lookup
-from tonewatch.llm.pigeonhole import plan_search, spanning_links
+from tonewatch.llm.pigeonhole import TILE_ROWS, plan_search, spanning_links
 from tonewatch.llm.survivors import identity, keep_winners, pick_winner, verdict
 from tonewatch.llm.words import utf8
 from tonewatch.operators.graph import component_roots
@@ -50,7 +50,7 @@ class SimHashDedup:
     shingle_words: int = 4
     max_distance: int = 4
     seed: int = 42
-    tile_rows: int = 2048
+    tile_rows: int = TILE_ROWS
     id_col: str = "doc_id"
     text_col: str = "text"
 
@@ -81,7 +81,7 @@ class SimHashDedup:
     def _shared_components(self, distinct: DataFrame) -> DataFrame:
         """The ``winner`` and ``group_size`` of each fingerprint whose component has more than one row."""
         fingerprints = distinct.select("fingerprint")
-        search = plan_search(fingerprints, self.max_distance)
+        search = plan_search(fingerprints, self.max_distance, self.tile_rows)
         roots = component_roots(spanning_links(fingerprints, search, self.tile_rows))
         rooted = materialize(
             distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(

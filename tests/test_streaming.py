@@ -11,6 +11,7 @@ from tonewatch.plans import live
 from tonewatch.plans.shared import JobData
 from tonewatch.sources import schemas
 from tonewatch.sources.tables import Store
+from tonewatch.streaming.articles import fold_repeats
 from tonewatch.streaming.base import read_inbox
 from tonewatch.streaming.vendors import new_vendor_screening
 
@@ -92,6 +93,17 @@ def test_a_worse_tone_replaces_the_earlier_contribution(after_each_delivery, dat
     assert final == [("acme", 2, -4, -5, utc(2024, 5, 7), 8), ("bolt", 1, -3, -3, utc(2024, 5, 6, 12), 3)]
 
 
+def test_a_much_crawled_url_reaches_the_state_once_per_block(spark):
+    mentions = spark.range(8000, numPartitions=2).selectExpr(
+        "'acme' AS vendor_id",
+        "if(id = 7, 'rare', 'hot') AS document_identifier",
+        "double(-2 - id) AS tone",
+        "double(-id) AS second",
+    )
+    expected = [("acme", "hot", -8001, -4000), ("acme", "hot", -4001, 0), ("acme", "rare", -9, -7)]
+    assert tuples_of(fold_repeats(mentions)) == expected
+
+
 def test_titles_may_come_before_or_after_their_article(spark, tmp_path):
     inbox, meta_inbox, out = tmp_path / "inbox", tmp_path / "meta", tmp_path / "out"
     january, june = utc(2024, 1, 1), utc(2024, 6, 1)

@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -106,6 +107,21 @@ def enriched_news(feed: DataFrame, meta: DataFrame, store: Store, rules: Rules =
     return Stream.batchwise(rows, store, "enriched_news", table.upsert, table.read)
 
 
+def fold_repeats(mentions: DataFrame) -> DataFrame:
+    """Each hit's lowest ``tone`` and latest ``second``, once per block of rows that has it. Nothing is shuffled.
+
+    Keyed state has no partial aggregation, so without this all records of a much-crawled URL would meet in one task.
+    """
+    rows = mentions.select(*HIT_KEY, "tone", "second")
+
+    def fold(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks:
+            hits = pa.table(block).group_by(HIT_KEY, use_threads=False).aggregate([("tone", "min"), ("second", "max")])
+            yield from hits.select([*HIT_KEY, "tone_min", "second_max"]).rename_columns(block.column_names).to_batches()
+
+    return rows.mapInArrow(fold, rows.schema)
+
+
 def vendor_risk(feed: DataFrame, vendors: DataFrame, store: Store, rules: Rules = Rules()) -> Stream:
     """Keep the risk scores current. A URL that returns with a worse tone adds only the difference.
 
@@ -134,7 +150,7 @@ def vendor_risk(feed: DataFrame, vendors: DataFrame, store: Store, rules: Rules
 
     undated = F.lit(float("-inf"))
     mentions = _mentions(feed, vendors, rules, F.coalesce(F.unix_seconds(published_at()), undated).alias("second"))
-    increments = mentions.drop("entity").groupBy(*HIT_KEY).applyInPandasWithState(
+    increments = fold_repeats(mentions).groupBy(*HIT_KEY).applyInPandasWithState(
         worsening,
         outputStructType=RISK_INCREMENT,
         stateStructType="tone double",

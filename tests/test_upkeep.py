@@ -126,6 +126,49 @@ def test_an_advance_can_be_stopped_and_repeated(spark, tmp_path, monkeypatch):
     assert tuples_of(stored) == [("arrives", "")] * 2 + [("stays", "late title")] * 2
 
 
+def test_an_advance_follows_the_watchlist_even_after_a_stop(spark, tmp_path, monkeypatch):
+    loads = {"old": utc(2024, 1, 9), "new": utc(2024, 2, 9)}
+    names = ("acme", "blot", "bolt", "gone", "nova")
+    articles = [article(f"{age} {name}", name, loaded=day) for age, day in loads.items() for name in names]
+    first = [(1, None, None, "Acme"), (2, "b", None, "Blot"), (3, "g", None, "Gone")]
+    edited = [first[0], (2, "b", None, "Bolt"), (4, "n", None, "Nova")]
+    append = Table.append
+
+    def advance(watchlist: list[tuple], as_of: date) -> list[tuple]:
+        loaded = [row for row in articles if row[0].date() < as_of]
+        folder = write_inputs(tmp_path / "in", watchlist=watchlist, news_articles=loaded, article_meta=[])
+        return tuples_of(upkeep.advance_stored_screening(spark, folder, str(tmp_path), Rules(as_of)))
+
+    def stop_before_logging(table: Table, rows) -> None:
+        if table.path.endswith("rolling_news_vendors"):
+            raise InterruptedError
+        append(table, rows)
+
+    advance(first, date(2024, 2, 1))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "append", stop_before_logging)
+        advance(edited, date(2024, 3, 1))
+    movement = advance(edited, date(2024, 3, 1))
+    assert movement == [(1, None, 2, 0, 0, 0, 2, None), (2, "b", 0, 0, 2, 0, 2, 6), (4, "n", 0, 0, 2, 0, 2, 6)]
+    expected = sorted(f"{age} {name}" for age in loads for name in ("acme", "bolt", "nova"))
+    assert urls_of(RollingNews(Store(spark, str(tmp_path))).read()) == expected
+
+
+def test_an_advance_keeps_dismissed_news_but_neither_reports_nor_scores_it(spark, tmp_path):
+    folder = write_inputs(
+        tmp_path / "in",
+        watchlist=[(1, "a", None, "Acme")],
+        news_articles=[article("namesake", "acme", -8), article("confirmed", "acme", -4), article("open", "acme", -2)],
+        article_meta=[],
+        mention_reviews=[(1, "a", "namesake", False), (2, "a", "confirmed", False), (3, "a", "confirmed", True)],
+    )
+    for with_reviews in (True, False):
+        rules = Rules(date(2024, 6, 1))
+        movement = upkeep.advance_stored_screening(spark, folder, str(tmp_path), rules, with_reviews=with_reviews)
+        assert tuples_of(movement.select("n_after", "risk_score")) == [(3, 6)]
+        assert urls_of(spark.read.csv(str(tmp_path / "news_report"), header=True)) == ["confirmed", "open"]
+
+
 def test_mention_reviews_equal_their_statement(spark, tables, tmp_path):
     screening.screen_vendors(spark, tables.folder, str(tmp_path))
     standing = upkeep.apply_mention_reviews(spark, tables.folder, str(tmp_path))

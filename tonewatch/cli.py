@@ -58,10 +58,14 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
             action = "store_true" if field.type is bool else "store"
             tables.add_argument(f"--{field.name.replace('_', '-')}", action=action)
         return
+    option = f"--{parameter.name.replace('_', '-')}"
+    if parameter.default is False:
+        command.add_argument(option, action="store_true")
+        return
     kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
     required = parameter.default is parameter.empty
     command.add_argument(
-        f"--{parameter.name.replace('_', '-')}",
+        option,
         type=date.fromisoformat if kind is date else kind,
         required=required,
         default=None if required else parameter.default,

@@ -26,9 +26,18 @@ class Dismissals:
         self._latest = [F.max("review_id").alias("review_id"), F.max_by("is_vendor", "review_id").alias("is_vendor")]
         self.verdicts = store.keyed_table("mention_verdicts", VERDICTS, HIT_KEY, combine=self._latest)
 
+    def record(self, opinions: DataFrame) -> None:
+        """Merge a delivery of opinions into the verdicts."""
+        self.verdicts.upsert(opinions.dropna(subset=[*HIT_KEY, "is_vendor"]).groupBy(*HIT_KEY).agg(*self._latest))
+
+    def undismissed(self, news: DataFrame) -> DataFrame:
+        """The rows of any news that have no verdict against them."""
+        judged = skew_join(news, self.verdicts.read(), HIT_KEY, "left")
+        return judged.where(~F.col("is_vendor").eqNullSafe(False)).select(*news.columns)
+
     def apply(self, opinions: DataFrame) -> None:
         """Take in a delivery of opinions, set aside what is now dismissed, and restore what no longer is."""
-        self.verdicts.upsert(opinions.dropna(subset=[*HIT_KEY, "is_vendor"]).groupBy(*HIT_KEY).agg(*self._latest))
+        self.record(opinions)
         with staged(self.verdicts.read()) as verdicts:
             _move(verdicts.where(~F.col("is_vendor")), self.news, self.set_aside)
             _move(verdicts.where("is_vendor"), self.set_aside, self.news)

@@ -9,6 +9,7 @@ from tonewatch.functions.articles import utc_day
 from tonewatch.operators.feed import DayMark, NegativeWindow, loaded_between
 from tonewatch.operators.matching import match_mentions
 from tonewatch.operators.metadata import enrich_articles
+from tonewatch.operators.screening import pending_vendors
 from tonewatch.rules import Rules
 from tonewatch.sources import schemas
 from tonewatch.sources.scratch import materialize, staged
@@ -16,11 +17,16 @@ from tonewatch.sources.tables import Store
 
 
 class RollingNews:
-    """One row per vendor row and negative record that names it, partitioned by load month."""
+    """One row per vendor row and negative record that names it, partitioned by load month.
+
+    A log holds the vendor rows whose news is complete, as they read when they were screened. News without an entry
+    is left over from a row that has changed or from a run that stopped, and is discarded.
+    """
 
     def __init__(self, store: Store):
         schema = f"partition_time timestamp, {schemas.NEWS}, load_month date"
         self.table = store.table("rolling_news", schema, partition_by="load_month")
+        self.log = store.table("rolling_news_vendors", schemas.VENDOR_BATCH)
         self.reached = DayMark(store, "rolling_news")
 
     def read(self) -> DataFrame:
@@ -28,13 +34,35 @@ class RollingNews:
 
     def build(self, vendors: DataFrame, window: NegativeWindow, titles: DataFrame, day: date) -> None:
         self.table.replace(_screened(vendors, window.records.read(), titles).hint("rebalance", "load_month"))
+        self.log.replace(vendors)
         self.reached.set(day)
 
     def advance(self, vendors: DataFrame, window: NegativeWindow, titles: DataFrame, rules: Rules) -> DataFrame:
+        """Make the news that of ``vendors`` on the as-of day, which the window must have reached.
+
+        Only vendor rows that are new or have changed are screened against the whole window. Returns, per unchanged
+        ``watch_id`` with earlier news, what became of it.
+        """
+        self._keep_only(vendors.select(*self.log.schema.names))
+        movement = self._roll(self.log.read(), window, titles, rules)
+        with staged(pending_vendors(vendors, self.log.read())) as pending:
+            if not pending.isEmpty():
+                self.table.append(_screened(pending, window.records.read(), titles).hint("rebalance", "load_month"))
+                self.log.append(pending)
+        return movement
+
+    def _keep_only(self, vendors: DataFrame) -> None:
+        if not self.log.read().subtract(vendors).isEmpty():
+            with staged(self.log.read().intersect(vendors)) as unchanged:
+                self.log.replace(unchanged)
+        with staged(pending_vendors(self.table.read().select("watch_id").distinct(), self.log.read())) as unlogged:
+            self.table.delete_matching(unlogged)
+
+    def _roll(self, vendors: DataFrame, window: NegativeWindow, titles: DataFrame, rules: Rules) -> DataFrame:
         """Expire old rows, screen the days since the last advance, and bring titles up to date.
 
         Only months that change are rewritten. Rows of those last days are replaced rather than added to, so a run
-        that stopped can be repeated. Returns, per ``watch_id`` with earlier news, what became of it.
+        that stopped can be repeated.
         """
         since, stored = self.reached.due_since(rules.as_of), self.table.read()
         if since is None:

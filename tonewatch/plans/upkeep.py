@@ -60,11 +60,14 @@ def advance_stored_screening(
     rules: Rules = Rules(),
     since: date = date(2025, 1, 15),
     stored: Stored = Stored(),
+    with_reviews: bool = False,
 ) -> DataFrame:
     """Bring the stored news, report and risk table up to the as-of day, screening only the records that are new.
 
-    Missing tables are first built as they stood on the day ``since``. The vendors must be the same from run to run.
-    Returns how each vendor row's news changed, and its risk score.
+    Missing tables are first built as they stood on the day ``since``. A vendor row that was added or changed since
+    the last run starts without news and is screened against all stored years; one that was removed loses its news.
+    The report and the risk table leave out the hits that the stored verdicts dismiss, and ``with_reviews`` first adds
+    ``mention_reviews`` to those. Returns how each vendor row's news changed, and its risk score.
     """
     data, store = JobData(spark, data_dir, rules, stored), Store(spark, out_dir)
     require_unique_ids(data.watchlist, "watch_id")
@@ -83,9 +86,12 @@ def advance_stored_screening(
     if news.reached.due_since(rules.as_of):
         merge_delivery(metadata, sightings)
     movement = news.advance(data.vendors, window, recent_titles(metadata.read(), rules), rules)
-    current = news.read()
-    export_report(current, store)
-    scores = _store_risk(current, data.vendors, store).select("vendor_id", "risk_score")
+    current, dismissals = news.read(), Dismissals(store)
+    if with_reviews:
+        dismissals.record(data.mention_reviews)
+    reported = dismissals.undismissed(current)
+    export_report(reported, store)
+    scores = _store_risk(reported, data.vendors, store).select("vendor_id", "risk_score")
 
     after = current.groupBy("watch_id").agg(F.count("*").alias("n_after"))
     rows = data.watchlist.join(movement, "watch_id", "left").join(after, "watch_id", "left").fillna(0)

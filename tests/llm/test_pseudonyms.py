@@ -2,7 +2,7 @@
 
 import ipaddress
 import re
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,6 +48,15 @@ VALID = {
     "2024-02-29": dated("%Y-%m-%d"),
     "29.02.2024": dated("%d.%m.%Y"),
     "02/29/2024": dated("%m/%d/%Y"),
+    "2024/02/29": dated("%Y/%m/%d"),
+    "3.7.1990": dated("%d.%m.%Y"),
+    "25-12-1990": dated("%d-%m-%Y"),
+    "12-25-1990": dated("%m-%d-%Y"),
+    "7/3/1990": dated("%m/%d/%Y"),
+    "25/12/1990": dated("%d/%m/%Y"),
+    "25/7/1990": dated("%d/%m/%Y"),
+    "3 Sep 1990": dated("%d %b %Y"),
+    "Sep 3, 1990": dated("%b %d, %Y"),
     "1 January 1900": dated("%d %B %Y"),
     "December 31, 2099": dated("%B %d, %Y"),
 }
@@ -97,6 +106,16 @@ def test_every_format_can_be_restored(spark, images):
     assert tuples_of(restored.select("text", "lang")) == sorted((value, value) for value in VALID)
 
 
+def test_dates_in_layouts_that_look_alike_never_share_a_pseudonym_and_are_restored(spark):
+    days = [datetime(2000, 1, 1) + timedelta(number) for number in range(366)]
+    layouts = ("{0:%d/%m/%Y}", "{0:%m/%d/%Y}", "{0.day}/{0.month}/{0.year}", "{0.month}/{0.day}/{0.year}")
+    dates = sorted({layout.format(day) for day in days for layout in (*layouts, "{0.day} {0:%b %Y}")})
+    docs = corpus.documents(spark, [(1, "; ".join(dates))])
+    [(hidden, count)] = tuples_of(pseudonymize(docs, KEY).select("text", "n_pseudonyms"))
+    assert count == len(set(hidden.split("; "))) == len(dates) and hidden.count("2000") < len(dates) / 20
+    assert tuples_of(restore(corpus.documents(spark, [(1, hidden)]), KEY).select("text")) == [("; ".join(dates),)]
+
+
 def test_the_job_replaces_the_personal_data_of_the_samples_and_nothing_else(spark, plain_tables):
     personal = re.compile(r"[\w.]+@[\w.]+\w|\+1 \(\d+\) \d+-\d+|\b\d+\.\d+\.\d+\.\d+\b|\b\d{16}\b")
     result = jobs.pseudonymize_documents(spark, plain_tables.folder)

@@ -11,7 +11,7 @@ values are meant to stay recognisable as equal: the result is pseudonymous, not
 
 import hashlib
 import string
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from tonewatch.llm.frames import boxed, let, unboxed
 
 FEISTEL_STEPS = 10
+# Every date layout can write over 40% of all days, so the chance that a walk needs more steps is under 1e-28.
+WALK_STEPS = 128
 
 # A character is replaced by one of the same alphabet. The two cases run in step, so that case does not matter.
 _ACCENTED = "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿœ"
@@ -32,6 +34,26 @@ _SYMBOL = f"[{''.join(_ALPHABETS)}]"
 _FIRST_DAY, _DAY_RADICES = date(1900, 1, 1), (17, 4297)
 _YEAR = r"(?:19|20)\d\d"
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
+_SHORT_MONTH = "(?:Jan|Feb|Mar|Apr|Jun|Jul|Aug|Sep|Oct|Nov|Dec)"
+_UP_TO_12, _OVER_12 = r"(?:0\d|1[0-2])", r"(?:1[3-9]|[23]\d)"
+# Spark's datetime layouts, each with the texts that it reads. No text fits two of them.
+DATE_LAYOUTS = {
+    "yyyy-MM-dd": rf"{_YEAR}-\d\d-\d\d",
+    "yyyy/MM/dd": rf"{_YEAR}/\d\d/\d\d",
+    "dd.MM.yyyy": rf"\d\d\.\d\d\.{_YEAR}",
+    "d.M.yyyy": rf"(?:[1-9]\.[1-9]\d?|[1-3]\d\.[1-9])\.{_YEAR}",
+    "dd-MM-yyyy": rf"\d\d-{_UP_TO_12}-{_YEAR}",
+    "MM-dd-yyyy": rf"\d\d-{_OVER_12}-{_YEAR}",
+    "MM/dd/yyyy": rf"{_UP_TO_12}/\d\d/{_YEAR}",
+    "M/d/yyyy": rf"(?:[1-9]/[1-9]\d?|1[0-2]/[1-9])/{_YEAR}",
+    "dd/MM/yyyy": rf"{_OVER_12}/\d\d/{_YEAR}",
+    "d/M/yyyy": rf"{_OVER_12}/[1-9]/{_YEAR}",
+    "d MMMM yyyy": rf"[1-9]\d? {_MONTH} {_YEAR}",
+    "d MMM yyyy": rf"[1-9]\d? {_SHORT_MONTH} {_YEAR}",
+    "MMMM d, yyyy": rf"{_MONTH} [1-9]\d?, {_YEAR}",
+    "MMM d, yyyy": rf"{_SHORT_MONTH} [1-9]\d?, {_YEAR}",
+}
+
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 # The calling codes of one and two digits; all others have three.
 _CALLING_CODE = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
@@ -80,6 +102,10 @@ def _matches(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
+def _fits(text: Column, pattern: str) -> Column:
+    return text.rlike(f"^(?:{pattern})$")
+
+
 def _substituted(text: Column, pattern: str, replacements: Column) -> Column:
     """The text with the matches of the pattern replaced, one by one."""
     pieces = F.zip_with(F.split(text, pattern), replacements, lambda gap, new: F.concat_ws("", gap, new))
@@ -165,22 +191,35 @@ def _social_security_number(value: Column, permute: Permute) -> Column:
     return let(permute(digits, F.lit([898, 99, 9999])), written)
 
 
-def date_format(pattern: str, layout: str) -> Format:
-    """Real days from 1900 to 2099 that match ``pattern`` and are written in Spark's datetime ``layout``."""
+def _date_layout(text: Column) -> Column:
+    return F.coalesce(*(F.when(_fits(text, pattern), layout) for layout, pattern in DATE_LAYOUTS.items()))
 
-    def rewrite(value: Column, permute: Permute) -> Column:
-        first, (blocks, width) = F.lit(_FIRST_DAY), _DAY_RADICES
 
-        def written(digits: Column) -> Column:
-            return F.date_format(F.date_add(first, (digits[0] * width + digits[1]).cast("int")), layout)
+def _date(value: Column, permute: Permute) -> Column:
+    """A real day from 1900 to 2099.
+
+    Some layouts can be told from their neighbours only on some days: 25/12/1990 has its day first, but 05/12/1990 is
+    read month first. There the day is permuted until it is read in its own layout again (cycle walking; Black and
+    Rogaway, 2002). Such a date stays linked within its layout, and with the others only if one step was enough.
+    """
+    first, (blocks, width) = F.lit(_FIRST_DAY), _DAY_RADICES
+
+    def walked(layout: Column) -> Column:
+        def arrival(digits: Column) -> Column:
+            day = (digits[0] * width + digits[1]).cast("int")
+            written = F.call_function("date_format", F.date_add(first, day), layout)
+            readable = let(written, lambda text: F.when(_date_layout(text) == layout, text))
+            return F.struct(day.alias("day"), readable.alias("text"))
 
-        def moved(day: Column) -> Column:
-            image = permute(F.array(F.floor(day / width), day % width), F.lit([blocks, width]))
-            return F.when(day.between(0, blocks * width - 1), let(image, written))
+        def step(state: Column, _: Column) -> Column:
+            image = permute(F.array(F.floor(state["day"] / width), state["day"] % width), F.lit([blocks, width]))
+            return F.when(state["day"].isNotNull() & state["text"].isNull(), let(image, arrival)).otherwise(state)
 
-        return let(F.datediff(F.try_to_date(value, layout), first), moved)
+        day = F.datediff(F.call_function("try_to_date", value, layout), first)
+        start = F.struct(day.alias("day"), F.lit(None).cast("string").alias("text"))
+        return F.aggregate(F.sequence(F.lit(1), F.lit(WALK_STEPS)), start, step)["text"]
 
-    return Format("date", pattern, rewrite)
+    return let(_date_layout(value), walked)
 
 
 FORMATS = (
@@ -190,11 +229,7 @@ FORMATS = (
     Format("ip", rf"{_OCTET}(?:\.{_OCTET}){{3}}", _ip_address),
     Format("ssn", r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", _social_security_number),
     Format("phone", r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+[1-9](?:[ ()-]{0,2}\d){7,14}", _phone),
-    date_format(rf"{_YEAR}-\d\d-\d\d", "yyyy-MM-dd"),
-    date_format(rf"\d\d\.\d\d\.{_YEAR}", "dd.MM.yyyy"),
-    date_format(rf"\d\d/\d\d/{_YEAR}", "MM/dd/yyyy"),
-    date_format(rf"[1-9]\d? {_MONTH} {_YEAR}", "d MMMM yyyy"),
-    date_format(rf"{_MONTH} [1-9]\d?, {_YEAR}", "MMMM d, yyyy"),
+    Format("date", rf"(?=[A-Z\d])(?:{'|'.join(DATE_LAYOUTS.values())})", _date),
 )
 
 
@@ -227,7 +262,7 @@ def _rewritten(docs: DataFrame, key: str, text_col: str, formats: Sequence[Forma
         for form in formats:
             own_key = hashlib.sha256(f"{form.kind}|{key}".encode()).hexdigest()
             image = form.rewrite(value, partial(feistel, key=own_key, inverse=inverse))
-            images.append(F.when(value.rlike(f"^(?:{form.pattern})$"), image))
+            images.append(F.when(_fits(value, form.pattern), image))
         return F.struct(value.alias("value"), F.coalesce(*images).alias("image"))
 
     def applied(found: Column) -> Column:

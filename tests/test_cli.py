@@ -23,6 +23,11 @@ def test_options_follow_the_parameters():
     assert (options.job, options.since, options.out_dir) == (feed.roll_negative_news_window, date(2024, 2, 29), None)
 
 
+def test_a_switch_is_off_unless_it_is_given():
+    parser, command = cli.build_parser(), ["advance_stored_screening", "--data-dir", "d"]
+    assert parser.parse_args([*command, "--with-reviews"]).with_reviews and not parser.parse_args(command).with_reviews
+
+
 def test_a_missing_folder_option_is_refused(capsys):
     with pytest.raises(SystemExit):
         cli.build_parser().parse_args(["screen_vendors"])

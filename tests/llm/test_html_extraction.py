@@ -47,6 +47,15 @@ LAYOUTS = {
     "site name": f"<div><h1><a href='/'>Site</a></h1></div><div class='story share-buttons'>{STORY}</div>{REPLIES}",
     "flat": f"<body><div>{MENU}</div><div>{CHATTER}</div>{STORY}<div>{REPLIES}</div><div>Imprint</div></body>",
     "unclosed menu": f"<nav>{MENU}<main>{STORY}</main>",
+    "flat comments": f"<article>{STORY}<h3>Comments</h3>{REPLIES}</article>",
+    "listed responses": f"<main>{STORY}<h2>3 Responses</h2><ol><li><p>{CHATTER}</p></li></ol></main>",
+    "long responses": f"<main><div class=post>{STORY}</div><div class=responses>{REPLIES * 9}</div></main>",
+    "labelled for screen readers": f"<main>{STORY}<section aria-label='Reader comments'>{REPLIES}</section></main>",
+    "inline adverts": f"""<article><h1>Title</h1> <span class=advert><p>{CHATTER}</span> <amp-ad/>{BODY}
+        <ins class=adsbygoogle>{CHATTER}</ins></article>""",
+    "loose labels": f"<article><h1>Title</h1><p>Advertisement</p>{BODY}<h3>Related articles</h3>{MENU}</article>",
+    "custom elements": f"""<site-header>Welcome</site-header><cookie-banner><p>{CHATTER}</p></cookie-banner>{STORY}
+        <site-footer>Imprint</site-footer>""",
 }
 
 
@@ -67,6 +76,26 @@ def test_a_short_or_nested_body_is_not_lost(html):
     assert main_text(f"<div>{MENU}</div>{html.format(FIRST)}") == f"{FIRST}\nA\nB\nC"
 
 
+@pytest.mark.parametrize("text", ["", "Hi there."])
+def test_a_nameless_notice_does_not_stand_in_for_a_short_article(text):
+    notice = "<div><p>We use cookies to improve your visit. By going on you agree to that, and to our terms.</p></div>"
+    assert main_text(f"{notice}<article><p>{text}</p></article>") == text
+
+
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        ("<h2>Comments</h2><p>They start with a hash.</p>", "Comments\nThey start with a hash."),
+        ("<div>A <span class=legal>tort</span> is a wrong.</div>", "A tort is a wrong."),
+        ("<p><relative-time>Today</relative-time> it rained.</p>", "Today it rained."),
+        ("<div><p>We use cookies in this cake.</p></div>", "We use cookies in this cake."),
+        (f"<p>See <a href='/'>{CHATTER}</a></p>", f"See {CHATTER}"),
+    ],
+)
+def test_content_that_resembles_furniture_stays(html, text):
+    assert main_text(f"<article><p>{FIRST}</p>{html}<p>{SECOND}</p></article>") == f"{FIRST}\n{text}\n{SECOND}"
+
+
 def test_markup_goes_and_references_are_decoded_once():
     html = """<title>No</title><style>p{}</style><script>if (a<b) x="</p><p>no"</script><!-- <p>no --><article>
         <P title="a>b">  Fish &amp;amp;\n\t<b>ch</b>ips&nbsp;&#x20AC;3 &lt;b&gt; 1 < 2
@@ -90,7 +119,7 @@ def test_long_and_broken_pages_are_read_whole(piece):
 
 def test_no_tag_soup_is_an_error():
     draw = random.Random(10)
-    tags = "a article b body br div form h1 li main nav p script section svg td tr".split()
+    tags = "a article b body br div form h1 li main nav p script section site-nav span svg td tr".split()
     pieces = ["text ", " class=ad>", *(form.format(tag) for tag in tags for form in ("<{}>", "</{}>", "<{}/>", "<{}"))]
     for _ in range(3000):
         assert "\n\n" not in main_text("".join(draw.choices(pieces, [20] + [1] * (len(pieces) - 1), k=30)))

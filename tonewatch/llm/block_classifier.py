@@ -27,6 +27,8 @@ from tonewatch.sources.scratch import staged
 GRID_STEPS = 16
 NEWTON_STEPS = 30
 MAX_CONTENT_LINK_SHARE = 0.5
+# A link within a sentence of the main prose is more often a citation than a menu, and counts for this much.
+CITATION_WEIGHT = 0.5
 
 _ARTICLE_TAG = r"(?i)<(?:article|main)[\s>]"
 
@@ -53,11 +55,13 @@ _LABELLING_FEATURES = ("in_article", "furniture")
 
 def describe(block: Block, layout: Layout) -> Features:
     is_headline, in_core = block.element is layout.headline, block.element in layout.core
+    is_sentence = block.text[-1] in ".!?。！？"
+    cites = in_core and is_sentence and block.element.tag == "p" and block.link_share < 1
     return Features(
         bias=1,
         length=min(math.log2(1 + len(block.text) / 50) / 4, 1),
-        sentence=block.text[-1] in ".!?。！？",
-        links=block.link_share * (not (is_headline and in_core)),
+        sentence=is_sentence,
+        links=0 if is_headline and in_core else block.link_share * (CITATION_WEIGHT if cites else 1),
         headline=is_headline,
         in_core=in_core,
         in_article=block.element in layout.articles,

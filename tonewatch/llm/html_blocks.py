@@ -8,6 +8,8 @@ from collections import defaultdict
 from dataclasses import dataclass
 from html import unescape
 
+from tonewatch.llm.page_vocabulary import CONTAINER_TAGS, FURNITURE_LABEL, FURNITURE_WORDS, HEADER_WORDS, name_words
+
 # Element names from the HTML standard, by how they are read.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title".split())
@@ -43,7 +45,7 @@ _DECIMAL_CODE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 @dataclass(eq=False)
 class Element:
-    """``names`` joins the class, id, role and itemprop. ``block`` is the nearest block-level element from here up."""
+    """``names`` joins what the markup calls it. ``block`` is the nearest block-level element from here up."""
 
     tag: str
     parent: "Element | None" = None
@@ -93,7 +95,9 @@ class Page:
         self._end_block()
 
     def _start_tag(self, tag: str, attribute_text: str) -> None:
-        is_block = tag in _BLOCKS
+        attributes = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(attribute_text)}
+        names = _names(tag, attributes)
+        is_block = tag in _BLOCKS or (not attribute_text.endswith("/") and self._is_inline_box(tag, names))
         if is_block or tag == "br":
             self._end_block()
         while is_block and (self._current.block.tag == "p" or self._current.block.tag in _ENDED_BY.get(tag, ())):
@@ -104,21 +108,29 @@ class Page:
             return
 
         parent = self._current
-        element = Element(tag, parent, "", parent.depth + is_block, parent.hidden or tag in _NOT_PROSE, parent.linked)
+        is_hidden = parent.hidden or tag in _NOT_PROSE
+        element = Element(tag, parent, names, parent.depth + is_block, is_hidden, parent.linked)
         element.block = element if is_block else parent.block
-        if attribute_text:
-            _read_attributes(element, attribute_text)
+        if attributes:
+            _read_attributes(element, attributes)
         if is_block:
             self.elements.append(element)
         self._open[tag].append(element)
         self._current = element
 
+    def _is_inline_box(self, tag: str, names: str) -> bool:
+        """Whether an inline or custom element is named as furniture and stands between blocks, not in a sentence."""
+        if not (tag in ("ins", "span") or "-" in tag) or self._current.block.tag not in CONTAINER_TAGS:
+            return False
+        words = name_words(names)
+        return bool(words & FURNITURE_WORDS or words & HEADER_WORDS) and all(map(str.isspace, reversed(self._texts)))
+
     def _end_tag(self, tag: str) -> None:
         if tag in _BLOCKS:
             self._end_block()
         if opened := self._open[tag]:
             # Misnested formatting does not end the blocks inside it.
-            if tag in _BLOCKS or tag in _NOT_PROSE or tag == "a" or opened[-1].block is self._current.block:
+            if tag in _NOT_PROSE or tag == "a" or opened[-1].block in (opened[-1], self._current.block):
                 self._close(opened[-1])
 
     def _close(self, element: Element) -> None:
@@ -152,10 +164,19 @@ def _tidy(texts: list[str]) -> str:
     return " ".join("".join(texts).split())
 
 
-def _read_attributes(element: Element, text: str) -> None:
-    attributes = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(text)}
-    if element.block is element:
-        element.names = " ".join(attributes[name] for name in ("class", "id", "role", "itemprop") if name in attributes)
+def _names(tag: str, attributes: dict[str, str]) -> str:
+    """The class, id, role and itemprop, a custom tag, and a label such as 'Comments'. The body's describe the page."""
+    if tag == "body":
+        return ""
+    names = [attributes[name] for name in ("class", "id", "role", "itemprop") if name in attributes]
+    if "-" in tag:
+        names.append(tag)
+    if "aria-label" in attributes and FURNITURE_LABEL.fullmatch(attributes["aria-label"]):
+        names.append(attributes["aria-label"])
+    return " ".join(names)
+
+
+def _read_attributes(element: Element, attributes: dict[str, str]) -> None:
     if element.tag == "a" and "href" in attributes:
         is_permalink = attributes["href"].startswith("#") and element.block.tag in HEADINGS
         element.linked = not is_permalink

@@ -1,35 +1,28 @@
 """The regions of a web page, as far as its markup and the density of its prose give them away."""
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from itertools import takewhile
 from operator import attrgetter
 
-from tonewatch.llm.html_blocks import Element, Page
-
-# What page authors call the things around an article: element names, then words in a class, id or ARIA role.
-_FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
-_COMMENT_WORDS = frozenset("comment commentlist comments disqus replies reply respond".split())
-_FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
-    """ad ads adsense adslot advert advertisement advertising adverts alert banner breadcrumb breadcrumbs
-    complementary consent contentinfo cookie cookies copyright crumbs dialog disclaimer discussion foot footer gdpr
-    legal login masthead menu menubar modal nav navbar navigation newsletter notice overlay pager pagination popup
-    promo rail recommended related search share sharing side sidebar signup social sponsor sponsored subscribe tags
-    toolbar topbar trending widget widgets""".split()
+from tonewatch.llm.html_blocks import HEADINGS, Element, Page
+from tonewatch.llm.page_vocabulary import (
+    COMMENT_LABEL,
+    COMMENT_WORDS,
+    CONTAINER_TAGS,
+    CONTENT_WORDS,
+    FURNITURE_LABEL,
+    FURNITURE_TAGS,
+    FURNITURE_WORDS,
+    HEADER_WORDS,
+    NOTICE,
+    name_words,
 )
-_HEADER_WORDS = frozenset({"head", "header"})
-_CONTENT_WORDS = frozenset("article content entry main post story".split())
-# A class such as "has-sidebar" or "tag-cookies" describes the element's state or topic, not the element.
-_MODIFIER = re.compile(r"(?<!\S)(?:category|has|is|no|tag|with)[-_]\S*")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# What furniture says first when its markup gives nothing away.
-_FURNITURE_LABEL = re.compile(
-    r"[\d\s]*(?:(?:reader |user )?comments?|replies|leave a (?:comment|reply)|commentaires|comentarios|kommentare"
-    r"|advertisement|anzeige|publicidad|publicité|sponsored|related (?:articles|posts|stories)|share this)[\W\d]*",
-    re.IGNORECASE,
-)
-_CONTAINER_TAGS = frozenset({"", "article", "body", "center", "div", "form", "main", "section", "td"})
+
+MAX_NOTICE_CHARS = 400
+
+_LABEL_TAGS = HEADINGS - {"h1"} | {"p"}
+_THREAD_TAGS = CONTAINER_TAGS | {"ol", "ul"}
 
 
 class Layout:
@@ -37,10 +30,10 @@ class Layout:
 
     def __init__(self, page: Page):
         self.page = page
-        self.words = {element: _name_words(element) for element in page.elements}
+        self.words = {element: name_words(element.names) for element in page.elements}
         self.containers = {}
         for element in page.elements:
-            is_container = element.tag in _CONTAINER_TAGS
+            is_container = element.tag in CONTAINER_TAGS
             self.containers[element] = element if is_container else self.containers[element.parent.block]
         self.articles = self._with_descendants({element for element in page.elements if self._is_article(element)})
         self.furniture = self._with_descendants(self._furniture())
@@ -59,16 +52,16 @@ class Layout:
         return element.tag in ("article", "main") or not {"main", "articleBody"}.isdisjoint(element.names.split())
 
     def _furniture(self) -> set[Element]:
-        certain, likely = set(), self._labelled()
+        certain, likely = set(), self._labelled() | self._loose_labels() | self._notices()
         in_content = self._with_descendants(
-            self.articles | {element for element, words in self.words.items() if words & _CONTENT_WORDS - {"main"}}
+            self.articles | {element for element, words in self.words.items() if words & CONTENT_WORDS - {"main"}}
         )
         for element, words in self.words.items():
             # An article's own header holds its headline.
-            is_header = (element.tag == "header" or words & _HEADER_WORDS) and element not in in_content
-            if element.tag in _FURNITURE_TAGS or (is_header and element.tag == "header"):
+            is_header = (element.tag == "header" or words & HEADER_WORDS) and element not in in_content
+            if element.tag in FURNITURE_TAGS or (is_header and element.tag == "header"):
                 certain.add(element)
-            elif element.tag == "form" or is_header or words & _FURNITURE_WORDS:
+            elif element.tag == "form" or is_header or words & FURNITURE_WORDS:
                 likely.add(element)
         # What surrounds the main element is no furniture, but furniture that was never closed.
         around_main = set(_lineage(next((element for element in self.page.elements if element.tag == "main"), None)))
@@ -80,20 +73,52 @@ class Layout:
         opened, labelled = set(), set()
         for block in self.page.blocks:
             container = self.containers[block.element]
-            if container not in opened and block.element.tag != "h1" and _FURNITURE_LABEL.fullmatch(block.text):
+            if container not in opened and block.element.tag != "h1" and FURNITURE_LABEL.fullmatch(block.text):
                 labelled.add(container)
             opened.update(list(takewhile(lambda element: element not in opened, _lineage(block.element))))
         return {element for element in labelled if element.tag in ("div", "section", "td")}
 
+    def _loose_labels(self) -> set[Element]:
+        """The labels that stand amid other text, and the boxes and lists that follow one such as 'Comments'.
+
+        Before a plain paragraph that word is a heading of the article.
+        """
+        blocks = [block for block in self.page.blocks if block.element.tag in _LABEL_TAGS]
+        n_blocks = Counter(block.element for block in blocks)
+        alone = (block for block in blocks if n_blocks[block.element] == 1)
+        labels = {block.element: block.text for block in alone if FURNITURE_LABEL.fullmatch(block.text)}
+        openers = {element for element, text in labels.items() if COMMENT_LABEL.fullmatch(text)}
+        found, open_threads = labels.keys() - openers, {}
+        for element in self.page.elements:
+            if element in openers:
+                open_threads[element.parent] = element
+            elif element.tag not in _THREAD_TAGS or self._is_named_content(element):
+                open_threads.pop(element.parent, None)
+            elif (opener := open_threads.get(element.parent)) and opener.tag in HEADINGS:
+                found |= {opener, element}
+        return found
+
+    def _notices(self) -> set[Element]:
+        """The containers outside any marked article that say nothing but a short notice about cookies or rights."""
+        containers = [self.containers[block.element] for block in self.page.blocks]
+        n_blocks = Counter(containers)
+        notices = {
+            container
+            for container, block in zip(containers, self.page.blocks)
+            if n_blocks[container] == 1 and len(block.text) <= MAX_NOTICE_CHARS and NOTICE.search(block.text)
+        }
+        outer = {self.containers[inner.parent.block] for inner in self.containers.values() if inner.parent}
+        return notices - outer - self.articles
+
     def _wrappers(self, furniture: set[Element]) -> set[Element]:
         """The elements that hold the article, whatever they are called.
 
         They are around a headline or the first content, and either hold most of the text or are named as content too.
         """
         sizes, elements = Counter(), [element for element in self.page.elements if element not in furniture]
-        comments = self._with_descendants({element for element, words in self.words.items() if words & _COMMENT_WORDS})
+        comments = self._with_descendants({element for element, words in self.words.items() if words & COMMENT_WORDS})
         named = (element for element in elements if self._is_named_content(element) and element not in comments)
-        content = next((element for element in named if not self.words[element] & _FURNITURE_WORDS), None)
+        content = next((element for element in named if not self.words[element] & FURNITURE_WORDS), None)
         headed = {element for element in elements if element.tag == "h1"}
         for block in self.page.blocks:
             sizes[block.element] += len(block.text) * (block.element not in furniture)
@@ -107,7 +132,7 @@ class Layout:
         return large | set(filter(self._is_named_content, headed - comments))
 
     def _is_named_content(self, element: Element) -> bool:
-        return element.tag == "article" or not self.words[element].isdisjoint(_CONTENT_WORDS)
+        return element.tag == "article" or not self.words[element].isdisjoint(CONTENT_WORDS)
 
     def _core(self) -> set[Element]:
         """The container with the most prose in or just below it, widened to its article or to its like siblings."""
@@ -129,7 +154,7 @@ class Layout:
 
         def score(element: Element) -> float:
             named, marked = self._is_named_content(element), element in self.articles
-            bonus = 1 if self.words[element] & _HEADER_WORDS else (1 + 2 * (element in headed)) * (1 + named)
+            bonus = 1 if self.words[element] & HEADER_WORDS else (1 + 2 * (element in headed)) * (1 + named)
             return scores[element] * bonus * (1 + marked) / (1 + (element.tag in ("", "body")))
 
         best = max(scores, key=score)
@@ -159,12 +184,6 @@ class Layout:
         return next((element for element in candidates if element.tag == "h1"), None)
 
 
-def _name_words(element: Element) -> set[str]:
-    if not element.names or element.tag == "body":
-        return set()
-    return {word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", element.names))}
-
-
 def _lineage(element: Element | None) -> Iterator[Element]:
     """The element and the block-level elements around it."""
     while element:

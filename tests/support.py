@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
@@ -143,6 +144,16 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def rows_written(folder: Path | str) -> Iterator[Counter]:
+    """Counts, at the end of a block, the rows of the Parquet files that it added under each name in a folder."""
+    written, before = Counter(), {path.name for path in Path(folder).rglob("*.parquet")}
+    yield written
+    for path in Path(folder).rglob("*.parquet"):
+        if path.name not in before and (n_rows := pq.read_metadata(path).num_rows):
+            written[path.relative_to(folder).parts[0]] += n_rows
+
+
 def _plain_type(kind: pa.DataType) -> pa.DataType:
     if pa.types.is_timestamp(kind):
         return ARROW_TYPES["timestamp"]

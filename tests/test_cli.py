@@ -44,4 +44,5 @@ def test_rules_reach_the_job(tmp_path):
     folder = write_inputs(tmp_path / "in", news_articles=articles)
     rules = "--as-of", "2024-06-01", "--years", 1, "--threshold=-2.5"
     run("build_negative_news", "--data-dir", folder, "--out-dir", tmp_path / "out", *rules)
-    assert pq.read_table(tmp_path / "out/negative_news")["document_identifier"].to_pylist() == ["kept"]
+    files = list((tmp_path / "out/negative_news").rglob("*.parquet"))
+    assert pq.read_table(files)["document_identifier"].to_pylist() == ["kept"]

@@ -1,17 +1,20 @@
 """Selecting, landing, rolling and indexing the article feed, on small cases."""
 
+import re
 from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import article, frame, tuples_of, urls_of, utc, write_inputs
+from tests.support import article, frame, settings, tuples_of, urls_of, utc, write_inputs
 from tonewatch.operators.feed import LandedFeed, NegativeWindow
-from tonewatch.plans import feed
+from tonewatch.plans import feed, screening
+from tonewatch.plans.shared import JobData, Stored
 from tonewatch.rules import Rules
 from tonewatch.sources import schemas
 from tonewatch.sources.tables import Store
+from tonewatch.sources.versioned import Edit
 
 MONDAY, TUESDAY = utc(2024, 5, 6), utc(2024, 5, 7)
 
@@ -91,3 +94,26 @@ def test_a_name_can_be_looked_up_in_the_stored_index(spark, tmp_path):
     entries = feed.look_up_entity(spark, str(tmp_path), "Acme")
     roles = entries.select("document_identifier", "as_person", "as_organization")
     assert tuples_of(roles) == [("a", True, True), ("b", True, False)]
+
+
+def test_a_row_that_the_window_loses_shows_in_its_figures(spark, tmp_path, monkeypatch):
+    window, add = NegativeWindow(Store(spark, str(tmp_path))), Edit.add
+    arriving = records(spark, ("kept", -2, MONDAY), ("lost", -2, MONDAY))
+    window.build(arriving, Rules(MONDAY.date()))
+    monkeypatch.setattr(Edit, "add", lambda edit, rows: add(edit, rows.where("document_identifier = 'kept'")))
+    assert tuples_of(window.advance_counting(arriving, Rules(TUESDAY.date()))) == [(date(2024, 5, 1), 0, 0, 2, 1)]
+
+
+def test_a_refresh_from_the_landed_feed_reads_no_day_before_the_cutoff(spark, tmp_path):
+    loads = {"too old": utc(2020, 6, 30), "at the cutoff": utc(2020, 7, 1), "recent": MONDAY}
+    rows = [article(url, "acme", loaded=day) for url, day in loads.items()] + [article("undated", "acme", published=0)]
+    folder = write_inputs(tmp_path / "in", news_articles=rows, watchlist=[(1, "a", None, "Acme")], article_meta=[])
+    feed.ingest_article_feed(spark, folder, str(tmp_path))
+    for unwanted in (Path(folder, "news_articles.parquet"), *tmp_path.rglob("load_day=2020-06-30/*.parquet")):
+        unwanted.write_text("corrupted for the test")
+
+    assert urls_of(screening.refresh_from_landed_feed(spark, folder, str(tmp_path))) == ["at the cutoff", "recent"]
+    negative_news = JobData(spark, folder, stored=Stored(feed_table=str(tmp_path / "articles"))).negative_news
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = negative_news._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*load_day#\d+ >= 2020-07-01", plan)

@@ -65,6 +65,7 @@ STATEMENTS = {
     screening.screen_batches_with_restart: screening_sql.NEWS_PER_BATCHED_VENDOR,
     screening.screening_progress: screening_sql.PROGRESS,
     screening.next_vendor_batch: screening_sql.NEXT_BATCH,
+    screening.look_up_vendor_batch: screening_sql.NEXT_BATCH_HITS,
     translation.translator_reliability: translation_sql.SERVICE_RELIABILITY,
     trends.vendor_monthly_trend: trends_sql.MONTHLY_TREND,
     trends.vendor_news_spikes: trends_sql.WEEKLY_SPIKES,

@@ -1,6 +1,7 @@
 """The rules of screening on small cases, and what the stored tables hold after stops and reruns."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import article, assert_same_table, settings, tuples_of, urls_of, utc, write_inputs
 from tonewatch.operators.numbering import assign_batches
@@ -95,3 +96,13 @@ def test_a_stop_in_a_later_wave_loses_and_doubles_nothing(spark, seven_vendors,
     assert restarted.resume(vendors, data.negative_news, data.titles, batches=1) == 2
     holdings = restarted.holdings(vendors).select("watch_id", "times_logged", "n_news")
     assert tuples_of(holdings) == [(number, 1, 2 if number < 6 else 0) for number in range(7)]
+
+
+def test_a_failed_refresh_keeps_the_news_and_the_log(spark, seven_vendors, tmp_path):
+    data, tables = seven_vendors, Screening(Store(spark, str(tmp_path)))
+    tables.refresh(data.vendors, data.negative_news, data.titles)
+    holdings = tuples_of(tables.holdings(data.vendors.select("watch_id")))
+    unreadable = data.negative_news.withColumn("tone", F.raise_error("made up for the test").cast("double"))
+    with pytest.raises(Exception, match="made up for the test"):
+        tables.refresh(data.vendors, unreadable, data.titles)
+    assert tuples_of(tables.holdings(data.vendors.select("watch_id"))) == holdings

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.awkward import awkward_names
 from tests.support import frame, settings, tuples_of, write_inputs
 from tonewatch.session import MAX_LEGAL_FORMS
-from tonewatch.sources import scratch, tables
+from tonewatch.sources import manifests, scratch
 from tonewatch.sources.catalog import load_vendor_csv
 from tonewatch.sources.csv_files import read_csv, read_vendor_csv
 from tonewatch.sources.inputs import Inputs
@@ -49,24 +49,24 @@ def test_replacing_drops_old_partitions_whatever_the_session_prefers(spark, stor
     assert tuples_of(table.read()) == [(1, "a", 1)]
 
 
-def test_deleting_touches_only_the_partitions_concerned(spark, store):
+def test_deleting_rewrites_no_rows(spark, store):
     table = store.table("t", ROWS, partition_by="part")
     table.replace(frame(spark, ROWS, [(1, "x", 0), (2, "x", 1), (3, None, 1), (4, "y", 2)]))
-    untouched = files_in(f"{table.path}/part=2")
+    untouched = files_in(f"{table.path}/_rows")
     table.delete_where(F.col("text") == "x")
     assert tuples_of(table.read()) == [(3, None, 1), (4, "y", 2)]
     table.delete_matching(frame(spark, "id int", [(3,), (3,), (None,)]))
     assert tuples_of(table.read()) == [(4, "y", 2)]
-    assert files_in(f"{table.path}/part=2") == untouched
+    assert files_in(f"{table.path}/_rows") == untouched != set()
 
 
 def test_a_failed_rewrite_leaves_the_old_rows(spark, store):
     table = store.table("t", ROWS, partition_by="part")
     table.replace(frame(spark, ROWS, [(1, "a", 0), (2, "b", 1)]))
     with pytest.raises(Exception, match="made up for the test"):
-        table.rewrite(table.read().withColumn("text", F.raise_error("made up for the test").cast("string")))
+        table.replace(table.read().withColumn("text", F.raise_error("made up for the test").cast("string")))
     assert tuples_of(table.read()) == [(1, "a", 0), (2, "b", 1)]
-    table.rewrite(table.read().where("id = 2").withColumn("text", F.upper("text")))
+    table.replace(table.read().where("id = 2").withColumn("text", F.upper("text")))
     assert tuples_of(table.read()) == [(2, "B", 1)]
 
 
@@ -77,25 +77,25 @@ def test_upserts_replace_rows(spark, store):
     assert tuples_of(table.read()) == [(0, None), (1, 1), (2, 5), (3, None), (6, 5)]
 
 
-def test_changing_one_key_writes_one_row(spark, store, monkeypatch):
-    monkeypatch.setattr(tables, "COMPACTION_WRITES", 2)
+def test_changing_one_key_writes_one_row_and_merging_the_changes_one_more(spark, store, monkeypatch):
+    monkeypatch.setattr(manifests, "COMPACTION_WRITES", 4)
     table = store.keyed_table("t", KEYED, ["id"])
     table.upsert(spark.range(100_000).selectExpr("int(id) AS id", "id AS n"))
     loaded = files_in(store.path("t"))
     for value in (-1, -2, -3):
         table.upsert(frame(spark, KEYED, [(7, value)]))
     assert files_in(store.path("t")) > loaded
-    assert sum(pq.read_metadata(path).num_rows for path in files_in(store.path("t")) - loaded) == 3
+    assert sum(pq.read_metadata(path).num_rows for path in files_in(store.path("t")) - loaded) == 3 + 1
     assert tuples_of(table.read().where("n <> id")) == [(7, -3)]
 
 
 def test_compaction_and_repeated_versions_leave_the_sums_alone(spark, store, monkeypatch):
-    monkeypatch.setattr(tables, "COMPACTION_WRITES", 4)
+    monkeypatch.setattr(manifests, "COMPACTION_WRITES", 4)
     table = store.keyed_table("t", KEYED, ["id"], combine=[F.sum("n").alias("n")], bucket=F.col("id") % 2)
     for version in (0, 1, 1, 2, 2, 3, 4, 5, 5):
         table.upsert(frame(spark, KEYED, [(0, 1), (2 * version + 1, 10)]), version)
     assert tuples_of(table.read()) == [(0, 6), *((odd, 10) for odd in range(1, 12, 2))]
-    assert len(files_in(f"{store.path('t')}/bucket=0")) <= 4
+    assert 0 < len(table.versions.read_partitions(table.versions.partitions()[:1]).inputFiles()) <= 4
 
 
 def test_clustered_files_are_sorted_ranges_and_share_a_repeated_row(spark, store):

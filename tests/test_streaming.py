@@ -1,5 +1,8 @@
 """The streams, fed in two deliveries. The last micro-batch is then replayed, as it is after a failure."""
 
+import json
+import random
+import re
 from datetime import date
 from pathlib import Path
 
@@ -10,8 +13,10 @@ from tests.support import arrow_table, article, settings, tuples_of, utc, write_
 from tonewatch.plans import live
 from tonewatch.plans.shared import JobData
 from tonewatch.sources import schemas
+from tonewatch.sources.catalog import read_table
+from tonewatch.sources.keyed import KeyedTable
 from tonewatch.sources.tables import Store
-from tonewatch.streaming.articles import fold_repeats
+from tonewatch.streaming.articles import vendor_risk
 from tonewatch.streaming.base import read_inbox
 from tonewatch.streaming.vendors import new_vendor_screening
 
@@ -93,15 +98,50 @@ def test_a_worse_tone_replaces_the_earlier_contribution(after_each_delivery, dat
     assert final == [("acme", 2, -4, -5, utc(2024, 5, 7), 8), ("bolt", 1, -3, -3, utc(2024, 5, 6, 12), 3)]
 
 
-def test_a_much_crawled_url_reaches_the_state_once_per_block(spark):
-    mentions = spark.range(8000, numPartitions=2).selectExpr(
-        "'acme' AS vendor_id",
-        "if(id = 7, 'rare', 'hot') AS document_identifier",
-        "double(-2 - id) AS tone",
-        "double(-id) AS second",
-    )
-    expected = [("acme", "hot", -8001, -4000), ("acme", "hot", -4001, 0), ("acme", "rare", -9, -7)]
-    assert tuples_of(fold_repeats(mentions)) == expected
+def test_the_risk_stream_runs_no_python_and_folds_a_much_crawled_url_before_the_shuffle(spark, data_dir, tmp_path):
+    deliver(tmp_path / "inbox", schemas.NEWS_ARTICLES, [article("hot", "bolt", tone=-2 - n) for n in range(8000)])
+    feed = read_inbox(spark, str(tmp_path / "inbox"), schemas.NEWS_ARTICLES)
+    stream = vendor_risk(feed, JobData(spark, data_dir).vendors, Store(spark, str(tmp_path / "out")))
+    running = stream.writer.trigger(availableNow=True).start()
+    running.awaitTermination()
+    plan = running._jsq.explainInternal(False)
+    assert not re.search("Python|Pandas|Arrow", plan) and plan.index("Exchange hash") < plan.index("partial_min")
+    assert running.lastProgress.stateOperators[0].numRowsTotal == 1
+    assert tuples_of(stream.read().select("n_articles", "risk_score")) == [(1, 8001)]
+
+
+def test_risk_stays_exact_through_many_returns_a_stop_and_a_clock_that_steps_back(spark, data_dir, tmp_path, monkeypatch):
+    draw, inbox, out, lowest, upsert = random.Random(8), tmp_path / "inbox", tmp_path / "out", {}, KeyedTable.upsert
+
+    def stop_at(name: str) -> None:
+        def stop(table: KeyedTable, *arguments) -> None:
+            if table.versions.path.endswith(name):
+                raise InterruptedError("made up for the test")
+            upsert(table, *arguments)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="made up for the test"):
+            patch.setattr(KeyedTable, "upsert", stop)
+            live.follow_vendor_risk(spark, data_dir, str(inbox), str(out))
+
+    def set_the_clock_back(batch: int) -> None:
+        """The start time of a micro-batch is saved with its offsets, and a replay takes it from there."""
+        [saved] = out.glob(f"progress/*/offsets/{batch}")
+        header, details, *offsets = saved.read_text().split("\n")
+        saved.write_text("\n".join([header, json.dumps(json.loads(details) | {"batchTimestampMs": 10**12}), *offsets]))
+        saved.with_name(f".{batch}.crc").unlink(missing_ok=True)
+
+    for batch in range(5):
+        records = [(f"u{draw.randrange(40)}", -draw.randint(2, 6 + 2 * batch)) for _ in range(30)]
+        deliver(inbox, schemas.NEWS_ARTICLES, [article(url, "bolt", tone) for url, tone in records])
+        for url, tone in records:
+            lowest[url] = min(tone, lowest.get(url, 0))
+        if batch == 2:
+            stop_at("live_vendor_risk")
+            set_the_clock_back(batch)
+        if batch == 3:
+            stop_at("returning_hits")
+        scores = live.follow_vendor_risk(spark, data_dir, str(inbox), str(out))
+        assert tuples_of(scores.select("n_articles", "risk_score")) == [(len(lowest), -sum(lowest.values()))]
 
 
 def test_titles_may_come_before_or_after_their_article(spark, tmp_path):
@@ -130,7 +170,7 @@ def test_each_vendor_file_is_screened_once(spark, after_each_delivery, data_dir,
     deliveries = [file(1), file(2, 'VendorName\n"open')], [file(1), file(3)]
     _, final = after_each_delivery(live.follow_vendor_files, deliveries, schemas.VENDOR_FILES, data_dir=data_dir)
     assert final == [row for n in (1, 3) for row in ((n, 1, "2", "acme ltd.", 2, -5), (n, 2, "3", "nobody", 0, None))]
-    quarantine = spark.read.parquet(str(tmp_path / "out/file_quarantine")).select("file_id", "reason")
+    quarantine = read_table(spark, str(tmp_path / "out/file_quarantine")).select("file_id", "reason")
     assert tuples_of(quarantine) == [(1, "wrong_field_count"), (2, "broken_quoting"), (3, "wrong_field_count")]
 
 
@@ -174,4 +214,4 @@ def test_a_running_vendor_stream_indexes_news_only_when_needed_and_only_once(spa
         assert screened(3) == [(1, -3)]
     finally:
         running.stop()
-    assert spark.read.parquet(str(index)).count() == 2
+    assert sum(pq.read_metadata(path).num_rows for path in index.glob("_rows/*/*.parquet")) == 2

@@ -6,7 +6,8 @@ from collections import Counter
 from tests.by_hand import ByHand, clean
 from tests.support import assert_same_rows, frame, rows_of, tuples_of, write_inputs
 from tonewatch.operators.lexicon import learn_lexicon, translate_by_word
-from tonewatch.operators.translation import call_translator, known_translations, request_batches
+from tonewatch.operators.translation import known_translations, request_batches
+from tonewatch.operators.translator_calls import Retries, call_translator
 from tonewatch.plans import translation
 from tonewatch.sources import schemas
 
@@ -43,7 +44,7 @@ def test_each_request_batch_is_one_ordered_file(spark, tables, by_hand, tmp_path
             assert [row["name_clean"] for row in csv.DictReader(file)] == missing[start : start + 150]
 
 
-def test_a_failing_service_call_fails_only_its_batch(spark):
+def test_a_failing_service_call_fails_only_the_name_at_fault(spark):
     def translator(names):
         if "c" in names:
             raise ConnectionError("made up for the test")
@@ -51,9 +52,9 @@ def test_a_failing_service_call_fails_only_its_batch(spark):
 
     no_cache = frame(spark, schemas.TRANSLATION_CACHE, [])
     batches = request_batches(frame(spark, "name_clean string", map(tuple, "abcdea")), no_cache, size=2)
-    replies = call_translator(batches, translator, after_reply_id=10)
+    replies = call_translator(batches, translator, after_reply_id=10, retries=Retries(pause=0))
     assert [row[:2] for row in tuples_of(replies)] == list(zip(range(11, 16), "abcde"))
-    assert tuples_of(known_translations(no_cache, replies)) == [(name, name * 2, "iw", "translator") for name in "abe"]
+    assert tuples_of(known_translations(no_cache, replies)) == [(name, name * 2, "iw", "translator") for name in "abde"]
 
 
 def test_the_lexicon_learns_words_and_their_place(spark):

@@ -4,13 +4,16 @@ from collections import defaultdict
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import (
+    arrow_table,
     article,
     assert_same_rows,
     assert_same_table,
     frame,
+    rows_written,
     settings,
     tuples_of,
     urls_of,
@@ -18,16 +21,18 @@ from tests.support import (
     write_inputs,
 )
 from tonewatch.functions.aliases import NAME_COLUMNS
-from tonewatch.operators.dismissals import Dismissals
 from tonewatch.operators.feed import DayMark
 from tonewatch.operators.rolling_news import RollingNews
+from tonewatch.operators.screening import Screening
 from tonewatch.plans import dashboard, feed, risk, risk_sql, screening, screening_sql, upkeep, upkeep_sql, vendor_files
 from tonewatch.plans.shared import JobData, Stored
 from tonewatch.rules import Rules
 from tonewatch.sources import schemas
 from tonewatch.sources.catalog import load_vendor_csv
+from tonewatch.sources.keyed import KeyedTable
 from tonewatch.sources.scratch import ScratchFolder
-from tonewatch.sources.tables import Store, Table
+from tonewatch.sources.tables import Store
+from tonewatch.sources.versioned import Edit, Table
 
 
 def test_a_correction_reaches_the_export_and_the_risk_table_without_the_raw_feed(spark, tmp_path, monkeypatch):
@@ -111,15 +116,15 @@ def test_an_advance_can_be_stopped_and_repeated(spark, tmp_path, monkeypatch):
         rows = upkeep.advance_stored_screening(spark, folder, str(tmp_path), Rules(as_of, years=1), date(2024, 2, 1))
         return tuples_of(rows)
 
-    def stop_before_the_last_mark(mark: DayMark, day: date) -> None:
-        if day == as_of and "rolling_news" in mark.days.path:
+    def stop_before_the_last_mark(mark: DayMark, edit: Edit, day: date) -> None:
+        if day == as_of and "rolling_news" in mark.table.path:
             raise InterruptedError
-        set_day(mark, day)
+        set_day(mark, edit, day)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(DayMark, "set", stop_before_the_last_mark)
         advance()
-    assert advance() == [(1, "a", 4, 0, 0, 0, 4, 6)]
+    assert advance() == [(1, "a", 4, 2, 2, 2, 4, 6)]
     files = set((tmp_path / "rolling_news").rglob("*.parquet"))
     assert advance() == [(1, "a", 4, 0, 0, 0, 4, 6)] and set((tmp_path / "rolling_news").rglob("*.parquet")) == files
     stored = RollingNews(Store(spark, str(tmp_path))).read().select("document_identifier", "title")
@@ -190,9 +195,92 @@ def test_a_dismissal_is_undone_by_a_later_opinion_whatever_the_order_of_delivery
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "delete_matching", stop)
+        patch.setattr(Store, "save", stop)
         deliver((2, False))
     assert deliver((1, True), (3, None)) == [("a", 0, 1, 1, 1, 2, 2)]
     assert tuples_of(spark.read.parquet(store.path("vendor_risk")).select("risk_score")) == [(2,)]
     assert deliver((4, True), (2, False)) == [("a", 1, 0, 1, 3, 0, 7)]
-    assert urls_of(Dismissals(store).news.read()) == ["doubtful", "doubtful", "plain"]
+    assert urls_of(Screening(store).read_news()) == ["doubtful", "doubtful", "plain"]
+
+
+def test_an_overturned_dismissal_brings_back_only_what_the_current_names_find(spark, tmp_path):
+    folder = write_inputs(
+        tmp_path / "in",
+        watchlist=[(1, "a", None, None, "blot")],
+        news_articles=[article("old name", "blot"), article("new name", "bolt"), article("both", "blot;bolt")],
+        article_meta=[],
+        name_corrections=[("a", "Bolt")],
+    )
+    store = Store(spark, str(tmp_path / "out"))
+    stored = Stored(news_table=store.path("news"))
+
+    def review(number: int, is_vendor: bool) -> None:
+        opinions = frame(spark, schemas.MENTION_REVIEWS, [(number, "a", url, is_vendor) for url in ("old name", "both")])
+        upkeep.settle_mentions(opinions, JobData(spark, folder).vendors, store)
+
+    def exported() -> list[tuple]:
+        report = dashboard.export_news_report(spark, folder, store.folder, stored=stored)
+        return tuples_of(report.select("document_identifier", "vendor_names"))
+
+    screening.screen_vendors(spark, folder, store.folder)
+    review(1, is_vendor=False)
+    screening.rescreen_corrected_vendors(spark, folder, store.folder)
+    assert exported() == [("new name", "bolt")]
+    review(2, is_vendor=True)
+    assert exported() == [("both", "bolt"), ("new name", "bolt")]
+
+
+def test_rescreening_or_dismissing_one_vendor_of_a_thousand_writes_only_its_rows(spark, tmp_path):
+    folder = write_inputs(
+        tmp_path / "in",
+        watchlist=[(n, f"v{n}", None, None, f"firm {n}") for n in range(1000)],
+        news_articles=[article(f"u{n}", f"firm {n % 1001}") for n in range(5005)],
+        article_meta=[],
+        name_corrections=[("v7", "Firm 1000")],
+        mention_reviews=[(1, "v8", "u8", False)],
+    )
+    out = str(tmp_path / "out")
+    assert screening.screen_vendors(spark, folder, out).count() == 5000
+    with rows_written(out) as written:
+        screening.rescreen_corrected_vendors(spark, folder, out)
+    assert (written["news"], written["screened_log"]) == (1 + 5, 1 + 1)
+    with rows_written(out) as written:
+        upkeep.apply_mention_reviews(spark, folder, out)
+    assert (written["news"], written["mention_verdicts"]) == (0, 1)
+    news = Screening(Store(spark, out)).read_news()
+    assert news.count() == 4999 and urls_of(news.where("watch_id = 7")) == [f"u{n}" for n in range(1000, 5005, 1001)]
+
+
+def test_a_day_looks_up_and_writes_only_what_changes_on_it(spark, tmp_path, monkeypatch):
+    loads = {f"quiet {n}": utc(2023, 4 + n % 9, 5) for n in range(50)}
+    loads |= {"expires": utc(2023, 3, 1), "lapses": utc(2023, 6, 1), "retitled": utc(2023, 7, 1), "new": utc(2024, 3, 1)}
+    sightings = [(url, utc(2023, 3, 1) if url == "lapses" else utc(2024, 1, 1), "first", "l") for url in loads]
+    folder, out, looked_up, look_up = tmp_path / "in", str(tmp_path / "out"), [], KeyedTable.look_up
+    monkeypatch.setattr(KeyedTable, "look_up", lambda table, keys: looked_up.extend(tuples_of(keys.select("url"))) or look_up(table, keys))
+
+    def advance(day: int, delivery: list[tuple]) -> tuple:
+        rules = Rules(date(2024, 3, day), years=1)
+        articles = [article(url, "acme", loaded=loaded) for url, loaded in loads.items() if loaded.date() < rules.as_of]
+        write_inputs(folder, watchlist=[(1, "a", None, "Acme")], news_articles=articles)
+        if delivery:
+            (folder / "article_meta.parquet").mkdir(exist_ok=True)
+            pq.write_table(arrow_table(schemas.ARTICLE_META, delivery), folder / f"article_meta.parquet/{day}.parquet")
+        looked_up.clear()
+        [movement] = tuples_of(upkeep.advance_stored_screening(spark, str(folder), out, rules))
+        news = RollingNews(Store(spark, out)).read().drop("partition_time", "watch_id")
+        assert tuples_of(news) == tuples_of(screening.screen_vendors(spark, str(folder), rules=rules))
+        return movement[2:-1]
+
+    assert advance(1, sightings) == (53, 0, 0, 0, 53)
+    with rows_written(out) as written:
+        assert advance(2, []) == (53, 1, 1, 1, 53)
+    assert (written["article_meta"], written["rolling_news"]) == (0, 2 + 2) and looked_up[-2:] == [("lapses",), ("new",)]
+
+    with rows_written(out) as written:
+        assert advance(3, []) == (53, 0, 0, 0, 53)
+    assert written.keys() == {"vendor_risk", "reports"} and not looked_up
+
+    with rows_written(out) as written:
+        assert advance(4, [sightings[0], ("retitled", utc(2024, 1, 2), "came late", "l")]) == (53, 0, 0, 1, 53)
+    assert (written["article_meta"], written["rolling_news"]) == (1, 1 + 1)
+    assert set(looked_up) == {("quiet 0",), ("retitled",)}

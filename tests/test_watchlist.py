@@ -6,6 +6,7 @@ from tests.by_hand import aliases_of
 from tests.support import article, assert_same_rows, tuples_of, write_inputs
 from tonewatch.plans import dashboard, screening, watchlist
 from tonewatch.plans.shared import Stored
+from tonewatch.sources.catalog import read_table
 from tonewatch.sources.csv_files import read_csv
 
 
@@ -39,7 +40,7 @@ def test_rescreening_ends_as_a_full_screening_of_the_corrected_list(spark, table
     assert_same_rows(screening.rescreen_corrected_vendors(spark, tables.folder, str(tmp_path)), expected)
     again = screening.rescreen_corrected_vendors(spark, tables.folder, str(tmp_path))
     assert_same_rows(again, [row | {"n_before": row["n_after"], "n_gained": 0, "n_lost": 0} for row in expected])
-    assert_same_rows(spark.read.parquet(str(tmp_path / "news")).select("watch_id", "document_identifier"), final_news)
+    assert_same_rows(read_table(spark, str(tmp_path / "news")).select("watch_id", "document_identifier"), final_news)
 
 
 def test_screening_picks_up_corrected_and_appended_vendors(spark, tmp_path):

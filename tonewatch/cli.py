@@ -13,6 +13,7 @@ from typing import get_args
 from pyspark.sql import DataFrame
 
 from tonewatch import plans
+from tonewatch.operators.translator_calls import Translator
 from tonewatch.plans.shared import Stored
 from tonewatch.rules import Rules
 from tonewatch.session import build_session
@@ -62,6 +63,9 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if parameter.default is False:
         command.add_argument(option, action="store_true")
         return
+    if parameter.annotation is Translator:
+        command.add_argument(option, type=pkgutil.resolve_name, required=True, metavar="MODULE:FUNCTION")
+        return
     kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
     required = parameter.default is parameter.empty
     command.add_argument(

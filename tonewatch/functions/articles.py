@@ -37,6 +37,11 @@ def utc_day(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
+def load_month() -> Column:
+    """The first day of the UTC month in which a record was loaded."""
+    return F.trunc(utc_day("partition_time"), "month").alias("load_month")
+
+
 def entity_text() -> Column:
     """A record's persons and organizations as one lowercased ';' list."""
     return F.expr("lower(concat(coalesce(persons, ''), ';', coalesce(organizations, '')))")

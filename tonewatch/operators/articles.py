@@ -1,10 +1,12 @@
 """Selecting article records and listing the entities they name."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonewatch.functions.articles import entities_in, sentiment_of, tone_of
-from tonewatch.rules import Rules
+from tonewatch.rules import Rules, midnight
 
 
 def parse_tone(articles: DataFrame) -> DataFrame:
@@ -17,9 +19,29 @@ def label_sentiment(articles: DataFrame, rules: Rules) -> DataFrame:
     return articles.withColumn("sentiment", sentiment_of(F.col("tone"), rules.threshold))
 
 
-def filter_lookback(frame: DataFrame, rules: Rules, column: str = "partition_time") -> DataFrame:
-    """Keep rows from the cutoff on. The bare comparison reaches the scan and prunes partitions."""
-    return frame.where(F.col(column) >= F.lit(rules.cutoff))
+def loaded_between(start: date | None, end: date | None) -> Column:
+    """Whether a record was loaded from the UTC day ``start`` to before ``end``; None leaves that side open."""
+    loaded = F.col("partition_time")
+    not_earlier = loaded >= F.lit(midnight(start)) if start else F.lit(True)
+    not_later = loaded < F.lit(midnight(end)) if end else F.lit(True)
+    return not_earlier & not_later
+
+
+def filter_loaded(records: DataFrame, start: date | None, end: date | None = None) -> DataFrame:
+    """Keep the records ``loaded_between`` two days. Of a feed that is partitioned by ``load_day``, only those are read.
+
+    Spark cannot tell that the partition column follows from the load time, so the bounds are stated for both.
+    """
+    kept = records.where(loaded_between(start, end))
+    if "load_day" in records.columns:
+        kept = kept.where(F.col("load_day") >= start) if start else kept
+        kept = kept.where(F.col("load_day") < end) if end else kept
+    return kept
+
+
+def filter_lookback(frame: DataFrame, rules: Rules, column: str | None = None) -> DataFrame:
+    """Keep rows that were loaded, or whose ``column`` is, from the cutoff on. The comparison reaches the scan."""
+    return frame.where(F.col(column) >= F.lit(rules.cutoff)) if column else filter_loaded(frame, rules.cutoff.date())
 
 
 def filter_negative_tone(articles: DataFrame, rules: Rules) -> DataFrame:

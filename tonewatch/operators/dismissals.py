@@ -1,28 +1,25 @@
-"""Taking articles that are about a namesake out of the stored news, in a way that can be undone."""
+"""Leaving articles that are about a namesake out of the stored news, in a way that can be undone."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonewatch.operators.risk import risk_score
-from tonewatch.operators.screening import Screening
 from tonewatch.operators.skew import skew_join
-from tonewatch.sources.scratch import staged
-from tonewatch.sources.tables import Store, Table
+from tonewatch.sources.tables import Store
 
 HIT_KEY = ["vendor_id", "document_identifier"]
 VERDICTS = "vendor_id string, document_identifier string, review_id bigint, is_vendor boolean"
 
 
 class Dismissals:
-    """The verdict on each vendor and URL, and the news rows that are set aside because of it.
+    """The verdict on each vendor and URL, which is applied whenever the store's news is read.
 
-    The verdict is the decided opinion with the greatest ``review_id``, so deliveries may come in any order and
-    any number of times. It is kept even without a hit, in case screening finds one later.
+    The verdict is the decided opinion with the greatest ``review_id``, so deliveries may come in any order and any
+    number of times. Dismissed rows stay where they are. A verdict therefore writes no news, also holds for a hit that
+    is found later, and when it is overturned brings back only what the latest screening found.
     """
 
     def __init__(self, store: Store):
-        self.news = Screening(store).news
-        self.set_aside = store.table("dismissed_news", self.news.schema, self.news.partition_by)
         self._latest = [F.max("review_id").alias("review_id"), F.max_by("is_vendor", "review_id").alias("is_vendor")]
         self.verdicts = store.keyed_table("mention_verdicts", VERDICTS, HIT_KEY, combine=self._latest)
 
@@ -32,43 +29,24 @@ class Dismissals:
 
     def undismissed(self, news: DataFrame) -> DataFrame:
         """The rows of any news that have no verdict against them."""
-        judged = skew_join(news, self.verdicts.read(), HIT_KEY, "left")
-        return judged.where(~F.col("is_vendor").eqNullSafe(False)).select(*news.columns)
-
-    def apply(self, opinions: DataFrame) -> None:
-        """Take in a delivery of opinions, set aside what is now dismissed, and restore what no longer is."""
-        self.record(opinions)
-        with staged(self.verdicts.read()) as verdicts:
-            _move(verdicts.where(~F.col("is_vendor")), self.news, self.set_aside)
-            _move(verdicts.where("is_vendor"), self.set_aside, self.news)
-
-    def summary(self) -> DataFrame:
-        """Per vendor with hits: how they were judged, where their rows are, and the risk score of those kept."""
-        rows = self.news.read().withColumn("kept", F.lit(True)).unionByName(self.set_aside.read(), True)
-        hits = (
-            rows.dropna(subset="vendor_id")
-            .groupBy(*HIT_KEY)
-            .agg(F.count("kept").alias("n_kept"), F.count("*").alias("n_rows"), F.min("tone").alias("tone"))
-        )
-        kept_tone = F.when(F.col("n_kept") > 0, F.col("tone"))
+        if self.verdicts.is_empty():
+            return news
+        return skew_join(news, self.verdicts.read().where(~F.col("is_vendor")).select(HIT_KEY), HIT_KEY, "left_anti")
+
+    def summary(self, news: DataFrame) -> DataFrame:
+        """Per vendor with hits: how they were judged, how many rows that sets aside, and the risk score of the rest."""
+        hits = news.dropna(subset="vendor_id").groupBy(*HIT_KEY)
+        sized = hits.agg(F.count("*").alias("n_rows"), F.min("tone").alias("tone"))
+        is_dismissed, n_rows = F.col("is_vendor").eqNullSafe(False), F.col("n_rows")
         return (
-            hits.join(self.verdicts.read(), HIT_KEY, "left")
+            sized.join(self.verdicts.read(), HIT_KEY, "left")
             .groupBy("vendor_id")
             .agg(
                 F.count_if("is_vendor").alias("n_confirmed"),
-                F.count_if(~F.col("is_vendor")).alias("n_dismissed"),
+                F.count_if(is_dismissed).alias("n_dismissed"),
                 F.count_if(F.isnull("is_vendor")).alias("n_open"),
-                F.sum("n_kept").alias("n_kept"),
-                F.sum(F.col("n_rows") - F.col("n_kept")).alias("n_set_aside"),
-                F.coalesce(risk_score(kept_tone), F.lit(0.0)).alias("risk_score"),
+                F.sum(F.when(is_dismissed, 0).otherwise(n_rows)).alias("n_kept"),
+                F.sum(F.when(is_dismissed, n_rows).otherwise(0)).alias("n_set_aside"),
+                F.coalesce(risk_score(F.when(~is_dismissed, F.col("tone"))), F.lit(0.0)).alias("risk_score"),
             )
         )
-
-
-def _move(hits: DataFrame, source: Table, target: Table) -> None:
-    """Copy the hits' rows and then delete them. After a stop in between they are found copied, and only deleted."""
-    unit = ["watch_id", "document_identifier"]
-    with staged(skew_join(source.read(), hits.select(*HIT_KEY), HIT_KEY, "left_semi")) as moving:
-        if not moving.isEmpty():
-            target.append(moving.join(target.read(), unit, "left_anti"))
-            source.delete_matching(moving.select(*unit))

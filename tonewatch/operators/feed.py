@@ -2,79 +2,73 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonewatch.functions.articles import published_at, tone_of, utc_day
-from tonewatch.operators.articles import negative_records
-from tonewatch.rules import Rules, midnight
+from tonewatch.functions.articles import load_month, published_at, tone_of, utc_day
+from tonewatch.operators.articles import filter_loaded, negative_records
+from tonewatch.operators.changes import counts_side_by_side
+from tonewatch.rules import Rules
 from tonewatch.session import will_be_broadcast
 from tonewatch.sources import schemas
 from tonewatch.sources.tables import Store
+from tonewatch.sources.versioned import Edit, Layout, Table
+
+
+def _by_day(records: DataFrame) -> DataFrame:
+    dated = records.withColumn("load_day", utc_day("partition_time"))
+    # Rebalancing splits a large day, but would leave a few megabytes to one task that creates every file.
+    if will_be_broadcast(records):
+        return dated.repartition(records.sparkSession.sparkContext.defaultParallelism, "load_day")
+    return dated.hint("rebalance", "load_day")
 
 
 class LoadTimeTable:
     """Records partitioned by the UTC day on which they were loaded."""
 
     def __init__(self, store: Store, name: str, schema: str):
-        self.table = store.table(name, f"{schema}, load_day date", partition_by="load_day")
+        self.table = store.table(name, f"{schema}, load_day date", "load_day", Layout(_by_day))
 
     def read(self, start: date | None = None, end: date | None = None) -> DataFrame:
         """The records loaded from ``start`` to before ``end``, listing and scanning only those days."""
-        stored = self.table.read_partitions(self._days(start, end)) if start or end else self.table.read()
-        return stored.drop("load_day")
-
-    def replace(self, records: DataFrame) -> None:
-        self.table.replace(self._arranged(records))
-
-    def replace_days(self, records: DataFrame, start: date | None = None, end: date | None = None) -> None:
-        """Replace what is stored from ``start`` to before ``end`` with those days of ``records``.
-
-        The new days are swapped in when the write commits, so a write that fails leaves the old ones.
-        """
-        self.table.refill(self._days(start, end), self._arranged(records.where(loaded_between(start, end))))
+        return self.table.read_partitions(self.days(start, end)).drop("load_day")
 
-    def delete_days(self, start: date | None = None, end: date | None = None) -> None:
-        self.table.refill(self.table.partitions_of(self.table.read_partitions(self._days(start, end))))
-
-    def _days(self, start: date | None, end: date | None) -> list[date]:
+    def days(self, start: date | None = None, end: date | None = None) -> list[date]:
         days = map(date.fromisoformat, self.table.partitions())
         return [day for day in days if (start or date.min) <= day and (end is None or day < end)]
 
-    def _arranged(self, records: DataFrame) -> DataFrame:
-        dated = records.withColumn("load_day", utc_day("partition_time"))
-        # Rebalancing splits a large day, but would leave a few megabytes to one task that creates every file.
-        if will_be_broadcast(records):
-            return dated.repartition(records.sparkSession.sparkContext.defaultParallelism, "load_day")
-        return dated.hint("rebalance", "load_day")
+    def replace_days(self, records: DataFrame, start: date | None = None, end: date | None = None) -> None:
+        """Replace what is stored from ``start`` to before ``end``, by default all, with those days of ``records``."""
+        with self.table.edit() as edit:
+            edit.drop_partitions(self.days(start, end))
+            edit.add(filter_loaded(records, start, end))
 
 
 class DayMark:
-    """The as-of day that a table has been brought up to. It is set last, so work that stopped is done again."""
+    """The as-of day that a table has been brought up to. It is committed together with the rows."""
 
-    def __init__(self, store: Store, table: str):
-        self.days = store.table(f"{table}_as_of", "as_of date")
+    def __init__(self, table: Table):
+        self.table = table
 
     def get(self) -> date | None:
-        return self.days.read().agg(F.max("as_of")).first()[0]
+        day = self.table.properties().get("as_of")
+        return day and date.fromisoformat(day)
 
-    def set(self, day: date) -> None:
-        self.days.append(self.days.spark.range(1, numPartitions=1).select(F.lit(day).alias("as_of")))
+    def set(self, edit: Edit, day: date) -> None:
+        edit.properties["as_of"] = day.isoformat()
 
     def due_since(self, day: date) -> date | None:
         """The day reached if it is before ``day``, and None if it is that day."""
         reached = self.get()
         if reached is None or reached > day:
-            raise ValueError(f"{self.days.path} cannot advance from {reached} to {day}")
+            raise ValueError(f"{self.table.path} cannot advance from {reached} to {day}")
         return reached if reached < day else None
 
 
-def loaded_between(start: date | None, end: date | None) -> Column:
-    """Whether a record was loaded from the UTC day ``start`` to before ``end``; None leaves that side open."""
-    loaded = F.col("partition_time")
-    not_earlier = loaded >= F.lit(midnight(start)) if start else F.lit(True)
-    not_later = loaded < F.lit(midnight(end)) if end else F.lit(True)
-    return not_earlier & not_later
+def store_negative_news(records: DataFrame, store: Store) -> DataFrame:
+    """Replace the store's negative news, clustered by entities, and return it. A write that fails changes nothing."""
+    rows = records.select(*schemas.columns_of(schemas.NEGATIVE_NEWS))
+    return store.save_clustered("negative_news", rows, by=("persons", "organizations"))
 
 
 class LandedFeed:
@@ -84,15 +78,13 @@ class LandedFeed:
         self.articles = LoadTimeTable(store, "articles", schemas.NEWS_ARTICLES)
         self.quarantine = LoadTimeTable(store, "quarantined_articles", f"{schemas.NEWS_ARTICLES}, reason string")
 
-    def load(self, feed: DataFrame) -> None:
-        """Replace both tables."""
+    def load(self, feed: DataFrame, start: date | None = None, end: date | None = None) -> None:
+        """Add or replace, in both tables, the load days from ``start`` to before ``end``; by default all."""
         for table, records in self._routed(feed):
-            table.replace(records)
+            table.replace_days(records, start, end)
 
     def load_day(self, feed: DataFrame, day: date) -> None:
-        """Add or replace one load day in both tables."""
-        for table, records in self._routed(feed):
-            table.replace_days(records, day, day + timedelta(days=1))
+        self.load(feed, day, day + timedelta(days=1))
 
     def daily_counts(self, start: date | None = None) -> DataFrame:
         """Per load day, the records stored and quarantined, and the late ones and URLs among the stored."""
@@ -123,20 +115,41 @@ class NegativeWindow:
 
     def __init__(self, store: Store):
         self.records = LoadTimeTable(store, "negative_window", f"partition_time timestamp, {schemas.NEGATIVE_NEWS}")
-        self.reached = DayMark(store, "negative_window")
+        self.reached = DayMark(self.records.table)
 
     def build(self, feed: DataFrame, rules: Rules) -> None:
         """Store the window as it stood when the as-of day began, unless there is one."""
         if self.reached.get() is None:
-            self.records.replace(negative_records(feed, rules).where(loaded_between(None, rules.as_of)))
-            self.reached.set(rules.as_of)
+            with self.records.table.edit() as edit:
+                edit.add(negative_records(filter_loaded(feed, None, rules.as_of), rules))
+                self.reached.set(edit, rules.as_of)
 
     def advance(self, feed: DataFrame, rules: Rules) -> None:
-        """Move the window from the day that it has reached to the as-of day. Repeating this changes nothing.
+        """Move the window from the day that it has reached to the as-of day, in one commit. Repeating it does nothing.
 
         Days from the as-of day on are stored as far as they have come, and loaded again by the next advance.
         """
         if since := self.reached.due_since(rules.as_of):
-            self.records.replace_days(negative_records(feed, rules), start=since)
-            self.records.delete_days(end=rules.cutoff.date())
-            self.reached.set(rules.as_of)
+            with self.records.table.edit() as edit:
+                edit.drop_partitions(self.records.days(end=rules.cutoff.date()) + self.records.days(start=since))
+                edit.add(negative_records(filter_loaded(feed, since), rules))
+                self.reached.set(edit, rules.as_of)
+
+    def advance_counting(self, feed: DataFrame, rules: Rules) -> DataFrame:
+        """``advance``, and return per ``load_month`` its ``n_before``, ``n_expired``, ``n_added`` and ``n_after``.
+
+        Additions are counted in the feed, so a row that was lost would show. A day that is loaded again adds only
+        what it has more.
+        """
+        before, cutoff = self.records.read(), rules.cutoff.date()
+        moved = dict.fromkeys(("n_expired", "n_reloaded", "n_arrived"), before.limit(0))
+        if since := self.reached.due_since(rules.as_of):
+            moved = {
+                "n_expired": self.records.read(end=cutoff),
+                "n_reloaded": self.records.read(start=max(since, cutoff)),
+                "n_arrived": negative_records(filter_loaded(feed, since), rules),
+            }
+        self.advance(feed, rules)
+        counts = counts_side_by_side(load_month(), n_before=before, n_after=self.records.read(), **moved)
+        n_added = (F.col("n_arrived") - F.col("n_reloaded")).alias("n_added")
+        return counts.select("load_month", "n_before", "n_expired", n_added, "n_after")

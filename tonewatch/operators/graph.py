@@ -72,7 +72,7 @@ def nearest_seeds(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     level = before = store.save("levels/hops=0", seeds.select("node", F.col("node").alias("seed")))
     for hops in itertools.count(1):
         if level.isEmpty():
-            return store.table("levels", f"{level.schema.toDDL()}, hops int", partition_by="hops").read()
+            return store.spark.read.schema(f"{level.schema.toDDL()}, hops int").parquet(store.path("levels"))
         sent = skew_join(edges, level.withColumnRenamed("node", "source"), "source")
         offers = sent.select(F.col("target").alias("node"), "seed")
         # A node that has been reached before shows as a row without a seed.

@@ -1,73 +1,75 @@
 """A lasting index of the entities in the negative news, for screening a few names without a pass over the feed."""
 
-from urllib.parse import unquote
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonewatch.operators.articles import entity_tokens
+from tonewatch.operators.matching import named_by
+from tonewatch.operators.skew import skew_join
 from tonewatch.rules import Rules
+from tonewatch.sources.arrivals import files_of, rows_in
+from tonewatch.sources.scratch import materialize
+from tonewatch.sources.skipping import narrow, small_pages
 from tonewatch.sources.tables import Store
+from tonewatch.sources.versioned import DEAD_SHARE, Layout
 
-BUCKETS = 64
-
-MENTIONS = "entity string, document_identifier string, tone double, partition_time timestamp, file bigint, bucket int"
-_FILE_ID = "xxhash64(_metadata.file_name, _metadata.file_size, _metadata.file_modification_time)"
-
-
-def _bucket(entity: str) -> Column:
-    return F.pmod(F.xxhash64(entity), F.lit(BUCKETS)).cast("int").alias("bucket")
+MENTIONS = (
+    "entity_hash bigint, entity string, document_identifier string, tone double, partition_time timestamp, file bigint"
+)
 
 
-def _among(expression: str, files: set[int]) -> Column:
-    return F.expr(f"{expression} IN ({', '.join(map(str, files))})") if files else F.lit(False)
+def _in_hash_order(mentions: DataFrame) -> DataFrame:
+    """Sorted ranges of hashes. The further columns let a frequent entity span several files."""
+    return mentions.repartitionByRange("entity_hash", "file", "document_identifier").sortWithinPartitions("entity_hash")
 
 
 class MentionIndex:
-    """Who each negative record names, in buckets by entity, kept in step with the files that hold the records.
+    """Who each negative record names, kept in step with the files that hold the records.
 
-    A file is indexed once, when it is first seen. The entries of files that are gone are hidden, and cleared out
-    when those files outnumber the rest. An update that stopped is done again, so an entry may be there twice.
+    The entries are sorted by the hash of the entity, so a name costs its own entries and about a page around them,
+    however large the index is. A file is indexed once, when it is first seen, and its entries are deleted when it is
+    gone. An update that stopped is done again, so an entry may be there twice.
     """
 
     def __init__(self, store: Store, rules: Rules):
         self.rules = rules
-        self.mentions = store.table("mention_index", MENTIONS, partition_by="bucket")
+        layout = Layout(_in_hash_order, small_pages("entity_hash"))
+        self.mentions = store.table("mention_index", MENTIONS, layout=layout)
         self.indexed_files = store.table("mention_index_files", "file bigint, cutoff timestamp, threshold double")
 
     def look_up(self, aliases: DataFrame, negative_news: DataFrame) -> DataFrame:
-        """The mentions in the buckets of the values of ``alias``. The news must come straight from files."""
-        current, gone = self._update(negative_news)
-        wanted = set(map(str, self.mentions.partitions_of(aliases.select(_bucket("alias")))))
-        stored = self.mentions.read_partitions(sorted(wanted.intersection(self.mentions.partitions())))
-        is_recent = F.coalesce(F.col("partition_time") >= F.lit(self.rules.cutoff), F.lit(True))
-        is_live = _among("file", current) if gone else F.lit(True)
-        valid = stored.where(is_live & is_recent & (F.col("tone") < self.rules.threshold))
-        return valid.select("entity", "document_identifier", "tone")
+        """One row per owner and URL whose negative records name one of its aliases, with their lowest ``tone``.
 
-    def _update(self, negative_news: DataFrame) -> tuple[set[int], set[int]]:
-        """Index the files that are new. Returns the current files, and the indexed ones that are gone."""
-        spark, paths = negative_news.sparkSession, list(map(unquote, negative_news.inputFiles()))
-        current = _values(spark.read.format("binaryFile").load(paths).selectExpr(_FILE_ID)) if paths else set()
-        gone = _values(self.indexed_files.read()) - current
-        if len(gone) > len(current):
-            self.indexed_files.truncate()
-            self.mentions.truncate()
+        The owner is whatever columns ``aliases`` has beside the lower-case ``alias``. The news must come straight
+        from files; those that are new are indexed first.
+        """
+        files = materialize(files_of(negative_news))
+        self._forget_all_but(files)
+        self._take_in(negative_news, files)
 
+        candidates = narrow(self.mentions.read(), aliases.select(F.xxhash64("alias").alias("entity_hash")))
+        is_recent = F.coalesce(F.col("partition_time") >= F.lit(self.rules.cutoff), F.lit(True))
+        valid = candidates.where(is_recent & (F.col("tone") < self.rules.threshold))
+        current = skew_join(valid, files.select("file"), "file", "left_semi")
+        matches = named_by(current.select("entity", "document_identifier", "tone"), aliases)
+        return matches.groupBy(*aliases.drop("alias").columns, "document_identifier").agg(F.min("tone").alias("tone"))
+
+    def _forget_all_but(self, files: DataFrame) -> None:
+        indexed = self.indexed_files.read().select("file")
+        gone = indexed.join(files, "file", "left_anti")
+        if n_gone := gone.count():
+            self.indexed_files.delete_matching(gone)
+            self.mentions.delete_matching(gone)
+            if n_gone > DEAD_SHARE * indexed.count():
+                self.mentions.purge()
+
+    def _take_in(self, negative_news: DataFrame, files: DataFrame) -> None:
+        """Index the files that have not been, or only under stricter rules."""
         cutoff, threshold = F.lit(self.rules.cutoff), F.lit(float(self.rules.threshold))
         enough = self.indexed_files.read().where((F.col("cutoff") <= cutoff) & (F.col("threshold") >= threshold))
-        if new := current - _values(enough):
-            dates = {"partition_time"}.intersection(negative_news.columns)
-            records = negative_news.where(_among(_FILE_ID, new))
-            entries = entity_tokens(records, "document_identifier", "tone", *dates, F.expr(_FILE_ID).alias("file"))
-            arranged = entries.select("*", _bucket("entity")).hint("rebalance", "bucket")
-            self.mentions.append(arranged.sortWithinPartitions("bucket", "entity"))
-            files = F.explode(F.from_json(F.lit(str(list(new))), "array<bigint>")).alias("file")
-            ledger = spark.range(1, numPartitions=1).select(files, cutoff.alias("cutoff"), threshold.alias("threshold"))
-            self.indexed_files.append(ledger)
-        return current, gone
-
-
-def _values(frame: DataFrame) -> set[int]:
-    """The first column of rows that each stand for a file, of which Spark holds a listing anyway."""
-    return {row[0] for row in frame.collect()}
+        new = files.join(enough, "file", "left_anti")
+        if records := rows_in(negative_news, new):
+            dates = {"partition_time"}.intersection(records.columns)
+            entries = entity_tokens(records, "document_identifier", "tone", *dates, "file")
+            self.mentions.append(entries.withColumn("entity_hash", F.xxhash64("entity")))
+            self.indexed_files.append(new.withColumns({"cutoff": cutoff, "threshold": threshold}))

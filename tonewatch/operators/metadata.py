@@ -8,8 +8,10 @@ from tonewatch.operators.articles import filter_lookback
 from tonewatch.operators.skew import fan_out_join, salted_lookup, skew_join
 from tonewatch.rules import Rules
 from tonewatch.sources import schemas
-from tonewatch.sources.scratch import materialize
-from tonewatch.sources.tables import KeyedTable, Store
+from tonewatch.sources.arrivals import files_of, rows_in
+from tonewatch.sources.keyed import KeyedTable
+from tonewatch.sources.scratch import materialize, releasing_scratch
+from tonewatch.sources.tables import Store
 
 SIGHTING_COLUMNS = ("seen_at", "title", "lang")
 
@@ -34,6 +36,12 @@ def recent_titles(meta: DataFrame, rules: Rules) -> DataFrame:
     return current.select(F.col("url").alias("document_identifier"), "title", "lang")
 
 
+def dated_titles(current: DataFrame, rules: Rules) -> DataFrame:
+    """Like ``recent_titles``, from one row per URL, and with the time of the sighting as ``title_seen_at``."""
+    names = {"url": "document_identifier", "seen_at": "title_seen_at"}
+    return filter_lookback(current, rules, "seen_at").withColumnsRenamed(names)
+
+
 def enrich_articles(articles: DataFrame, titles: DataFrame) -> DataFrame:
     """Add ``title`` and ``lang`` by URL; both are '' where they are unknown."""
     return salted_lookup(articles, titles, "document_identifier").fillna("", ["title", "lang"])
@@ -60,5 +68,21 @@ def stored_metadata(store: Store) -> KeyedTable:
 
 
 def merge_delivery(table: KeyedTable, delivery: DataFrame) -> None:
-    """Merge metadata rows into the ``stored_metadata``."""
+    """Merge metadata rows into the ``stored_metadata``, without reading it."""
     table.upsert(current_metadata(delivery))
+
+
+@releasing_scratch()
+def merge_arrivals(store: Store, meta: DataFrame) -> None:
+    """Merge what is new in a growing metadata feed, which must come straight from files, into the stored metadata.
+
+    Files that were merged before are not read. Of the others, only the sightings that beat the stored one are
+    written, so the table's change feed holds exactly the URLs whose current sighting has changed.
+    """
+    table, merged_files = stored_metadata(store), store.table("article_meta_files", "file bigint")
+    files = materialize(files_of(meta).join(merged_files.read(), "file", "left_anti"))
+    if arrived := rows_in(meta, files):
+        offered = materialize(current_metadata(arrived))
+        known = table.look_up(offered).select("url", sighting().alias("known"))
+        table.upsert(offered.join(known, "url", "left").where(F.isnull("known") | (sighting() > F.col("known"))))
+        merged_files.append(files)

@@ -33,13 +33,13 @@ def match_patterns(articles: DataFrame, vendors: DataFrame) -> DataFrame:
     aliases = row_aliases(vendors)
     is_pattern = F.col("alias").rlike("[%_;]")
     names, patterns = (aliases.where(kind).select("alias").distinct() for kind in (~is_pattern, is_pattern))
-    lists = articles.select(entity_list_id().alias("list_id"), entity_text().alias("text"))
+    lists = materialize(articles.select(entity_list_id().alias("list_id"), entity_text().alias("text")).distinct())
     entries = lists.select("list_id", F.explode(F.split("text", ";")).alias("entry"))
 
     found = skew_join(entries.withColumnRenamed("entry", "alias"), names, "alias", "left_semi")
     options = materialize(_anchor_options(patterns))
     if not options.isEmpty():
-        found = found.unionByName(_pattern_matches(lists.distinct(), entries, options))
+        found = found.unionByName(_pattern_matches(lists, entries, options))
     by_vendor = fan_out_join(found, aliases, "alias").groupBy("watch_id", "list_id")
     matches = materialize(by_vendor.agg(F.bool_and(is_pattern).alias("pattern_only")))
     return skew_join(with_records(matches, articles), vendors, "watch_id")

@@ -5,93 +5,118 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonewatch.functions.articles import utc_day
-from tonewatch.operators.feed import DayMark, NegativeWindow, loaded_between
+from tonewatch.functions.articles import load_month
+from tonewatch.operators.articles import loaded_between
+from tonewatch.operators.changes import counts_side_by_side
+from tonewatch.operators.feed import DayMark, NegativeWindow
 from tonewatch.operators.matching import match_mentions
-from tonewatch.operators.metadata import enrich_articles
+from tonewatch.operators.metadata import dated_titles, enrich_articles
 from tonewatch.operators.screening import pending_vendors
+from tonewatch.operators.skew import skew_join
 from tonewatch.rules import Rules
 from tonewatch.sources import schemas
-from tonewatch.sources.scratch import materialize, staged
+from tonewatch.sources.keyed import KeyedTable
+from tonewatch.sources.scratch import materialize
 from tonewatch.sources.tables import Store
+from tonewatch.sources.versioned import Layout
+
+ROLLING_NEWS = f"partition_time timestamp, {schemas.NEWS}, title_seen_at timestamp, load_month date"
+
+
+def _by_month(news: DataFrame) -> DataFrame:
+    return news.withColumn("load_month", load_month()).hint("rebalance", "load_month")
 
 
 class RollingNews:
     """One row per vendor row and negative record that names it, partitioned by load month.
 
+    The table notes the day that it has reached and the version of the metadata that its titles are from, and each
+    row when its title was seen. So an advance looks up and writes only the rows that are new, whose URL has been seen
+    again, or whose title has become too old.
+
     A log holds the vendor rows whose news is complete, as they read when they were screened. News without an entry
     is left over from a row that has changed or from a run that stopped, and is discarded.
     """
 
     def __init__(self, store: Store):
-        schema = f"partition_time timestamp, {schemas.NEWS}, load_month date"
-        self.table = store.table("rolling_news", schema, partition_by="load_month")
+        self.table = store.table("rolling_news", ROLLING_NEWS, "load_month", Layout(_by_month))
         self.log = store.table("rolling_news_vendors", schemas.VENDOR_BATCH)
-        self.reached = DayMark(store, "rolling_news")
+        self.reached = DayMark(self.table)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("load_month")
-
-    def build(self, vendors: DataFrame, window: NegativeWindow, titles: DataFrame, day: date) -> None:
-        self.table.replace(_screened(vendors, window.records.read(), titles).hint("rebalance", "load_month"))
+        return self.table.read().drop("title_seen_at", "load_month")
+
+    def build(self, vendors: DataFrame, window: NegativeWindow, metadata: KeyedTable, rules: Rules) -> None:
+        """Screen the whole window. The news has then reached the as-of day, or the window's if that is earlier."""
+        with self.table.edit() as edit:
+            edit.properties["metadata_version"] = metadata.version()
+            edit.clear()
+            titles = dated_titles(metadata.read(), rules)
+            edit.add(enrich_articles(match_mentions(window.records.read(), vendors), titles))
+            self.reached.set(edit, min(window.reached.get(), rules.as_of))
         self.log.replace(vendors)
-        self.reached.set(day)
 
-    def advance(self, vendors: DataFrame, window: NegativeWindow, titles: DataFrame, rules: Rules) -> DataFrame:
+    def advance(self, vendors: DataFrame, window: NegativeWindow, metadata: KeyedTable, rules: Rules) -> DataFrame:
         """Make the news that of ``vendors`` on the as-of day, which the window must have reached.
 
-        Only vendor rows that are new or have changed are screened against the whole window. Returns, per unchanged
-        ``watch_id`` with earlier news, what became of it.
+        Only vendor rows that are new or have changed are screened against the whole window; they start without news.
+        Returns per ``watch_id`` its ``n_before``, ``n_expired``, ``n_added``, ``n_retitled`` and ``n_after``, each
+        counted from its own rows. A day that is loaded again adds only what it has more.
         """
         self._keep_only(vendors.select(*self.log.schema.names))
-        movement = self._roll(self.log.read(), window, titles, rules)
-        with staged(pending_vendors(vendors, self.log.read())) as pending:
-            if not pending.isEmpty():
-                self.table.append(_screened(pending, window.records.read(), titles).hint("rebalance", "load_month"))
-                self.log.append(pending)
-        return movement
+        before = self.table.read()
+        moved = dict.fromkeys(("n_expired", "n_reloaded", "n_arrived", "n_retitled", "n_backfilled"), before.limit(0))
+        if since := self.reached.due_since(rules.as_of):
+            moved |= self._roll(window, metadata, rules, max(since, rules.cutoff.date()))
+
+        pending = materialize(pending_vendors(vendors, self.log.read()))
+        if not pending.isEmpty():
+            moved["n_backfilled"] = matches = materialize(match_mentions(window.records.read(), pending))
+            self.table.append(enrich_articles(matches, _titles_of(matches, metadata, rules)))
+            self.log.append(pending)
+
+        counts = counts_side_by_side("watch_id", n_before=before, n_after=self.table.read(), **moved)
+        n_added = (F.col("n_arrived") - F.col("n_reloaded") + F.col("n_backfilled")).alias("n_added")
+        return counts.select("watch_id", "n_before", "n_expired", n_added, "n_retitled", "n_after")
 
     def _keep_only(self, vendors: DataFrame) -> None:
-        if not self.log.read().subtract(vendors).isEmpty():
-            with staged(self.log.read().intersect(vendors)) as unchanged:
-                self.log.replace(unchanged)
-        with staged(pending_vendors(self.table.read().select("watch_id").distinct(), self.log.read())) as unlogged:
-            self.table.delete_matching(unlogged)
+        self.log.delete_matching(self.log.read().subtract(vendors).select("watch_id"))
+        self.table.delete_matching(pending_vendors(self.table.read().select("watch_id").distinct(), self.log.read()))
 
-    def _roll(self, vendors: DataFrame, window: NegativeWindow, titles: DataFrame, rules: Rules) -> DataFrame:
-        """Expire old rows, screen the days since the last advance, and bring titles up to date.
+    def _roll(self, window: NegativeWindow, metadata: KeyedTable, rules: Rules, since: date) -> dict[str, DataFrame]:
+        """Expire old rows, screen the days from ``since`` on, and renew titles, all in one commit.
 
-        Only months that change are rewritten. Rows of those last days are replaced rather than added to, so a run
-        that stopped can be repeated.
+        Returns the rows concerned, by what is counted of them.
         """
-        since, stored = self.reached.due_since(rules.as_of), self.table.read()
-        if since is None:
-            return _movement(stored.withColumn("fate", F.lit("kept")))
-        fate = (
-            F.when(loaded_between(None, rules.cutoff.date()), "expired")
-            .when(F.struct("title", "lang") != F.col("as_stored"), "retitled")
-            .otherwise("kept")
-        )
-        untitled = stored.withColumn("as_stored", F.struct("title", "lang")).drop("title", "lang")
-        judged = enrich_articles(untitled, titles).withColumn("fate", fate)
-        is_open = loaded_between(since, None)
-        added = _screened(vendors, window.records.read(start=max(since, rules.cutoff.date())), titles)
-
-        with staged(judged) as judged, staged(added) as added:
-            changing = judged.where(is_open | (F.col("fate") != "kept")).unionByName(added, allowMissingColumns=True)
-            months = self.table.partitions_of(changing)
-            staying = judged.where(F.col("load_month").isin(months) & ~is_open & (F.col("fate") != "expired"))
-            rows = staying.select(*added.columns).union(added)
-            self.table.refill(months, rows.hint("rebalance", "load_month"))
-            self.reached.set(rules.as_of)
-            return _movement(judged)
-
-
-def _screened(vendors: DataFrame, records: DataFrame, titles: DataFrame) -> DataFrame:
-    news = enrich_articles(match_mentions(records, vendors), titles)
-    return news.withColumn("load_month", F.trunc(utc_day("partition_time"), "month"))
-
-
-def _movement(judged: DataFrame) -> DataFrame:
-    counts = (F.count_if(F.col("fate") == fate).alias(f"n_{fate}") for fate in ("expired", "retitled"))
-    return materialize(judged.groupBy("watch_id").agg(F.count("*").alias("n_before"), *counts))
+        cutoff, months = rules.cutoff.date(), list(map(date.fromisoformat, self.table.partitions()))
+        oldest = self.table.read_partitions(month for month in months if month < cutoff)
+        newest = self.table.read_partitions(month for month in months if month >= since.replace(day=1))
+        expired, reloaded = oldest.where(loaded_between(None, cutoff)), newest.where(loaded_between(since, None))
+
+        with self.table.edit() as edit:
+            edit.properties["metadata_version"] = metadata.version()
+            doubtful = materialize(self._with_doubtful_titles(metadata, rules).where(loaded_between(cutoff, since)))
+            arrived = materialize(match_mentions(window.records.read(start=since), self.log.read()))
+            untitled = doubtful.select(*arrived.columns, F.struct("title", "lang").alias("as_stored"))
+            untitled = untitled.unionByName(arrived, allowMissingColumns=True)
+            titled = materialize(enrich_articles(untitled, _titles_of(untitled, metadata, rules)))
+
+            edit.drop_partitions(month for month in months if month < cutoff.replace(day=1))
+            in_kept_months = expired.where(F.col("load_month") == cutoff.replace(day=1))
+            edit.delete_matching(in_kept_months.union(reloaded).select("partition_time"))
+            edit.delete_matching(doubtful.select("document_identifier"))
+            edit.add(titled)
+            self.reached.set(edit, rules.as_of)
+        retitled = titled.where(F.struct("title", "lang") != F.col("as_stored"))
+        return {"n_expired": expired, "n_reloaded": reloaded, "n_arrived": arrived, "n_retitled": retitled}
+
+    def _with_doubtful_titles(self, metadata: KeyedTable, rules: Rules) -> DataFrame:
+        """The rows whose title is no longer recent, or whose URL is in the change feed of the metadata."""
+        stored, has_lapsed = self.table.read(), F.col("title_seen_at") < F.lit(rules.cutoff)
+        changed = metadata.changed_keys(since=self.table.properties()["metadata_version"]).toDF("document_identifier")
+        seen_again = skew_join(stored.where(~has_lapsed.eqNullSafe(True)), changed, "document_identifier", "left_semi")
+        return stored.where(has_lapsed).union(seen_again)
+
+
+def _titles_of(rows: DataFrame, metadata: KeyedTable, rules: Rules) -> DataFrame:
+    return materialize(dated_titles(metadata.look_up(rows.select(F.col("document_identifier").alias("url"))), rules))

@@ -6,12 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tonewatch.operators.dismissals import Dismissals
 from tonewatch.operators.matching import match_mentions
 from tonewatch.operators.metadata import enrich_articles
 from tonewatch.operators.numbering import require_unique_ids
 from tonewatch.operators.skew import skew_join
 from tonewatch.sources import schemas
-from tonewatch.sources.scratch import staged
 from tonewatch.sources.tables import Store
 
 log = logging.getLogger(__name__)
@@ -80,7 +80,7 @@ def news_difference(before: DataFrame, after: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Wave:
-    """Vendor rows that are screened in one pass over the news. ``label`` names their partition."""
+    """Vendor rows that are screened in one pass over the news. ``label`` is stored with their rows."""
 
     label: int
     vendors: DataFrame
@@ -94,15 +94,18 @@ class Screening:
 
     The two tables cannot be written in one transaction, so the log decides: a vendor's news is stored
     first and counts only once the vendor is logged. News without a log entry is left over from a stopped
-    run, or belongs to a reopened vendor, and is discarded before that vendor is screened again.
+    run, or belongs to a reopened vendor. It is deleted in the commit that stores the next wave, by tombstones,
+    so screening a vendor again writes only that vendor's rows.
     """
 
     def __init__(self, store: Store):
-        self.news = store.table("news", f"{schemas.NEWS}, wave bigint", partition_by="wave")
-        self.log = store.table("screened_log", f"{schemas.SCREENED_LOG}, wave bigint", partition_by="wave")
+        self.store = store
+        self.news = store.table("news", f"{schemas.NEWS}, wave bigint")
+        self.log = store.table("screened_log", f"{schemas.SCREENED_LOG}, wave bigint")
 
     def read_news(self) -> DataFrame:
-        return self.news.read().drop("wave")
+        """The stored news, without the hits that reviewers have dismissed."""
+        return Dismissals(self.store).undismissed(self.news.read().drop("wave"))
 
     def holdings(self, vendors: DataFrame) -> DataFrame:
         """Add to each vendor row how often it is logged and a summary of its stored news."""
@@ -130,8 +133,13 @@ class Screening:
         """Make these rows pending again."""
         self.log.delete_matching(vendors.select("watch_id"))
 
-    def store_wave(self, wave: Wave, negative_news: DataFrame, titles: DataFrame) -> None:
-        self.news.append(wave.mark(screen(wave.vendors, negative_news, titles)))
+    def store_wave(
+        self, wave: Wave, negative_news: DataFrame, titles: DataFrame, discard_unlogged: bool = False
+    ) -> None:
+        with self.news.edit() as edit:
+            if discard_unlogged:
+                edit.delete_matching(pending_vendors(self.news.read().select("watch_id").distinct(), self.log.read()))
+            edit.add(wave.mark(screen(wave.vendors, negative_news, titles)))
 
     def log_wave(self, wave: Wave) -> None:
         self.log.append(wave.mark(wave.vendors))
@@ -146,11 +154,13 @@ class Screening:
         return Wave(first, pending.where(F.col("batch_no") < first + batches) if batches else pending)
 
     def refresh(self, vendors: DataFrame, negative_news: DataFrame, titles: DataFrame) -> None:
-        """Screen every row from scratch in one wave."""
+        """Screen every row from scratch in one wave. The tables are emptied only once the new news is written."""
         require_unique_ids(vendors, "watch_id")
-        self.reset()
         wave = Wave(0, vendors)
-        self.store_wave(wave, negative_news, titles)
+        with self.news.edit() as edit:
+            edit.clear()
+            edit.add(wave.mark(screen(vendors, negative_news, titles)))
+            self.log.truncate()
         self.log_wave(wave)
 
     def resume(
@@ -160,14 +170,7 @@ class Screening:
         require_unique_ids(vendors, "watch_id")
         waves = 0
         while wave := self.next_wave(vendors, batches):
-            if waves == 0:
-                self._discard_unlogged_news()
-            self.store_wave(wave, negative_news, titles)
+            self.store_wave(wave, negative_news, titles, discard_unlogged=waves == 0)
             self.log_wave(wave)
             waves += 1
         return waves
-
-    def _discard_unlogged_news(self) -> None:
-        if self.news.exists():
-            with staged(pending_vendors(self.news.read().select("watch_id").distinct(), self.log.read())) as unlogged:
-                self.news.delete_matching(unlogged)

@@ -26,7 +26,7 @@ def fits_broadcast(frame: DataFrame, row_bytes: Column) -> bool:
 
 
 def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left or left semi equi-join in which Spark can split the partition of a hot key.
+    """An inner, left, semi or anti equi-join in which Spark can split the partition of a hot key.
 
     Adaptive execution broadcasts a side that turns out small, and otherwise splits skewed partitions. But
     it splits only a join whose inputs come straight from shuffles and whose partitioning nothing later

@@ -1,24 +1,18 @@
 """English forms of vendor names, from a cache and from the recorded replies of a translation service."""
 
-import logging
-from collections.abc import Callable, Sequence
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonewatch.operators.numbering import assign_batches
 from tonewatch.operators.skew import skew_join
+from tonewatch.operators.translator_calls import Retries, Translator, call_translator
 from tonewatch.sources import schemas
-from tonewatch.sources.scratch import materialize
-from tonewatch.sources.tables import Table
+from tonewatch.sources.tables import Store
+from tonewatch.sources.versioned import Table
 
 # The most names that a translation service is given at a time.
 REQUEST_LIMIT = 2_500
 
-# Takes names and returns (detected language, English text) for each; either may be None.
-Translator = Callable[[list[str]], Sequence[tuple[str | None, str | None]]]
-
 
 def language_code(detected: Column) -> Column:
     """A detector's language code as translators expect it: Hebrew is 'iw'."""
@@ -110,23 +104,36 @@ def request_batches(names: DataFrame, cache: DataFrame, size: int = REQUEST_LIMI
     return assign_batches(missing, ["name_clean"], size)
 
 
-def call_translator(batches: DataFrame, translator: Translator, after_reply_id: int = 0) -> DataFrame:
-    """Send each request batch to ``translator`` on an executor and return rows for ``translator_replies``.
+class TranslationCache:
+    """The stored cache: one row per name, with its ``origin`` and the number of the run that it was ``cached_in``.
 
-    A call that raises is recorded as a failure for all its names. The replies are stored before they are
-    returned, so using them twice does not call the service twice.
+    It starts as a copy of an earlier cache, whose rows have the origin 'cache' and the run 0.
     """
 
-    def ask(batch: pd.DataFrame) -> pd.DataFrame:
-        try:
-            answers = list(translator(batch["source_text"].tolist()))
-        except Exception:
-            logging.getLogger("tonewatch").exception("a request for %d translations failed", len(batch))
-            answers = [(None, None)] * len(batch)
-        languages, texts = zip(*answers)
-        return batch.drop(columns="batch_no").assign(detected_lang=languages, reply_text=texts)
-
-    width = batches.agg(F.max("batch_position")).scalar()
-    reply_id = after_reply_id + (F.col("batch_no") - 1) * width + F.col("batch_position")
-    requests = batches.select("batch_no", reply_id.alias("reply_id"), F.col("name_clean").alias("source_text"))
-    return materialize(requests.groupBy("batch_no").applyInPandas(ask, schemas.TRANSLATOR_REPLIES))
+    def __init__(self, store: Store, earlier: DataFrame):
+        self.store = store
+        self.table = store.table("translation_cache", f"{schemas.TRANSLATION_CACHE}, origin string, cached_in int")
+        if not self.table.exists():
+            self.table.replace(settled_cache(earlier).withColumns({"origin": F.lit("cache"), "cached_in": F.lit(0)}))
+
+    def request_missing(
+        self,
+        names: DataFrame,
+        translator: Translator,
+        size: int = REQUEST_LIMIT,
+        retries: Retries = Retries(),
+        hints: DataFrame | None = None,
+    ) -> DataFrame:
+        """One run: ask for the values of ``name_clean`` that the cache lacks, and cache what is no failure.
+
+        Returns the names that failed, each with its ``error``; the next run asks for them again. They are also kept
+        as the report ``failed_translations_<run>``. The other arguments are those of ``call_translator``.
+        """
+        cached = self.table.read()
+        replies = call_translator(request_batches(names, cached, size), translator, retries=retries, hints=hints)
+        usable = known_translations(cached.limit(0), replies)
+        with self.table.edit() as edit:
+            run = edit.properties["runs"] = edit.properties.get("runs", 0) + 1
+            edit.add(usable.withColumn("cached_in", F.lit(run)))
+        asked = replies.select(F.col("source_text").alias("name_clean"), "error").fillna("the reply was empty", "error")
+        return self.store.report(f"failed_translations_{run}", asked.join(usable, "name_clean", "left_anti"))

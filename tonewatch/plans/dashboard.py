@@ -54,9 +54,10 @@ def vendor_list_to_risk_report(
     aliases = add_aliases(build_aliases(prepared.withColumnRenamed("vendor_no", "watch_id")), data.extra_aliases)
     vendors = store.save("vendor_aliases", aliases)
 
-    negative_news = store.save("negative_news", data.negative_news.select(*schemas.columns_of(schemas.NEGATIVE_NEWS)))
+    negative_news = store.table("negative_news", schemas.NEGATIVE_NEWS)
+    negative_news.replace(data.negative_news)
     screening = Screening(store)
-    screening.refresh(vendors, negative_news, data.titles)
+    screening.refresh(vendors, negative_news.read(), data.titles)
     news = screening.read_news()
     dashboard.export_report(news, store)
     return store.save("vendor_risk", risk.vendor_risk_with_evidence(risk.hits_of_news(news), vendors))

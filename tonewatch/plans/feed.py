@@ -8,22 +8,21 @@ from pyspark.sql import functions as F
 
 from tonewatch.functions.articles import utc_day
 from tonewatch.operators import entities
-from tonewatch.operators.feed import LandedFeed, NegativeWindow, loaded_between
-from tonewatch.operators.metadata import merge_delivery, stored_metadata
+from tonewatch.operators.feed import LandedFeed, NegativeWindow, store_negative_news
+from tonewatch.operators.metadata import merge_arrivals, merge_delivery, stored_metadata
 from tonewatch.operators.sketches import tone_quantiles
-from tonewatch.plans.shared import JobData
+from tonewatch.plans.shared import JobData, Stored
 from tonewatch.rules import Rules
-from tonewatch.sources import schemas
-from tonewatch.sources.scratch import materialize, releasing_scratch
+from tonewatch.sources.scratch import releasing_scratch
 from tonewatch.sources.tables import Store
 
 
 def build_negative_news(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = Rules()
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = Rules(), stored: Stored = Stored()
 ) -> DataFrame:
     """Cut the feed down to its recent negative records and store them clustered by their entities."""
-    negative = JobData(spark, data_dir, rules).negative_news.select(*schemas.columns_of(schemas.NEGATIVE_NEWS))
-    return Store(spark, out_dir).save_clustered("negative_news", negative, by=("persons", "organizations"))
+    data = JobData(spark, data_dir, rules, replace(stored, negative_table=None))
+    return store_negative_news(data.negative_news, Store(spark, out_dir))
 
 
 def ingest_article_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -46,35 +45,23 @@ def ingest_feed_day(spark: SparkSession, data_dir: str, out_dir: str, day: date)
     return landed.daily_counts(start=day)
 
 
-@releasing_scratch()
 def roll_negative_news_window(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     rules: Rules = Rules(),
     since: date = date(2025, 1, 15),
+    stored: Stored = Stored(),
 ) -> DataFrame:
     """Advance the stored negative news to the as-of day: expire old records and add new ones.
 
     The table remembers the day that it has reached. If it is missing, it is first built as it stood on the day
     ``since``. Returns what this run changed in each load month.
     """
-    feed, store = JobData(spark, data_dir).news_articles, Store(spark, out_dir)
+    feed, store = JobData(spark, data_dir, stored=stored).news_articles, Store(spark, out_dir)
     window = NegativeWindow(store)
     window.build(feed, replace(rules, as_of=min(since, rules.as_of)))
-
-    def monthly(total: str) -> DataFrame:
-        months = window.records.read().groupBy(F.trunc(utc_day("partition_time"), "month").alias("load_month"))
-        is_old = loaded_between(None, rules.cutoff.date())
-        return months.agg(F.count("*").alias(total), F.count_if(is_old).alias(f"{total}_old"))
-
-    before = materialize(monthly("n_before"))
-    window.advance(feed, rules)
-    n_expired = F.col("n_before_old") - F.col("n_after_old")
-    n_added = F.col("n_after") - F.col("n_before") + n_expired
-    movement = before.join(monthly("n_after"), "load_month", "full").fillna(0)
-    figures = "n_before", n_expired.alias("n_expired"), n_added.alias("n_added"), "n_after"
-    return store.report("window_movement", movement.select("load_month", *figures))
+    return store.report("window_movement", window.advance_counting(feed, rules))
 
 
 def merge_article_meta(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -84,6 +71,19 @@ def merge_article_meta(spark: SparkSession, data_dir: str, out_dir: str | None =
     return table.read()
 
 
+@releasing_scratch()
+def changed_article_meta(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge what has arrived in the metadata feed since the last run, and list the URLs whose sighting that changed.
+
+    Files that were merged before are not read again, and a run without news writes nothing to the table.
+    """
+    store = Store(spark, out_dir)
+    table = stored_metadata(store)
+    version = table.version()
+    merge_arrivals(store, JobData(spark, data_dir).article_meta)
+    return store.report("changed_article_meta", table.look_up(table.changed_keys(since=version)))
+
+
 def build_entity_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Index all records by the persons and organizations they name, and summarise each entity."""
     entries = entities.index_entries(JobData(spark, data_dir).toned_articles)

@@ -1,11 +1,14 @@
 """Jobs that screen the watchlist against the negative news and keep the news table."""
 
 import math
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonewatch.operators.aliases import escape_aliases
+from tonewatch.operators.aliases import escape_aliases, row_aliases
+from tonewatch.operators.feed import LandedFeed
+from tonewatch.operators.mention_index import MentionIndex
 from tonewatch.operators.metadata import enrich_per_sighting
 from tonewatch.operators.numbering import assign_batches, require_unique_ids
 from tonewatch.operators.patterns import match_patterns
@@ -18,6 +21,7 @@ from tonewatch.operators.screening import (
     next_batch,
     progress,
 )
+from tonewatch.plans.feed import build_negative_news
 from tonewatch.plans.shared import JobData, Stored
 from tonewatch.plans.watchlist import mark_changed, watchlist_changes
 from tonewatch.rules import Rules
@@ -40,6 +44,20 @@ def screen_vendors(
     return screening.read_news().drop("watch_id")
 
 
+def refresh_from_landed_feed(
+    spark: SparkSession, data_dir: str, out_dir: str, rules: Rules = Rules(), stored: Stored = Stored()
+) -> DataFrame:
+    """Replace the negative news from the feed as landed by day, and then the news from that.
+
+    The landed feed is ``feed_table``, or else the one in the output folder. No day before the cutoff is read. Each old
+    table is read until its replacement is complete, so after a failure the job is simply run again.
+    """
+    store = Store(spark, out_dir)
+    landed = stored.feed_table or LandedFeed(store).articles.table.path
+    build_negative_news(spark, data_dir, out_dir, rules, Stored(feed_table=landed))
+    return screen_vendors(spark, data_dir, out_dir, rules, replace(stored, negative_table=store.path("negative_news")))
+
+
 @releasing_scratch()
 def screen_vendors_literal(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = Rules(), stored: Stored = Stored()
@@ -58,7 +76,7 @@ def screen_vendors_literal(
     articles = data.negative_news.where(F.col("persons").isNotNull() & F.col("organizations").isNotNull())
     matches = match_patterns(articles, escape_aliases(wave.vendors))
     screening.news.append(wave.mark(matches.withColumn("vendor_names", F.sort_array("escaped_names"))))
-    screening.news.rewrite(enrich_per_sighting(screening.news.read().drop("title", "lang"), data.article_meta, rules))
+    screening.news.replace(enrich_per_sighting(screening.news.read().drop("title", "lang"), data.article_meta, rules))
     screening.log_wave(wave)
     return screening.read_news().drop("watch_id")
 
@@ -145,3 +163,23 @@ def next_vendor_batch(
     data = JobData(spark, data_dir, stored=stored)
     batch = next_batch(data.watchlist, data.screened_log, size)
     return Store(spark, out_dir).save("vendor_batch", data.with_aliases(batch))
+
+
+@releasing_scratch()
+def look_up_vendor_batch(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    rules: Rules = Rules(),
+    size: int = BATCH_SIZE,
+    stored: Stored = Stored(),
+) -> DataFrame:
+    """List the negative articles of the next unscreened vendors from an index, without a pass over the news.
+
+    The index is built by the first run and afterwards takes in only new files. Returns one row per vendor row and
+    URL, with the lowest tone. Nothing is logged.
+    """
+    data, store = JobData(spark, data_dir, rules, stored), Store(spark, out_dir)
+    batch = next_vendor_batch(spark, data_dir, store.folder, size, stored)
+    hits = MentionIndex(store, rules).look_up(row_aliases(batch, "vendor_id"), data.negative_news)
+    return store.report("batch_hits", hits)

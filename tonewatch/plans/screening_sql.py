@@ -45,3 +45,10 @@ NEXT_BATCH = f"""{WITH_VIEWS}
 SELECT watch_id, vendor_id, sid, vendor_names FROM vendors ANTI JOIN screened_log USING (watch_id)
 ORDER BY watch_id LIMIT 100
 """
+
+NEXT_BATCH_HITS = f"""{WITH_VIEWS},
+batch AS (SELECT watch_id FROM watchlist ANTI JOIN screened_log USING (watch_id) ORDER BY watch_id LIMIT 100)
+SELECT watch_id, vendor_id, document_identifier, min(tone) AS tone
+FROM batch JOIN matches USING (watch_id) JOIN negative USING (record_no)
+GROUP BY ALL
+"""

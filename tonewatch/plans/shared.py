@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from tonewatch.operators.aliases import add_aliases, build_aliases
 from tonewatch.operators.articles import filter_lookback, filter_negative_tone, negative_records, parse_tone
 from tonewatch.operators.corrections import refused_corrections, settle_corrections
+from tonewatch.operators.dismissals import Dismissals
 from tonewatch.operators.matching import vendor_hits
 from tonewatch.operators.metadata import recent_titles
 from tonewatch.operators.names import clean_names
@@ -15,7 +16,8 @@ from tonewatch.operators.risk import hits_of_news
 from tonewatch.operators.screening import screen
 from tonewatch.operators.translation import known_translations
 from tonewatch.rules import Rules
-from tonewatch.sources.catalog import read_table, read_watchlist
+from tonewatch.sources.catalog import is_folder, read_table, read_watchlist
+from tonewatch.sources.folders import absolute
 from tonewatch.sources.inputs import Inputs
 from tonewatch.sources.tables import Store
 
@@ -24,14 +26,16 @@ from tonewatch.sources.tables import Store
 class Stored:
     """Tables that earlier jobs have stored, to work from in place of the inputs. Each is a folder or a catalog name.
 
-    ``vendor_table`` stands for the watchlist, ``negative_table`` for filtering the feed, ``meta_table`` for the
-    metadata feed, and ``news_table`` for screening itself. ``extra_aliases`` adds the hand-entered names to the search.
+    ``vendor_table`` stands for the watchlist, ``feed_table`` for the article feed (such as the one landed by day),
+    ``negative_table`` for filtering that, ``meta_table`` for the metadata feed, and ``news_table`` for screening
+    itself. ``extra_aliases`` adds the hand-entered names to the search.
     """
 
     vendor_table: str | None = None
     negative_table: str | None = None
     meta_table: str | None = None
     news_table: str | None = None
+    feed_table: str | None = None
     extra_aliases: bool = False
 
 
@@ -47,6 +51,12 @@ class JobData(Inputs):
         table = self.stored.vendor_table
         return read_watchlist(self.spark, table) if table else super().watchlist
 
+    @property
+    def news_articles(self) -> DataFrame:
+        """The article feed as it is now. A landed one also has ``load_day``, by which the filters skip days."""
+        table = self.stored.feed_table
+        return read_table(self.spark, table) if table else super().news_articles
+
     @cached_property
     def toned_articles(self) -> DataFrame:
         """Every article record, with ``tone``."""
@@ -60,7 +70,7 @@ class JobData(Inputs):
     def read_negative_news(self) -> DataFrame:
         """The recent negative records in the files that are there now."""
         if not self.stored.negative_table:
-            return negative_records(self.news_articles, self.rules)
+            return negative_records(self.news_articles, self.rules).drop("load_day")
         records = filter_negative_tone(read_table(self.spark, self.stored.negative_table), self.rules)
         return filter_lookback(records, self.rules) if "partition_time" in records.columns else records
 
@@ -81,9 +91,17 @@ class JobData(Inputs):
 
     @cached_property
     def news(self) -> DataFrame:
-        """One row per vendor row and recent negative record that names it, with title and language."""
+        """One row per vendor row and recent negative record that names it, with title and language.
+
+        Stored news is without the hits that the verdicts in the same output folder dismiss.
+        """
         table = self.stored.news_table
-        return read_table(self.spark, table) if table else screen(self.vendors, self.negative_news, self.titles)
+        if not table:
+            return screen(self.vendors, self.negative_news, self.titles)
+        news = read_table(self.spark, table)
+        if not is_folder(self.spark, table):
+            return news
+        return Dismissals(Store(self.spark, absolute(self.spark, table).rpartition("/")[0])).undismissed(news)
 
     @cached_property
     def hits(self) -> DataFrame:

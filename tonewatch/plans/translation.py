@@ -1,5 +1,7 @@
 """Jobs that give vendor names an English form and look after the translation cache."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,11 +11,13 @@ from tonewatch.operators import translation
 from tonewatch.operators.language import NAME_DETECTOR
 from tonewatch.operators.lexicon import learn_lexicon, translate_by_word
 from tonewatch.operators.names import DERIVED_COLUMNS, drop_blank_names, name_variants
+from tonewatch.operators.translator_calls import Retries, Translator
 from tonewatch.plans.shared import JobData
-from tonewatch.sources import schemas
 from tonewatch.sources.scratch import materialize, releasing_scratch
 from tonewatch.sources.tables import Store
 
+log = logging.getLogger(__name__)
+
 
 def _distinct_names(data: JobData) -> DataFrame:
     return drop_blank_names(data.clean_rows).select("name_clean").distinct()
@@ -31,11 +35,32 @@ def update_translation_cache(spark: SparkSession, data_dir: str, out_dir: str |
     Returns the stored cache; ``is_new`` marks the names that the input cache lacks.
     """
     data = JobData(spark, data_dir)
-    cache = Store(spark, out_dir).table("translation_cache", f"{schemas.TRANSLATION_CACHE}, origin string")
-    if cache.read().isEmpty():
-        cache.replace(translation.settled_cache(data.translation_cache).withColumn("origin", F.lit("cache")))
+    cache = translation.TranslationCache(Store(spark, out_dir), data.translation_cache).table
     translation.update_translations(cache, data.translator_replies)
-    return cache.read().withColumn("is_new", F.col("origin") != "cache").drop("origin")
+    return cache.read().withColumn("is_new", F.col("origin") != "cache").drop("origin", "cached_in")
+
+
+@releasing_scratch()
+def request_missing_translations(
+    spark: SparkSession,
+    data_dir: str,
+    translator: Translator,
+    out_dir: str | None = None,
+    size: int = translation.REQUEST_LIMIT,
+    attempts: int = Retries.attempts,
+    pause: float = Retries.pause,
+) -> DataFrame:
+    """Ask a translator of yours for the names that the stored cache lacks, and cache its answers.
+
+    On the command line it is given as ``module:function``. A request that fails is tried again and then halved, so
+    a bad name fails alone. Failures are reported and not cached, so the next run asks only for those. Returns each
+    distinct clean name with its translation and the run that cached it.
+    """
+    data = JobData(spark, data_dir)
+    cache = translation.TranslationCache(Store(spark, out_dir), data.translation_cache)
+    if n_failed := cache.request_missing(data.clean_rows, translator, size, Retries(attempts, pause)).count():
+        log.warning("%d names could not be translated; they are listed in %s", n_failed, cache.store.path("reports"))
+    return translation.translate_names(_distinct_names(data), cache.table.read())
 
 
 @releasing_scratch()

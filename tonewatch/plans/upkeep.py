@@ -10,7 +10,7 @@ from tonewatch.operators.aliases import add_aliases, build_aliases
 from tonewatch.operators.dashboard import export_report
 from tonewatch.operators.dismissals import Dismissals
 from tonewatch.operators.feed import NegativeWindow
-from tonewatch.operators.metadata import merge_delivery, recent_titles, stored_metadata
+from tonewatch.operators.metadata import merge_arrivals, merge_delivery, stored_metadata
 from tonewatch.operators.numbering import require_unique_ids
 from tonewatch.operators.risk import hits_of_news, vendor_risk
 from tonewatch.operators.rolling_news import RollingNews
@@ -72,33 +72,24 @@ def advance_stored_screening(
     data, store = JobData(spark, data_dir, rules, stored), Store(spark, out_dir)
     require_unique_ids(data.watchlist, "watch_id")
     window, metadata, news = NegativeWindow(store), stored_metadata(store), RollingNews(store)
-    sightings = data.article_meta
     if news.reached.get() is None:
         earlier = replace(rules, as_of=min(since, rules.as_of))
-        was_seen = (F.col("seen_at") < F.lit(midnight(earlier.as_of))).eqNullSafe(True)
         window.build(data.news_articles, earlier)
-        merge_delivery(metadata, sightings.where(was_seen))
-        sightings = sightings.where(~was_seen)
-        first_day = min(window.reached.get(), earlier.as_of)
-        news.build(data.vendors, window, recent_titles(metadata.read(), earlier), first_day)
+        merge_delivery(metadata, data.article_meta.where(F.col("seen_at") < F.lit(midnight(earlier.as_of))))
+        news.build(data.vendors, window, metadata, earlier)
 
     window.advance(data.news_articles, rules)
     if news.reached.due_since(rules.as_of):
-        merge_delivery(metadata, sightings)
-    movement = news.advance(data.vendors, window, recent_titles(metadata.read(), rules), rules)
-    current, dismissals = news.read(), Dismissals(store)
+        merge_arrivals(store, data.article_meta)
+    movement, dismissals = news.advance(data.vendors, window, metadata, rules), Dismissals(store)
     if with_reviews:
         dismissals.record(data.mention_reviews)
-    reported = dismissals.undismissed(current)
+    reported = dismissals.undismissed(news.read())
     export_report(reported, store)
     scores = _store_risk(reported, data.vendors, store).select("vendor_id", "risk_score")
 
-    after = current.groupBy("watch_id").agg(F.count("*").alias("n_after"))
-    rows = data.watchlist.join(movement, "watch_id", "left").join(after, "watch_id", "left").fillna(0)
-    n_added = (F.col("n_after") - F.col("n_before") + F.col("n_expired")).alias("n_added")
-    figures = "n_before", "n_expired", n_added, "n_retitled", "n_after", "risk_score"
-    scored = skew_join(rows, scores, "vendor_id", "left")
-    return store.report("news_movement", scored.select("watch_id", "vendor_id", *figures))
+    rows = data.watchlist.select("watch_id", "vendor_id").join(movement, "watch_id", "left").fillna(0)
+    return store.report("news_movement", skew_join(rows, scores, "vendor_id", "left"))
 
 
 @releasing_scratch()
@@ -107,7 +98,8 @@ def apply_mention_reviews(
 ) -> DataFrame:
     """Set aside the stored news that was found to be about a namesake, restore what was cleared, and score the rest.
 
-    Run it after every screening and whenever ``mention_reviews`` has new opinions. Returns each vendor's standing.
+    Run it whenever ``mention_reviews`` has new opinions. Only the verdicts are written; they are applied when the
+    news is read, so they also hold after later screenings. Returns each vendor's standing.
     """
     data = JobData(spark, data_dir, rules, stored)
     return settle_mentions(data.mention_reviews, data.vendors, Store(spark, out_dir))
@@ -115,12 +107,12 @@ def apply_mention_reviews(
 
 def settle_mentions(opinions: DataFrame, vendors: DataFrame, store: Store) -> DataFrame:
     """Apply one delivery of opinions to the store's news and risk table."""
-    dismissals = Dismissals(store)
-    if not dismissals.news.exists():
-        raise FileNotFoundError(f"there is no news at {dismissals.news.path}; screen the vendors first")
-    dismissals.apply(opinions)
-    _store_risk(dismissals.news.read(), vendors, store)
-    return dismissals.summary()
+    screening, dismissals = Screening(store), Dismissals(store)
+    if not screening.news.exists():
+        raise FileNotFoundError(f"there is no news at {screening.news.path}; screen the vendors first")
+    dismissals.record(opinions)
+    _store_risk(screening.read_news(), vendors, store)
+    return dismissals.summary(screening.news.read())
 
 
 def _store_risk(news: DataFrame, vendors: DataFrame, store: Store) -> DataFrame:

@@ -10,8 +10,9 @@ from tonewatch.operators.numbering import assign_ids, require_unique_ids
 from tonewatch.operators.screening import Screening
 from tonewatch.plans.shared import JobData
 from tonewatch.sources import schemas
+from tonewatch.sources.keyed import KeyedTable
 from tonewatch.sources.scratch import releasing_scratch, staged
-from tonewatch.sources.tables import KeyedTable, Store
+from tonewatch.sources.tables import Store
 
 
 def build_vendor_aliases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Creating a session, and reading the session settings that the operators honour."""
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -48,10 +50,28 @@ def broadcast_limit(spark: SparkSession) -> int:
     return _broadcast_threshold(spark) * _COMPRESSION_RATIO
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """Spark's estimate of the size of some rows, which goes by the files behind them."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def will_be_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark, going by the size of the files behind the rows, will broadcast them unasked."""
-    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= _broadcast_threshold(frame.sparkSession)
+    """Whether Spark will broadcast the rows unasked."""
+    return estimated_bytes(frame) <= _broadcast_threshold(frame.sparkSession)
+
+
+@contextmanager
+def temporarily(spark: SparkSession, setting: str, value: int | str) -> Iterator[None]:
+    """Change a session setting for the length of a block."""
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
 
 
 def task_count(spark: SparkSession) -> int:

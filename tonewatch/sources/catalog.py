@@ -1,14 +1,17 @@
 """Loading rows into tables of the session's catalog, where other tools can query them."""
 
 import hashlib
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewatch.sources.csv_files import read_csv
 from tonewatch.sources.folders import absolute, exists
+from tonewatch.sources.keyed import latest_versions
 from tonewatch.sources.schemas import WATCHLIST, columns_of
-from tonewatch.sources.tables import latest_versions
+from tonewatch.sources.scratch import staged
+from tonewatch.sources.versioned import Table
 
 # What each load mode does to a table that exists already, as Spark's save mode.
 LOAD_MODES = {"overwrite": "overwrite", "append": "append", "create": "ignore"}
@@ -48,7 +51,9 @@ def load_table(
     _create_namespace(spark, namespace, location)
     if path and exists(spark, path) and not spark.catalog.tableExists(name):
         spark.catalog.createTable(name, path, "parquet")
-    rows.write.saveAsTable(name, "parquet", LOAD_MODES[mode], **({"path": path} if path else {}))
+    # The catalog drops a table before it reads the replacement, so a malformed record has to fail earlier.
+    with staged(rows) if mode == "overwrite" and spark.catalog.tableExists(name) else nullcontext(rows) as checked:
+        checked.write.saveAsTable(name, "parquet", LOAD_MODES[mode], **({"path": path} if path else {}))
     return spark.table(name)
 
 
@@ -65,10 +70,16 @@ def load_vendor_csv(
     return load_table(typed, namespace, table, mode, location)
 
 
+def is_folder(spark: SparkSession, table: str) -> bool:
+    """Whether a table is given by its path rather than by its name in the catalog."""
+    return "`" not in table and ("/" in table or exists(spark, table))
+
+
 def read_table(spark: SparkSession, table: str) -> DataFrame:
-    """A Parquet folder, or else a table of the catalog, as it is now."""
-    if "`" not in table and ("/" in table or exists(spark, table)):
-        return spark.read.parquet(table)
+    """A versioned table, a plain Parquet folder or a table of the catalog, as it is now."""
+    if is_folder(spark, table):
+        versioned = Table.open(spark, table)
+        return versioned.read() if versioned else spark.read.parquet(table)
     if not table.startswith("parquet."):
         spark.catalog.refreshTable(table)
     return spark.table(table)

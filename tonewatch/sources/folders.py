@@ -1,14 +1,18 @@
 """Access to any file system that the session can reach."""
 
+import uuid
 from collections.abc import Iterator
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds a path, and the path in its terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -24,12 +28,73 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def names_in(spark: SparkSession, folder: str) -> Iterator[str]:
     """The names of what a folder holds, other than hidden files; none if it is missing."""
+    return (name for name, _ in _entries(*locate(spark, folder)))
+
+
+def sizes_in(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The number of bytes under each of the ``names_in`` a folder."""
     file_system, location = locate(spark, folder)
-    statuses = file_system.listStatus(location) if file_system.exists(location) else []
-    names = (status.getPath().getName() for status in statuses)
-    return (name for name in names if not name.startswith(("_", ".")))
+    return {name: file_system.getContentSummary(entry).getLength() for name, entry in _entries(file_system, location)}
+
+
+def _entries(file_system: JavaObject, folder: JavaObject) -> Iterator[tuple[str, JavaObject]]:
+    for status in file_system.listStatus(folder) if file_system.exists(folder) else []:
+        entry = status.getPath()
+        if not (name := entry.getName()).startswith(("_", ".")):
+            yield name, entry
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a path that must not be taken."""
+    file_system, location = locate(spark, target)
+    if file_system.exists(location):
+        raise FileExistsError(target)
+    file_system.mkdirs(location.getParent())
+    if not file_system.rename(locate(spark, source)[1], location):
+        raise OSError(f"could not rename {source} to {target}")
+
+
+class Draft:
+    """A file or folder that is written here under a fresh name, and is therefore safe to discard."""
+
+    def __init__(self, spark: SparkSession, folder: str, prefix: str = ""):
+        self.spark = spark
+        self.name = f"{prefix}{uuid.uuid4().hex}"
+        self.path = f"{folder}/{self.name}"
+
+    def discard(self) -> None:
+        file_system, location = locate(self.spark, self.path)
+        file_system.delete(location, True)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new file so that it appears whole or not at all."""
+    draft = Draft(spark, path.rpartition("/")[0], prefix="_")
+    file_system, location = locate(spark, draft.path)
+    try:
+        with closing(file_system.create(location, False)) as stream:
+            stream.write(text.encode())
+        rename(spark, draft.path, path)
+    finally:
+        draft.discard()
+
+
+def as_schema(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty frame that the planner knows to be empty."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in as_schema(schema)]
+    return spark.range(0).select(nulls).limit(0)
 
 
-def any_file(spark: SparkSession, folder: str) -> str | None:
-    """The path of one of the data files in a folder, if it has any."""
-    return next((f"{folder}/{name}" for name in names_in(spark, folder)), None)
+def read_folder(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Plain Parquet files; no rows if the path is missing."""
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else no_rows(spark, schema)

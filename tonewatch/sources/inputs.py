@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tonewatch.session import MAX_LEGAL_FORMS, collect_within
 from tonewatch.sources import schemas
-from tonewatch.sources.folders import exists
-from tonewatch.sources.tables import Table
+from tonewatch.sources.folders import exists, read_folder
 
 
 class _InputTable:
@@ -27,7 +26,7 @@ class _InputTable:
         if inputs is None:
             return self
         if self.optional:
-            return Table(inputs.spark, inputs.path(self.name), self.schema).read()
+            return read_folder(inputs.spark, inputs.path(self.name), self.schema)
         return inputs.spark.read.schema(self.schema).parquet(inputs.path(self.name))
 
 

@@ -1,212 +1,32 @@
-"""Output tables: Parquet folders with a declared schema, changed only through Spark's writer.
+"""The output folder of a job. It needs no metastore, so a later application finds the tables from the folder alone.
 
-They need no metastore, so a later application finds them again from the folder alone.
+Tables that jobs maintain are versioned. Results that are only ever written whole are plain Parquet or CSV folders,
+which any tool can read. Either way a write that fails leaves what was there.
 """
 
 import logging
-import re
-import time
-from collections import Counter
+import uuid
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tonewatch.sources.csv_files import csv_writer
-from tonewatch.sources.folders import any_file, exists, names_in
+from tonewatch.sources.folders import Draft, exists, names_in, rename
+from tonewatch.sources.keyed import KeyedTable
 from tonewatch.sources.scratch import ScratchFolder, staged
+from tonewatch.sources.versioned import Layout, Table
 
 log = logging.getLogger(__name__)
 
-KEY_BUCKETS = 8
-# A bucket is compacted once it holds this many writes and they have added this share to its largest...
-COMPACTION_WRITES, COMPACTION_GROWTH = 16, 0.25
-# ... or, however small they are, once it holds this many.
-MAX_WRITES = 256
-
-# Spark gives all files of one write the same UUID.
-_BUCKET_AND_WRITE = r"/bucket=(-?\d+)/part-\d+-([-0-9a-f]{36})[^/]*$"
-
-
-class Table:
-    """A table at ``path``. It reads as empty until something is written. A partition column comes last.
-
-    Rows can be rewritten or deleted only if it is partitioned: Spark then swaps in the new partitions when
-    the write commits, so a failed write leaves the old rows in place.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition_by: str | None = None):
-        self.spark = spark
-        self.path = path
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.partition_by = partition_by
-
-    def exists(self) -> bool:
-        return exists(self.spark, self.path)
-
-    def read(self) -> DataFrame:
-        return self._scan()
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows. Columns that they lack are stored as null."""
-        self._writer(rows).mode("append").parquet(self.path)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Create or replace the table from rows that do not come from it."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
-
-    def truncate(self) -> None:
-        """Empty the table, creating it if it is missing."""
-        self.replace(self._nothing())
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that the rows fall in. The rows may come from the table."""
-        if not self.partition_by:
-            raise ValueError(f"{self.path} is not partitioned")
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-
-    def refill(self, partitions: Sequence, rows: DataFrame | None = None) -> None:
-        """Like ``replace_partitions``, and then empty those of ``partitions`` that the rows do not fall in."""
-        old_files = {folder: any_file(self.spark, folder) for folder in map(self._folder, partitions)}
-        if rows is not None:
-            self.replace_partitions(rows)
-        untouched = [folder for folder, file in old_files.items() if file and exists(self.spark, file)]
-        nothing = self._nothing().drop(self.partition_by)
-        with ThreadPoolExecutor() as writers:
-            list(writers.map(lambda folder: nothing.write.parquet(folder, mode="overwrite"), untouched))
-
-    def partitions(self) -> list[str]:
-        """The values that have a folder, as text. No file is opened."""
-        prefix = f"{self.partition_by}="
-        return sorted(name.removeprefix(prefix) for name in names_in(self.spark, self.path) if name.startswith(prefix))
-
-    def read_partitions(self, partitions: Sequence) -> DataFrame:
-        """The rows of some partitions that have a folder, without listing the files of the others."""
-        if not partitions:
-            return self._nothing()
-        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*map(self._folder, partitions))
-
-    def rewrite(self, rows: DataFrame) -> None:
-        """Replace the table with rows computed from it."""
-        self.refill(self.partitions(), rows)
-
-    def delete_where(self, condition: Column) -> None:
-        """Delete the rows that meet a condition, rewriting only the partitions that hold some."""
-        stored = self._scan()
-        self._delete(stored.where(condition), stored.where(~condition.eqNullSafe(True)))
-
-    def delete_matching(self, keys: DataFrame) -> None:
-        """Delete the rows that agree with a row of ``keys`` in all its columns."""
-        stored = self._scan()
-        self._delete(stored.join(keys, keys.columns, "left_semi"), stored.join(keys, keys.columns, "left_anti"))
-
-    def partitions_of(self, rows: DataFrame) -> list:
-        return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
-
-    def _delete(self, doomed: DataFrame, spared: DataFrame) -> None:
-        if touched := self.partitions_of(doomed):
-            self.refill(touched, spared.where(F.col(self.partition_by).isin(touched)))
-
-    def _folder(self, partition: object) -> str:
-        return f"{self.path}/{self.partition_by}={partition}"
-
-    def _scan(self) -> DataFrame:
-        if not self.exists():
-            return self._nothing()
-        return self.spark.read.schema(self.schema).parquet(self.path)
-
-    def _nothing(self) -> DataFrame:
-        return self._conform(self.spark.range(0).select())
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        present = rows.columns
-        if present == self.schema.names:
-            return rows
-        nulls = {field.name: f"CAST(NULL AS {field.dataType.simpleString()})" for field in self.schema}
-        return rows.selectExpr([f"`{name}`" if name in present else f"{nulls[name]} AS `{name}`" for name in nulls])
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = self._conform(rows).write
-        return writer.partitionBy(self.partition_by) if self.partition_by else writer
-
-
-def latest_versions(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The current rows of a ``KeyedTable`` without ``combine``, from all the rows in its folder."""
-    values = versions.drop(*keys, "version", "bucket").columns
-    return versions.groupBy(*keys).agg(F.max_by(F.struct(*values), "version").alias("row")).select(*keys, "row.*")
-
-
-class KeyedTable:
-    """A table with one row per non-null key, in which a change costs only its own rows.
-
-    An upsert appends its rows, with a ``version``, to the buckets of their keys, and reads no stored row. A read
-    takes each key's latest version, or merges its versions by the aggregates in ``combine``, which must give the same
-    when applied in steps. A bucket in which versions have piled up is compacted, apart from the others.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        keys: Sequence[str],
-        combine: Sequence[Column] = (),
-        bucket: Column | None = None,
-    ):
-        self.versions = Table(spark, path, f"{schema}, version bigint, bucket int", partition_by="bucket")
-        self.keys = list(keys)
-        self.combine = combine
-        self.bucket = F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS)) if bucket is None else bucket
-
-    def is_empty(self) -> bool:
-        return self.versions.read().isEmpty()
-
-    def read(self) -> DataFrame:
-        return self._merged(self.versions.read(), self.keys).drop("version")
-
-    def replace(self, rows: DataFrame) -> None:
-        self.versions.replace(self._stamped(rows, 0))
-
-    def upsert(self, changes: DataFrame, version: int | None = None) -> None:
-        """Insert new keys and update known ones. ``changes`` has one row per key.
-
-        Versions must rise; the default is the time. Repeating the last version with its rows changes nothing.
-        """
-        version = time.time_ns() if version is None else version
-        self._compact(before=version)
-        self.versions.append(self._stamped(changes, version))
-
-    def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
-        return rows.withColumns({"version": F.lit(version).cast("bigint"), "bucket": self.bucket.cast("int")})
-
-    def _merged(self, versions: DataFrame, by: Sequence[str]) -> DataFrame:
-        newest = F.max("version").alias("version")
-        if self.combine:
-            return versions.repartition(*by).dropDuplicates([*by, "version"]).groupBy(*by).agg(*self.combine, newest)
-        values = versions.drop(*by, "version", "bucket").columns
-        return versions.groupBy(*by).agg(*(F.max_by(value, "version").alias(value) for value in values), newest)
-
-    def _compact(self, before: int) -> None:
-        """Merge the versions in the buckets that are due. Rows that a failed upsert of ``before`` left there go."""
-        files = (re.search(_BUCKET_AND_WRITE, file) for file in self.versions.read().inputFiles())
-        n_writes = Counter(bucket for bucket, _ in {file.groups() for file in files if file})
-        crowded = [bucket for bucket, count in n_writes.items() if count % COMPACTION_WRITES == 0]
-        if not crowded:
-            return
-        write = F.regexp_extract("_metadata.file_path", _BUCKET_AND_WRITE, 2)
-        sizes = self.versions.read_partitions(crowded).groupBy("bucket", write).count().groupBy("bucket")
-        is_due = (F.sum("count") >= (1 + COMPACTION_GROWTH) * F.max("count")) | (F.count("*") >= MAX_WRITES)
-        if due := self.versions.partitions_of(sizes.agg(is_due.alias("is_due")).where("is_due")):
-            earlier = self.versions.read_partitions(due).where(F.col("version") != before)
-            self.versions.replace_partitions(self._merged(earlier, [*self.keys, "bucket"]))
+SUPERSEDED = "_superseded"
 
 
 class Store:
     """The folder in which a job keeps its tables, one subfolder each; scratch space if none is given.
 
-    A job replaces only the tables that it writes, never the folder or anything else in it.
+    A job replaces only the tables that it writes, and deletes nothing that was stored before; see ``unused_folders``.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
@@ -216,36 +36,62 @@ class Store:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def table(self, name: str, schema: StructType | str, partition_by: str | None = None) -> Table:
-        return Table(self.spark, self.path(name), schema, partition_by)
+    def table(
+        self, name: str, schema: StructType | str, partition_by: str | None = None, layout: Layout = Layout()
+    ) -> Table:
+        return Table(self.spark, self.path(name), schema, partition_by, layout)
 
     def keyed_table(self, name: str, schema: str, keys: Sequence[str], **options) -> KeyedTable:
         return KeyedTable(self.spark, self.path(name), schema, keys, **options)
 
+    def versioned_tables(self) -> dict[str, Table]:
+        found = {name: Table.open(self.spark, self.path(name)) for name in sorted(names_in(self.spark, self.folder))}
+        return {name: table for name, table in found.items() if table}
+
+    def unused_folders(self, keep: int) -> list[str]:
+        """What can be cleared away: replaced results, and the files that no table's last ``keep`` versions read."""
+        replaced = [self.path(f"{SUPERSEDED}/{name}") for name in sorted(names_in(self.spark, self.path(SUPERSEDED)))]
+        histories = (table.history for table in self.versioned_tables().values())
+        return replaced + [folder for history in histories for folder in history.unused_folders(keep)]
+
     def save(self, name: str, rows: DataFrame) -> DataFrame:
-        """Create or replace a table and return what is stored."""
-        table = self.table(name, rows.schema)
-        table.replace(rows)
-        log.info("wrote %s", table.path)
-        return table.read()
+        """Create or replace a plain Parquet folder and return what is stored."""
+        return self.spark.read.schema(rows.schema).parquet(self._publish(name, rows.write.format("parquet")))
 
     def save_clustered(self, name: str, rows: DataFrame, by: Sequence[str]) -> DataFrame:
-        """Like ``save``, with each file holding a sorted range of ``by``.
+        """Create or replace a versioned table in which each file holds a sorted range of ``by``, and return it.
 
         A random tie-break lets a value that fills more than one file, even as identical rows, span several.
         Staging fixes that number, and spares the source the extra scan that sampling the ranges takes.
         """
+        table = self.table(name, rows.schema)
         with staged(rows.withColumn("tie_break", F.rand(seed=0).cast("float"))) as numbered:
-            ranges = numbered.repartitionByRange(*by, "tie_break").drop("tie_break")
-            return self.save(name, ranges.sortWithinPartitions(*by))
+            table.replace(numbered.repartitionByRange(*by, "tie_break").drop("tie_break").sortWithinPartitions(*by))
+        log.info("wrote %s", table.path)
+        return table.read()
 
     def export(self, name: str, rows: DataFrame, bom: bool = False, partition_by: str | None = None) -> str:
         """Create or replace a folder of headed CSV files and return its path."""
-        path = self.path(name)
-        csv_writer(rows, bom).save(path, mode="overwrite", partitionBy=partition_by, partitionOverwriteMode="static")
-        log.info("wrote %s", path)
-        return path
+        writer = csv_writer(rows, bom)
+        return self._publish(name, writer.partitionBy(partition_by) if partition_by else writer)
 
     def report(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a side result for people to look at, and return it as stored."""
         return self.save(f"reports/{name}", rows)
+
+    def _publish(self, name: str, writer: DataFrameWriter) -> str:
+        """Write a folder aside and then rename it into place. The one that it replaces is kept."""
+        path, draft = self.path(name), Draft(self.spark, self.folder, prefix="_draft-")
+        previous = self.path(f"{SUPERSEDED}/{name.replace('/', '-')}-{uuid.uuid4().hex}")
+        try:
+            writer.save(draft.path)
+            if exists(self.spark, path):
+                rename(self.spark, path, previous)
+            rename(self.spark, draft.path, path)
+        except BaseException:
+            if exists(self.spark, previous) and not exists(self.spark, path):
+                rename(self.spark, previous, path)
+            draft.discard()
+            raise
+        log.info("wrote %s", path)
+        return path

@@ -1,12 +1,9 @@
 """Streaming jobs on the article feed. None has a watermark: a record counts however late it arrives."""
 
-from collections.abc import Iterator
+from functools import partial
 
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tonewatch.functions.articles import published_at, sentiment_of, utc_day
 from tonewatch.operators.aliases import vendor_aliases
@@ -16,9 +13,9 @@ from tonewatch.operators.metadata import sighting
 from tonewatch.operators.skew import fits_broadcast
 from tonewatch.rules import Rules
 from tonewatch.sources import schemas
-from tonewatch.sources.scratch import materialize
+from tonewatch.sources.scratch import materialize, staged
 from tonewatch.sources.tables import Store
-from tonewatch.streaming.base import Stream
+from tonewatch.streaming.base import Stream, upsert_batch
 
 HIT_KEY = ["vendor_id", "document_identifier"]
 DAILY_TONE = (
@@ -27,7 +24,7 @@ DAILY_TONE = (
 )
 ENRICHED = "document_identifier string, n_records bigint, min_tone double, seen_at timestamp, title string, lang string"
 RISK = "vendor_id string, n_articles bigint, min_tone double, last_seen timestamp, risk_score double"
-RISK_INCREMENT = "vendor_id string, n_articles bigint, min_tone double, second double, risk_score double"
+RETURNING_HITS = "vendor_id string, document_identifier string, tone double"
 
 # How often a list of aliases that is too long to broadcast is repeated, to spread a frequent name.
 ALIAS_COPIES = 32
@@ -80,7 +77,7 @@ def daily_tone(feed: DataFrame, vendors: DataFrame, store: Store, rules: Rules =
             F.min("tone").alias("min_tone"),
             F.max("tone").alias("max_tone"),
         )
-        table.upsert(increments, batch_id)
+        upsert_batch(table, increments, batch_id)
 
     dated = parse_tone(filter_has_url(feed)).withColumn("article_day", utc_day(published_at()))
     records = dated.select("article_day", "tone", "persons", "organizations").dropna(subset=["article_day", "tone"])
@@ -104,57 +101,70 @@ def enriched_news(feed: DataFrame, meta: DataFrame, store: Store, rules: Rules =
         .agg(F.count("tone").alias("n_records"), F.min("tone").alias("min_tone"), F.max("sighting").alias("sighting"))
     )
     rows = urls.where(F.col("n_records") > 0).select("*", "sighting.*").drop("sighting").fillna("", ["title", "lang"])
-    return Stream.batchwise(rows, store, "enriched_news", table.upsert, table.read)
+    return Stream.batchwise(rows, store, "enriched_news", partial(upsert_batch, table), table.read)
 
 
-def fold_repeats(mentions: DataFrame) -> DataFrame:
-    """Each hit's lowest ``tone`` and latest ``second``, once per block of rows that has it. Nothing is shuffled.
+def hit_updates(mentions: DataFrame) -> DataFrame:
+    """The hits that each micro-batch touches, with their lowest ``tone`` and ``last_seen`` so far.
 
-    Keyed state has no partial aggregation, so without this all records of a much-crawled URL would meet in one task.
+    ``is_new`` says that no earlier batch had the hit, and ``is_worse`` that this one has lowered its tone. If exactly
+    one earlier batch had it, ``other_tone`` is that batch's lowest. Batches are told apart by their start times, which
+    a replay repeats and which need not rise. This is a plain aggregation, so every task first folds its own records.
     """
-    rows = mentions.select(*HIT_KEY, "tone", "second")
+    now = F.unix_millis(F.current_timestamp())
+    hits = mentions.withColumn("batch", now).groupBy(*HIT_KEY)
+    state = hits.agg(
+        F.min(F.struct("tone", "batch")).alias("lowest"),
+        F.min(F.struct("batch", "tone")).alias("earliest"),
+        F.min(F.struct((-F.col("batch")).alias("age"), "tone")).alias("latest"),
+        F.max("published_at").alias("last_seen"),
+    )
+    is_new = F.col("earliest.batch") == -F.col("latest.age")
+    other_tone = F.when(F.col("earliest.batch") == now, F.col("latest.tone")).otherwise(F.col("earliest.tone"))
+    return state.select(
+        *HIT_KEY,
+        "lowest.tone",
+        "last_seen",
+        is_new.alias("is_new"),
+        (~is_new & (F.col("lowest.batch") == now)).alias("is_worse"),
+        other_tone.alias("other_tone"),
+    )
 
-    def fold(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks:
-            hits = pa.table(block).group_by(HIT_KEY, use_threads=False).aggregate([("tone", "min"), ("second", "max")])
-            yield from hits.select([*HIT_KEY, "tone_min", "second_max"]).rename_columns(block.column_names).to_batches()
 
-    return rows.mapInArrow(fold, rows.schema)
+def _risk_increments(hits: DataFrame, noted: DataFrame) -> DataFrame:
+    """What each of the ``hit_updates`` adds to its vendor's figures, taking back the tone that was counted before."""
+    known = hits.join(noted.withColumnRenamed("tone", "noted_tone"), HIT_KEY, "left")
+    counted = F.when(F.col("is_new"), 0.0).when(F.col("is_worse"), F.coalesce("noted_tone", "other_tone"))
+    return known.select(
+        "vendor_id",
+        F.col("is_new").cast("bigint").alias("n_articles"),
+        F.col("tone").alias("min_tone"),
+        "last_seen",
+        F.coalesce(counted - F.col("tone"), F.lit(0.0)).alias("risk_score"),
+    )
 
 
 def vendor_risk(feed: DataFrame, vendors: DataFrame, store: Store, rules: Rules = Rules()) -> Stream:
     """Keep the risk scores current. A URL that returns with a worse tone adds only the difference.
 
-    The state is the lowest tone so far of each vendor and URL, so a micro-batch looks up only its own hits.
+    The stream's state knows what was counted for a hit that returns for the first time. The tone of a hit that has
+    returned is noted in a table, in which a micro-batch looks up only those that it makes worse. No Python runs.
     """
     merges = {"n_articles": F.sum, "min_tone": F.min, "last_seen": F.max, "risk_score": F.sum}
     totals = [merge(column).alias(column) for column, merge in merges.items()]
     table = store.keyed_table("live_vendor_risk", RISK, ["vendor_id"], combine=totals)
-    columns = schemas.columns_of(RISK_INCREMENT)
+    returning = store.keyed_table("returning_hits", RETURNING_HITS, HIT_KEY)
 
-    def worsening(key: tuple[str, str], chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        is_new, (counted,) = not state.exists, state.getOption or (0.0,)
-        lowest, latest = float("inf") if is_new else counted, float("-inf")
-        for records in chunks:
-            lowest, latest = min(lowest, *records["tone"]), max(latest, *records["second"])
-        state.update((float(lowest),))
-        yield pd.DataFrame([(key[0], int(is_new), lowest, latest, counted - lowest)], columns=columns)
-
-    def write(increments: DataFrame, batch_id: int) -> None:
-        dated = increments.withColumn("last_seen", F.timestamp_seconds(F.nullif("second", undated).cast("bigint")))
-        table.upsert(dated.groupBy("vendor_id").agg(*totals), batch_id)
+    def write(updates: DataFrame, batch_id: int) -> None:
+        with staged(updates, store.spark) as hits:
+            # The scores come first: if the job stops in between, the replay skips them and only notes the tones.
+            increments = _risk_increments(hits, returning.look_up(hits.where("is_worse")))
+            table.upsert(increments.groupBy("vendor_id").agg(*totals), batch_id)
+            returning.upsert(hits.where(~F.col("is_new")), batch_id)
 
     def read() -> DataFrame:
         avg_tone = (-F.col("risk_score") / F.col("n_articles")).alias("avg_tone")
         return table.read().select("vendor_id", "n_articles", avg_tone, "min_tone", "last_seen", "risk_score")
 
-    undated = F.lit(float("-inf"))
-    mentions = _mentions(feed, vendors, rules, F.coalesce(F.unix_seconds(published_at()), undated).alias("second"))
-    increments = fold_repeats(mentions).groupBy(*HIT_KEY).applyInPandasWithState(
-        worsening,
-        outputStructType=RISK_INCREMENT,
-        stateStructType="tone double",
-        outputMode="update",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    return Stream.batchwise(increments, store, "live_vendor_risk", write, read)
+    mentions = _mentions(feed, vendors, rules, published_at().alias("published_at"))
+    return Stream.batchwise(hit_updates(mentions), store, "live_vendor_risk", write, read)

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tonewatch.sources.scratch import releasing_scratch
+from tonewatch.sources.folders import read_folder
+from tonewatch.sources.keyed import KeyedTable
+from tonewatch.sources.scratch import releasing_scratch, staged
 from tonewatch.sources.tables import Store
 
 
@@ -26,8 +28,8 @@ class Stream:
     @classmethod
     def appending(cls, rows: DataFrame, store: Store, name: str) -> "Stream":
         """Append the rows to a table. The file sink's own log makes that exactly once."""
-        table = store.table(name, rows.schema)
-        return cls(_resumable(rows, store, name).format("parquet").option("path", table.path), table.read)
+        writer = _resumable(rows, store, name).format("parquet").option("path", store.path(name))
+        return cls(writer, lambda: read_folder(store.spark, store.path(name), rows.schema))
 
     @classmethod
     def batchwise(
@@ -54,5 +56,11 @@ def _resumable(rows: DataFrame, store: Store, name: str) -> DataStreamWriter:
     return rows.writeStream.option("checkpointLocation", store.path(f"progress/{name}"))
 
 
+def upsert_batch(table: KeyedTable, changes: DataFrame, batch_id: int) -> None:
+    """Upsert a micro-batch's changes exactly once. They are computed on a replay too, as the stream's state needs."""
+    with staged(changes, table.versions.spark) as rows:
+        table.upsert(rows, batch_id)
+
+
 def stamped(rows: DataFrame, batch_id: int) -> DataFrame:
     return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tonewatch.functions.aliases import search_keys, vendor_names
 from tonewatch.operators import vendor_files
-from tonewatch.operators.matching import named_by
 from tonewatch.operators.mention_index import MentionIndex
 from tonewatch.rules import Rules
 from tonewatch.sources.scratch import staged
@@ -45,10 +44,8 @@ def new_vendor_screening(
 
     def screen_records(records: DataFrame, batch_id: int) -> None:
         aliases = records.select(*RECORD_KEY, "vendor_id", F.explode("aliases").alias("alias"))
-        mentions = index.look_up(aliases, read_negative_news())
-        matches = named_by(mentions, aliases).groupBy(*RECORD_KEY, "vendor_id", "document_identifier")
-        news.replace_partitions(stamped(matches.agg(F.min("tone").alias("tone")), batch_id))
-        stored = news.read().where(F.col("batch_id") == batch_id)
+        news.replace_partitions(stamped(index.look_up(aliases, read_negative_news()), batch_id))
+        stored = news.read_partitions([batch_id])
         found = stored.groupBy(*RECORD_KEY).agg(F.count("*").alias("n_articles"), F.min("tone").alias("min_tone"))
         screened.replace_partitions(stamped(records.join(found, RECORD_KEY, "left").fillna(0, "n_articles"), batch_id))
 

@@ -56,7 +56,8 @@ def test_a_hundred_vendors_read_under_a_tenth_of_a_large_index(spark, tmp_path,
 
 def test_a_replaced_negative_table_leaves_no_entries_behind(spark, tmp_path):
     store, aliases = Store(spark, str(tmp_path)), frame(spark, "alias string", [("acme",)])
-    schema, index = "document_identifier string, tone double, persons string, organizations string", MentionIndex(store, Rules())
+    schema = "document_identifier string, tone double, persons string, organizations string"
+    index = MentionIndex(store, Rules())
     for url in ("first", "second"):
         news = store.save_clustered("negative", frame(spark, schema, [(url, -2.0, "Acme", "bolt")]), ["persons"])
         assert tuples_of(index.look_up(aliases, news)) == [(url, -2.0)]

@@ -110,7 +110,7 @@ def test_the_risk_stream_runs_no_python_and_folds_a_much_crawled_url_before_the_
     assert tuples_of(stream.read().select("n_articles", "risk_score")) == [(1, 8001)]
 
 
-def test_risk_stays_exact_through_many_returns_a_stop_and_a_clock_that_steps_back(spark, data_dir, tmp_path, monkeypatch):
+def test_risk_stays_exact_through_returns_a_stop_and_a_clock_that_steps_back(spark, data_dir, tmp_path, monkeypatch):
     draw, inbox, out, lowest, upsert = random.Random(8), tmp_path / "inbox", tmp_path / "out", {}, KeyedTable.upsert
 
     def stop_at(name: str) -> None:

@@ -215,8 +215,8 @@ def test_an_overturned_dismissal_brings_back_only_what_the_current_names_find(sp
     stored = Stored(news_table=store.path("news"))
 
     def review(number: int, is_vendor: bool) -> None:
-        opinions = frame(spark, schemas.MENTION_REVIEWS, [(number, "a", url, is_vendor) for url in ("old name", "both")])
-        upkeep.settle_mentions(opinions, JobData(spark, folder).vendors, store)
+        opinions = [(number, "a", url, is_vendor) for url in ("old name", "both")]
+        upkeep.settle_mentions(frame(spark, schemas.MENTION_REVIEWS, opinions), JobData(spark, folder).vendors, store)
 
     def exported() -> list[tuple]:
         report = dashboard.export_news_report(spark, folder, store.folder, stored=stored)
@@ -252,11 +252,14 @@ def test_rescreening_or_dismissing_one_vendor_of_a_thousand_writes_only_its_rows
 
 
 def test_a_day_looks_up_and_writes_only_what_changes_on_it(spark, tmp_path, monkeypatch):
-    loads = {f"quiet {n}": utc(2023, 4 + n % 9, 5) for n in range(50)}
-    loads |= {"expires": utc(2023, 3, 1), "lapses": utc(2023, 6, 1), "retitled": utc(2023, 7, 1), "new": utc(2024, 3, 1)}
+    loads = {f"quiet {n}": utc(2023, 4 + n % 9, 5) for n in range(50)} | {"new": utc(2024, 3, 1)}
+    loads |= {"expires": utc(2023, 3, 1), "lapses": utc(2023, 6, 1), "retitled": utc(2023, 7, 1)}
     sightings = [(url, utc(2023, 3, 1) if url == "lapses" else utc(2024, 1, 1), "first", "l") for url in loads]
     folder, out, looked_up, look_up = tmp_path / "in", str(tmp_path / "out"), [], KeyedTable.look_up
-    monkeypatch.setattr(KeyedTable, "look_up", lambda table, keys: looked_up.extend(tuples_of(keys.select("url"))) or look_up(table, keys))
+
+    def noted_look_up(table: KeyedTable, keys):
+        looked_up.extend(url for (url,) in tuples_of(keys.select("url")))
+        return look_up(table, keys)
 
     def advance(day: int, delivery: list[tuple]) -> tuple:
         rules = Rules(date(2024, 3, day), years=1)
@@ -271,10 +274,11 @@ def test_a_day_looks_up_and_writes_only_what_changes_on_it(spark, tmp_path, monk
         assert tuples_of(news) == tuples_of(screening.screen_vendors(spark, str(folder), rules=rules))
         return movement[2:-1]
 
+    monkeypatch.setattr(KeyedTable, "look_up", noted_look_up)
     assert advance(1, sightings) == (53, 0, 0, 0, 53)
     with rows_written(out) as written:
         assert advance(2, []) == (53, 1, 1, 1, 53)
-    assert (written["article_meta"], written["rolling_news"]) == (0, 2 + 2) and looked_up[-2:] == [("lapses",), ("new",)]
+    assert (written["article_meta"], written["rolling_news"]) == (0, 2 + 2) and looked_up == ["lapses", "new"]
 
     with rows_written(out) as written:
         assert advance(3, []) == (53, 0, 0, 0, 53)
@@ -283,4 +287,4 @@ def test_a_day_looks_up_and_writes_only_what_changes_on_it(spark, tmp_path, monk
     with rows_written(out) as written:
         assert advance(4, [sightings[0], ("retitled", utc(2024, 1, 2), "came late", "l")]) == (53, 0, 0, 1, 53)
     assert (written["article_meta"], written["rolling_news"]) == (1, 1 + 1)
-    assert set(looked_up) == {("quiet 0",), ("retitled",)}
+    assert set(looked_up) == {"quiet 0", "retitled"}

@@ -23,6 +23,10 @@ def lower_ascii(text: Column) -> Column:
     return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
 
 
+def split_words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(r"\S++"), 0)
+
+
 def count_words(text: Column) -> Column:
     return F.regexp_count(text, F.lit(r"\S++")).cast("bigint")
 

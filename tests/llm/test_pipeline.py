@@ -57,7 +57,7 @@ def empty_folder(spark, tmp_path_factory) -> str:
     path = tmp_path_factory.mktemp("empty")
     schemas = {
         "documents": corpus.DOCUMENTS,
-        "labels": "doc_id bigint, quality int",
+        "labels": "doc_id bigint, quality int, toxic int",
         "pages": "page_id bigint, url string, html string",
     }
     for name, schema in schemas.items():
@@ -71,11 +71,15 @@ def empty_folder(spark, tmp_path_factory) -> str:
         corpus_pipeline.run,
         jobs.allot_source_mix,
         jobs.apply_quality_rules,
+        jobs.audit_filters,
+        jobs.collapse_periodic_runs,
         jobs.extract_page_texts,
         jobs.find_exact_duplicates,
         jobs.find_near_duplicates,
         jobs.judge_page_urls,
+        jobs.pack_documents,
         jobs.pseudonymize_documents,
+        jobs.scan_secrets,
         jobs.score_quality,
     ],
     ids=lambda job: job.__name__,

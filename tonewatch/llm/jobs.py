@@ -9,16 +9,19 @@ from pyspark.sql import functions as F
 from tonewatch.llm.block_classifier import BlockTrainer
 from tonewatch.llm.chat import format_chats
 from tonewatch.llm.exact_dedup import ExactDedup
+from tonewatch.llm.filter_audit import FilterAudit, mark_later_copies
 from tonewatch.llm.html_extraction import BlockModel, extract_main_text
 from tonewatch.llm.mixing import Mixer, cycling_weights
 from tonewatch.llm.packing import Packer, assemble_sequences
+from tonewatch.llm.periodic_runs import PeriodicRuns
 from tonewatch.llm.pseudonyms import pseudonymize
 from tonewatch.llm.quality_classifier import QualityModel, QualityTrainer
 from tonewatch.llm.quality_rules import QualityRules
+from tonewatch.llm.secret_scan import NOVEL, PATTERNS, SecretScanner, common_identifiers
 from tonewatch.llm.simhash import SimHashDedup
 from tonewatch.llm.tokenizing import token_pieces
 from tonewatch.llm.url_filter import Rule, judge_urls
-from tonewatch.llm.words import lower_ascii
+from tonewatch.llm.words import lower_ascii, split_words, text_or_empty
 
 log = logging.getLogger(__name__)
 
@@ -26,6 +29,7 @@ EXACT_DEDUP = ExactDedup(normalize=lower_ascii, keep="largest")
 NEAR_DEDUP = SimHashDedup(shingle_words=4, max_distance=4)
 MIXER = Mixer(cycling_weights([3, 1, 2]), share=1.5, max_epochs=2)
 PACKER = Packer(capacity=2048)
+PERIODIC_RUNS = PeriodicRuns(min_repeats=4, min_words=6)
 TOKENIZER_FILE, END_OF_DOCUMENT = "byte_bpe_50k.json", 0
 QUALITY_THRESHOLD = 0.3
 URL_RULES = (
@@ -98,6 +102,52 @@ def pseudonymize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pseudonymize(read_table(spark, data_dir, "documents").select("doc_id", "text"), key or TRIAL_KEY)
 
 
+def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's secrets as ``kind:start:end``, with counts and a digest of those that the patterns find."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    by_pattern = F.filter("secrets", lambda span: span.kind != NOVEL)
+    return SecretScanner().scan(docs, common_identifiers(docs)).select(
+        "doc_id",
+        *(count(pattern.kind) for pattern in PATTERNS),
+        F.sha2(listed(by_pattern), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def collapse_periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with each run of repeating words cut down to one period, and the runs that it had."""
+    return PERIODIC_RUNS.collapse(read_table(spark, data_dir, "documents"))
+
+
+def audit_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each language in every order, and how many labelled documents go with that.
+
+    A document fails A with under 100 words, B if under 80% of them are distinct, C if over 10% of its characters are
+    capitals, D with any of ``#$%&*|``, and E if one with a smaller id has the same text.
+    """
+    text, n_words = text_or_empty("text"), F.size("words").cast("bigint")
+    failures = {
+        "A": n_words < 100,
+        "B": 100 * F.size(F.array_distinct("words")).cast("bigint") < 80 * n_words,
+        "C": 10 * F.regexp_count(text, F.lit("[A-Z]")).cast("bigint") > F.length(text),
+        "D": text.rlike("[#$%&*|]"),
+    }
+    docs = read_table(spark, data_dir, "documents").withColumn("words", split_words(text))
+    judged = mark_later_copies(docs, "doc_id", "lang", *(fails.alias(name) for name, fails in failures.items()))
+    losses = {"good_lost": F.col("quality") == 1, "toxic_lost": F.col("toxic") == 1}
+    labels = read_table(spark, data_dir, "labels").groupBy("doc_id")
+    labelled = judged.join(labels.agg(*(F.max(is_so).alias(name) for name, is_so in losses.items())), "doc_id", "left")
+    filters = {name: F.col(name) for name in failures} | {"E": F.col("is_later_copy")}
+    return FilterAudit(filters, {name: F.col(name) for name in losses}, separator="").run(labelled, F.col("lang"))
+
+
 def allot_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document the training mix takes."""
     return MIXER.allot(read_table(spark, data_dir, "documents"))
@@ -136,6 +186,9 @@ JOBS = (
     apply_quality_rules,
     score_quality,
     pseudonymize_documents,
+    scan_secrets,
+    collapse_periodic_runs,
+    audit_filters,
     allot_source_mix,
     format_chat_log,
     pack_documents,

@@ -1,10 +1,14 @@
 """Pseudonyms keep their format, stay linked and can be undone. Every value and key is made up for the tests."""
 
 import ipaddress
+import random
 import re
+import string
 from datetime import datetime, timedelta
+from hashlib import sha256
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm import corpus
@@ -38,6 +42,18 @@ VALID = {
     "3782-822463-10005": shaped(r"3\d{3}-\d{6}-\d{5}", passes_luhn),
     "GB82 WEST 1234 5698 7654 32": shaped(r"GB\d\d [A-Z]{4}( \d{4}){3} \d\d", passes_mod_97),
     "DE89370400440532013000": shaped(r"DE\d{20}", passes_mod_97),
+    "2223 0031 2200 3222": shaped(r"22\d\d( \d{4}){3}", passes_luhn),
+    "BE68 5390 0754 7034": shaped(r"BE\d\d( \d{4}){3}", passes_mod_97),
+    "ES91 2100 0418 4502 0005 1332": shaped(r"ES\d\d( \d{4}){5}", passes_mod_97),
+    "MT84 MALT 0110 0001 2345 MTLC AST0 01S": shaped(r"MT\d\d( \w{4}){6} \d\d[A-Z]", passes_mod_97),
+    "иван.петров@почта.рф": shaped(r"(?!иван)[а-џ]{4}\.[а-џ]{6}@[а-џ]{5}\.рф"),
+    "ИВАН.ПЕТРОВ@ПОЧТА.РФ": shaped(r"[Ѐ-Я]{4}\.[Ѐ-Я]{6}@[Ѐ-Я]{5}\.РФ"),
+    "张伟𠀀@例子.中国": shaped(r"(?!张伟)\w{3}@\w\w\.中国"),
+    "राम@उदाहरण.भारत": shaped(r"(?!राम)[ऀ-ॿ]{3}@[ऀ-ॿ]{6}\.भारत"),
+    "q" * 80 + "@" + "host." * 12 + "org": shaped(r"(?!.*(qqqq|host))[a-z]{80}@([a-z]{4}\.){12}org"),
+    "+44 (0)20 7946 0958": shaped(r"\+44 \(0\)\d\d \d{4} \d{4}"),
+    "05 March 1990": dated("%d %B %Y"),
+    "March 05, 1990": dated("%B %d, %Y"),
     "192.0.2.1": ipaddress.IPv4Address,
     "219-09-9999": shaped(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}"),
     "+1 (202) 555-0143": shaped(r"\+1 \(\d{3}\) \d{3}-\d{4}"),
@@ -84,9 +100,67 @@ def test_equal_values_stay_linked_however_they_are_written(images):
     assert images["4111 1111 1111 1111"].replace(" ", "") == images["4111111111111111"]
     assert re.findall(r"\d", images["+1 (202) 555-0143"])[1:] == re.findall(r"\d", images["202.555.0143"])
     assert images["ANN.LÉE7@MAIL.EXAMPLE.COM"].lower() == images["ann.lée7@mail.example.com"]
+    assert images["ИВАН.ПЕТРОВ@ПОЧТА.РФ"].lower() == images["иван.петров@почта.рф"]
+    assert images["+44 (0)20 7946 0958"].replace("(0)", "") == images["+44 20 7946 0958"]
     assert images["29.02.2024"].split(".")[::-1] == images["2024-02-29"].split("-")
 
 
+def feistel_by_hand(digits: list[int], radices: list[int], kind: str) -> list[int]:
+    key, digits, half = sha256(f"{kind}|{KEY}".encode()).hexdigest(), list(digits), len(digits) // 2
+    for step in range(10):
+        places, other = (range(half, len(digits)), digits[:half]) if step % 2 else (range(half), digits[half:])
+        seed = xxhash.xxh64_intdigest(sha256(f"{key}|{step}|{radices}|{other}".encode()).hexdigest().encode(), 42)
+        for place in places:
+            amount = int.from_bytes(xxhash.xxh64_digest(place.to_bytes(4, "little"), seed), signed=True)
+            digits[place] = (digits[place] + amount) % radices[place]
+    return digits
+
+
+def scrambled_by_hand(text: str, kind: str) -> str:
+    known = string.digits, string.ascii_lowercase, string.ascii_uppercase
+    alphabets = [(alphabet, symbol) for symbol in text for alphabet in known if symbol in alphabet]
+    image = feistel_by_hand([a.index(symbol) for a, symbol in alphabets], [len(a) for a, _ in alphabets], kind)
+    symbols = (alphabet[digit] for (alphabet, _), digit in zip(alphabets, image))
+    return re.sub(r"\w", lambda _: next(symbols), text)
+
+
+def test_pseudonyms_equal_a_plain_feistel_network(images):
+    assert images["192.0.2.1"] == ".".join(map(str, feistel_by_hand([192, 0, 2, 1], [256] * 4, "ip")))
+    assert images["+44 20 7946 0958"] == "+44 " + scrambled_by_hand("20 7946 0958", "phone")
+    assert images["GB82 WEST 1234 5698 7654 32"][5:] == scrambled_by_hand("WEST 1234 5698 7654 32", "iban")
+    assert re.sub(r"^\d|\d\b", "", images["4111 1111 1111 1111"]) == scrambled_by_hand("11 111 111 111", "card")
+
+
+def test_numbers_and_capitals_around_a_value_change_nothing(spark, images):
+    draw = random.Random(6)
+
+    def clutter() -> str:
+        number, year = draw.choice([draw.randrange(1000), draw.randrange(10**6, 10**8)]), draw.randint(1900, 2099)
+        return str(draw.choice([number, year, "".join(draw.choices(string.ascii_uppercase, k=draw.randint(1, 4)))]))
+
+    cases = [(f"{clutter()} {clutter()} {{}} {clutter()} {clutter()}", value) for value in VALID for _ in range(25)]
+    cases += [("{}", value) for value in VALID] + [("DE00 {} 00", "4111 1111 1111 1111")]
+    docs = corpus.documents(spark, [(n, around.format(value)) for n, (around, value) in enumerate(cases)])
+    hidden = tuples_of(pseudonymize(docs, KEY).select("doc_id", "text"))
+    assert hidden == [(n, around.format(images[value])) for n, (around, value) in enumerate(cases)]
+    assert tuples_of(restore(corpus.documents(spark, hidden), KEY).drop("n_pseudonyms")) == tuples_of(docs)
+
+
+def test_a_long_row_of_numbers_is_scanned_as_by_hand_and_restored(spark):
+    draw = random.Random(7)
+    groups, starts = [f"{draw.randrange(10_000):04d}" for _ in range(20_000)], [-4]
+    for place, group in enumerate(groups[:-3]):
+        if place >= starts[-1] + 4 and group >= "2200" and passes_luhn("".join(groups[place : place + 4])):
+            starts.append(place)
+    in_cards = {start + step for start in starts[1:] for step in range(4)}
+
+    docs = corpus.documents(spark, [(1, " ".join(groups))])
+    [(text, count)] = tuples_of(pseudonymize(docs, KEY).select("text", "n_pseudonyms"))
+    changed = {place for place, (old, new) in enumerate(zip(groups, text.split(), strict=True)) if old != new}
+    assert count == len(starts) - 1 and changed <= in_cards and len(changed) > 0.98 * len(in_cards)
+    assert tuples_of(restore(corpus.documents(spark, [(1, text)]), KEY).select("text")) == [(" ".join(groups),)]
+
+
 def test_what_does_not_validate_is_left_alone_with_all_other_columns(spark):
     docs = corpus.with_clashing_columns(corpus.documents(spark, list(enumerate(INVALID)) * 2))
     assert tuples_of(pseudonymize(docs, KEY)) == [(*row, 0) for row in tuples_of(docs)]

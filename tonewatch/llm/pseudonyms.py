@@ -22,13 +22,23 @@ from pyspark.sql import functions as F
 from tonewatch.llm.frames import boxed, let, unboxed
 
 FEISTEL_STEPS = 10
-# Every date layout can write over 40% of all days, so the chance that a walk needs more steps is under 1e-28.
+# Every date layout can write over a quarter of all days, so the chance that a walk needs more steps is under 1e-16.
 WALK_STEPS = 128
 
 # A character is replaced by one of the same alphabet. The two cases run in step, so that case does not matter.
-_ACCENTED = "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿœ"
-_ALPHABETS = (string.digits, string.ascii_lowercase, string.ascii_uppercase, _ACCENTED + "ß", _ACCENTED.upper() + "ẞ")
-_SYMBOL = f"[{''.join(_ALPHABETS)}]"
+# These are the code points of ASCII, Latin-1, extended Latin, Greek, Cyrillic, Armenian and Vietnamese letters.
+_CASED_RANGES = (
+    (0x61, 0x7A), (0xE0, 0xFF), (0x100, 0x24F), (0x3AC, 0x3CE), (0x430, 0x45F), (0x561, 0x586), (0x1EA0, 0x1EF9),
+)
+_SMALL_LETTERS = [
+    "".join(letter for letter in map(chr, range(first, last + 1)) if letter.upper() != letter == letter.upper().lower())
+    for first, last in _CASED_RANGES
+]
+ALPHABETS = (string.digits, *(case for letters in _SMALL_LETTERS for case in (letters, letters.upper())))
+# Any other letter, mark or digit is replaced by one of its kind from its own block of this many code points.
+UNICODE_BLOCK = 128
+_KINDS = r"\p{L}", r"\p{M}", r"\p{Nd}"
+_SYMBOLS = "".join(_KINDS)
 
 # The 73,049 days from 1900 to 2099, as two digits.
 _FIRST_DAY, _DAY_RADICES = date(1900, 1, 1), (17, 4297)
@@ -52,14 +62,44 @@ DATE_LAYOUTS = {
     "d MMM yyyy": rf"[1-9]\d? {_SHORT_MONTH} {_YEAR}",
     "MMMM d, yyyy": rf"{_MONTH} [1-9]\d?, {_YEAR}",
     "MMM d, yyyy": rf"{_SHORT_MONTH} [1-9]\d?, {_YEAR}",
+    "dd MMMM yyyy": rf"0\d {_MONTH} {_YEAR}",
+    "dd MMM yyyy": rf"0\d {_SHORT_MONTH} {_YEAR}",
+    "MMMM dd, yyyy": rf"{_MONTH} 0\d, {_YEAR}",
+    "MMM dd, yyyy": rf"{_SHORT_MONTH} 0\d, {_YEAR}",
 }
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 # The calling codes of one and two digits; all others have three.
 _CALLING_CODE = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
-
-# A value is not part of a longer word or dotted number, but a date may run on into a time.
-_BEFORE, _AFTER = r"(?<![A-Za-z0-9])(?<!\d\.)", r"(?:(?![A-Za-z0-9]|\.\d)|(?=T\d\d:))"
+_TRUNK_PREFIX = r"(?: ?\(\d\))?+"
+# The calling codes whose national numbers have at most so many digits.
+NATIONAL_LENGTHS = {
+    8: "45 47 65 216 356 357 370 371 852 853 965 974",
+    9: "27 31 32 33 34 36 40 41 46 48 51 56 61 66 94 212 254 351 353 380 420 421 886 966 971 972",
+    10: "1 7 20 30 39 44 52 57 58 60 63 64 81 82 84 90 91 92 98 234 880",
+    11: "49 54 55 86",
+}
+# The countries whose IBANs have so many characters (ISO 13616).
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
 
 # Maps an array of digits, given their radices, to its image under the key.
 Permute = Callable[[Column, Column], Column]
@@ -112,19 +152,29 @@ def _substituted(text: Column, pattern: str, replacements: Column) -> Column:
     return F.array_join(pieces, "")
 
 
+def _block_alphabet(symbol: Column) -> Column:
+    """The characters of a symbol's kind in its block that are in none of the ``ALPHABETS``."""
+    first = F.ascii(symbol) - F.ascii(symbol) % UNICODE_BLOCK
+    points = F.transform(F.sequence(first, first + UNICODE_BLOCK - 1), lambda point: F.lpad(F.hex(point), 8, "0"))
+    block = F.decode(F.unhex(F.array_join(points, "")), "UTF-32")
+    kind = F.filter(F.lit(list(_KINDS)), lambda pattern: F.regexp_like(symbol, pattern))[0]
+    return F.array_join(F.regexp_extract_all(F.translate(block, "".join(ALPHABETS), ""), kind, 0), "")
+
+
 def _scrambled(value: Column, permute: Permute) -> Column:
-    """Permute the letters and digits as one vector, leaving everything else where it is."""
+    """Permute the letters and digits of any script as one vector, leaving everything else where it is."""
 
     def alphabet_of(symbol: Column) -> Column:
-        return F.filter(F.lit(list(_ALPHABETS)), lambda alphabet: F.contains(alphabet, symbol))[0]
+        listed = F.filter(F.lit(list(ALPHABETS)), lambda alphabet: F.contains(alphabet, symbol))
+        return F.coalesce(F.get(listed, 0), _block_alphabet(symbol))
 
     def replaced(alphabets: Column) -> Column:
         digits = F.zip_with(alphabets, symbols, lambda alphabet, symbol: F.position(symbol, alphabet) - 1)
         image = let(F.transform(alphabets, lambda alphabet: F.length(alphabet)), lambda sizes: permute(digits, sizes))
         return F.zip_with(alphabets, image, lambda alphabet, digit: F.substr(alphabet, digit + 1, F.lit(1)))
 
-    symbols = _matches(value, _SYMBOL)
-    return _substituted(value, _SYMBOL, let(F.transform(symbols, alphabet_of), replaced))
+    symbols = _matches(value, f"[{_SYMBOLS}]")
+    return _substituted(value, f"[{_SYMBOLS}]", let(F.transform(symbols, alphabet_of), replaced))
 
 
 def _email(value: Column, permute: Permute) -> Column:
@@ -133,8 +183,8 @@ def _email(value: Column, permute: Permute) -> Column:
 
 
 def _phone(value: Column, permute: Permute) -> Column:
-    national = F.regexp_replace(value, _CALLING_CODE, "")
-    return F.concat(F.regexp_extract(value, _CALLING_CODE, 0), let(national, _scrambler(permute)))
+    prefix = _CALLING_CODE + _TRUNK_PREFIX
+    return F.concat(F.regexp_extract(value, prefix, 0), let(F.regexp_replace(value, prefix, ""), _scrambler(permute)))
 
 
 def _scrambler(permute: Permute) -> Callable[[Column], Column]:
@@ -150,13 +200,26 @@ def _luhn_remainder(number: Column) -> Column:
 
 
 def _card(value: Column, permute: Permute) -> Column:
-    """The first digit, which names the industry, stays."""
+    """The first digit stays, which names the industry, and after a 2 the second.
 
-    def checked(body: Column) -> Column:
-        return F.concat(body, F.pmod(-_luhn_remainder(F.concat(body, F.lit("0"))), F.lit(10)).cast("string"))
+    Each block of four from the right has its last digit set so that it keeps its share of the Luhn sum. In a row of
+    four-digit numbers the same ones then make a valid card before and after, which lets ``restore`` find it.
+    """
+    drawn, block = r"(?<!^)(?<!^2)\d(?!(?:(?:\D?\d){4})*$)", r"\d{1,4}(?=(?:\d{4})*$)"
 
-    middle = let(F.substr(value, F.lit(2), F.length(value) - 2), _scrambler(permute))
-    return F.when(_luhn_remainder(value) == 0, let(F.concat(F.left(value, F.lit(1)), middle), checked))
+    def blocks(number: Column) -> Column:
+        return _matches(F.regexp_replace(number, r"\D", ""), block)
+
+    def balanced(old: Column, new: Column) -> Column:
+        last = F.pmod(F.right(new, F.lit(1)).cast("int") + _luhn_remainder(old) - _luhn_remainder(new), F.lit(10))
+        return F.concat(F.left(new, F.length(new) - 1), last.cast("string"))
+
+    def permuted(digits: Column) -> Column:
+        return permute(digits, F.array_repeat(F.lit(10), F.size(digits))).cast("array<string>")
+
+    unbalanced = _substituted(value, drawn, let(_matches(value, drawn), permuted))
+    digits = _matches(F.array_join(F.zip_with(blocks(value), blocks(unbalanced), balanced), ""), r"\d")
+    return F.when(_luhn_remainder(value) == 0, _substituted(value, r"\d", digits))
 
 
 def _mod_97(code: Column) -> Column:
@@ -222,21 +285,48 @@ def _date(value: Column, permute: Permute) -> Column:
     return let(_date_layout(value), walked)
 
 
+def _alone(first: str, *patterns: str) -> str:
+    """Any of the patterns, where it is no part of a longer word or dotted number; a date may run on into a time.
+
+    ``first`` is what they can start with, which spares trying each at every word.
+    """
+    return rf"(?={first})(?<![A-Za-z0-9])(?<!\d\.)(?:{'|'.join(patterns)})(?:(?![A-Za-z0-9]|\.\d)|(?=T\d\d:))"
+
+
+def _one_of(codes: str) -> str:
+    return f"(?:{'|'.join(codes.split())})"
+
+
+# An address is tried only from the start of its run of characters, and never backtracks, so the search is linear.
+_LOCAL, _LABEL, _ENDING = f"[{_SYMBOLS}._%+-]", f"[{_SYMBOLS}-]", r"\p{L}[\p{L}\p{M}]++"
+_EMAIL = rf"(?<!{_LOCAL}){_LOCAL}++@(?:{_LABEL}++\.(?={_LABEL}++\.{_LABEL}|{_ENDING}))++{_ENDING}"
+_IBANS = [
+    rf"{_one_of(countries)}\d\d(?: ?[A-Z\d]){{{length - 4}}}" for length, countries in IBAN_LENGTHS.items()
+] + [r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)"]
+_CARDS = r"\d{13,19}", r"(?![01]|2[01])\d{4}(?:(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"
+# An international number ends with the group of digits in which it reaches its country's length.
+_PHONES = [
+    r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}",
+    *(rf"\+{_one_of(codes)}{_TRUNK_PREFIX}(?:[ ()-]{{0,2}}\d){{{n},13}}?" for n, codes in NATIONAL_LENGTHS.items()),
+    r"\+[1-9](?:[ ()-]{0,2}\d){7,14}",
+]
+
 FORMATS = (
-    Format("email", r"[\p{L}\d_][\p{L}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}", _email),
-    Format("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)", _iban),
-    Format("card", r"\d{13,19}|\d{4}(?:(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
-    Format("ip", rf"{_OCTET}(?:\.{_OCTET}){{3}}", _ip_address),
-    Format("ssn", r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", _social_security_number),
-    Format("phone", r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+[1-9](?:[ ()-]{0,2}\d){7,14}", _phone),
-    Format("date", rf"(?=[A-Z\d])(?:{'|'.join(DATE_LAYOUTS.values())})", _date),
+    Format("email", _EMAIL, _email),
+    Format("iban", _alone(r"[A-Z]{2}\d", *_IBANS), _iban),
+    Format("card", _alone(r"\d", *_CARDS), _card),
+    Format("ip", _alone(r"\d", rf"{_OCTET}(?:\.{_OCTET}){{3}}"), _ip_address),
+    Format("ssn", _alone(r"\d", r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}"), _social_security_number),
+    Format("phone", _alone(r"[\d+(]", *_PHONES), _phone),
+    Format("date", _alone(r"[A-Z\d]", *DATE_LAYOUTS.values()), _date),
 )
 
 
 def pseudonymize(docs: DataFrame, key: str, text_col: str = "text", formats: Sequence[Format] = FORMATS) -> DataFrame:
     """Replace every valid value in the texts by its pseudonym, and count them in ``n_pseudonyms``.
 
-    A match that fails its check digit or is no real day stays as it is, and so does a null text. Rows are handled
+    Candidates may overlap: from left to right, each valid one that starts after the last replaced is replaced. One
+    that fails its check digit or is no real day stays as it is, and so does a null text. Rows are handled
     one by one without a shuffle, so repeated rows stay repeated. Keys derived from ``key`` appear in the query
     plan, which makes plans and event logs as confidential as the key.
 
@@ -255,23 +345,54 @@ def _rewritten(docs: DataFrame, key: str, text_col: str, formats: Sequence[Forma
     if not key:
         raise ValueError("the key must not be empty")
     text = F.col(text_col).cast("string")
-    pattern = f"{_BEFORE}(?:{'|'.join(form.pattern for form in formats)}){_AFTER}"
+    # Matching nothing but a place lets candidates overlap. None starts within a word.
+    start = f"(?<![A-Za-z0-9])(?=({'|'.join(form.pattern for form in formats)}))"
 
-    def judged(value: Column) -> Column:
+    def judged(value: Column, piece: Column) -> Column:
         images = []
         for form in formats:
             own_key = hashlib.sha256(f"{form.kind}|{key}".encode()).hexdigest()
             image = form.rewrite(value, partial(feistel, key=own_key, inverse=inverse))
             images.append(F.when(_fits(value, form.pattern), image))
-        return F.struct(value.alias("value"), F.coalesce(*images).alias("image"))
+        return F.struct(value.alias("value"), F.coalesce(*images).alias("image"), piece.alias("piece"))
 
-    def applied(found: Column) -> Column:
-        replacements = F.transform(found, lambda match: F.coalesce(match["image"], match["value"]))
-        rewritten = F.when(F.size(found) > 0, _substituted(text, pattern, replacements)).otherwise(text)
-        count = F.coalesce(F.array_size(F.array_compact(found["image"])), F.lit(0))
-        return F.struct(rewritten.alias("text"), count.cast("bigint").alias("count"))
+    def applied(values: Column) -> Column:
+        # The space gives the text a first piece that is before any candidate.
+        pieces = F.split(F.concat(F.lit(" "), text), start)
+        candidates = F.zip_with(F.array_prepend(values, ""), pieces, judged)
+        return F.when(F.size(values) > 0, let(candidates, lambda found: _spliced(found, skip=1)))
 
     # Every value holds a digit or an at sign, and looking for those is far cheaper than the whole pattern.
-    found = F.when(text.rlike(r"[\d@]"), F.transform(_matches(text, pattern), judged))
-    results = {text_col: F.col("result.text"), "n_pseudonyms": F.col("result.count")}
-    return unboxed(boxed(docs, result=let(found, applied)), results)
+    result = F.when(text.rlike(r"[\d@]"), let(F.regexp_extract_all(text, F.lit(start), 1), applied))
+    rewritten = F.coalesce("result.text", F.col("row")[text_col].cast("string"))
+    count = F.coalesce("result.count", F.lit(0)).cast("bigint")
+    return unboxed(boxed(docs, result=result), {text_col: rewritten, "n_pseudonyms": count})
+
+
+def _spliced(candidates: Column, skip: int) -> Column:
+    """The ``text`` with the images in place, less its first ``skip`` characters, and the ``count`` of changed values.
+
+    Each candidate has the ``piece`` of text up to the next. They are folded in blocks, as appending each to the whole
+    text so far would take quadratic time.
+    """
+
+    def state(text: Column, covered: Column, count: Column) -> Column:
+        return F.struct(text.alias("text"), covered.alias("covered"), count.alias("count"))
+
+    def take(so_far: Column, found: Column) -> Column:
+        is_taken = (so_far["covered"] == 0) & found["image"].isNotNull()
+        covered = F.when(is_taken, F.length(found["value"])).otherwise(so_far["covered"])
+        text = F.concat_ws("", so_far["text"], F.when(is_taken, found["image"]), F.substr(found["piece"], covered + 1))
+        changes = (is_taken & (found["image"] != found["value"])).cast("int")
+        return state(text, F.greatest(covered - F.length(found["piece"]), F.lit(0)), so_far["count"] + changes)
+
+    def take_block(so_far: Column, first: Column) -> Column:
+        def joined(block: Column) -> Column:
+            return state(F.concat(so_far["text"], block["text"]), block["covered"], block["count"])
+
+        opening = state(F.lit(""), so_far["covered"], so_far["count"])
+        return F.aggregate(F.slice(candidates, first, width), opening, take, joined)
+
+    width = F.ceil(F.sqrt(F.size(candidates))).cast("int")
+    firsts = F.sequence(F.lit(1), F.size(candidates), width)
+    return F.aggregate(firsts, state(F.lit(""), F.lit(skip), F.lit(0)), take_block)

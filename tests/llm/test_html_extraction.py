@@ -56,6 +56,12 @@ LAYOUTS = {
     "loose labels": f"<article><h1>Title</h1><p>Advertisement</p>{BODY}<h3>Related articles</h3>{MENU}</article>",
     "custom elements": f"""<site-header>Welcome</site-header><cookie-banner><p>{CHATTER}</p></cookie-banner>{STORY}
         <site-footer>Imprint</site-footer>""",
+    "topic in a class": f"<h1>Title</h1><article class='post topic-social-policy'>{BODY}</article>",
+    "divided by an advert": f"""<div class=row><div class=text><h1>Title</h1><p>{FIRST}</p></div></div>
+        <div class=row><div class=ad>{CHATTER}</div></div><div class=row><div class=text><h2>Next</h2><p>Yes.</p>
+        <ul><li>One<li>Two</ul><p>{SECOND}</p></div></div><div class=row><div class=small><p>{CHATTER}</div></div>""",
+    "topical furniture": f"""<article>{STORY}<div class=related><p>{CHATTER}</p></div><div class=share>Share it</div>
+        <div id=discussion><h3>Discussion</h3>{REPLIES}</div></article>""",
 }
 
 
@@ -82,6 +88,32 @@ def test_a_nameless_notice_does_not_stand_in_for_a_short_article(text):
     assert main_text(f"{notice}<article><p>{text}</p></article>") == text
 
 
+@pytest.mark.parametrize("length", [400, 401, 1200])
+def test_nor_does_a_long_notice(length):
+    notice = f"We use cookies. {CHATTER * 9}"[:length]
+    assert main_text(f"<div><p>{notice}</p></div><article><p>Hi there.</p></article>") == "Hi there."
+
+
+def test_a_long_text_that_reserves_its_rights_is_no_notice():
+    text = f"{FIRST} " * 20 + "All rights reserved."
+    assert main_text(f"<div>{MENU}</div><div><p>{text}</p></div><div>Imprint</div>") == text
+
+
+@pytest.mark.parametrize("marked", ["article", "main"])
+@pytest.mark.parametrize("name", ["related-work", "discussion", "binary-search", "side-effects", "social-history"])
+def test_a_section_is_not_lost_by_its_anchor(marked, name):
+    for heading in (name.replace("-", " ").capitalize(), "Next"):
+        for opening in (f"<section id={name}><h2>", f"<h2 id={name}>"):
+            part = f"{opening}{heading}</h2><p>{SECOND}</p>"
+            html = f"<{marked}><h1>Title</h1><p>{FIRST}</p>{part}</{marked}><div class=sidebar>{CHATTER}</div>"
+            assert main_text(html).split("\n") == ["Title", FIRST, heading, SECOND]
+
+
+def test_neighbours_rescue_a_block_with_a_misleading_name():
+    html = f"<article><p>{FIRST}</p><p class=legal>{CHATTER}</p><p>{SECOND}</p></article>"
+    assert CHATTER in main_text(html) and CHATTER not in main_text(html, BlockModel(adjacency=0, siblings=0))
+
+
 @pytest.mark.parametrize(
     "html, text",
     [

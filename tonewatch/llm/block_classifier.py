@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonewatch.llm.html_blocks import Block, Page
-from tonewatch.llm.page_layout import Layout
+from tonewatch.llm.page_layout import CLEAR_HINT, Layout
 from tonewatch.llm.words import text_or_empty
 from tonewatch.session import task_count
 from tonewatch.sources.scratch import staged
 
-# Training rounds the two fractional features to this many steps, which leaves under 20,000 kinds of example.
+# Training rounds the fractional features to this many steps, which bounds the kinds of example.
 GRID_STEPS = 16
 NEWTON_STEPS = 30
 MAX_CONTENT_LINK_SHARE = 0.5
@@ -42,30 +42,47 @@ class Features(NamedTuple):
     links: float
     headline: float
     in_core: float
+    like_core: float
+    notice: float
     in_article: float
     furniture: float
+    hint: float
 
 
 PRIOR_WEIGHTS = Features(
-    bias=-3.0, length=2.0, sentence=0.5, links=-6.5, headline=3.5, in_core=4.0, in_article=0.75, furniture=-12.0
+    bias=-3.0,
+    length=2.0,
+    sentence=0.5,
+    links=-6.5,
+    headline=3.5,
+    in_core=4.0,
+    like_core=2.7,
+    notice=-4.5,
+    in_article=0.75,
+    furniture=-12.0,
+    hint=-11.0,
 )
 # The labels are read from these, so their weights cannot be learned from the labels.
-_LABELLING_FEATURES = ("in_article", "furniture")
+_LABELLING_FEATURES = ("in_article", "furniture", "hint")
 
 
 def describe(block: Block, layout: Layout) -> Features:
     is_headline, in_core = block.element is layout.headline, block.element in layout.core
     is_sentence = block.text[-1] in ".!?。！？"
     cites = in_core and is_sentence and block.element.tag == "p" and block.link_share < 1
+    length = min(math.log2(1 + len(block.text) / 50) / 4, 1)
     return Features(
         bias=1,
-        length=min(math.log2(1 + len(block.text) / 50) / 4, 1),
+        length=length,
         sentence=is_sentence,
         links=0 if is_headline and in_core else block.link_share * (CITATION_WEIGHT if cites else 1),
         headline=is_headline,
         in_core=in_core,
+        like_core=block.element in layout.like_core,
+        notice=(1 - length) * (block.element in layout.notices),
         in_article=block.element in layout.articles,
         furniture=block.element in layout.furniture,
+        hint=layout.hints[block.element],
     )
 
 
@@ -80,7 +97,7 @@ def _examples(html: str) -> Iterator[tuple[tuple[int, ...], bool]]:
     blocks = [describe(block, layout) for block in page.blocks]
     if any(block.in_article and block.in_core for block in blocks):
         for block in blocks:
-            is_excluded = block.furniture or block.links > MAX_CONTENT_LINK_SHARE
+            is_excluded = block.furniture or block.hint >= CLEAR_HINT or block.links > MAX_CONTENT_LINK_SHARE
             # Teasers and comments are marked as articles too, so markup away from the main prose proves nothing.
             if is_excluded or block.headline or block.in_article == block.in_core:
                 is_content = (block.in_article or block.headline) and not is_excluded

@@ -45,7 +45,7 @@ _DECIMAL_CODE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 @dataclass(eq=False)
 class Element:
-    """``names`` joins what the markup calls it. ``block`` is the nearest block-level element from here up."""
+    """``names`` joins its ``id`` and whatever else it is called. ``block`` is the nearest block from here up."""
 
     tag: str
     parent: "Element | None" = None
@@ -54,6 +54,7 @@ class Element:
     hidden: bool = False
     linked: bool = False
     block: "Element | None" = None
+    id: str = ""
 
 
 @dataclass
@@ -177,6 +178,7 @@ def _names(tag: str, attributes: dict[str, str]) -> str:
 
 
 def _read_attributes(element: Element, attributes: dict[str, str]) -> None:
+    element.id = attributes.get("id", "")
     if element.tag == "a" and "href" in attributes:
         is_permalink = attributes["href"].startswith("#") and element.block.tag in HEADINGS
         element.linked = not is_permalink

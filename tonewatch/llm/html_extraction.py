@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonewatch.llm.block_classifier import PRIOR_WEIGHTS, Features, describe, log_odds
-from tonewatch.llm.html_blocks import Block, Page
+from tonewatch.llm.html_blocks import Page
 from tonewatch.llm.min_cut import source_side
 from tonewatch.llm.page_layout import Layout
 from tonewatch.llm.words import text_or_empty
@@ -53,16 +53,20 @@ def main_text(html: str, model: BlockModel = BlockModel()) -> str:
     page = Page(html)
     layout = Layout(page)
     preferences = [round(CAPACITY_SCALE * log_odds(describe(block, layout), model.weights)) for block in page.blocks]
-    labels = source_side(preferences, _smoothness_edges(page.blocks, model))
+    labels = source_side(preferences, _smoothness_edges(layout, model))
     return "\n".join(block.text for block, is_content in zip(page.blocks, labels) if is_content)
 
 
-def _smoothness_edges(blocks: list[Block], model: BlockModel) -> Iterator[tuple[int, int, int]]:
-    last_child = {}
-    for number, block in enumerate(blocks):
-        if number:
-            yield number - 1, number, round(CAPACITY_SCALE * model.adjacency * 2 / max(block.steps, 2))
-        sibling = last_child.get(block.element.parent, number - 1)
-        if sibling != number - 1:
+def _smoothness_edges(layout: Layout, model: BlockModel) -> Iterator[tuple[int, int, int]]:
+    """Plain furniture says nothing of its neighbours, so the blocks on both sides of an advert are joined instead."""
+    previous, steps, last_child = None, 0, {}
+    for number, block in enumerate(layout.page.blocks):
+        steps = max(steps, block.steps)
+        if block.element in layout.furniture or layout.hints[block.element] == 1:
+            continue
+        if previous is not None:
+            yield previous, number, round(CAPACITY_SCALE * model.adjacency * 2 / max(steps, 2))
+        sibling = last_child.get(block.element.parent, previous)
+        if sibling != previous:
             yield sibling, number, round(CAPACITY_SCALE * model.siblings)
-        last_child[block.element.parent] = number
+        previous, steps, last_child[block.element.parent] = number, 0, number

@@ -3,7 +3,6 @@
 from collections import Counter
 from collections.abc import Iterator
 from itertools import takewhile
-from operator import attrgetter
 
 from tonewatch.llm.html_blocks import HEADINGS, Element, Page
 from tonewatch.llm.page_vocabulary import (
@@ -16,17 +15,22 @@ from tonewatch.llm.page_vocabulary import (
     FURNITURE_WORDS,
     HEADER_WORDS,
     NOTICE,
+    furniture_hint,
     name_words,
 )
 
-MAX_NOTICE_CHARS = 400
+# Text under a hint this strong is not counted when the core is sought, and text that reads as a notice hardly.
+CLEAR_HINT, NOTICE_SHARE = 0.5, 0.02
 
 _LABEL_TAGS = HEADINGS - {"h1"} | {"p"}
 _THREAD_TAGS = CONTAINER_TAGS | {"ol", "ul"}
 
 
 class Layout:
-    """Which elements of a page lie in its furniture, in a marked article, and in the core where prose is densest."""
+    """Which elements of a page lie in a marked article, in the core where prose is densest, or in a box like it.
+
+    ``furniture`` is what the tags declare to be. Names and labels only give ``hints``, from 0 to 1.
+    """
 
     def __init__(self, page: Page):
         self.page = page
@@ -36,9 +40,15 @@ class Layout:
             is_container = element.tag in CONTAINER_TAGS
             self.containers[element] = element if is_container else self.containers[element.parent.block]
         self.articles = self._with_descendants({element for element in page.elements if self._is_article(element)})
-        self.furniture = self._with_descendants(self._furniture())
-        self.prose = [block for block in page.blocks if block.element not in self.furniture]
+        self.furniture, self.hints = self._furniture()
+        self.notices = self._notices()
+        self.prose = [
+            block
+            for block in page.blocks
+            if block.element not in self.furniture and self.hints[block.element] < CLEAR_HINT
+        ]
         self.core = self._core()
+        self.like_core = self._like_core()
         self.headline = self._headline()
 
     def _with_descendants(self, elements: set[Element]) -> set[Element]:
@@ -51,8 +61,8 @@ class Layout:
     def _is_article(self, element: Element) -> bool:
         return element.tag in ("article", "main") or not {"main", "articleBody"}.isdisjoint(element.names.split())
 
-    def _furniture(self) -> set[Element]:
-        certain, likely = set(), self._labelled() | self._loose_labels() | self._notices()
+    def _furniture(self) -> tuple[set[Element], dict[Element, float]]:
+        certain, own_hints = set(), self._name_hints() | dict.fromkeys(self._labelled() | self._loose_labels(), 1.0)
         in_content = self._with_descendants(
             self.articles | {element for element, words in self.words.items() if words & CONTENT_WORDS - {"main"}}
         )
@@ -61,12 +71,42 @@ class Layout:
             is_header = (element.tag == "header" or words & HEADER_WORDS) and element not in in_content
             if element.tag in FURNITURE_TAGS or (is_header and element.tag == "header"):
                 certain.add(element)
-            elif element.tag == "form" or is_header or words & FURNITURE_WORDS:
-                likely.add(element)
+            elif element.tag == "form":
+                own_hints[element] = 1.0
+            elif is_header:
+                own_hints[element] = max(own_hints.get(element, 0), CLEAR_HINT)
         # What surrounds the main element is no furniture, but furniture that was never closed.
         around_main = set(_lineage(next((element for element in self.page.elements if element.tag == "main"), None)))
-        certain -= around_main
-        return certain | (likely - around_main - self._wrappers(self._with_descendants(certain)))
+        furniture, hints = self._with_descendants(certain - around_main), {}
+        wrappers = around_main | self._wrappers(furniture)
+        for element in self.page.elements:
+            inherited = hints[element.parent.block] if element.parent else 0.0
+            hints[element] = inherited if element in wrappers else max(inherited, own_hints.get(element, 0.0))
+        return furniture, hints
+
+    def _name_hints(self) -> dict[Element, float]:
+        """What each element's own names suggest.
+
+        The id of a heading or of a section of paragraphs is mostly an anchor that names a topic. It counts half, and
+        not at all if it repeats the heading.
+        """
+        anchored, headings = set(), {}
+        for element in self.page.elements:
+            if element.tag in ("p", "section"):
+                anchored.add(element.parent.block)
+        for block in self.page.blocks:
+            if block.element.tag in HEADINGS:
+                anchored.add(block.element)
+                for headed in (block.element, block.element.parent.block):
+                    headings.setdefault(headed, block.text)
+
+        def hint(element: Element, name: str) -> float:
+            if name != element.id or element not in anchored:
+                return furniture_hint(name)
+            return 0.0 if name_words(name) <= name_words(headings.get(element, "")) else furniture_hint(name) / 2
+
+        suspects = (element for element, words in self.words.items() if words & FURNITURE_WORDS)
+        return {element: max(hint(element, name) for name in element.names.split()) for element in suspects}
 
     def _labelled(self) -> set[Element]:
         """The containers whose text opens with a label such as 'Comments'."""
@@ -99,16 +139,16 @@ class Layout:
         return found
 
     def _notices(self) -> set[Element]:
-        """The containers outside any marked article that say nothing but a short notice about cookies or rights."""
+        """The containers outside any marked article that say nothing but a notice about cookies or rights."""
         containers = [self.containers[block.element] for block in self.page.blocks]
         n_blocks = Counter(containers)
         notices = {
             container
             for container, block in zip(containers, self.page.blocks)
-            if n_blocks[container] == 1 and len(block.text) <= MAX_NOTICE_CHARS and NOTICE.search(block.text)
+            if n_blocks[container] == 1 and NOTICE.search(block.text)
         }
         outer = {self.containers[inner.parent.block] for inner in self.containers.values() if inner.parent}
-        return notices - outer - self.articles
+        return self._with_descendants(notices - outer - self.articles)
 
     def _wrappers(self, furniture: set[Element]) -> set[Element]:
         """The elements that hold the article, whatever they are called.
@@ -140,6 +180,7 @@ class Layout:
         for block in self.prose:
             container = self.containers[block.element]
             amount = 0.1 if block.element.tag == "h1" else len(block.text) * (1 - block.link_share)
+            amount *= NOTICE_SHARE if block.element in self.notices else 1 - self.hints[block.element] / CLEAR_HINT
             # A container with one run of bare text may be a paragraph of the container above.
             is_paragraph = container is block.element and n_blocks[container] == 1
             for share in (1.0, 0.8, 0.4) if is_paragraph else (1.0, 0.5):
@@ -160,11 +201,22 @@ class Layout:
         best = max(scores, key=score)
         if article := next((element for element in _lineage(best) if element.tag == "article"), None):
             return self._with_descendants({article})
-        likeness = attrgetter("parent", "tag", "names") if best.names or best.tag == "section" else id
-        alike = {other for other in scores if likeness(other) == likeness(best)}
+        alike = {best}
+        if _classes(best) or best.tag == "section":
+            alike = {other for other in scores if other.parent is best.parent and _kind(other) == _kind(best)}
         core = self._with_descendants(alike)
         return core if self._is_named_content(best) else core - self._outskirts(alike, core)
 
+    def _like_core(self) -> set[Element]:
+        """What lies in boxes with the same path of tags and classes as the core, as when an advert divides a text."""
+        paths, numbers = {}, {}
+        for element in self.page.elements:
+            path = element.parent and paths[element.parent.block], _kind(element)
+            paths[element] = numbers.setdefault(path, len(numbers))
+        outermost = (element for element in self.core if element.parent and element.parent.block not in self.core)
+        wanted = {paths[element] for element in outermost if _classes(element)}
+        return self._with_descendants({element for element, path in paths.items() if path in wanted}) - self.core
+
     def _outskirts(self, containers: set[Element], core: set[Element]) -> set[Element]:
         """Where an article's paragraphs lie flat between other parts of the page, those other parts."""
         own = [place for place, block in enumerate(self.prose) if self.containers[block.element] in containers]
@@ -184,6 +236,14 @@ class Layout:
         return next((element for element in candidates if element.tag == "h1"), None)
 
 
+def _classes(element: Element) -> tuple[str, ...]:
+    return tuple(name for name in element.names.split() if name != element.id)
+
+
+def _kind(element: Element) -> tuple[str, ...]:
+    return element.tag, *_classes(element)
+
+
 def _lineage(element: Element | None) -> Iterator[Element]:
     """The element and the block-level elements around it."""
     while element:

@@ -7,13 +7,23 @@ FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 
 # Words in a class, an id, an ARIA role or the name of a custom element.
 COMMENT_WORDS = frozenset("comment commentlist comments disqus feedback replies reply respond responses".split())
-FURNITURE_WORDS = COMMENT_WORDS | frozenset(
-    """ad ads adsbygoogle adsense adslot advert advertisement advertising adverts alert banner breadcrumb breadcrumbs
-    complementary consent contentinfo cookie cookies copyright crumbs dialog disclaimer discussion foot footer gdpr
-    legal login masthead menu menubar modal nav navbar navigation newsletter notice overlay pager pagination popup
-    promo rail recommended related search share sharing side sidebar signup social sponsor sponsored subscribe tags
-    toolbar topbar trending widget widgets""".split()
+_PLAIN_FURNITURE = frozenset(
+    """ad ads adsbygoogle adsense adslot advert advertisement adverts breadcrumb breadcrumbs comment commentlist
+    comments contentinfo crumbs disqus footer masthead menubar nav navbar newsletter pager pagination popup promo
+    sidebar signup sponsored subscribe toolbar topbar widget widgets""".split()
 )
+# These also name what an article may be about.
+_TOPICAL_FURNITURE = frozenset(
+    """advertising alert banner complementary consent cookie cookies copyright dialog disclaimer discussion feedback
+    foot gdpr legal login menu modal navigation notice overlay rail recommended related replies reply respond responses
+    search share sharing side social sponsor tags trending""".split()
+)
+# These name a part of a page, and so settle the meaning of a topical word beside them.
+_LAYOUT_WORDS = frozenset(
+    """area articles bar block bottom box button buttons container form icons item left links list main page panel post
+    posts right section site stories top wrap wrapper""".split()
+)
+FURNITURE_WORDS = _PLAIN_FURNITURE | _TOPICAL_FURNITURE
 HEADER_WORDS = frozenset({"head", "header"})
 CONTENT_WORDS = frozenset("article content entry main post story".split())
 
@@ -34,3 +44,14 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 def name_words(names: str) -> set[str]:
     """The lower-cased words of names such as ``site-footer cookieNotice``."""
     return {word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", names))} if names else set()
+
+
+def furniture_hint(name: str) -> float:
+    """How clearly a class or id names furniture: ``share-buttons`` 1, ``share`` 0.5, ``share-price`` 0.25."""
+    words = name_words(name)
+    if words & _PLAIN_FURNITURE:
+        return 1.0
+    if not words & _TOPICAL_FURNITURE:
+        return 0.0
+    n_known = len(words & _TOPICAL_FURNITURE) + len(words & _LAYOUT_WORDS)
+    return min(n_known / 2, 1) * n_known / len(words)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.llm import corpus
 from tests.support import frame, rows_of, tuples_of
-from tonewatch.llm.chat import KINDS, fold_events, format_chats, loss_text, read_turns
+from tonewatch.llm.chat import KINDS, fold_events, format_chat_parts, format_chats, loss_text, read_turns
 
 EVENTS = "conv_id bigint, turn bigint, message_id bigint, seq bigint, kind string, role string, text string"
 
@@ -39,8 +39,33 @@ def test_the_template_and_its_loss_mask(spark):
     ]
     chats = format_chats(frame(spark, EVENTS, log))
     text = "<|im_start|>user\nHi<|im_end|>\n<|im_start|>assistant\nHello<|im_end|>\n"
-    assert tuples_of(chats) == [(1, 0, 2, text, [{"start": text.index("Hello"), "length": 5}])]
-    assert corpus.stays_in_the_jvm(corpus.plan_of(chats)) and corpus.plan_of(chats).count("Exchange") == 1
+    assert tuples_of(chats) == [(1, 2, text, [{"start": text.index("Hello"), "length": 5}])]
+    assert corpus.stays_in_the_jvm(corpus.plan_of(chats))
+    assert corpus.plan_of(format_chat_parts(frame(spark, EVENTS, log))).count("Exchange") == 1
+
+
+def test_a_regeneration_under_a_new_id_supersedes_only_the_earlier_answers_of_its_turn(spark):
+    log = [
+        (1, 1023, 1, 1, "message", "assistant", "another turn"),
+        (1, 1024, 2, 2, "message", "user", "another role"),
+        (1, 1024, 3, 3, "message", "assistant", "rejected"),
+        (1, 1024, 4, 4, "regenerate", "assistant", "rejected too"),
+        (1, 1024, 5, 5, "regenerate", None, "acc"),
+        (1, 1024, 3, 6, "delta", None, " late"),
+        (1, 1024, 5, 7, "edit", None, "accepted"),
+        (1, 1024, 6, 8, "message", "assistant", "afterthought"),
+    ]
+    [(texts,)] = tuples_of(format_chats(frame(spark, EVENTS, log)).select(read_turns(F.col("formatted"))["text"]))
+    assert texts == ["another turn", "accepted", "afterthought", "another role"]
+
+
+def test_a_conversation_of_many_long_turns_is_one_row(spark):
+    text = F.concat("id", F.repeat(F.lit("é"), 5000)).alias("text")
+    log = spark.range(2100).select("*", text).selectExpr(
+        "1 AS conv_id", "id AS turn", "id AS message_id", "0 AS seq", "'message' AS kind", "'assistant' AS role", "text"
+    )
+    read_back = format_chats(log).select("n_turns", loss_text(F.col("formatted"), F.col("loss_spans")))
+    assert tuples_of(read_back) == [(2100, "".join(f"{turn}{'é' * 5000}" for turn in range(2100)))]
 
 
 def test_any_text_and_role_is_read_back_and_none_forges_a_turn(spark):
@@ -56,11 +81,12 @@ def test_any_text_and_role_is_read_back_and_none_forges_a_turn(spark):
     chats = format_chats(frame(spark, EVENTS, log), turns_per_part=50).withColumns(
         {"turns": read_turns(F.col("formatted")), "loss": loss_text(F.col("formatted"), F.col("loss_spans"))}
     )
-    parts = rows_of(chats.orderBy("part"))
-    assert len(parts) == 13 and sum(part["formatted"].count("<|") for part in parts) == 2 * len(turns)
-    read_back = [(turn["role"], turn["text"]) for part in parts for turn in part["turns"]]
-    assert read_back == [(role or "", text or "") for role, text in turns]
-    assert "".join(part["loss"] for part in parts) == "".join(text for role, text in turns if role == "assistant")
+    [chat] = rows_of(chats)
+    parts = rows_of(format_chat_parts(frame(spark, EVENTS, log), turns_per_part=50).sort("part"))
+    assert len(parts) == 13 and "".join(part["formatted"] for part in parts) == chat["formatted"]
+    assert chat["formatted"].count("<|") == 2 * len(turns)
+    assert [tuple(turn.values()) for turn in chat["turns"]] == [(role or "", text or "") for role, text in turns]
+    assert chat["loss"] == "".join(text for role, text in turns if role == "assistant")
 
 
 def test_messages_of_one_turn_all_stay_in_the_order_of_role_and_text(spark):

@@ -6,7 +6,7 @@ An event has a ``conv_id``, the ``turn`` and ``message_id`` of the message that
     message     starts the message with this text
     delta       appends streamed text
     edit        replaces the text
-    regenerate  discards the text and starts again with this one
+    regenerate  starts again with this text, and supersedes the earlier messages of its turn and role
     delete      removes the message, unless a later event other than a delta brings it back
 """
 
@@ -15,12 +15,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tonewatch.llm.frames import let, restrict
 from tonewatch.llm.words import text_or_empty
+from tonewatch.sources.scratch import materialize
 
 KINDS = ("message", "delta", "edit", "regenerate", "delete")
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 TURNS_PER_PART = 1024
 
+_CHUNK_CHARS = 1024
 _PART = ("conv_id", "part")
 _MESSAGE = (*_PART, "turn", "message_id")
 
@@ -28,17 +31,45 @@ _MESSAGE = (*_PART, "turn", "message_id")
 def format_chats(
     events: DataFrame, loss_roles: Sequence[str] = ("assistant",), turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
-    """One row per conversation and ``part``: ``n_turns``, the ``formatted`` text and its ``loss_spans``.
+    """One row per conversation: ``n_turns``, the ``formatted`` text and its ``loss_spans``.
 
-    A part is a range of ``turns_per_part`` turn numbers, so nearly every conversation has one, while an endless
-    one is spread over tasks; its parts in order are the whole. The events are shuffled once.
+    The work is done by ``format_chat_parts``, so an endless conversation is sorted and folded by many tasks, and
+    ``turns_per_part`` has no effect on the result. Only conversations of several parts are shuffled a second time.
 
     A null text is empty, and no text is shortened. Other columns are ignored, and no events give no rows. For ties,
     repeats and other nulls see ``fold_events`` and ``render``.
     """
+    parts = events.select("conv_id", part_of(F.col("turn"), turns_per_part)).distinct()
+    divided = materialize(parts.groupBy("conv_id").count().where(F.col("count") > 1).select("conv_id"))
+    whole, pieces = (
+        format_chat_parts(restrict(events, divided, how), loss_roles, turns_per_part)
+        for how in ("left_anti", "left_semi")
+    )
+    return whole.drop("part").unionByName(_rejoined(pieces))
+
+
+def format_chat_parts(
+    events: DataFrame, loss_roles: Sequence[str] = ("assistant",), turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
+    """Like ``format_chats``, with a row per ``part``: for logs in which a conversation is too long for one value.
+
+    A part is a range of ``turns_per_part`` turn numbers. The events are shuffled once.
+    """
     return render(fold_events(events, turns_per_part), loss_roles)
 
 
+def _rejoined(parts: DataFrame) -> DataFrame:
+    so_far = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("part")).rowsBetween(Window.unboundedPreceding, 0)
+    placed = parts.withColumn("offset", F.sum(F.length("formatted")).over(so_far) - F.length("formatted"))
+    spans = F.transform("loss_spans", lambda span: span.withField("start", span["start"] + F.col("offset")))
+    texts = F.sort_array(F.collect_list(F.struct("offset", "formatted")))["formatted"]
+    return placed.groupBy("conv_id").agg(
+        F.sum("n_turns").alias("n_turns"),
+        F.array_join(texts, "").alias("formatted"),
+        F.sort_array(F.flatten(F.collect_list(spans))).alias("loss_spans"),
+    )
+
+
 def part_of(turn: Column, turns_per_part: int = TURNS_PER_PART) -> Column:
     """The part that a turn falls in. Messages without a turn make up the null part, which comes last."""
     return F.call_function("div", turn, F.lit(turns_per_part))
@@ -49,7 +80,8 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
 
     Events apply in the order of ``seq``, null first. At a tie a delta comes last, and then kind and text decide.
     An event that is delivered twice counts once. A null kind is a ``message`` and unknown kinds are ignored.
-    The role is the first that an event states, or empty. A null id is an id like any other.
+    The role is the first that an event states; without any it is ``assistant`` for a regenerated message, and
+    otherwise empty. A null id is an id like any other.
     """
     kind = F.coalesce("kind", F.lit("message"))
     log = events.where(kind.isin(*KINDS)).select(
@@ -66,17 +98,23 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     newest_first = Window.partitionBy(*_MESSAGE).orderBy(*map(F.desc, ("seq", "is_delta", "kind", "text", "role")))
     later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
     whole = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    in_force = (
-        log.repartition(*_PART)
-        .withColumns({"restarts": F.count_if(~F.col("is_delta")).over(later), "role": F.last("role", True).over(whole)})
-        .where(F.col("restarts") == 0)
-    )
-    folded = in_force.groupBy(*_MESSAGE).agg(
-        F.coalesce(F.max("role"), F.lit("")).alias("role"),
+    moment = F.struct("seq", "message_id")
+    history = {
+        "restarts": F.count_if(~F.col("is_delta")).over(later),
+        "role": F.last("role", True).over(whole),
+        "started": F.min(moment).over(whole),
+        "regenerated": F.max(F.when(F.col("kind") == "regenerate", moment)).over(whole),
+    }
+    in_force = log.repartition(*_PART).withColumns(history).where(F.col("restarts") == 0)
+    folded = in_force.groupBy(*_MESSAGE, "started", "regenerated").agg(
+        F.coalesce(F.max("role"), F.when(F.isnotnull("regenerated"), "assistant"), F.lit("")).alias("role"),
         F.array_join(F.sort_array(F.collect_set(F.struct("seq", "is_delta", "text")))["text"], "").alias("text"),
         F.bool_or(F.col("kind") == "delete").alias("deleted"),
     )
-    return folded.where(~F.col("deleted")).drop("deleted")
+    last_regenerated = F.max("regenerated").over(Window.partitionBy(*_PART, "turn", "role"))
+    is_superseded = (F.greatest("started", "regenerated") < last_regenerated).eqNullSafe(True)
+    final = folded.withColumn("deleted", F.col("deleted") | is_superseded).where(~F.col("deleted"))
+    return final.select(*_MESSAGE, "role", "text")
 
 
 def render(messages: DataFrame, loss_roles: Sequence[str] = ("assistant",)) -> DataFrame:
@@ -122,5 +160,12 @@ def read_turns(formatted: Column) -> Column:
 
 def loss_text(formatted: Column, loss_spans: Column) -> Column:
     """All the text under the loss mask, unescaped, with nothing between the spans."""
-    texts = F.transform(loss_spans, lambda span: unescape(F.substr(formatted, span["start"] + 1, span["length"])))
-    return F.array_join(texts, "")
+
+    def under(span: Column, chunks: Column) -> Column:
+        first, skipped = F.floor(span["start"] / _CHUNK_CHARS), span["start"] % _CHUNK_CHARS
+        around = F.array_join(F.slice(chunks, first + 1, F.ceil((skipped + span["length"]) / _CHUNK_CHARS)), "")
+        return unescape(F.substr(around, skipped + 1, span["length"]))
+
+    # A position in UTF-8 is found by counting from the start, so each span counts only within its own chunks.
+    cut_up = F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{_CHUNK_CHARS}}}+"), 0)
+    return F.array_join(let(cut_up, lambda chunks: F.transform(loss_spans, lambda span: under(span, chunks))), "")

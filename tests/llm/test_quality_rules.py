@@ -77,10 +77,28 @@ def test_a_document_is_judged_within_its_language_and_source(spark):
         (2, corpus.prose(draw, 120).upper(), "short", None),
         (3, corpus.prose(draw, 120).replace(" ", " | "), "short", None),
         (0, corpus.prose(draw, 20_000, (5, 8)), "long", None),
-        (0, corpus.prose(draw, 120).upper(), "short", "alone"),
+        (4, corpus.prose(draw, 120).upper(), "short", "alone"),
+        (0, corpus.prose(draw, 120).upper(), "alone", None),
     ]
     rejected = QualityRules().judge(corpus.documents(spark, rows)).where("NOT kept")
-    assert tuples_of(rejected.select("doc_id", "base_failed")) == [(1, False), (2, False), (3, False)]
+    assert tuples_of(rejected.select("doc_id", "base_failed")) == [(1, False), (2, False), (3, False), (4, False)]
+
+
+def test_a_large_source_keeps_its_own_style_which_is_rejected_in_a_small_one(spark):
+    draw = random.Random(17)
+    rows = [(0, corpus.prose(draw, 120), "l", "usual") for _ in range(1500)]
+    rows += [(0, corpus.prose(draw, 120, (4, 6)), "l", "technical") for _ in range(500)]
+    rows += [(1, corpus.prose(draw, 120, (4, 6)), "l", "small") for _ in range(3)]
+    rejected = QualityRules().judge(corpus.documents(spark, rows)).where("NOT kept")
+    assert tuples_of(rejected.select("doc_id")) == [(1,)] * 3
+
+
+def test_junk_is_rejected_when_every_source_is_small(spark, plain_tables):
+    labels = {row["doc_id"]: row["quality"] for row in plain_tables.rows("labels")}
+    docs = jobs.read_table(spark, plain_tables.folder, "documents").withColumn("source", F.col("doc_id") % 400)
+    judged = rows_of(QualityRules().judge(docs).where("NOT base_failed"))
+    junk, good = ([row["kept"] for row in judged if labels.get(row["doc_id"]) == quality] for quality in (0, 1))
+    assert np.mean(good) >= 0.98 and np.mean(junk) <= 0.1
 
 
 def test_the_job_keeps_good_samples_and_rejects_junk(spark, plain_tables):

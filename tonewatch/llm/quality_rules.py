@@ -85,12 +85,16 @@ class QualityRules:
     A document fails the base rules with fewer than ``min_words``, or more than ``max_repeat_percent`` repeat words.
     The others of each group give a minimum-covariance-determinant estimate over the share ``support``. One of them
     is an outlier if a normal distribution would put less than ``significance`` of all rows as far out.
+
+    A few documents cannot say what is normal, and most sources are small. So each estimate is shrunk towards that of
+    the wider group without the last of the ``group_cols``, its language, which counts as ``prior_rows`` documents.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     support: float = 0.6
     significance: float = 1e-4
+    prior_rows: float = 50
     group_cols: Sequence[str] = ("lang", "source")
     id_col: str = "doc_id"
     text_col: str = "text"
@@ -99,7 +103,7 @@ class QualityRules:
         """One row per input row: its id, the ``TextStatistics``, ``base_failed``, ``kept`` and its ``distance``.
 
         The Mahalanobis distance is null where the base rules failed. Null is a language and a source like any
-        other, repeated rows all count, and a document that is alone in its group is at distance 0. The texts
+        other, repeated rows all count, and a document that is alone in its language is at distance 0. The texts
         are read once; everything after that works on a few numbers per row.
 
         A null or empty text has all counts 0 and fails the base rules, and texts of any length are counted whole.
@@ -108,7 +112,7 @@ class QualityRules:
         values, floors = zip(*_transformed())
         estimator = RobustCovariance(floors, self.support)
         measured = materialize(self._measured(docs)).withColumn("vector", F.array(*values))
-        estimates = estimator.fit(measured.where(~F.col("base_failed")))
+        estimates = self._estimates(estimator, measured.where(~F.col("base_failed")))
 
         passed = lookup(measured.where(~F.col("base_failed")), estimates, "group", "n_rows")
         rated = passed.withColumn("distance", F.sqrt(estimator.squared_distance("vector", "whitening")))
@@ -121,16 +125,34 @@ class QualityRules:
             "distance",
         )
 
+    def _estimates(self, estimator: RobustCovariance, rows: DataFrame) -> DataFrame:
+        """The shrunk estimate of every group. The wider groups are fitted in the same passes."""
+        names = F.from_json("group", "array<string>")
+        wider, is_wider = _wider_group(names), F.size(names) < len(self.group_cols)
+        fitted = estimator.fit(rows.withColumn("group", F.explode(F.array("group", "wider_group"))))
+        priors = fitted.where(is_wider).toDF("wider_group", "n_wider", "prior")
+        paired = lookup(fitted.where(~is_wider).withColumn("wider_group", wider), priors, "wider_group", "n_wider")
+        own_weight = F.col("n_rows") / (F.col("n_rows") + self.prior_rows)
+        whitening = estimator.shrunk(F.col("whitening"), F.coalesce("prior", "whitening"), own_weight)
+        return materialize(paired.select("group", "n_rows", whitening.alias("whitening")))
+
     def _measured(self, docs: DataFrame) -> DataFrame:
         @F.arrow_udf(", ".join(f"{name} bigint" for name in TextStatistics._fields))
         def statistics(texts: pa.Array) -> pa.Array:
             kind = pa.struct(dict.fromkeys(TextStatistics._fields, pa.int64()))
             return pa.array([measure(text.as_py()) for text in texts], kind)
 
-        group = F.to_json(F.array([F.col(name).cast("string") for name in self.group_cols]))
+        names = F.array([F.col(name).cast("string") for name in self.group_cols])
         counted = docs.select(
-            F.col(self.id_col).alias("id"), group.alias("group"), statistics(utf8(self.text_col)).alias("counts")
+            F.col(self.id_col).alias("id"),
+            F.to_json(names).alias("group"),
+            _wider_group(names).alias("wider_group"),
+            statistics(utf8(self.text_col)).alias("counts"),
         )
         is_repetitive = 100 * F.col("n_repeat_words") > self.max_repeat_percent * F.col("n_words")
         is_short = F.col("n_words") < self.min_words
-        return counted.select("id", "group", "counts.*").withColumn("base_failed", is_short | is_repetitive)
+        return counted.select("*", "counts.*").drop("counts").withColumn("base_failed", is_short | is_repetitive)
+
+
+def _wider_group(names: Column) -> Column:
+    return F.to_json(F.filter(names, lambda _, place: place < F.size(names) - 1))

@@ -58,26 +58,42 @@ class RobustCovariance:
     """Fits rows with a non-null ``group`` and a ``vector``, of which up to 1 - ``support`` may be outliers.
 
     ``floors`` gives the least standard deviation of each coordinate. A start is followed until a step lowers the
-    logarithm of its determinant by less than ``tolerance``, for ``max_steps`` at most.
+    logarithm of its determinant by less than ``tolerance``, which it must as the floors bound it from below.
     """
 
     floors: Sequence[float]
     support: float = 0.75
     tolerance: float = 0.01
-    max_steps: int = 20
 
     def fit(self, rows: DataFrame) -> DataFrame:
         """Each ``group`` with its ``n_rows`` and the ``whitening`` for ``squared_distance``. Scans the rows often."""
         snapshots = Snapshots()
         estimates = snapshots.take(self._starts(rows))
         attempts = rows.select("group", "vector", F.explode(F.array(F.lit(0), F.lit(1))).alias("start"))
-        for _ in range(self.max_steps):
+        while not estimates.where(~F.col("settled")).isEmpty():
             estimates = snapshots.take(self._step(attempts, estimates).unionByName(estimates.where("settled")))
-            if estimates.where(~F.col("settled")).isEmpty():
-                break
         best = F.min_by("reweighted", F.struct(F.round("log_determinant", 6), "start"))
         return materialize(estimates.groupBy("group", "n_rows").agg(best.alias("whitening")))
 
+    def shrunk(self, whitening: Column, towards: Column, own_weight: Column) -> Column:
+        """The whitening for a weighted mean of two estimates' centres, and of their covariances."""
+        width = len(self.floors)
+
+        def parameters(whitenings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+            matrices = whitenings.flatten().to_numpy().reshape(-1, width, width + 1)
+            roots = np.linalg.inv(matrices[:, :, 1:])
+            return -roots @ matrices[:, :, :1], roots @ roots.mT
+
+        @F.arrow_udf("array<double>")
+        def blended(own: pa.Array, other: pa.Array, weights: pa.Array) -> pa.Array:
+            weight = weights.to_numpy()[:, None, None]
+            centres, covariances = (weight * a + (1 - weight) * b for a, b in zip(parameters(own), parameters(other)))
+            inverses = np.linalg.inv(np.linalg.cholesky(covariances))
+            matrices = np.concatenate([-inverses @ centres, inverses], axis=2)
+            return pa.array([matrix.ravel() for matrix in matrices], pa.list_(pa.float64()))
+
+        return blended(whitening, towards, own_weight)
+
     def squared_distance(self, vector: str, whitening: str) -> Column:
         """The squared Mahalanobis distance of a vector from an estimate."""
         width = len(self.floors) + 1

@@ -81,6 +81,42 @@ def test_shards_and_islands_beat_best_fit_and_agree_when_run_again(spark):
     assert tuples_of(packer.pack(rows.repartition(5))) == tuples_of(packed.select(*greedy.columns))
 
 
+def test_breeding_saves_most_of_what_the_founders_waste_on_a_hard_shard(spark):
+    draw = random.Random(14)
+    lengths = [draw.randint(400, 1100) for _ in range(8192)]
+    rows = frame(spark, "doc_id int, piece int, length int", [(n, 0, length) for n, length in enumerate(lengths)])
+    bred, founded = (count_sequences(rows_of(packer.pack(rows)), 2048) for packer in (Packer(), Packer(generations=0)))
+    fewest = math.ceil(sum(lengths) / 2048)
+    assert bred - fewest < (founded - fewest) / 5
+
+
+def fewest_bins(sizes: list[int], capacity: int) -> int:
+    """For each subset in turn, the least (bins, load of the last) over all orders of its items."""
+    best = [(1, 0)]
+    for subset in range(1, 1 << len(sizes)):
+        last = ((*best[subset ^ 1 << item], size) for item, size in enumerate(sizes) if subset >> item & 1)
+        best.append(min((n, load + size) if load + size <= capacity else (n + 1, size) for n, load, size in last))
+    return best[-1][0]
+
+
+def test_small_cases_reach_the_exhaustive_optimum_where_the_founders_miss_it():
+    draw, packer, n_missed = random.Random(15), Packer(), 0
+    for _ in range(200):
+        sizes = [draw.randint(15, 60) for _ in range(11)]
+        islands = [Island(sizes, 100, str(number)) for number in range(packer.islands)]
+        founders = [island.founders(packer.population) for island in islands]
+        bred = [island.evolve(own, packer.population, packer.generations)[0] for island, own in zip(islands, founders)]
+        fewest = fewest_bins(sizes, 100)
+        assert min(packing.max() + 1 for packing in bred) == fewest
+        n_missed += min(packing.max() + 1 for own in founders for packing in own) > fewest
+    assert n_missed
+
+
+def test_two_copies_of_a_piece_share_no_sequence(spark):
+    rows = frame(spark, "doc_id int, piece int, length int", [(n, 0, 5 + n % 9) for n in range(60)] * 2)
+    assert Packer(capacity=40, copies_apart=2).pack(rows).select("doc_id", "sequence_id").distinct().count() == 120
+
+
 def test_breeding_improves_on_its_founders():
     sizes = triplets(40)
     island = Island(sizes, 1000, "seed")

@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm import corpus
 from tests.support import frame, tuples_of
-from tonewatch.llm.jobs import URL_RULES
+from tonewatch.llm.jobs import URL_RULES, judge_page_urls
 from tonewatch.llm.url_filter import Rule, Vocabulary, judge_urls
 
 CASES = [
@@ -27,7 +27,13 @@ CASES = [
     ("http://casino.org/casino", "casino.org", "/casino", None, "allow"),
     ("http://free-farm.org", "free-farm.org", "", None, "allow"),
     ("http://essex.org/adult/specialist", "essex.org", "/adult/specialist", None, "allow"),
-    ("http://a.org?" + "a." * 200_000 + "xxx", "a.org", "", None, "block"),
+    ("http://a.org?" + "a." * 200_000 + "porn", "a.org", "", None, "block"),
+    ("http://freeporn.org", "freeporn.org", "", None, "block"),
+    ("http://onlinecasino.org", "onlinecasino.org", "", None, "block"),
+    ("http://bestcheappillsshop.org", "bestcheappillsshop.org", "", None, "block"),
+    ("http://pornic.org/hotels", "pornic.org", "/hotels", None, "allow"),
+    ("http://a.org/pharmacy/sleeping-pills", "a.org", "/pharmacy/sleeping-pills", None, "allow"),
+    ("http://a.org/wiki/Super_Bowl_XXX", "a.org", "/wiki/Super_Bowl_XXX", None, "allow"),
 ]
 
 
@@ -40,7 +46,9 @@ def test_rules_come_first_and_terms_need_boundaries(spark):
 
 def test_counts_equal_searching_for_each_term(spark):
     def count(term: str, url: str) -> int:
-        return len(re.findall(rf"(?<![ab])(?={term.replace(' ', '[^ab]+')}(?![ab]))", url))
+        spaced, compound = re.sub("[^ab]+", " ", f" {url} "), "(?:aba|b b|a|ab|a a)*"
+        starts = (start for start in range(len(spaced)) if re.search(f" {compound}$", spaced[:start]))
+        return sum(bool(re.match(f"{term}{compound} ", spaced[start:])) for start in starts)
 
     draw, vocabulary = random.Random(9), Vocabulary(["aba", "b b"], {"a": 0.25, "ab": 0.5, "a a": 1.0})
     urls = sorted("".join(draw.choices("aab-/7", k=14)) for _ in range(500))
@@ -59,3 +67,21 @@ def test_block_wins_a_tie_and_a_vocabulary_may_be_empty(spark):
     assert tuples_of(judged.select("verdict", "soft_terms")) == [("block", [])]
     with pytest.raises(ValueError, match="allow or block"):
         judge_urls(pages, [Rule("deny", "a.org")])
+
+
+def test_the_job_takes_its_terms_from_a_table_and_equals_plain_python(spark, plain_tables, tmp_path):
+    def judged(page_id: int, url: str) -> tuple:
+        host, path = re.search("://([^/?#]*)([^?#]*)", url).groups()
+        host, words = corpus.ascii_lower(host), set(re.findall("[a-z]+", url.lower()))
+        fits = [rule for rule in URL_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+        if rule := max(fits, key=lambda rule: len(rule.host + rule.path), default=None):
+            return page_id, host, path, rule.host + rule.path, rule.verdict
+        return page_id, host, path, None, "block" if "feed" in words or {"html", "www"} <= words else "allow"
+
+    pages = [tuple(row.values()) for row in plain_tables.rows("SELECT page_id, url FROM pages ORDER BY page_id")]
+    pages += [(10**9, "http://WWW.example.com/en/feed")]
+    terms = [("feed", 0.1), ("feed", 1.0), ("html", 0.5), ("www", 0.5), ("org", None), (None, 1.0)]
+    frame(spark, "page_id bigint, url string", pages).write.parquet(f"{tmp_path}/pages.parquet")
+    frame(spark, "term string, weight double", terms).write.parquet(f"{tmp_path}/url_terms.parquet")
+    found = [row[:5] for row in tuples_of(judge_page_urls(spark, str(tmp_path)))]
+    assert found == [judged(*page) for page in pages] and len({row[3:] for row in found}) == len(URL_RULES) + 2

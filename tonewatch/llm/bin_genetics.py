@@ -12,8 +12,10 @@ from collections.abc import Iterable, Sequence
 
 import numpy as np
 
-INJECTED_BINS = 4
-DISSOLVED_BINS = 8
+# A child differs from its host in about this share of the bins, and in at least so many.
+CHANGED_SHARE, MIN_CHANGED_BINS = 1 / 128, 8
+# Breeding stops once this many children in a row have saved no bin.
+PATIENCE = 24
 
 # The bin of each item. Bins are numbered from 0 without gaps.
 Packing = np.ndarray
@@ -28,6 +30,7 @@ class Island:
         self.capacity = capacity
         self.random = random.Random(seed)
         self.fewest_bins = max(math.ceil(self.sizes.sum() / capacity), int((2 * self.sizes > capacity).sum()))
+        self.n_changed = max(MIN_CHANGED_BINS, round(CHANGED_SHARE * self.fewest_bins))
 
     def cost(self, packing: Packing) -> tuple[int, float]:
         loads = self._loads(packing)
@@ -40,11 +43,15 @@ class Island:
         return [self.best_fit(nothing), *(self._filled(nothing, slack) for slack in slacks)]
 
     def evolve(self, packings: Iterable[Packing], size: int, generations: int) -> list[Packing]:
-        """The ``size`` fittest, best first, after that many children have each had the chance to replace the worst."""
-        population = {self.cost(packing): packing for packing in packings}
+        """The ``size`` fittest, best first, after up to that many children have had the chance to replace the worst.
+
+        It stops sooner when no packing can have fewer bins, or when the children have stopped saving any.
+        """
+        population, n_bins = {self.cost(packing): packing for packing in packings}, []
         for _ in range(generations):
             fittest = sorted(population)[:size]
-            if fittest[0][0] == self.fewest_bins:
+            n_bins.append(fittest[0][0])
+            if n_bins[-1] == self.fewest_bins or n_bins.count(n_bins[-1]) > PATIENCE:
                 break
             population = {cost: population[cost] for cost in fittest}
             host = min(self.random.choices(fittest, k=2))
@@ -57,19 +64,24 @@ class Island:
         """Inject well-filled bins of the donor, remove the host's bins that hold their items, and refit the rest."""
         # The donor's bins are chosen by how much fuller they are than the host's bin of the same item.
         gain = self._loads(donor)[donor] - self._loads(host)[host]
-        promising = np.argsort(-gain, kind="stable")[: 16 * INJECTED_BINS].tolist()
-        chosen = self.random.choices(promising, k=self.random.randint(1, INJECTED_BINS))
+        promising = np.argsort(-gain, kind="stable")[: 8 * self.n_changed].tolist()
+        chosen = self.random.choices(promising, k=self.random.randint(1, self.n_changed // 2))
         injected = np.isin(donor, donor[chosen])
         child = np.where(np.isin(host, host[injected]), _DISPLACED, host)
         child[injected] = donor[injected] + host.max() + 1
         return self.best_fit(child)
 
     def mutate(self, packing: Packing) -> Packing:
-        """Dissolve some of the emptiest bins and as many others, and repack them if that is an improvement."""
+        """Dissolve some of the emptiest bins and as many others, and repack them if that is an improvement.
+
+        The new bins are opened in a random order. Largest first would strand the same items as before.
+        """
         by_load = np.argsort(self._loads(packing), kind="stable").tolist()
-        emptiest = self.random.choices(by_load[: 4 * DISSOLVED_BINS], k=DISSOLVED_BINS)
-        dissolved = [by_load[0], *emptiest, *self.random.choices(by_load, k=DISSOLVED_BINS)]
-        mutant = self._filled(np.where(np.isin(packing, dissolved), _DISPLACED, packing), slack=0)
+        emptiest = self.random.choices(by_load[: 4 * self.n_changed], k=self.n_changed)
+        is_dissolved = np.isin(packing, [by_load[0], *emptiest, *self.random.choices(by_load, k=self.n_changed)])
+        openers = self.sizes[is_dissolved].tolist()
+        self.random.shuffle(openers)
+        mutant = self._filled(np.where(is_dissolved, _DISPLACED, packing), slack=0, openers=openers)
         return min(packing, mutant, key=self.cost)
 
     def best_fit(self, partial: Packing) -> Packing:
@@ -88,15 +100,18 @@ class Island:
                 insort(open_bins, (room - size, number))
         return packing
 
-    def _filled(self, partial: Packing, slack: int) -> Packing:
-        """Put the displaced items into new bins, completing each to within ``slack`` where one or two items can."""
+    def _filled(self, partial: Packing, slack: int, openers: Iterable[int] = ()) -> Packing:
+        """Put the displaced items into new bins, completing each to within ``slack`` where one or two items can.
+
+        A bin starts with the next of the sizes in ``openers`` that is left, or else with the largest.
+        """
         packing = _renumbered(partial)
         displaced = np.flatnonzero(packing == _DISPLACED)
         stock = _Stock(displaced.tolist(), self.sizes[displaced].tolist(), self.capacity)
-        number = int(packing.max())
+        number, openers = int(packing.max()), (size for size in openers if stock.items[size])
         while stock.present:
             number, room = number + 1, self.capacity
-            size = stock.largest(room)
+            size = next(openers, 0) or stock.largest(room)
             while size:
                 packing[stock.take(size)] = number
                 room -= size

@@ -1,7 +1,9 @@
 """The corpus operators with their production settings, as jobs over a folder of Parquet tables."""
 
 import logging
+import math
 import os
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +22,9 @@ from tonewatch.llm.quality_rules import QualityRules
 from tonewatch.llm.secret_scan import NOVEL, PATTERNS, SecretScanner, common_identifiers
 from tonewatch.llm.simhash import SimHashDedup
 from tonewatch.llm.tokenizing import token_pieces
-from tonewatch.llm.url_filter import Rule, judge_urls
+from tonewatch.llm.url_filter import Rule, Vocabulary, judge_urls
 from tonewatch.llm.words import lower_ascii, split_words, text_or_empty
+from tonewatch.sources.folders import exists
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +32,7 @@ EXACT_DEDUP = ExactDedup(normalize=lower_ascii, keep="largest")
 NEAR_DEDUP = SimHashDedup(shingle_words=4, max_distance=4)
 MIXER = Mixer(cycling_weights([3, 1, 2]), share=1.5, max_epochs=2)
 PACKER = Packer(capacity=2048)
+MIX_PACKER = replace(PACKER, copies_apart=math.ceil(MIXER.max_epochs))
 PERIODIC_RUNS = PeriodicRuns(min_repeats=4, min_words=6)
 TOKENIZER_FILE, END_OF_DOCUMENT = "byte_bpe_50k.json", 0
 QUALITY_THRESHOLD = 0.3
@@ -55,8 +59,10 @@ def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page by its URL."""
-    return judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES).drop("url")
+    """Allow or block every page by its URL, with the vocabulary in ``url_terms`` or else the starter one."""
+    has_terms = exists(spark, f"{data_dir}/url_terms.parquet")
+    vocabulary = Vocabulary.from_table(read_table(spark, data_dir, "url_terms")) if has_terms else Vocabulary()
+    return judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES, vocabulary).drop("url")
 
 
 def find_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,9 +169,9 @@ def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
     return token_pieces(docs, tokenizer_file, PACKER.capacity, END_OF_DOCUMENT)
 
 
-def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None, packer: Packer = PACKER) -> DataFrame:
     """Where each piece of the documents goes, with a checksum of its ids. The folder defaults to TOKENIZER_DIR."""
-    return PACKER.pack(_pieces(docs, tokenizer_dir).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return packer.pack(_pieces(docs, tokenizer_dir).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -26,7 +26,8 @@ class Packer:
     The rows are sorted by length and dealt out to shards of at most ``shard_size``, so that every shard gets the
     same blend of long and short and dividing the problem wastes under one sequence per shard. Each shard is
     solved by several ``islands``, which are separate groups on the cluster. In each of the ``epochs`` an island
-    breeds ``generations`` children in its ``population``, and then sends its best to the next island in the ring.
+    breeds up to ``generations`` children in its ``population``, and then sends its best to the next island in the ring.
+    Up to ``copies_apart`` rows with the same keys and length are dealt to different shards, and so share no sequence.
 
     Only lengths take part, so the rows themselves are shuffled once. The search is seeded, so a task that is
     run again gives the same packing.
@@ -37,7 +38,8 @@ class Packer:
     islands: int = 3
     population: int = 3
     epochs: int = 2
-    generations: int = 12
+    generations: int = 200
+    copies_apart: int = 1
     seed: int = 0
 
     def pack(self, pieces: DataFrame, keys: Sequence[str] = ("doc_id", "piece")) -> DataFrame:
@@ -52,7 +54,7 @@ class Packer:
         n_rows, n_fitting = stored.agg(F.count("*"), F.count_if(F.col("size").between(1, self.capacity))).first()
         if n_fitting < n_rows:
             raise ValueError(f"{n_rows - n_fitting} lengths are not from 1 to {self.capacity}")
-        n_shards = max(math.ceil(n_rows / self.shard_size), 1)
+        n_shards = max(math.ceil(n_rows / self.shard_size), self.copies_apart)
         items = assign_ids(stored.drop("row"), [F.desc("size"), "draw", "row_no"], "item", start=0)
 
         in_order = F.sort_array(F.collect_list(F.struct("item", F.col("size").cast("int").alias("size"))))
@@ -108,7 +110,10 @@ class Packer:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids`` end to end, its ``length``, and the ``offsets`` of its pieces."""
+    """One row per ``sequence_id``: its ``ids`` end to end, its ``length``, and the ``offsets`` of its pieces.
+
+    The rows are those of ``Packer.pack``. Their other columns are ignored, and no rows give no rows.
+    """
     gathered = packed.groupBy("sequence_id").agg(
         F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces"), F.sum("length").alias("length")
     )

@@ -36,7 +36,8 @@ def token_pieces(
     one of more than ``max_length`` is cut, and only its first piece is shorter than that. ``ids`` holds
     little-endian unsigned 32-bit integers. Every row is a document, whether or not its id is null or repeated.
 
-    ``tokenizer_file`` is a ``tokenizers`` JSON file. It is read here and sent to the executors.
+    A null text is empty, and texts of any length are encoded whole. Other columns are ignored, and no rows give no
+    rows. ``tokenizer_file`` is a ``tokenizers`` JSON file. It is read here and sent to the executors.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     encoder_type = _WordCachingEncoder if _splits_at_spaces(json.loads(definition)) else _Encoder

@@ -13,20 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonewatch.llm.frames import boxed, unboxed
+from tonewatch.llm.url_terms import GLUE_WORDS, SOFT_TERMS, STRICT_TERMS
 from tonewatch.llm.words import lower_ascii, text_or_empty
+from tonewatch.session import collect_within
 
-# A starter vocabulary of pornography, gambling, drug, piracy and spam terms. One strict term condemns a URL.
-STRICT_TERMS = (
-    "adult x", "camgirl", "camgirls", "cialis", "hentai", "keygen", "online casino", "payday loan", "payday loans",
-    "porn", "porno", "sexcam", "viagra", "warez", "x rated", "xxx",
-)
-# Soft terms also have innocent uses. The weight says how rare those are.
-SOFT_TERMS = {
-    "ads": 0.5, "adult": 0.6, "bet": 0.5, "bets": 0.7, "betting": 0.7, "bonus": 0.4, "casino": 0.8, "cheap": 0.4,
-    "click": 0.3, "crack": 0.5, "dating": 0.5, "escort": 0.7, "farm": 0.2, "free": 0.3, "girls": 0.4, "hot": 0.3,
-    "jackpot": 0.7, "loans": 0.4, "lottery": 0.6, "nude": 0.8, "pharmacy": 0.6, "pills": 0.7, "poker": 0.6,
-    "replica": 0.6, "sex": 0.7, "slots": 0.6, "spam": 0.8, "torrent": 0.7, "track": 0.5, "webcam": 0.4, "win": 0.3,
-}
+MAX_TERMS = "spark.tonewatch.maxUrlTerms"
 
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 
@@ -41,12 +32,29 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Rejects a URL with a ``strict`` term, or with ``min_soft_terms`` distinct soft ones of ``min_weight`` in all."""
+    """Rejects a URL with a ``strict`` term, or with ``min_soft_terms`` distinct soft ones of ``min_weight`` in all.
+
+    The ``glue`` words are harmless, but may make up a compound with the terms.
+    """
 
     strict: Sequence[str] = STRICT_TERMS
     soft: Mapping[str, float] = field(default_factory=lambda: SOFT_TERMS)
     min_soft_terms: int = 2
     min_weight: float = 1.0
+    glue: Sequence[str] = GLUE_WORDS
+
+    @classmethod
+    def from_table(cls, terms: DataFrame) -> "Vocabulary":
+        """From rows of a ``term`` and its ``weight``: strict from 1 on, glue at 0 or null, and soft in between.
+
+        A repeated term has its greatest weight, and a null one is ignored. More than the session's ``MAX_TERMS``, by
+        default 10,000, is an error.
+        """
+        greatest = terms.dropna(subset="term").groupBy("term").agg(F.coalesce(F.max("weight"), F.lit(0.0)))
+        weights = dict(collect_within(greatest.orderBy("term"), MAX_TERMS))
+        soft = {term: weight for term, weight in weights.items() if 0 < weight < 1}
+        strict = [term for term, weight in weights.items() if weight >= 1]
+        return cls(strict, soft, glue=[term for term, weight in weights.items() if weight <= 0])
 
 
 def judge_urls(
@@ -55,19 +63,18 @@ def judge_urls(
     """Add each URL's ``host``, ``path``, deciding ``rule`` and ``verdict``, and the vocabulary's findings.
 
     The longest rule that fits decides, and ``block`` at a tie. Without one the vocabulary does. Its terms are sought
-    in the whole URL, percent-decoded and in any case, and count only between non-letters: ``sex`` is not in
-    ``essex``. The findings are ``strict_hits`` and ``soft_hits`` (occurrences), the distinct ``soft_terms`` and
-    their ``soft_weight``. A URL that is null or lacks ``://`` has an empty host and path.
+    in the whole URL, percent-decoded and in any case. They count only between non-letters, or in a compound that is
+    wholly made of terms and glue: ``porn`` is in ``freeporn``, but ``sex`` is not in ``essex``. The findings are
+    ``strict_hits`` and ``soft_hits`` (occurrences), the distinct ``soft_terms`` and their ``soft_weight``. A URL that
+    is null or lacks ``://`` has an empty host and path.
 
-    Rules and terms travel with the tasks, and the time per URL does not depend on their number. Nothing is shuffled.
+    Rules and terms are sent to the tasks, and the time per URL does not depend on their number. No URL is shuffled.
     Repeated rows stay repeated, and no rows give no rows. Other columns pass through unless a result has their name.
     """
     url = text_or_empty(url_col)
     host, path = (F.regexp_extract(url, "://([^/?#]*+)([^?#]*+)", group) for group in (1, 2))
     parsed = boxed(pages, host=lower_ascii(host), path=path, url=url)
-    judged = parsed.withColumns(
-        {"ruling": _ruling(F.col("host"), F.col("path"), rules), "found": _findings(F.col("url"), vocabulary)}
-    )
+    judged = _with_ruling(parsed, rules).withColumn("found", _findings(F.col("url"), vocabulary))
     found = {name: F.col("found")[name] for name in ("strict_hits", "soft_hits", "soft_terms", "soft_weight")}
     several = F.size(found["soft_terms"]) >= vocabulary.min_soft_terms
     weighty = found["soft_weight"] >= vocabulary.min_weight
@@ -76,45 +83,53 @@ def judge_urls(
     return unboxed(judged, results | {"verdict": F.coalesce("ruling.verdict", by_terms)} | found)
 
 
-def _ruling(host: Column, path: Column, rules: Iterable[Rule]) -> Column:
+def _with_ruling(urls: DataFrame, rules: Iterable[Rule]) -> DataFrame:
+    """Add the ``ruling``: the ``verdict`` and ``rule`` of the longest that fits. Each ending of a host is looked up."""
     by_host = defaultdict(list)
     for rule in rules:
         if rule.verdict not in ("allow", "block"):
             raise ValueError(f"a rule must allow or block: {rule}")
-        by_host[rule.host.lower()].append((rule.path, rule.verdict))
-    most_labels = max((name.count(".") + 1 for name in by_host), default=0)
+        name = rule.host.lower() + rule.path
+        by_host[rule.host.lower()].append({"length": len(name), "verdict": rule.verdict, "rule": name, "to": rule.path})
+    if not by_host:
+        return urls.withColumn("ruling", F.lit(None).cast("struct<verdict: string, rule: string>"))
 
-    def longest_fit(host: str, path: str) -> tuple[str | None, str | None]:
-        labels = host.rsplit(".", most_labels)
-        domains = (".".join(labels[start:]) for start in range(len(labels)))
-        fits = [
-            (len(domain + prefix), verdict, domain + prefix)
-            for domain in domains
-            for prefix, verdict in by_host.get(domain, ())
-            if path.startswith(prefix)
-        ]
-        return max(fits)[1:] if fits else (None, None)
-
-    @F.arrow_udf("verdict string, rule string")
-    def ruling(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        kind = pa.struct({"verdict": pa.string(), "rule": pa.string()})
-        return pa.array(list(map(longest_fit, hosts.to_pylist(), paths.to_pylist())), kind)
-
-    return ruling(host, path)
+    table = urls.sparkSession.createDataFrame(pa.table({"domain": list(by_host), "rules": list(by_host.values())}))
+    fitting = []
+    for n_labels in sorted({host.count(".") + 1 for host in by_host}):
+        domain, listed = f"domain_{n_labels}", f"rules_{n_labels}"
+        ending = F.substring_index("host", ".", -n_labels)
+        urls = urls.join(F.broadcast(table.toDF(domain, listed)), F.col(domain) == ending, "left")
+        fitting.append(F.array_max(F.filter(listed, lambda rule: F.startswith("path", rule["to"]))))
+    return urls.withColumn("ruling", F.array_max(F.array(fitting)))
 
 
 def _spaced(text: str) -> str:
-    """The runs of letters, each between single spaces, so that a term can match only from boundary to boundary."""
+    """The runs of letters, each between single spaces."""
     return _NOT_LETTERS.sub(" ", f" {unquote(text).casefold()} ")
 
 
+def _bounded_terms(automaton: ahocorasick.Automaton, spaced: str) -> list[str]:
+    """The terms of the matches that reach a boundary on both sides, by themselves or through adjoining matches."""
+    matches = [(last + 1 - length, last + 1, term) for last, (term, length) in automaton.iter(spaced)]
+    from_left, from_right = set(), set()
+    for start, end, _ in matches:
+        if spaced[start - 1] == " " or start in from_left:
+            from_left.update((start, end))
+    for start, end, _ in reversed(matches):
+        if spaced[end] == " " or end in from_right:
+            from_right.update((start, end))
+    return [term for start, end, term in matches if term and start in from_left and end in from_right]
+
+
 def _findings(url: Column, vocabulary: Vocabulary) -> Column:
     strict, soft = set(vocabulary.strict), dict(vocabulary.soft)
-    if blank := [term for term in (*strict, *soft) if _spaced(term) == " "]:
+    entries = dict.fromkeys(vocabulary.glue) | {term: term for term in (*soft, *sorted(strict))}
+    if blank := [word for word in entries if _spaced(word) == " "]:
         raise ValueError(f"terms must have letters: {blank}")
 
     def counted(automaton: ahocorasick.Automaton, url: str) -> tuple[int, int, list[str], float]:
-        hits = Counter(term for _, term in automaton.iter(_spaced(url))) if len(automaton) else Counter()
+        hits = Counter(_bounded_terms(automaton, _spaced(url)) if entries else ())
         soft_terms = sorted(hits.keys() - strict)
         soft_hits = sum(hits[term] for term in soft_terms)
         return hits.total() - soft_hits, soft_hits, soft_terms, round(sum(soft[term] for term in soft_terms), 9)
@@ -122,8 +137,9 @@ def _findings(url: Column, vocabulary: Vocabulary) -> Column:
     @F.arrow_udf("strict_hits int, soft_hits int, soft_terms array<string>, soft_weight double")
     def findings(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         automaton = ahocorasick.Automaton()
-        for term in (*soft, *sorted(strict)):
-            automaton.add_word(_spaced(term), term)
+        for word, term in entries.items():
+            spelling = _spaced(word).strip()
+            automaton.add_word(spelling, (term, len(spelling)))
         automaton.make_automaton()
         counts = {"strict_hits": pa.int32(), "soft_hits": pa.int32()}
         kind = pa.struct(counts | {"soft_terms": pa.list_(pa.string()), "soft_weight": pa.float64()})

@@ -2,7 +2,7 @@
 
 A stage takes the session, the documents that the stage before it kept, and the folder of input tables. All but the
 last return the columns that they were given, whatever those are called. A null text counts as empty, any other
-column may be null, and no documents in means no rows out.
+column may be null, texts of any length are read whole, and no documents in means no rows out.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,8 +32,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's pieces in sequences. Each copy of a document gets places of its own."""
-    return jobs.packing_layout(docs)
+    """Place every row's pieces in sequences. The two copies of a piece never share one."""
+    return jobs.packing_layout(docs, packer=jobs.MIX_PACKER)
 
 
 STAGES = [

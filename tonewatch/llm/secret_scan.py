@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tonewatch.llm.frames import boxed, unboxed
 from tonewatch.llm.words import text_or_empty, utf8
+from tonewatch.sources.scratch import staged
 
 
 class Pattern(NamedTuple):
@@ -73,7 +74,9 @@ def common_identifiers(docs: DataFrame, size: int = 16_384, min_docs: int = 3, t
 
     counted = docs.select(utf8(text_col)).mapInArrow(count, "part string, n_docs bigint")
     totals = counted.where(F.length("part").between(3, 24)).groupBy("part").agg(F.sum("n_docs").alias("n_docs"))
-    return [row.part for row in totals.where(F.col("n_docs") >= min_docs).orderBy(F.desc("n_docs"), "part").take(size)]
+    # Taken directly, the best of every partition would all be sent here to be merged.
+    with staged(totals.where(F.col("n_docs") >= min_docs).orderBy(F.desc("n_docs"), "part").limit(size)) as common:
+        return [row.part for row in sorted(common.collect(), key=lambda row: (-row.n_docs, row.part))]
 
 
 def _spelled_out(text: str) -> bytes:

@@ -3,10 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import article, assert_same_table, settings, tuples_of, urls_of, utc, write_inputs
+from tests.support import article, assert_same_table, rows_written, settings, tuples_of, urls_of, utc, write_inputs
 from tonewatch.operators.numbering import assign_batches
 from tonewatch.operators.screening import Screening, Wave
-from tonewatch.plans import screening, screening_sql, vendor_files
+from tonewatch.plans import screening, screening_sql, storage, vendor_files
 from tonewatch.plans.shared import JobData, Stored
 from tonewatch.sources.catalog import load_vendor_csv
 from tonewatch.sources.tables import Store
@@ -106,3 +106,17 @@ def test_a_failed_refresh_keeps_the_news_and_the_log(spark, seven_vendors, tmp_p
     with pytest.raises(Exception, match="made up for the test"):
         tables.refresh(data.vendors, unreadable, data.titles)
     assert tuples_of(tables.holdings(data.vendors.select("watch_id"))) == holdings
+
+
+def test_an_unlisted_vendor_costs_a_tombstone_until_the_news_is_compacted(spark, seven_vendors, tmp_path):
+    out, shorter = str(tmp_path / "out"), write_inputs(tmp_path / "shorter", watchlist=zip(range(1, 7)))
+    screening.screen_vendors(spark, seven_vendors.folder, out)
+    with rows_written(out) as written:
+        assert tuples_of(screening.remove_unlisted_vendors(spark, shorter, out)) == [(0, "v0", 2)]
+        assert tuples_of(screening.remove_unlisted_vendors(spark, shorter, out)) == []
+    assert written == {"news": 1, "screened_log": 1}
+    with rows_written(out) as written:
+        assert storage.compact_news(spark, out).count() == 2
+    assert written == {"news": 10, "screened_log": 6}
+    relisted = screening.screen_pending_vendors(spark, seven_vendors.folder, out)
+    assert urls_of(relisted) == [f"u{number}" for number in range(6) for _ in range(2)]

@@ -130,20 +130,24 @@ def test_random_changes_with_frequent_compaction_equal_a_list(spark, store, monk
     assert len(manifest.tombstones) < 3 and max(map(len, manifest.by_partition().values())) < 3
 
 
-def test_versions_can_be_listed_and_compared_and_unused_folders_are_unused(spark, store):
+def test_versions_can_be_listed_and_compared_and_unused_paths_are_unused(spark, store):
     table = store.table("t", ROWS, "part")
     table.replace(frame(spark, ROWS, OLD))
-    table.replace_partitions(frame(spark, ROWS, [(2, "b", 1), (2, "b", 1), (3, None, 1)]))
+    with table.edit() as edit:
+        edit.drop_partitions([1])
+        edit.add(frame(spark, ROWS, [(2, "b", 1), (2, "b", 1), (3, None, 1)]))
     for _ in range(2):
         store.report("plain", table.read())
     assert tuples_of(storage.list_table_versions(spark, store.folder, "t").select("version")) == [(1,), (2,)]
     changes = storage.compare_table_versions(spark, store.folder, "t", since=1)
     assert tuples_of(changes) == [(2, "b", 1, 1, 2), (3, None, 1, 0, 1)]
+    with pytest.raises(FileNotFoundError, match="no version 3"):
+        storage.compare_table_versions(spark, store.folder, "t", since=3)
 
-    [(replaced,)] = tuples_of(storage.list_unused_folders(spark, store.folder, keep=2))
+    [(replaced,)] = tuples_of(storage.list_unused_paths(spark, store.folder, keep=2))
     assert Path(replaced).name.startswith("reports-plain-")
     [first_write] = Path(table.path).glob("_rows/write_id=1-*")
-    assert store.unused_folders(keep=1) == [replaced, str(first_write / "part=1")]
+    assert store.unused_paths(keep=1) == [replaced, f"{table.path}/_versions/0000000001.json", f"{first_write}/part=1"]
 
 
 def test_a_clock_that_steps_back_loses_no_upsert(spark, store, monkeypatch):

@@ -13,6 +13,7 @@ from tonewatch.operators.numbering import require_unique_ids
 from tonewatch.operators.skew import skew_join
 from tonewatch.sources import schemas
 from tonewatch.sources.tables import Store
+from tonewatch.sources.versioned import Table
 
 log = logging.getLogger(__name__)
 
@@ -133,6 +134,11 @@ class Screening:
         """Make these rows pending again."""
         self.log.delete_matching(vendors.select("watch_id"))
 
+    def keep_only(self, vendors: DataFrame) -> None:
+        """Delete the log entries of all other rows, and then their news."""
+        for table in filter(Table.exists, (self.log, self.news)):
+            table.delete_matching(table.read().select("watch_id").distinct().join(vendors, "watch_id", "left_anti"))
+
     def store_wave(
         self, wave: Wave, negative_news: DataFrame, titles: DataFrame, discard_unlogged: bool = False
     ) -> None:

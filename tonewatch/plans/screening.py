@@ -150,6 +150,17 @@ def rescreen_corrected_vendors(
     return store.report("rescreening", rows.join(difference, "watch_id", "left").fillna(0))
 
 
+def remove_unlisted_vendors(spark: SparkSession, data_dir: str, out_dir: str, stored: Stored = Stored()) -> DataFrame:
+    """Delete the stored news and log entries of the vendor rows that are no longer listed, rewriting nothing else.
+
+    Returns the number of news rows that each of them had.
+    """
+    watchlist, screening = JobData(spark, data_dir, stored=stored).watchlist, Screening(Store(spark, out_dir))
+    before = screening.news.read().groupBy("watch_id", "vendor_id").agg(F.count("*").alias("n_removed"))
+    screening.keep_only(watchlist)
+    return before.join(watchlist, "watch_id", "left_anti")
+
+
 def screening_progress(spark: SparkSession, data_dir: str, stored: Stored = Stored()) -> DataFrame:
     """Count the vendors still to be screened, and reconcile the log with the watchlist."""
     data = JobData(spark, data_dir, stored=stored)

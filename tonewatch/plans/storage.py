@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tonewatch.operators.changes import row_differences
+from tonewatch.operators.rolling_news import RollingNews
+from tonewatch.operators.screening import Screening
 from tonewatch.sources.manifests import total_bytes
 from tonewatch.sources.tables import Store
 from tonewatch.sources.versioned import Table
@@ -36,9 +38,23 @@ def compare_table_versions(
     return row_differences(stored.read(since), stored.read(until))
 
 
-def list_unused_folders(spark: SparkSession, out_dir: str, keep: int = 2) -> DataFrame:
-    """List the folders that can be deleted: replaced results, and what no table's last versions read.
+def compact_news(spark: SparkSession, out_dir: str, dead_share: float = 0.0) -> DataFrame:
+    """Rewrite the stored news and logs without their deleted rows now, rather than when tombstones have piled up.
+
+    Only the parts in which more than ``dead_share`` is deleted are rewritten. Returns each table's bytes.
+    """
+    store, sizes = Store(spark, out_dir), []
+    screening, rolling = Screening(store), RollingNews(store)
+    for table in filter(Table.exists, (screening.news, screening.log, rolling.table, rolling.log)):
+        before = table.history.current()
+        table.purge(dead_share)
+        sizes.append((table.path, total_bytes(before.segments), total_bytes(table.history.current().segments)))
+    return spark.createDataFrame(sizes, "table string, n_bytes_before bigint, n_bytes_after bigint")
+
+
+def list_unused_paths(spark: SparkSession, out_dir: str, keep: int = 2) -> DataFrame:
+    """List the paths that can be deleted: replaced results, and what no table's last versions read.
 
     No job deletes stored data by itself. Keep enough versions for the readers that are still running.
     """
-    return spark.createDataFrame([(folder,) for folder in Store(spark, out_dir).unused_folders(keep)], "folder string")
+    return spark.createDataFrame([(path,) for path in Store(spark, out_dir).unused_paths(keep)], "path string")

@@ -72,14 +72,14 @@ def advance_stored_screening(
     data, store = JobData(spark, data_dir, rules, stored), Store(spark, out_dir)
     require_unique_ids(data.watchlist, "watch_id")
     window, metadata, news = NegativeWindow(store), stored_metadata(store), RollingNews(store)
-    if news.reached.get() is None:
+    if is_first := news.reached.get() is None:
         earlier = replace(rules, as_of=min(since, rules.as_of))
         window.build(data.news_articles, earlier)
         merge_delivery(metadata, data.article_meta.where(F.col("seen_at") < F.lit(midnight(earlier.as_of))))
         news.build(data.vendors, window, metadata, earlier)
 
     window.advance(data.news_articles, rules)
-    if news.reached.due_since(rules.as_of):
+    if is_first or news.reached.due_since(rules.as_of):
         merge_arrivals(store, data.article_meta)
     movement, dismissals = news.advance(data.vendors, window, metadata, rules), Dismissals(store)
     if with_reviews:

@@ -78,13 +78,6 @@ class KeyedTable:
         later = [segment for segment in self.versions.history.current().segments if segment.version > since]
         return self.versions.read_segments(later).where(F.col("version") > since).select(self.keys).distinct()
 
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether a stream's micro-batch is in the table already, as it can be when the batch is replayed."""
-        last = self.versions.properties().get("batch_id", -1)
-        if batch_id < last:
-            raise ValueError(f"{self.versions.path} is at batch {last}, but its stream went back to {batch_id}")
-        return batch_id == last
-
     def replace(self, rows: DataFrame) -> None:
         with self.versions.edit(tidy=False) as edit:
             edit.clear()
@@ -96,12 +89,11 @@ class KeyedTable:
 
         A ``batch_id`` is committed with the rows, so that repeating the last micro-batch changes nothing.
         """
-        if batch_id is not None and self.has_batch(batch_id):
+        if self.versions.has_batch(batch_id):
             return
         with self.versions.edit(tidy=False) as edit:
             n_bytes = self._add(edit, changes.withColumn("version", F.lit(edit.version)))
-            if batch_id is not None:
-                edit.properties["batch_id"] = batch_id
+            edit.note_batch(batch_id)
         if n_bytes:
             self._compact(n_bytes)
 

@@ -26,7 +26,7 @@ SUPERSEDED = "_superseded"
 class Store:
     """The folder in which a job keeps its tables, one subfolder each; scratch space if none is given.
 
-    A job replaces only the tables that it writes, and deletes nothing that was stored before; see ``unused_folders``.
+    A job replaces only the tables that it writes, and deletes nothing that was stored before; see ``unused_paths``.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
@@ -48,11 +48,11 @@ class Store:
         found = {name: Table.open(self.spark, self.path(name)) for name in sorted(names_in(self.spark, self.folder))}
         return {name: table for name, table in found.items() if table}
 
-    def unused_folders(self, keep: int) -> list[str]:
+    def unused_paths(self, keep: int) -> list[str]:
         """What can be cleared away: replaced results, and the files that no table's last ``keep`` versions read."""
         replaced = [self.path(f"{SUPERSEDED}/{name}") for name in sorted(names_in(self.spark, self.path(SUPERSEDED)))]
         histories = (table.history for table in self.versioned_tables().values())
-        return replaced + [folder for history in histories for folder in history.unused_folders(keep)]
+        return replaced + [path for history in histories for path in history.unused_paths(keep)]
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Create or replace a plain Parquet folder and return what is stored."""

@@ -98,10 +98,24 @@ class Table:
     def read_segments(self, segments: Sequence[Segment], tombstones: Sequence[Tombstones] = ()) -> DataFrame:
         return self._alive(segments, tombstones).select(self.schema.names)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows. Columns that they lack are stored as null."""
-        with self.edit() as edit:
-            edit.add(rows)
+    def has_batch(self, batch_id: int | None) -> bool:
+        """Whether a stream's micro-batch is in the table already, as it can be when the batch is replayed."""
+        if batch_id is None:
+            return False
+        last = self.properties().get("batch_id", -1)
+        if batch_id < last:
+            raise ValueError(f"{self.path} is at batch {last}, but its stream went back to {batch_id}")
+        return batch_id == last
+
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add rows. Columns that they lack are stored as null.
+
+        A ``batch_id`` is committed with the rows, so that repeating the last micro-batch adds nothing.
+        """
+        if not self.has_batch(batch_id):
+            with self.edit() as edit:
+                edit.add(rows)
+                edit.note_batch(batch_id)
 
     def replace(self, rows: DataFrame) -> None:
         """Create or replace the table. The old rows are read until all the new ones are written."""
@@ -114,11 +128,6 @@ class Table:
         with self.edit() as edit:
             edit.clear()
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that the rows fall in."""
-        with self.edit() as edit:
-            edit.drop_partitions([segment.partition for segment in edit.add(rows)])
-
     def delete_matching(self, keys: DataFrame) -> None:
         """Delete the rows that agree with a row of ``keys`` in all its columns. A null agrees with a null."""
         with self.edit() as edit:
@@ -265,6 +274,10 @@ class Edit:
         else:
             self.tombstones.append(Tombstones(f"{TOMBSTONES}/{draft.name}", list(keys)))
 
+    def note_batch(self, batch_id: int | None) -> None:
+        if batch_id is not None:
+            self.properties["batch_id"] = batch_id
+
     def commit(self) -> None:
         table, content = self.table, (self.segments, self.tombstones, self.properties)
         if self.base.version and content == (self.base.segments, self.base.tombstones, self.base.properties):

@@ -29,11 +29,11 @@ def new_vendor_screening(
     """Prepare arriving vendor files and screen them against stored negative news, each ``file_id`` once.
 
     Rejected input goes to a quarantine, matches to a news table, and every screened record to a log, which
-    is what the stream reads as. Each micro-batch owns one partition of these, so a replay replaces its rows.
-    It sees the news as stored at that moment, through an index that takes in only what has been added since.
+    is what the stream reads as. Each of these notes its last micro-batch, so a replay adds nothing twice.
+    A batch sees the news as stored at that moment, through an index that takes in only what has been added since.
     """
     quarantine, news, screened = (
-        store.table(name, f"{schema}, batch_id bigint", partition_by="batch_id")
+        store.table(name, f"{schema}, batch_id bigint")
         for name, schema in (
             ("file_quarantine", vendor_files.QUARANTINE),
             ("file_news", FILE_NEWS),
@@ -44,14 +44,14 @@ def new_vendor_screening(
 
     def screen_records(records: DataFrame, batch_id: int) -> None:
         aliases = records.select(*RECORD_KEY, "vendor_id", F.explode("aliases").alias("alias"))
-        news.replace_partitions(stamped(index.look_up(aliases, read_negative_news()), batch_id))
-        stored = news.read_partitions([batch_id])
+        news.append(stamped(index.look_up(aliases, read_negative_news()), batch_id), batch_id)
+        stored = news.read().where(F.col("batch_id") == batch_id)
         found = stored.groupBy(*RECORD_KEY).agg(F.count("*").alias("n_articles"), F.min("tone").alias("min_tone"))
-        screened.replace_partitions(stamped(records.join(found, RECORD_KEY, "left").fillna(0, "n_articles"), batch_id))
+        screened.append(stamped(records.join(found, RECORD_KEY, "left").fillna(0, "n_articles"), batch_id), batch_id)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with staged(vendor_files.parse_files(batch), store.spark) as parsed:
-            quarantine.replace_partitions(stamped(vendor_files.rejected(parsed), batch_id))
+            quarantine.append(stamped(vendor_files.rejected(parsed), batch_id), batch_id)
             prepared = vendor_files.prepare_records(vendor_files.accepted_records(parsed), translations, forms)
             aliases = search_keys(vendor_names()).alias("aliases")
             with staged(prepared.select(*RECORD_KEY, "vendor_id", "name_clean", aliases)) as records:

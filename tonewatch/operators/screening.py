@@ -105,7 +105,7 @@ class Screening:
         self.log = store.table("screened_log", f"{schemas.SCREENED_LOG}, wave bigint")
 
     def read_news(self) -> DataFrame:
-        """The stored news, without the hits that reviewers have dismissed."""
+        """The stored news, without the hits that have been dismissed."""
         return Dismissals(self.store).undismissed(self.news.read().drop("wave"))
 
     def holdings(self, vendors: DataFrame) -> DataFrame:

@@ -1,17 +1,20 @@
 """How much of a large table a lookup of a few keys reads, by the row counts of its scans."""
 
+import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import frame, tuples_of
+from tests.support import arrow_table, frame, tuples_of, utc
 from tonewatch.operators.articles import entity_tokens
 from tonewatch.operators.mention_index import MentionIndex
+from tonewatch.plans.feed import changed_article_meta
 from tonewatch.rules import Rules
-from tonewatch.sources import skipping
+from tonewatch.sources import schemas, skipping
 from tonewatch.sources.tables import Store
 
 
@@ -72,3 +75,17 @@ def test_a_few_keys_read_a_few_pages_of_a_keyed_table(spark, tmp_path):
         found = table.look_up(spark.range(299_980, 300_020))
         assert tuples_of(found) == [(key, 2 - key % 2) for key in range(299_980, 300_000)]
     assert 0 < sum(counts) <= 2 * 40 * skipping.PAGE_ROWS
+
+
+def test_a_file_that_was_merged_is_not_opened_again_and_a_backdated_one_is_not_missed(spark, tmp_path):
+    def deliver(url: str, modified: int) -> list[tuple]:
+        pq.write_table(arrow_table(schemas.ARTICLE_META, [(url, utc(2024, 1, 1))]), feed / url)
+        os.utime(feed / url, (modified, modified))
+        return tuples_of(changed_article_meta(spark, str(tmp_path), str(tmp_path / "out")).select("url"))
+
+    feed = tmp_path / "article_meta.parquet"
+    feed.mkdir()
+    assert (deliver("first", 2000), deliver("backdated", 1000)) == ([("first",)], [("backdated",)])
+    (feed / "first").write_bytes(bytes((feed / "first").stat().st_size))
+    os.utime(feed / "first", (2000, 2000))
+    assert deliver("next", 3000) == [("next",)]

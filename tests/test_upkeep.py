@@ -1,7 +1,8 @@
 """Jobs that go on from the tables of other jobs, and what they leave behind."""
 
+import random
 from collections import defaultdict
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -27,7 +28,7 @@ from tonewatch.operators.screening import Screening
 from tonewatch.plans import dashboard, feed, risk, risk_sql, screening, screening_sql, upkeep, upkeep_sql, vendor_files
 from tonewatch.plans.shared import JobData, Stored
 from tonewatch.rules import Rules
-from tonewatch.sources import schemas
+from tonewatch.sources import manifests, schemas
 from tonewatch.sources.catalog import load_vendor_csv
 from tonewatch.sources.keyed import KeyedTable
 from tonewatch.sources.scratch import ScratchFolder
@@ -288,3 +289,33 @@ def test_a_day_looks_up_and_writes_only_what_changes_on_it(spark, tmp_path, monk
         assert advance(4, [sightings[0], ("retitled", utc(2024, 1, 2), "came late", "l")]) == (53, 0, 0, 1, 53)
     assert (written["article_meta"], written["rolling_news"]) == (1, 1 + 1)
     assert set(looked_up) == {"quiet 0", "retitled"}
+
+
+def test_irregular_advances_with_edits_late_titles_and_compaction_equal_a_full_screening(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(manifests, "COMPACTION_WRITES", 4)
+    draw, today, out = random.Random(9), utc(2024, 1, 30), str(tmp_path / "out")
+
+    def url() -> str:
+        return f"u{draw.randrange(150)}"
+
+    def name() -> str:
+        return f"firm {draw.randrange(12)}"
+
+    articles = [article(url(), name(), loaded=today + timedelta(draw.randint(-400, 500))) for _ in range(900)]
+    watchlist, sightings = {}, []
+    for step, n_days in enumerate((0, 1, 1, 45, 400)):
+        today += timedelta(n_days)
+        watchlist |= {draw.randrange(8): name() for _ in range(2 if step else 8)}
+        del watchlist[draw.choice(sorted(watchlist))]
+        sightings += [(url(), today - timedelta(draw.choice([1, 200, 364, 365])), f"title {step}") for _ in range(60)]
+        folder = write_inputs(
+            tmp_path / "in",
+            watchlist=[(watch_id, "v", None, alias) for watch_id, alias in watchlist.items()],
+            news_articles=[row for row in articles if row[0] < today + timedelta(5 if step else 0)],
+            article_meta=sightings,
+        )
+        rules = Rules(today.date(), years=1)
+        movement = upkeep.advance_stored_screening(spark, folder, out, rules)
+        assert movement.where("n_after <> n_before - n_expired + n_added").isEmpty()
+        news = RollingNews(Store(spark, out)).read().drop("partition_time")
+        assert tuples_of(news) == tuples_of(JobData(spark, folder, rules).news) != []

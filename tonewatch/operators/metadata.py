@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tonewatch.functions.articles import utc_day
 from tonewatch.functions.text import or_empty
 from tonewatch.operators.articles import filter_lookback
 from tonewatch.operators.skew import fan_out_join, salted_lookup, skew_join
@@ -37,9 +38,12 @@ def recent_titles(meta: DataFrame, rules: Rules) -> DataFrame:
 
 
 def dated_titles(current: DataFrame, rules: Rules) -> DataFrame:
-    """Like ``recent_titles``, from one row per URL, and with the time of the sighting as ``title_seen_at``."""
-    names = {"url": "document_identifier", "seen_at": "title_seen_at"}
-    return filter_lookback(current, rules, "seen_at").withColumnsRenamed(names)
+    """Like ``recent_titles``, from one row per URL, and with the UTC day of the sighting as ``title_seen_on``.
+
+    Parquet keeps the range of a date column, to skip rows by, but not that of a timestamp as Spark writes it.
+    """
+    url, day = F.col("url").alias("document_identifier"), utc_day("seen_at").alias("title_seen_on")
+    return filter_lookback(current, rules, "seen_at").select(url, "title", "lang", day)
 
 
 def enrich_articles(articles: DataFrame, titles: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from tonewatch.sources.scratch import materialize
 from tonewatch.sources.tables import Store
 from tonewatch.sources.versioned import Layout
 
-ROLLING_NEWS = f"partition_time timestamp, {schemas.NEWS}, title_seen_at timestamp, load_month date"
+ROLLING_NEWS = f"partition_time timestamp, {schemas.NEWS}, title_seen_on date, load_month date"
 
 
 def _by_month(news: DataFrame) -> DataFrame:
@@ -44,12 +44,12 @@ class RollingNews:
         self.reached = DayMark(self.table)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("title_seen_at", "load_month")
+        return self.table.read().drop("title_seen_on", "load_month")
 
     def build(self, vendors: DataFrame, window: NegativeWindow, metadata: KeyedTable, rules: Rules) -> None:
         """Screen the whole window. The news has then reached the as-of day, or the window's if that is earlier."""
         with self.table.edit() as edit:
-            edit.properties["metadata_version"] = metadata.version()
+            edit.properties |= {"metadata_version": metadata.version(), "log_version": None}
             edit.clear()
             titles = dated_titles(metadata.read(), rules)
             edit.add(enrich_articles(match_mentions(window.records.read(), vendors), titles))
@@ -72,7 +72,9 @@ class RollingNews:
         pending = materialize(pending_vendors(vendors, self.log.read()))
         if not pending.isEmpty():
             moved["n_backfilled"] = matches = materialize(match_mentions(window.records.read(), pending))
-            self.table.append(enrich_articles(matches, _titles_of(matches, metadata, rules)))
+            with self.table.edit() as edit:
+                edit.add(enrich_articles(matches, _titles_of(matches, metadata, rules)))
+                edit.properties["log_version"] = None
             self.log.append(pending)
 
         counts = counts_side_by_side("watch_id", n_before=before, n_after=self.table.read(), **moved)
@@ -80,8 +82,12 @@ class RollingNews:
         return counts.select("watch_id", "n_before", "n_expired", n_added, "n_retitled", "n_after")
 
     def _keep_only(self, vendors: DataFrame) -> None:
+        """The news notes the version of the log that it agrees with, and is searched only after a change."""
         self.log.delete_matching(self.log.read().subtract(vendors).select("watch_id"))
-        self.table.delete_matching(pending_vendors(self.table.read().select("watch_id").distinct(), self.log.read()))
+        if self.table.properties()["log_version"] != self.log.version():
+            with self.table.edit() as edit:
+                edit.delete_matching(pending_vendors(self.table.read().select("watch_id").distinct(), self.log.read()))
+                edit.properties["log_version"] = self.log.version()
 
     def _roll(self, window: NegativeWindow, metadata: KeyedTable, rules: Rules, since: date) -> dict[str, DataFrame]:
         """Expire old rows, screen the days from ``since`` on, and renew titles, all in one commit.
@@ -111,11 +117,19 @@ class RollingNews:
         return {"n_expired": expired, "n_reloaded": reloaded, "n_arrived": arrived, "n_retitled": retitled}
 
     def _with_doubtful_titles(self, metadata: KeyedTable, rules: Rules) -> DataFrame:
-        """The rows whose title is no longer recent, or whose URL is in the change feed of the metadata."""
-        stored, has_lapsed = self.table.read(), F.col("title_seen_at") < F.lit(rules.cutoff)
+        """The rows whose title is no longer recent, or whose URL is in the change feed of the metadata.
+
+        A scan of only those two columns finds their months, and whole rows are read only from these.
+        """
+        has_lapsed = F.col("title_seen_on") < rules.cutoff.date()
         changed = metadata.changed_keys(since=self.table.properties()["metadata_version"]).toDF("document_identifier")
-        seen_again = skew_join(stored.where(~has_lapsed.eqNullSafe(True)), changed, "document_identifier", "left_semi")
-        return stored.where(has_lapsed).union(seen_again)
+
+        def doubtful(news: DataFrame) -> DataFrame:
+            others = news.where(~has_lapsed.eqNullSafe(True))
+            return news.where(has_lapsed).union(skew_join(others, changed, "document_identifier", "left_semi"))
+
+        months = doubtful(self.table.read()).select("load_month").distinct().collect()
+        return doubtful(self.table.read_partitions(month for (month,) in months))
 
 
 def _titles_of(rows: DataFrame, metadata: KeyedTable, rules: Rules) -> DataFrame:

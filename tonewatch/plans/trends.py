@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewatch.operators import forecast, trends
-from tonewatch.operators.articles import filter_has_url
-from tonewatch.operators.articles import loaded_between
+from tonewatch.operators.articles import filter_has_url, loaded_between
 from tonewatch.operators.matching import vendor_mentions
 from tonewatch.plans.shared import JobData, Stored
 from tonewatch.rules import Rules

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, rows_written, tuples_of
 from tonewatch.plans import storage
-from tonewatch.sources import keyed, manifests
+from tonewatch.sources import folders, keyed, manifests, tables
 from tonewatch.sources.catalog import load_vendor_csv, read_table
 from tonewatch.sources.csv_files import read_csv
 from tonewatch.sources.manifests import ConcurrentChange, total_bytes
@@ -62,6 +62,28 @@ def test_a_failed_replacement_keeps_the_old_result_and_the_next_needs_no_repair(
     assert read() == OLD[:1]
 
 
+@pytest.mark.parametrize("kind", ["plain", "versioned"])
+def test_a_failure_at_the_switch_itself_keeps_the_old_rows(spark, store, monkeypatch, kind):
+    def write(rows: list[tuple]) -> None:
+        if kind == "plain":
+            store.save("t", frame(spark, ROWS, rows))
+        else:
+            store.table("t", ROWS).replace(frame(spark, ROWS, rows))
+
+    def refuse_drafts(session, source: str, target: str, rename=folders.rename) -> None:
+        if Path(source).name.startswith("_"):
+            raise OSError("made up for the test")
+        rename(session, source, target)
+
+    write(OLD)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made up for the test"):
+        patch.setattr(tables if kind == "plain" else folders, "rename", refuse_drafts)
+        write([(3, "never seen", 0)])
+    assert tuples_of(read_table(spark, store.path("t"))) == OLD
+    write(OLD[:1])
+    assert tuples_of(read_table(spark, store.path("t"))) == OLD[:1]
+
+
 def test_a_malformed_csv_keeps_the_loaded_vendor_table(spark, tmp_path):
     (tmp_path / "good.csv").write_text("watch_id,vendor_id\n1,007\n")
     (tmp_path / "bad.csv").write_text("watch_id,vendor_id\n2,008\nthree,009\n")

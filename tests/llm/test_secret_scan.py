@@ -82,6 +82,54 @@ def test_only_a_sensitive_place_makes_a_random_string_a_secret(spark):
     assert novel_strings(spark, list(cases), "your own key goes here".split()[::-1]) == list(cases.values())
 
 
+def test_keys_are_found_in_the_layouts_of_code_and_configuration(spark):
+    key, lines = made_up_key(1), [made_up_key(seed, 64) for seed in (2, 3)]
+    password = f"{made_up_key(4, 7)}&{made_up_key(5, 7)}?{made_up_key(6, 7)}"
+    sensitive = [
+        'api_key:\n  "{}"',
+        'SECRET = (\r\n    "{}"\r\n)',
+        "token: >-\n  {}",
+        "keys:\n  - {}",
+        "<password>\n  {}\n</password>",
+        "- name: DB_PASSWORD\n  value: {}",
+        '"name": "apiKey",\n"value": "{}"',
+        "secretkey = {}",
+        "PGPASS {}",
+    ]
+    harmless = ["the key is lost.\n{}", "key: short\nrequest: {}", "auth:\n  request: {}", "turnkey = {}"]
+    header = "-----BEGIN MADE UP PRIVATE KEY"
+    cases = {layout.format(key): [key] for layout in sensitive} | {layout.format(key): [] for layout in harmless}
+    cases |= {
+        f'password: "{password}"': [password],
+        f"settings['db_pass'] = '{password}'": [password],
+        f"postgres://app:{password}@db.example/main": [password],
+        f'auth = "https://a.example/?sig={key}"': [key],
+        "\n".join([f"{header}-----", "Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0A1B", "", *lines]): lines,
+        "\n".join([f"{header} BLOCK-----", "Version: 2", "", *lines]): lines,
+        "\\n".join([f"{header}-----", *lines]): lines,
+        '\\n" +\n  "'.join([f"{header}-----", *lines]): lines,
+    }
+    assert dict(zip(cases, novel_strings(spark, list(cases), ["example", "https"]))) == cases
+
+
+def test_redacting_removes_exactly_the_characters_that_the_scan_covers(spark):
+    draw = random.Random(2)
+    pieces = ["token=", "key ", "AKIA" + "X7" * 8, "0af" * 9, made_up_key(1), "plain words", "𠀀", " ", "\n"]
+    texts = corpus.ODD_TEXTS + ["".join(draw.choices(pieces, k=12)) for _ in range(200)]
+    docs = corpus.documents(spark, enumerate(texts))
+
+    def by_hand(row: dict) -> tuple:
+        hidden = {place for span in row["secrets"] for place in range(span["start"], span["end"])}
+        firsts = {place for place in hidden if place - 1 not in hidden}
+        shown = ("[x]" if at in firsts else "" if at in hidden else char for at, char in enumerate(row["text"] or ""))
+        return row["doc_id"], row["text"] and "".join(shown), len(firsts)
+
+    expected = sorted(map(by_hand, rows_of(SecretScanner().scan(docs, []))))
+    redacted = SecretScanner().redact(docs.withColumn("n_redacted", F.lit("mine")), [], marker="[x]")
+    assert tuples_of(redacted.select("doc_id", "text", "n_redacted")) == expected
+    assert sum(count for *_, count in expected) > 200 and tuples_of(SecretScanner().redact(docs.limit(0), [])) == []
+
+
 def test_the_dictionary_and_the_surroundings_each_make_a_name_cheap():
     name, parts = "quarterlyWarehouseManifest", ["quarterly", "warehouse", "manifest"]
     unknown = NoveltyMeter([]).measure(name, "")

@@ -127,6 +127,12 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def redact_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with a marker in the place of each of its secrets."""
+    docs = read_table(spark, data_dir, "documents")
+    return SecretScanner().redact(docs, common_identifiers(docs))
+
+
 def collapse_periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with each run of repeating words cut down to one period, and the runs that it had."""
     return PERIODIC_RUNS.collapse(read_table(spark, data_dir, "documents"))
@@ -193,6 +199,7 @@ JOBS = (
     score_quality,
     pseudonymize_documents,
     scan_secrets,
+    redact_secrets,
     collapse_periodic_runs,
     audit_filters,
     allot_source_mix,

@@ -44,15 +44,31 @@ CUE_WORDS = (
     "apikey", "auth", "authorization", "bearer", "credential", "credentials", "key", "keys", "pass", "passphrase",
     "passwd", "password", "pwd", "secret", "secrets", "sig", "signature", "token", "tokens",
 )
+# The words that are often written together with a cue word, as in secretkey or PGPASSWORD.
+CUE_PREFIXES = (
+    "access", "admin", "api", "app", "auth", "client", "db", "license", "master", "pg", "priv", "private", "refresh",
+    "root", "secret", "session", "signing", "user",
+)
 
 _NAME_PART = "[A-Z]?[a-z]+|[A-Z]+(?![a-z])"
 _PART_OR_SIGN = re.compile(rf"{_NAME_PART}|[^\sA-Za-z_./-]+")
 _ONE_WORD = re.compile(rf"\W*+(?:{_NAME_PART})\W*+")
-# A dot belongs to a string only inside it, and equals signs only as padding at its end.
-_STRING = re.compile(r"""[\w+/~!#$%^*-]++(?:\.[\w+/~!#$%^*-]++)*+(?:=++(?!["']?\w))?""", re.ASCII)
+# A dot belongs to a string only inside it, equals signs only as padding at its end, and an escape not at all.
+_STRING = r"""(?!(?<=\\)[nrt])[\w+/~!#$%^*-]++(?:\.[\w+/~!#$%^*-]++)*+(?:=++(?!["']?\w))?"""
+_HOST_OR_STRING = re.compile(rf"(?P<host>://[\w.-]++(?!@))|{_STRING}", re.ASCII)
+# What may follow a cue word: the rest of its name, and a quoted value with any signs in it or a value on the next line.
+_NAME_END = r"""\w{0,24}+["']?+\]?+"""
+_QUOTED_VALUE = re.compile(rf"""{_NAME_END} *+(?:=>|:=|[:=]) *+(["'])(?P<value>(?!\w++://)[!#-&(-\[\]-~]++)\1""")
+_NEXT_LINE = re.compile(
+    rf"""{_NAME_END}(?: *+[:=>][ (\[|>\\"'-]*+\r?\n[\s"'-]*+|,?\r?\n\s*+["']?[Vv]alue["']? *+[:=] *+["']?)"""
+)
 # The password in a URL and the body of a private key need no cue word.
 _URL_PASSWORD = re.compile(r"://[^\s:/@]*+:([^\s/@]++)@")
-_KEY_BODY = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----((?:(?:\s|\\n)++[A-Za-z0-9+/=]++)++)")
+_KEY_BREAK = r"""(?:[\s"',]|\\[nr])++"""
+_KEY_BODY = re.compile(
+    rf"-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----(?:{_KEY_BREAK}[A-Z][\w-]*+: (?:(?!-----)[^\n\\])*+)*+"
+    rf"((?:{_KEY_BREAK}[A-Za-z0-9+/=]++)++)"
+)
 _SHUFFLES = 3
 
 
@@ -110,10 +126,13 @@ class NoveltyMeter:
 class SecretScanner:
     """Reports the matches of ``patterns``, and as ``novel`` the other incompressible strings in a sensitive place.
 
-    That is up to ``cue_reach`` characters after one of the ``cue_words`` on its line, the password of a URL, or the
-    body of a private key. A candidate has ``min_chars`` characters, and is measured against ``context_chars`` on each
-    side, less its own copies. It is incompressible if it adds ``min_bytes`` bytes, ``min_bits`` bits a character, and
-    ``min_novelty`` of what it adds when shuffled. A single word in one case is taken for a word.
+    That is up to ``cue_reach`` characters after one of the ``cue_words`` on its line, a value that is given to such a
+    name on the next line, the password of a URL, or the body of a private key. A quoted value or a URL's password is
+    tried whole, whatever signs it holds, and only then in parts.
+
+    A candidate has ``min_chars`` characters, and is measured against ``context_chars`` on each side, less its own
+    copies. It is incompressible if it adds ``min_bytes`` bytes, ``min_bits`` bits a character, and ``min_novelty`` of
+    what it adds when shuffled. A single word in one case is taken for a word.
 
     Texts of any length are searched whole, and nothing is shuffled. A null or empty text has no secrets. Repeated
     rows stay repeated, and no rows give no rows. Other columns, null or not, pass through unless a result has their
@@ -146,6 +165,27 @@ class SecretScanner:
 
         return unboxed(boxed(docs, secrets=secrets(text_or_empty(self.text_col))), {"secrets": F.col("secrets")})
 
+    def redact(self, docs: DataFrame, identifiers: Sequence[str], marker: str = "<secret>") -> DataFrame:
+        """Put the ``marker`` in the place of what ``scan`` finds, and count those places in ``n_redacted``.
+
+        Secrets that overlap or touch become one marker. A null text stays null.
+        """
+        result = pa.struct({"text": pa.string(), "count": pa.int64()})
+
+        def redacted(text: str, meter: NoveltyMeter) -> tuple[str | None, int]:
+            kept = list(_between(text, self._spans(text, meter)))
+            return marker.join(kept) if len(kept) > 1 else None, len(kept) - 1
+
+        @F.arrow_udf("text string, count bigint")
+        def cleared(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            meter = NoveltyMeter(identifiers)
+            for texts in batches:
+                yield pa.array([redacted(text.as_py(), meter) for text in texts], result)
+
+        text = F.coalesce("cleared.text", F.col("row")[self.text_col].cast("string"))
+        results = {self.text_col: text, "n_redacted": F.col("cleared.count")}
+        return unboxed(boxed(docs, cleared=cleared(text_or_empty(self.text_col))), results)
+
     def _spans(self, text: str, meter: NoveltyMeter) -> list[tuple]:
         spans = [
             (pattern.kind, *match.span(pattern.group), None)
@@ -153,37 +193,59 @@ class SecretScanner:
             for match in re.finditer(pattern.regex, text, re.ASCII)
             if len(match[pattern.group]) >= pattern.min_chars
         ]
-        matched = {(start, end) for _, start, end, _ in spans}
+        matched, reported_to = {(start, end) for _, start, end, _ in spans}, 0
         for start, end in self._candidates(text):
-            if (start, end) not in matched:
+            if (start, end) not in matched and end > reported_to:
                 candidate, reach = text[start:end], self.context_chars
                 around = f"{text[max(0, start - reach) : start]} {text[end : end + reach]}"
                 n_bytes, novelty = meter.measure(candidate, _without_copies(around, candidate))
                 if n_bytes >= max(self.min_bytes, self.min_bits * len(candidate) / 8) and novelty >= self.min_novelty:
                     spans.append((NOVEL, start, end, novelty))
+                    reported_to = end
         return sorted(spans, key=lambda span: span[1])
 
-    def _candidates(self, text: str) -> Iterator[tuple[int, int]]:
-        """The long strings that start in a sensitive place."""
-        places = sorted(self._sensitive_places(text), reverse=True)
-        if not places:
-            return
-        for string in _STRING.finditer(text):
-            while places and places[-1][1] < string.start():
-                places.pop()
-            is_sensitive = places and places[-1][0] <= string.start()
-            if is_sensitive and len(string[0]) >= self.min_chars and not _ONE_WORD.fullmatch(string[0]):
-                yield string.span()
-
-    def _sensitive_places(self, text: str) -> Iterator[tuple[int, int]]:
-        """The first and last position of each stretch in which a credential may start."""
+    def _candidates(self, text: str) -> list[tuple[int, int]]:
+        """The long values and strings that start in a sensitive place, from left to right and the longer first."""
+        cues, passwords = list(self._cue_ends(text)), [url.span(1) for url in _URL_PASSWORD.finditer(text)]
+        places = [
+            *passwords,
+            *(key.span(1) for key in _KEY_BODY.finditer(text)),
+            *((cue, cue + len(text[cue : cue + self.cue_reach].partition("\n")[0])) for cue in cues),
+            *((opening.end(), opening.end()) for cue in cues if (opening := _NEXT_LINE.match(text, cue))),
+        ]
+        quoted = (value.span("value") for cue in cues if (value := _QUOTED_VALUE.match(text, cue)))
+        found = sorted({*passwords, *quoted, *_strings_in(text, places)}, key=lambda span: (span[0], -span[1]))
+        return [span for span in found if span[1] - span[0] >= self.min_chars and not _ONE_WORD.fullmatch(text, *span)]
+
+    def _cue_ends(self, text: str) -> Iterator[int]:
         lowered = text.encode().lower().decode()
-        for word in self.cue_words:
+        for word in filter(lowered.__contains__, self.cue_words):
             for cue in re.finditer(re.escape(word), lowered):
-                if _is_boundary(text, cue.start()) and _is_boundary(text, cue.end()):
-                    yield cue.end(), cue.end() + len(text[cue.end() : cue.end() + self.cue_reach].partition("\n")[0])
-        for place in (_URL_PASSWORD, _KEY_BODY):
-            yield from (match.span(1) for match in place.finditer(text))
+                begins_part = _is_boundary(text, cue.start()) or lowered.endswith(CUE_PREFIXES, 0, cue.start())
+                if begins_part and _is_boundary(text, cue.end()):
+                    yield cue.end()
+
+
+def _strings_in(text: str, places: Sequence[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """The strings that start in one of the places, each a first and a last position. A URL's host is none."""
+    ahead = sorted(places, reverse=True)
+    for string in _HOST_OR_STRING.finditer(text):
+        while ahead and ahead[-1][1] < string.start():
+            ahead.pop()
+        if not ahead:
+            return
+        if ahead[-1][0] <= string.start() and not string["host"]:
+            yield string.span()
+
+
+def _between(text: str, spans: Sequence[tuple]) -> Iterator[str]:
+    """The text before, between and after the stretches that the spans cover. They are ordered by start."""
+    covered_to = None
+    for _, start, end, _ in spans:
+        if covered_to is None or start > covered_to:
+            yield text[covered_to:start]
+        covered_to = max(covered_to or 0, end)
+    yield text[covered_to:]
 
 
 def _is_boundary(text: str, at: int) -> bool:

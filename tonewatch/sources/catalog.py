@@ -1,7 +1,7 @@
 """Loading rows into tables of the session's catalog, where other tools can query them."""
 
 import hashlib
-from contextlib import nullcontext
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +10,10 @@ from tonewatch.sources.csv_files import read_csv
 from tonewatch.sources.folders import absolute, exists
 from tonewatch.sources.keyed import latest_versions
 from tonewatch.sources.schemas import WATCHLIST, columns_of
-from tonewatch.sources.scratch import staged
+from tonewatch.sources.tables import Store
 from tonewatch.sources.versioned import Table
 
-# What each load mode does to a table that exists already, as Spark's save mode.
-LOAD_MODES = {"overwrite": "overwrite", "append": "append", "create": "ignore"}
+LOAD_MODES = ("overwrite", "append", "create")
 
 
 def namespace_for(folder: str) -> str:
@@ -39,6 +38,9 @@ def load_table(
     The rows of an existing table are replaced ('overwrite'), added to ('append') or left alone ('create').
     Creating and loading are one write, so a first load stores each row once in every mode. With a
     ``location``, a table left there by an earlier application counts as existing even without a metastore.
+
+    A replacement is written aside and then switched to, so one that fails leaves the table as it was. The replaced
+    rows are kept: in ``_superseded`` beside an external table, and otherwise as ``<table>_superseded_<id>``.
     """
     if mode not in LOAD_MODES:
         raise ValueError(f"mode must be one of {', '.join(LOAD_MODES)}, not {mode!r}")
@@ -51,12 +53,42 @@ def load_table(
     _create_namespace(spark, namespace, location)
     if path and exists(spark, path) and not spark.catalog.tableExists(name):
         spark.catalog.createTable(name, path, "parquet")
-    # The catalog drops a table before it reads the replacement, so a malformed record has to fail earlier.
-    with staged(rows) if mode == "overwrite" and spark.catalog.tableExists(name) else nullcontext(rows) as checked:
-        checked.write.saveAsTable(name, "parquet", LOAD_MODES[mode], **({"path": path} if path else {}))
+    if mode == "append" or not spark.catalog.tableExists(name):
+        rows.write.saveAsTable(name, "parquet", "append", **({"path": path} if path else {}))
+    elif mode == "overwrite" and spark.catalog.getTable(name).tableType == "EXTERNAL":
+        _replace_external(rows, name)
+    elif mode == "overwrite":
+        _replace_managed(rows, namespace, table)
     return spark.table(name)
 
 
+def _replace_external(rows: DataFrame, name: str) -> None:
+    """Switch the table's folder. Dropping an external table forgets only its columns, and leaves the files."""
+    spark = rows.sparkSession
+    path = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}["Location"]
+    parent, _, folder = path.rpartition("/")
+    Store(spark, parent).save(folder, rows)
+    if spark.table(name).dtypes != rows.dtypes:
+        spark.sql(f"DROP TABLE {name}")
+        spark.catalog.createTable(name, path, "parquet", rows.schema)
+    spark.catalog.refreshTable(name)
+
+
+def _replace_managed(rows: DataFrame, namespace: str, table: str) -> None:
+    """Switch the names of two tables, which moves their folders as well."""
+    spark, mark = rows.sparkSession, uuid.uuid4().hex
+    name, draft, previous = (f"`{namespace}`.`{table}{end}`" for end in ("", f"_draft_{mark}", f"_superseded_{mark}"))
+    try:
+        rows.write.saveAsTable(draft, "parquet")
+        spark.sql(f"ALTER TABLE {name} RENAME TO {previous}")
+        spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
+    except BaseException:
+        if spark.catalog.tableExists(previous) and not spark.catalog.tableExists(name):
+            spark.sql(f"ALTER TABLE {previous} RENAME TO {name}")
+        spark.sql(f"DROP TABLE IF EXISTS {draft}")
+        raise
+
+
 def load_vendor_csv(
     spark: SparkSession, path: str, namespace: str, table: str, mode: str = "overwrite", location: str | None = None
 ) -> DataFrame:

@@ -66,6 +66,7 @@ STATEMENTS = {
     screening.screening_progress: screening_sql.PROGRESS,
     screening.next_vendor_batch: screening_sql.NEXT_BATCH,
     screening.look_up_vendor_batch: screening_sql.NEXT_BATCH_HITS,
+    screening.screen_next_batch: screening_sql.NEXT_BATCH_NEWS,
     translation.translator_reliability: translation_sql.SERVICE_RELIABILITY,
     trends.vendor_monthly_trend: trends_sql.MONTHLY_TREND,
     trends.vendor_news_spikes: trends_sql.WEEKLY_SPIKES,

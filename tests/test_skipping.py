@@ -50,7 +50,7 @@ def test_a_hundred_vendors_read_under_a_tenth_of_a_large_index(spark, tmp_path,
 
     with rows_scanned() as counts:
         assert tuples_of(index.look_up(aliases, news)) == expected
-    assert 2000 < len(expected) < sum(counts) < index.mentions.read().count() / 10
+    assert 2000 < len(expected) < sum(counts) < index.entries.read().count() / 10
 
     monkeypatch.setattr(skipping, "MAX_HASHES", 299)
     with rows_scanned() as counts:
@@ -64,7 +64,7 @@ def test_a_replaced_negative_table_leaves_no_entries_behind(spark, tmp_path):
     for url in ("first", "second"):
         news = store.save_clustered("negative", frame(spark, schema, [(url, -2.0, "Acme", "bolt")]), ["persons"])
         assert tuples_of(index.look_up(aliases, news)) == [(url, -2.0)]
-    assert spark.read.parquet(*index.mentions.read().inputFiles()).count() == 2
+    assert spark.read.parquet(*index.entries.read().inputFiles()).count() == 2
 
 
 def test_a_few_keys_read_a_few_pages_of_a_keyed_table(spark, tmp_path):

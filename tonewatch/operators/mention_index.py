@@ -1,4 +1,6 @@
-"""A lasting index of the entities in the negative news, for screening a few names without a pass over the feed."""
+"""Lasting indexes of the negative news, for screening a few names without a pass over the feed."""
+
+from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +9,7 @@ from tonewatch.operators.articles import entity_tokens
 from tonewatch.operators.matching import named_by
 from tonewatch.operators.skew import skew_join
 from tonewatch.rules import Rules
+from tonewatch.sources import schemas
 from tonewatch.sources.arrivals import files_of, rows_in
 from tonewatch.sources.scratch import materialize
 from tonewatch.sources.skipping import narrow, small_pages
@@ -16,52 +19,50 @@ from tonewatch.sources.versioned import DEAD_SHARE, Layout
 MENTIONS = (
     "entity_hash bigint, entity string, document_identifier string, tone double, partition_time timestamp, file bigint"
 )
+RECORDS = f"url_hash bigint, {schemas.NEGATIVE_NEWS}, partition_time timestamp, file bigint, copies bigint"
 
 
-def _in_hash_order(mentions: DataFrame) -> DataFrame:
-    """Sorted ranges of hashes. The further columns let a frequent entity span several files."""
-    return mentions.repartitionByRange("entity_hash", "file", "document_identifier").sortWithinPartitions("entity_hash")
-
+class NewsIndex(ABC):
+    """Entries made from the negative records, kept in step with the files that hold those.
 
-class MentionIndex:
-    """Who each negative record names, kept in step with the files that hold the records.
-
-    The entries are sorted by the hash of the entity, so a name costs its own entries and about a page around them,
-    however large the index is. A file is indexed once, when it is first seen, and its entries are deleted when it is
-    gone. An update that stopped is done again, so an entry may be there twice.
+    They are sorted by their first column, the hash of a key, so a key costs its own entries and about a page around
+    them, however large the index is. A file is indexed once, when it is first seen, and its entries are deleted when
+    it is gone. An update that stopped is done again, so an entry may be there twice.
     """
 
-    def __init__(self, store: Store, rules: Rules):
+    def __init__(self, store: Store, rules: Rules, name: str, schema: str):
         self.rules = rules
-        layout = Layout(_in_hash_order, small_pages("entity_hash"))
-        self.mentions = store.table("mention_index", MENTIONS, layout=layout)
-        self.indexed_files = store.table("mention_index_files", "file bigint, cutoff timestamp, threshold double")
+        self._hash = schemas.columns_of(schema)[0]
+        self.entries = store.table(name, schema, layout=Layout(self._in_hash_order, small_pages(self._hash)))
+        self.indexed_files = store.table(f"{name}_files", "file bigint, cutoff timestamp, threshold double")
 
-    def look_up(self, aliases: DataFrame, negative_news: DataFrame) -> DataFrame:
-        """One row per owner and URL whose negative records name one of its aliases, with their lowest ``tone``.
+    @abstractmethod
+    def _entries_of(self, records: DataFrame, origin: list[str]) -> DataFrame:
+        """The entries of some records, with the ``origin`` columns, which say where and when these were loaded."""
 
-        The owner is whatever columns ``aliases`` has beside the lower-case ``alias``. The news must come straight
-        from files; those that are new are indexed first.
-        """
+    def _in_hash_order(self, entries: DataFrame) -> DataFrame:
+        """Sorted ranges of hashes. The further columns let a frequent key span several files."""
+        return entries.repartitionByRange(self._hash, "file", "document_identifier").sortWithinPartitions(self._hash)
+
+    def _candidates(self, keys: DataFrame, negative_news: DataFrame) -> DataFrame:
+        """Bring the index up to date, and return at least the valid entries of the only column of ``keys``."""
         files = materialize(files_of(negative_news))
         self._forget_all_but(files)
         self._take_in(negative_news, files)
 
-        candidates = narrow(self.mentions.read(), aliases.select(F.xxhash64("alias").alias("entity_hash")))
+        candidates = narrow(self.entries.read(), keys.select(F.xxhash64(*keys.columns).alias(self._hash)))
         is_recent = F.coalesce(F.col("partition_time") >= F.lit(self.rules.cutoff), F.lit(True))
         valid = candidates.where(is_recent & (F.col("tone") < self.rules.threshold))
-        current = skew_join(valid, files.select("file"), "file", "left_semi")
-        matches = named_by(current.select("entity", "document_identifier", "tone"), aliases)
-        return matches.groupBy(*aliases.drop("alias").columns, "document_identifier").agg(F.min("tone").alias("tone"))
+        return skew_join(valid, files.select("file"), "file", "left_semi")
 
     def _forget_all_but(self, files: DataFrame) -> None:
         indexed = self.indexed_files.read().select("file")
         gone = indexed.join(files, "file", "left_anti")
         if n_gone := gone.count():
             self.indexed_files.delete_matching(gone)
-            self.mentions.delete_matching(gone)
+            self.entries.delete_matching(gone)
             if n_gone > DEAD_SHARE * indexed.count():
-                self.mentions.purge()
+                self.entries.purge()
 
     def _take_in(self, negative_news: DataFrame, files: DataFrame) -> None:
         """Index the files that have not been, or only under stricter rules."""
@@ -69,7 +70,48 @@ class MentionIndex:
         enough = self.indexed_files.read().where((F.col("cutoff") <= cutoff) & (F.col("threshold") >= threshold))
         new = files.join(enough, "file", "left_anti")
         if records := rows_in(negative_news, new):
-            dates = {"partition_time"}.intersection(records.columns)
-            entries = entity_tokens(records, "document_identifier", "tone", *dates, "file")
-            self.mentions.append(entries.withColumn("entity_hash", F.xxhash64("entity")))
+            self.entries.append(self._entries_of(records, [*{"partition_time"}.intersection(records.columns), "file"]))
             self.indexed_files.append(new.withColumns({"cutoff": cutoff, "threshold": threshold}))
+
+
+class MentionIndex(NewsIndex):
+    """Who each negative record names, by entity."""
+
+    def __init__(self, store: Store, rules: Rules):
+        super().__init__(store, rules, "mention_index", MENTIONS)
+
+    def look_up(self, aliases: DataFrame, negative_news: DataFrame) -> DataFrame:
+        """One row per owner and URL whose negative records name one of its aliases, with their lowest ``tone``.
+
+        The owner is whatever columns ``aliases`` has beside the lower-case ``alias``. The news must come straight
+        from files; those that are new are indexed first.
+        """
+        mentions = self._candidates(aliases.select("alias"), negative_news)
+        matches = named_by(mentions.select("entity", "document_identifier", "tone"), aliases)
+        return matches.groupBy(*aliases.drop("alias").columns, "document_identifier").agg(F.min("tone").alias("tone"))
+
+    def _entries_of(self, records: DataFrame, origin: list[str]) -> DataFrame:
+        mentions = entity_tokens(records, "document_identifier", "tone", *origin)
+        return mentions.withColumn("entity_hash", F.xxhash64("entity"))
+
+
+class RecordIndex(NewsIndex):
+    """The negative records themselves, by URL.
+
+    Equal records of a file are one entry with their number of ``copies``. That tells a record which the feed repeats
+    from an entry which was written twice.
+    """
+
+    def __init__(self, store: Store, rules: Rules):
+        super().__init__(store, rules, "record_index", RECORDS)
+
+    def look_up(self, urls: DataFrame, negative_news: DataFrame) -> DataFrame:
+        """The negative records of the given values of ``document_identifier``, each as often as the news has it."""
+        wanted = urls.select("document_identifier")
+        entries = skew_join(self._candidates(wanted, negative_news), wanted, "document_identifier", "left_semi")
+        repeated = entries.distinct().withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        return repeated.select(schemas.columns_of(schemas.NEGATIVE_NEWS))
+
+    def _entries_of(self, records: DataFrame, origin: list[str]) -> DataFrame:
+        counted = records.groupBy(*schemas.columns_of(schemas.NEGATIVE_NEWS), *origin).agg(F.count("*").alias("copies"))
+        return counted.withColumn("url_hash", F.xxhash64("document_identifier"))

@@ -21,6 +21,7 @@ from tonewatch.operators.screening import (
     next_batch,
     progress,
 )
+from tonewatch.operators.skew import skew_join
 from tonewatch.plans.feed import build_negative_news
 from tonewatch.plans.shared import JobData, Stored
 from tonewatch.plans.watchlist import mark_changed, watchlist_changes
@@ -130,11 +131,17 @@ def screen_batches_with_restart(
 
 @releasing_scratch()
 def rescreen_corrected_vendors(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = Rules(), stored: Stored = Stored()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    rules: Rules = Rules(),
+    stored: Stored = Stored(),
+    indexed: bool = False,
 ) -> DataFrame:
     """Replace the stored news of the vendors whose names were corrected, and leave all other news alone.
 
-    Vendors that have not been screened yet are screened first. Returns each row's gains and losses.
+    Vendors that have not been screened yet are screened first. With ``indexed`` the corrected names are looked up in
+    the output folder's indexes, without a pass over the feeds. Returns each row's gains and losses.
     """
     data, store = JobData(spark, data_dir, rules, stored), Store(spark, out_dir)
     screening = Screening(store)
@@ -142,8 +149,10 @@ def rescreen_corrected_vendors(
 
     changes = watchlist_changes(data.watchlist, data, store)
     before = materialize(news_counts(screening.read_news(), changes))
+    corrected = data.with_aliases(changes)
+    feeds = data.indexed_in(store).about(corrected) if indexed else (data.negative_news, data.titles)
     screening.reopen(changes)
-    screening.resume(data.with_aliases(changes), data.negative_news, data.titles)
+    screening.resume(corrected, *feeds)
 
     difference = news_difference(before, news_counts(screening.read_news(), changes))
     rows = mark_changed(data.watchlist.select("watch_id"), changes)
@@ -194,3 +203,25 @@ def look_up_vendor_batch(
     batch = next_vendor_batch(spark, data_dir, store.folder, size, stored)
     hits = MentionIndex(store, rules).look_up(row_aliases(batch, "vendor_id"), data.negative_news)
     return store.report("batch_hits", hits)
+
+
+@releasing_scratch()
+def screen_next_batch(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    rules: Rules = Rules(),
+    size: int = BATCH_SIZE,
+    stored: Stored = Stored(),
+) -> DataFrame:
+    """Screen the next unscreened vendors from indexes, append their news and log them, without a pass over the feeds.
+
+    The first run builds the indexes, and starts the stored log as a copy of the input. Returns the batch's news.
+    """
+    data, store = JobData(spark, data_dir, rules, stored), Store(spark, out_dir)
+    require_unique_ids(data.watchlist, "watch_id")
+    screening = Screening(store)
+    screening.adopt_log(data.screened_log)
+    batch = store.save("vendor_batch", data.with_aliases(next_batch(data.watchlist, screening.log.read(), size)))
+    screening.resume(batch, *data.indexed_in(store).about(batch))
+    return store.report("batch_news", skew_join(screening.read_news(), batch, "watch_id", "left_semi"))

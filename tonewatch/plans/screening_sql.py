@@ -52,3 +52,8 @@ SELECT watch_id, vendor_id, document_identifier, min(tone) AS tone
 FROM batch JOIN matches USING (watch_id) JOIN negative USING (record_no)
 GROUP BY ALL
 """
+
+NEXT_BATCH_NEWS = f"""{WITH_VIEWS},
+batch AS (SELECT watch_id FROM watchlist ANTI JOIN screened_log USING (watch_id) ORDER BY watch_id LIMIT 100)
+SELECT * EXCLUDE (published_at) FROM news SEMI JOIN batch USING (watch_id)
+"""

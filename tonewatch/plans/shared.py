@@ -9,6 +9,7 @@ from tonewatch.operators.aliases import add_aliases, build_aliases
 from tonewatch.operators.articles import filter_lookback, filter_negative_tone, negative_records, parse_tone
 from tonewatch.operators.corrections import refused_corrections, settle_corrections
 from tonewatch.operators.dismissals import Dismissals
+from tonewatch.operators.indexed_feeds import IndexedFeeds
 from tonewatch.operators.matching import vendor_hits
 from tonewatch.operators.metadata import recent_titles
 from tonewatch.operators.names import clean_names
@@ -77,8 +78,15 @@ class JobData(Inputs):
     @cached_property
     def titles(self) -> DataFrame:
         """The current title and language of each recently seen URL."""
+        return recent_titles(self._sightings(), self.rules)
+
+    def _sightings(self) -> DataFrame:
         table = self.stored.meta_table
-        return recent_titles(read_table(self.spark, table) if table else self.article_meta, self.rules)
+        return read_table(self.spark, table) if table else self.article_meta
+
+    def indexed_in(self, store: Store) -> IndexedFeeds:
+        """``negative_news`` and ``titles`` for a few vendors at a time, by way of the store's indexes."""
+        return IndexedFeeds(store, self.rules, self.negative_news, self._sightings())
 
     @cached_property
     def vendors(self) -> DataFrame:

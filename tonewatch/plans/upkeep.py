@@ -13,6 +13,7 @@ from tonewatch.operators.feed import NegativeWindow
 from tonewatch.operators.metadata import merge_arrivals, merge_delivery, stored_metadata
 from tonewatch.operators.numbering import require_unique_ids
 from tonewatch.operators.risk import hits_of_news, vendor_risk
+from tonewatch.operators.risk_ledger import RiskLedger, score_changes
 from tonewatch.operators.rolling_news import RollingNews
 from tonewatch.operators.screening import Screening
 from tonewatch.operators.skew import skew_join
@@ -105,6 +106,25 @@ def apply_mention_reviews(
     return settle_mentions(data.mention_reviews, data.vendors, Store(spark, out_dir))
 
 
+@releasing_scratch()
+def refresh_risk_scores(
+    spark: SparkSession, data_dir: str, out_dir: str, stored: Stored = Stored(), rolling: bool = False
+) -> DataFrame:
+    """Score again only the vendors whose stored news or verdicts have changed, and list those whose standing moved.
+
+    The scores are kept in ``news_risk``, or with ``rolling`` in ``rolling_news_risk`` for the news of the daily
+    advance. Returns the number of articles and the score before and after; null where the vendor was not listed.
+    """
+    store = Store(spark, out_dir)
+    news = RollingNews(store).table if rolling else Screening(store).news
+    if not news.exists():
+        raise FileNotFoundError(f"there is no news at {news.path}; screen the vendors first")
+    ledger = RiskLedger(store, news)
+    before = ledger.scores.read()
+    ledger.refresh(JobData(spark, data_dir, stored=stored).watchlist)
+    return score_changes(before, ledger.scores.read())
+
+
 def settle_mentions(opinions: DataFrame, vendors: DataFrame, store: Store) -> DataFrame:
     """Apply one delivery of opinions to the store's news and risk table."""
     screening, dismissals = Screening(store), Dismissals(store)

@@ -98,6 +98,21 @@ class Table:
     def read_segments(self, segments: Sequence[Segment], tombstones: Sequence[Tombstones] = ()) -> DataFrame:
         return self._alive(segments, tombstones).select(self.schema.names)
 
+    def touched_rows(self, since: int) -> DataFrame:
+        """The change feed: at least the rows that were added or deleted after a version, in no particular number.
+
+        Rows that a compaction has only moved are among them. Files that both versions have are read only if there are
+        new tombstones, and then only to look for those keys.
+        """
+        before, now = self.history.at(since), self.history.current()
+        common = set(before.segments).intersection(now.segments)
+        dropped, added = ([part for part in version.segments if part not in common] for version in (before, now))
+        touched = self.read_segments(dropped, before.tombstones).union(self.read_segments(added, now.tombstones))
+        stayed = self._alive([part for part in now.segments if part in common], before.tombstones)
+        for keys, deleted in self._deleted([marks for marks in now.tombstones if marks not in before.tombstones]):
+            touched = touched.union(stayed.join(deleted, _is_deleted(keys), "left_semi").select(self.schema.names))
+        return touched
+
     def has_batch(self, batch_id: int | None) -> bool:
         """Whether a stream's micro-batch is in the table already, as it can be when the batch is replayed."""
         if batch_id is None:

@@ -1,6 +1,6 @@
 """Leaving articles that are about a namesake out of the stored news, in a way that can be undone."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonewatch.operators.risk import risk_score
@@ -11,6 +11,15 @@ HIT_KEY = ["vendor_id", "document_identifier"]
 VERDICTS = "vendor_id string, document_identifier string, review_id bigint, is_vendor boolean"
 
 
+def _latest_opinion() -> list[Column]:
+    return [F.max("review_id").alias("review_id"), F.max_by("is_vendor", "review_id").alias("is_vendor")]
+
+
+def latest_verdicts(opinions: DataFrame) -> DataFrame:
+    """One row per vendor and URL on which there is a decided opinion: the last of those."""
+    return opinions.dropna(subset=[*HIT_KEY, "is_vendor"]).groupBy(*HIT_KEY).agg(*_latest_opinion())
+
+
 class Dismissals:
     """The verdict on each vendor and URL, which is applied whenever the store's news is read.
 
@@ -20,12 +29,11 @@ class Dismissals:
     """
 
     def __init__(self, store: Store):
-        self._latest = [F.max("review_id").alias("review_id"), F.max_by("is_vendor", "review_id").alias("is_vendor")]
-        self.verdicts = store.keyed_table("mention_verdicts", VERDICTS, HIT_KEY, combine=self._latest)
+        self.verdicts = store.keyed_table("mention_verdicts", VERDICTS, HIT_KEY, combine=_latest_opinion())
 
     def record(self, opinions: DataFrame) -> None:
         """Merge a delivery of opinions into the verdicts."""
-        self.verdicts.upsert(opinions.dropna(subset=[*HIT_KEY, "is_vendor"]).groupBy(*HIT_KEY).agg(*self._latest))
+        self.verdicts.upsert(latest_verdicts(opinions))
 
     def undismissed(self, news: DataFrame) -> DataFrame:
         """The rows of any news that have no verdict against them."""

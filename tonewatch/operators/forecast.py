@@ -7,13 +7,12 @@ applied to coverage up to the forecast day, so nothing loaded from that day on c
 import math
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonewatch.functions.articles import SECONDS_PER_DAY
+from tonewatch.operators import logistic
 from tonewatch.operators.aliases import vendor_codes
 from tonewatch.operators.matching import vendor_mentions
 from tonewatch.rules import Rules
@@ -23,10 +22,6 @@ HORIZON_WEEKS = 52
 SPANS = {"quarter": 13, "year": 52, "history": math.inf}
 FEATURES = tuple(f"{figure}_{span}" for span in SPANS for figure in ("mentions", "active_weeks", "negative_weeks"))
 
-# Rounding hides the last bits of a distributed sum, which can differ from run to run.
-COEFFICIENT_DECIMALS = 4
-PROBABILITY_DECIMALS = 5
-
 
 def coverage_features(articles: DataFrame, vendors: DataFrame, before: datetime, rules: Rules) -> DataFrame:
     """Each vendor's ``FEATURES`` as seen at ``before``, and again a year earlier (``is_training``).
@@ -64,20 +59,12 @@ def coverage_features(articles: DataFrame, vendors: DataFrame, before: datetime,
 
 def fit(training: DataFrame) -> dict[str, float]:
     """The ``intercept`` and coefficients of a logistic regression; the base rate if only one outcome occurs."""
-    n_rows, n_adverse = training.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
-    if 0 < n_adverse < n_rows:
-        vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(training)
-        model = LogisticRegression(regParam=0.01, maxIter=50, tol=1e-4).fit(vectors)
-        values = [model.intercept, *model.coefficients]
-    else:
-        values = [math.log((n_adverse + 1) / (n_rows - n_adverse + 1)), *(0.0 for _ in FEATURES)]
-    return {name: round(float(value), COEFFICIENT_DECIMALS) for name, value in zip(("intercept", *FEATURES), values)}
+    return logistic.fit(training, FEATURES)
 
 
 def predict(features: DataFrame, model: dict[str, float]) -> DataFrame:
     """Each vendor's ``probability`` of negative news within the horizon."""
-    log_odds = sum((model[name] * F.col(name) for name in FEATURES), F.lit(model["intercept"]))
-    return features.select("vendor_id", F.round(1 / (1 + F.exp(-log_odds)), PROBABILITY_DECIMALS).alias("probability"))
+    return features.select("vendor_id", logistic.probability(model))
 
 
 def quality(forecasts: DataFrame) -> DataFrame:

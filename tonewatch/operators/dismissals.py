@@ -35,11 +35,15 @@ class Dismissals:
         """Merge a delivery of opinions into the verdicts."""
         self.verdicts.upsert(latest_verdicts(opinions))
 
-    def undismissed(self, news: DataFrame) -> DataFrame:
+    def dismissed(self, version: int | None = None) -> DataFrame:
+        """The vendors and URLs with a verdict against them, now or in an earlier version of the verdicts."""
+        return self.verdicts.read(version).where(~F.col("is_vendor")).select(HIT_KEY)
+
+    def undismissed(self, news: DataFrame, version: int | None = None) -> DataFrame:
         """The rows of any news that have no verdict against them."""
         if self.verdicts.is_empty():
             return news
-        return skew_join(news, self.verdicts.read().where(~F.col("is_vendor")).select(HIT_KEY), HIT_KEY, "left_anti")
+        return skew_join(news, self.dismissed(version), HIT_KEY, "left_anti")
 
     def summary(self, news: DataFrame) -> DataFrame:
         """Per vendor with hits: how they were judged, how many rows that sets aside, and the risk score of the rest."""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tonewatch.operators.aliases import vendor_codes
 from tonewatch.operators.dismissals import Dismissals
+from tonewatch.operators.news_changes import State
 from tonewatch.operators.risk import SCORE_DECIMALS, hits_of_news, vendor_risk
 from tonewatch.operators.skew import skew_join
 from tonewatch.sources.scratch import materialize
@@ -45,6 +46,15 @@ class RiskLedger:
                 edit.clear()
             edit.add(vendor_risk(hits_of_news(self.dismissals.undismissed(news)), listed))
 
+    def computed_from(self, version: int) -> State:
+        """The state of the news that a version of the scores stands for."""
+        return State(**self.scores.history.at(version).properties)
+
+    def previous_refresh(self) -> int:
+        """The last version that stands for another state than the current one; 0 if there is none."""
+        versions, current = self.scores.history.versions(), self.computed_from(self.scores.version())
+        return next((version for version in reversed(versions) if self.computed_from(version) != current), 0)
+
     def _stale_codes(self, listed: DataFrame, seen: dict[str, int]) -> DataFrame:
         scored = self.scores.read().select("vendor_id")
         come_or_gone = listed.union(scored).groupBy("vendor_id").count().where(F.col("count") == 1).drop("count")

@@ -12,6 +12,7 @@ from tonewatch.operators.mention_index import MentionIndex
 from tonewatch.operators.metadata import enrich_per_sighting
 from tonewatch.operators.numbering import assign_batches, require_unique_ids
 from tonewatch.operators.patterns import match_patterns
+from tonewatch.operators.reconciling import reconcile
 from tonewatch.operators.screening import (
     BATCH_SIZE,
     Screening,
@@ -159,6 +160,26 @@ def rescreen_corrected_vendors(
     return store.report("rescreening", rows.join(difference, "watch_id", "left").fillna(0))
 
 
+@releasing_scratch()
+def reconcile_stored_news(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    rules: Rules = Rules(),
+    stored: Stored = Stored(),
+    dry_run: bool = False,
+) -> DataFrame:
+    """Check the stored news against a full screening, and rewrite only the vendor rows and URLs that differ.
+
+    This finds what no log records: edited names, late or withdrawn articles, new titles, other rules. Returns for each
+    vendor row that differed how many news rows were missing and how many stale. A ``dry_run`` only reports them.
+    """
+    data, store = JobData(spark, data_dir, rules, stored), Store(spark, out_dir)
+    drift = reconcile(Screening(store), data.vendors, data.negative_news, data.titles, repair=not dry_run)
+    totals = (F.sum(name).alias(name) for name in ("n_missing", "n_stale"))
+    return store.report("news_drift", drift.groupBy("watch_id").agg(F.count("*").alias("n_urls"), *totals))
+
+
 def remove_unlisted_vendors(spark: SparkSession, data_dir: str, out_dir: str, stored: Stored = Stored()) -> DataFrame:
     """Delete the stored news and log entries of the vendor rows that are no longer listed, rewriting nothing else.
 

@@ -1,11 +1,14 @@
 """Jobs that look after the versioned tables in an output folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tonewatch.operators.changes import row_differences
 from tonewatch.operators.rolling_news import RollingNews
 from tonewatch.operators.screening import Screening
+from tonewatch.operators.skew import skew_join
 from tonewatch.sources.manifests import total_bytes
+from tonewatch.sources.scratch import materialize
 from tonewatch.sources.tables import Store
 from tonewatch.sources.versioned import Table
 
@@ -33,9 +36,15 @@ def list_table_versions(spark: SparkSession, out_dir: str, table: str) -> DataFr
 def compare_table_versions(
     spark: SparkSession, out_dir: str, table: str, since: int, until: int | None = None
 ) -> DataFrame:
-    """Show the rows that a stored table has gained or lost since a version, such as the news of a rescreening."""
-    stored = _stored_table(spark, out_dir, table)
-    return row_differences(stored.read(since), stored.read(until))
+    """Show the rows that a stored table has gained or lost since a version, such as the news of a rescreening.
+
+    The change feed says which rows differ. If they are few, their copies are counted without shuffling the table.
+    """
+    stored, row_hash = _stored_table(spark, out_dir, table), "compared_row_hash"
+    until, hashed = stored.version() if until is None else until, F.xxhash64(*stored.schema.names).alias(row_hash)
+    differing = materialize(row_differences(*stored.changes(since, until)).select(hashed))
+    versions = (stored.read(version).select("*", hashed) for version in (since, until))
+    return row_differences(*(skew_join(rows, differing, row_hash, "left_semi").drop(row_hash) for rows in versions))
 
 
 def compact_news(spark: SparkSession, out_dir: str, dead_share: float = 0.0) -> DataFrame:

@@ -11,7 +11,9 @@ from tonewatch.operators.dashboard import export_report
 from tonewatch.operators.dismissals import Dismissals
 from tonewatch.operators.feed import NegativeWindow
 from tonewatch.operators.metadata import merge_arrivals, merge_delivery, stored_metadata
+from tonewatch.operators.news_changes import ReportedNews
 from tonewatch.operators.numbering import require_unique_ids
+from tonewatch.operators.report_deliveries import ReportDeliveries
 from tonewatch.operators.risk import hits_of_news, vendor_risk
 from tonewatch.operators.risk_ledger import RiskLedger, score_changes
 from tonewatch.operators.rolling_news import RollingNews
@@ -24,6 +26,7 @@ from tonewatch.rules import Rules, midnight
 from tonewatch.sources.catalog import load_vendor_csv, namespace_for, read_watchlist
 from tonewatch.sources.scratch import materialize, releasing_scratch
 from tonewatch.sources.tables import Store
+from tonewatch.sources.versioned import Table
 
 
 @releasing_scratch()
@@ -62,6 +65,7 @@ def advance_stored_screening(
     since: date = date(2025, 1, 15),
     stored: Stored = Stored(),
     with_reviews: bool = False,
+    changes_only: bool = False,
 ) -> DataFrame:
     """Bring the stored news, report and risk table up to the as-of day, screening only the records that are new.
 
@@ -69,6 +73,9 @@ def advance_stored_screening(
     the last run starts without news and is screened against all stored years; one that was removed loses its news.
     The report and the risk table leave out the hits that the stored verdicts dismiss, and ``with_reviews`` first adds
     ``mention_reviews`` to those. Returns how each vendor row's news changed, and its risk score.
+
+    With ``changes_only`` neither is written whole: the report's changes become a delivery in ``rolling_news_changes``,
+    and only the vendors concerned are scored again, in ``rolling_news_risk``.
     """
     data, store = JobData(spark, data_dir, rules, stored), Store(spark, out_dir)
     require_unique_ids(data.watchlist, "watch_id")
@@ -85,12 +92,18 @@ def advance_stored_screening(
     movement, dismissals = news.advance(data.vendors, window, metadata, rules), Dismissals(store)
     if with_reviews:
         dismissals.record(data.mention_reviews)
-    reported = dismissals.undismissed(news.read())
-    export_report(reported, store)
-    scores = _store_risk(reported, data.vendors, store).select("vendor_id", "risk_score")
+    if changes_only:
+        ReportDeliveries(store, news.table).deliver()
+        ledger = RiskLedger(store, news.table)
+        ledger.refresh(data.vendors)
+        scores = ledger.scores.read()
+    else:
+        reported = dismissals.undismissed(news.read())
+        export_report(reported, store)
+        scores = _store_risk(reported, data.vendors, store)
 
     rows = data.watchlist.select("watch_id", "vendor_id").join(movement, "watch_id", "left").fillna(0)
-    return store.report("news_movement", skew_join(rows, scores, "vendor_id", "left"))
+    return store.report("news_movement", skew_join(rows, scores.select("vendor_id", "risk_score"), "vendor_id", "left"))
 
 
 @releasing_scratch()
@@ -116,15 +129,41 @@ def refresh_risk_scores(
     advance. Returns the number of articles and the score before and after; null where the vendor was not listed.
     """
     store = Store(spark, out_dir)
-    news = RollingNews(store).table if rolling else Screening(store).news
-    if not news.exists():
-        raise FileNotFoundError(f"there is no news at {news.path}; screen the vendors first")
-    ledger = RiskLedger(store, news)
+    ledger = RiskLedger(store, _stored_news(store, rolling))
     before = ledger.scores.read()
     ledger.refresh(JobData(spark, data_dir, stored=stored).watchlist)
     return score_changes(before, ledger.scores.read())
 
 
+@releasing_scratch()
+def explain_risk_changes(
+    spark: SparkSession, out_dir: str, since: int | None = None, rolling: bool = False
+) -> DataFrame:
+    """Say why risk scores moved: the articles that were found, are gone, were dismissed or restored, or changed tone.
+
+    It covers the last ``refresh_risk_scores`` that saw a change, or all since the version ``since`` of the scores. For
+    a vendor that was listed throughout, the ``score_change`` of its articles adds up to the change of its score.
+    """
+    store = Store(spark, out_dir)
+    ledger = RiskLedger(store, _stored_news(store, rolling))
+    if not ledger.scores.exists():
+        raise FileNotFoundError(f"there are no scores at {ledger.scores.path}; refresh them first")
+    versions = ledger.previous_refresh() if since is None else since, ledger.scores.version()
+    moved = ReportedNews(store, ledger.news).moved_hits(*map(ledger.computed_from, versions))
+    return store.report("risk_changes", moved)
+
+
+@releasing_scratch()
+def export_news_changes(spark: SparkSession, out_dir: str, rolling: bool = False) -> DataFrame:
+    """Export, as the next numbered CSV folder, only the report rows that came or went since the last such export.
+
+    The folders are in ``news_changes``, or with ``rolling`` in ``rolling_news_changes``. Adding up ``n_change`` over
+    them gives the number of times that each row is in the report. Returns the new folder's rows.
+    """
+    store = Store(spark, out_dir)
+    return ReportDeliveries(store, _stored_news(store, rolling)).deliver()
+
+
 def settle_mentions(opinions: DataFrame, vendors: DataFrame, store: Store) -> DataFrame:
     """Apply one delivery of opinions to the store's news and risk table."""
     screening, dismissals = Screening(store), Dismissals(store)
@@ -135,6 +174,13 @@ def settle_mentions(opinions: DataFrame, vendors: DataFrame, store: Store) -> Da
     return dismissals.summary(screening.news.read())
 
 
+def _stored_news(store: Store, rolling: bool) -> Table:
+    news = RollingNews(store).table if rolling else Screening(store).news
+    if not news.exists():
+        raise FileNotFoundError(f"there is no news at {news.path}; screen the vendors first")
+    return news
+
+
 def _store_risk(news: DataFrame, vendors: DataFrame, store: Store) -> DataFrame:
     return store.save("vendor_risk", vendor_risk(hits_of_news(news), vendors))
 

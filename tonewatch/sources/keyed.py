@@ -64,8 +64,8 @@ class KeyedTable:
         """A counter that rises with every change, whatever the clock does."""
         return self.versions.version()
 
-    def read(self) -> DataFrame:
-        return self._merged(self.versions.read()).drop("version")
+    def read(self, version: int | None = None) -> DataFrame:
+        return self._merged(self.versions.read(version)).drop("version")
 
     def look_up(self, keys: DataFrame) -> DataFrame:
         """The current rows of some keys. For a few, only their pages are read. ``keys`` is read twice."""

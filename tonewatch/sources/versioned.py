@@ -98,20 +98,29 @@ class Table:
     def read_segments(self, segments: Sequence[Segment], tombstones: Sequence[Tombstones] = ()) -> DataFrame:
         return self._alive(segments, tombstones).select(self.schema.names)
 
-    def touched_rows(self, since: int) -> DataFrame:
-        """The change feed: at least the rows that were added or deleted after a version, in no particular number.
+    def changes(self, since: int, until: int | None = None) -> tuple[DataFrame, DataFrame]:
+        """The change feed: the rows to take from one version and the rows to add to it, which gives the other.
 
-        Rows that a compaction has only moved are among them. Files that both versions have are read only if there are
-        new tombstones, and then only to look for those keys.
+        Rows that were only moved are on both sides. Files that both versions have are read only if there are new
+        tombstones, and then only to look for those keys. ``until`` is the current version unless it is given.
         """
-        before, now = self.history.at(since), self.history.current()
-        common = set(before.segments).intersection(now.segments)
-        dropped, added = ([part for part in version.segments if part not in common] for version in (before, now))
-        touched = self.read_segments(dropped, before.tombstones).union(self.read_segments(added, now.tombstones))
-        stayed = self._alive([part for part in now.segments if part in common], before.tombstones)
-        for keys, deleted in self._deleted([marks for marks in now.tombstones if marks not in before.tombstones]):
-            touched = touched.union(stayed.join(deleted, _is_deleted(keys), "left_semi").select(self.schema.names))
-        return touched
+        before, after = self.history.at(since), self.history.at(self.version() if until is None else until)
+        if after.version < before.version:
+            return self.changes(after.version, before.version)[::-1]
+        common = set(before.segments).intersection(after.segments)
+        removed, added = (
+            self.read_segments([part for part in version.segments if part not in common], version.tombstones)
+            for version in (before, after)
+        )
+        stayed = self._alive(sorted(common), before.tombstones)
+        for keys, deleted in self._deleted([marks for marks in after.tombstones if marks not in before.tombstones]):
+            removed = removed.union(stayed.join(deleted, _is_deleted(keys), "left_semi").select(self.schema.names))
+            stayed = stayed.join(deleted, _is_deleted(keys), "left_anti")
+        return removed, added
+
+    def touched_rows(self, since: int) -> DataFrame:
+        """Both sides of the ``changes`` after a version."""
+        return DataFrame.union(*self.changes(since))
 
     def has_batch(self, batch_id: int | None) -> bool:
         """Whether a stream's micro-batch is in the table already, as it can be when the batch is replayed."""

@@ -4,9 +4,9 @@ The filters are the players of a game in which a coalition is worth the document
 figures follow from those worths, so the documents are only counted once, by the set of filters that they fail.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import permutations
+from itertools import combinations, permutations
 from math import factorial
 
 import numpy as np
@@ -23,6 +23,7 @@ MAX_FILTERS = 8
 
 _LABELS = ("part", "filter_order", "step")
 _COUNTS = ("kept", "removed", "redundant", "unique_fails")
+_ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64(), "double": pa.float64()}
 
 
 def coalition_worths(by_failures: Sequence[int]) -> list[int]:
@@ -66,6 +67,34 @@ def _steps(n_filters: int, by_failures: Sequence[int], *losses: Sequence[int]) -
             before = after
 
 
+def _pairs(n_filters: int, by_failures: Sequence[int]) -> Iterator[tuple]:
+    """For every two filters: their numbers, and the second differences of the worths and of the potential."""
+    worths = coalition_worths(by_failures)
+    potential, everyone = potentials(worths), len(worths) - 1
+    for first, second in combinations(range(n_filters), 2):
+        one, other = 1 << first, 1 << second
+        rest = everyone ^ one ^ other
+        fail_both = worths[one] + worths[other] - worths[one | other]
+        fail_only_both = worths[rest | one] + worths[rest | other] - worths[everyone] - worths[rest]
+        with_either = n_filters * (potential[rest | one] + potential[rest | other])
+        shapley_taken = with_either - potential[everyone] - n_filters * (n_filters - 1) * potential[rest]
+        yield first, second, fail_both, fail_only_both, shapley_taken
+
+
+def _cheapest_order(prices: Sequence[float], by_failures: Sequence[int]) -> tuple[tuple[int, ...], float, float]:
+    """The order that costs least, its cost, and that of the filters as they are listed.
+
+    What reaches a step depends only on the coalition before it, so each coalition's best order extends a smaller one's.
+    """
+    n_docs = sum(by_failures)
+    kept, best = [n_docs - worth for worth in coalition_worths(by_failures)], [(0.0, ())]
+    for coalition in range(1, len(kept)):
+        endings = ((last, coalition ^ 1 << last) for last in range(len(prices)) if coalition >> last & 1)
+        best.append(min((best[rest][0] + prices[last] * kept[rest], (*best[rest][1], last)) for last, rest in endings))
+    cost, order = best[-1]
+    return order, cost, sum(price * kept[(1 << number) - 1] for number, price in enumerate(prices))
+
+
 @dataclass(frozen=True)
 class FilterAudit:
     """``filters`` maps each filter's name to the condition under which a document fails it.
@@ -96,25 +125,68 @@ class FilterAudit:
         the removed. ``shapley`` is what the filter removes summed over all orders: n! times its Shapley value.
         """
         names, separator = list(self.filters), self.separator
-        counts = [*_COUNTS, *self.losses, "shapley"]
-        kinds = [pa.string(), pa.string(), pa.int32(), *[pa.int64()] * len(counts), pa.string()]
-        schema = pa.schema(zip([*_LABELS, *counts, "filter"], kinds))
+
+        def solve(*games: list[int]) -> Iterator[tuple]:
+            for order, step, *figures in _steps(len(names), *games):
+                yield separator.join(names[number] for number in order), step, *figures, names[order[step - 1]]
+
+        counts = dict.fromkeys([*_COUNTS, *self.losses, "shapley"], "bigint")
+        return self._by_part(docs, part, solve, {"filter_order": "string", "step": "int", **counts, "filter": "string"})
+
+    def interactions(self, docs: DataFrame, part: Column) -> DataFrame:
+        """One row per ``part`` and two filters, ``first`` and ``second`` as they are listed.
+
+        It counts the documents that ``fail_both``, and those that ``fail_only_both``: they would stay if both filters
+        were given up, but not if just one was. ``shapley_taken`` is what either filter's share would gain without the
+        other, which is the same for both, in the units of ``shapley``.
+        """
+        names = list(self.filters)
+
+        def solve(by_failures: list[int], *_losses: list[int]) -> Iterator[tuple]:
+            for first, second, *figures in _pairs(len(names), by_failures):
+                yield names[first], names[second], *figures
+
+        counts = dict.fromkeys(["fail_both", "fail_only_both", "shapley_taken"], "bigint")
+        return self._by_part(docs, part, solve, {"first": "string", "second": "string", **counts})
+
+    def cheapest_order(self, docs: DataFrame, part: Column, costs: Mapping[str, float] | None = None) -> DataFrame:
+        """For each ``part`` the ``filter_order`` with the lowest ``cost``, beside the ``listed_cost`` of the given one.
+
+        A filter takes its entry of ``costs``, or else 1, for every document that reaches it. At a tie the filter that
+        is listed earlier goes first.
+        """
+        names, separator, costs = list(self.filters), self.separator, costs or {}
+        if unknown := costs.keys() - self.filters.keys():
+            raise ValueError(f"there is no filter called {sorted(unknown)}")
+        prices = [float(costs.get(name, 1)) for name in names]
+
+        def solve(by_failures: list[int], *_losses: list[int]) -> Iterator[tuple]:
+            order, *figures = _cheapest_order(prices, by_failures)
+            yield separator.join(names[number] for number in order), *figures
+
+        return self._by_part(docs, part, solve, {"filter_order": "string", "cost": "double", "listed_cost": "double"})
+
+    def _by_part(
+        self, docs: DataFrame, part: Column, solve: Callable[..., Iterable[tuple]], columns: Mapping[str, str]
+    ) -> DataFrame:
+        """Count each part's documents, and each loss, by the filters that they fail, and let ``solve`` make rows of it.
+
+        ``columns`` maps the names of those rows' values to their types.
+        """
+        columns, n_coalitions = {"part": "string", **columns}, 1 << len(self.filters)
+        schema = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in columns.items())
 
         def expand(patterns: pa.Table) -> pa.Table:
-            games = np.zeros((patterns.num_columns - 2, 1 << len(names)), np.int64)
+            games = np.zeros((patterns.num_columns - 2, n_coalitions), np.int64)
             games[:, patterns["failures"].to_numpy()] = [column.to_numpy() for column in patterns.columns[2:]]
             label = patterns["part"][0].as_py()
-            rows = [
-                (label, separator.join(names[number] for number in order), step, *figures, names[order[step - 1]])
-                for order, step, *figures in _steps(len(names), *games.tolist())
-            ]
-            return pa.table(list(zip(*rows)), schema=schema)
+            rows = [(label, *row) for row in solve(*games.tolist())]
+            return pa.table(list(zip(*rows)), schema=schema) if rows else schema.empty_table()
 
         failures = sum(F.when(fails, 1 << bit).otherwise(0) for bit, fails in enumerate(self.filters.values()))
         groups = docs.groupBy(F.coalesce(part.cast("string"), F.lit("")).alias("part"), failures.alias("failures"))
         lost = (F.count_if(counted).alias(f"loss_{number}") for number, counted in enumerate(self.losses.values()))
-        figures = ", ".join(f"`{name}` bigint" for name in counts)
-        result = f"part string, filter_order string, step int, {figures}, filter string"
+        result = ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
         return groups.agg(F.count("*").alias("n_docs"), *lost).groupBy("part").applyInArrow(expand, result)
 
 

@@ -48,7 +48,7 @@ def test_grouping_gives_the_longest_lyndon_words():
         assert lyndon_ends(groups, n) == longest
 
 
-@pytest.mark.parametrize("limits", [(3, 1), (4, 6)])
+@pytest.mark.parametrize("limits", [(2, 1), (2, 9), (3, 1), (4, 6)])
 def test_runs_equal_trying_every_period(limits):
     draw = random.Random(2)
     for text in [*product("ab", repeat=12), *(nested_repeats(draw) for _ in range(1000))]:
@@ -86,6 +86,24 @@ def test_odd_rows_pass_through_without_a_shuffle(spark):
     assert "Exchange" not in corpus.plan_of(collapsed) and tuples_of(PeriodicRuns().collapse(docs.limit(0))) == []
 
 
-def test_squares_are_not_offered():
-    with pytest.raises(ValueError, match="three periods"):
-        PeriodicRuns(min_repeats=2)
+def test_a_passage_that_was_pasted_twice_is_kept_once(spark):
+    passage = corpus.prose(random.Random(5), 20_000)
+    docs = corpus.documents(spark, [(1, f"Intro that that\n{passage}\n{passage}\nEnd")])
+    collapsed = PeriodicRuns(min_repeats=2, min_words=100).collapse(docs).select("text", "runs")
+    run = {"start": 3, "length": 40_000, "period": 20_000}
+    assert tuples_of(collapsed) == [(f"Intro that that\n{passage}\nEnd", [run])]
+
+
+def test_loops_in_scripts_without_spaces_are_collapsed_on_request(spark):
+    loops = {"开始" + "请点击这里，" * 5 + "结束": "开始请点击这里，结束", "ok" + "ですね" * 4 + " end": "okですね end"}
+    loops |= {"ฮ่า" * 9: "ฮ่า", "𠀀" * 6: "𠀀", "go " * 6: "go "}
+    texts = [*loops, "价格1000000000元", "ééééééé", *corpus.ODD_TEXTS]
+    docs = corpus.documents(spark, enumerate(texts)).select("doc_id", "text")
+    collapsed = PeriodicRuns(unspaced_scripts=True).collapse(docs).drop("runs")
+    assert tuples_of(collapsed) == [(number, loops.get(text, text)) for number, text in enumerate(texts)]
+    assert PeriodicRuns().collapse(docs).where(F.size("runs") > 0).count() == 1
+
+
+def test_a_single_period_is_no_run():
+    with pytest.raises(ValueError, match="two periods"):
+        PeriodicRuns(min_repeats=1)

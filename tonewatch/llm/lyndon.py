@@ -84,27 +84,38 @@ def common_extension(symbols: Sequence, first: int, second: int, backwards: bool
     return length
 
 
-def _extended_roots(symbols: Sequence, ends: Sequence[int]) -> Iterator[Run]:
-    """The maximal periodic stretches around the Lyndon words that are followed by another of their length and start."""
-    n, reached = len(symbols), {}
-    for root in [root for root, end in enumerate(ends) if end < n and symbols[root] == symbols[end]]:
+def _doubled_roots(symbols: Sequence, ends: Sequence[int]) -> list[int]:
+    """The Lyndon words that are followed by another of their length and start. Every run of three periods has one."""
+    n = len(symbols)
+    same_start = (root for root, end in enumerate(ends) if end < n and symbols[root] == symbols[end])
+    return [root for root in same_start if ends[ends[root]] - ends[root] == ends[root] - root]
+
+
+def _inner_roots(symbols: Sequence, ends: Sequence[int]) -> list[int]:
+    """The Lyndon words that come after their own last symbol. Every run of two periods has one."""
+    return [root for root, end in enumerate(ends) if root and symbols[root - 1] == symbols[end - 1]]
+
+
+def _extended_roots(symbols: Sequence, ends: Sequence[int], roots: Iterable[int]) -> Iterator[Run]:
+    """The maximal stretches around some Lyndon words, from left to right, that have their length as a period."""
+    reached = {}
+    for root in roots:
         end, period = ends[root], ends[root] - root
-        if ends[end] - end == period and reached.get(period, 0) <= end:
+        if reached.get(period, 0) < end:
             start = root - common_extension(symbols, root, end, backwards=True)
             reached[period] = end + common_extension(symbols, root, end)
             yield Run(start, reached[period] - start, period)
 
 
 def find_runs(symbols: Sequence[Hashable], min_repeats: int, min_length: int) -> list[Run]:
-    """All runs of at least that many periods and symbols, by start and period.
-
-    ``min_repeats`` must be 3 or more, which gives every such run two whole Lyndon roots in a row.
-    """
-    by_symbol = defaultdict(list)
+    """All runs of at least that many periods, which must be 2 or more, and symbols, by start and period."""
+    by_symbol, runs = defaultdict(list), set()
     for position, symbol in enumerate(symbols):
         by_symbol[symbol].append(position)
+    roots_among = _doubled_roots if min_repeats >= 3 else _inner_roots
     # Any order of the symbols will do, so it is that of their first appearance.
-    orders = by_symbol.values(), reversed(by_symbol.values())
-    runs = {run for order in orders for run in _extended_roots(symbols, lyndon_ends(order, len(symbols)))}
-    long_enough = (run for run in runs if run.length >= max(min_length, min_repeats * run.period))
-    return sorted(long_enough, key=lambda run: (run.start, run.period))
+    for order in (by_symbol.values(), reversed(by_symbol.values())):
+        ends = lyndon_ends(order, len(symbols))
+        stretches = _extended_roots(symbols, ends, roots_among(symbols, ends))
+        runs.update(run for run in stretches if run.length >= max(min_length, min_repeats * run.period))
+    return sorted(runs, key=lambda run: (run.start, run.period))

@@ -12,7 +12,15 @@ from tonewatch.llm.frames import boxed, unboxed
 from tonewatch.llm.lyndon import Run, find_runs
 from tonewatch.llm.words import utf8
 
+# One character, in UTF-8, of the scripts that put no spaces between words.
+_UNSPACED = rb"""
+    \xe0[\xb8-\xbb].        # Thai and Lao
+  | \xe1[\x80\x81\x9e\x9f]. # Burmese and Khmer
+  | [\xe3-\xe9]..           # Han, kana and their punctuation
+  | \xf0[\xa0-\xb2]..       # rare Han
+"""
 _WORD = re.compile(rb"\S+")
+_WORD_OR_CHARACTER = re.compile(rb"%b | (?: (?!%b) \S )++" % (_UNSPACED, _UNSPACED), re.VERBOSE)
 
 
 @dataclass(frozen=True)
@@ -20,7 +28,9 @@ class PeriodicRuns:
     """A run is a stretch of words that repeats with some smallest period, and that no neighbouring word extends.
 
     It counts if it has ``min_repeats`` periods and ``min_words`` words. A period may have any length, runs may overlap
-    or lie within one another, and words are compared exactly.
+    or lie within one another, and words are compared exactly. With two periods and many words, the runs are passages
+    that were pasted twice in a row. With ``unspaced_scripts`` every character of Chinese, Japanese, Thai and the like
+    is a word, as a loop in such a text is otherwise one long word.
 
     Texts of any length are searched whole, each in about linear time, and nothing is shuffled. A null or empty text
     has no runs and stays as it is. Repeated rows stay repeated, and no rows give no rows. Other columns, null or not,
@@ -30,10 +40,11 @@ class PeriodicRuns:
     min_repeats: int = 4
     min_words: int = 6
     text_col: str = "text"
+    unspaced_scripts: bool = False
 
     def __post_init__(self) -> None:
-        if self.min_repeats < 3:
-            raise ValueError("a run must have at least three periods")
+        if self.min_repeats < 2:
+            raise ValueError("a run must have at least two periods")
 
     def collapse(self, docs: DataFrame) -> DataFrame:
         """Drop from each text the words that lie in a run after its first period, and the white space before them.
@@ -42,11 +53,13 @@ class PeriodicRuns:
         ordered by start and then period.
         """
         min_repeats, min_words = self.min_repeats, self.min_words
+        word = _WORD_OR_CHARACTER if self.unspaced_scripts else _WORD
+        split = word.findall if self.unspaced_scripts else bytes.split
         run_type = pa.struct(dict.fromkeys(Run._fields, pa.int64()))
 
         def search(text: bytes) -> tuple[list[Run], bytes | None]:
-            runs = find_runs(text.split(), min_repeats, min_words)
-            return runs, b"".join(_kept_parts(text, runs)) if runs else None
+            runs = find_runs(split(text), min_repeats, min_words)
+            return runs, b"".join(_kept_parts(text, word, runs)) if runs else None
 
         @F.arrow_udf("runs array<struct<start: bigint, length: bigint, period: bigint>>, shortened binary")
         def searched(texts: pa.Array) -> pa.Array:
@@ -58,8 +71,8 @@ class PeriodicRuns:
         return unboxed(boxed(docs, found=searched(utf8(self.text_col))), results)
 
 
-def _kept_parts(text: bytes, runs: Sequence[Run]) -> Iterator[bytes]:
-    word_ends, resume_at = [word.end() for word in _WORD.finditer(text)], 0
+def _kept_parts(text: bytes, word: re.Pattern, runs: Sequence[Run]) -> Iterator[bytes]:
+    word_ends, resume_at = [found.end() for found in word.finditer(text)], 0
     for first, end in sorted((run.start + run.period, run.start + run.length) for run in runs):
         yield text[resume_at : word_ends[first - 1]]
         resume_at = max(resume_at, word_ends[end - 1])

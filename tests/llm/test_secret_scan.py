@@ -130,6 +130,29 @@ def test_redacting_removes_exactly_the_characters_that_the_scan_covers(spark):
     assert sum(count for *_, count in expected) > 200 and tuples_of(SecretScanner().redact(docs.limit(0), [])) == []
 
 
+def test_copies_of_a_key_are_redacted_but_not_those_of_a_name(spark):
+    key, long_key, name = made_up_key(3), made_up_key(4, 1_000_000), "example_example_example"
+    cases = {
+        f"curl -u {key} host\nstripeKey = '{key}'\n/v1/x{key}y": "curl -u # host\nstripeKey = '#'\n/v1/x#y",
+        f"password={key}\n𠀀 sent {key}": "password=#\n𠀀 sent #",
+        f"token={long_key}\n{long_key}\n{long_key[:-1]}": f"token=#\n#\n{long_key[:-1]}",
+        f"token = {name}\nprint({name})": f"token = #\nprint({name})",
+    }
+    texts = [*cases, *corpus.ODD_TEXTS]
+    docs = corpus.with_clashing_columns(corpus.documents(spark, enumerate(texts)))
+    redacted = SecretScanner().redact(docs, name.split("_"), marker="#", with_copies=True).select("doc_id", "text")
+    assert [number for number, text in tuples_of(redacted) if text != cases.get(texts[number], texts[number])] == []
+    assert redacted.count() == len(texts)
+
+
+def test_a_text_of_one_short_line_still_tells_names_from_keys(spark):
+    parts = ["current", "customer", "invoice", "number", "default", "handler", "primary", "column"]
+    names = ["_".join(random.Random(seed).sample(parts, 3)) for seed in range(30)]
+    keys = [made_up_key(seed) for seed in range(30)]
+    found = novel_strings(spark, [f"key = {value}" for value in names + keys], parts)
+    assert found == [[] for _ in names] + [[key] for key in keys]
+
+
 def test_the_dictionary_and_the_surroundings_each_make_a_name_cheap():
     name, parts = "quarterlyWarehouseManifest", ["quarterly", "warehouse", "manifest"]
     unknown = NoveltyMeter([]).measure(name, "")

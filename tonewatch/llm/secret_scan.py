@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from statistics import fmean
 from typing import NamedTuple
 
+import ahocorasick
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
@@ -70,6 +71,10 @@ _KEY_BODY = re.compile(
     rf"((?:{_KEY_BREAK}[A-Za-z0-9+/=]++)++)"
 )
 _SHUFFLES = 3
+# Zstandard stores a very short input as it is, which makes any string look new. Short surroundings are filled up.
+_FILLER = " ".join(CUE_WORDS + CUE_PREFIXES).encode()
+# An automaton holds only this much of a string, as a very long one would overflow the stack.
+_HEAD_CHARS = 256
 
 
 def common_identifiers(docs: DataFrame, size: int = 16_384, min_docs: int = 3, text_col: str = "text") -> list[str]:
@@ -115,7 +120,8 @@ class NoveltyMeter:
 
     def measure(self, candidate: str, surroundings: str) -> tuple[int, float]:
         """The bytes that a string adds to its surroundings, and their share of what its shuffled characters add."""
-        known, draw = _spelled_out(surroundings), random.Random(0)
+        context, draw = _spelled_out(surroundings), random.Random(0)
+        known = _FILLER[len(context) :] + context
         shuffled = ("".join(draw.sample(candidate, len(candidate))) for _ in range(_SHUFFLES))
         without, endings = len(self._compress(known)), map(_spelled_out, (candidate, *shuffled))
         added, *controls = (len(self._compress(known + ending)) - without for ending in endings)
@@ -165,15 +171,18 @@ class SecretScanner:
 
         return unboxed(boxed(docs, secrets=secrets(text_or_empty(self.text_col))), {"secrets": F.col("secrets")})
 
-    def redact(self, docs: DataFrame, identifiers: Sequence[str], marker: str = "<secret>") -> DataFrame:
+    def redact(
+        self, docs: DataFrame, identifiers: Sequence[str], marker: str = "<secret>", with_copies: bool = False
+    ) -> DataFrame:
         """Put the ``marker`` in the place of what ``scan`` finds, and count those places in ``n_redacted``.
 
-        Secrets that overlap or touch become one marker. A null text stays null.
+        ``with_copies`` also clears an incompressible secret wherever else its text has it, cue word or not. Secrets
+        that overlap or touch become one marker. A null text stays null.
         """
         result = pa.struct({"text": pa.string(), "count": pa.int64()})
 
         def redacted(text: str, meter: NoveltyMeter) -> tuple[str | None, int]:
-            kept = list(_between(text, self._spans(text, meter)))
+            kept = list(_between(text, self._places_to_clear(text, meter, with_copies)))
             return marker.join(kept) if len(kept) > 1 else None, len(kept) - 1
 
         @F.arrow_udf("text string, count bigint")
@@ -196,14 +205,29 @@ class SecretScanner:
         matched, reported_to = {(start, end) for _, start, end, _ in spans}, 0
         for start, end in self._candidates(text):
             if (start, end) not in matched and end > reported_to:
-                candidate, reach = text[start:end], self.context_chars
-                around = f"{text[max(0, start - reach) : start]} {text[end : end + reach]}"
-                n_bytes, novelty = meter.measure(candidate, _without_copies(around, candidate))
-                if n_bytes >= max(self.min_bytes, self.min_bits * len(candidate) / 8) and novelty >= self.min_novelty:
+                if (novelty := self._novelty(text, start, end, meter)) is not None:
                     spans.append((NOVEL, start, end, novelty))
                     reported_to = end
         return sorted(spans, key=lambda span: span[1])
 
+    def _novelty(self, text: str, start: int, end: int, meter: NoveltyMeter) -> float | None:
+        """The novelty of an incompressible stretch of the text; None for any other."""
+        candidate, reach = text[start:end], self.context_chars
+        around = f"{text[max(0, start - reach) : start]} {text[end : end + reach]}"
+        n_bytes, novelty = meter.measure(candidate, _without_copies(around, candidate))
+        is_costly = n_bytes >= max(self.min_bytes, self.min_bits * len(candidate) / 8)
+        return novelty if is_costly and novelty >= self.min_novelty else None
+
+    def _places_to_clear(self, text: str, meter: NoveltyMeter, with_copies: bool) -> list[tuple[int, int]]:
+        places = {(start, end) for _, start, end, _ in self._spans(text, meter)}
+        if with_copies:
+            keys = (span for span in places if self._could_be_key(text, *span) and self._novelty(text, *span, meter))
+            places |= set(_occurrences(text, {text[start:end] for start, end in keys}))
+        return sorted(places)
+
+    def _could_be_key(self, text: str, start: int, end: int) -> bool:
+        return end - start >= self.min_chars and not _ONE_WORD.fullmatch(text, start, end)
+
     def _candidates(self, text: str) -> list[tuple[int, int]]:
         """The long values and strings that start in a sensitive place, from left to right and the longer first."""
         cues, passwords = list(self._cue_ends(text)), [url.span(1) for url in _URL_PASSWORD.finditer(text)]
@@ -215,7 +239,7 @@ class SecretScanner:
         ]
         quoted = (value.span("value") for cue in cues if (value := _QUOTED_VALUE.match(text, cue)))
         found = sorted({*passwords, *quoted, *_strings_in(text, places)}, key=lambda span: (span[0], -span[1]))
-        return [span for span in found if span[1] - span[0] >= self.min_chars and not _ONE_WORD.fullmatch(text, *span)]
+        return [span for span in found if self._could_be_key(text, *span)]
 
     def _cue_ends(self, text: str) -> Iterator[int]:
         lowered = text.encode().lower().decode()
@@ -238,10 +262,26 @@ def _strings_in(text: str, places: Sequence[tuple[int, int]]) -> Iterator[tuple[
             yield string.span()
 
 
-def _between(text: str, spans: Sequence[tuple]) -> Iterator[str]:
+def _occurrences(text: str, strings: set[str]) -> Iterator[tuple[int, int]]:
+    """Every place where the text has one of the strings. One pass finds their starts, and the rest is compared."""
+    if not strings:
+        return
+    starts = ahocorasick.Automaton()
+    for string in strings:
+        head = string[:_HEAD_CHARS]
+        _, lengths = entry = starts.get(head, (len(head), set()))
+        lengths.add(len(string))
+        starts.add_word(head, entry)
+    starts.make_automaton()
+    for last, (n_matched, lengths) in starts.iter(text):
+        start = last + 1 - n_matched
+        yield from ((start, start + length) for length in lengths if text[start : start + length] in strings)
+
+
+def _between(text: str, spans: Sequence[tuple[int, int]]) -> Iterator[str]:
     """The text before, between and after the stretches that the spans cover. They are ordered by start."""
     covered_to = None
-    for _, start, end, _ in spans:
+    for start, end in spans:
         if covered_to is None or start > covered_to:
             yield text[covered_to:start]
         covered_to = max(covered_to or 0, end)

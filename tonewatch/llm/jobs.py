@@ -128,14 +128,21 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def redact_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with a marker in the place of each of its secrets."""
+    """Every document with a marker in the place of each of its secrets, and of their copies in it."""
     docs = read_table(spark, data_dir, "documents")
-    return SecretScanner().redact(docs, common_identifiers(docs))
+    return SecretScanner().redact(docs, common_identifiers(docs), with_copies=True)
 
 
-def collapse_periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def collapse_periodic_runs(
+    spark: SparkSession,
+    data_dir: str,
+    min_repeats: int = PERIODIC_RUNS.min_repeats,
+    min_words: int = PERIODIC_RUNS.min_words,
+    unspaced_scripts: bool = False,
+) -> DataFrame:
     """Every document with each run of repeating words cut down to one period, and the runs that it had."""
-    return PERIODIC_RUNS.collapse(read_table(spark, data_dir, "documents"))
+    runs = PeriodicRuns(min_repeats, min_words, unspaced_scripts=unspaced_scripts)
+    return runs.collapse(read_table(spark, data_dir, "documents"))
 
 
 def audit_filters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,6 +151,24 @@ def audit_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     A document fails A with under 100 words, B if under 80% of them are distinct, C if over 10% of its characters are
     capitals, D with any of ``#$%&*|``, and E if one with a smaller id has the same text.
     """
+    audit, judged = _five_filters(spark, data_dir)
+    return audit.run(judged, F.col("lang"))
+
+
+def audit_filter_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far every two of the audited filters do each other's work in each language."""
+    audit, judged = _five_filters(spark, data_dir)
+    return audit.interactions(judged, F.col("lang"))
+
+
+def order_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order in which the audited filters have to look at the fewest documents of each language."""
+    audit, judged = _five_filters(spark, data_dir)
+    return audit.cheapest_order(judged, F.col("lang"))
+
+
+def _five_filters(spark: SparkSession, data_dir: str) -> tuple[FilterAudit, DataFrame]:
+    """The audit of the filters A to E, and the documents with the columns that it reads."""
     text, n_words = text_or_empty("text"), F.size("words").cast("bigint")
     failures = {
         "A": n_words < 100,
@@ -157,7 +182,7 @@ def audit_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "labels").groupBy("doc_id")
     labelled = judged.join(labels.agg(*(F.max(is_so).alias(name) for name, is_so in losses.items())), "doc_id", "left")
     filters = {name: F.col(name) for name in failures} | {"E": F.col("is_later_copy")}
-    return FilterAudit(filters, {name: F.col(name) for name in losses}, separator="").run(labelled, F.col("lang"))
+    return FilterAudit(filters, {name: F.col(name) for name in losses}, separator=""), labelled
 
 
 def allot_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,6 +227,8 @@ JOBS = (
     redact_secrets,
     collapse_periodic_runs,
     audit_filters,
+    audit_filter_pairs,
+    order_filters,
     allot_source_mix,
     format_chat_log,
     pack_documents,

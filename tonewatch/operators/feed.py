@@ -135,6 +135,10 @@ class NegativeWindow:
                 edit.add(negative_records(filter_loaded(feed, since), rules))
                 self.reached.set(edit, rules.as_of)
 
+    def reload(self, feed: DataFrame, rules: Rules, start: date, end: date) -> None:
+        """Take the days from ``start`` to before ``end`` from the feed again. Those before the cutoff stay out."""
+        self.records.replace_days(negative_records(feed, rules), start, end)
+
     def advance_counting(self, feed: DataFrame, rules: Rules) -> DataFrame:
         """``advance``, and return per ``load_month`` its ``n_before``, ``n_expired``, ``n_added`` and ``n_after``.
 

@@ -81,6 +81,26 @@ class RollingNews:
         n_added = (F.col("n_arrived") - F.col("n_reloaded") + F.col("n_backfilled")).alias("n_added")
         return counts.select("watch_id", "n_before", "n_expired", n_added, "n_retitled", "n_after")
 
+    def rescreen_days(
+        self, window: NegativeWindow, metadata: KeyedTable, rules: Rules, start: date, end: date
+    ) -> DataFrame:
+        """Screen the window's days from ``start`` to before ``end`` again for the logged vendor rows, in one commit.
+
+        Only those days of the window and their months of the news are read. Returns for each ``watch_id`` with news in
+        them its ``n_before`` and ``n_after``.
+        """
+
+        def stored() -> DataFrame:
+            months = map(date.fromisoformat, self.table.partitions())
+            in_months = self.table.read_partitions(month for month in months if start.replace(day=1) <= month < end)
+            return in_months.where(loaded_between(start, end))
+
+        before, matches = stored(), materialize(match_mentions(window.records.read(start, end), self.log.read()))
+        with self.table.edit() as edit:
+            edit.delete_matching(before.select("partition_time"))
+            edit.add(enrich_articles(matches, _titles_of(matches, metadata, rules)))
+        return counts_side_by_side("watch_id", n_before=before, n_after=stored())
+
     def _keep_only(self, vendors: DataFrame) -> None:
         """The news notes the version of the log that it agrees with, and is searched only after a change."""
         self.log.delete_matching(self.log.read().subtract(vendors).select("watch_id"))

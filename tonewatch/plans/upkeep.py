@@ -1,7 +1,7 @@
 """Jobs that carry a change, be it a review or a new day, through the stored tables to the report and risk table."""
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,6 +106,33 @@ def advance_stored_screening(
     return store.report("news_movement", skew_join(rows, scores.select("vendor_id", "risk_score"), "vendor_id", "left"))
 
 
+@releasing_scratch()
+def backfill_feed_days(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    first_day: date,
+    last_day: date,
+    rules: Rules = Rules(),
+    stored: Stored = Stored(),
+) -> DataFrame:
+    """Carry past load days that were delivered late or corrected into the tables of the daily advance.
+
+    The advance itself looks only forward. Give the same rules as to it; the tables stay at the day that they have
+    reached, and after a stop the job is simply run again. The report and the scores follow with the next advance.
+    Returns the number of news rows that each vendor row had and has in those days.
+    """
+    if last_day < first_day:
+        raise ValueError(f"{last_day} is before {first_day}")
+    store = Store(spark, out_dir)
+    window, news = NegativeWindow(store), RollingNews(store)
+    if (reached := news.reached.get()) is None or reached != window.reached.get():
+        raise ValueError(f"{store.folder} has no finished advance to fill in")
+    rules, days = replace(rules, as_of=reached), (first_day, last_day + timedelta(days=1))
+    window.reload(JobData(spark, data_dir, rules, stored).news_articles, rules, *days)
+    return store.report("backfill", news.rescreen_days(window, stored_metadata(store), rules, *days))
+
+
 @releasing_scratch()
 def apply_mention_reviews(
     spark: SparkSession, data_dir: str, out_dir: str, rules: Rules = Rules(), stored: Stored = Stored()

@@ -8,6 +8,7 @@ import pytest
 
 from tests.support import article, assert_same_rows, frame, rows_of, rows_written, tuples_of, utc, write_inputs
 from tonewatch.operators.dismissals import VERDICTS, Dismissals
+from tonewatch.operators.risk_ledger import score_changes
 from tonewatch.plans import risk, screening, storage, upkeep
 from tonewatch.plans.shared import Stored
 from tonewatch.rules import Rules
@@ -78,6 +79,13 @@ def test_the_scores_follow_the_daily_advance(spark, tmp_path, monkeypatch, histo
     assert tuples_of(changes) == [("arriving", 0, 0.0, 1, 3.0), ("expiring", 1, 3.0, 0, 0.0)]
 
 
+def test_the_order_of_summing_is_no_change_even_where_rounding_would_differ(spark):
+    scores = "vendor_id string, n_articles bigint, risk_score double"
+    before = frame(spark, scores, [("same", 67, 217.00000049999997), ("moved", 1, 2.0)])
+    after = frame(spark, scores, [("same", 67, 217.0000005), ("moved", 1, 2.00001)])
+    assert tuples_of(score_changes(before, after)) == [("moved", 1, 2.0, 1, 2.00001)]
+
+
 def test_scoring_needs_stored_news(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="screen the vendors first"):
         upkeep.refresh_risk_scores(spark, write_inputs(tmp_path, watchlist=[]), str(tmp_path / "out"))

@@ -1,6 +1,6 @@
 """A risk table that follows the stored news by scoring only the vendors whose news or verdicts have changed."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonewatch.operators.aliases import vendor_codes
@@ -69,8 +69,6 @@ def score_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     def figures(rows: DataFrame, side: str) -> DataFrame:
         return rows.select("vendor_id", "n_articles", "risk_score").toDF("vendor_id", f"n_{side}", f"score_{side}")
 
-    def standing(side: str) -> Column:
-        return F.array(F.col(f"n_{side}").cast("double"), F.round(f"score_{side}", SCORE_DECIMALS))
-
     both = figures(before, "before").join(figures(after, "after"), "vendor_id", "full")
-    return both.where(standing("before") != standing("after"))
+    has_moved = F.abs(F.col("score_after") - F.col("score_before")) > 10**-SCORE_DECIMALS
+    return both.where(~F.equal_null("n_before", "n_after") | has_moved)

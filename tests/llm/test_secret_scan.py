@@ -29,7 +29,7 @@ def novel_strings(spark, texts: list[str], identifiers=()) -> list[list[str]]:
 
 def spans_by_hand(text: str) -> list[str]:
     assignment = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [("assign", *match.span(2)) for match in re.finditer(assignment, text, re.I | re.A) if len(match[2]) >= 6]
+    found = [("assign", *match.span()) for match in re.finditer(assignment, text, re.I | re.A) if len(match[2]) >= 6]
     for kind, pattern, shortest in ("access", "AKIA[A-Z0-9]+", 20), ("hex", "[0-9a-f]+", 24):
         found += [(kind, *match.span()) for match in re.finditer(pattern, text) if len(match[0]) >= shortest]
     return ["%s:%d:%d" % span for span in sorted(found, key=lambda span: span[1])]
@@ -54,6 +54,17 @@ def test_the_job_keeps_every_pattern_span_and_adds_none_to_the_samples(spark, pl
     assert len(totals) == 3 and min(totals.values()) > 20
 
 
+def test_an_assignment_is_reported_whole_and_only_its_value_is_redacted(spark, tmp_path):
+    texts = [f'𠀀 token = "{"0af" * 8}"', f"API_KEY:{made_up_key(1)}", "passwd=short"]
+    corpus.documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+
+    found = jobs.scan_secrets(spark, str(tmp_path)).select("doc_id", "spans", "base_sha256")
+    expected = enumerate(["assign:2:35,hex:11:35", "assign:0:40", ""])
+    assert tuples_of(found) == [(doc_id, spans, sha256(spans.encode()).hexdigest()) for doc_id, spans in expected]
+    redacted = jobs.redact_secrets(spark, str(tmp_path)).select("doc_id", "text")
+    assert tuples_of(redacted) == list(enumerate(['𠀀 token = "<secret>"', "API_KEY:<secret>", "passwd=short"]))
+
+
 def test_keys_in_real_code_are_found_and_its_own_names_are_left_alone(spark):
     sources = [path.read_text(errors="replace") for path in sorted(Path(sysconfig.get_path("stdlib")).glob("*.py"))]
     identifiers = common_identifiers(corpus.documents(spark, enumerate(sources[::2])))

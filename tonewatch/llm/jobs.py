@@ -109,7 +109,10 @@ def pseudonymize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's secrets as ``kind:start:end``, with counts and a digest of those that the patterns find."""
+    """Every document's secrets as ``kind:start:end``, with counts and a digest of those that the patterns find.
+
+    A pattern's span is its whole match, so an assignment runs from its name to the end of its value.
+    """
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
@@ -119,7 +122,7 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     by_pattern = F.filter("secrets", lambda span: span.kind != NOVEL)
-    return SecretScanner().scan(docs, common_identifiers(docs)).select(
+    return SecretScanner().scan(docs, common_identifiers(docs), whole_matches=True).select(
         "doc_id",
         *(count(pattern.kind) for pattern in PATTERNS),
         F.sha2(listed(by_pattern), 256).alias("base_sha256"),

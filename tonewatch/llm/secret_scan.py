@@ -155,11 +155,12 @@ class SecretScanner:
     min_novelty: float = 0.85
     text_col: str = "text"
 
-    def scan(self, docs: DataFrame, identifiers: Sequence[str]) -> DataFrame:
+    def scan(self, docs: DataFrame, identifiers: Sequence[str], whole_matches: bool = False) -> DataFrame:
         """Add ``secrets``: each one's ``kind``, ``start`` and exclusive ``end`` in code points, and ``novelty``.
 
         They are ordered by start, and at a tie as the patterns are; those of different patterns may overlap. The
-        novelty is null where a pattern decided. ``identifiers`` is as ``common_identifiers`` gives it.
+        novelty is null where a pattern decided. ``identifiers`` is as ``common_identifiers`` gives it. With
+        ``whole_matches`` a pattern's span is all that it matched, such as a name with its value, and not its group.
         """
         span = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "novelty": pa.float64()})
 
@@ -167,7 +168,7 @@ class SecretScanner:
         def secrets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             meter = NoveltyMeter(identifiers)
             for texts in batches:
-                yield pa.array([self._spans(text.as_py(), meter) for text in texts], pa.list_(span))
+                yield pa.array([self._spans(text.as_py(), meter, whole_matches) for text in texts], pa.list_(span))
 
         return unboxed(boxed(docs, secrets=secrets(text_or_empty(self.text_col))), {"secrets": F.col("secrets")})
 
@@ -195,14 +196,15 @@ class SecretScanner:
         results = {self.text_col: text, "n_redacted": F.col("cleared.count")}
         return unboxed(boxed(docs, cleared=cleared(text_or_empty(self.text_col))), results)
 
-    def _spans(self, text: str, meter: NoveltyMeter) -> list[tuple]:
-        spans = [
-            (pattern.kind, *match.span(pattern.group), None)
+    def _spans(self, text: str, meter: NoveltyMeter, whole_matches: bool = False) -> list[tuple]:
+        matches = [
+            (pattern.kind, match.span(), match.span(pattern.group))
             for pattern in self.patterns
             for match in re.finditer(pattern.regex, text, re.ASCII)
             if len(match[pattern.group]) >= pattern.min_chars
         ]
-        matched, reported_to = {(start, end) for _, start, end, _ in spans}, 0
+        spans = [(kind, *(whole if whole_matches else secret), None) for kind, whole, secret in matches]
+        matched, reported_to = {secret for *_, secret in matches}, 0
         for start, end in self._candidates(text):
             if (start, end) not in matched and end > reported_to:
                 if (novelty := self._novelty(text, start, end, meter)) is not None:

@@ -58,6 +58,16 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(arrow_table(schema, rows))
 
 
+def shuffled_rows(plan) -> int:
+    """How many rows the shuffles of a physical plan wrote when it ran."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_rows(plan.plan())
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if plan.nodeName() == "Exchange" else 0
+    return own + sum(shuffled_rows(plan.children().apply(number)) for number in range(plan.children().size()))
+
+
 def input_schema(table: str) -> str:
     return getattr(schemas, table.upper())
 

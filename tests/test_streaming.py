@@ -8,15 +8,16 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import arrow_table, article, settings, tuples_of, utc, write_inputs
+from tests.support import arrow_table, article, settings, shuffled_rows, tuples_of, utc, write_inputs
 from tonewatch.plans import live
 from tonewatch.plans.shared import JobData
 from tonewatch.sources import schemas
 from tonewatch.sources.catalog import read_table
 from tonewatch.sources.keyed import KeyedTable
 from tonewatch.sources.tables import Store
-from tonewatch.streaming.articles import vendor_risk
+from tonewatch.streaming.articles import _mentions, vendor_risk
 from tonewatch.streaming.base import read_inbox
 from tonewatch.streaming.vendors import new_vendor_screening
 
@@ -110,6 +111,38 @@ def test_the_risk_stream_runs_no_python_and_folds_a_much_crawled_url_before_the_
     assert tuples_of(stream.read().select("n_articles", "risk_score")) == [(1, 8001)]
 
 
+@pytest.fixture
+def long_list(spark, tmp_path):
+    """3,000 vendors that are not broadcast, and a feed that names one of them 1,000 times and 100 others once."""
+    watchlist = [(number, f"v{number}", None, f"firm {number}") for number in range(3000)]
+    data = JobData(spark, write_inputs(tmp_path / "in", watchlist=watchlist))
+    records = [article(f"u{number}", f"firm {max(0, number - 999)}") for number in range(1100)]
+    deliver(Path(data.path("news_articles")), schemas.NEWS_ARTICLES, records)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        yield data
+
+
+def run_one_batch(job, data: JobData):
+    """A stream's table after all of the feed, and the rows that its micro-batch shuffled."""
+    feed = read_inbox(data.spark, data.path("news_articles"), schemas.NEWS_ARTICLES)
+    stream = job(feed, data.vendors, Store(data.spark), read_arrived=lambda: data.news_articles)
+    running = stream.writer.trigger(availableNow=True).start()
+    running.awaitTermination()
+    return stream.read(), shuffled_rows(running._jsq.streamingQuery().lastExecution().executedPlan())
+
+
+def test_the_risk_stream_does_not_multiply_a_long_vendor_list(long_list):
+    scores, n_shuffled = run_one_batch(vendor_risk, long_list)
+    assert tuples_of(scores.select("n_articles", "risk_score")) == [(1, 3)] * 100 + [(1000, 3000)]
+    assert 3000 < n_shuffled < 6000
+
+
+def test_a_busy_name_of_a_long_vendor_list_is_matched_in_many_tasks(long_list):
+    mentions = _mentions(long_list.news_articles, long_list.vendors, long_list.rules, lambda: long_list.news_articles)
+    per_task = [count for _, count in tuples_of(mentions.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 1100 and max(per_task) < 550
+
+
 def test_risk_stays_exact_through_returns_a_stop_and_a_clock_that_steps_back(spark, data_dir, tmp_path, monkeypatch):
     draw, inbox, out, lowest, upsert = random.Random(8), tmp_path / "inbox", tmp_path / "out", {}, KeyedTable.upsert
 

@@ -4,11 +4,14 @@ Without an ``interval`` a job processes what has arrived since its last run and
 such as '5 minutes', it keeps running. Its progress is saved in ``out_dir``.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tonewatch.plans.shared import JobData, Stored
 from tonewatch.rules import Rules
 from tonewatch.sources import schemas
+from tonewatch.sources.folders import read_folder
 from tonewatch.sources.scratch import releasing_scratch
 from tonewatch.sources.tables import Store
 from tonewatch.streaming import articles, vendors
@@ -81,7 +84,8 @@ def follow_vendor_risk(
 ) -> DataFrame:
     """Keep the vendor risk scores current as articles arrive."""
     data, feed = JobData(spark, data_dir, rules, stored), read_inbox(spark, inbox, schemas.NEWS_ARTICLES)
-    return _run(articles.vendor_risk(feed, data.vendors, Store(spark, out_dir), rules), interval)
+    read_arrived = partial(read_folder, spark, inbox, schemas.NEWS_ARTICLES)
+    return _run(articles.vendor_risk(feed, data.vendors, Store(spark, out_dir), rules, read_arrived), interval)
 
 
 def follow_vendor_files(

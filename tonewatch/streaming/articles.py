@@ -1,5 +1,6 @@
 """Streaming jobs on the article feed. None has a watermark: a record counts however late it arrives."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -12,8 +13,11 @@ from tonewatch.operators.matching import count_matching_records
 from tonewatch.operators.metadata import sighting
 from tonewatch.operators.skew import fits_broadcast
 from tonewatch.rules import Rules
+from tonewatch.session import task_count
 from tonewatch.sources import schemas
+from tonewatch.sources.arrivals import files_of, rows_in
 from tonewatch.sources.scratch import materialize, staged
+from tonewatch.sources.skipping import among
 from tonewatch.sources.tables import Store
 from tonewatch.streaming.base import Stream, upsert_batch
 
@@ -26,8 +30,14 @@ ENRICHED = "document_identifier string, n_records bigint, min_tone double, seen_
 RISK = "vendor_id string, n_articles bigint, min_tone double, last_seen timestamp, risk_score double"
 RETURNING_HITS = "vendor_id string, document_identifier string, tone double"
 
-# How often a list of aliases that is too long to broadcast is repeated, to spread a frequent name.
+# How often a busy name is repeated to spread its mentions, in a list of aliases that is too long to broadcast.
 ALIAS_COPIES = 32
+# With so many names taken as busy, no other makes up more than a quarter of a task's share of the records looked at.
+BUSY_NAMES_PER_TASK = 4
+# The busy names are those of the files that arrived last. They decide where a record is matched, not whether.
+RECENT_FILES = 16
+
+ReadArrived = Callable[[], DataFrame] | None
 
 
 def _negative(feed: DataFrame, rules: Rules) -> DataFrame:
@@ -39,20 +49,39 @@ def negative_news(feed: DataFrame, store: Store, rules: Rules = Rules()) -> Stre
     return Stream.appending(_negative(feed, rules), store, "live_negative_news")
 
 
-def _mentions(feed: DataFrame, vendors: DataFrame, rules: Rules, *keep: Column) -> DataFrame:
-    """The stream of vendors that negative records name. Adaptive execution cannot split a key here, so salt does."""
+def _is_busy(read_arrived: ReadArrived, aliases: DataFrame, rules: Rules) -> Column:
+    """Whether ``entity`` is among the few with the most mentions, times vendors, in the files that arrived last."""
+    if read_arrived is None:
+        return F.lit(False)
+    arrived = read_arrived()
+    recent = rows_in(arrived, files_of(arrived).orderBy(F.desc("modified"), "file").limit(RECENT_FILES))
+    if recent is None:
+        return F.lit(False)
+    name = F.xxhash64("entity").alias("name")
+    mentions = entity_tokens(negative_records(recent, rules)).groupBy(name).count()
+    loads = mentions.join(aliases.select(name), "name", "left").groupBy("name").agg(F.sum("count").alias("load"))
+    busiest = loads.orderBy(F.desc("load"), "name").take(BUSY_NAMES_PER_TASK * task_count(aliases.sparkSession))
+    return among("xxhash64(entity)", (row.name for row in busiest)) if busiest else F.lit(False)
+
+
+def _mentions(feed: DataFrame, vendors: DataFrame, rules: Rules, read_arrived: ReadArrived, *keep: Column) -> DataFrame:
+    """The stream of vendors that negative records name. Adaptive execution cannot split a key here, so salt does.
+
+    Every micro-batch shuffles a list that is too long to broadcast, so only its busy names are salted and repeated.
+    """
     aliases = materialize(vendor_aliases(vendors).withColumnRenamed("alias", "entity"))
     tokens = entity_tokens(negative_records(feed, rules), "document_identifier", "tone", *keep)
     if fits_broadcast(aliases, F.octet_length("vendor_id") + F.octet_length("entity")):
         return tokens.join(F.broadcast(aliases), "entity")
-    salted = tokens.withColumn("salt", F.pmod(F.hash("document_identifier", "tone"), F.lit(ALIAS_COPIES)))
-    copies = aliases.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(ALIAS_COPIES - 1))))
+    n_copies = F.when(_is_busy(read_arrived, aliases, rules), ALIAS_COPIES).otherwise(1)
+    salted = tokens.withColumn("salt", F.pmod(F.hash("document_identifier", "tone"), n_copies))
+    copies = aliases.withColumn("salt", F.explode(F.sequence(F.lit(0), n_copies - 1)))
     return salted.join(copies.hint("merge"), ["entity", "salt"]).drop("salt")
 
 
 def vendor_alerts(feed: DataFrame, vendors: DataFrame, store: Store, rules: Rules = Rules()) -> Stream:
     """Raise one alert per vendor and negative URL that names it, however often the URL is delivered again."""
-    mentions = _mentions(feed, vendors, rules).select(*HIT_KEY, F.col("entity").alias("matched_alias"), "tone")
+    mentions = _mentions(feed, vendors, rules, None).select(*HIT_KEY, F.col("entity").alias("matched_alias"), "tone")
     return Stream.appending(mentions.dropDuplicates(HIT_KEY), store, "vendor_alerts")
 
 
@@ -144,11 +173,14 @@ def _risk_increments(hits: DataFrame, noted: DataFrame) -> DataFrame:
     )
 
 
-def vendor_risk(feed: DataFrame, vendors: DataFrame, store: Store, rules: Rules = Rules()) -> Stream:
+def vendor_risk(
+    feed: DataFrame, vendors: DataFrame, store: Store, rules: Rules = Rules(), read_arrived: ReadArrived = None
+) -> Stream:
     """Keep the risk scores current. A URL that returns with a worse tone adds only the difference.
 
     The stream's state knows what was counted for a hit that returns for the first time. The tone of a hit that has
     returned is noted in a table, in which a micro-batch looks up only those that it makes worse. No Python runs.
+    ``read_arrived`` scans the feed's files so far. It tells a long vendor list which names to spread over many tasks.
     """
     merges = {"n_articles": F.sum, "min_tone": F.min, "last_seen": F.max, "risk_score": F.sum}
     totals = [merge(column).alias(column) for column, merge in merges.items()]
@@ -166,5 +198,5 @@ def vendor_risk(feed: DataFrame, vendors: DataFrame, store: Store, rules: Rules
         avg_tone = (-F.col("risk_score") / F.col("n_articles")).alias("avg_tone")
         return table.read().select("vendor_id", "n_articles", avg_tone, "min_tone", "last_seen", "risk_score")
 
-    mentions = _mentions(feed, vendors, rules, published_at().alias("published_at"))
+    mentions = _mentions(feed, vendors, rules, read_arrived, published_at().alias("published_at"))
     return Stream.batchwise(hit_updates(mentions), store, "live_vendor_risk", write, read)

@@ -17,7 +17,7 @@ from tonewatch.sources import schemas
 from tonewatch.sources.catalog import read_table
 from tonewatch.sources.keyed import KeyedTable
 from tonewatch.sources.tables import Store
-from tonewatch.streaming.articles import _mentions, vendor_risk
+from tonewatch.streaming.articles import _mentions, vendor_alerts, vendor_risk
 from tonewatch.streaming.base import read_inbox
 from tonewatch.streaming.vendors import new_vendor_screening
 
@@ -137,6 +137,13 @@ def test_the_risk_stream_does_not_multiply_a_long_vendor_list(long_list):
     assert 3000 < n_shuffled < 6000
 
 
+def test_the_alert_stream_does_not_multiply_a_long_vendor_list(long_list):
+    alerts, n_shuffled = run_one_batch(vendor_alerts, long_list)
+    expected = sorted((f"v{max(0, number - 999)}", f"u{number}") for number in range(1100))
+    assert tuples_of(alerts.select("vendor_id", "document_identifier")) == expected
+    assert 3000 < n_shuffled < 6000
+
+
 def test_a_busy_name_of_a_long_vendor_list_is_matched_in_many_tasks(long_list):
     mentions = _mentions(long_list.news_articles, long_list.vendors, long_list.rules, lambda: long_list.news_articles)
     per_task = [count for _, count in tuples_of(mentions.groupBy(F.spark_partition_id()).count())]

@@ -54,7 +54,8 @@ def follow_vendor_alerts(
 ) -> DataFrame:
     """Raise exactly one alert when a negative article names a watched vendor."""
     data, feed = JobData(spark, data_dir, rules, stored), read_inbox(spark, inbox, schemas.NEWS_ARTICLES)
-    return _run(articles.vendor_alerts(feed, data.vendors, Store(spark, out_dir), rules), interval)
+    read_arrived = partial(read_folder, spark, inbox, schemas.NEWS_ARTICLES)
+    return _run(articles.vendor_alerts(feed, data.vendors, Store(spark, out_dir), rules, read_arrived), interval)
 
 
 @releasing_scratch()

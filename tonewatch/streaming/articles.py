@@ -79,10 +79,16 @@ def _mentions(feed: DataFrame, vendors: DataFrame, rules: Rules, read_arrived: R
     return salted.join(copies.hint("merge"), ["entity", "salt"]).drop("salt")
 
 
-def vendor_alerts(feed: DataFrame, vendors: DataFrame, store: Store, rules: Rules = Rules()) -> Stream:
-    """Raise one alert per vendor and negative URL that names it, however often the URL is delivered again."""
-    mentions = _mentions(feed, vendors, rules, None).select(*HIT_KEY, F.col("entity").alias("matched_alias"), "tone")
-    return Stream.appending(mentions.dropDuplicates(HIT_KEY), store, "vendor_alerts")
+def vendor_alerts(
+    feed: DataFrame, vendors: DataFrame, store: Store, rules: Rules = Rules(), read_arrived: ReadArrived = None
+) -> Stream:
+    """Raise one alert per vendor and negative URL that names it, however often the URL is delivered again.
+
+    ``read_arrived`` scans the feed's files so far. It tells a long vendor list which names to spread over many tasks.
+    """
+    mentions = _mentions(feed, vendors, rules, read_arrived)
+    alerts = mentions.select(*HIT_KEY, F.col("entity").alias("matched_alias"), "tone")
+    return Stream.appending(alerts.dropDuplicates(HIT_KEY), store, "vendor_alerts")
 
 
 def daily_tone(feed: DataFrame, vendors: DataFrame, store: Store, rules: Rules = Rules()) -> Stream:

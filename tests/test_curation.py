@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 from tests.by_hand import aliases_of, clean, entities_of
-from tests.support import assert_same_rows, frame, tuples_of
+from tests.support import assert_same_rows, frame, shuffled_rows, tuples_of
 from tonewatch.operators import similarity
 from tonewatch.operators.near_matches import LONG_TEXT, misspelt_matches
 from tonewatch.plans import curation, matching
@@ -69,6 +69,22 @@ def test_no_similar_pair_is_lost(spark):
     assert tuples_of(similarity.similar_names(rows, "name")) == expected and len(expected) > 1000
 
 
+def test_pairs_of_names_are_not_shuffled(spark):
+    names = [f"northern freight {number:03}" for number in range(800)]
+    pairs = similarity.similar_names(frame(spark, "name string", [(name,) for name in names]), "name")
+    found = sorted(map(tuple, pairs.collect()))
+    assert found == similar_pairs(names) and len(found) > 300 * len(names)
+    assert len(names) < shuffled_rows(pairs._jdf.queryExecution().executedPlan()) < 100 * len(names)
+
+
+def test_long_names_pair_once_with_each_other_and_with_shorter_ones(spark):
+    draw = random.Random(7)
+    texts = ["".join(draw.choices("abcdefghijklmnopqrst", k=length)) for length in (*range(100, 240, 10), 600, 3000)]
+    names = [text[draw.randrange(len(text) // 2) :] for text in texts for _ in range(10)]
+    expected, rows = similar_pairs(names), frame(spark, "name string", [(name,) for name in [*names, None]])
+    assert tuples_of(similarity.similar_names(rows, "name")) == expected and len(expected) > 500
+
+
 def test_suggest_name_corrections(spark, tables, by_hand):
     counts = Counter(entity for record in tables.rows("news_articles") for entity in entities_of(record))
     endings = {"", *map(squash, by_hand.spellings)}

@@ -4,13 +4,18 @@ Comparing all pairs is out of the question. Two similar names must share one of
 each, so only names that do are compared (prefix filtering; Bayardo et al., 2007). That loses nothing, and a
 word that half the list has in common brings no two names together. The names that share a gram are divided
 further by their length, and by how early the gram comes in them (Xiao et al., 2008), which loses nothing either.
+
+The pairs that meet still grow faster than the list, so none is shuffled or stored. A name takes its grams to its
+meetings, and a pair is settled on the spot, in the meeting of the first gram that it shares.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonewatch.functions.text import grams
-from tonewatch.operators.skew import partners, skew_join, spread
+from tonewatch.operators.numbering import assign_ids
+from tonewatch.operators.skew import skew_join, spread
+from tonewatch.session import task_count
 from tonewatch.sources.scratch import materialize, staged
 
 GRAM_WIDTH = 3
@@ -21,6 +26,17 @@ _SLACK = 1e-9
 
 # Names meet in classes of gram counts, each this many times as large as the one before.
 SIZE_CLASS_RATIO = 1.2
+# Names with more grams than about this share a rare one with most others in their language, and would meet them again
+# and again. Each of their classes holds a single meeting instead, in which a wider digest tells them apart.
+LONG_NAME_GRAMS = 128
+LONG_DIGEST_WORDS = 24
+_ANY_GRAM = -1
+
+# A meeting is cut into slices if it has more than a quarter of a task's comparisons, or more grams than a task holds.
+SLICES_PER_TASK = 4
+SLICE_GRAMS = 1 << 21
+
+_MEETING = ["gram", "leader_class"]
 
 
 def similar_names(names: DataFrame, column: str, threshold: float = 0.6) -> DataFrame:
@@ -29,86 +45,114 @@ def similar_names(names: DataFrame, column: str, threshold: float = 0.6) -> Data
         raise ValueError("the threshold must be above 0 and at most 1")
     distinct = names.select(F.col(column).alias("name")).where(F.length("name") >= GRAM_WIDTH).distinct()
     with staged(distinct) as stored:
-        profiles = materialize(_grams_by_rarity(stored))
-
-    pairs = _candidates(profiles, threshold)
-    for side in ("first", "second"):
-        pairs = skew_join(pairs, profiles.toDF(side, f"{side}_name", f"{side}_grams"), side)
-    in_both, in_either = F.array_intersect("first_grams", "second_grams"), F.array_union("first_grams", "second_grams")
-    return pairs.select(
+        profiles = materialize(_grams_by_rarity(stored).withColumns(_digest(DIGEST_WORDS)))
+
+    members = _members(profiles, threshold)
+    crowded = _crowded_meetings(members)
+    long_profiles = profiles.where(F.col("size") > LONG_NAME_GRAMS).withColumns(_digest(LONG_DIGEST_WORDS))
+    short = _meet(members.where(F.col("gram") != _ANY_GRAM), crowded)
+    long = _meet(_members(long_profiles, threshold).where(F.col("gram") == _ANY_GRAM), crowded)
+    return _settle(short, threshold, DIGEST_WORDS).union(_settle(long, threshold, LONG_DIGEST_WORDS))
+
+
+def _settle(met: DataFrame, threshold: float, digest_words: int) -> DataFrame:
+    """The similar ones of the pairs that met, each from its first meeting only."""
+    close = met.where(_may_reach(threshold, digest_words))
+    in_order = (F.col("first_size") < F.col("second_size")) | (F.col("first_name") < F.col("second_name"))
+    earlier = (F.slice(f"{side}_grams", 1, F.col(f"{side}_place")) for side in ("first", "second"))
+    in_both = F.size(F.array_intersect("first_grams", "second_grams"))
+    # As a filter this would become part of the join, which would then fetch the grams of every pair that meets.
+    counted = close.withColumn("in_both", F.explode(F.when(in_order & ~F.arrays_overlap(*earlier), F.array(in_both))))
+    return counted.select(
         F.least("first_name", "second_name").alias("name_a"),
         F.greatest("first_name", "second_name").alias("name_b"),
-        (F.size(in_both) / F.size(in_either)).alias("similarity"),
+        (F.col("in_both") / (F.col("first_size") + F.col("second_size") - F.col("in_both"))).alias("similarity"),
     ).where(F.col("similarity") >= threshold)
 
 
 def _grams_by_rarity(names: DataFrame) -> DataFrame:
-    """Each name's ``id``, the ``name``, and the hashes of its distinct ``grams``, the rarest in the list first."""
+    """Each ``name`` with its distinct ``grams`` in order, numbered from the rarest in the list."""
     keyed = names.select(F.xxhash64("name").alias("id"), "name")
     occurrences = spread(keyed).select("id", F.explode(F.array_distinct(grams("name", GRAM_WIDTH))).alias("gram"))
     occurrences = occurrences.withColumn("gram", F.xxhash64("gram"))
+    ranks = assign_ids(occurrences.groupBy("gram").count(), ["count", "gram"], "rank")
     # As the preserved side of an outer join the exploded rows cannot be broadcast by mistake.
-    counted = skew_join(occurrences, occurrences.groupBy("gram").count(), "gram", "left")
-    ordered = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
-    return keyed.join(counted.groupBy("id").agg(ordered.alias("grams")), "id")
+    ranked = skew_join(occurrences, ranks.select("gram", F.col("rank").cast("int")), "gram", "left")
+    return keyed.join(ranked.groupBy("id").agg(F.sort_array(F.collect_list("rank")).alias("grams")), "id").drop("id")
 
 
-def _candidates(profiles: DataFrame, threshold: float) -> DataFrame:
-    """The distinct ids ``first`` and ``second`` of the pairs that could reach the threshold.
+def _members(profiles: DataFrame, threshold: float) -> DataFrame:
+    """Each profile once for each of its meetings, with the ``place`` of that gram in it and whether it ``leads``.
 
-    Of such a pair's grams, the longer name shares at least ``threshold`` and the shorter an even greater
+    Of a similar pair's grams, the longer name shares at least ``threshold`` and the shorter an even greater
     part. So the first shared gram comes early in the longer name, and earlier still in the shorter, which
     leads the meeting. The later it comes, the fewer grams are left to share and the shorter the leader must be.
     """
-    size = F.size("grams")
+    own, place = F.col("size"), F.col("place")
 
     def prefix_length(shared_part: float) -> Column:
-        return size - F.ceil(size * shared_part - _SLACK).cast("int") + 1
-
-    digests = spread(profiles).select(
-        _digest().alias("digest"),
-        F.slice("grams", 1, prefix_length(threshold)).alias("rarest"),
-        prefix_length(2 * threshold / (1 + threshold)).alias("n_leading"),
-    )
+        return own - F.ceil(own * shared_part - _SLACK).cast("int") + 1
 
     def size_class(n_grams: Column) -> Column:
         return F.floor(F.log(SIZE_CLASS_RATIO, F.greatest(n_grams, F.lit(1))))
 
-    own, place = F.col("digest.size"), F.col("place")
     shortest = F.ceil(own * threshold - _SLACK)
     longest = F.least(own, F.floor((own - place) * (1 + 1 / threshold) - own + _SLACK))
-    leads = (place < F.col("n_leading")) & (F.col("leader_class") == size_class(own))
-    members = (
-        digests.select("*", F.posexplode_outer("rarest").alias("place", "gram"))
+    leads = (place < prefix_length(2 * threshold / (1 + threshold))) & (F.col("leader_class") == size_class(own))
+    by_gram = F.col("leader_class") <= size_class(F.lit(LONG_NAME_GRAMS))
+    return (
+        profiles.select("*", F.posexplode_outer(F.slice("grams", 1, prefix_length(threshold))).alias("place", "gram"))
         .withColumn("leader_class", F.explode_outer(F.sequence(size_class(shortest), size_class(longest))))
-        .select(F.xxhash64("leader_class", "gram").alias("meeting"), "digest", leads.alias("leads"))
+        .where(by_gram | (place == 0))
+        .withColumns({"gram": F.when(by_gram, F.col("gram")).otherwise(_ANY_GRAM), "leads": leads})
     )
-    met = partners(_with_leader_counts(members), "meeting", "digest", leads=F.col("leads"))
-    close = met.where(_may_reach(threshold))
-    return close.select(F.col("first.id").alias("first"), F.col("second.id").alias("second")).distinct()
 
 
-def _digest() -> Column:
-    """A name's number of grams, its ``id``, and a few words of bits of which each gram flips one."""
+def _meet(members: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Each meeting's leaders, in ``first_`` columns, with all its members, in ``second_`` columns.
 
-    def word(number: int) -> Column:
-        flip = f"if(pmod(gram >> 6, {DIGEST_WORDS}) = {number}, shiftleft(1L, int(gram & 63)), 0L)"
-        return F.expr(f"aggregate(grams, 0L, (bits, gram) -> bits ^ {flip})").alias(f"bits_{number}")
+    The leaders of a ``crowded`` meeting are cut into slices, each of which meets its own copy of the members.
+    """
+    carried, slices = members.drop(*_MEETING, "leads").columns, F.coalesce("slices", F.lit(1))
 
-    return F.struct(F.size("grams").alias("size"), "id", *map(word, range(DIGEST_WORDS)))
+    def side(rows: DataFrame, name: str, salt: Column) -> DataFrame:
+        renamed = (F.col(column).alias(f"{name}_{column}") for column in carried)
+        return rows.select(*_MEETING, salt.alias("salt"), *renamed)
 
+    sized = skew_join(members, crowded, _MEETING, "left")
+    leaders = side(sized.where("leads"), "first", F.pmod(F.xxhash64("name"), slices))
+    copies = side(sized, "second", F.explode(F.sequence(F.lit(0), slices - 1)))
+    # A merge join holds one key's rows of its right side, which is one slice.
+    return copies.join(leaders.hint("merge"), [*_MEETING, "salt"])
 
-def _may_reach(threshold: float) -> Column:
-    """Two names differ in at least as many grams as their digests do in size or in bits, which rules out most."""
-    first, second = F.col("first"), F.col("second")
-    bits = sum(F.bit_count(first[f"bits_{word}"].bitwiseXOR(second[f"bits_{word}"])) for word in range(DIGEST_WORDS))
-    differing = F.greatest(bits, second["size"] - first["size"])
-    return differing <= (first["size"] + second["size"]) * ((1 - threshold) / (1 + threshold) + _SLACK)
 
+def _crowded_meetings(members: DataFrame) -> DataFrame:
+    """The few meetings that need several ``slices``. Going by their share of the work keeps them few in any list."""
+    n_pairs = (F.count_if("leads") * F.count("*").cast("double")).alias("n_pairs")
+    n_grams = F.sum(F.when(F.col("leads"), F.col("size"))).alias("n_grams")
+    with staged(members.groupBy(_MEETING).agg(n_pairs, n_grams).where("n_pairs > 1")) as sizes:
+        share = (sizes.agg(F.sum("n_pairs")).first()[0] or 1) / (SLICES_PER_TASK * task_count(members.sparkSession))
+        slices = F.ceil(F.greatest(F.col("n_pairs") / share, F.col("n_grams") / SLICE_GRAMS))
+        return materialize(sizes.select(*_MEETING, slices.alias("slices")).where("slices > 1"))
 
-def _with_leader_counts(members: DataFrame) -> DataFrame:
-    """The members of the meetings in which somebody leads somebody, with the number of leaders as ``group_size``."""
-    with staged(members) as stored:
-        sizes = stored.groupBy("meeting").agg(F.count_if("leads").alias("group_size"), F.count("*").alias("present"))
-        held = sizes.where((F.col("group_size") >= 1) & (F.col("present") >= 2)).drop("present")
-        return materialize(skew_join(stored, held, "meeting"))
+
+def _digest(n_words: int) -> dict[str, Column]:
+    """A name's number of grams, and a few words of bits of which each gram flips one."""
+
+    def word(number: int) -> Column:
+        flip = f"if(pmod(gram >> 6, {n_words}) = {number}, shiftleft(1L, gram & 63), 0L)"
+        return F.expr(f"aggregate(grams, 0L, (bits, gram) -> bits ^ {flip})")
+
+    return {"size": F.size("grams")} | {f"bits_{number}": word(number) for number in range(n_words)}
+
+
+def _may_reach(threshold: float, digest_words: int) -> Column:
+    """Whether the first name is no longer than the second, and the two could be similar if they share no earlier gram.
+
+    They differ in at least as many grams as their digests do in bits, and share no more than either has left.
+    """
+    first, second = F.col("first_size"), F.col("second_size")
+    bits = sum(F.expr(f"bit_count(first_bits_{word} ^ second_bits_{word})") for word in range(digest_words))
+    left = F.least(first - F.col("first_place"), second - F.col("second_place"))
+    differing = F.greatest(bits, first + second - 2 * left)
+    return (differing <= (first + second) * ((1 - threshold) / (1 + threshold) + _SLACK)) & (first <= second)
